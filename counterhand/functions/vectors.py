@@ -39,6 +39,16 @@ def unit_vector(vector: ColumnOrName) -> Column:
     )
 
 
+def unit_vector_in_batches(vector: ColumnOrName, size: int = EMBEDDING_SIZE) -> Column:
+    """Like ``unit_vector``, for vectors on their way to NumPy, where the division is free."""
+
+    @F.arrow_udf("array<double>")
+    def scaled(batch: pa.Array) -> pa.Array:
+        return to_unit_vectors(to_matrix(batch, size), not_null(batch))
+
+    return scaled(vector)
+
+
 def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The squared Euclidean distance, in double precision."""
     return _sum_of_squares(F.zip_with(_doubles(left), _doubles(right), lambda a, b: a - b))

@@ -35,7 +35,7 @@ def index_by_wording(faq: DataFrame, encoder: Encoder) -> DataFrame:
 
 def embedding_direction() -> Column:
     """A question's given embedding at length 1, or null if it is not usable."""
-    return F.when(vectors.is_usable("embedding"), vectors.unit_vector("embedding"))
+    return vectors.unit_vector_in_batches(F.when(vectors.is_usable("embedding"), F.col("embedding")))
 
 
 @dataclass(frozen=True)

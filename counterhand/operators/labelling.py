@@ -35,9 +35,9 @@ def annotate(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def tag_tokens(annotated: DataFrame) -> DataFrame:
     """Add each annotated text's ``tokens`` and their begin, inside or outside ``tags``."""
-    located = annotated.withColumn("tokens", text.token_spans("text"))
-    return located.withColumns(
-        {"tags": spans.token_tags("tokens.start_char", "spans"), "tokens": F.col("tokens.token")}
+    tags = spans.token_tags("located.start_char", "spans")
+    return annotated.withColumn("located", text.token_spans("text")).select(
+        *annotated.columns, F.expr("located.token AS tokens"), tags.alias("tags")
     )
 
 

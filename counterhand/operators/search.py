@@ -90,7 +90,7 @@ def summarise(
     hits = (
         _probes(criteria)
         .join(_rolled_up_catalog(criteria, index, summary), [*_GROUP, "part"])
-        .where(f"part != {_WHOLE_BANDS} OR NOT array_contains(parts, band)")
+        .where("part = band OR NOT array_contains(parts, band)")
         .where(_meets_all(_CELL_VALUES))
     )
     by_nearness = summary.roll_up(hits, "criteria_id", _nearness(_CELL_VALUES))
