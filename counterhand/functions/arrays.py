@@ -1,4 +1,4 @@
-"""Small helpers for expressions over arrays."""
+"""Small helpers for expressions over arrays and structs."""
 
 from collections.abc import Callable
 
@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def record(**fields: ColumnOrName) -> Column:
+    """A struct with these named fields."""
+    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 

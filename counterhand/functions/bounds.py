@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, as_column, let
+from counterhand.functions.arrays import ColumnOrName, as_column, let, record
 from counterhand.functions.quantities import AMOUNT, ATTRIBUTES
 
 OPS = ("above", "below", "around", "equal", "range")
@@ -28,8 +28,7 @@ def no_bounds() -> Column:
 
 def bound(op: Column, first: Column, second: Column) -> Column:
     """One bound from its amounts in either order; ``second`` is null unless it is a range."""
-    lo, hi = F.least(first, second), F.greatest(first, second)
-    return F.struct(op.alias("op"), lo.alias("lo"), hi.alias("hi"))
+    return record(op=op, lo=F.least(first, second), hi=F.greatest(first, second))
 
 
 def first_per_attribute(entries: ColumnOrName) -> Column:
@@ -50,8 +49,7 @@ def valid_bounds(limits: ColumnOrName) -> Column:
 
     def entry(limit: Column) -> Column:
         second = F.when(limit.op == "range", limit.amount2)
-        limited = bound(limit.op, limit.amount, second)
-        return F.struct(limit.attr.alias("attr"), limited.alias("bound"))
+        return record(attr=limit.attr, bound=bound(limit.op, limit.amount, second))
 
     return first_per_attribute(F.transform(F.filter(limits, is_valid), entry))
 

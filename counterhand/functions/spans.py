@@ -1,13 +1,14 @@
-"""Labelled spans of one text: arrays of structs with ``start_char``, ``end_char`` and ``label``."""
+"""Labelled spans of one text: arrays of structs that begin ``(start_char, end_char, label)``."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, let
+from counterhand.functions.arrays import ColumnOrName, let, record
 
 SPANS = "array<struct<start_char: int, end_char: int, label: string>>"
+MENTION_COLUMNS = ("label", "start_char", "end_char", "value")
 OUTSIDE = "O"
 
 Precedence = Callable[[Column], Column]
@@ -52,12 +53,21 @@ def split_overlapping(spans: ColumnOrName, precedence: Precedence | None = None)
             return F.sort_array(F.transform(positions, lambda at: F.get(ranked, at)))
 
         winners = F.array_except(F.transform(ranked, lambda _, at: at), losers)
-        return F.struct(pick(winners).alias("kept"), pick(losers).alias("dropped"))
+        return record(kept=pick(winners), dropped=pick(losers))
 
-    return let(
-        _best_first(spans, precedence),
-        lambda ranked: let(_outranked(ranked), lambda losers: split(ranked, losers)),
-    )
+    def settle(in_order: Column) -> Column:
+        def overlaps_previous(span: Column, at: Column) -> Column:
+            return span.start_char < F.get(in_order, at - 1).end_char
+
+        contest = let(
+            _best_first(in_order, precedence),
+            lambda ranked: let(_outranked(ranked), lambda losers: split(ranked, losers)),
+        )
+        all_kept = record(kept=in_order, dropped=F.slice(in_order, 1, 0))
+        any_overlap = F.size(F.filter(in_order, overlaps_previous)) > 0
+        return F.when(any_overlap, contest).otherwise(all_kept)
+
+    return let(F.sort_array(spans), settle)
 
 
 def token_tags(token_starts: ColumnOrName, spans: ColumnOrName) -> Column:

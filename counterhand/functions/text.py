@@ -8,7 +8,7 @@ Everything here takes time linear in the length of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, let
+from counterhand.functions.arrays import ColumnOrName, let, record
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -89,7 +89,6 @@ def token_spans(text: ColumnOrName) -> Column:
 
     def span(piece: Column, end: Column) -> Column:
         token = piece_text(piece)
-        start = end - F.length(token)
-        return F.struct(token.alias("token"), start.alias("start_char"), end.alias("end_char"))
+        return record(token=token, start_char=end - F.length(token), end_char=end)
 
     return let(token_pieces(text), lambda pieces: F.zip_with(pieces, piece_ends(pieces), span))

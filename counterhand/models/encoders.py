@@ -51,7 +51,7 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         present = vectors.not_null(texts)
         texts = texts.drop_null()
         words = texts.flatten().dictionary_encode()
-        features = [_word_features(word) for word in words.dictionary.to_pylist()]
+        features = [_word_features(word.lower()) for word in words.dictionary.to_pylist()]
         hashes = pa.array([found for found, _ in features], pa.list_(pa.int64())).take(words.indices)
         weights = np.array([weight for _, weight in features])[words.indices.to_numpy()]
         word_of = pc.list_parent_indices(hashes).to_numpy()
@@ -61,8 +61,7 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         return vectors.to_unit_vectors(totals.reshape(-1, width), present, np.float32)
 
     def encode(column: ColumnOrName) -> Column:
-        words = F.when(text.has_text(column), text.words(column))
-        return F.arrow_udf(encode_words, "array<float>")(words)
+        return F.arrow_udf(encode_words, "array<float>")(text.tokens(column))
 
     return Encoder(f"hashed-{width}", width, encode)
 

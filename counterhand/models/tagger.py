@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.functions import text, vectors
+from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.draws import DEFAULT_SEED, random_order
-from counterhand.functions.spans import OUTSIDE
+from counterhand.functions.spans import MENTION_COLUMNS, OUTSIDE
 from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights
 from counterhand.operators.labelling import tag_tokens
@@ -61,9 +62,10 @@ _VIEWS = {
 
 
 def _features(texts: pa.Array, bits: int) -> np.ndarray:
-    """For every word of a batch of texts, the slot of each of its features."""
+    """For every token in lists of tokens or token pieces, the slot of each of its features."""
     words = texts.flatten().dictionary_encode()
-    distinct, word_of = words.dictionary.to_pylist(), words.indices.to_numpy()
+    distinct = [word.lstrip(text.WHITE_SPACE).lower() for word in words.dictionary.to_pylist()]
+    word_of = words.indices.to_numpy()
     views = {
         name: np.array([zlib.crc32(view(word).encode()) for word in distinct], np.uint64)[word_of]
         for name, view in _VIEWS.items()
@@ -218,37 +220,38 @@ class Tagger:
         slot, shares = np.full(passes, _LOSS_SLOT), np.full(passes, float(n_words))
         yield pa.record_batch([slot, np.arange(passes), losses, shares], names)
 
-    def mentions(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The entities in ``text``: ``keys``, ``label``, ``start_char``, ``end_char``, ``value``."""
-
-        @F.arrow_udf("array<struct<label: string, first: int, n: int, end_char: int>>")
-        def tag(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            weights = self._matrix()
-            for pieces, words in batches:
-                yield self._tag_batch(weights, pieces, words)
-
-        words = F.transform("pieces", lambda piece: F.lower(text.piece_text(piece)))
-        value = text.piece_text(F.expr("array_join(slice(pieces, first + 1, n), '')"))
-        return (
-            texts.select(*keys, text.token_pieces("text").alias("pieces"))
-            .select(*keys, "pieces", F.inline(tag("pieces", words)))
-            .withColumn("value", value)
-            .selectExpr(*keys, "label", "end_char - length(value) start_char", "end_char", "value")
-        )
+    def spans(self, column: ColumnOrName) -> Column:
+        """The entities in a text, as an array of ``(start_char, end_char, label, value)``."""
 
-    def _tag_batch(self, weights: np.ndarray, pieces: pa.Array, words: pa.Array) -> pa.Array:
-        """Each text's entities: their label, first token, number of tokens and end offset."""
-        scores = sum(weights.take(slots, axis=0) for slots in _features(words, self.bits).T)
-        text_of = pc.list_parent_indices(words).to_numpy()
-        first, last, label = _find_spans(scores.argmax(axis=1), text_of)
-        text_start = np.searchsorted(text_of, text_of[first])
-        offsets = np.append(0, np.cumsum(pc.utf8_length(pieces.flatten()).to_numpy()))
-        numbers = (first - text_start, last - first + 1, offsets[last + 1] - offsets[text_start])
-        entities = pa.StructArray.from_arrays(
-            [pa.array(self.labels, pa.string()).take(label), *(n.astype(np.int32) for n in numbers)],
-            ["label", "first", "n", "end_char"],
-        )
-        return vectors.to_lists(entities, np.bincount(text_of[first], minlength=len(words)))
+        @F.arrow_udf("array<struct<start_char: int, end_char: int, label: string, value: string>>")
+        def tagged(pieces: pa.Array) -> pa.Array:
+            return self._tag_batch(pieces)
+
+        return tagged(text.token_pieces(column))
+
+    def mentions(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per entity in ``text``, with the ``keys`` of its text."""
+        return texts.select(*keys, F.inline(self.spans("text"))).select(*keys, *MENTION_COLUMNS)
+
+    def _tag_batch(self, texts: pa.Array) -> pa.Array:
+        weights = self._matrix()
+        scores = sum(weights.take(slots, axis=0) for slots in _features(texts, self.bits).T)
+        pieces, text_of = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
+        tags = scores.argmax(axis=1)
+        first, last, label = _find_spans(tags, text_of)
+
+        joined = pc.binary_join(vectors.to_lists(pieces.filter(tags > 0), last - first + 1), "")
+        values = pc.utf8_ltrim(joined, text.WHITE_SPACE)
+        offsets = np.append(0, np.cumsum(pc.utf8_length(pieces).to_numpy()))
+        ends = offsets[last + 1] - offsets[np.searchsorted(text_of, text_of[first])]
+        fields = {
+            "start_char": pa.array(ends - pc.utf8_length(values).to_numpy(), pa.int32()),
+            "end_char": pa.array(ends, pa.int32()),
+            "label": pa.array(self.labels, pa.string()).take(label),
+            "value": values,
+        }
+        entities = pa.StructArray.from_arrays(fields.values(), list(fields))
+        return vectors.to_lists(entities, np.bincount(text_of[first], minlength=len(texts)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights with the labels and the record of training."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots, text
-from counterhand.functions.arrays import let
+from counterhand.functions.arrays import let, record
 from counterhand.functions.quantities import AMOUNT, ATTRIBUTES, first_number
 
 DERIVED_COLUMNS = ("brand", "product", "title_norm")
@@ -88,7 +88,7 @@ def nearest_listings(catalog: DataFrame, targets: Mapping[str, Amount]) -> DataF
     def measured(attr: str, target: Amount) -> Column:
         value = F.col(ATTRIBUTES[attr])
         distance = F.abs(value - _amount(target)).cast(AMOUNT)
-        return F.struct(F.lit(attr).alias("attr"), value.alias("value"), distance.alias("distance"))
+        return record(attr=F.lit(attr), value=value, distance=distance)
 
     measures = F.array(*(measured(attr, target) for attr, target in targets.items()))
     values = catalog.select("listing_id", F.inline(measures)).where("value IS NOT NULL")

@@ -1,99 +1,120 @@
 """From the mentions in a text to its slots and bounds.
 
-Mentions are rows of ``keys``, ``label``, ``start_char``, ``end_char`` and ``value``. They come from
-rules (quantities, brands and colours) or from the vocabulary (the dictionary or a tagger).
+Mentions come from rules (quantities, brands and colours) or from the vocabulary (the dictionary or
+a tagger). Where they overlap, rules win. Every function takes a table with a ``text`` column and
+the ``keys`` that identify a text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots
-from counterhand.functions.spans import split_overlapping
-from counterhand.operators import gazetteer
-from counterhand.operators.quantities import find_constraints, find_quantities
+from counterhand.functions.arrays import ColumnOrName
+from counterhand.functions.spans import MENTION_COLUMNS, split_overlapping
+from counterhand.operators.gazetteer import find_phrases, is_rule_word, is_vocabulary
+from counterhand.operators.quantities import read_quantities
 
 RULE = "rule"
 
 
-def rule_mentions(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    """All quantities, brands and colours."""
-    words = gazetteer.find_phrases(texts, keys, dictionary.where(gazetteer.is_rule_word()))
-    return words.unionByName(find_quantities(texts, keys).drop("amount"))
-
-
 def rule_entities(
     texts: DataFrame, keys: Sequence[str], dictionary: DataFrame, comparator_phrases: DataFrame
 ) -> DataFrame:
-    """The rule mentions, plus a marker such as ``price_below`` for each numeric attribute."""
-    markers = find_constraints(texts, keys, comparator_phrases).selectExpr(
-        *keys,
-        "concat(attr, '_category') AS label",
-        "0 AS start_char",
-        "0 AS end_char",
-        "concat(attr, '_', op) AS value",
-    )
-    return rule_mentions(texts, keys, dictionary).unionByName(markers)
+    """All rule mentions, plus a marker such as ``price_below`` for each numeric attribute."""
+    marker = """
+        struct(0 AS start_char, 0 AS end_char,
+               concat(attr, '_category') AS label, concat(attr, '_', op) AS value)
+    """
+    quantities = read_quantities(texts, keys, comparator_phrases)
+    marked = quantities.selectExpr(*keys, f"inline(array_append(spans, {marker}))")
+    return find_phrases(texts, keys, dictionary.where(is_rule_word())).unionByName(marked)
 
 
-def dictionary_and_rule_mentions(
-    texts: DataFrame, keys: Sequence[str], dictionary: DataFrame
-) -> DataFrame:
-    """Vocabulary phrases and rule mentions, with ``source`` phrase or rule."""
-    is_vocabulary = gazetteer.is_vocabulary()
-    entries = dictionary.where(is_vocabulary | gazetteer.is_rule_word())
-    source = F.when(is_vocabulary, "phrase").otherwise(RULE)
-    looked_up = gazetteer.find_phrases(texts, keys, entries).withColumn("source", source)
-    quantities = find_quantities(texts, keys).drop("amount").withColumn("source", F.lit(RULE))
-    return looked_up.unionByName(quantities)
+def _from_source(spans: ColumnOrName, source: str) -> Column:
+    return F.transform(spans, lambda span: span.withField("source", F.lit(source)))
 
 
-def _settle_overlaps(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per text, with its mentions ``settled`` into kept and dropped; rules come first."""
-    spans = F.expr("collect_list(struct(start_char, end_char, label, value, source)) AS spans")
-    settled = split_overlapping("spans", precedence=lambda span: span.source != RULE)
-    return mentions.groupBy(*keys).agg(spans).select(*keys, settled.alias("settled"))
+def _settled(mentions: ColumnOrName) -> Column:
+    return split_overlapping(mentions, precedence=lambda span: span.source != RULE)
+
+
+def _findings(
+    texts: DataFrame,
+    keys: Sequence[str],
+    dictionary: DataFrame,
+    comparator_phrases: DataFrame | None = None,
+) -> DataFrame:
+    """The ``mentions`` of each text that has any; given the phrases, also its ``constraints``."""
+    source = F.when(is_vocabulary(), "phrase").otherwise(RULE).alias("source")
+    looked_up = find_phrases(texts, keys, dictionary.where(is_vocabulary() | is_rule_word())).select(
+        *keys, F.array(F.struct("start_char", "end_char", "label", "value", source)).alias("spans")
+    )
+    quantities = read_quantities(texts, keys, comparator_phrases)
+    found = quantities.withColumn("spans", _from_source("spans", RULE)).unionByName(
+        looked_up, allowMissingColumns=True
+    )
+    collected = ["flatten(collect_list(spans)) AS mentions"]
+    if comparator_phrases is not None:
+        constraint = "IF(op IS NULL, NULL, struct(attr, struct(op, lo, hi) AS bound))"
+        collected.append(f"collect_list({constraint}) AS constraints")
+    return found.groupBy(*keys).agg(*map(F.expr, collected))
+
+
+def _conclude(findings: DataFrame) -> DataFrame:
+    """Turn mentions into ``slots``, and any constraints into ``bounds`` and ``comparators``."""
+    kept = _settled("mentions").kept
+    results = {"slots": F.transform(kept, lambda span: slots.slot(span.label, F.lower(span.value)))}
+    if "constraints" in findings.columns:
+        readable = F.expr("filter(constraints, c -> c.bound.lo IS NOT NULL)")
+        names = F.expr("sort_array(transform(constraints, c -> concat(c.attr, '_', c.bound.op)))")
+        results |= {
+            "bounds": bounds.first_per_attribute(readable),
+            "comparators": F.concat_ws(";", names),
+        }
+    return findings.withColumns(results).drop("mentions", "constraints")
 
 
-def mark_kept(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``kept``, which is false for a mention that overlaps a better one in its text."""
+def all_mentions(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """Every phrase and rule mention with its ``source``; ``kept`` unless a better one overlaps."""
     marked = """
         inline(concat(transform(settled.kept, span -> struct(span, true AS kept)),
                       transform(settled.dropped, span -> struct(span, false AS kept))))
     """
     return (
-        _settle_overlaps(mentions, keys)
+        _findings(texts, keys, dictionary)
+        .select(*keys, _settled("mentions").alias("settled"))
         .selectExpr(*keys, marked)
-        .select(*keys, "span.*", "kept")
-        .select(*keys, "source", "label", "start_char", "end_char", "value", "kept")
+        .select(*keys, "span.source", *(f"span.{name}" for name in MENTION_COLUMNS), "kept")
     )
 
 
-def collect_slots(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``slots`` of each text that has mentions: those kept, in order and in lower case."""
-    entries = F.transform("settled.kept", lambda span: slots.slot(span.label, F.lower(span.value)))
-    return _settle_overlaps(mentions, keys).select(*keys, entries.alias("slots"))
+def read_by_dictionary(
+    texts: DataFrame,
+    keys: Sequence[str],
+    dictionary: DataFrame,
+    comparator_phrases: DataFrame | None = None,
+) -> DataFrame:
+    """``keys`` and ``slots`` of each text with mentions: those kept, in order and in lower case.
 
+    Given the comparator phrases, there are also the ``bounds`` whose amounts are readable, and
+    all ``comparators``, written like ``price_below;ram_equal``.
+    """
+    return _conclude(_findings(texts, keys, dictionary, comparator_phrases))
 
-def attach_slots(texts: DataFrame, keys: Sequence[str], mentions: DataFrame) -> DataFrame:
-    """Add ``slots`` to every text; they are empty for a text without mentions."""
-    joined = texts.join(collect_slots(mentions, keys), list(keys), "left")
-    return joined.withColumn("slots", F.coalesce("slots", F.array()))
 
+def read_with_tags(
+    texts: DataFrame,
+    keys: Sequence[str],
+    dictionary: DataFrame,
+    comparator_phrases: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``read_by_dictionary``, but a column ``tagged`` gives the vocabulary mentions.
 
-def attach_bounds(texts: DataFrame, keys: Sequence[str], constraints: DataFrame) -> DataFrame:
-    """Add ``bounds``, from the constraints with readable amounts, and all ``comparators``."""
-    collected = constraints.groupBy(*keys).agg(
-        F.expr(
-            "collect_list(struct(attr, struct(op, lo, hi) AS bound))"
-            " FILTER (WHERE lo IS NOT NULL) AS bounds"
-        ),
-        F.expr("sort_array(collect_list(concat(attr, '_', op))) AS comparators"),
-    )
-    return texts.join(collected, list(keys), "left").withColumns(
-        {
-            "bounds": bounds.first_per_attribute("bounds"),
-            "comparators": F.coalesce("comparators", F.array()),
-        }
-    )
+    Every text is kept, with its other columns.
+    """
+    ruled = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
+    mentions = F.concat(_from_source("tagged", "tagger"), F.coalesce("mentions", F.array()))
+    joined = texts.join(ruled, list(keys), "left")
+    return _conclude(joined.withColumn("mentions", mentions).drop("tagged"))

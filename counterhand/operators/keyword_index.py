@@ -1,20 +1,23 @@
-"""Matching many sets of keywords to many listings without comparing every pair."""
+"""Matching many sets of keywords to many listings without comparing every pair.
 
-from dataclasses import dataclass
+A table of keyword sets has a unique ``keywords_id``, the ``terms`` and ``in_specs``, which lets a
+term match the additional specifications as well as the title.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import text
+from counterhand.session import in_background
 from counterhand.sources.storage import checkpoint
 
 LISTINGS_PER_SHARD = 5_000
-_MAX_SHARDS = 4_096
-_TOKEN_BUCKETS = 1 << 18
 
+# The columns that name the bounded group of listings in which a match was found.
+SHARD = ("token", "shard")
 
-def _bucket() -> Column:
-    return F.expr(f"pmod(hash(token), {_TOKEN_BUCKETS}) AS bucket")
+_TOKEN_BUCKETS = 1 << 18
+_BUCKET = f"pmod(hash(token), {_TOKEN_BUCKETS}) AS bucket"
 
 
 def _postings(listings: DataFrame) -> DataFrame:
@@ -24,74 +27,75 @@ def _postings(listings: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+def _tokenise(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def searchable(column: str) -> Column:
+        return text.padded(F.coalesce(text.phrase(column), F.lit("")))
+
+    listings = checkpoint(
+        catalog.drop("title_link", "image", "scraped_at", "brand", "product", "title_norm")
+        .orderBy(F.asc_nulls_last("price_amount"), "listing_id")
+        .withColumns(
+            {
+                "offer_rank": F.monotonically_increasing_id(),
+                "title_words": searchable("title"),
+                "spec_words": searchable("additional_specs"),
+            }
+        )
+    )
+    token_counts = _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
+    return listings, checkpoint(token_counts)
+
+
 class KeywordIndex:
-    """A typed catalog that is tokenised once and can then be searched any number of times."""
+    """A typed catalog that is tokenised once and can then be searched any number of times.
 
-    listings: DataFrame
-    token_counts: DataFrame
-    listings_per_shard: int = LISTINGS_PER_SHARD
+    It is prepared in the background, while the caller gets its requests ready.
+    """
 
-    @classmethod
-    def build(
-        cls, catalog: DataFrame, listings_per_shard: int = LISTINGS_PER_SHARD
-    ) -> "KeywordIndex":
-        """Tokenise the titles and additional specifications of a typed catalog."""
+    def __init__(self, catalog: DataFrame, listings_per_shard: int = LISTINGS_PER_SHARD):
+        self._prepared = in_background(catalog.sparkSession, lambda: _tokenise(catalog))
+        self._listings_per_shard = listings_per_shard
 
-        def searchable(column: str) -> Column:
-            return text.padded(F.coalesce(text.phrase(column), F.lit("")))
+    @property
+    def listings(self) -> DataFrame:
+        """The listings. ``offer_rank`` rises with the price, unreadable ones last, then the id."""
+        return self._prepared.result()[0]
 
-        listings = checkpoint(
-            catalog.drop("title_link", "image", "product", "title_norm").withColumns(
-                {"title_words": searchable("title"), "spec_words": searchable("additional_specs")}
-            )
+    def anchor(self, keyword_sets: DataFrame) -> DataFrame:
+        """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match."""
+        token_counts = self._prepared.result()[1]
+        others = [name for name in keyword_sets.columns if name != "keywords_id"]
+        return checkpoint(
+            keyword_sets.selectExpr("*", "explode(split(array_join(terms, ' '), ' ')) AS token")
+            .join(token_counts, "token", "left")
+            .groupBy("keywords_id")
+            .agg(F.min(F.struct("n_listings", "token", *others)).alias("rarest"))
+            .select("keywords_id", "rarest.*")
+            .where("n_listings IS NOT NULL")
         )
-        token_counts = _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
-        return cls(listings, checkpoint(token_counts), listings_per_shard)
-
-    def match(self, keyword_sets: DataFrame) -> DataFrame:
-        """Pair each keyword set with the listings that hold all its terms.
 
-        ``keyword_sets`` has a unique ``keywords_id``, the ``terms`` and ``in_specs``, which lets
-        a term match the additional specifications as well as the title. A set without terms
-        matches every listing. The result has the columns of both sides.
+    def match(self, anchored: DataFrame) -> DataFrame:
+        """Pair each anchored set with the listings that hold all its terms, if it has any.
 
         A set meets only the listings that hold its rarest token. Listings of a common token are
         cut into shards and its sets are copied to each, so "laptop" is not one task's work.
         """
-        anchored = self._with_rarest_token(keyword_sets)
-        shards = f"least(ceil(max(n_listings) / {self.listings_per_shard}), {_MAX_SHARDS})"
+        shards = f"ceil(max(n_listings) / {self._listings_per_shard}) AS shards"
         # At most one row per hash bucket. It also keeps tokens that nobody seeks off the shuffle.
-        wanted = F.broadcast(anchored.groupBy(_bucket()).agg(F.expr(f"{shards} AS shards")))
+        wanted = F.broadcast(anchored.groupBy(F.expr(_BUCKET)).agg(F.expr(shards)))
         seekers = (
-            anchored.select("*", _bucket())
+            anchored.selectExpr("*", _BUCKET)
             .join(wanted, "bucket")
-            .selectExpr(*keyword_sets.columns, "token", "explode(sequence(0, shards - 1)) AS shard")
+            .selectExpr(*anchored.columns, "explode(sequence(0, shards - 1)) AS shard")
         )
         postings = (
             _postings(self.listings)
-            .select("*", _bucket())
+            .selectExpr("*", _BUCKET)
             .join(wanted, "bucket")
-            .selectExpr(
-                *self.listings.columns, "token", "pmod(xxhash64(listing_id), shards) AS shard"
-            )
+            .selectExpr("* EXCEPT (bucket, shards)", "pmod(xxhash64(listing_id), shards) AS shard")
         )
         holds_all_terms = """
             forall(terms, term -> contains(title_words, concat(' ', term, ' '))
                                   OR in_specs AND contains(spec_words, concat(' ', term, ' ')))
         """
-        candidates = postings.join(seekers, ["token", "shard"])
-        return candidates.where(holds_all_terms).drop("token", "shard")
-
-    def _with_rarest_token(self, keyword_sets: DataFrame) -> DataFrame:
-        """The sets whose tokens are all in the catalog, with the rarest ``token`` and its count."""
-        others = [name for name in keyword_sets.columns if name != "keywords_id"]
-        rarest = F.min(F.struct("n_listings", "token", *others))
-        return checkpoint(
-            keyword_sets.selectExpr("*", "explode(split(array_join(terms, ' '), ' ')) AS token")
-            .join(self.token_counts, "token", "left")
-            .groupBy("keywords_id")
-            .agg(rarest.alias("rarest"))
-            .select("keywords_id", "rarest.*")
-            .where("n_listings IS NOT NULL")
-        )
+        return postings.join(seekers, list(SHARD)).where(holds_all_terms)

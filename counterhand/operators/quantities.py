@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import text
-from counterhand.functions.arrays import last_elements
+from counterhand.functions.arrays import last_elements, record
 from counterhand.functions.quantities import MENTION_PATTERNS, mention_amount
+from counterhand.functions.spans import MENTION_COLUMNS
 
 # The comparisons that a cue can express; of two equally good ones the earlier wins.
 CUE_OPS = ("above", "below", "around")
@@ -24,7 +25,7 @@ def _values_by_attribute(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Four rows per text: ``attr`` and the array of its ``mentions``."""
     searched = F.expr("IF(text RLIKE '[0-9]', text, '') AS text")
     found = [
-        F.struct(F.lit(attr).alias("attr"), text.find_all("text", pattern).alias("mentions"))
+        record(attr=F.lit(attr), mentions=text.find_all("text", pattern))
         for attr, pattern in MENTION_PATTERNS.items()
     ]
     return texts.select(*keys, searched).select(*keys, "text", F.inline(F.array(*found)))
@@ -46,19 +47,6 @@ def _lead_in(position: Column | int) -> Column:
     return F.left(piece, F.length(piece) - F.length(F.get("mentions", position)))
 
 
-def find_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per mention: ``label``, ``start_char``, ``end_char``, ``value`` and ``amount``."""
-    located = F.inline(F.arrays_zip("mentions", text.piece_ends("pieces")))
-    return (
-        _mentioned_attributes(texts, keys)
-        .select(*keys, "attr", located.alias("value", "end_char"))
-        .selectExpr(
-            *keys, "attr AS label", "end_char - length(value) AS start_char", "end_char", "value"
-        )
-        .withColumn("amount", mention_amount("value"))
-    )
-
-
 def count_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per text and ``attr``, the number ``n`` of mentions and its ``arity``: none, bound, range."""
     counts = _values_by_attribute(texts, keys).selectExpr(
@@ -105,49 +93,58 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
     )
 
 
-def find_constraints(
-    texts: DataFrame,
-    keys: Sequence[str],
-    comparator_phrases: DataFrame,
-    min_score: float = MIN_CUE_SCORE,
-) -> DataFrame:
-    """Per text and mentioned ``attr``, the constraint ``(op, lo, hi)`` that the text states.
-
-    Several mentions make a range of the first two amounts. For a single one, its cue is compared
-    with every comparator phrase by the cosine of their sets of words; the best phrase gives the
-    op, which is ``equal`` if no phrase reaches ``min_score``. Amounts are null if one is
-    unreadable.
-    """
+def _with_constraint(mentioned: DataFrame, phrases: DataFrame, min_score: float) -> DataFrame:
     cue = F.array_distinct(last_elements(text.words(_lead_in(0)), F.lit(CUE_TOKENS)))
-    rows = _mentioned_attributes(texts, keys).select(
-        *keys,
-        "attr",
-        F.transform(F.slice("mentions", 1, 2), mention_amount).alias("amounts"),
-        cue.alias("cue"),
-        F.array().alias("candidates"),
-    )
+    amounts = F.transform(F.slice("mentions", 1, 2), mention_amount)
+    cued = mentioned.withColumns({"cue": cue, "amounts": amounts})
     # Only phrases that share a word with the cue can score.
-    phrases = _phrases_by_word(comparator_phrases)
-    for position in range(CUE_TOKENS):
-        rows = (
-            rows.withColumn("word", F.get("cue", position))
-            .join(phrases, "word", "left")
-            .withColumn("candidates", F.expr("concat(candidates, coalesce(phrases, array()))"))
-            .drop("word", "phrases")
-        )
+    by_word = _phrases_by_word(phrases)
+    for at in range(CUE_TOKENS):
+        sharing = by_word.toDF(f"word_{at}", f"phrases_{at}")
+        cued = cued.join(sharing, F.expr(f"get(cue, {at}) = word_{at}"), "left")
+    candidates = ", ".join(f"coalesce(phrases_{at}, array())" for at in range(CUE_TOKENS))
     # The squared cosine is one division of whole numbers, so equal scores are exactly equal.
-    scored = """
-        transform(candidates, p -> struct(
+    scored = f"""
+        transform(concat({candidates}), p -> struct(
             sqrt(pow(size(array_intersect(cue, p.words)), 2) / (size(cue) * size(p.words))) score,
             -p.precedence,
             p.op AS op))
     """
     best_op = f"array_max(filter({scored}, p -> p.score >= {min_score}D)).op"
     readable = "forall(amounts, amount -> amount IS NOT NULL)"
-    return rows.selectExpr(
-        *keys,
-        "attr",
+    return cued.selectExpr(
+        *mentioned.columns,
         f"IF(size(amounts) > 1, 'range', coalesce({best_op}, 'equal')) AS op",
         f"IF({readable}, array_min(amounts), NULL) AS lo",
         f"IF({readable}, array_max(amounts), NULL) AS hi",
     )
+
+
+def read_quantities(
+    texts: DataFrame,
+    keys: Sequence[str],
+    comparator_phrases: DataFrame | None = None,
+    min_score: float = MIN_CUE_SCORE,
+) -> DataFrame:
+    """One row per text and mentioned ``attr``, with the ``spans`` of its mentions.
+
+    Given the comparator phrases, it also has the constraint ``(op, lo, hi)`` that the text states.
+    Several mentions make a range of the first two amounts. For a single one, its cue is compared
+    with every phrase by the cosine of their sets of words; the best phrase gives the op, which is
+    ``equal`` if none reaches ``min_score``. Both amounts are null if one is unreadable.
+    """
+
+    def span(value: Column, end: Column) -> Column:
+        return record(start_char=end - F.length(value), end_char=end, label="attr", value=value)
+
+    mentioned = _mentioned_attributes(texts, keys)
+    if comparator_phrases is not None:
+        mentioned = _with_constraint(mentioned, comparator_phrases, min_score)
+    spans = F.zip_with("mentions", text.piece_ends("pieces"), span)
+    return mentioned.withColumn("spans", spans).drop("mentions", "pieces")
+
+
+def find_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per mention: ``label``, ``start_char``, ``end_char``, ``value`` and ``amount``."""
+    mentions = read_quantities(texts, keys).select(*keys, F.inline_outer("spans"))
+    return mentions.select(*keys, *MENTION_COLUMNS, mention_amount("value").alias("amount"))

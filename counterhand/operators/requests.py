@@ -1,7 +1,6 @@
 """Turning what a shopper asked for into searches: plain, two-sided and for another brand."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.operators import search, summaries
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.skew import number_rows
+from counterhand.session import in_background
 from counterhand.sources.storage import checkpoint
 
 MODEL_LABEL = "product_name"
@@ -72,12 +72,8 @@ def cheapest_matches(
 
 def with_cheapest_match(searches: DataFrame, keys: Sequence[str], index: KeywordIndex) -> DataFrame:
     """Add ``n_matches`` to every search, and the ``cheapest_id`` and its ``price_amount``."""
-    return search.summarise(searches, keys, index, summaries.cheapest_offer()).selectExpr(
-        *searches.columns,
-        "coalesce(n_matches, 0) AS n_matches",
-        "cheapest.listing_id AS cheapest_id",
-        "cheapest.price_amount",
-    )
+    searched = search.summarise(searches, keys, index, summaries.cheapest_offer())
+    return searched.fillna({"n_matches": 0}).drop("offer_rank")
 
 
 def count_results(
@@ -123,30 +119,29 @@ def explain_demand(requests: DataFrame, index: KeywordIndex) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+def _numbered_brands(catalog: DataFrame) -> tuple[DataFrame, int]:
+    distinct = catalog.select("brand").where("brand IS NOT NULL").distinct()
+    brands = checkpoint(number_rows(distinct, None, ["brand"]))
+    return brands, brands.count()
+
+
 class BrandPool:
     """The distinct brands of a typed catalog, numbered so that one can be drawn by position."""
 
-    brands: DataFrame
-    size: int
-
-    @classmethod
-    def build(cls, catalog: DataFrame) -> "BrandPool":
-        """Number the catalog's brands in alphabetical order."""
-        distinct = catalog.select("brand").where("brand IS NOT NULL").distinct()
-        brands = checkpoint(number_rows(distinct, None, ["brand"]))
-        return cls(brands, brands.count())
+    def __init__(self, catalog: DataFrame):
+        self._prepared = in_background(catalog.sparkSession, lambda: _numbered_brands(catalog))
 
     def draw_other(self, requests: DataFrame, request_id: str, seed: int) -> DataFrame:
         """Add ``asked_brand`` and a ``brand`` drawn uniformly from the others, if there is one."""
-        asked = self.brands.selectExpr("brand AS asked_brand", "ord AS asked_ord")
-        choices = F.expr(f"nullif({self.size} - IF(asked_ord IS NULL, 0, 1), 0)")
+        brands, n_brands = self._prepared.result()
+        asked = brands.selectExpr("brand AS asked_brand", "ord AS asked_ord")
+        choices = F.expr(f"nullif({n_brands} - IF(asked_ord IS NULL, 0, 1), 0)")
         position = skipping(draw(choices, seed, "brand", request_id), F.col("asked_ord"))
         return (
             requests.withColumn("asked_brand", text.phrase(slots.first_value("slots", "brand")))
             .join(asked, "asked_brand", "left")
             .withColumn("ord", position)
-            .join(self.brands, "ord", "left")
+            .join(brands, "ord", "left")
             .select(*requests.columns, "asked_brand", "brand")
         )
 

@@ -7,8 +7,9 @@ request's terms match the additional specifications too.
 
 Equal requests are searched once. A broad request matches much of the catalog, so ``summarise``
 never pairs requests with listings. It rolls up the listings of each keyword set into *cells*, one
-per combination of values of the attributes that are bounded, and rolls the cells up again into
-narrow *price bands*. A request then adds up whole bands and opens only the bands at its limits.
+per combination of values of the attributes that are bounded, and a request adds up its cells.
+Prices take many values, so in a large job the cells are rolled up again into narrow *price bands*:
+a request then adds up whole bands and opens only those at its limits.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,12 +26,17 @@ from counterhand.operators import skew
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.sources.storage import checkpoint
 
+# Price bands pay off once requests with a price could meet more cells than this.
+MAX_PAIRS_WITHOUT_BANDS = 100_000_000
+
 _BANDS_PER_DOUBLING = 8
 
 # The parts of the rolled-up catalog that a request can ask for. Numbers from 0 name the cells of
 # one price band.
 _ANY_PRICE, _WHOLE_BANDS, _BAND_EDGES = -1, -2, -3
 
+# ``bounded`` is the sum of the bits of the attributes that a request bounds.
+_BITS = {attr: 1 << position for position, attr in enumerate(ATTRIBUTES)}
 _GROUP = ("keywords_id", "bounded")
 _CELL_VALUES = {attr: f"cell_{attr}" for attr in ATTRIBUTES}
 _CELL = (*_GROUP, *_CELL_VALUES.values())
@@ -66,9 +72,9 @@ def find_matches(requests: DataFrame, keys: Sequence[str], index: KeywordIndex)
 
     This is for requests that name a model. ``summarise`` answers broad ones at far less cost.
     """
-    requests, criteria = _identify(requests)
-    keyword_sets = criteria.select("keywords_id", "terms", "in_specs").distinct()
-    limits = criteria.select("criteria_id", "keywords_id", "bounds")
+    requests = _identified(requests)
+    keyword_sets = index.anchor(_keyword_sets(requests))
+    limits = _criteria(requests).select("criteria_id", "keywords_id", "bounds")
     passing = index.match(keyword_sets).join(limits, "keywords_id").where(_meets_all(ATTRIBUTES))
     ranked = passing.select("criteria_id", _nearness(ATTRIBUTES), *index.listings.columns)
     # Most requests rank nothing. Their matches all tie, so they may be split up freely.
@@ -81,42 +87,71 @@ def find_matches(requests: DataFrame, keys: Sequence[str], index: KeywordIndex)
 
 
 def summarise(
-    requests: DataFrame, keys: Sequence[str], index: KeywordIndex, summary: Summary
+    requests: DataFrame,
+    keys: Sequence[str],
+    index: KeywordIndex,
+    summary: Summary,
+    max_pairs_without_bands: int = MAX_PAIRS_WITHOUT_BANDS,
 ) -> DataFrame:
     """Add the summary's columns to each request; they are null if it matches nothing."""
-    columns = requests.columns
-    requests, criteria = _identify(requests)
-    criteria = criteria.withColumn("bounded", F.array_join(bounds.bounded_attributes("bounds"), ","))
-    hits = (
-        _probes(criteria)
-        .join(_rolled_up_catalog(criteria, index, summary), [*_GROUP, "part"])
-        .where("part = band OR NOT array_contains(parts, band)")
-        .where(_meets_all(_CELL_VALUES))
-    )
+    identified = _identified(requests)
+    keyword_sets = index.anchor(_keyword_sets(identified))
+    cells, criteria = _cells(index.match(keyword_sets), summary), _criteria(identified)
+    most_pairs = keyword_sets.selectExpr("sum(double(n_priced) * n_listings)").first()[0] or 0
+    if most_pairs <= max_pairs_without_bands:
+        candidates = criteria.join(cells, list(_GROUP))
+    else:
+        candidates = _join_by_price_band(criteria, cells, summary)
+    hits = candidates.where(_meets_all(_CELL_VALUES))
     by_nearness = summary.roll_up(hits, "criteria_id", _nearness(_CELL_VALUES))
     results = skew.ties_for_first(by_nearness, ["criteria_id"], [F.col("nearness")])
-    asked = requests.select(*columns, "criteria_id")
+    asked = identified.select(*requests.columns, "criteria_id")
     joined = skew.salted_join(asked, results.drop("nearness"), "criteria_id", keys, "left")
     return joined.drop("criteria_id")
 
 
-def _identify(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests with an id that equal criteria share, and those criteria once each."""
+def _identified(requests: DataFrame) -> DataFrame:
+    """The requests with ids that equal keywords, and equal criteria, have in common."""
 
-    def digest(*columns: str) -> Column:
-        return F.unhex(F.sha1(F.to_json(F.struct(*columns))))
+    def digest(*columns: str) -> str:
+        return f"sha1(to_json(struct({', '.join(columns)})))"
 
     if "in_specs" not in requests.columns:
         requests = requests.withColumn("in_specs", F.lit(False))
-    identified = checkpoint(
-        requests.withColumn("term_set", F.sort_array(F.array_distinct("terms")))
-        .withColumn("keywords_id", digest("term_set", "in_specs"))
-        .withColumn("criteria_id", digest("keywords_id", "bounds"))
+    bits = (f"IF(bounds.{attr} IS NULL, 0, {bit})" for attr, bit in _BITS.items())
+    return checkpoint(
+        requests.selectExpr(
+            "*",
+            "sort_array(array_distinct(terms)) AS term_set",
+            f"{' + '.join(bits)} AS bounded",
+            f"{digest('term_set', 'in_specs')} AS keywords_id",
+            f"IF(bounded = 0, keywords_id, {digest('keywords_id', 'bounds')}) AS criteria_id",
+        )
     )
-    criteria = identified.where(has_criteria()).selectExpr(
-        "criteria_id", "keywords_id", "term_set AS terms", "in_specs", "bounds"
+
+
+def _criteria(identified: DataFrame) -> DataFrame:
+    """The distinct searches."""
+    return identified.where(has_criteria()).select("criteria_id", *_GROUP, "bounds").distinct()
+
+
+def _keyword_sets(identified: DataFrame) -> DataFrame:
+    """The distinct keyword sets, with the sets of attributes that are bounded along with them."""
+    return (
+        identified.where(has_criteria())
+        .groupBy("keywords_id", F.expr("term_set AS terms"), "in_specs")
+        .agg(F.expr("collect_set(bounded) AS bounded_sets"), F.expr("count(bounds.price) n_priced"))
     )
-    return identified, criteria.distinct()
+
+
+def _cells(matches: DataFrame, summary: Summary) -> DataFrame:
+    """Partial results per keyword set, set of bounded attributes and values of these."""
+    values = [
+        f"IF(bounded & {_BITS[attr]} = 0, NULL, {ATTRIBUTES[attr]}) AS {name}"
+        for attr, name in _CELL_VALUES.items()
+    ]
+    listings = matches.selectExpr("*", "explode_outer(bounded_sets) AS bounded")
+    return summary.roll_up(summary.start(listings.selectExpr("*", *values), _CELL), *_CELL)
 
 
 def _meets_all(values: dict[str, str]) -> Column:
@@ -133,10 +168,10 @@ def _band(price: str) -> str:
     return f"int(log2(greatest({price}, 1)) * {_BANDS_PER_DOUBLING})"
 
 
-def _probes(criteria: DataFrame) -> DataFrame:
-    """Each request with every ``part`` of the rolled-up catalog that it has to look at.
+def _join_by_price_band(criteria: DataFrame, cells: DataFrame, summary: Summary) -> DataFrame:
+    """Pair each search with the cells of the bands at its limits and a digest of the other bands.
 
-    The price nearest to a target lies in the target's band, or at the edge of another band.
+    The price nearest to a target lies in the target's band or at the edge of another band.
     """
     low, high = _band("bounds.price.lo"), _band("bounds.price.hi")
     parts = f"""
@@ -145,28 +180,18 @@ def _probes(criteria: DataFrame) -> DataFrame:
              WHEN bounds.price.op = 'around' THEN array({low}, {_BAND_EDGES})
              ELSE array_distinct(array({low}, {high}, {_WHOLE_BANDS})) END
     """
-    probing = criteria.selectExpr("criteria_id", *_GROUP, "bounds", f"{parts} AS parts")
-    return probing.selectExpr("*", "explode_outer(parts) AS part")
-
-
-def _rolled_up_catalog(criteria: DataFrame, index: KeywordIndex, summary: Summary) -> DataFrame:
-    """Partial results per keyword set and set of bounded attributes, filed by ``part``."""
-    keyword_sets = criteria.groupBy("keywords_id", "terms", "in_specs").agg(
-        F.collect_set("bounded").alias("bounded_sets")
-    )
-    values = [
-        f"IF(contains(bounded, '{attr}'), {ATTRIBUTES[attr]}, NULL) AS {name}"
-        for attr, name in _CELL_VALUES.items()
-    ]
-    listings = (
-        index.match(keyword_sets)
-        .selectExpr("*", "explode_outer(bounded_sets) AS bounded")
-        .selectExpr("*", *values)
-    )
-    cells = checkpoint(summary.roll_up(summary.start(listings, _CELL), *_CELL)).withColumn(
-        "band", F.expr(f"IF(cell_price IS NULL, {_ANY_PRICE}, {_band('cell_price')})")
+    return (
+        criteria.selectExpr("*", f"{parts} AS parts")
+        .selectExpr("*", "explode_outer(parts) AS part")
+        .join(_filed_by_part(cells, summary), [*_GROUP, "part"])
+        .where("part = band OR NOT array_contains(parts, band)")
     )
 
+
+def _filed_by_part(cells: DataFrame, summary: Summary) -> DataFrame:
+    """Every cell under its band, the bands' cheapest and dearest cells, and the whole bands."""
+    band_no = F.expr(f"IF(cell_price IS NULL, {_ANY_PRICE}, {_band('cell_price')})")
+    cells = checkpoint(cells.withColumn("band", band_no))
     band = Window.partitionBy(*_BAND)
     priced = cells.where("cell_price IS NOT NULL").withColumns(
         {"lowest": F.min("cell_price").over(band), "highest": F.max("cell_price").over(band)}

@@ -6,58 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.text import trimmed_or_null
+from counterhand.operators.keyword_index import SHARD
 from counterhand.operators.search import Summary
-from counterhand.operators.skew import first_per_group
 
-# Offers sort by price, with unreadable prices last, and then by listing.
-_OFFER = "struct(price_amount IS NULL AS unpriced, price_amount, listing_id)"
-_ONE_MATCH = "1L AS n_matches"
 _ALL_MATCHES = "sum(n_matches) AS n_matches"
 
 
-def match_count() -> Summary:
-    """``n_matches``."""
-    return Summary(lambda listings, keys: listings.selectExpr(*keys, _ONE_MATCH), [_ALL_MATCHES])
-
-
-def cheapest_offer() -> Summary:
-    """``n_matches`` and the ``cheapest`` offer, a struct with listing_id and price_amount."""
+def _per_listing(start: Sequence[str], merge: Sequence[str]) -> Summary:
+    """A summary in which every listing is a partial result of one match."""
     return Summary(
-        lambda listings, keys: listings.selectExpr(*keys, _ONE_MATCH, f"{_OFFER} AS cheapest"),
-        [_ALL_MATCHES, "min(cheapest) AS cheapest"],
+        lambda listings, keys: listings.selectExpr(*keys, "1L AS n_matches", *start),
+        [_ALL_MATCHES, *merge],
     )
 
 
-def cheapest_offers(count: int) -> Summary:
-    """``n_matches`` and an array of the ``count`` cheapest ``offers``."""
+def match_count() -> Summary:
+    """``n_matches``."""
+    return _per_listing([], [])
 
-    def start(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # Counted and ranked apart, so that no list ever holds all the listings of a group.
-        counted = listings.groupBy(*keys).agg(F.expr("count(*) AS n_matches"))
-        offers = listings.selectExpr(*keys, f"{_OFFER} AS offer")
-        ranked = first_per_group(offers, keys, ["offer"], count)
-        return counted.unionByName(
-            ranked.selectExpr(*keys, "array(offer) AS offers"), allowMissingColumns=True
-        )
 
-    cheapest = f"slice(sort_array(flatten(collect_list(offers))), 1, {count}) AS offers"
-    return Summary(start, [_ALL_MATCHES, cheapest])
+def cheapest_offer() -> Summary:
+    """``n_matches``, and the ``cheapest_id`` with its ``price_amount``."""
+    return _per_listing(
+        ["offer_rank", "listing_id AS cheapest_id", "price_amount"],
+        [
+            "min(offer_rank) AS offer_rank",
+            "min_by(cheapest_id, offer_rank) AS cheapest_id",
+            "min(price_amount) AS price_amount",
+        ],
+    )
 
 
 def price_range() -> Summary:
     """``n_matches``, ``n_priced``, ``min_price`` and ``max_price``."""
-
-    def start(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return listings.selectExpr(
-            *keys,
-            _ONE_MATCH,
+    return _per_listing(
+        [
             "IF(price_amount IS NULL, 0L, 1L) AS n_priced",
             "price_amount AS min_price",
             "price_amount AS max_price",
-        )
+        ],
+        ["sum(n_priced) AS n_priced", "min(min_price) AS min_price", "max(max_price) AS max_price"],
+    )
+
+
+def cheapest_offers(count: int) -> Summary:
+    """``n_matches`` and an array of the ``count`` cheapest ``offers``."""
+
+    def cheapest(offers: str) -> str:
+        return f"slice(sort_array({offers}), 1, {count}) AS offers"
+
+    def start(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Lists are cut shard by shard, where the listings already lie, so none grows large. Spark
+        # sorts the groups to build them, which is much faster when a hash leads the key.
+        offers = cheapest("collect_list(struct(offer_rank, listing_id, price_amount))")
+        shards = listings.groupBy(F.xxhash64(*keys), *keys, *SHARD)
+        return shards.agg(F.expr("count(*) AS n_matches"), F.expr(offers))
 
-    extremes = ["min(min_price) AS min_price", "max(max_price) AS max_price"]
-    return Summary(start, [_ALL_MATCHES, "sum(n_priced) AS n_priced", *extremes])
+    return Summary(start, [_ALL_MATCHES, cheapest("flatten(collect_list(offers))")])
 
 
 def available_options() -> Summary:
@@ -67,7 +72,7 @@ def available_options() -> Summary:
         options = "stack(3, 'color', color, 'size', string(size_in), 'ram', string(ram_gb))"
         return (
             listings.withColumn("color", F.lower(trimmed_or_null("color")))
-            .selectExpr(*keys, _ONE_MATCH, f"{options} AS (attr, value)")
+            .selectExpr(*keys, "1L AS n_matches", f"{options} AS (attr, value)")
             .where("value IS NOT NULL")
         )
 

@@ -42,9 +42,9 @@ def dialogue_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refined_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final search of each purchase dialogue, with all that the shopper said along the way."""
+    index = KeywordIndex(typed_catalog(spark, data_dir))
     shown = ["turn_id", "session_id", "opening_turn_id", "n_turns"]
     finished = dialogue.replay(_turns(spark, data_dir, "bounds")).where("action = 'refine'")
-    index = KeywordIndex.build(typed_catalog(spark, data_dir))
     searches = requests.as_searches(finished, shown)
     return requests.with_cheapest_match(searches, ["turn_id"], index).drop("terms", "bounds")
 

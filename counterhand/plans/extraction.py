@@ -18,11 +18,6 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.normalise(read_table(spark, data_dir, "gazetteer"))
 
 
-def _all_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
-    return entities.dictionary_and_rule_mentions(messages, MESSAGE, dictionary)
-
-
 def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every message, with its position and character offsets."""
     tokens = F.posexplode(text.token_spans("text")).alias("pos", "span")
@@ -59,7 +54,7 @@ def comparator_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparator_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's numeric constraints: above, below, around, equal or range, with amounts."""
     phrases = read_table(spark, data_dir, "comparator_phrases")
-    return quantities.find_constraints(_messages(spark, data_dir), MESSAGE, phrases)
+    return quantities.read_quantities(_messages(spark, data_dir), MESSAGE, phrases).drop("spans")
 
 
 def rule_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +66,13 @@ def rule_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary and rule mentions of the messages, marking which survive their overlaps."""
-    return entities.mark_kept(_all_mentions(spark, data_dir), MESSAGE)
+    return entities.all_mentions(_messages(spark, data_dir), MESSAGE, _dictionary(spark, data_dir))
 
 
 def message_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots of each message that has any, as one map from label to values."""
-    collected = entities.collect_slots(_all_mentions(spark, data_dir), MESSAGE)
+    messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
+    collected = entities.read_by_dictionary(messages, MESSAGE, dictionary)
     return collected.withColumn("slots", slots.as_map("slots"))
 
 

@@ -19,24 +19,26 @@ SPEC_COLUMNS = ("size", "ram", "weight", "color", "additional_specs")
 
 
 def _index(spark: SparkSession, data_dir: str) -> KeywordIndex:
-    return KeywordIndex.build(typed_catalog(spark, data_dir))
+    return KeywordIndex(typed_catalog(spark, data_dir))
 
 
 def _turns(spark: SparkSession, data_dir: str, intent: str | None = None) -> DataFrame:
-    turns = requests.clean_turns(read_table(spark, data_dir, "guided_turns"))
-    return turns if intent is None else turns.where(F.col("intent") == intent)
+    only = None if intent is None else slots.plain("intent") == intent
+    return requests.clean_turns(read_table(spark, data_dir, "guided_turns", only))
 
 
 def _model_matches(spark: SparkSession, data_dir: str, intent: str) -> DataFrame:
+    index = _index(spark, data_dir)
     turns = _turns(spark, data_dir, intent).where(requests.names_a_model())
-    return search.find_matches(requests.as_searches(turns, TURN), TURN, _index(spark, data_dir))
+    return search.find_matches(requests.as_searches(turns, TURN), TURN, index)
 
 
 def _summarised(
     spark: SparkSession, data_dir: str, intent: str, summary: search.Summary
 ) -> DataFrame:
+    index = _index(spark, data_dir)
     searches = requests.as_searches(_turns(spark, data_dir, intent), TURN)
-    return search.summarise(searches, TURN, _index(spark, data_dir), summary)
+    return search.summarise(searches, TURN, index, summary)
 
 
 def request_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,8 @@ def request_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest matches of every purchase request, with the number of all its matches."""
-    purchases = _turns(spark, data_dir, "buy_info")
-    return requests.cheapest_matches(purchases, TURN, _index(spark, data_dir))
+    index = _index(spark, data_dir)
+    return requests.cheapest_matches(_turns(spark, data_dir, "buy_info"), TURN, index)
 
 
 def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,18 +70,13 @@ def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the catalog with the keywords and constraints that the rules find in each message."""
-    keys = ["message_id"]
+    keys, index = ["message_id"], _index(spark, data_dir)
     messages = read_table(spark, data_dir, "messages").select(*keys, "text")
     dictionary = gazetteer.normalise(read_table(spark, data_dir, "gazetteer"))
     phrases = read_table(spark, data_dir, "comparator_phrases")
-    mentions = entities.dictionary_and_rule_mentions(messages, keys, dictionary)
-    understood = entities.attach_bounds(
-        entities.collect_slots(mentions, keys),
-        keys,
-        quantities.find_constraints(messages, keys, phrases),
-    )
+    understood = entities.read_by_dictionary(messages, keys, dictionary, phrases)
     searches = requests.as_searches(requests.keywords_only(understood), keys)
-    searched = requests.with_cheapest_match(searches, keys, _index(spark, data_dir))
+    searched = requests.with_cheapest_match(searches, keys, index)
     return searched.where(search.has_criteria()).select(
         *keys,
         F.size("terms").alias("n_terms"),
@@ -136,11 +133,12 @@ def compare_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Suggest alternatives: search each request again with another brand and without its model."""
-    router = Router.build(typed_catalog(spark, data_dir), seed)
-    drawn = router.brands.draw_other(_turns(spark, data_dir, "similar_product"), *TURN, seed)
+    catalog = typed_catalog(spark, data_dir)
+    index, brands = KeywordIndex(catalog), requests.BrandPool(catalog)
+    drawn = brands.draw_other(_turns(spark, data_dir, "similar_product"), *TURN, seed)
     shown = [*TURN, "asked_brand", "brand"]
     searches = requests.as_alternatives(drawn, shown)
-    searched = requests.with_cheapest_match(searches, TURN, router.index)
+    searched = requests.with_cheapest_match(searches, TURN, index)
     return searched.select(*shown, "n_matches", "cheapest_id")
 
 
@@ -151,6 +149,6 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_replies(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Send every structured request to the handler of its intent, and word the reply."""
-    router = Router.build(typed_catalog(spark, data_dir), seed)
+    router = Router(typed_catalog(spark, data_dir), seed)
     routed = router.route(_turns(spark, data_dir).select(*TURN, "intent", "slots", "bounds"), *TURN)
     return routed.select(*TURN, "action", "n_results", "reply")

@@ -7,7 +7,6 @@ that are missing. Without one it trains everything that it needs.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from counterhand.artifacts import Artifacts
 from counterhand.assistant import Assistant, Reader, replay_conversations
@@ -59,10 +58,7 @@ def understand(
     messages = read_table(spark, data_dir, "messages").select("message_id", "text")
     phrases = read_table(spark, data_dir, "comparator_phrases")
     understood = reader.read(messages, ["message_id"], phrases).select(
-        "message_id",
-        "intent",
-        format_slots("slots").alias("slots"),
-        F.array_join("comparators", ";").alias("comparators"),
+        "message_id", "intent", format_slots("slots").alias("slots"), "comparators"
     )
     return storage.store(understood, f"{folder}/understood")
 
@@ -97,9 +93,6 @@ def conversation_replay(
     artifacts = prepared(spark, data_dir, artifact_dir, [*Reader.ARTIFACTS, "catalog"])
     messages = read_table(spark, data_dir, "messages").drop("received_at")
     phrases = read_table(spark, data_dir, "comparator_phrases")
-    turns, index = side_by_side(
-        spark,
-        lambda: Reader.load(artifacts).as_turns(messages, phrases).drop("comparators"),
-        lambda: KeywordIndex.build(artifacts.table("catalog")),
-    )
+    index = KeywordIndex(artifacts.table("catalog"))
+    turns = Reader.load(artifacts).as_turns(messages, phrases).drop("comparators")
     return storage.store(replay_conversations(turns, index), f"{folder}/transcript")

@@ -1,7 +1,7 @@
 """The Spark session that the command line uses, and running independent jobs side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,8 +23,16 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def in_background(spark: SparkSession, job: Callable[[], Any]) -> Future:
+    """Start a job on its own thread, so that the caller can submit others meanwhile."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return running
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that do not depend on each other at the same time and return their results."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+    running = [in_background(spark, job) for job in jobs]
+    wait(running)
+    return [job.result() for job in running]

@@ -1,14 +1,17 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from counterhand.functions.quantities import AMOUNT
 from counterhand.functions.slots import SLOTS
 from counterhand.functions.spans import SPANS
+from counterhand.session import side_by_side
 
 _SESSION_COLUMNS = "session_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -52,25 +55,34 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with every row once. Copies are merged before the shuffle, however many there are."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, only: Column | None = None
+) -> DataFrame:
+    """A table with every row once, or ``only`` some of its rows.
+
+    Copies are merged before the shuffle, so it does not matter how many one row has.
+    """
     rows = read_deliveries(spark, data_dir, name)
+    if only is not None:
+        rows = rows.where(only)
     return rows.dropDuplicates([DELIVERY_IDS[name]]) if name in DELIVERY_IDS else rows
 
 
+def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    try:
+        found = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
+    except AnalysisException:
+        return [f"{name} is missing"]
+    problems = []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+        if actual.removesuffix("_ntz") != expected.removesuffix("_ntz"):
+            problems.append(f"{name}.{field.name} is {actual}, not {expected}")
+    return problems
+
+
 def validate_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise a ``ValueError`` that lists every missing table, missing column and wrong type."""
-    problems = []
-    for name in names:
-        try:
-            found = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
-        except AnalysisException:
-            problems.append(f"{name} is missing")
-            continue
-        for field in StructType.fromDDL(SCHEMAS[name]):
-            expected = field.dataType.simpleString()
-            actual = found.get(field.name, "missing")
-            if actual.removesuffix("_ntz") != expected.removesuffix("_ntz"):
-                problems.append(f"{name}.{field.name} is {actual}, not {expected}")
-    if problems:
+    checks = side_by_side(spark, *(partial(_problems, spark, data_dir, name) for name in names))
+    if problems := list(chain.from_iterable(checks)):
         raise ValueError(f"invalid input in {data_dir}: {'; '.join(problems)}")

@@ -77,7 +77,7 @@ def rule_entities(artifacts: Artifacts, sink_dir: str) -> EventStream:
 
 def purchase_searches(artifacts: Artifacts, sink_dir: str) -> EventStream:
     """Find the cheapest matches of each purchase request in a catalog that is indexed once."""
-    index = KeywordIndex.build(artifacts.table("catalog"))
+    index = KeywordIndex(artifacts.table("catalog"))
 
     def search(events: DataFrame, _: int) -> DataFrame:
         purchases = requests.clean_turns(events).where("intent = 'buy_info'")
