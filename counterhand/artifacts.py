@@ -95,8 +95,8 @@ def _make_gazetteer(_: Artifacts, path: str, entries: DataFrame) -> None:
 
 
 def _make_corpus(built: Artifacts, path: str, messages: DataFrame, listings: DataFrame) -> None:
-    texts = labelling.corpus(messages, listings)
-    storage.write_table(labelling.annotate(texts, built.table("gazetteer")), path)
+    dictionary = built.table("gazetteer")
+    storage.write_table(labelling.annotated_corpus(messages, listings, dictionary), path)
 
 
 def _make_tagger(built: Artifacts, path: str) -> None:

@@ -87,6 +87,15 @@ def _features(texts: pa.Array, bits: int) -> np.ndarray:
     return slots
 
 
+def _distinct_cases(
+    slots: np.ndarray, tags: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each combination of features and tag once, shuffled."""
+    fingerprints = slots @ random.integers(1 << 62, size=slots.shape[1]) + tags
+    chosen = np.unique(fingerprints, return_index=True)[1]
+    return slots[chosen], tags[chosen]
+
+
 def _learn(
     weights: np.ndarray,
     updates: np.ndarray,
@@ -124,7 +133,7 @@ def _find_spans(tags: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 class Training(NamedTuple):
-    """The size of the corpus and the mean loss per word in each pass."""
+    """The size of the corpus and the mean loss per distinct case in each pass."""
 
     n_texts: int
     n_spans: int
@@ -203,8 +212,8 @@ class Tagger:
         weights, updates = self._matrix(), np.zeros(1 << self.bits, np.float32)
         random, losses, n_words = np.random.default_rng(seed), np.zeros(passes), 0
         for batch in batches:
-            slots = _features(batch["tokens"], self.bits)
-            gold = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
+            tags = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
+            slots, gold = _distinct_cases(_features(batch["tokens"], self.bits), tags, random)
             n_words += len(gold)
             for number in range(passes):
                 for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):

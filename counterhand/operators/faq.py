@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import text, vectors
 from counterhand.models.encoders import Encoder
-from counterhand.operators.neighbours import Nearest, VectorIndex, exact_index
+from counterhand.operators.neighbours import COSINE_DECIMALS, Nearest, VectorIndex, exact_index
 from counterhand.sources.storage import checkpoint
 
 # An entry answers a question only if their cosine is strictly above the threshold.
 THRESHOLD = 0.4
 FALLBACK = "Sorry, I could not understand."
 
-_DECIMALS = 13
-
 
 def _entries(faq: DataFrame, unit_vector: Column) -> DataFrame:
     wording = [text.trimmed_or_null(name).alias(name) for name in ("question", "answer")]
@@ -40,11 +38,7 @@ def embedding_direction() -> Column:
 
 @dataclass(frozen=True)
 class HelpSheet:
-    """Indexed help entries, ready to be searched by any number of question tables.
-
-    Between unit vectors the cosine is 1 minus half the squared distance, so the most similar
-    entries are the nearest ones.
-    """
+    """Indexed help entries, ready to be searched by any number of question tables."""
 
     index: VectorIndex
 
@@ -58,13 +52,13 @@ class HelpSheet:
     ) -> "HelpSheet":
         """Prepare to find the ``k`` most similar of the indexed entries."""
         points = entries.selectExpr("faq_id AS point_id", "answer", "unit_vector AS vector")
-        return cls(make_index(points.where("vector IS NOT NULL"), Nearest(k, width, _DECIMALS)))
+        return cls(make_index(points.where("vector IS NOT NULL"), Nearest.by_cosine(k, width)))
 
     def _scored(self, questions: DataFrame, keys: Sequence[str], vector: Column) -> DataFrame:
         scored = f"""
             transform(neighbours, entry -> struct(
                 entry.point_id AS faq_id,
-                round(1 - entry.distance / 2, {_DECIMALS + 1}) AS score,
+                round(1 - entry.distance / 2, {COSINE_DECIMALS}) AS score,
                 entry.answer AS answer))
         """
         searched = self.index.join(questions.withColumn("vector", vector), keys)

@@ -11,26 +11,36 @@ TEXT_KEYS = ("source", "source_id")
 ALL_LABELS = "(all)"
 
 
+def _sources(messages: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        messages.selectExpr("'message' source", "message_id source_id", "lower(text) text"),
+        listings.selectExpr("'listing' source", "listing_id source_id", "lower(title) text"),
+    )
+
+
 def corpus(messages: DataFrame, listings: DataFrame) -> DataFrame:
     """Messages and listing titles in lower case, as ``(source, source_id, text)``."""
-    asked = messages.selectExpr("'message' source", "message_id source_id", "lower(text) text")
-    listed = listings.selectExpr("'listing' source", "listing_id source_id", "lower(title) text")
-    return asked.unionByName(listed)
+    return DataFrame.unionByName(*_sources(messages, listings))
 
 
-def dictionary_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The disjoint ``spans``, in start order, of each corpus text that holds a phrase."""
-    found = gazetteer.find_phrases(texts, TEXT_KEYS, dictionary.where(gazetteer.is_vocabulary()))
-    return (
-        found.groupBy(*TEXT_KEYS)
+def annotate(texts: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
+    """The texts that hold a vocabulary phrase, each with its disjoint ``spans`` in start order."""
+    found = (
+        gazetteer.find_phrases(texts, [key], dictionary.where(gazetteer.is_vocabulary()))
+        .groupBy(key)
         .agg(F.expr("collect_list(struct(start_char, end_char, label)) AS spans"))
         .withColumn("spans", spans.split_overlapping("spans").kept)
     )
+    return texts.join(found.hint("merge"), key).select(*texts.columns, "spans")
+
 
+def annotated_corpus(messages: DataFrame, listings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The corpus texts that the dictionary can label, with their ``spans``.
 
-def annotate(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The corpus texts that hold a dictionary phrase, each with its ``spans``."""
-    return texts.join(dictionary_spans(texts, dictionary), list(TEXT_KEYS))
+    Each source is labelled on its own, so messages stay where removing their copies put them.
+    """
+    labelled = [annotate(texts, "source_id", dictionary) for texts in _sources(messages, listings)]
+    return DataFrame.unionByName(*labelled)
 
 
 def tag_tokens(annotated: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from counterhand.sources.storage import checkpoint
 MAX_BROADCAST_BYTES = 32 << 20
 BLOCK_ROWS = 20_000
 PROBES = 16
+COSINE_DECIMALS = 14
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Nearest:
     width: int
     decimals: int | None = None
 
+    @classmethod
+    def by_cosine(cls, k: int, width: int) -> "Nearest":
+        """For unit vectors, whose cosine is 1 minus half their squared distance."""
+        return cls(k, width, COSINE_DECIMALS - 1)
+
     def among(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each query's nearest points within one block, and their distances."""
         k = min(self.k, len(points))

@@ -12,6 +12,8 @@ from counterhand.functions import text
 from counterhand.functions.arrays import last_elements, record
 from counterhand.functions.quantities import MENTION_PATTERNS, mention_amount
 from counterhand.functions.spans import MENTION_COLUMNS
+from counterhand.models.encoders import Encoder
+from counterhand.operators.neighbours import Nearest, exact_index
 
 # The comparisons that a cue can express; of two equally good ones the earlier wins.
 CUE_OPS = ("above", "below", "around")
@@ -47,6 +49,15 @@ def _lead_in(position: Column | int) -> Column:
     return F.left(piece, F.length(piece) - F.length(F.get("mentions", position)))
 
 
+def _cue() -> Column:
+    """The words just before an attribute's first mention."""
+    return F.transform(last_elements(text.tokens(_lead_in(0)), F.lit(CUE_TOKENS)), F.lower)
+
+
+def _precedence() -> Column:
+    return F.array_position(F.lit(list(CUE_OPS)), F.col("op")).alias("precedence")
+
+
 def count_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per text and ``attr``, the number ``n`` of mentions and its ``arity``: none, bound, range."""
     counts = _values_by_attribute(texts, keys).selectExpr(
@@ -83,7 +94,7 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
     """Each ``word`` of the comparator phrases, with the ``phrases`` that hold it."""
     wordings = comparator_phrases.where(F.col("op").isin(*CUE_OPS)).select(
         F.array_distinct(text.words("phrase")).alias("words"),
-        F.array_position(F.lit(list(CUE_OPS)), F.col("op")).alias("precedence"),
+        _precedence(),
         "op",
     )
     return (
@@ -94,9 +105,8 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
 
 
 def _with_constraint(mentioned: DataFrame, phrases: DataFrame, min_score: float) -> DataFrame:
-    cue = F.array_distinct(last_elements(text.words(_lead_in(0)), F.lit(CUE_TOKENS)))
     amounts = F.transform(F.slice("mentions", 1, 2), mention_amount)
-    cued = mentioned.withColumns({"cue": cue, "amounts": amounts})
+    cued = mentioned.withColumns({"cue": F.array_distinct(_cue()), "amounts": amounts})
     # Only phrases that share a word with the cue can score.
     by_word = _phrases_by_word(phrases)
     for at in range(CUE_TOKENS):
@@ -148,3 +158,40 @@ def find_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per mention: ``label``, ``start_char``, ``end_char``, ``value`` and ``amount``."""
     mentions = read_quantities(texts, keys).select(*keys, F.inline_outer("spans"))
     return mentions.select(*keys, *MENTION_COLUMNS, mention_amount("value").alias("amount"))
+
+
+def closest_comparators(
+    texts: DataFrame,
+    keys: Sequence[str],
+    comparator_phrases: DataFrame,
+    encoder: Encoder,
+    min_score: float = MIN_CUE_SCORE,
+) -> DataFrame:
+    """Classify cues by their vectors rather than by shared words.
+
+    One row per text and ``attr`` that is mentioned once, with its ``cue``, the closest ``phrase``,
+    their cosine ``score`` and the ``op``, which is ``equal`` below ``min_score``.
+    """
+    phrases = comparator_phrases.where(F.col("op").isin(*CUE_OPS) & text.has_text("phrase"))
+    points = phrases.distinct().select(
+        F.struct(_precedence(), "phrase", "op").alias("point_id"),
+        encoder.encode("phrase").alias("vector"),
+    )
+    cues = (
+        _mentioned_attributes(texts, keys)
+        .where("size(mentions) = 1")
+        .select(*keys, "attr", F.array_join(_cue(), " ").alias("cue"))
+        .withColumn("vector", encoder.encode("cue"))
+    )
+    return (
+        exact_index(points, Nearest.by_cosine(1, encoder.width))
+        .join(cues, [*keys, "attr"])
+        .selectExpr(
+            *keys,
+            "attr",
+            "cue",
+            "get(neighbours, 0).point_id.phrase AS phrase",
+            "1 - get(neighbours, 0).distance / 2 AS score",
+            f"IF(score >= {min_score}D, get(neighbours, 0).point_id.op, 'equal') AS op",
+        )
+    )

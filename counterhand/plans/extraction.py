@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.functions import slots, text
+from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.operators import entities, gazetteer, quantities
+from counterhand.sources import storage
 from counterhand.sources.tables import read_table
 
 MESSAGE = ("message_id",)
@@ -57,6 +59,15 @@ def comparator_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantities.read_quantities(_messages(spark, data_dir), MESSAGE, phrases).drop("spans")
 
 
+def comparator_similarity(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
+    """The comparator phrase that a sentence encoder finds closest to each cue, even if mistyped."""
+    messages = _messages(spark, data_dir)
+    phrases = read_table(spark, data_dir, "comparator_phrases")
+    return quantities.closest_comparators(messages, MESSAGE, phrases, encoder or hashed_encoder())
+
+
 def rule_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the rules find in the messages: quantities, brands, colours and comparators."""
     messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
@@ -69,18 +80,14 @@ def entity_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.all_mentions(_messages(spark, data_dir), MESSAGE, _dictionary(spark, data_dir))
 
 
-def message_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slots of each message that has any, as one map from label to values."""
+def slot_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each message's slots as a map from label to values; return one row per value."""
+    folder = output_dir or storage.work_folder(spark, "slots")
     messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
     collected = entities.read_by_dictionary(messages, MESSAGE, dictionary)
-    return collected.withColumn("slots", slots.as_map("slots"))
-
-
-def slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maps of ``message_slots`` in long form: one row per message, label and value."""
     return (
-        message_slots(spark, data_dir)
-        .selectExpr(*MESSAGE, "explode_outer(slots) AS (label, entries)")
+        storage.store(collected.withColumn("slots", slots.as_map("slots")), f"{folder}/slots")
+        .selectExpr(*MESSAGE, "explode(slots) AS (label, entries)")
         .selectExpr(
             *MESSAGE, "label", "posexplode(entries) AS (ord, value)", "size(entries) AS n_values"
         )

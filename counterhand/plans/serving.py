@@ -1,7 +1,7 @@
 """Jobs that build the whole assistant and put it to work on raw text.
 
-Given an ``artifact_dir``, a job uses the artifacts that are already there and builds only those
-that are missing. Without one it trains everything that it needs.
+Given ``artifacts``, a job uses what is already stored there and builds only what is missing.
+Without them it trains everything that it needs.
 """
 
 from collections.abc import Collection
@@ -31,16 +31,17 @@ CORE_ARTIFACTS = {
 
 
 def prepared(
-    spark: SparkSession, data_dir: str, artifact_dir: str | None, names: Collection[str]
+    spark: SparkSession, data_dir: str, artifacts: Artifacts | None, names: Collection[str]
 ) -> Artifacts:
     """The named artifacts, built from the input tables unless they are already stored."""
-    folder = artifact_dir or storage.work_folder(spark, "artifacts")
-    return Artifacts(spark, folder).build(data_dir, names)
+    artifacts = artifacts or Artifacts(spark, storage.work_folder(spark, "artifacts"))
+    return artifacts.build(data_dir, names)
 
 
 def assistant_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the four core tables and the four models, and report the size of each."""
-    built = prepared(spark, data_dir, output_dir, CORE_ARTIFACTS)
+    folder = output_dir or storage.work_folder(spark, "artifacts")
+    built = Artifacts(spark, folder).build(data_dir, CORE_ARTIFACTS)
     sizes = {table: built.table(table).count() for table in set(CORE_ARTIFACTS.values())}
     rows = [(artifact, sizes[table]) for artifact, table in CORE_ARTIFACTS.items()]
     return spark.createDataFrame(rows, "artifact string, n_rows long")
@@ -50,11 +51,11 @@ def understand(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    artifact_dir: str | None = None,
+    artifacts: Artifacts | None = None,
 ) -> DataFrame:
     """Store the intent, slots and comparators of every message, from saved models and rules."""
     folder = output_dir or storage.work_folder(spark, "understood")
-    reader = Reader.load(prepared(spark, data_dir, artifact_dir, Reader.ARTIFACTS))
+    reader = Reader.load(prepared(spark, data_dir, artifacts, Reader.ARTIFACTS))
     messages = read_table(spark, data_dir, "messages").select("message_id", "text")
     phrases = read_table(spark, data_dir, "comparator_phrases")
     understood = reader.read(messages, ["message_id"], phrases).select(
@@ -67,7 +68,7 @@ def answer_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    artifact_dir: str | None = None,
+    artifacts: Artifacts | None = None,
 ) -> DataFrame:
     """Answer every web request from the catalog or the help sheet, and store one reply for each.
 
@@ -76,7 +77,7 @@ def answer_requests(
     folder = output_dir or storage.work_folder(spark, "replies")
     assistant, decoded = side_by_side(
         spark,
-        lambda: Assistant.load(prepared(spark, data_dir, artifact_dir, Assistant.ARTIFACTS)),
+        lambda: Assistant.load(prepared(spark, data_dir, artifacts, Assistant.ARTIFACTS)),
         lambda: decode_requests(spark, data_dir, folder),
     )
     return storage.store(assistant.answer(decoded).drop("text"), f"{folder}/replies")
@@ -86,11 +87,11 @@ def conversation_replay(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    artifact_dir: str | None = None,
+    artifacts: Artifacts | None = None,
 ) -> DataFrame:
     """Store a transcript of every chat session: what was understood, done and found at each turn."""
     folder = output_dir or storage.work_folder(spark, "conversations")
-    artifacts = prepared(spark, data_dir, artifact_dir, [*Reader.ARTIFACTS, "catalog"])
+    artifacts = prepared(spark, data_dir, artifacts, [*Reader.ARTIFACTS, "catalog"])
     messages = read_table(spark, data_dir, "messages").drop("received_at")
     phrases = read_table(spark, data_dir, "comparator_phrases")
     index = KeywordIndex(artifacts.table("catalog"))

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Chat text compresses well and is costly to parse, so small shuffles still deserve all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Micro-batches and training passes repeat their plans, which hold many generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

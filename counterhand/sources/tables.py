@@ -12,6 +12,7 @@ from counterhand.functions.quantities import AMOUNT
 from counterhand.functions.slots import SLOTS
 from counterhand.functions.spans import SPANS
 from counterhand.session import side_by_side
+from counterhand.sources.storage import size_in_bytes
 
 _SESSION_COLUMNS = "session_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -45,6 +46,10 @@ SCHEMAS = {
 # Logs that can deliver a row more than once, with the id that all its copies share.
 DELIVERY_IDS = {"messages": "message_id", "guided_turns": "turn_id", "web_requests": "request_id"}
 
+_LOOKUP_TABLES = ("gazetteer", "comparator_phrases", "faq")
+_SMALL_FILE_BYTES = 128 << 20
+_BYTES_PER_TASK = 128 << 10
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -55,16 +60,27 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Share out a small table that is one file, which one task would otherwise work on alone."""
+    spark = rows.sparkSession
+    if len(rows.inputFiles()) > 1 or (size := size_in_bytes(spark, path)) > _SMALL_FILE_BYTES:
+        return rows
+    tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, only: Column | None = None
 ) -> DataFrame:
     """A table with every row once, or ``only`` some of its rows.
 
-    Copies are merged before the shuffle, so it does not matter how many one row has.
+    In a large table copies are merged before the shuffle, however many of them one row has.
     """
     rows = read_deliveries(spark, data_dir, name)
     if only is not None:
         rows = rows.where(only)
+    if name not in _LOOKUP_TABLES:
+        rows = _spread_if_small(rows, _path(data_dir, name))
     return rows.dropDuplicates([DELIVERY_IDS[name]]) if name in DELIVERY_IDS else rows
 
 
