@@ -14,8 +14,8 @@ from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights, sum_over_batches
 from counterhand.sources.storage import checkpoint
 
-MAX_PASSES = 10
-_TOLERANCE = 0.02
+MAX_PASSES = 20
+_TOLERANCE = 0.002
 _MAX_VALUES_PER_PASS = 1 << 21
 
 

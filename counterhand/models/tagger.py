@@ -36,6 +36,7 @@ _TEXTS_PER_TASK = 10_000
 _MAX_TASKS = 4_096
 _WORDS_PER_STEP = 1_024
 _LEARNING_RATE = 0.3
+_MARGIN = 1
 _LOSS_SLOT = -1
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,39 +88,46 @@ def _features(texts: pa.Array, bits: int) -> np.ndarray:
     return slots
 
 
-def _distinct_cases(
-    slots: np.ndarray, tags: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each combination of features and tag once, shuffled."""
-    fingerprints = slots @ random.integers(1 << 62, size=slots.shape[1]) + tags
-    chosen = np.unique(fingerprints, return_index=True)[1]
-    return slots[chosen], tags[chosen]
+class _Cases(NamedTuple):
+    """Words to learn from: their feature ``slots``, their ``gold`` tag and how often they occur."""
+
+    slots: np.ndarray
+    gold: np.ndarray
+    counts: np.ndarray
+
+
+def _steps(slots: np.ndarray, gold: np.ndarray, random: np.random.Generator) -> list[_Cases]:
+    """Shuffle words into small groups, merging those with the same features and tag."""
+    fingerprints = slots @ random.integers(1 << 62, size=slots.shape[1]) + gold
+    _, chosen, counts = np.unique(fingerprints, return_index=True, return_counts=True)
+    cuts = range(_WORDS_PER_STEP, len(chosen), _WORDS_PER_STEP)
+    columns = (np.split(column, cuts) for column in (slots[chosen], gold[chosen], counts))
+    return [_Cases(*step) for step in zip(*columns)]
 
 
 def _learn(
-    weights: np.ndarray,
-    updates: np.ndarray,
-    slots: np.ndarray,
-    gold: np.ndarray,
-    random: np.random.Generator,
+    weights: np.ndarray, updates: np.ndarray, cases: _Cases, random: np.random.Generator
 ) -> float:
     """One AdaGrad step on the multi-class hinge loss of a few words. Returns their loss."""
+    slots, gold, counts = cases
     kept = random.random(slots.shape, np.float32) >= DROPOUT
     scores = np.einsum("wft,wf->wt", weights.take(slots, axis=0), kept.astype(np.float32))
     words = np.arange(len(gold))
     gold_scores = scores[words, gold]
     scores[words, gold] = -np.inf
     rival = scores.argmax(axis=1)
-    losses = np.maximum(1 + scores[words, rival] - gold_scores, 0)
+    losses = np.maximum(_MARGIN + scores[words, rival] - gold_scores, 0)
 
-    word, feature = np.nonzero(kept & (losses > 0)[:, None])
+    wrong = np.flatnonzero(losses)
+    row, feature = np.nonzero(kept[wrong])
+    word = wrong[row]
     slot = slots[word, feature]
-    _, group, repeats = np.unique(slot, return_inverse=True, return_counts=True)
-    updates[slot] += np.square(repeats[group])
-    step = _LEARNING_RATE / np.sqrt(updates[slot])
+    group = np.unique(slot, return_inverse=True)[1]
+    updates[slot] += np.square(np.bincount(group, counts[word]))[group]
+    step = (_LEARNING_RATE * counts[word] / np.sqrt(updates[slot])).astype(np.float32)
     np.add.at(weights, (slot, gold[word]), step)
     np.add.at(weights, (slot, rival[word]), -step)
-    return float(losses.sum())
+    return float(losses @ counts)
 
 
 def _find_spans(tags: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -133,7 +141,7 @@ def _find_spans(tags: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 class Training(NamedTuple):
-    """The size of the corpus and the mean loss per distinct case in each pass."""
+    """The size of the corpus and the mean loss per word in each pass."""
 
     n_texts: int
     n_spans: int
@@ -212,13 +220,12 @@ class Tagger:
         weights, updates = self._matrix(), np.zeros(1 << self.bits, np.float32)
         random, losses, n_words = np.random.default_rng(seed), np.zeros(passes), 0
         for batch in batches:
-            tags = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
-            slots, gold = _distinct_cases(_features(batch["tokens"], self.bits), tags, random)
+            gold = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
+            steps = _steps(_features(batch["tokens"], self.bits), gold, random)
             n_words += len(gold)
             for number in range(passes):
-                for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
-                    step = slice(first, first + _WORDS_PER_STEP)
-                    losses[number] += _learn(weights, updates, slots[step], gold[step], random)
+                for step in random.permutation(len(steps)):
+                    losses[number] += _learn(weights, updates, steps[step], random)
 
         weights.flat[self.places] -= self.values
         touched = np.flatnonzero(updates)
@@ -245,8 +252,11 @@ class Tagger:
     def _tag_batch(self, texts: pa.Array) -> pa.Array:
         weights = self._matrix()
         scores = sum(weights.take(slots, axis=0) for slots in _features(texts, self.bits).T)
-        pieces, text_of = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
+        # The corpus has no text without an entity, so small talk is new to the tagger. An entity
+        # tag must therefore beat the outside tag by the full margin that training aims for.
+        scores[:, 0] += _MARGIN
         tags = scores.argmax(axis=1)
+        pieces, text_of = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
         first, last, label = _find_spans(tags, text_of)
 
         joined = pc.binary_join(vectors.to_lists(pieces.filter(tags > 0), last - first + 1), "")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.functions.text import find_all
+from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint, write_table
 
 
@@ -29,6 +30,8 @@ LAYOUTS = {
     "questions": Layout(("text",), False),
 }
 
+MAX_FIELDS = 20_480
+
 _QUOTED = r'"[^"]*+"?'
 _RECORD = rf'(?:{_QUOTED}|[^"\n]++)++'
 
@@ -47,33 +50,43 @@ def place_files(uploads: DataFrame, folder: str) -> None:
     contents.write.partitionBy("file_id").mode("overwrite").text(folder)
 
 
-def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, kind: str, max_fields: int = MAX_FIELDS, placed: bool = False
+) -> DataFrame:
     """Read a CSV file or folder with the declared schema of its kind.
 
-    Empty fields are null. ``bad_record`` holds the text of a record with the wrong number of
-    fields, and ``file_id`` comes from the folder names that ``place_files`` gives.
+    Empty fields are null, and ``bad_record`` holds the text of a record with the wrong number of
+    fields. A record with more than ``max_fields`` stops the reader. Files that were ``placed``
+    also give their ``file_id``.
     """
     layout = LAYOUTS[kind]
-    fields = ", ".join(f"{name} string" for name in layout.fields)
+    columns = [f"{name} string" for name in (*layout.fields, "bad_record")]
     records = spark.read.csv(
         path,
-        schema=f"{fields}, bad_record string, file_id bigint",
+        schema=", ".join([*columns, "file_id bigint"] if placed else columns),
         header=layout.header,
         multiLine=True,
         escape='"',
+        maxColumns=max_fields,
         columnNameOfCorruptRecord="bad_record",
     )
     # The reader only counts fields when all are read, so later column pruning must not reach it.
-    return checkpoint(records.select("file_id", *layout.fields, "bad_record"))
+    return checkpoint(records)
 
 
 def load_uploads(uploads: DataFrame, kind: str, folder: str) -> DataFrame:
     """The good records of all uploads of one kind; bad ones go to ``folder/quarantine/<kind>``."""
-    place_files(uploads.where(F.col("kind") == kind), f"{folder}/files/{kind}")
-    records = read_files(uploads.sparkSession, f"{folder}/files/{kind}", kind)
+    spark, path = uploads.sparkSession, f"{folder}/files/{kind}"
+    chosen = uploads.where(F.col("kind") == kind)
+    _, (most_commas,) = side_by_side(
+        spark,
+        lambda: place_files(chosen, path),
+        chosen.selectExpr("coalesce(max(regexp_count(content, ',')), 0)").first,
+    )
+    records = read_files(spark, path, kind, max(MAX_FIELDS, most_commas + 2), placed=True)
     bad = records.where("bad_record IS NOT NULL").selectExpr("file_id", "bad_record AS record")
     write_table(bad, f"{folder}/quarantine/{kind}")
-    return records.where("bad_record IS NULL").drop("bad_record")
+    return records.where("bad_record IS NULL").select("file_id", *LAYOUTS[kind].fields)
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
