@@ -35,7 +35,7 @@ _PASSES_BETWEEN_MIXES = 5
 _TEXTS_PER_TASK = 10_000
 _MAX_TASKS = 4_096
 _WORDS_PER_STEP = 1_024
-_LEARNING_RATE = 0.3
+_LEARNING_RATE = 0.15
 _MARGIN = 1
 _LOSS_SLOT = -1
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -88,28 +88,14 @@ def _features(texts: pa.Array, bits: int) -> np.ndarray:
     return slots
 
 
-class _Cases(NamedTuple):
-    """Words to learn from: their feature ``slots``, their ``gold`` tag and how often they occur."""
-
-    slots: np.ndarray
-    gold: np.ndarray
-    counts: np.ndarray
-
-
-def _steps(slots: np.ndarray, gold: np.ndarray, random: np.random.Generator) -> list[_Cases]:
-    """Shuffle words into small groups, merging those with the same features and tag."""
-    fingerprints = slots @ random.integers(1 << 62, size=slots.shape[1]) + gold
-    _, chosen, counts = np.unique(fingerprints, return_index=True, return_counts=True)
-    cuts = range(_WORDS_PER_STEP, len(chosen), _WORDS_PER_STEP)
-    columns = (np.split(column, cuts) for column in (slots[chosen], gold[chosen], counts))
-    return [_Cases(*step) for step in zip(*columns)]
-
-
 def _learn(
-    weights: np.ndarray, updates: np.ndarray, cases: _Cases, random: np.random.Generator
+    weights: np.ndarray,
+    updates: np.ndarray,
+    slots: np.ndarray,
+    gold: np.ndarray,
+    random: np.random.Generator,
 ) -> float:
     """One AdaGrad step on the multi-class hinge loss of a few words. Returns their loss."""
-    slots, gold, counts = cases
     kept = random.random(slots.shape, np.float32) >= DROPOUT
     scores = np.einsum("wft,wf->wt", weights.take(slots, axis=0), kept.astype(np.float32))
     words = np.arange(len(gold))
@@ -122,12 +108,12 @@ def _learn(
     row, feature = np.nonzero(kept[wrong])
     word = wrong[row]
     slot = slots[word, feature]
-    group = np.unique(slot, return_inverse=True)[1]
-    updates[slot] += np.square(np.bincount(group, counts[word]))[group]
-    step = (_LEARNING_RATE * counts[word] / np.sqrt(updates[slot])).astype(np.float32)
+    touched, repeats = np.unique(slot, return_counts=True)
+    updates[touched] += np.square(repeats)
+    step = _LEARNING_RATE / np.sqrt(updates[slot])
     np.add.at(weights, (slot, gold[word]), step)
     np.add.at(weights, (slot, rival[word]), -step)
-    return float(losses @ counts)
+    return float(losses.sum())
 
 
 def _find_spans(tags: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -221,11 +207,12 @@ class Tagger:
         random, losses, n_words = np.random.default_rng(seed), np.zeros(passes), 0
         for batch in batches:
             gold = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
-            steps = _steps(_features(batch["tokens"], self.bits), gold, random)
+            slots = _features(batch["tokens"], self.bits)
             n_words += len(gold)
             for number in range(passes):
-                for step in random.permutation(len(steps)):
-                    losses[number] += _learn(weights, updates, steps[step], random)
+                for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
+                    step = slice(first, first + _WORDS_PER_STEP)
+                    losses[number] += _learn(weights, updates, slots[step], gold[step], random)
 
         weights.flat[self.places] -= self.values
         touched = np.flatnonzero(updates)
