@@ -4,7 +4,9 @@ Bounds are a struct with one field per numeric attribute. A field is null, or ``
 where ``lo`` and ``hi`` differ only for a range.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,7 +81,16 @@ def meets(value: str, limit: str) -> Column:
     )
 
 
-def nearness(value: str, limit: str) -> Column:
-    """A sort key for an "around" bound: nearest first, then lowest. Null for other bounds."""
-    order = f"struct(abs({value} - {limit}.lo) AS distance, {value} AS value)"
-    return F.expr(f"IF({limit}.op = 'around', {order}, NULL)")
+def meets_all(values: Mapping[str, str]) -> Column:
+    """Whether a row meets its ``bounds``, given the column with each attribute's value."""
+    return reduce(and_, (meets(column, f"bounds.{attr}") for attr, column in values.items()))
+
+
+def nearness(values: Mapping[str, str]) -> Column:
+    """A sort key for the "around" ``bounds``: for each in turn, nearest first and then lowest."""
+
+    def order(attr: str) -> Column:
+        nearest_first = f"struct(abs({values[attr]} - bounds.{attr}.lo), {values[attr]} AS value)"
+        return F.expr(f"IF(bounds.{attr}.op = 'around', {nearest_first}, NULL)")
+
+    return per_attribute(order).alias("nearness")

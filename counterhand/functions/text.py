@@ -21,6 +21,8 @@ LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 NUMBER = r"[0-9]++(?:[.,][0-9]++)*+"
 TOKEN = rf"(?:\p{{L}}{LETTER_OR_NUMBER}*+|{NUMBER}|\P{{IsWhite_Space}})"
 
+_FEW_PIECES = 24
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
@@ -76,12 +78,18 @@ def piece_text(piece: ColumnOrName) -> Column:
 def piece_ends(pieces: ColumnOrName) -> Column:
     """The offset at which each of a text's consecutive, non-empty pieces ends.
 
-    Spark has no running sum over an array. Counting down through every piece and noting where
-    the count reaches one gives the same offsets in one pass.
+    Spark has no running sum over an array, and growing one by appending is quadratic. For many
+    pieces, counting down through each and noting where the count reaches one takes a single pass.
     """
-    one = F.lit(1)
+
+    def append_end(ends: Column, piece: Column) -> Column:
+        return F.array_append(ends, F.element_at(ends, -1) + F.length(piece))
+
+    one, n = F.lit(1), F.size(pieces)
+    appended = F.slice(F.aggregate(pieces, F.lit([0]), append_end), 2, n)
     countdown = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.length(piece), one)))
-    return F.array_compact(F.transform(countdown, lambda left, at: F.when(left == 1, at + 1)))
+    counted = F.array_compact(F.transform(countdown, lambda left, at: F.when(left == 1, at + 1)))
+    return F.when(n <= _FEW_PIECES, appended).otherwise(counted)
 
 
 def token_spans(text: ColumnOrName) -> Column:

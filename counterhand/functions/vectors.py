@@ -1,5 +1,7 @@
 """Vectors as array columns, and their passage between Arrow and NumPy inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -9,7 +11,8 @@ from counterhand.functions.arrays import ColumnOrName, as_column, let
 
 EMBEDDING_SIZE = 64
 
-_BLOCK_VALUES = 1 << 20
+_BLOCK_VALUES = 1 << 18
+_MIN_BLOCK_ROWS = 48
 
 
 def _doubles(vector: ColumnOrName) -> Column:
@@ -87,24 +90,27 @@ def not_null(values: pa.Array) -> np.ndarray:
     return values.is_valid().to_numpy(zero_copy_only=False)
 
 
-def pairwise_squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between two blocks of rows, by one matrix product."""
-    distances = left @ (-2 * right.T)
-    distances += np.square(left).sum(axis=1)[:, None]
-    distances += np.square(right).sum(axis=1)
-    return np.maximum(distances, 0, out=distances)
+def distance_blocks(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances to all ``others`` by matrix products, for a few rows at a time."""
+    extended = np.column_stack([-2 * others, np.square(others).sum(axis=1), np.ones(len(others))])
+    step = max(_MIN_BLOCK_ROWS, _BLOCK_VALUES // max(len(others), 1))
+    for start in range(0, len(rows), step):
+        block = rows[start : start + step]
+        terms = np.column_stack([block, np.ones(len(block)), np.square(block).sum(axis=1)])
+        yield slice(start, start + step), terms @ extended.T
 
 
-def row_blocks(n_rows: int, n_columns: int) -> list[slice]:
-    """Cut rows into blocks whose distances to ``n_columns`` vectors take a few megabytes."""
-    step = max(1, _BLOCK_VALUES // max(n_columns, 1))
-    return [slice(start, start + step) for start in range(0, n_rows, step)]
+def pairwise_squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances between two small sets of rows."""
+    distances = rows @ (-2 * others.T)
+    distances += np.square(rows).sum(axis=1)[:, None]
+    distances += np.square(others).sum(axis=1)
+    return np.maximum(distances, 0, out=distances)
 
 
 def closest_rows(rows: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each row, the positions of its ``count`` nearest others, in no particular order."""
     closest = np.empty((len(rows), count), np.int32)
-    for block in row_blocks(len(rows), len(others)):
-        distances = pairwise_squared_distances(rows[block], others)
+    for block, distances in distance_blocks(rows, others):
         closest[block] = np.argpartition(distances, count - 1, axis=1)[:, :count]
     return closest

@@ -79,21 +79,20 @@ class Cells:
             rows = vectors.to_matrix(batch, self.centres.shape[1])
             radius = np.sqrt(reaches.to_numpy())[:, None]
             lists = []
-            for block in vectors.row_blocks(len(rows), len(self.centres)):
-                reachable = self._least_distances(rows[block]) <= radius[block]
+            for block, squared in vectors.distance_blocks(rows, self.centres):
+                reachable = self._least_distances(rows[block], squared.clip(0)) <= radius[block]
                 cells = pa.array(self.numbers[np.nonzero(reachable)[1]])
                 lists.append(vectors.to_lists(cells, reachable.sum(axis=1)))
             return pa.concat_arrays(lists)
 
         return reachable_cells(vector, reach)
 
-    def _least_distances(self, rows: np.ndarray) -> np.ndarray:
+    def _least_distances(self, rows: np.ndarray, squared: np.ndarray) -> np.ndarray:
         """How near a point of each cell can be to each row, erring on the near side.
 
         A cell's points lie within its radius, and beyond the plane halfway between its centre and
         the centre nearest to the row.
         """
-        squared = vectors.pairwise_squared_distances(rows, self.centres)
         own_centres = self.centres[squared.argmin(axis=1)]
         apart = np.sqrt(vectors.pairwise_squared_distances(own_centres, self.centres))
         scale = np.linalg.norm(rows, axis=1)[:, None] + np.linalg.norm(self.centres, axis=1)

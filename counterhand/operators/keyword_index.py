@@ -4,18 +4,17 @@ A table of keyword sets has a unique ``keywords_id``, the ``terms`` and ``in_spe
 term match the additional specifications as well as the title.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import text
-from counterhand.session import in_background
+from counterhand.session import in_background, side_by_side
 from counterhand.sources.storage import checkpoint
 
 LISTINGS_PER_SHARD = 5_000
 
-# The columns that name the bounded group of listings in which a match was found.
-SHARD = ("token", "shard")
-
 _TOKEN_BUCKETS = 1 << 18
 _BUCKET = f"pmod(hash(token), {_TOKEN_BUCKETS}) AS bucket"
 
@@ -27,7 +26,13 @@ def _postings(listings: DataFrame) -> DataFrame:
     )
 
 
-def _tokenise(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+class _Prepared(NamedTuple):
+    listings: DataFrame
+    token_counts: DataFrame
+    n_prices: int
+
+
+def _prepare(catalog: DataFrame) -> _Prepared:
     def searchable(column: str) -> Column:
         return text.padded(F.coalesce(text.phrase(column), F.lit("")))
 
@@ -43,7 +48,11 @@ def _tokenise(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     token_counts = _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
-    return listings, checkpoint(token_counts)
+    prices = listings.agg(F.count_distinct("price_amount"))
+    statistics = side_by_side(
+        catalog.sparkSession, lambda: checkpoint(token_counts), lambda: prices.first()[0]
+    )
+    return _Prepared(listings, *statistics)
 
 
 class KeywordIndex:
@@ -53,17 +62,22 @@ class KeywordIndex:
     """
 
     def __init__(self, catalog: DataFrame, listings_per_shard: int = LISTINGS_PER_SHARD):
-        self._prepared = in_background(catalog.sparkSession, lambda: _tokenise(catalog))
+        self._prepared = in_background(catalog.sparkSession, lambda: _prepare(catalog))
         self._listings_per_shard = listings_per_shard
 
     @property
     def listings(self) -> DataFrame:
         """The listings. ``offer_rank`` rises with the price, unreadable ones last, then the id."""
-        return self._prepared.result()[0]
+        return self._prepared.result().listings
+
+    @property
+    def n_prices(self) -> int:
+        """The number of distinct prices."""
+        return self._prepared.result().n_prices
 
     def anchor(self, keyword_sets: DataFrame) -> DataFrame:
         """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match."""
-        token_counts = self._prepared.result()[1]
+        token_counts = self._prepared.result().token_counts
         others = [name for name in keyword_sets.columns if name != "keywords_id"]
         return checkpoint(
             keyword_sets.selectExpr("*", "explode(split(array_join(terms, ' '), ' ')) AS token")
@@ -98,4 +112,4 @@ class KeywordIndex:
             forall(terms, term -> contains(title_words, concat(' ', term, ' '))
                                   OR in_specs AND contains(spec_words, concat(' ', term, ' ')))
         """
-        return postings.join(seekers, list(SHARD)).where(holds_all_terms)
+        return postings.join(seekers, ["token", "shard"]).where(holds_all_terms)

@@ -49,17 +49,18 @@ class Nearest:
         k = min(self.k, len(points))
         positions = np.empty((len(queries), k), np.int64)
         distances = np.empty((len(queries), k))
-        for rows in vectors.row_blocks(len(queries) if k else 0, len(points)):
-            positions[rows], distances[rows] = self._rank(queries[rows], points, k)
+        for rows, rough in vectors.distance_blocks(queries, points) if k else []:
+            positions[rows], distances[rows] = self._rank(queries[rows], points, rough, k)
         return positions, distances
 
-    def _rank(self, queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def _rank(
+        self, queries: np.ndarray, points: np.ndarray, rough: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         # A matrix product is fast but rounds differently from place to place. It only draws up a
         # shortlist, which is then measured in a way that gives equal vectors equal distances.
-        rough = vectors.pairwise_squared_distances(queries, points)
-        kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+        kth = np.partition(rough, k - 1, axis=1)[:, k - 1].clip(0)
         reach = kth + 1e-10 * (kth + np.square(queries).sum(axis=1))
-        query, point = np.nonzero(rough <= reach[:, None])
+        query, point = np.divmod(np.flatnonzero(rough <= reach[:, None]), len(points))
         exact = np.square(queries[query] - points[point]).sum(axis=1)
         if self.decimals is not None:
             exact = exact.round(self.decimals)

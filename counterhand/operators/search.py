@@ -3,62 +3,23 @@
 A request has ``terms``, all of which a listing's title must hold, and ``bounds``, all of which its
 numbers must meet. "Around" bounds come last and keep the listings with the nearest value. A
 request with neither terms nor bounds matches nothing. An optional column ``in_specs`` lets a
-request's terms match the additional specifications too.
-
-Equal requests are searched once. A broad request matches much of the catalog, so ``summarise``
-never pairs requests with listings. It rolls up the listings of each keyword set into *cells*, one
-per combination of values of the attributes that are bounded, and a request adds up its cells.
-Prices take many values, so in a large job the cells are rolled up again into narrow *price bands*:
-a request then adds up whole bands and opens only those at its limits.
+request's terms match the additional specifications too. Equal requests are searched once.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import bounds
 from counterhand.functions.quantities import ATTRIBUTES
-from counterhand.operators import skew
+from counterhand.operators import catalog_cells, skew
 from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.operators.summaries import Summary
 from counterhand.sources.storage import checkpoint
 
-# Price bands pay off once requests with a price could meet more cells than this.
-MAX_PAIRS_WITHOUT_BANDS = 100_000_000
-
-_BANDS_PER_DOUBLING = 8
-
-# The parts of the rolled-up catalog that a request can ask for. Numbers from 0 name the cells of
-# one price band.
-_ANY_PRICE, _WHOLE_BANDS, _BAND_EDGES = -1, -2, -3
-
-# ``bounded`` is the sum of the bits of the attributes that a request bounds.
-_BITS = {attr: 1 << position for position, attr in enumerate(ATTRIBUTES)}
-_GROUP = ("keywords_id", "bounded")
-_CELL_VALUES = {attr: f"cell_{attr}" for attr in ATTRIBUTES}
-_CELL = (*_GROUP, *_CELL_VALUES.values())
-_BAND = (*(name for name in _CELL if name != "cell_price"), "band")
-
-
-@dataclass(frozen=True)
-class Summary:
-    """What to report about the listings that a request matches.
-
-    ``start`` takes listings and the columns that group them, and returns rows of partial results
-    with those columns. ``merge`` has one SQL aggregate per result column, which combines partial
-    results in any order. ``by`` names further columns that split a request's result into rows.
-    """
-
-    start: Callable[[DataFrame, Sequence[str]], DataFrame]
-    merge: Sequence[str]
-    by: Sequence[str] = ()
-
-    def roll_up(self, partials: DataFrame, *keys: Column | str) -> DataFrame:
-        """Merge the partial results of each group."""
-        return partials.groupBy(*keys, *self.by).agg(*map(F.expr, self.merge))
+# Price bands pay off once the requests would otherwise look at more prices than this.
+MAX_PAIRS_WITHOUT_BANDS = 20_000_000
 
 
 def has_criteria() -> Column:
@@ -72,16 +33,18 @@ def find_matches(requests: DataFrame, keys: Sequence[str], index: KeywordIndex)
 
     This is for requests that name a model. ``summarise`` answers broad ones at far less cost.
     """
-    requests = _identified(requests)
-    keyword_sets = index.anchor(_keyword_sets(requests))
-    limits = _criteria(requests).select("criteria_id", "keywords_id", "bounds")
-    passing = index.match(keyword_sets).join(limits, "keywords_id").where(_meets_all(ATTRIBUTES))
-    ranked = passing.select("criteria_id", _nearness(ATTRIBUTES), *index.listings.columns)
+    identified = _identified(requests)
+    passing = (
+        index.match(index.anchor(_keyword_sets(identified)))
+        .join(_searches(identified), "keywords_id")
+        .where(bounds.meets_all(ATTRIBUTES))
+        .select("criteria_id", bounds.nearness(ATTRIBUTES), *index.listings.columns)
+    )
     # Most requests rank nothing. Their matches all tie, so they may be split up freely.
-    ranks_nothing = F.isnull(F.coalesce(*(f"nearness.{attr}.distance" for attr in ATTRIBUTES)))
-    spread = ranked.withColumn("spread", F.when(ranks_nothing, F.col("listing_id")))
-    matches = skew.ties_for_first(spread, ["criteria_id", "spread"], [F.col("nearness")])
-    asked = requests.select(*keys, "criteria_id")
+    ranks_nothing = F.isnull(F.coalesce(*(f"nearness.{attr}" for attr in ATTRIBUTES)))
+    spread = passing.withColumn("spread", F.when(ranks_nothing, F.col("listing_id")))
+    matches = skew.ties_for_first(spread, ["criteria_id", "spread"], ["nearness"])
+    asked = identified.select(*keys, "criteria_id")
     joined = skew.salted_join(asked, matches, "criteria_id", keys)
     return joined.select(*keys, *index.listings.columns)
 
@@ -93,21 +56,23 @@ def summarise(
     summary: Summary,
     max_pairs_without_bands: int = MAX_PAIRS_WITHOUT_BANDS,
 ) -> DataFrame:
-    """Add the summary's columns to each request; they are null if it matches nothing."""
+    """Add the summary's columns to each request; they are null if it matches nothing.
+
+    A broad request matches much of the catalog, so its matches are never listed: it adds up
+    partial results that all requests with the same keywords share.
+    """
     identified = _identified(requests)
-    keyword_sets = index.anchor(_keyword_sets(identified))
-    cells, criteria = _cells(index.match(keyword_sets), summary), _criteria(identified)
-    most_pairs = keyword_sets.selectExpr("sum(double(n_priced) * n_listings)").first()[0] or 0
-    if most_pairs <= max_pairs_without_bands:
-        candidates = criteria.join(cells, list(_GROUP))
+    keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
+    cells = catalog_cells.cells_of(index.match(keyword_sets), summary)
+    pairs = f"coalesce(sum(double(n_priced) * least(n_listings, {index.n_prices})), 0)"
+    if keyword_sets.selectExpr(pairs).first()[0] <= max_pairs_without_bands:
+        parts = catalog_cells.cells_within_bounds(searches, cells)
     else:
-        candidates = _join_by_price_band(criteria, cells, summary)
-    hits = candidates.where(_meets_all(_CELL_VALUES))
-    by_nearness = summary.roll_up(hits, "criteria_id", _nearness(_CELL_VALUES))
-    results = skew.ties_for_first(by_nearness, ["criteria_id"], [F.col("nearness")])
+        parts = catalog_cells.bands_within_bounds(searches, cells, summary)
+    by_nearness = summary.roll_up(parts, ["criteria_id", bounds.nearness(catalog_cells.VALUES)])
+    results = skew.ties_for_first(by_nearness, ["criteria_id"], ["nearness"]).drop("nearness")
     asked = identified.select(*requests.columns, "criteria_id")
-    joined = skew.salted_join(asked, results.drop("nearness"), "criteria_id", keys, "left")
-    return joined.drop("criteria_id")
+    return skew.salted_join(asked, results, "criteria_id", keys, "left").drop("criteria_id")
 
 
 def _identified(requests: DataFrame) -> DataFrame:
@@ -118,7 +83,7 @@ def _identified(requests: DataFrame) -> DataFrame:
 
     if "in_specs" not in requests.columns:
         requests = requests.withColumn("in_specs", F.lit(False))
-    bits = (f"IF(bounds.{attr} IS NULL, 0, {bit})" for attr, bit in _BITS.items())
+    bits = (f"IF(bounds.{attr} IS NULL, 0, {bit})" for attr, bit in catalog_cells.BITS.items())
     return checkpoint(
         requests.selectExpr(
             "*",
@@ -130,9 +95,10 @@ def _identified(requests: DataFrame) -> DataFrame:
     )
 
 
-def _criteria(identified: DataFrame) -> DataFrame:
-    """The distinct searches."""
-    return identified.where(has_criteria()).select("criteria_id", *_GROUP, "bounds").distinct()
+def _searches(identified: DataFrame) -> DataFrame:
+    """The distinct criteria."""
+    columns = ["criteria_id", *catalog_cells.GROUP, "bounds"]
+    return identified.where(has_criteria()).select(*columns).distinct()
 
 
 def _keyword_sets(identified: DataFrame) -> DataFrame:
@@ -142,65 +108,3 @@ def _keyword_sets(identified: DataFrame) -> DataFrame:
         .groupBy("keywords_id", F.expr("term_set AS terms"), "in_specs")
         .agg(F.expr("collect_set(bounded) AS bounded_sets"), F.expr("count(bounds.price) n_priced"))
     )
-
-
-def _cells(matches: DataFrame, summary: Summary) -> DataFrame:
-    """Partial results per keyword set, set of bounded attributes and values of these."""
-    values = [
-        f"IF(bounded & {_BITS[attr]} = 0, NULL, {ATTRIBUTES[attr]}) AS {name}"
-        for attr, name in _CELL_VALUES.items()
-    ]
-    listings = matches.selectExpr("*", "explode_outer(bounded_sets) AS bounded")
-    return summary.roll_up(summary.start(listings.selectExpr("*", *values), _CELL), *_CELL)
-
-
-def _meets_all(values: dict[str, str]) -> Column:
-    return reduce(and_, (bounds.meets(name, f"bounds.{attr}") for attr, name in values.items()))
-
-
-def _nearness(values: dict[str, str]) -> Column:
-    order = bounds.per_attribute(lambda attr: bounds.nearness(values[attr], f"bounds.{attr}"))
-    return order.alias("nearness")
-
-
-def _band(price: str) -> str:
-    """SQL for the band of a price. A higher price never has a lower band."""
-    return f"int(log2(greatest({price}, 1)) * {_BANDS_PER_DOUBLING})"
-
-
-def _join_by_price_band(criteria: DataFrame, cells: DataFrame, summary: Summary) -> DataFrame:
-    """Pair each search with the cells of the bands at its limits and a digest of the other bands.
-
-    The price nearest to a target lies in the target's band or at the edge of another band.
-    """
-    low, high = _band("bounds.price.lo"), _band("bounds.price.hi")
-    parts = f"""
-        CASE WHEN bounds.price IS NULL THEN array({_ANY_PRICE})
-             WHEN bounds.price.op = 'equal' THEN array({low})
-             WHEN bounds.price.op = 'around' THEN array({low}, {_BAND_EDGES})
-             ELSE array_distinct(array({low}, {high}, {_WHOLE_BANDS})) END
-    """
-    return (
-        criteria.selectExpr("*", f"{parts} AS parts")
-        .selectExpr("*", "explode_outer(parts) AS part")
-        .join(_filed_by_part(cells, summary), [*_GROUP, "part"])
-        .where("part = band OR NOT array_contains(parts, band)")
-    )
-
-
-def _filed_by_part(cells: DataFrame, summary: Summary) -> DataFrame:
-    """Every cell under its band, the bands' cheapest and dearest cells, and the whole bands."""
-    band_no = F.expr(f"IF(cell_price IS NULL, {_ANY_PRICE}, {_band('cell_price')})")
-    cells = checkpoint(cells.withColumn("band", band_no))
-    band = Window.partitionBy(*_BAND)
-    priced = cells.where("cell_price IS NOT NULL").withColumns(
-        {"lowest": F.min("cell_price").over(band), "highest": F.max("cell_price").over(band)}
-    )
-    edges = priced.where("cell_price IN (lowest, highest)").drop("lowest", "highest")
-    # Outside a request's own bands, one price of a band passes or fails for all of them.
-    whole = summary.roll_up(priced, *_BAND, F.col("lowest").alias("cell_price"))
-    return (
-        cells.withColumn("part", F.col("band"))
-        .unionByName(edges.withColumn("part", F.lit(_BAND_EDGES)))
-        .unionByName(whole.withColumn("part", F.lit(_WHOLE_BANDS)))
-    )

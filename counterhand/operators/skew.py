@@ -1,15 +1,20 @@
 """Joins, rankings and numberings that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from counterhand.functions.arrays import ColumnOrName
 from counterhand.sources.storage import checkpoint
 
 SLICE = "slice_no"
 
+_BATCHES_PER_CHUNK = 50
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: str, row_keys: Sequence[str], how: str = "inner"
@@ -26,24 +31,57 @@ def salted_join(
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group. Each task cuts its groups before the shuffle."""
     return _keep_ranks(rows, F.row_number(), keys, order, count)
 
 
-def ties_for_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def ties_for_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows of each group that tie for the first place."""
     return _keep_ranks(rows, F.rank(), keys, order, 1)
 
 
 def _keep_ranks(
-    rows: DataFrame, rank: Column, keys: Sequence[str], order: Sequence[ColumnOrName], last: int
+    rows: DataFrame, rank: Column, keys: Sequence[str], order: Sequence[str], last: int
 ) -> DataFrame:
     place = rank.over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {last}").drop("place")
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        yield pa.Table.from_batches(chunk)
+
+
+def partial_shortlists(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """Condense groups within each task to their ``n_rows`` and a ``shortlist`` of the first rows.
+
+    Spark has no aggregate that keeps only the first few values: ``collect_list`` would shuffle
+    them all. A group can come out more than once, so its rows still have to be merged.
+    """
+    keys, others = list(keys), [name for name in rows.columns if name not in keys]
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            positions = pc.sort_indices(chunk[order])
+            in_order = chunk.select(keys).take(positions).append_column("position", positions)
+            groups = in_order.group_by(keys, use_threads=False).aggregate([("position", "list")])
+            members = groups["position_list"].combine_chunks()
+            first = pc.list_slice(members, 0, count)
+            entries = chunk.select(others).take(first.flatten()).to_struct_array().combine_chunks()
+            yield from (
+                groups.select(keys)
+                .append_column("n_rows", pc.list_value_length(members))
+                .append_column("shortlist", pa.ListArray.from_arrays(first.offsets, entries))
+                .to_batches()
+            )
+
+    entry = rows.select(*others).schema
+    schema = rows.select(*keys).schema.add("n_rows", "integer").add("shortlist", ArrayType(entry))
+    return rows.mapInArrow(condense, schema.toNullable())
+
+
 def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The smallest row of each group by ``order``, with the group's size in ``n_rows``."""
     others = [name for name in rows.columns if name not in keys]

@@ -1,17 +1,37 @@
 """The things that a catalog search can report about a request's matches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.text import trimmed_or_null
-from counterhand.operators.keyword_index import SHARD
-from counterhand.operators.search import Summary
+from counterhand.operators.skew import partial_shortlists
 
 _ALL_MATCHES = "sum(n_matches) AS n_matches"
 
 
+@dataclass(frozen=True)
+class Summary:
+    """What to report about the listings that a request matches.
+
+    ``start`` takes listings and the columns that group them, and returns rows of partial results
+    with those columns. ``merge`` has one SQL aggregate per result column, which combines partial
+    results in any order. ``by`` names further columns that split a request's result into rows.
+    """
+
+    start: Callable[[DataFrame, Sequence[str]], DataFrame]
+    merge: Sequence[str]
+    by: Sequence[str] = ()
+
+    def roll_up(
+        self, partials: DataFrame, keys: Sequence[Column | str], *more_aggregates: str
+    ) -> DataFrame:
+        """Merge the partial results of each group."""
+        return partials.groupBy(*keys, *self.by).agg(*map(F.expr, [*self.merge, *more_aggregates]))
+
+
 def _per_listing(start: Sequence[str], merge: Sequence[str]) -> Summary:
     """A summary in which every listing is a partial result of one match."""
     return Summary(
@@ -52,17 +72,13 @@ def price_range() -> Summary:
 def cheapest_offers(count: int) -> Summary:
     """``n_matches`` and an array of the ``count`` cheapest ``offers``."""
 
-    def cheapest(offers: str) -> str:
-        return f"slice(sort_array({offers}), 1, {count}) AS offers"
-
     def start(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # Lists are cut shard by shard, where the listings already lie, so none grows large. Spark
-        # sorts the groups to build them, which is much faster when a hash leads the key.
-        offers = cheapest("collect_list(struct(offer_rank, listing_id, price_amount))")
-        shards = listings.groupBy(F.xxhash64(*keys), *keys, *SHARD)
-        return shards.agg(F.expr("count(*) AS n_matches"), F.expr(offers))
+        offers = listings.select(*keys, "offer_rank", "listing_id", "price_amount")
+        shortlists = partial_shortlists(offers, keys, "offer_rank", count)
+        return shortlists.withColumnsRenamed({"n_rows": "n_matches", "shortlist": "offers"})
 
-    return Summary(start, [_ALL_MATCHES, cheapest("flatten(collect_list(offers))")])
+    cheapest = f"slice(sort_array(flatten(collect_list(offers))), 1, {count}) AS offers"
+    return Summary(start, [_ALL_MATCHES, cheapest])
 
 
 def available_options() -> Summary:
