@@ -8,6 +8,10 @@ from counterhand.functions.text import has_text, phrase, trimmed
 
 SLOTS = "array<struct<label: string, value: string>>"
 
+# Titles list the memory first, as in "(8 GB/512 GB SSD/4 GB Graphics)", so the slash after a size
+# tells memory from storage and graphics.
+MEMORY_LABEL, MEMORY_MARK = "ram", "/"
+
 
 def slot(label: Column, value: Column) -> Column:
     """One entry of a slot array."""
@@ -80,12 +84,8 @@ def format_slots(slots: ColumnOrName) -> Column:
 
 
 def search_term(entry: Column) -> Column:
-    """The phrase that a title must hold for one slot.
-
-    Titles list the memory first, as in ``(8 GB/512 GB SSD/4 GB Graphics)``, so the slash after a
-    memory size tells it from storage and graphics.
-    """
-    return F.concat_ws(" ", phrase(entry.value), F.when(entry.label == "ram", "/"))
+    """The phrase that a title must hold for one slot."""
+    return F.concat_ws(" ", phrase(entry.value), F.when(entry.label == MEMORY_LABEL, MEMORY_MARK))
 
 
 def search_terms(slots: ColumnOrName, position: int = 0) -> Column:

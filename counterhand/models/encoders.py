@@ -52,7 +52,8 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         texts = texts.drop_null()
         words = texts.flatten().dictionary_encode()
         features = [_word_features(word.lower()) for word in words.dictionary.to_pylist()]
-        hashes = pa.array([found for found, _ in features], pa.list_(pa.int64())).take(words.indices)
+        known = pa.array([hashes for hashes, _ in features], pa.list_(pa.int64()))
+        hashes = known.take(words.indices)
         weights = np.array([weight for _, weight in features])[words.indices.to_numpy()]
         word_of = pc.list_parent_indices(hashes).to_numpy()
         text_of = pc.list_parent_indices(texts).to_numpy()[word_of]

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from counterhand.functions import vectors
 from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.draws import DEFAULT_SEED
-from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights
-from counterhand.operators.triplets import BATCH_SIZE, MARGIN, can_form_triplets, draw_members
+from counterhand.operators.triplets import BATCH_SIZE, MARGIN, ClassIndex, draw_members
 from counterhand.sources import storage
 
 LAYER_WIDTHS = (256, 64, 128)
@@ -165,18 +164,16 @@ class TrainingState:
         return np.concatenate([[np.mean(losses)], projection.parameters, moments.ravel()])
 
 
-def _lessons(examples: DataFrame, sizes: dict[str, int], epochs: range, seed: int) -> DataFrame:
+def _lessons(index: ClassIndex, epochs: range, seed: int) -> DataFrame:
     """One row per ``epoch`` and replica, with the ``values`` of its fixed number of triplets."""
-    replicas = math.ceil(sum(sizes.values()) / _EXAMPLES_PER_REPLICA)
+    replicas = math.ceil(index.n_examples / _EXAMPLES_PER_REPLICA)
     replicas = min(max(replicas, _MIN_REPLICAS), _MAX_REPLICAS)
     per_lesson = STEPS_PER_EPOCH * BATCH_SIZE
     in_order = "sort_array(collect_list(struct(triplet_id, role, vector)))"
+    per_epoch = replicas * per_lesson
     return storage.checkpoint(
-        draw_members(examples, sizes, epochs.stop * replicas * per_lesson, seed)
-        .withColumn("lesson", F.expr(f"triplet_id DIV {per_lesson}"))
-        .where(f"lesson >= {epochs.start * replicas}")
-        .join(examples.select("example_id", "vector"), "example_id")
-        .groupBy("lesson")
+        draw_members(index, range(epochs.start * per_epoch, epochs.stop * per_epoch), seed)
+        .groupBy(F.expr(f"triplet_id DIV {per_lesson} AS lesson"))
         .agg(F.expr(f"flatten({in_order}.vector) AS values"))
         .repartitionById(replicas, F.expr(f"int(lesson % {replicas})"))
         .selectExpr(f"lesson DIV {replicas} AS epoch", "values")
@@ -220,15 +217,17 @@ def fit_projection(
         start = Projection.random([width, *LAYER_WIDTHS], seed)
         state = TrainingState(start, np.zeros((2, len(start.parameters))))
     remaining = range(len(state.history), epochs)
-    sizes = count_labels(examples, "intent")
-    if not remaining or not can_form_triplets(sizes):
+    if not remaining:
+        return state
+    index = ClassIndex.build(examples.select("example_id", "intent", "vector"))
+    if not index.has_triplets:
         return state
 
     run = state.history[-1].run + 1 if state.history else 1
-    lessons = _lessons(examples, sizes, remaining, seed)
+    lessons = _lessons(index, remaining, seed)
     for done in remaining:
         loss, state = _train_epoch(lessons, state)
-        epoch = Epoch(done + 1, run, sum(sizes.values()), loss)
+        epoch = Epoch(done + 1, run, index.n_examples, loss)
         state = replace(state, history=[*state.history, epoch])
         state.save(spark, checkpoints)
     return state

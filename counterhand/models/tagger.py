@@ -31,6 +31,7 @@ PASSES = 20
 DROPOUT = 0.2
 FEATURE_BITS = 19
 
+_MAX_WEIGHT_BITS = 25
 _PASSES_BETWEEN_MIXES = 5
 _TEXTS_PER_TASK = 10_000
 _MAX_TASKS = 4_096
@@ -165,6 +166,7 @@ class Tagger:
         """Learn the labels that occur in rows of lower-cased ``text`` and disjoint ``spans``."""
         spans = count_labels(annotated.selectExpr("explode(spans.label) AS label"), "label")
         training = Training(annotated.count(), sum(spans.values()), [])
+        bits = min(bits, _MAX_WEIGHT_BITS - (2 * len(spans)).bit_length())
         tagger = cls(list(spans), bits, np.empty(0, np.int64), np.empty(0, np.float32), training)
         if not spans:
             return tagger
@@ -177,7 +179,8 @@ class Tagger:
         )
         examples = checkpoint(tag_tokens(examples).select("tokens", "tags"))
         for done in range(0, passes, _PASSES_BETWEEN_MIXES):
-            tagger = tagger._improve(examples, min(_PASSES_BETWEEN_MIXES, passes - done), seed + done)
+            local_passes = min(_PASSES_BETWEEN_MIXES, passes - done)
+            tagger = tagger._improve(examples, local_passes, seed + done)
         return tagger
 
     def _improve(self, examples: DataFrame, passes: int, seed: int) -> "Tagger":

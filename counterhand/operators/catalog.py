@@ -1,13 +1,16 @@
 """The product catalog: typing scraped listings, and filtering them for one request."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots, text
-from counterhand.functions.arrays import let, record
+from counterhand.functions.arrays import record
 from counterhand.functions.quantities import AMOUNT, ATTRIBUTES, first_number
 
 DERIVED_COLUMNS = ("brand", "product", "title_norm")
@@ -35,33 +38,38 @@ def type_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def _as_slots(request: Request) -> Column:
-    entries = [
-        slots.slot(F.lit(label), F.lit(value))
+def _first_values(request: Request) -> dict[str, str]:
+    return {
+        label: filled[0]
         for label, values in request.items()
-        for value in values
-    ]
-    return slots.usable_slots(F.array(*entries).cast(slots.SLOTS))
+        if (filled := [value for value in values if value.strip(text.WHITE_SPACE)])
+    }
 
 
-def _holds_all(title: Column, needles: Column) -> Column:
-    found = let(title, lambda held: F.forall(needles, lambda needle: F.contains(held, needle)))
-    return (F.size(needles) > 0) & found
+def _holds_all(title: Column, needles: Iterable[Column | str]) -> Column:
+    return reduce(and_, (title.contains(needle) for needle in needles), F.lit(True))
 
 
 def title_has_tokens(request: Request) -> Column:
-    """Whether the title holds the first value of every slot, as whole tokens."""
-    needles = F.transform(slots.search_terms(_as_slots(request)), text.padded)
-    return _holds_all(text.padded(text.phrase("title")), needles)
+    """Whether there are slots, and the title holds the first value of each as whole tokens."""
+    values = _first_values(request)
+    terms = (slots.search_term(slots.slot(*map(F.lit, entry))) for entry in values.items())
+    # A match must hold these fragments somewhere, which rules out most titles before tokenising.
+    fragments = re.findall("[a-z]+|[0-9]+", " ".join(values.values()).lower())
+    return (
+        F.lit(bool(values))
+        & _holds_all(F.lower("title"), fragments)
+        & _holds_all(text.padded(text.phrase("title")), map(text.padded, terms))
+    )
 
 
 def title_has_substrings(request: Request) -> Column:
     """Whether the title holds the first value of every slot, even inside longer words."""
-    needles = F.transform(
-        slots.one_per_label(_as_slots(request)),
-        lambda entry: F.concat_ws("", F.lower(entry.value), F.when(entry.label == "ram", "/")),
-    )
-    return _holds_all(F.lower("title"), needles)
+    needles = [
+        value.lower() + (slots.MEMORY_MARK if label == slots.MEMORY_LABEL else "")
+        for label, value in _first_values(request).items()
+    ]
+    return F.lit(bool(needles)) & _holds_all(F.lower("title"), needles)
 
 
 def _amount(value: Amount | None) -> Column:

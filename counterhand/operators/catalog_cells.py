@@ -101,7 +101,7 @@ def _in_view(searches: DataFrame, levels: DataFrame) -> DataFrame:
         .selectExpr("*", "inline_outer(opened)")
         .join(levels, [*GROUP, "level", "parent"])
         .where(bounds.meets_all(VALUES))
-        .where("level = 0 OR NOT array_contains(opened, struct(level - 1 AS level, band AS parent))")
+        .where("level = 0 OR NOT array_contains(opened, struct(level - 1 level, band parent))")
     )
 
 

@@ -48,7 +48,8 @@ def _findings(
 ) -> DataFrame:
     """The ``mentions`` of each text that has any; given the phrases, also its ``constraints``."""
     source = F.when(is_vocabulary(), "phrase").otherwise(RULE).alias("source")
-    looked_up = find_phrases(texts, keys, dictionary.where(is_vocabulary() | is_rule_word())).select(
+    entries = dictionary.where(is_vocabulary() | is_rule_word())
+    looked_up = find_phrases(texts, keys, entries).select(
         *keys, F.array(F.struct("start_char", "end_char", "label", "value", source)).alias("spans")
     )
     quantities = read_quantities(texts, keys, comparator_phrases)
@@ -107,14 +108,14 @@ def read_by_dictionary(
 def read_with_tags(
     texts: DataFrame,
     keys: Sequence[str],
+    tagged: Column,
     dictionary: DataFrame,
     comparator_phrases: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``read_by_dictionary``, but a column ``tagged`` gives the vocabulary mentions.
+    """Like ``read_by_dictionary``, but the spans in ``tagged`` are the vocabulary mentions.
 
     Every text is kept, with its other columns.
     """
     ruled = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
-    mentions = F.concat(_from_source("tagged", "tagger"), F.coalesce("mentions", F.array()))
-    joined = texts.join(ruled, list(keys), "left")
-    return _conclude(joined.withColumn("mentions", mentions).drop("tagged"))
+    mentions = F.concat(_from_source(tagged, "tagger"), F.coalesce("mentions", F.array()))
+    return _conclude(texts.join(ruled, list(keys), "left").withColumn("mentions", mentions))

@@ -33,7 +33,8 @@ def index_by_wording(faq: DataFrame, encoder: Encoder) -> DataFrame:
 
 def embedding_direction() -> Column:
     """A question's given embedding at length 1, or null if it is not usable."""
-    return vectors.unit_vector_in_batches(F.when(vectors.is_usable("embedding"), F.col("embedding")))
+    usable = F.when(vectors.is_usable("embedding"), F.col("embedding"))
+    return vectors.unit_vector_in_batches(usable)
 
 
 @dataclass(frozen=True)
@@ -101,5 +102,9 @@ def coverage(faq: DataFrame, answered: DataFrame) -> DataFrame:
     )
     n_fallback = uses.where("faq_id IS NULL").agg(F.sum("n")).first()[0] or 0
     return faq.join(uses, "faq_id", "left").selectExpr(
-        "faq_id", "device", "coalesce(n, 0) AS n_answered", "mean_score", f"{n_fallback}L n_fallback"
+        "faq_id",
+        "device",
+        "coalesce(n, 0) AS n_answered",
+        "mean_score",
+        f"{n_fallback}L AS n_fallback",
     )

@@ -118,7 +118,11 @@ def score_spans(records: DataFrame, predicted: DataFrame, key: str) -> DataFrame
     """``n_gold``, ``n_predicted`` and ``n_correct`` for each label among the records' spans."""
     gold = records.selectExpr(key, "inline(spans)", "true AS gold")
     guessed = predicted.withColumn("guessed", F.lit(True))
-    counts = ["count(gold) n_gold", "count(guessed) n_predicted", "count(gold AND guessed) n_correct"]
+    counts = [
+        "count(gold) AS n_gold",
+        "count(guessed) AS n_predicted",
+        "count(gold AND guessed) AS n_correct",
+    ]
     return (
         gold.join(guessed, [key, "start_char", "end_char", "label"], "full")
         .groupBy("label")

@@ -1,9 +1,9 @@
 """Nearest-neighbour joins between a table of queries and a table of points.
 
 Points have a unique ``point_id``, a ``vector`` and any further columns. An index adds
-``neighbours`` to each query: its ``k`` nearest points, nearest first and with the smaller id winning
-ties, as structs of the squared ``distance`` and the point's other columns. A query whose vector is
-null has none.
+``neighbours`` to each query: its ``k`` nearest points, nearest first and with the smaller id
+winning ties, as structs of the squared ``distance`` and the point's other columns. A query whose
+vector is null has none.
 """
 
 import math
@@ -24,7 +24,6 @@ from counterhand.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
 BLOCK_ROWS = 20_000
-PROBES = 16
 COSINE_DECIMALS = 14
 
 
@@ -106,9 +105,10 @@ class BroadcastIndex:
 class PartitionedIndex:
     """Search among any number of points, which are grouped into cells around sampled centres.
 
-    A query visits its ``probes`` nearest cells. An exact search then also visits every other cell
-    that, by the triangle inequality, could hold something nearer than what was found. Crowded
-    cells are cut into blocks on both sides, so a task never holds more than two blocks.
+    A query visits its ``probes`` nearest cells, by default a little more than the square root of
+    their number. An exact search then also visits every other cell that, by the triangle
+    inequality, could hold something nearer than what was found. Crowded cells are cut into blocks
+    on both sides, so a task never holds more than two blocks.
     """
 
     def __init__(
@@ -116,14 +116,15 @@ class PartitionedIndex:
         points: DataFrame,
         nearest: Nearest,
         exact: bool,
-        probes: int = PROBES,
+        probes: int | None = None,
         block_rows: int = BLOCK_ROWS,
         seed: int = DEFAULT_SEED,
     ):
         self._cells, self._points = Cells.fit(points, nearest.width, seed)
         self._schema = _neighbour_schema(points)
         self._nearest, self._exact = nearest, exact
-        self._probes, self._block_rows = probes, block_rows
+        self._probes = probes or math.isqrt(2 * len(self._cells.centres))
+        self._block_rows = block_rows
 
     def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``neighbours`` to the queries, which ``keys`` identify."""
@@ -216,7 +217,7 @@ def exact_index(
 
 
 def approximate_index(
-    points: DataFrame, nearest: Nearest, probes: int = PROBES, seed: int = DEFAULT_SEED
+    points: DataFrame, nearest: Nearest, probes: int | None = None, seed: int = DEFAULT_SEED
 ) -> VectorIndex:
     """An index that searches only each query's nearest cells. Its distances are still true."""
     points = _without_surplus_copies(points, nearest.k)

@@ -90,6 +90,25 @@ def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return groups.select(*keys, "best.*", "n_rows")
 
 
+def first_distinct(rows: DataFrame, count: int) -> DataFrame:
+    """The rows with the ``count`` smallest ids, once each, after their position ``ord``.
+
+    The id is the first column. Instead of removing the copies from the whole table, one cheap pass
+    finds some small ids that are surely distinct, and only the rows up to those are looked at.
+    """
+    row_id = rows.columns[0]
+    small_ids = rows.groupBy(F.pmod(F.xxhash64(row_id), F.lit(16 * count))).agg(F.min(row_id))
+    ceilings = sorted(smallest for _, smallest in small_ids.collect())[count - 1 :]
+    candidates = rows.where(F.col(row_id) <= ceilings[0]) if ceilings else rows
+    return (
+        candidates.dropDuplicates([row_id])
+        .orderBy(row_id)
+        .limit(count)
+        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("ord", "row"))
+        .select("ord", "row.*")
+    )
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into slices of similar size, one per partition, numbered in ``slice_no``.
 

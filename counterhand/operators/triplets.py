@@ -3,16 +3,15 @@
 Examples have a unique ``example_id``, an ``intent`` that is not null and a usable ``vector``.
 """
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import vectors
 from counterhand.functions.draws import DEFAULT_SEED, draw, skipping
-from counterhand.models.labels import count_labels
 from counterhand.operators.skew import number_rows, salted_join
+from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint
 
 MARGIN = 0.4
@@ -20,34 +19,53 @@ BATCH_SIZE = 128
 ROLES = ("anchor_id", "positive_id", "negative_id")
 
 
-def can_form_triplets(class_sizes: Mapping[str, int]) -> bool:
-    """Whether there are two intents, one of which has two examples."""
-    return len(class_sizes) >= 2 and max(class_sizes.values()) >= 2
+@dataclass(frozen=True)
+class ClassIndex:
+    """Examples and intents, numbered so that either can be picked by position.
 
+    ``members`` are the examples with their ``ord`` in their intent. ``classes`` has each intent's
+    ``size`` and ``ord``, where the ``n_with_pairs`` intents of two or more examples come first.
+    """
 
-def _classes(spark: SparkSession, sizes: Mapping[str, int], prefix: str) -> DataFrame:
-    """The intents, numbered in the order given. ``count_labels`` has bounded their number."""
-    columns = {
-        f"{prefix}_class": pa.array(range(len(sizes)), pa.int64()),
-        f"{prefix}_intent": pa.array(sizes.keys(), pa.string()),
-        f"{prefix}_size": pa.array(sizes.values(), pa.int64()),
-    }
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+    members: DataFrame
+    classes: DataFrame
+    n_examples: int
+    n_classes: int
+    n_with_pairs: int
+
+    @classmethod
+    def build(cls, examples: DataFrame, pairs_first: bool = True) -> "ClassIndex":
+        """Number the examples. Unless ``pairs_first``, intents are in plain code point order."""
+        sizes = examples.groupBy("intent").agg(F.expr("count(*) AS size"))
+        ordered = sizes.withColumn("postponed", F.expr(f"{pairs_first} AND size < 2"))
+        members, classes, totals = side_by_side(
+            examples.sparkSession,
+            lambda: checkpoint(number_rows(examples, "intent", ["example_id"])),
+            lambda: checkpoint(number_rows(ordered, None, ["postponed", "intent"])),
+            sizes.selectExpr("coalesce(sum(size), 0)", "count(*)", "count_if(size >= 2)").first,
+        )
+        return cls(members, classes, *totals)
+
+    @property
+    def has_triplets(self) -> bool:
+        """Whether there are two intents, one of which has two examples."""
+        return self.n_classes >= 2 and self.n_with_pairs >= 1
 
+    def classes_as(self, prefix: str) -> DataFrame:
+        """The classes as ``<prefix>_class``, ``<prefix>_intent`` and ``<prefix>_size``."""
+        names = (f"{prefix}_{name}" for name in ("class", "intent", "size"))
+        return self.classes.select("ord", "intent", "size").toDF(*names)
 
-def draw_members(
-    examples: DataFrame, class_sizes: Mapping[str, int], count: int, seed: int
-) -> DataFrame:
-    """Draw ``count`` triplets, as three rows each of ``(triplet_id, role, example_id)``.
+
+def draw_members(index: ClassIndex, triplet_ids: range, seed: int) -> DataFrame:
+    """Draw triplets, as three examples each with a ``triplet_id`` and a ``role`` from 0 to 2.
 
     Intents are drawn uniformly whatever their sizes, and then examples by their position within
     the intent. An intent with a single example serves only as a negative.
     """
-    spark = examples.sparkSession
-    sizes = dict(sorted(class_sizes.items(), key=lambda item: item[1] < 2))
-    n_with_pairs = sum(size >= 2 for size in sizes.values())
-    own_class = draw(n_with_pairs, seed, "own intent", "id")
-    other_class = skipping(draw(len(sizes) - 1, seed, "other intent", "id"), own_class)
+    triplet_ids = triplet_ids if index.has_triplets else range(0)
+    own_class = draw(index.n_with_pairs, seed, "own intent", "id")
+    other_class = skipping(draw(index.n_classes - 1, seed, "other intent", "id"), own_class)
     anchor = draw(F.col("own_size"), seed, "anchor", "id")
     positions = {
         "anchor": anchor,
@@ -55,21 +73,21 @@ def draw_members(
         "negative": draw(F.col("other_size"), seed, "negative", "id"),
     }
     roles = "stack(3, 0, own_intent, anchor, 1, own_intent, positive, 2, other_intent, negative)"
-    drawn = (
-        spark.range(count if can_form_triplets(sizes) else 0)
+    return (
+        index.members.sparkSession.range(triplet_ids.start, triplet_ids.stop)
         .withColumns({"own_class": own_class, "other_class": other_class})
-        .join(_classes(spark, sizes, "own"), "own_class")
-        .join(_classes(spark, sizes, "other"), "other_class")
+        .join(index.classes_as("own"), "own_class")
+        .join(index.classes_as("other"), "other_class")
         .withColumns(positions)
         .selectExpr("id AS triplet_id", f"{roles} AS (role, intent, ord)")
+        .join(index.members, ["intent", "ord"])
     )
-    members = number_rows(examples.select("example_id", "intent"), "intent", ["example_id"])
-    return drawn.join(members, ["intent", "ord"]).select("triplet_id", "role", "example_id")
 
 
 def sample_triplets(examples: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``count`` class-balanced triplets of example ids, in batches of ``BATCH_SIZE``."""
-    members = draw_members(examples, count_labels(examples, "intent"), count, seed)
+    index = ClassIndex.build(examples.select("example_id", "intent"))
+    members = draw_members(index, range(count), seed)
     ids = [f"max(IF(role = {at}, example_id, NULL)) AS {name}" for at, name in enumerate(ROLES)]
     triplets = members.groupBy("triplet_id").agg(*map(F.expr, ids))
     return triplets.selectExpr("triplet_id", f"triplet_id DIV {BATCH_SIZE} AS batch", *ROLES)
@@ -82,22 +100,18 @@ def cyclic_triplets(examples: DataFrame) -> DataFrame:
     position of the next intent, both wrapping around. Nothing is random, so two embeddings of the
     same examples can be compared.
     """
-    spark, sizes = examples.sparkSession, count_labels(examples, "intent")
-    numbered = number_rows(
-        examples.select("example_id", "intent", "vector"), "intent", ["example_id"]
-    )
-    members = checkpoint(numbered)
+    index = ClassIndex.build(examples.select("example_id", "intent", "vector"), pairs_first=False)
 
     def seats(role: str) -> DataFrame:
-        return members.selectExpr(
+        return index.members.selectExpr(
             f"struct(intent, ord) AS {role}_seat", f"example_id AS {role}_id", f"vector AS {role}"
         )
 
     anchors = (
-        members.join(_classes(spark, sizes, "own"), F.expr("intent = own_intent"))
+        index.members.join(index.classes_as("own"), F.expr("intent = own_intent"))
         .where("own_size >= 2")
-        .withColumn("other_class", F.expr(f"(own_class + 1) % {max(len(sizes), 2)}"))
-        .join(_classes(spark, sizes, "other"), "other_class")
+        .withColumn("other_class", F.expr(f"(own_class + 1) % {max(index.n_classes, 2)}"))
+        .join(index.classes_as("other"), "other_class")
         .selectExpr(
             "example_id AS anchor_id",
             "vector AS anchor",

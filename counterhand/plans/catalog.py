@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.operators import catalog, skew
 from counterhand.operators.catalog import Amount, Request
-from counterhand.sources.tables import read_table
+from counterhand.sources.tables import read_deliveries, read_table
 
 BRAND_LAPTOPS = {"brand": ["velnor"], "product_type": ["laptop"]}
 LAPTOPS_BY_MEMORY = {"brand": ["velnor", "quorix"], "product_type": ["laptop"], "ram": ["8 gb"]}
@@ -140,12 +140,9 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the catalog, the chat log and the help sheet: the rows with the smallest ids."""
     previews = [
-        read_table(spark, data_dir, table)
-        .selectExpr(f"{row_id} AS row_id", f"{text} AS text")
-        .orderBy("row_id")
-        .limit(count)
-        .selectExpr("posexplode(sort_array(collect_list(struct(row_id, text)))) AS (ord, row)")
-        .selectExpr(f"'{table}' AS source", "ord", "row.*")
-        for table, (row_id, text) in _PREVIEWS.items()
+        skew.first_distinct(read_deliveries(spark, data_dir, table).select(*columns), count)
+        .toDF("ord", "row_id", "text")
+        .select(F.lit(table).alias("source"), "*")
+        for table, columns in _PREVIEWS.items()
     ]
     return reduce(DataFrame.unionByName, previews)

@@ -1,24 +1,15 @@
 """Jobs that encode texts, and that measure, learn and draw the geometry of sentence vectors."""
 
-from itertools import pairwise
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterhand.artifacts import PROJECTED_WIDTH
+from counterhand.artifacts import PROJECTED_WIDTH, Artifacts
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.functions.text import has_text
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models import layout
 from counterhand.models.encoders import Encoder, hashed_encoder
-from counterhand.models.projection import (
-    EPOCHS,
-    LAYER_WIDTHS,
-    STEPS_PER_EPOCH,
-    Projection,
-    fit_projection,
-)
+from counterhand.models.projection import EPOCHS, STEPS_PER_EPOCH, Projection, fit_projection
 from counterhand.operators import examples, skew, triplets
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
@@ -101,21 +92,9 @@ def metric_fit_resume(
     return _train(spark, data_dir, folder, EPOCHS, seed)
 
 
-def _patterned_projection() -> Projection:
-    """Weights that follow a formula, so that the projected vectors can be checked exactly."""
-    layers = []
-    for k, (inputs, units) in enumerate(pairwise([EMBEDDING_SIZE, *LAYER_WIDTHS]), 1):
-        i, j = np.arange(inputs)[:, None], np.arange(units)
-        layers.append((((i * j + 3 * i + 7 * j + k) % 257 - 128) / 1000, ((j + k) % 5 - 2) / 100))
-    return Projection.from_layers(layers)
-
-
-def metric_project(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Project every usable embedding with stored weights; by default, a fixed pattern of them."""
-    if model_dir is None:
-        model_dir = storage.work_folder(spark, "projection")
-        _patterned_projection().save(spark, model_dir)
-    projected = Projection.load(spark, model_dir).project("vector").alias("vector")
+def metric_project(spark: SparkSession, data_dir: str, artifacts: Artifacts) -> DataFrame:
+    """Apply a stored projection to every usable embedding, whatever its split or intent."""
+    projected = artifacts.projection().project("vector").alias("vector")
     embedded = examples.with_vectors(read_table(spark, data_dir, "intent_examples"))
     return embedded.select("example_id", projected)
 

@@ -59,7 +59,7 @@ def score_saved_model(
     scored = (
         examples.with_vectors(read_table(spark, data_dir, "intent_examples"))
         .withColumns({"prediction": loaded.predict("vector"), "before": fitted.predict("vector")})
-        .selectExpr("example_id", "split", "intent", "prediction", "prediction <=> before unchanged")
+        .selectExpr("* EXCEPT (vector, before)", "prediction <=> before AS unchanged")
     )
     return storage.store(scored, f"{folder}/predictions")
 
@@ -89,7 +89,8 @@ def intent_model_train(
     """
     folder = output_dir or storage.work_folder(spark, "intent-models")
     built = Artifacts(spark, folder).build(data_dir, ["projection", "knn", "svc"])
-    test = _usable(spark, data_dir, "test").withColumn("vector", built.projection().project("vector"))
+    projected = built.projection().project("vector")
+    test = _usable(spark, data_dir, "test").withColumn("vector", projected)
     predictions = storage.store(
         classification.vote_of_neighbours(built.table("knn").dropna(), test, PROJECTED_WIDTH)
         .withColumn("svc_prediction", built.classifier("svc").predict("vector"))

@@ -7,7 +7,7 @@ from counterhand.functions import bounds, slots
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.functions.text import trimmed_or_null
-from counterhand.operators import entities, gazetteer, quantities, requests, search, summaries
+from counterhand.operators import entities, gazetteer, requests, search, summaries
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.replies import Router
 from counterhand.plans.catalog import typed_catalog

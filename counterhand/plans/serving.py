@@ -89,7 +89,7 @@ def conversation_replay(
     output_dir: str | None = None,
     artifacts: Artifacts | None = None,
 ) -> DataFrame:
-    """Store a transcript of every chat session: what was understood, done and found at each turn."""
+    """Store a transcript of every chat session: what was understood, done and found."""
     folder = output_dir or storage.work_folder(spark, "conversations")
     artifacts = prepared(spark, data_dir, artifacts, [*Reader.ARTIFACTS, "catalog"])
     messages = read_table(spark, data_dir, "messages").drop("received_at")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints in every micro-batch; let Spark remove what is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Chat text compresses well and is costly to parse, so small shuffles still deserve all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Micro-batches and training passes repeat their plans, which hold many generated classes.

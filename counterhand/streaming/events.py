@@ -15,6 +15,7 @@ from counterhand.assistant import Assistant
 from counterhand.functions.quantities import AMOUNT
 from counterhand.operators import entities, faq, requests
 from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.session import side_by_side
 from counterhand.sources import web_requests
 from counterhand.sources.storage import checkpoint
 from counterhand.streaming.feeds import Feed
@@ -53,8 +54,12 @@ def replies(artifacts: Artifacts, sink_dir: str) -> EventStream:
 
     def answer(events: DataFrame, batch_no: int) -> DataFrame:
         decoded = checkpoint(web_requests.decode_bodies(events))
-        quarantine.write(web_requests.rejected(decoded), batch_no)
-        return assistant.answer(decoded)
+        answered, _ = side_by_side(
+            spark,
+            lambda: assistant.answer(decoded.drop("body")),
+            lambda: quarantine.write(web_requests.rejected(decoded), batch_no),
+        )
+        return answered
 
     schema = (
         "request_id long, status string, intent string, action string, n_results long, reply string"

@@ -99,9 +99,10 @@ def test_a_conversation_carries_slots_and_bounds_into_its_search(
 def as_guided_turns(spark, data_dir: str, transcript, folder: Path) -> str:
     """Input tables whose guided turns state the intents and slots of a transcript."""
     times = spark.read.parquet(f"{data_dir}/messages.parquet").drop("session_id")
+    copied = ("message_id", "session_id", "sent_at", "received_at", "intent")
     turns = [
         (
-            *(row[name] for name in ("message_id", "session_id", "sent_at", "received_at", "intent")),
+            *(row[name] for name in copied),
             [tuple(entry.split("=", 1)) for entry in row.own_slots.split(";") if entry],
         )
         for row in transcript.join(times, "message_id").collect()
@@ -118,7 +119,8 @@ def as_guided_turns(spark, data_dir: str, transcript, folder: Path) -> str:
 )
 def test_conversations_follow_the_dialogue_rules(spark, odd_dir, artifacts, tmp_path, job, rules):
     transcript = job(spark, odd_dir, None, artifacts)
-    expected = ask_duckdb(as_guided_turns(spark, odd_dir, transcript, tmp_path), specification(rules))
+    restated = as_guided_turns(spark, odd_dir, transcript, tmp_path)
+    expected = ask_duckdb(restated, specification(rules))
     decided = transcript.select("message_id", "session_id", "action", "mode", "slots")
     assert_same_rows(decided, expected)
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from counterhand.cli import batch_jobs
+from counterhand.operators.dialogue import REQUIRED_SLOTS
 from counterhand.plans import dialogue
 from counterhand.plans.sql import specification
 from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
@@ -42,7 +43,7 @@ def random_turns(count: int) -> list[tuple]:
     for turn_id in draws.sample(range(10 * count), count):
         sent = draws.randrange(count // 20) * 15 + draws.choice([0, 0, 1]) * 16
         delay = draws.choice([-3, 0, 0, 0, 5, 10, 11])
-        slots = [(label, f"v{turn_id}") for label, _ in (BRAND, MODEL, COLOUR) if draws.random() < 0.3]
+        slots = [(label, f"v{turn_id}") for label in REQUIRED_SLOTS if draws.random() < 0.3]
         session = 7 if draws.random() < 0.5 else draws.randrange(15)
         turns.append((turn_id, session, at(sent), at(sent + delay), draws.choice(intents), slots))
     return turns

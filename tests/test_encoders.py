@@ -55,8 +55,8 @@ def test_a_pretrained_encoder_reads_whole_texts(spark, tmp_path, pretrained):
     texts = ["display", "screen " * 300 + "battery " * 400, "display", " ", None]
     messages = [(number, 1, at(0), at(0), text) for number, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, {"messages": messages})
-    encoded = [vector for _, vector in rows_of(embedding.embed_messages(spark, data_dir, pretrained))]
-    assert encoded == [[1, 0, 0], pytest.approx([0.6, 0.8, 0]), [1, 0, 0], None, None]
+    expected = [[1, 0, 0], pytest.approx([0.6, 0.8, 0]), [1, 0, 0], None, None]
+    assert rows_of(embedding.embed_messages(spark, data_dir, pretrained)) == [*enumerate(expected)]
 
 
 def test_a_pretrained_encoder_finds_answers_by_meaning(spark, tmp_path, pretrained):
@@ -64,7 +64,8 @@ def test_a_pretrained_encoder_finds_answers_by_meaning(spark, tmp_path, pretrain
         "faq": [(1, None, "battery", "Charge it."), (2, None, "screen", "Wipe it.")],
         "help_questions": [(7, at(0), "display")],
     }
-    answered = help_desk.faq_answer_from_text(spark, write_tables(tmp_path, tables), None, pretrained)
+    data_dir = write_tables(tmp_path, tables)
+    answered = help_desk.faq_answer_from_text(spark, data_dir, encoder=pretrained)
     assert rows_of(answered) == [(7, 2, 1.0, "Wipe it.")]
 
 
@@ -79,7 +80,7 @@ def test_hashed_vectors_depend_only_on_the_tokens(spark):
 
 
 def test_hashed_vectors_bring_held_out_texts_near_their_intent(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "intent_examples").select("example_id", "split", "intent")
+    labels = read_table(spark, sample_dir, "intent_examples").drop("text", "embedding")
     encoded = embedding.embed_text(spark, sample_dir).join(labels, "example_id").dropna()
     train, test = (encoded.where(f"split = '{split}'") for split in ("train", "test"))
     voted = classification.vote_of_neighbours(train, test, width=256, k=1)

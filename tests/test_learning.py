@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from counterhand.artifacts import Artifacts
 from counterhand.models import layout
 from counterhand.models.labels import count_labels
 from counterhand.models.projection import Projection, TrainingState
@@ -16,6 +17,8 @@ from counterhand.plans import embedding, intents
 from counterhand.sources.tables import read_table
 from tests.support import rows_of
 
+SHAPES = [(64, 50), (50, 7)]
+
 
 def usable(spark, data_dir, split=None):
     return examples.usable(read_table(spark, data_dir, "intent_examples"), split)
@@ -80,15 +83,13 @@ def test_resumed_training_equals_uninterrupted_training(spark, sample_dir, artif
     assert [row[3] for row in history] == pytest.approx([epoch.loss for epoch in straight])
 
 
-def test_stored_weights_are_applied_layer_by_layer(spark, odd_dir):
-    embedded = examples.with_vectors(read_table(spark, odd_dir, "intent_examples"))
-    signal = given = column(embedded, "vector")
-    for k, units in enumerate([256, 64, 128], 1):
-        i, j = np.indices((signal.shape[1], units))
-        signal = signal @ ((i * j + 3 * i + 7 * j + k) % 257 - 128) / 1000
-        signal += ((j[0] + k) % 5 - 2) / 100
-        signal = signal if k == 3 else signal.clip(0)
-    projected = column(embedding.metric_project(spark, odd_dir), "vector")
+def test_stored_weights_are_applied_layer_by_layer(spark, odd_dir, tmp_path):
+    draws, stored = np.random.default_rng(9), Artifacts(spark, str(tmp_path))
+    hidden, last = ((draws.normal(size=shape), draws.normal(size=shape[1])) for shape in SHAPES)
+    Projection.from_layers([hidden, last]).save(spark, stored.path("projection"))
+    given = column(examples.with_vectors(read_table(spark, odd_dir, "intent_examples")), "vector")
+    signal = (given @ hidden[0] + hidden[1]).clip(0) @ last[0] + last[1]
+    projected = column(embedding.metric_project(spark, odd_dir, stored), "vector")
     assert projected == pytest.approx(signal / np.linalg.norm(signal, axis=1, keepdims=True))
     assert len(np.unique(projected, axis=0)) == len(np.unique(given, axis=0))
 
@@ -116,7 +117,8 @@ def test_a_saved_classifier_scores_like_the_fitted_one(spark, sample_dir):
 def test_both_classifiers_are_accurate_on_held_out_examples(spark, sample_dir, artifacts):
     intents.intent_model_train(spark, sample_dir, artifacts.folder)
     on_projection = rows_of(spark.read.parquet(f"{artifacts.folder}/reports/accuracy"))
-    for model, n, n_correct, accuracy in on_projection + rows_of(intents.accuracy(spark, sample_dir)):
+    on_embeddings = rows_of(intents.accuracy(spark, sample_dir))
+    for model, n, n_correct, accuracy in on_projection + on_embeddings:
         assert model in ("knn", "svc") and n > 50 and n_correct / n == accuracy > 0.9
 
 

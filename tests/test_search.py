@@ -22,7 +22,9 @@ LIMITS = {"price": 4000, "size": 6, "ram": 4, "weight": 9}
 
 
 def random_listing(draws: random.Random, listing_id: int) -> dict:
-    numbers = {a: None if draws.random() < 0.1 else draws.randrange(top) for a, top in LIMITS.items()}
+    numbers = {
+        attr: None if draws.random() < 0.1 else draws.randrange(top) for attr, top in LIMITS.items()
+    }
     return {"id": listing_id, "title": " ".join([*draws.sample(WORDS, 4), "laptop"]), **numbers}
 
 
@@ -53,8 +55,9 @@ def plain_search(listings: list[dict], terms: list[str], bounds: tuple) -> list[
 
 
 def passes(value: int, op: str, lo: Decimal, hi: Decimal) -> bool:
-    tests = {"above": value > lo, "below": value < lo, "equal": value == lo, "range": lo < value < hi}
-    return tests.get(op, True)
+    if op == "range":
+        return lo < value < hi
+    return {"above": value > lo, "below": value < lo, "equal": value == lo, "around": True}[op]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +70,8 @@ def workload(spark):
     raw = [(x["id"], x["title"], None, None, *(str(x[a]) for a in LIMITS)) for x in listings]
     typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", raw)))
     bounds = ", ".join(f"{attr}: {BOUND}" for attr in ATTRIBUTES)
-    asked = spark.createDataFrame(requests, f"id long, terms array<string>, bounds struct<{bounds}>")
+    schema = f"id long, terms array<string>, bounds struct<{bounds}>"
+    asked = spark.createDataFrame(requests, schema)
     expected = {number: plain_search(listings, *criteria) for number, *criteria in requests}
     return KeywordIndex(typed, listings_per_shard=70), asked, expected
 
@@ -76,7 +80,8 @@ def workload(spark):
 def test_all_matches_are_listed(workload):
     index, asked, expected = workload
     found = search.find_matches(asked, ["id"], index).select("id", "listing_id")
-    assert rows_of(found) == sorted((n, x["id"]) for n, matches in expected.items() for x in matches)
+    pairs = [(number, x["id"]) for number, matches in expected.items() for x in matches]
+    assert rows_of(found) == sorted(pairs)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -93,7 +98,8 @@ class TestSummaries:
     def test_cheapest_offer(self, workload, max_pairs):
         index, asked, expected = workload
         found = search.summarise(asked, ["id"], index, summaries.cheapest_offer(), max_pairs)
-        assert rows_of(found.where("n_matches > 0").select("id", "cheapest_id", "price_amount")) == [
+        cheapest = found.where("n_matches > 0").select("id", "cheapest_id", "price_amount")
+        assert rows_of(cheapest) == [
             (number, matches[0]["id"], matches[0]["price"])
             for number, matches in expected.items()
             if matches
@@ -127,8 +133,8 @@ def test_a_single_request_takes_its_values_literally(spark, tmp_path):
 
 def test_alternatives_come_evenly_from_the_other_brands(spark, tmp_path):
     brands = ["Velnor", "Quorix", "Taldra", "Okanto"]
-    listings = [(n, f"{brands[n % 4]} Model{n} Laptop", None, None, f"{100 - n}") for n in range(12)]
-    slots = [("brand", "VELNOR"), ("product_name", "model0"), ("product_type", "laptop")]
+    listings = [(n, f"{brands[n % 4]} M{n} Laptop", None, None, str(100 - n)) for n in range(12)]
+    slots = [("brand", "VELNOR"), ("product_name", "m0"), ("product_type", "laptop")]
     limit = [("price", "above", Decimal(90), None)]
     turns = [(n, None, at(0), at(0), "similar_product", slots, limit) for n in range(900)]
     data_dir = write_tables(tmp_path, {"listings": listings, "guided_turns": turns})

@@ -65,8 +65,8 @@ def test_turns_wait_for_earlier_ones_and_silent_sessions_are_forgotten(spark, fe
     decided = {1: "search", 2: "ask_product_name", 3: "late"}
     assert after(follow_up, turn(1, 1, 0, 10, "Buy_info"), too_slow) == (decided, [1, 2, 9])
 
-    out_of_order = turn(4, 1, 1, 1, "no")
-    assert after(too_slow, out_of_order, turn(5, 1, 50, 50, "no")) == (decided | {4: "late"}, [5, 9])
+    out_of_order, after_silence = turn(4, 1, 1, 1, "no"), turn(5, 1, 50, 50, "no")
+    assert after(too_slow, out_of_order, after_silence) == (decided | {4: "late"}, [5, 9])
 
     stream.flush(feed)
     assert rows_of(stream.read().where("turn_id > 4")) == [
@@ -95,7 +95,10 @@ def test_a_crash_between_sink_and_state_repeats_nothing(spark, feed, tmp_path, m
 
 def test_the_newest_scrape_wins_and_a_replayed_batch_changes_nothing(spark, tmp_path):
     def scrapes(*rows: tuple):
-        listings = [(n, "A", link, None, price, *[None] * 5, at(time)) for n, link, price, time in rows]
+        listings = [
+            (listing_id, "Title", link, None, price, *[None] * 5, at(minute))
+            for listing_id, link, price, minute in rows
+        ]
         return spark.createDataFrame(arrow_table("listings", listings))
 
     stream = CatalogStream(spark, str(tmp_path))

@@ -123,7 +123,8 @@ def test_cues_decide_the_comparison(spark):
     }
     phrases = spark.createDataFrame(PHRASES, ["phrase", "op"])
     found = quantities.read_quantities(texts_of(spark, *expected), ["id"], phrases)
-    assert [row[1:] for row in rows_of(found.select("id", "op", "lo", "hi"))] == [*expected.values()]
+    constraints = [row[1:] for row in rows_of(found.select("id", "op", "lo", "hi"))]
+    assert constraints == list(expected.values())
 
 
 def test_an_encoder_recognises_mistyped_cues(spark):
