@@ -58,17 +58,17 @@ class Artifacts:
         """A stored intent classifier: ``svc`` for projected vectors, or ``text_classifier``."""
         return LinearClassifier.load(self.spark, self.path(name))
 
-    def build(self, data_dir: str, names: Collection[str]) -> "Artifacts":
+    def build(self, data_dir: str, names: Collection[str], afresh: bool = False) -> "Artifacts":
         """Build the named artifacts, and those they are made from, out of the input tables.
 
-        All inputs are validated before anything is written. Finished artifacts are kept, so a run
-        that was stopped only needs to be started again; use a new folder for new data.
+        All inputs are validated before anything is written. Finished artifacts are kept unless
+        they are wanted ``afresh``, so a run that was stopped only needs to be started again.
         """
         if unknown := set(names) - set(ARTIFACT_NAMES):
             raise ValueError(f"unknown artifacts: {sorted(unknown)}")
-        missing = [name for name in names if not self.has(name)]
+        due = {name for name in ARTIFACT_NAMES if afresh or not self.has(name)}
         chains = [
-            [recipe for recipe in _needed_part(chain, missing) if not self.has(recipe.name)]
+            [recipe for recipe in _needed_part(chain, due & set(names)) if recipe.name in due]
             for chain in _CHAINS
         ]
         tables = {table for chain in chains for recipe in chain for table in recipe.tables}

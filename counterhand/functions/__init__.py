@@ -1 +1,5 @@
-"""Column expressions. They work within one row and never shuffle."""
+"""Column expressions. They work within one row and never shuffle.
+
+Long expressions over arrays are written in SQL, which is shorter and is built in one call to the
+JVM. A parameter typed ``str`` is a column name or SQL expression, and ``*_sql`` returns one.
+"""

@@ -27,6 +27,11 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """``let`` for SQL: ``body`` refers to the value by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def last_elements(array: ColumnOrName, count: Column) -> Column:
     """The last ``count`` elements, or all of them if there are fewer."""
     return F.reverse(F.slice(F.reverse(array), 1, count))

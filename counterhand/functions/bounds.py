@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, as_column, let, record
+from counterhand.functions.arrays import let_sql, record
 from counterhand.functions.quantities import AMOUNT, ATTRIBUTES
 
 OPS = ("above", "below", "around", "equal", "range")
@@ -33,33 +33,28 @@ def bound(op: Column, first: Column, second: Column) -> Column:
     return record(op=op, lo=F.least(first, second), hi=F.greatest(first, second))
 
 
-def first_per_attribute(entries: ColumnOrName) -> Column:
+def first_per_attribute(entries: str) -> Column:
     """Bounds from an array of ``(attr, bound)``, taking the first entry of each attribute."""
-
-    def first_of(found: Column, attr: str) -> Column:
-        return F.get(found.bound, (F.array_position(found.attr, attr) - 1).cast("int"))
-
-    return let(entries, lambda found: per_attribute(lambda attr: first_of(found, attr)))
+    fields = ", ".join(
+        f"get(found, int(array_position(found.attr, '{attr}')) - 1).bound AS {attr}"
+        for attr in ATTRIBUTES
+    )
+    return F.expr(let_sql("found", entries, f"struct({fields})"))
 
 
-def valid_bounds(limits: ColumnOrName) -> Column:
+def valid_bounds(limits: str) -> Column:
     """Bounds from a front end's ``(attr, op, amount, amount2)`` list, ignoring invalid entries."""
-
-    def is_valid(limit: Column) -> Column:
-        complete = (limit.op != "range") | F.isnotnull(limit.amount2)
-        return limit.op.isin(*OPS) & F.isnotnull(limit.amount) & complete
-
-    def entry(limit: Column) -> Column:
-        second = F.when(limit.op == "range", limit.amount2)
-        return record(attr=limit.attr, bound=bound(limit.op, limit.amount, second))
-
-    return first_per_attribute(F.transform(F.filter(limits, is_valid), entry))
+    second = "IF(b.op = 'range', b.amount2, b.amount)"
+    is_valid = f"b.op IN {OPS} AND b.amount IS NOT NULL AND {second} IS NOT NULL"
+    limit = f"struct(b.op, least(b.amount, {second}) AS lo, greatest(b.amount, {second}) AS hi)"
+    return first_per_attribute(
+        f"transform(filter({limits}, b -> {is_valid}), b -> struct(b.attr, {limit} AS bound))"
+    )
 
 
-def bounded_attributes(bounds: ColumnOrName) -> Column:
-    """The names of the attributes that have a bound."""
-    limits = as_column(bounds)
-    return F.array_compact(F.array(*(F.when(F.isnotnull(limits[a]), a) for a in ATTRIBUTES)))
+def count_bounds(bounds: str) -> Column:
+    """The number of attributes that have a bound."""
+    return F.expr(" + ".join(f"int({bounds}.{attr} IS NOT NULL)" for attr in ATTRIBUTES))
 
 
 def meets(value: str, limit: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, as_column, let
+from counterhand.functions.arrays import ColumnOrName, as_column, let_sql
 from counterhand.functions.text import has_text, phrase, trimmed
 
 SLOTS = "array<struct<label: string, value: string>>"
@@ -44,17 +44,12 @@ def without_labels(slots: ColumnOrName, *labels: str) -> Column:
     return F.filter(slots, lambda entry: ~entry.label.isin(*labels))
 
 
-def one_per_label(slots: ColumnOrName, position: int = 0) -> Column:
-    """Each label with its value at ``position``, or with its first value if it has too few."""
-
-    def pick(entries: Column) -> Column:
-        def chosen(label: Column) -> Column:
-            values = values_of(entries, label)
-            return slot(label, F.coalesce(F.get(values, position), F.get(values, 0)))
-
-        return F.transform(F.array_distinct(entries.label), chosen)
-
-    return let(slots, pick)
+def one_per_label(slots: str, position: int = 0) -> Column:
+    """Each label's entry at ``position``, or its first entry if it has too few."""
+    own = "filter(entries, entry -> entry.label = name)"
+    chosen = f"coalesce(get({own}, {position}), get({own}, 0))"
+    picked = f"transform(array_distinct(entries.label), name -> {chosen})"
+    return F.expr(let_sql("entries", slots, picked))
 
 
 def as_map(slots: ColumnOrName) -> Column:
@@ -88,6 +83,6 @@ def search_term(entry: Column) -> Column:
     return F.concat_ws(" ", phrase(entry.value), F.when(entry.label == MEMORY_LABEL, MEMORY_MARK))
 
 
-def search_terms(slots: ColumnOrName, position: int = 0) -> Column:
+def search_terms(slots: str, position: int = 0) -> Column:
     """The terms of a search: one for each label, from its value at ``position``."""
     return F.transform(one_per_label(slots, position), search_term)

@@ -1,91 +1,63 @@
 """Labelled spans of one text: arrays of structs that begin ``(start_char, end_char, label)``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, let, record
+from counterhand.functions.arrays import ColumnOrName, let_sql
 
 SPANS = "array<struct<start_char: int, end_char: int, label: string>>"
 MENTION_COLUMNS = ("label", "start_char", "end_char", "value")
 OUTSIDE = "O"
 
-Precedence = Callable[[Column], Column]
-
-
-def _best_first(spans: ColumnOrName, precedence: Precedence | None) -> Column:
-    def sortable(span: Column) -> Column:
-        first = [precedence(span)] if precedence else []
-        start = span.start_char
-        return F.struct(*first, start - span.end_char, start, span.label, span.alias("span"))
-
-    return F.sort_array(F.transform(spans, sortable))["span"]
-
-
-def _outranked(ranked: Column) -> Column:
-    """The positions of the spans that share a character with a span before them in the array.
-
-    Every span claims each of its characters as ``character * n + position``. Once the claims are
-    sorted, all but the first claim on a character have lost, and no two spans were compared.
-    """
-    n = F.size(ranked).cast("long")
-
-    def claims_of(span: Column, position: Column) -> Column:
-        return F.sequence(span.start_char * n + position, span.end_char * n - 1, n)
-
-    def lost(claims: Column) -> Column:
-        return F.filter(claims, lambda claim, at: F.get(claims, at - 1) >= claim - F.pmod(claim, n))
-
-    losing = let(F.sort_array(F.flatten(F.transform(ranked, claims_of))), lost)
-    return F.array_distinct(F.transform(losing, lambda claim: F.pmod(claim, n))).cast("array<int>")
-
-
-def split_overlapping(spans: ColumnOrName, precedence: Precedence | None = None) -> Column:
+# Each of the ``ranked`` spans, best first, claims its characters as ``character * n + rank``. Once
+# the claims are sorted, all but the first on a character have lost, and no two spans were compared.
+_N = "bigint(size(ranked))"
+_CLAIMS = f"""
+    sort_array(flatten(transform(ranked, (span, rank) ->
+        sequence(span.start_char * {_N} + rank, span.end_char * {_N} - 1, {_N}))))
+"""
+_LOSING_RANKS = f"""
+    array_distinct(transform(
+        filter(claims, (claim, i) -> claim DIV {_N} = get(claims, i - 1) DIV {_N}),
+        claim -> int(claim % {_N})))
+"""
+_KEPT_AND_DROPPED = """
+    struct(
+        sort_array(transform(array_except(sequence(0, size(ranked) - 1), losers),
+                             rank -> ranked[rank])) AS kept,
+        sort_array(transform(losers, rank -> ranked[rank])) AS dropped)
+"""
+_OVERLAPPING = "filter(sorted, (span, i) -> span.start_char < get(sorted, i - 1).end_char)"
+
+
+def split_overlapping(spans: str, precedence: str = "0") -> Column:
     """Split spans into a struct of those ``kept`` and those ``dropped``, each sorted.
 
     A span is dropped if it shares a character with a better one, even one that is dropped too.
-    Better means a lower ``precedence``, then longer, then earlier, then the smaller label.
+    Better means a lower ``precedence``, which is an expression of ``span``, then longer, then
+    earlier, then the smaller label.
     """
-
-    def split(ranked: Column, losers: Column) -> Column:
-        def pick(positions: Column) -> Column:
-            return F.sort_array(F.transform(positions, lambda at: F.get(ranked, at)))
-
-        winners = F.array_except(F.transform(ranked, lambda _, at: at), losers)
-        return record(kept=pick(winners), dropped=pick(losers))
-
-    def settle(in_order: Column) -> Column:
-        def overlaps_previous(span: Column, at: Column) -> Column:
-            return span.start_char < F.get(in_order, at - 1).end_char
-
-        contest = let(
-            _best_first(in_order, precedence),
-            lambda ranked: let(_outranked(ranked), lambda losers: split(ranked, losers)),
-        )
-        all_kept = record(kept=in_order, dropped=F.slice(in_order, 1, 0))
-        any_overlap = F.size(F.filter(in_order, overlaps_previous)) > 0
-        return F.when(any_overlap, contest).otherwise(all_kept)
-
-    return let(F.sort_array(spans), settle)
+    best_first = f"""
+        sort_array(transform(sorted, span ->
+            struct({precedence}, span.start_char - span.end_char, span AS span))).span
+    """
+    losers = let_sql("claims", _CLAIMS, _LOSING_RANKS)
+    contest = let_sql("ranked", best_first, let_sql("losers", losers, _KEPT_AND_DROPPED))
+    all_kept = "struct(sorted AS kept, slice(sorted, 1, 0) AS dropped)"
+    settled = f"IF(size({_OVERLAPPING}) > 0, {contest}, {all_kept})"
+    return F.expr(let_sql("sorted", f"sort_array({spans})", settled))
 
 
-def token_tags(token_starts: ColumnOrName, spans: ColumnOrName) -> Column:
+def token_tags(token_starts: str, spans: str) -> Column:
     """One ``B-label``, ``I-label`` or ``O`` tag per token, for disjoint spans in start order."""
-    outside = F.lit(OUTSIDE)
-
-    def character_tags(span: Column, at: Column) -> Column:
-        gap = span.start_char - F.coalesce(F.get(spans, at - 1).end_char, F.lit(0))
-        return F.concat(
-            F.array_repeat(outside, gap),
-            F.array(F.concat(F.lit("B-"), span.label)),
-            F.array_repeat(F.concat(F.lit("I-"), span.label), span.end_char - span.start_char - 1),
-        )
-
-    return let(
-        F.flatten(F.transform(spans, character_tags)),
-        lambda tags: F.transform(token_starts, lambda at: F.coalesce(F.get(tags, at), outside)),
-    )
+    character_tags = f"""
+        flatten(transform({spans}, (span, i) -> concat(
+            array_repeat('{OUTSIDE}', span.start_char - coalesce(get({spans}, i - 1).end_char, 0)),
+            array('B-' || span.label),
+            array_repeat('I-' || span.label, span.end_char - span.start_char - 1))))
+    """
+    looked_up = f"transform({token_starts}, start -> coalesce(get(tags, start), '{OUTSIDE}'))"
+    return F.expr(let_sql("tags", character_tags, looked_up))
 
 
 def alignment(span: Column, text: ColumnOrName, text_tokens: Column) -> Column:

@@ -8,7 +8,7 @@ Everything here takes time linear in the length of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import ColumnOrName, let, record
+from counterhand.functions.arrays import ColumnOrName, let_sql
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -21,6 +21,7 @@ LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 NUMBER = r"[0-9]++(?:[.,][0-9]++)*+"
 TOKEN = rf"(?:\p{{L}}{LETTER_OR_NUMBER}*+|{NUMBER}|\P{{IsWhite_Space}})"
 
+_PIECE = rf"\G{SPACES}{TOKEN}"
 _FEW_PIECES = 24
 
 
@@ -67,7 +68,7 @@ def padded(wording: ColumnOrName) -> Column:
 
 def token_pieces(text: ColumnOrName) -> Column:
     """The text cut after every token, so each piece is a token and the white space before it."""
-    return find_all(text, rf"\G{SPACES}{TOKEN}")
+    return find_all(text, _PIECE)
 
 
 def piece_text(piece: ColumnOrName) -> Column:
@@ -75,28 +76,29 @@ def piece_text(piece: ColumnOrName) -> Column:
     return F.ltrim(piece, F.lit(WHITE_SPACE))
 
 
-def piece_ends(pieces: ColumnOrName) -> Column:
+def piece_ends_sql(pieces: str) -> str:
     """The offset at which each of a text's consecutive, non-empty pieces ends.
 
     Spark has no running sum over an array, and growing one by appending is quadratic. For many
     pieces, counting down through each and noting where the count reaches one takes a single pass.
     """
-
-    def append_end(ends: Column, piece: Column) -> Column:
-        return F.array_append(ends, F.element_at(ends, -1) + F.length(piece))
-
-    one, n = F.lit(1), F.size(pieces)
-    appended = F.slice(F.aggregate(pieces, F.lit([0]), append_end), 2, n)
-    countdown = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.length(piece), one)))
-    counted = F.array_compact(F.transform(countdown, lambda left, at: F.when(left == 1, at + 1)))
-    return F.when(n <= _FEW_PIECES, appended).otherwise(counted)
+    appended = f"""
+        slice(aggregate({pieces}, array(0),
+                        (ends, piece) -> array_append(ends, element_at(ends, -1) + length(piece))),
+              2, size({pieces}))
+    """
+    counted = f"""
+        array_compact(transform(flatten(transform({pieces}, piece -> sequence(length(piece), 1))),
+                                (remaining, i) -> IF(remaining = 1, i + 1, NULL)))
+    """
+    return f"IF(size({pieces}) <= {_FEW_PIECES}, {appended}, {counted})"
 
 
-def token_spans(text: ColumnOrName) -> Column:
+def token_spans(text: str) -> Column:
     """The tokens as ``(token, start_char, end_char)`` structs."""
-
-    def span(piece: Column, end: Column) -> Column:
-        token = piece_text(piece)
-        return record(token=token, start_char=end - F.length(token), end_char=end)
-
-    return let(token_pieces(text), lambda pieces: F.zip_with(pieces, piece_ends(pieces), span))
+    token = f"trim(LEADING '{WHITE_SPACE}' FROM piece)"
+    spans = f"""
+        zip_with(pieces, {piece_ends_sql("pieces")}, (piece, stop) ->
+            struct({token} AS token, stop - length({token}) AS start_char, stop AS end_char))
+    """
+    return F.expr(let_sql("pieces", f"regexp_extract_all({text}, r'{_PIECE}', 0)", spans))

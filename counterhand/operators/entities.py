@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots
-from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.spans import MENTION_COLUMNS, split_overlapping
 from counterhand.operators.gazetteer import find_phrases, is_rule_word, is_vocabulary
 from counterhand.operators.quantities import read_quantities
 
 RULE = "rule"
 
+_SPAN_FIELDS = ("start_char", "end_char", "label", "value")
+
 
 def rule_entities(
     texts: DataFrame, keys: Sequence[str], dictionary: DataFrame, comparator_phrases: DataFrame
@@ -32,12 +33,13 @@ def rule_entities(
     return find_phrases(texts, keys, dictionary.where(is_rule_word())).unionByName(marked)
 
 
-def _from_source(spans: ColumnOrName, source: str) -> Column:
-    return F.transform(spans, lambda span: span.withField("source", F.lit(source)))
+def _from_source_sql(spans: str, source: str) -> str:
+    fields = ", ".join(f"span.{name}" for name in _SPAN_FIELDS)
+    return f"transform({spans}, span -> struct({fields}, '{source}' AS source))"
 
 
-def _settled(mentions: ColumnOrName) -> Column:
-    return split_overlapping(mentions, precedence=lambda span: span.source != RULE)
+def _settled() -> Column:
+    return split_overlapping("mentions", precedence=f"span.source != '{RULE}'")
 
 
 def _findings(
@@ -50,10 +52,10 @@ def _findings(
     source = F.when(is_vocabulary(), "phrase").otherwise(RULE).alias("source")
     entries = dictionary.where(is_vocabulary() | is_rule_word())
     looked_up = find_phrases(texts, keys, entries).select(
-        *keys, F.array(F.struct("start_char", "end_char", "label", "value", source)).alias("spans")
+        *keys, F.array(F.struct(*_SPAN_FIELDS, source)).alias("spans")
     )
     quantities = read_quantities(texts, keys, comparator_phrases)
-    found = quantities.withColumn("spans", _from_source("spans", RULE)).unionByName(
+    found = quantities.withColumn("spans", F.expr(_from_source_sql("spans", RULE))).unionByName(
         looked_up, allowMissingColumns=True
     )
     collected = ["flatten(collect_list(spans)) AS mentions"]
@@ -65,10 +67,10 @@ def _findings(
 
 def _conclude(findings: DataFrame) -> DataFrame:
     """Turn mentions into ``slots``, and any constraints into ``bounds`` and ``comparators``."""
-    kept = _settled("mentions").kept
+    kept = _settled().kept
     results = {"slots": F.transform(kept, lambda span: slots.slot(span.label, F.lower(span.value)))}
     if "constraints" in findings.columns:
-        readable = F.expr("filter(constraints, c -> c.bound.lo IS NOT NULL)")
+        readable = "filter(constraints, c -> c.bound.lo IS NOT NULL)"
         names = F.expr("sort_array(transform(constraints, c -> concat(c.attr, '_', c.bound.op)))")
         results |= {
             "bounds": bounds.first_per_attribute(readable),
@@ -85,7 +87,7 @@ def all_mentions(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -
     """
     return (
         _findings(texts, keys, dictionary)
-        .select(*keys, _settled("mentions").alias("settled"))
+        .select(*keys, _settled().alias("settled"))
         .selectExpr(*keys, marked)
         .select(*keys, "span.source", *(f"span.{name}" for name in MENTION_COLUMNS), "kept")
     )
@@ -117,5 +119,6 @@ def read_with_tags(
     Every text is kept, with its other columns.
     """
     ruled = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
-    mentions = F.concat(_from_source(tagged, "tagger"), F.coalesce("mentions", F.array()))
-    return _conclude(texts.join(ruled, list(keys), "left").withColumn("mentions", mentions))
+    joined = texts.join(ruled, list(keys), "left").withColumn("tagged", tagged)
+    mentions = f"concat({_from_source_sql('tagged', 'tagger')}, coalesce(mentions, array()))"
+    return _conclude(joined.selectExpr("* EXCEPT (tagged, mentions)", f"{mentions} AS mentions"))

@@ -54,7 +54,7 @@ def find_phrases(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -
     tokenised = texts.select(*keys, text.token_pieces("text").alias("pieces")).withColumns(
         {
             "words": F.transform("pieces", lambda piece: F.lower(text.piece_text(piece))),
-            "ends": text.piece_ends("pieces"),
+            "ends": F.expr(text.piece_ends_sql("pieces")),
         }
     )
     runs = (

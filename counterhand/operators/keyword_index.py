@@ -19,11 +19,13 @@ _TOKEN_BUCKETS = 1 << 18
 _BUCKET = f"pmod(hash(token), {_TOKEN_BUCKETS}) AS bucket"
 
 
+def _per_token(rows: DataFrame, words: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array_distinct(split({words}, ' '))) AS token")
+
+
 def _postings(listings: DataFrame) -> DataFrame:
     """One row per listing and distinct token. Every listing has the empty token."""
-    return listings.selectExpr(
-        "*", "explode(array_distinct(split(concat(title_words, spec_words), ' '))) AS token"
-    )
+    return _per_token(listings, "concat(title_words, spec_words)")
 
 
 class _Prepared(NamedTuple):
@@ -80,7 +82,7 @@ class KeywordIndex:
         token_counts = self._prepared.result().token_counts
         others = [name for name in keyword_sets.columns if name != "keywords_id"]
         return checkpoint(
-            keyword_sets.selectExpr("*", "explode(split(array_join(terms, ' '), ' ')) AS token")
+            _per_token(keyword_sets, "array_join(terms, ' ')")
             .join(token_counts, "token", "left")
             .groupBy("keywords_id")
             .agg(F.min(F.struct("n_listings", "token", *others)).alias("rarest"))

@@ -96,10 +96,11 @@ def hand_marked_records(annotations: DataFrame) -> DataFrame:
             lambda span: spans.alignment(span, "text", tokens) == "aligned",
         ),
     )
-    kept = spans.split_overlapping(F.array_distinct(aligned)).kept
+    kept = spans.split_overlapping("array_distinct(aligned)").kept
     return (
         annotations.where(text.has_text("text"))
         .withColumn("text", F.lower("text"))
+        .withColumn("aligned", aligned)
         .select("text", "annotation_id", "annotated_at", kept.alias("spans"))
     )
 

@@ -143,15 +143,14 @@ def read_quantities(
     with every phrase by the cosine of their sets of words; the best phrase gives the op, which is
     ``equal`` if none reaches ``min_score``. Both amounts are null if one is unreadable.
     """
-
-    def span(value: Column, end: Column) -> Column:
-        return record(start_char=end - F.length(value), end_char=end, label="attr", value=value)
-
     mentioned = _mentioned_attributes(texts, keys)
     if comparator_phrases is not None:
         mentioned = _with_constraint(mentioned, comparator_phrases, min_score)
-    spans = F.zip_with("mentions", text.piece_ends("pieces"), span)
-    return mentioned.withColumn("spans", spans).drop("mentions", "pieces")
+    spans = f"""
+        zip_with(mentions, {text.piece_ends_sql("pieces")}, (value, stop) -> struct(
+            stop - length(value) AS start_char, stop AS end_char, attr AS label, value AS value))
+    """
+    return mentioned.selectExpr("* EXCEPT (mentions, pieces)", f"{spans} AS spans")
 
 
 def find_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

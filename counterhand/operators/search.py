@@ -24,8 +24,7 @@ MAX_PAIRS_WITHOUT_BANDS = 20_000_000
 
 def has_criteria() -> Column:
     """Whether a request has a term or a bound."""
-    bounded = (f"bounds.{attr} IS NOT NULL" for attr in ATTRIBUTES)
-    return F.expr(" OR ".join(["size(terms) > 0", *bounded]))
+    return F.size("terms") + bounds.count_bounds("bounds") > 0
 
 
 def find_matches(requests: DataFrame, keys: Sequence[str], index: KeywordIndex) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterhand.functions import vectors
+from counterhand.artifacts import Artifacts
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.operators import faq
@@ -32,9 +32,7 @@ def faq_index_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     Entries without a usable embedding are quarantined.
     """
     folder = output_dir or storage.work_folder(spark, "faq-index")
-    entries = read_table(spark, data_dir, "faq")
-    storage.write_table(entries.where(~vectors.is_usable("embedding")), f"{folder}/quarantine/faq")
-    return storage.store(faq.index_by_embedding(entries), f"{folder}/faq_index")
+    return Artifacts(spark, folder).build(data_dir, ["faq_index"], afresh=True).table("faq_index")
 
 
 def cosine_scores(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -67,10 +65,9 @@ def faq_answer_from_text(
     """Answer each question from its words alone, against a help sheet that is encoded once."""
     folder = output_dir or storage.work_folder(spark, "faq-text")
     encoder = encoder or hashed_encoder()
-    entries = faq.index_by_wording(read_table(spark, data_dir, "faq"), encoder)
-    stored = storage.store(entries, f"{folder}/faq_text_index/{encoder.name}")
+    built = Artifacts(spark, folder, encoder).build(data_dir, ["faq_text_index"], afresh=True)
+    help_sheet = HelpSheet.open(built.table("faq_text_index"), encoder.width)
     questions = read_table(spark, data_dir, "help_questions")
-    help_sheet = HelpSheet.open(stored, encoder.width)
     return help_sheet.answer(questions, QUESTION, encoder.encode("text")).select(*ANSWER_COLUMNS)
 
 

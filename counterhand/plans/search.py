@@ -80,7 +80,7 @@ def message_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.where(search.has_criteria()).select(
         *keys,
         F.size("terms").alias("n_terms"),
-        F.size(bounds.bounded_attributes("bounds")).alias("n_bounds"),
+        bounds.count_bounds("bounds").alias("n_bounds"),
         "n_matches",
         "cheapest_id",
         "price_amount",

@@ -6,6 +6,7 @@ from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from counterhand.functions.quantities import AMOUNT
@@ -79,8 +80,11 @@ def read_table(
     rows = read_deliveries(spark, data_dir, name)
     if only is not None:
         rows = rows.where(only)
-    if name not in _LOOKUP_TABLES:
-        rows = _spread_if_small(rows, _path(data_dir, name))
+    if name in _LOOKUP_TABLES:
+        return rows
+    # Ids are never null. Saying so keeps joins from adding that filter to some branches of a plan
+    # only, after which the branches could no longer share one scan and shuffle.
+    rows = _spread_if_small(rows.where(F.isnotnull(rows.columns[0])), _path(data_dir, name))
     return rows.dropDuplicates([DELIVERY_IDS[name]]) if name in DELIVERY_IDS else rows
 
 
