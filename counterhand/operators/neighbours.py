@@ -20,6 +20,7 @@ from counterhand.functions import vectors
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.cells import Cells
 from counterhand.operators.skew import first_per_group
+from counterhand.session import small_table
 from counterhand.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -192,7 +193,7 @@ class PartitionedIndex:
             for cell, n_queries in visits.groupBy("cell").count().collect()
         ]
         schema = "cell int, n_query_blocks int, n_point_blocks int"
-        return F.broadcast(visits.sparkSession.createDataFrame(counts, schema))
+        return F.broadcast(small_table(visits.sparkSession, counts, schema))
 
 
 VectorIndex = BroadcastIndex | PartitionedIndex
@@ -200,8 +201,10 @@ VectorIndex = BroadcastIndex | PartitionedIndex
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the ``k`` with the smallest ids can ever be neighbours."""
-    id_first = points.selectExpr("point_id", "* EXCEPT (point_id)")
-    return checkpoint(first_per_group(id_first, ["vector"], ["point_id"], k))
+    # Sorting by a 128-bit digest is many times faster than by the vectors themselves.
+    digest = {"digest_1": F.xxhash64("vector"), "digest_2": F.xxhash64(F.lit(2), "vector")}
+    firsts = first_per_group(points.withColumns(digest), list(digest), ["point_id"], k)
+    return checkpoint(firsts.drop(*digest).selectExpr("point_id", "* EXCEPT (point_id)"))
 
 
 def exact_index(

@@ -11,6 +11,7 @@ from counterhand.models import layout
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.models.projection import EPOCHS, STEPS_PER_EPOCH, Projection, fit_projection
 from counterhand.operators import examples, skew, triplets
+from counterhand.session import small_table
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def _train(spark: SparkSession, data_dir: str, folder: str, epochs: int, seed: i
     state = fit_projection(train, f"{folder}/checkpoints", epochs=epochs, seed=seed)
     state.projection.save(spark, f"{folder}/projection")
     schema = "epoch int, run int, n_examples long, loss double"
-    return storage.store(spark.createDataFrame(state.history, schema), f"{folder}/reports/history")
+    return storage.store(small_table(spark, state.history, schema), f"{folder}/reports/history")
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:

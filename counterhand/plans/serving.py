@@ -13,7 +13,7 @@ from counterhand.assistant import Assistant, Reader, replay_conversations
 from counterhand.functions.slots import format_slots
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.plans.ingest import decode_requests
-from counterhand.session import side_by_side
+from counterhand.session import side_by_side, small_table
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def assistant_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     built = Artifacts(spark, folder).build(data_dir, CORE_ARTIFACTS)
     sizes = {table: built.table(table).count() for table in set(CORE_ARTIFACTS.values())}
     rows = [(artifact, sizes[table]) for artifact, table in CORE_ARTIFACTS.items()]
-    return spark.createDataFrame(rows, "artifact string, n_rows long")
+    return small_table(spark, rows, "artifact string, n_rows long")
 
 
 def understand(

@@ -1,11 +1,13 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""The Spark session: recommended settings, small tables, and jobs that run side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +29,13 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow, it needs no Python workers to be read."""
+    names = StructType.fromDDL(schema).names
+    columns = list(zip(*rows)) or [()] * len(names)
+    return spark.createDataFrame(pa.table(dict(zip(names, map(list, columns)))), schema)
+
+
 def in_background(spark: SparkSession, job: Callable[[], Any]) -> Future:
     """Start a job on its own thread, so that the caller can submit others meanwhile."""
     pool = ThreadPoolExecutor(1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.functions.text import find_all
-from counterhand.session import side_by_side
+from counterhand.session import side_by_side, small_table
 from counterhand.sources.storage import checkpoint, write_table
 
 
@@ -91,7 +91,8 @@ def load_uploads(uploads: DataFrame, kind: str, folder: str) -> DataFrame:
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Check uploads where they lie: ``(file_id, kind, n_good, n_bad, bad_records)`` per file."""
-    layouts = uploads.sparkSession.createDataFrame(
+    layouts = small_table(
+        uploads.sparkSession,
         [(kind, len(layout.fields), int(layout.header)) for kind, layout in LAYOUTS.items()],
         "kind string, n_fields int, n_headers int",
     )

@@ -5,6 +5,7 @@ Everything goes through Hadoop's file systems, so a path may name any store the
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +78,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each file at or under a path, listing no further than the caller reads."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getLen()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     file_system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from counterhand.functions.quantities import AMOUNT
 from counterhand.functions.slots import SLOTS
 from counterhand.functions.spans import SPANS
 from counterhand.session import side_by_side
-from counterhand.sources.storage import size_in_bytes
+from counterhand.sources.storage import file_sizes
 
 _SESSION_COLUMNS = "session_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -48,7 +48,8 @@ SCHEMAS = {
 DELIVERY_IDS = {"messages": "message_id", "guided_turns": "turn_id", "web_requests": "request_id"}
 
 _LOOKUP_TABLES = ("gazetteer", "comparator_phrases", "faq")
-_SMALL_FILE_BYTES = 128 << 20
+_FEW_FILES = 4
+_SMALL_TABLE_BYTES = 128 << 20
 _BYTES_PER_TASK = 128 << 10
 
 
@@ -62,11 +63,11 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share out a small table that is one file, which one task would otherwise work on alone."""
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) > 1 or (size := size_in_bytes(spark, path)) > _SMALL_FILE_BYTES:
+    """Share out a table of a few small files, which would otherwise leave most cores idle."""
+    sizes = list(islice(file_sizes(rows.sparkSession, path), _FEW_FILES + 1))
+    if len(sizes) > _FEW_FILES or sum(sizes) > _SMALL_TABLE_BYTES:
         return rows
-    tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = min(sum(sizes) // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 
