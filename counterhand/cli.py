@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterhand import plans
+from counterhand import importing, plans
 from counterhand.artifacts import ARTIFACT_NAMES, Artifacts
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.models.onnx_encoder import onnx_encoder
@@ -63,6 +63,10 @@ def _run_job(options: argparse.Namespace) -> None:
     write_table(result, f"{options.output}/result")
 
 
+def _import(options: argparse.Namespace) -> None:
+    importing.import_files(get_session(), options.csv, options.kind, options.data)
+
+
 def _build(options: argparse.Namespace) -> None:
     _artifacts(options, options.artifacts).build(options.data, ARTIFACT_NAMES)
 
@@ -81,6 +85,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe the batch jobs").set_defaults(action=_list_jobs)
 
+    load = commands.add_parser("import", help="make an input table out of CSV files")
+    load.add_argument("kind", choices=importing.TABLES)
+    load.add_argument("--csv", required=True, help="file or folder to read")
+    load.add_argument("--data", required=True, help="folder of input tables to write to")
+    load.set_defaults(action=_import)
+
     def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose)
         options.add_argument("--encoder", help="folder with model.onnx and tokenizer.json")

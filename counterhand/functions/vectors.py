@@ -1,6 +1,7 @@
 """Vectors as array columns, and their passage between Arrow and NumPy inside tasks."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,13 @@ def to_unit_vectors(matrix: np.ndarray, present: np.ndarray, dtype: type = np.fl
     return to_vectors((matrix[usable] / lengths[usable, None]).astype(dtype), filled)
 
 
+def in_portions(lists: pa.Array) -> list[pa.Array]:
+    """Cut a batch of lists into runs with a bounded number of values, as some lists are long."""
+    filled = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    cuts = [0, *np.flatnonzero(np.diff(filled // _BLOCK_VALUES)) + 1, len(lists)]
+    return [lists[start:stop] for start, stop in pairwise(cuts)]
+
+
 def not_null(values: pa.Array) -> np.ndarray:
     """A mask of the values that are not null."""
     return values.is_valid().to_numpy(zero_copy_only=False)

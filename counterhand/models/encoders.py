@@ -61,8 +61,11 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         totals = np.bincount(places, weights[word_of], minlength=len(texts) * width)
         return vectors.to_unit_vectors(totals.reshape(-1, width), present, np.float32)
 
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([encode_words(portion) for portion in vectors.in_portions(texts)])
+
     def encode(column: ColumnOrName) -> Column:
-        return F.arrow_udf(encode_words, "array<float>")(text.tokens(column))
+        return F.arrow_udf(encode_batch, "array<float>")(text.tokens(column))
 
     return Encoder(f"hashed-{width}", width, encode)
 

@@ -1,6 +1,6 @@
 """The entity tagger: a linear model that tags each word from the words around it.
 
-Features are hashed into a fixed number of slots, so the model does not grow with the corpus.
+Features are hashed into a bounded number of slots, however large the vocabulary is.
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every task improves the
 shared weights on its own texts, and Spark averages the changes weight by weight.
 """
@@ -29,9 +29,9 @@ from counterhand.sources.storage import checkpoint
 
 PASSES = 20
 DROPOUT = 0.2
-FEATURE_BITS = 19
 
-_MAX_WEIGHT_BITS = 25
+# The number of slots follows the corpus, from 2**18 up to 2**25 weights in all.
+_MIN_SLOT_BITS, _MAX_WEIGHT_BITS = 18, 25
 _PASSES_BETWEEN_MIXES = 5
 _TEXTS_PER_TASK = 10_000
 _MAX_TASKS = 4_096
@@ -156,17 +156,12 @@ class Tagger:
         return weights
 
     @classmethod
-    def fit(
-        cls,
-        annotated: DataFrame,
-        passes: int = PASSES,
-        bits: int = FEATURE_BITS,
-        seed: int = DEFAULT_SEED,
-    ) -> "Tagger":
+    def fit(cls, annotated: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED) -> "Tagger":
         """Learn the labels that occur in rows of lower-cased ``text`` and disjoint ``spans``."""
         spans = count_labels(annotated.selectExpr("explode(spans.label) AS label"), "label")
         training = Training(annotated.count(), sum(spans.values()), [])
-        bits = min(bits, _MAX_WEIGHT_BITS - (2 * len(spans)).bit_length())
+        wanted_bits = max(_MIN_SLOT_BITS, (4 * training.n_texts).bit_length())
+        bits = min(wanted_bits, _MAX_WEIGHT_BITS - (2 * len(spans)).bit_length())
         tagger = cls(list(spans), bits, np.empty(0, np.int64), np.empty(0, np.float32), training)
         if not spans:
             return tagger
@@ -210,7 +205,8 @@ class Tagger:
         random, losses, n_words = np.random.default_rng(seed), np.zeros(passes), 0
         for batch in batches:
             gold = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
-            slots = _features(batch["tokens"], self.bits)
+            portions = vectors.in_portions(batch["tokens"])
+            slots = np.concatenate([_features(portion, self.bits) for portion in portions])
             n_words += len(gold)
             for number in range(passes):
                 for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
@@ -231,7 +227,9 @@ class Tagger:
 
         @F.arrow_udf("array<struct<start_char: int, end_char: int, label: string, value: string>>")
         def tagged(pieces: pa.Array) -> pa.Array:
-            return self._tag_batch(pieces)
+            weights = self._matrix()
+            portions = vectors.in_portions(pieces)
+            return pa.concat_arrays([self._tag(weights, portion) for portion in portions])
 
         return tagged(text.token_pieces(column))
 
@@ -239,8 +237,7 @@ class Tagger:
         """One row per entity in ``text``, with the ``keys`` of its text."""
         return texts.select(*keys, F.inline(self.spans("text"))).select(*keys, *MENTION_COLUMNS)
 
-    def _tag_batch(self, texts: pa.Array) -> pa.Array:
-        weights = self._matrix()
+    def _tag(self, weights: np.ndarray, texts: pa.Array) -> pa.Array:
         scores = sum(weights.take(slots, axis=0) for slots in _features(texts, self.bits).T)
         # The corpus has no text without an entity, so small talk is new to the tagger. An entity
         # tag must therefore beat the outside tag by the full margin that training aims for.

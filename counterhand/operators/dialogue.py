@@ -167,15 +167,17 @@ def carried_slots(turns: DataFrame) -> DataFrame:
     )
 
 
+def product_type() -> Column:
+    """What to call the product that a request's ``slots`` ask for."""
+    return F.coalesce(slots.plain(slots.first_value("slots", "product_type")), F.lit("product"))
+
+
 def missing_slots(requests: DataFrame) -> DataFrame:
     """One row per request and absent required ``slot``, with its ``priority`` and ``prompt``."""
-    product_type = F.coalesce(
-        slots.plain(slots.first_value("slots", "product_type")), F.lit("product")
-    )
     required = F.posexplode(F.lit(list(REQUIRED_SLOTS))).alias("position", "slot")
     prompt = F.format_string(SLOT_PROMPT, F.translate("slot", "_", " "), "product_type")
     return (
-        requests.select("turn_id", "slots", product_type.alias("product_type"))
+        requests.select("turn_id", "slots", product_type().alias("product_type"))
         .select("*", required)
         .where("NOT array_contains(slots.label, slot)")
         .select("turn_id", "slot", F.expr("position + 1 AS priority"), prompt.alias("prompt"))

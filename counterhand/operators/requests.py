@@ -48,11 +48,11 @@ def as_comparisons(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two searches per request: ``side`` 1 takes each slot's first value and side 2 its second.
 
     A slot with one value applies to both sides. Terms may match the title or the additional
-    specifications, and bounds play no part.
+    specifications, and bounds play no part. Without a model there is nothing to compare.
     """
-    sides = F.stack(
-        F.lit(2), F.lit(1), slots.search_terms("slots", 0), F.lit(2), slots.search_terms("slots", 1)
-    )
+    compared = f"IF(array_contains(slots.label, '{MODEL_LABEL}'), slots, array())"
+    first, second = (slots.search_terms(compared, position) for position in range(2))
+    sides = F.stack(F.lit(2), F.lit(1), first, F.lit(2), second)
     return requests.select(*keys, sides.alias("side", "terms")).withColumns(
         {"bounds": bounds.no_bounds(), "in_specs": F.lit(True)}
     )

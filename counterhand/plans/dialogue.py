@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from counterhand.functions.slots import format_slots
 from counterhand.operators import dialogue, requests
 from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.operators.replies import Router
 from counterhand.plans.catalog import typed_catalog
 from counterhand.sources.tables import read_table
 
@@ -49,6 +50,13 @@ def refined_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.with_cheapest_match(searches, ["turn_id"], index).drop("terms", "bounds")
 
 
+def dialogue_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the assistant says at every turn of every session, with the number of results."""
+    router = Router(typed_catalog(spark, data_dir))
+    answered = router.respond(dialogue.replay(_turns(spark, data_dir, "bounds")))
+    return answered.select("turn_id", "session_id", "turn_no", "action", "n_results", "reply")
+
+
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: searches started, questions asked, refinements finished and the final state."""
     return dialogue.session_outcomes(dialogue.replay(_turns(spark, data_dir)))

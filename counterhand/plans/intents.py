@@ -10,6 +10,7 @@ from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.svc import LinearClassifier
 from counterhand.operators import classification, examples
 from counterhand.operators.neighbours import approximate_index, exact_index
+from counterhand.plans.serving import prepared
 from counterhand.session import side_by_side
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
@@ -80,6 +81,16 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.report(_voted(spark, data_dir))
 
 
+def text_classifier_report(
+    spark: SparkSession, data_dir: str, artifacts: Artifacts | None = None
+) -> DataFrame:
+    """Precision, recall and F1 per intent on the test texts, for the classifier of raw text."""
+    built = prepared(spark, data_dir, artifacts, ["text_classifier"])
+    test = examples.encoded(read_table(spark, data_dir, "intent_examples"), "test", built.encoder)
+    prediction = built.classifier("text_classifier").predict("vector")
+    return classification.report(test.withColumn("prediction", prediction))
+
+
 def intent_model_train(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -124,8 +124,7 @@ def spec_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings on both sides of each comparison request that names a model."""
-    turns = _turns(spark, data_dir, "comparison_info").where(requests.names_a_model())
-    sides = requests.as_comparisons(turns, TURN)
+    sides = requests.as_comparisons(_turns(spark, data_dir, "comparison_info"), TURN)
     return search.find_matches(sides, [*TURN, "side"], _index(spark, data_dir)).selectExpr(
         *TURN, "side", "listing_id", "title", "additional_specs AS specs", "price_amount"
     )

@@ -51,15 +51,18 @@ def place_files(uploads: DataFrame, folder: str) -> None:
 
 
 def read_files(
-    spark: SparkSession, path: str, kind: str, max_fields: int = MAX_FIELDS, placed: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    max_fields: int = MAX_FIELDS,
+    placed: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder with the declared schema of its kind.
+    """Read a CSV file or folder with the schema that its layout declares.
 
     Empty fields are null, and ``bad_record`` holds the text of a record with the wrong number of
     fields. A record with more than ``max_fields`` stops the reader. Files that were ``placed``
     also give their ``file_id``.
     """
-    layout = LAYOUTS[kind]
     columns = [f"{name} string" for name in (*layout.fields, "bad_record")]
     records = spark.read.csv(
         path,
@@ -74,6 +77,12 @@ def read_files(
     return checkpoint(records)
 
 
+def set_bad_records_aside(records: DataFrame, quarantine: str) -> DataFrame:
+    """Store the bad records of ``read_files`` in a quarantine table, and return the good ones."""
+    write_table(records.where("bad_record IS NOT NULL"), quarantine)
+    return records.where("bad_record IS NULL").drop("bad_record")
+
+
 def load_uploads(uploads: DataFrame, kind: str, folder: str) -> DataFrame:
     """The good records of all uploads of one kind; bad ones go to ``folder/quarantine/<kind>``."""
     spark, path = uploads.sparkSession, f"{folder}/files/{kind}"
@@ -83,10 +92,9 @@ def load_uploads(uploads: DataFrame, kind: str, folder: str) -> DataFrame:
         lambda: place_files(chosen, path),
         chosen.selectExpr("coalesce(max(regexp_count(content, ',')), 0)").first,
     )
-    records = read_files(spark, path, kind, max(MAX_FIELDS, most_commas + 2), placed=True)
-    bad = records.where("bad_record IS NOT NULL").selectExpr("file_id", "bad_record AS record")
-    write_table(bad, f"{folder}/quarantine/{kind}")
-    return records.where("bad_record IS NULL").select("file_id", *LAYOUTS[kind].fields)
+    records = read_files(spark, path, LAYOUTS[kind], max(MAX_FIELDS, most_commas + 2), placed=True)
+    good = set_bad_records_aside(records, f"{folder}/quarantine/{kind}")
+    return good.select("file_id", *LAYOUTS[kind].fields)
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:

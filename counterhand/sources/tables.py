@@ -53,13 +53,14 @@ _SMALL_TABLE_BYTES = 128 << 20
 _BYTES_PER_TASK = 128 << 10
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is stored."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, with its declared schema and any repeated deliveries."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
@@ -85,13 +86,13 @@ def read_table(
         return rows
     # Ids are never null. Saying so keeps joins from adding that filter to some branches of a plan
     # only, after which the branches could no longer share one scan and shuffle.
-    rows = _spread_if_small(rows.where(F.isnotnull(rows.columns[0])), _path(data_dir, name))
+    rows = _spread_if_small(rows.where(F.isnotnull(rows.columns[0])), table_path(data_dir, name))
     return rows.dropDuplicates([DELIVERY_IDS[name]]) if name in DELIVERY_IDS else rows
 
 
 def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     try:
-        found = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
+        found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     except AnalysisException:
         return [f"{name} is missing"]
     problems = []

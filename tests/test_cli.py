@@ -1,10 +1,24 @@
 """The command line."""
 
+import json
 import shutil
 
 from counterhand.cli import main
 from counterhand.plans.sql import specification
-from tests.support import ask_duckdb, assert_same_rows
+from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
+
+# A tiny shop, made up for the test.
+SPREADSHEETS = {
+    "catalog": 'title\nVelnor Laptop,,,"52,990",,,,,\nVelnor Laptop,,,"1,21,990",,,,,\nbroken\n',
+    "faq": "device,question,answer\nMouse,How do I clean my mouse?,With a cloth.\n",
+    "intents": (
+        "intent,text\nBuy_info,I want a laptop\nBuy_info,a laptop under Rs. 5\n"
+        "Q_A,how do I clean it\nQ_A,how does a mouse work\n"
+    ),
+    "questions": "is there a laptop under 2 kg\n",
+    "dictionary": "label,phrase\nbrand,Velnor\nproduct_type,laptop\n",
+    "comparators": "phrase,op\nunder,below\n",
+}
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -18,6 +32,21 @@ def test_a_batch_job_writes_its_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
+def test_an_assistant_can_be_made_from_spreadsheets(spark, tmp_path):
+    data, built = f"--data={tmp_path}/data", f"--artifacts={tmp_path}/built"
+    for kind, content in SPREADSHEETS.items():
+        (tmp_path / f"{kind}.csv").write_text(content)
+        main(["import", kind, f"--csv={tmp_path}/{kind}.csv", data])
+    main(["build", data, built])
+
+    texts = ["I want a Velnor laptop under Rs. 60000", "how do I clean a mouse"]
+    requests = [(n, at(0), json.dumps({"input_string": text})) for n, text in enumerate(texts)]
+    asked = write_tables(tmp_path / "asked", {"web_requests": requests})
+    main(["run", "answer_requests", f"--data={asked}", built, f"--output={tmp_path}/output"])
+    search, question = rows_of(spark.read.parquet(f"{tmp_path}/output/result"))
+    assert search[3:5] == ("search", 1) and question[3:] == ("faq", None, "With a cloth.")
+
+
 def test_a_stream_serves_from_an_earlier_build(spark, sample_dir, artifacts, tmp_path):
     (tmp_path / "source").mkdir()
     shutil.copy(f"{sample_dir}/help_questions.parquet", tmp_path / "source")

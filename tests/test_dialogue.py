@@ -35,6 +35,29 @@ def test_a_session_follows_the_rules(spark, tmp_path):
     assert [row[2:] for row in rows_of(replayed)] == [line[2:] for line in script]
 
 
+def test_the_assistant_words_every_turn(spark, tmp_path):
+    ask = "Is there any specific {} in which you want the laptop or anything will do?"
+    script = [
+        ("Greetings", [], "greet", None, "Hello"),
+        ("Buy_info", [("product_type", "Laptop")], "search", 3, "laptop"),
+        ("yes", [BRAND], "ask_product_name", None, ask.format("product name")),
+        ("no", [], "ask_colour", None, ask.format("colour")),
+        ("yes", [COLOUR], "refine", 1, "laptop velnor red"),
+        ("Comparison_info", [], "ask_models", None, "models"),
+        ("yes", [BRAND], "compare", 0, "compare"),
+        ("Price_info", [BRAND], "price", 2, "velnor"),
+        ("Bye", [], "offer_help", None, "anything else"),
+        ("no", [], "goodbye", None, "Goodbye"),
+    ]
+    tables = {
+        "guided_turns": [(n, 1, at(n), at(n), *line[:2]) for n, line in enumerate(script)],
+        "listings": list(enumerate(["Velnor Laptop Red", "Velnor Laptop", "Quorix Laptop Red"])),
+    }
+    said = rows_of(dialogue.dialogue_replies(spark, write_tables(tmp_path, tables)))
+    assert [row[3:5] for row in said] == [line[2:4] for line in script]
+    assert all(line[4] in row[5] for row, line in zip(said, script))
+
+
 def random_turns(count: int) -> list[tuple]:
     """Half of the turns belong to one session, and many share their time."""
     draws = random.Random(5)

@@ -122,6 +122,11 @@ def test_both_classifiers_are_accurate_on_held_out_examples(spark, sample_dir, a
         assert model in ("knn", "svc") and n > 50 and n_correct / n == accuracy > 0.9
 
 
+def test_the_text_classifier_is_accurate_on_held_out_texts(spark, sample_dir, artifacts):
+    report = intents.text_classifier_report(spark, sample_dir, artifacts)
+    assert report.where("kind = 'weighted'").first().recall > 0.85
+
+
 def test_sums_are_combined_in_a_tree(spark):
     numbers = spark.range(0, 50, numPartitions=70)
     total = sum_over_batches(numbers, lambda batch: np.bincount(batch["id"], minlength=50) / 2)

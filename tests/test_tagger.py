@@ -48,6 +48,14 @@ def test_a_saved_tagger_reports_spans_of_the_text_as_written(spark, tmp_path):
     assert_same_rows(found, trained.mentions(texts, ["id"]))
 
 
+def test_long_pastes_are_tagged_to_their_end(spark, artifacts):
+    paste = "help me order a laptop. " * 30_000
+    texts = spark.createDataFrame(enumerate([paste, None, paste, paste]), ["id", "text"])
+    found = artifacts.tagger().mentions(texts.coalesce(1), ["id"]).groupBy("id", "value")
+    last = paste.rindex("laptop")
+    assert rows_of(found.max("start_char")) == [(number, "laptop", last) for number in (0, 2, 3)]
+
+
 def test_an_update_learns_new_labels_and_keeps_the_old(spark, sample_dir, tmp_path):
     scores = tagging.tagger_update(spark, sample_dir, str(tmp_path)).cache()
     new_labels = {row.label for row in scores.where("is_new").collect()}
