@@ -114,8 +114,11 @@ def _make_faq_text_index(built: Artifacts, path: str, entries: DataFrame) -> Non
 
 
 def _make_projection(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
-    train = examples.usable(intent_examples, "train")
-    fit_projection(train, f"{built.folder}/checkpoints").projection.save(built.spark, path)
+    train, checkpoints = examples.usable(intent_examples, "train"), f"{built.folder}/checkpoints"
+    if built.has("projection"):
+        # Training afresh must not go on from where the finished projection ended.
+        checkpoints = storage.work_folder(built.spark, "checkpoints")
+    fit_projection(train, checkpoints).projection.save(built.spark, path)
 
 
 def _make_knn(built: Artifacts, path: str, intent_examples: DataFrame) -> None:

@@ -1,10 +1,4 @@
-WITH uploaded AS (
-    SELECT file_id, fields[1] AS title, fields[2] AS title_link, fields[3] AS image,
-           fields[4] AS price, fields[5] AS size, fields[6] AS ram, fields[7] AS weight,
-           fields[8] AS specs, fields[9] AS color
-    FROM ({{csv_records}})
-    WHERE kind = 'catalog' AND good
-)
+WITH uploaded AS ({{scan_catalog}})
 SELECT file_id, brand, product, title_norm, title_link, image,
        price_amount, size_in, ram_gb, weight_kg, specs, color
 FROM ({{typed: uploaded}})
