@@ -12,7 +12,7 @@ from counterhand.functions.draws import DEFAULT_SEED, draw
 from counterhand.functions.text import phrase
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.encoders import hashed_encoder
-from counterhand.sources import csv_files, storage, tables
+from counterhand.sources import csv_files, tables
 
 # The input table that each kind of file becomes.
 TABLES = {
@@ -52,10 +52,11 @@ def _added_columns(kind: str) -> dict[str, Column]:
 
 
 def import_records(records: DataFrame, kind: str, data_dir: str) -> DataFrame:
-    """Store well-formed records of one kind as their input table, replacing it, and return it."""
+    """Store well-formed records as their input table, which must not exist yet, and return it."""
     columns = StructType.fromDDL(tables.SCHEMAS[TABLES[kind]]).names
     rows = records.withColumns(_added_columns(kind)).select(*columns)
-    return storage.store(rows, tables.table_path(data_dir, TABLES[kind]))
+    rows.write.parquet(tables.table_path(data_dir, TABLES[kind]), mode="errorifexists")
+    return tables.read_deliveries(records.sparkSession, data_dir, TABLES[kind])
 
 
 def import_files(spark: SparkSession, path: str, kind: str, data_dir: str) -> DataFrame:

@@ -23,11 +23,12 @@ from counterhand.models.weights import load_weights, save_weights
 from counterhand.operators.triplets import BATCH_SIZE, MARGIN, ClassIndex, draw_members
 from counterhand.sources import storage
 
+# The units in each layer, and the length of training.
 LAYER_WIDTHS = (256, 64, 128)
 EPOCHS = 20
 STEPS_PER_EPOCH = 10
 
-_EXAMPLES_PER_REPLICA = 2_500
+_EXAMPLES_PER_REPLICA = 12_000
 _MIN_REPLICAS, _MAX_REPLICAS = 2, 128
 _LEARNING_RATE = 0.002
 _WEIGHT_DECAY = 0.001
@@ -165,18 +166,17 @@ class TrainingState:
 
 
 def _lessons(index: ClassIndex, epochs: range, seed: int) -> DataFrame:
-    """One row per ``epoch`` and replica, with the ``values`` of its fixed number of triplets."""
+    """One row per ``epoch`` and replica, with the vectors of its fixed number of triplets."""
     replicas = math.ceil(index.n_examples / _EXAMPLES_PER_REPLICA)
     replicas = min(max(replicas, _MIN_REPLICAS), _MAX_REPLICAS)
     per_lesson = STEPS_PER_EPOCH * BATCH_SIZE
-    in_order = "sort_array(collect_list(struct(triplet_id, role, vector)))"
     per_epoch = replicas * per_lesson
     return storage.checkpoint(
         draw_members(index, range(epochs.start * per_epoch, epochs.stop * per_epoch), seed)
         .groupBy(F.expr(f"triplet_id DIV {per_lesson} AS lesson"))
-        .agg(F.expr(f"flatten({in_order}.vector) AS values"))
+        .agg(F.expr("collect_list(struct(3 * triplet_id + role AS place, vector)) AS members"))
         .repartitionById(replicas, F.expr(f"int(lesson % {replicas})"))
-        .selectExpr(f"lesson DIV {replicas} AS epoch", "values")
+        .selectExpr(f"lesson DIV {replicas} epoch", "members.place", "flatten(members.vector) flat")
     )
 
 
@@ -186,8 +186,9 @@ def _train_epoch(lessons: DataFrame, state: TrainingState) -> tuple[float, Train
 
     def run_replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lesson in batch["values"]:
-                triplets = lesson.values.to_numpy().astype(np.float64).reshape(-1, 3, width)
+            for places, flat in zip(batch["place"], batch["flat"]):
+                members = flat.values.to_numpy().reshape(-1, width)[np.argsort(places.values)]
+                triplets = members.astype(np.float64).reshape(-1, 3, width)
                 yield pa.record_batch({"outcome": [state.descend(triplets).tobytes()]})
 
     due = lessons.where(f"epoch = {len(state.history)}")

@@ -27,6 +27,7 @@ from counterhand.models.weights import load_weights, save_weights
 from counterhand.operators.labelling import tag_tokens
 from counterhand.sources.storage import checkpoint
 
+# The passes over the corpus, and the share of features that is hidden in each step.
 PASSES = 20
 DROPOUT = 0.2
 

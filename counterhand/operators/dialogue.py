@@ -18,7 +18,7 @@ from counterhand.operators.requests import MODEL_LABEL
 from counterhand.operators.session_scan import TURN_ORDER, scan_sessions
 from counterhand.operators.skew import number_rows
 
-# The slots that a purchase needs, in the order in which they are asked for.
+# The slots that a purchase needs, in the order in which they are asked for, and the question.
 REQUIRED_SLOTS = ("brand", MODEL_LABEL, "colour")
 SLOT_PROMPT = "Is there any specific %s in which you want the %s or anything will do?"
 

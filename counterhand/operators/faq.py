@@ -11,7 +11,8 @@ from counterhand.models.encoders import Encoder
 from counterhand.operators.neighbours import COSINE_DECIMALS, Nearest, VectorIndex, exact_index
 from counterhand.sources.storage import checkpoint
 
-# An entry answers a question only if their cosine is strictly above the threshold.
+# An entry answers a question only if their cosine is strictly above the threshold. Otherwise the
+# shopper gets the fallback.
 THRESHOLD = 0.4
 FALLBACK = "Sorry, I could not understand."
 

@@ -14,6 +14,7 @@ from counterhand.operators.skew import number_rows, salted_join
 from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint
 
+# How much farther than its positive an anchor's negative should be, and the triplets per batch.
 MARGIN = 0.4
 BATCH_SIZE = 128
 ROLES = ("anchor_id", "positive_id", "negative_id")

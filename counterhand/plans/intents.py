@@ -1,4 +1,4 @@
-"""Jobs that train, apply and judge the intent classifiers."""
+"""Jobs that train, apply and evaluate the intent classifiers."""
 
 from functools import partial
 
@@ -94,7 +94,7 @@ def text_classifier_report(
 def intent_model_train(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the projection, fit both classifiers on it, save them and judge them on the test set.
+    """Learn the projection, fit both classifiers on it, save them and score the test set.
 
     Reports on unusable examples, accuracy and each class are written beside the models.
     """

@@ -31,7 +31,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Tables that are large enough to judge the quality of models."""
+    """Tables that are large enough to measure the quality of models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
