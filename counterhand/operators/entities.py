@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots
 from counterhand.functions.spans import MENTION_COLUMNS, split_overlapping
-from counterhand.operators.gazetteer import find_phrases, is_rule_word, is_vocabulary
+from counterhand.operators.gazetteer import RULE_LABELS, find_phrases, is_rule_word, is_vocabulary
 from counterhand.operators.quantities import read_quantities
 
-RULE = "rule"
-
-_SPAN_FIELDS = ("start_char", "end_char", "label", "value")
+# The columns that can hold a text's spans, and SQL for the source of a span ``s`` in each.
+_SOURCES = {
+    "looked_up": f"IF(s.label IN {RULE_LABELS}, 'rule', 'phrase')",
+    "measured": "'rule'",
+    "tagged": "'tagger'",
+}
 
 
 def rule_entities(
@@ -33,41 +36,55 @@ def rule_entities(
     return find_phrases(texts, keys, dictionary.where(is_rule_word())).unionByName(marked)
 
 
-def _from_source_sql(spans: str, source: str) -> str:
-    fields = ", ".join(f"span.{name}" for name in _SPAN_FIELDS)
-    return f"transform({spans}, span -> struct({fields}, '{source}' AS source))"
-
+def _findings(
+    texts: DataFrame,
+    keys: Sequence[str],
+    entries: DataFrame,
+    comparator_phrases: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that are ``looked_up`` in each text, and those that are ``measured`` quantities.
 
-def _settled() -> Column:
-    return split_overlapping("mentions", precedence=f"span.source != '{RULE}'")
+    Given the comparator phrases, the second table also has the text's ``constraints``. The two
+    are grouped apart and then joined, because Spark 4.1 can misjudge the partitioning of a union
+    of two branches of one shuffle, and then leaves out a shuffle that grouping needs.
+    """
+    span = F.struct("start_char", "end_char", "label", "value")
+    collected = ["flatten(collect_list(spans)) AS measured"]
+    if comparator_phrases is not None:
+        collected.append("collect_list(struct(attr, struct(op, lo, hi) AS bound)) AS constraints")
+    phrases = find_phrases(texts, keys, entries).groupBy(*keys)
+    quantities = read_quantities(texts, keys, comparator_phrases).groupBy(*keys)
+    return (
+        phrases.agg(F.collect_list(span).alias("looked_up")),
+        quantities.agg(*map(F.expr, collected)),
+    )
 
 
-def _findings(
+def _dictionary_findings(
     texts: DataFrame,
     keys: Sequence[str],
     dictionary: DataFrame,
     comparator_phrases: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``mentions`` of each text that has any; given the phrases, also its ``constraints``."""
-    source = F.when(is_vocabulary(), "phrase").otherwise(RULE).alias("source")
     entries = dictionary.where(is_vocabulary() | is_rule_word())
-    looked_up = find_phrases(texts, keys, entries).select(
-        *keys, F.array(F.struct(*_SPAN_FIELDS, source)).alias("spans")
-    )
-    quantities = read_quantities(texts, keys, comparator_phrases)
-    found = quantities.withColumn("spans", F.expr(_from_source_sql("spans", RULE))).unionByName(
-        looked_up, allowMissingColumns=True
+    phrases, quantities = _findings(texts, keys, entries, comparator_phrases)
+    return phrases.join(quantities, list(keys), "full")
+
+
+def _settled(findings: DataFrame) -> Column:
+    """All spans of a text, each with its ``source``, split into those kept and those dropped."""
+    mentions = ", ".join(
+        f"coalesce(transform({column}, s -> struct("
+        f"s.start_char, s.end_char, s.label, s.value, {source} AS source)), array())"
+        for column, source in _SOURCES.items()
+        if column in findings.columns
     )
-    collected = ["flatten(collect_list(spans)) AS mentions"]
-    if comparator_phrases is not None:
-        constraint = "IF(op IS NULL, NULL, struct(attr, struct(op, lo, hi) AS bound))"
-        collected.append(f"collect_list({constraint}) AS constraints")
-    return found.groupBy(*keys).agg(*map(F.expr, collected))
+    return split_overlapping(f"concat({mentions})", precedence="span.source != 'rule'")
 
 
 def _conclude(findings: DataFrame) -> DataFrame:
-    """Turn mentions into ``slots``, and any constraints into ``bounds`` and ``comparators``."""
-    kept = _settled().kept
+    """Turn spans into ``slots``, and any constraints into ``bounds`` and ``comparators``."""
+    kept = _settled(findings).kept
     results = {"slots": F.transform(kept, lambda span: slots.slot(span.label, F.lower(span.value)))}
     if "constraints" in findings.columns:
         readable = "filter(constraints, c -> c.bound.lo IS NOT NULL)"
@@ -76,7 +93,7 @@ def _conclude(findings: DataFrame) -> DataFrame:
             "bounds": bounds.first_per_attribute(readable),
             "comparators": F.concat_ws(";", names),
         }
-    return findings.withColumns(results).drop("mentions", "constraints")
+    return findings.withColumns(results).drop(*_SOURCES, "constraints")
 
 
 def all_mentions(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
@@ -85,9 +102,9 @@ def all_mentions(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -
         inline(concat(transform(settled.kept, span -> struct(span, true AS kept)),
                       transform(settled.dropped, span -> struct(span, false AS kept))))
     """
+    findings = _dictionary_findings(texts, keys, dictionary)
     return (
-        _findings(texts, keys, dictionary)
-        .select(*keys, _settled().alias("settled"))
+        findings.select(*keys, _settled(findings).alias("settled"))
         .selectExpr(*keys, marked)
         .select(*keys, "span.source", *(f"span.{name}" for name in MENTION_COLUMNS), "kept")
     )
@@ -104,7 +121,7 @@ def read_by_dictionary(
     Given the comparator phrases, there are also the ``bounds`` whose amounts are readable, and
     all ``comparators``, written like ``price_below;ram_equal``.
     """
-    return _conclude(_findings(texts, keys, dictionary, comparator_phrases))
+    return _conclude(_dictionary_findings(texts, keys, dictionary, comparator_phrases))
 
 
 def read_with_tags(
@@ -118,7 +135,6 @@ def read_with_tags(
 
     Every text is kept, with its other columns.
     """
-    ruled = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
-    joined = texts.join(ruled, list(keys), "left").withColumn("tagged", tagged)
-    mentions = f"concat({_from_source_sql('tagged', 'tagger')}, coalesce(mentions, array()))"
-    return _conclude(joined.selectExpr("* EXCEPT (tagged, mentions)", f"{mentions} AS mentions"))
+    words, quantities = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
+    joined = texts.join(words, list(keys), "left").join(quantities, list(keys), "left")
+    return _conclude(joined.withColumn("tagged", tagged))

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from counterhand.artifacts import Artifacts
+from counterhand.assistant import Reader
 from counterhand.plans import backfill, help_desk, serving
 from counterhand.plans.sql import specification
+from counterhand.sources.tables import read_deliveries
 from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
 
 
@@ -57,6 +59,16 @@ def test_messages_are_understood(spark, artifacts, tmp_path):
     ]
 
 
+def test_messages_that_are_already_partitioned_by_id_are_understood_once(
+    spark, sample_dir, artifacts
+):
+    by_id = read_deliveries(spark, sample_dir, "messages").repartition(8, "message_id")
+    messages = by_id.dropna(subset="message_id").dropDuplicates(["message_id"])
+    phrases = artifacts.table("comparator_phrases")
+    understood = Reader.load(artifacts).read(messages, ["message_id"], phrases)
+    assert len(understood.select("message_id", "slots", "bounds").collect()) == messages.count()
+
+
 def test_requests_are_answered_from_saved_artifacts(spark, sample_dir, artifacts, tmp_path):
     question = "Can I clean the stand on a webcam myself?"
     texts = ["Help me order a Velnor laptop under Rs. 60,000", question, " "]
