@@ -27,8 +27,9 @@ def _sum_of_squares(vector: Column) -> Column:
 def is_usable(vector: ColumnOrName, size: int = EMBEDDING_SIZE) -> Column:
     """Whether a vector has ``size`` finite values that are not all zero."""
     infinity = float("inf")
-    # NaN sorts above infinity, and a search that passes a null element yields null.
+    # NaN sorts above infinity, so it shows up as the largest value.
     largest = F.greatest(F.array_max(vector), F.negative(F.array_min(vector)))
+    # This is null, and so not true, if any element is null.
     complete = ~F.array_contains(vector, F.lit(infinity).cast("float"))
     usable = (F.size(vector) == size) & complete & (largest > 0) & (largest < infinity)
     return F.coalesce(usable, F.lit(False))

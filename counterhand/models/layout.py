@@ -1,6 +1,7 @@
 """Two coordinates for every vector, to see how well the intents separate."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ _NEAR_LANDMARKS = 8
 _PLACEMENT_STEPS = 10
 
 
-def _with_coordinates(rows: DataFrame, width: int, locate) -> DataFrame:
+def _with_coordinates(
+    rows: DataFrame, width: int, locate: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     @F.arrow_udf(_POINT)
     def point(batch: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(locate(vectors.to_matrix(batch, width)).T), "xy")

@@ -1,6 +1,6 @@
 """Answering questions from the help sheet by the cosine of their vectors."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import text, vectors
 from counterhand.models.encoders import Encoder
-from counterhand.operators.neighbours import COSINE_DECIMALS, Nearest, VectorIndex, exact_index
+from counterhand.operators.neighbours import (
+    COSINE_DECIMALS,
+    MakeIndex,
+    Nearest,
+    VectorIndex,
+    exact_index,
+)
 from counterhand.sources.storage import checkpoint
 
 # An entry answers a question only if their cosine is strictly above the threshold. Otherwise the
@@ -50,7 +56,7 @@ class HelpSheet:
         entries: DataFrame,
         width: int = vectors.EMBEDDING_SIZE,
         k: int = 1,
-        make_index: Callable[[DataFrame, Nearest], VectorIndex] = exact_index,
+        make_index: MakeIndex = exact_index,
     ) -> "HelpSheet":
         """Prepare to find the ``k`` most similar of the indexed entries."""
         points = entries.selectExpr("faq_id AS point_id", "answer", "unit_vector AS vector")

@@ -7,7 +7,7 @@ vector is null has none.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -197,6 +197,7 @@ class PartitionedIndex:
 
 
 VectorIndex = BroadcastIndex | PartitionedIndex
+MakeIndex = Callable[[DataFrame, Nearest], VectorIndex]
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.svc import LinearClassifier
 from counterhand.operators import classification, examples
-from counterhand.operators.neighbours import approximate_index, exact_index
+from counterhand.operators.neighbours import MakeIndex, approximate_index, exact_index
 from counterhand.plans.serving import prepared
 from counterhand.session import side_by_side
 from counterhand.sources import storage
@@ -23,7 +23,7 @@ def _usable(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return examples.usable(read_table(spark, data_dir, "intent_examples"), split)
 
 
-def _voted(spark: SparkSession, data_dir: str, make_index=exact_index) -> DataFrame:
+def _voted(spark: SparkSession, data_dir: str, make_index: MakeIndex = exact_index) -> DataFrame:
     train, test = _usable(spark, data_dir, "train"), _usable(spark, data_dir, "test")
     return classification.vote_of_neighbours(train, test, EMBEDDING_SIZE, make_index=make_index)
 

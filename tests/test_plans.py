@@ -1,6 +1,7 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -22,6 +23,16 @@ def test_nothing_runs_on_all_pairs_row_by_row_or_in_one_task(spark, odd_dir, job
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("job", ["request_search", "dialogue_replay"])
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, odd_dir, job):
+    result = batch_jobs()[job](spark, odd_dir)
+    before = Counter(result.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(result.collect()) == before
+
+
 def test_extraction_stays_in_the_jvm_and_shuffles_the_messages_once(spark, sample_dir):
     plan = final_plan(extraction.entity_union(spark, sample_dir))
     assert "Python" not in plan
