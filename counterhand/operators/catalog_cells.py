@@ -3,9 +3,9 @@
 A *cell* holds the partial result of the listings that match one keyword set and agree in the
 attributes that a search bounds. A search's result is the sum of the cells that meet its bounds.
 
-Sizes, memory and weights take few values, but every listing may have a price of its own. For large
-jobs, cells are therefore rolled up further into nested *price bands*. A search adds up the widest
-bands that lie within its limits, and opens only the bands that a limit falls into.
+Sizes, memory and weights take few values, but every listing may have a price of its own. Where
+many searches meet many prices, cells are therefore rolled up further into nested *price bands*. A
+search adds up the widest bands within its limits, and opens only the bands that a limit falls into.
 """
 
 from functools import reduce

@@ -18,8 +18,10 @@ from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.summaries import Summary
 from counterhand.sources.storage import checkpoint
 
-# Price bands pay off once the requests would otherwise look at more prices than this.
-MAX_PAIRS_WITHOUT_BANDS = 20_000_000
+# Building price bands costs about as much as looking at this many prices: a fixed number, and some
+# for every candidate listing.
+_FIXED_COST_OF_BANDS = 5_000_000
+_COST_OF_BANDS_PER_LISTING = 8
 
 
 def has_criteria() -> Column:
@@ -53,27 +55,35 @@ def summarise(
     keys: Sequence[str],
     index: KeywordIndex,
     summary: Summary,
-    max_pairs_without_bands: int = MAX_PAIRS_WITHOUT_BANDS,
+    price_bands: bool | None = None,
 ) -> DataFrame:
     """Add the summary's columns to each request; they are null if it matches nothing.
 
     A broad request matches much of the catalog, so its matches are never listed: it adds up
-    partial results that all requests with the same keywords share.
+    partial results that all requests with the same keywords share. ``price_bands`` changes only
+    the cost; by default they are used where they are estimated to save work.
     """
     identified = _identified(requests)
     keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
     cells = catalog_cells.cells_of(index.match(keyword_sets), summary)
-    pairs = f"coalesce(sum(double(n_priced) * least(n_listings, {index.n_prices})), 0)"
-    if keyword_sets.selectExpr(pairs).first()[0] <= max_pairs_without_bands:
-        parts = catalog_cells.cells_within_bounds(searches, cells)
-    else:
+    if price_bands is None:
+        price_bands = _bands_pay_off(keyword_sets, index)
+    if price_bands:
         parts = catalog_cells.bands_within_bounds(searches, cells, summary)
+    else:
+        parts = catalog_cells.cells_within_bounds(searches, cells)
     by_nearness = summary.roll_up(parts, ["criteria_id", bounds.nearness(catalog_cells.VALUES)])
     results = skew.ties_for_first(by_nearness, ["criteria_id"], ["nearness"]).drop("nearness")
     asked = identified.select(*requests.columns, "criteria_id")
     return skew.salted_join(asked, results, "criteria_id", keys, "left").drop("criteria_id")
 
 
+def _bands_pay_off(keyword_sets: DataFrame, index: KeywordIndex) -> bool:
+    looked_at = f"double(n_priced) * least(n_listings, {index.n_prices})"
+    saving = f"sum({looked_at} - {_COST_OF_BANDS_PER_LISTING} * n_listings)"
+    return (keyword_sets.selectExpr(saving).first()[0] or 0) > _FIXED_COST_OF_BANDS
+
+
 def _identified(requests: DataFrame) -> DataFrame:
     """The requests with ids that equal keywords, and equal criteria, have in common."""
 

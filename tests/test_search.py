@@ -85,19 +85,19 @@ def test_all_matches_are_listed(workload):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("max_pairs", [0, 10**12], ids=["with bands", "without bands"])
+@pytest.mark.parametrize("bands", [True, False], ids=["with bands", "without bands"])
 class TestSummaries:
-    def test_cheapest_offers(self, workload, max_pairs):
+    def test_cheapest_offers(self, workload, bands):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.cheapest_offers(3), max_pairs)
+        found = search.summarise(asked, ["id"], index, summaries.cheapest_offers(3), bands)
         assert rows_of(found.select("id", "n_matches", "offers.listing_id")) == [
             (number, len(matches) or None, [x["id"] for x in matches[:3]] or None)
             for number, matches in expected.items()
         ]
 
-    def test_cheapest_offer(self, workload, max_pairs):
+    def test_cheapest_offer(self, workload, bands):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.cheapest_offer(), max_pairs)
+        found = search.summarise(asked, ["id"], index, summaries.cheapest_offer(), bands)
         cheapest = found.where("n_matches > 0").select("id", "cheapest_id", "price_amount")
         assert rows_of(cheapest) == [
             (number, matches[0]["id"], matches[0]["price"])
@@ -105,9 +105,9 @@ class TestSummaries:
             if matches
         ]
 
-    def test_options(self, workload, max_pairs):
+    def test_options(self, workload, bands):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.available_options(), max_pairs)
+        found = search.summarise(asked, ["id"], index, summaries.available_options(), bands)
         counted = Counter(
             (number, attr, f"{x[attr]:.2f}")
             for number, matches in expected.items()
