@@ -44,9 +44,8 @@ SCHEMAS = {
     "csv_files": "file_id bigint, kind string, content string",
 }
 
-# Logs that can deliver a row more than once, with the id that all its copies share.
-DELIVERY_IDS = {"messages": "message_id", "guided_turns": "turn_id", "web_requests": "request_id"}
-
+# Logs can deliver a row more than once. Its copies share the id in the first column.
+_LOGS = ("messages", "guided_turns", "web_requests")
 _LOOKUP_TABLES = ("gazetteer", "comparator_phrases", "faq")
 _FEW_FILES = 4
 _SMALL_TABLE_BYTES = 128 << 20
@@ -63,13 +62,15 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share out a table of a few small files, which would otherwise leave most cores idle."""
-    sizes = list(islice(file_sizes(rows.sparkSession, path), _FEW_FILES + 1))
+def _tasks_for_small_table(spark: SparkSession, path: str) -> int:
+    """How many tasks should share a table of a few small files; 0 for any other table."""
+    sizes = list(islice(file_sizes(spark, path), _FEW_FILES + 1))
     if len(sizes) > _FEW_FILES or sum(sizes) > _SMALL_TABLE_BYTES:
-        return rows
-    tasks = min(sum(sizes) // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
+        return 0
+    tasks = min(sum(sizes) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    # Spark takes a request for its usual number of partitions as met by an earlier shuffle, which
+    # it then coalesces.
+    return tasks - 1 if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) else tasks
 
 
 def read_table(
@@ -77,7 +78,8 @@ def read_table(
 ) -> DataFrame:
     """A table with every row once, or ``only`` some of its rows.
 
-    In a large table copies are merged before the shuffle, however many of them one row has.
+    Copies are merged before any shuffle, however many of them one row has. A small table is then
+    shared out, as it would otherwise leave most cores idle.
     """
     rows = read_deliveries(spark, data_dir, name)
     if only is not None:
@@ -86,8 +88,12 @@ def read_table(
         return rows
     # Ids are never null. Saying so keeps joins from adding that filter to some branches of a plan
     # only, after which the branches could no longer share one scan and shuffle.
-    rows = _spread_if_small(rows.where(F.isnotnull(rows.columns[0])), table_path(data_dir, name))
-    return rows.dropDuplicates([DELIVERY_IDS[name]]) if name in DELIVERY_IDS else rows
+    row_id = rows.columns[0]
+    rows = rows.where(F.isnotnull(row_id))
+    if name in _LOGS:
+        rows = rows.dropDuplicates([row_id])
+    tasks = _tasks_for_small_table(spark, table_path(data_dir, name))
+    return rows.repartition(tasks, row_id) if tasks > 1 else rows
 
 
 def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:

@@ -1,12 +1,14 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
 
 from counterhand.cli import batch_jobs
 from counterhand.plans import catalog, extraction, intents
+from counterhand.sources.tables import read_table
 from tests.support import executed_plan, write_tables
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition")
@@ -33,12 +35,20 @@ def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, odd_dir, j
     assert Counter(result.collect()) == before
 
 
-def test_extraction_stays_in_the_jvm_and_shuffles_the_messages_once(spark, sample_dir):
-    plan = final_plan(extraction.entity_union(spark, sample_dir))
+def test_extraction_stays_in_the_jvm_and_shuffles_the_messages_once(spark, sample_dir, tmp_path):
+    messages = spark.read.parquet(f"{sample_dir}/messages.parquet")
+    messages.repartition(8).write.parquet(f"{tmp_path}/messages.parquet")
+    shutil.copy(f"{sample_dir}/gazetteer.parquet", tmp_path)
+    plan = final_plan(extraction.entity_union(spark, str(tmp_path)))
     assert "Python" not in plan
     assert len(re.findall(r"- Exchange hashpartitioning\(message_id", plan)) == 1
 
 
+def test_copies_are_merged_before_the_first_shuffle(spark, sample_dir):
+    plan = final_plan(read_table(spark, sample_dir, "messages"))
+    assert "partial_first" in plan.rpartition("Exchange")[2]
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     pruned = "ReadSchema: struct<listing_id:bigint,title:string,price:string>"
