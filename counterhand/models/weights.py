@@ -56,15 +56,15 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["total"])
 
 
-def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
-) -> np.ndarray:
-    """Add up a fixed-size array of doubles over all batches of a table that is not empty.
+def sum_over_tasks(
+    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+) -> np.ndarray | None:
+    """Add up the fixed-size arrays of doubles that each task makes of its batches, if any.
 
-    Tasks add their own batches and are then combined in a tree, so only a few sums are collected
+    Tasks add their own arrays and are then combined in a tree, so only a few sums are collected
     however many partitions there are. The result is flat.
     """
-    sums = rows.mapInArrow(lambda batches: _add_up(map(measure, batches)), "total binary")
+    sums = rows.mapInArrow(lambda batches: _add_up(measure(batches)), "total binary")
     width = rows.rdd.getNumPartitions()
     while width > _FAN_IN:
         width = math.ceil(width / _FAN_IN)
@@ -73,4 +73,12 @@ def sum_over_batches(
         sums = origins.repartition(width, "origin").mapInArrow(
             lambda batches: _add_up(_unpack(batches)), "total binary"
         )
-    return sum(_unpack(sums.toArrow().to_batches()))
+    parts = list(_unpack(sums.toArrow().to_batches()))
+    return sum(parts) if parts else None
+
+
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """``sum_over_tasks`` of one array per batch, for a table that is not empty."""
+    return sum_over_tasks(rows, lambda batches: map(measure, batches))
