@@ -1,0 +1,99 @@
+"""A join and a running sum that stay parallel when one key holds most of the rows."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from counterhand.functions.arrays import ColumnOrName
+from counterhand.operators.skew import SLICE, ordered_slices
+from counterhand.sources.storage import checkpoint
+
+_ROWS_PER_SALT = 256
+# Any other key holds less than a 65,536th of the rows, and the list of these is about 1 MB.
+_SALTED_KEYS = 1 << 16
+
+
+def _value_sizes(value: Column, kind: DataType) -> Iterator[Column]:
+    yield F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _value_sizes(value[field.name], field.dataType)
+    elif isinstance(kind, (ArrayType, MapType)):
+        yield F.coalesce(F.octet_length(F.to_json(value)) + 8 * F.size(value), F.lit(0))
+    elif isinstance(kind, (StringType, BinaryType)):
+        yield F.coalesce(F.octet_length(value), F.lit(0))
+
+
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the table's measured size is within a limit, by default the session's own."""
+    if max_bytes is None:
+        settings = table.sparkSession._jsparkSession.sessionState().conf()
+        max_bytes = settings.autoBroadcastJoinThreshold()
+    if max_bytes < 0:
+        return False
+    sizes = (size for f in table.schema for size in _value_sizes(F.col(f.name), f.dataType))
+    return (table.agg(F.sum(sum(sizes))).first()[0] or 0) <= max_bytes
+
+
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    count: str | None = None,
+) -> DataFrame:
+    """Join rows to the few facts about their key, however many rows one key has.
+
+    Facts that are measured to be small are broadcast. Otherwise the rows of each frequent key are
+    dealt over several salts by ``spread_by``, and its facts are copied to each of them. ``count``
+    names a column of ``facts`` with the key's number of rows, which saves counting ``rows``.
+    ``facts`` is read more than once and should be a checkpoint.
+    """
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), key, how)
+
+    key_hash = F.xxhash64(key).alias("key_hash")
+    if count is None:
+        counts = rows.groupBy(key_hash).count()
+    else:
+        counts = facts.select(key_hash, F.col(count).alias("count"))
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = checkpoint(
+        counts.where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .limit(_SALTED_KEYS)
+        .groupBy("key_hash")
+        .agg(F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(most_salts)).alias("n_salts"))
+    )
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(frequent), "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "n_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    copied = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [key, "salt"], how).drop("salt")
+
+
+def sum_before(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the earlier rows with the same ``key``.
+
+    A key's rows span as many sorted slices as they need. Each window covers one slice, and what
+    came before a slice is broadcast, one row per partition. The key must not be null.
+    """
+    sliced = ordered_slices(rows, [key, *order])
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(key, SLICE)
+        .agg(F.sum(value).alias("in_slice"))
+        .select(key, SLICE, F.sum("in_slice").over(earlier).alias("carried"))
+        .where("carried > 0")
+    )
+    so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.coalesce("carried", F.lit(0)) + F.sum(value).over(so_far) - F.col(value)
+    joined = sliced.join(F.broadcast(carried), [key, SLICE], "left")
+    return joined.select(*rows.columns, before.alias("before"))
