@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from counterhand.operators import gazetteer, skew
+from counterhand.operators.hot_keys import fits_broadcast, look_up
 from tests.support import assert_same_rows, executed_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -40,6 +41,18 @@ def test_a_salted_join_equals_a_plain_one(spark, rows):
     assert largest_share(joined) < 0.35
 
 
+def test_a_look_up_salts_the_frequent_keys(spark, rows):
+    facts = spark.range(60).selectExpr("id AS key", "-id AS fact")
+    joined = look_up(rows, facts, "key", "id", "left")
+    assert_same_rows(joined, rows.join(facts, "key", "left"))
+    assert largest_share(joined) < 0.35
+
+
+def test_a_broadcast_is_decided_by_the_bytes_of_the_values(spark):
+    wide = spark.range(10).selectExpr("struct(repeat('x', 1000) AS a) AS s", "array(id) AS numbers")
+    assert fits_broadcast(wide, 11_000) and not fits_broadcast(wide, 10_000)
+
+
 def test_groups_are_cut_before_the_shuffle(rows):
     plan = executed_plan(skew.first_per_group(rows, ["key"], ["id"], 3))
     assert "row_number(), 3, Partial" in plan
