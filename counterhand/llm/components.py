@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterhand.llm.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
 _LINKS = "node long, root long"

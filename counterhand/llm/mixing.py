@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from counterhand.functions.draws import DEFAULT_SEED, draw
 from counterhand.llm.columns import document_key, packed, unpacked, whole_text, words
-from counterhand.llm.hot_keys import look_up, sum_before
+from counterhand.llm.running_sums import sum_before
 from counterhand.llm.splitting_tree import split_quotas
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.skew import number_rows
 from counterhand.sources.storage import checkpoint
 

@@ -23,8 +23,8 @@ from counterhand.llm.batches import bounded, list_array
 from counterhand.llm.bloom import BloomFilters, might_contain
 from counterhand.llm.columns import packed
 from counterhand.llm.components import connected_components
-from counterhand.llm.hot_keys import look_up
 from counterhand.llm.minhash import MinHash
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
 _HUB_GROWTH = 16

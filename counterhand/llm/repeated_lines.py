@@ -18,7 +18,7 @@ from counterhand.functions.arrays import let, record
 from counterhand.llm.batches import bounded
 from counterhand.llm.bloom import BloomFilters, might_contain
 from counterhand.llm.columns import document_key, packed, unpacked, whole_text
-from counterhand.llm.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
 _SUSPECTS = pa.list_(pa.struct([("line_no", pa.int32()), ("key", pa.binary())]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import record
 from counterhand.llm.columns import document_key, packed, unpacked
-from counterhand.llm.hot_keys import sum_before
+from counterhand.llm.running_sums import sum_before
 from counterhand.session import small_table
 from counterhand.sources.storage import checkpoint
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import let, record
-from counterhand.llm.hot_keys import sum_before
+from counterhand.llm.running_sums import sum_before
 from counterhand.operators.skew import number_rows
 from counterhand.sources.storage import checkpoint
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import record
-from counterhand.llm.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
 _RESPONSE_TYPES = ("response", "revisit", "resource")

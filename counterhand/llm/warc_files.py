@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from counterhand.functions.arrays import record
 from counterhand.llm.batches import bounded
-from counterhand.llm.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources import storage
 
 RECORDS = (
