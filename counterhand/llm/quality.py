@@ -4,13 +4,14 @@ Everything is a column expression within the document's row, so there is no shuf
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import let, record
-from counterhand.llm.columns import WORD, packed, whole_text, with_fields, words
+from counterhand.llm.columns import packed, whole_text, with_fields, words
 
 # Wordings of legal notices, consent banners and placeholders.
 BOILERPLATE = (
@@ -42,7 +43,7 @@ NAVIGATION = (
 
 _SYMBOLS = r"[#*$%&|<>]+"
 _MARK_RUN = r"[!?#*$%&~^]{2,}"
-_SEPARATORS = ("|", ">", ">>", "»", "›", "·", "•", "::")
+_SEPARATOR = r"[|>»›·•](?<!\S.)[|>]?(?!\S)"
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]{0,3}\s*\z"""
 _CLAUSE_END = r"[.!?,;:…]\s|[。！？，、؟।]"
 _WINDOW_WORDS = 3
@@ -63,60 +64,83 @@ class QualityRules:
     navigation: tuple[str, ...] = NAVIGATION
 
 
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return "(?iu:" + ("|".join(map(re.escape, phrases)) or "(?!)") + ")"
+def _is_navigation(line: Column, n_words: Column, rules: QualityRules) -> Column:
+    def has_short_items(n_separators: Column) -> Column:
+        most = rules.max_menu_item_words * (n_separators + 1)
+        return (n_separators > 0) & (n_words - n_separators <= most)
 
+    captions = "|".join(map(re.escape, rules.navigation)) or "(?!)"
+    is_caption = line.rlike(rf"\A\P{{L}}*+(?iu:{captions})\P{{L}}*\z")
+    return let(F.regexp_count(line, F.lit(_SEPARATOR)), has_short_items) | is_caption
 
-def _failed_rule(line: Column, line_words: Column, rules: QualityRules) -> Column:
-    """The first rule that a line breaks; null for a good or blank line."""
-    n_words = F.size(line_words)
-    n_separators = F.size(F.filter(line_words, lambda word: word.isin(*_SEPARATORS)))
-    is_menu = let(n_separators, lambda n: (n > 0) & (n_words - n <= rules.max_menu_item_words * (n + 1)))
-    is_caption = line.rlike(rf"\A\P{{L}}*+{_any_of(rules.navigation)}\P{{L}}*\z")
-    is_notice = (n_words <= rules.max_notice_words) & line.rlike(rf"\b{_any_of(rules.boilerplate)}\b")
+
+def _is_boilerplate(line: Column, n_words: Column, rules: QualityRules) -> Column:
+    wordings = F.lit([wording.lower() for wording in rules.boilerplate])
+    is_notice = let(F.lower(line), lambda low: F.exists(wordings, lambda it: low.contains(it)))
+    return (n_words <= rules.max_notice_words) & is_notice
+
+
+def _is_ill_punctuated(line: Column, n_words: Column, rules: QualityRules) -> Column:
     is_littered = 100 * F.regexp_count(line, F.lit(_MARK_RUN)) > rules.max_mark_run_share * n_words
     is_prose = (n_words >= rules.min_prose_words) & line.rlike(_CLAUSE_END)
+    return is_littered | ~(is_prose | line.rlike(_SENTENCE_END))
+
+
+def _failed_rule(line: Column, n_words: Column, rules: QualityRules) -> Column:
+    """The first rule that a line breaks; null for a good or blank line."""
     return (
         F.when(n_words == 0, None)
-        .when(is_menu | is_caption, "navigation")
-        .when(is_notice, "boilerplate")
-        .when(is_littered | ~(is_prose | line.rlike(_SENTENCE_END)), "punctuation")
+        .when(_is_navigation(line, n_words, rules), "navigation")
+        .when(_is_boilerplate(line, n_words, rules), "boilerplate")
+        .when(_is_ill_punctuated(line, n_words, rules), "punctuation")
     )
 
 
 def _judged_lines(text: Column, rules: QualityRules) -> Column:
     def judge(line: Column, line_no: Column) -> Column:
-        return let(
-            words(line),
-            lambda found: record(
-                line_no=line_no, line=line, words=found, rule=_failed_rule(line, found, rules)
-            ),
-        )
+        def with_rule(found: Column) -> Column:
+            rule = _failed_rule(line, F.size(found).cast("long"), rules)
+            return record(line_no=line_no, line=line, words=found, rule=rule)
+
+        return let(words(line), with_rule)
 
     return F.transform(F.split(text, "\n"), judge)
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting makes equal windows neighbours."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(text_words) - (_WINDOW_WORDS - 1)),
-        lambda start: record(
-            words=F.concat_ws(" ", F.slice(text_words, start, _WINDOW_WORDS)), start=start
-        ),
-    )
+def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another value has too. The key must lead their sort order."""
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda window, i: (window.words == F.get(ordered, i - 1).words)
-            | (window.words == F.get(ordered, i + 1).words),
-        )
+    def beside_an_equal(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, i: keys[i].isin(F.get(keys, i - 1), F.get(keys, i + 1)))
 
-    covered = F.transform(
-        let(F.sort_array(windows), repeated),
-        lambda window: F.array(*(window.start + step for step in range(_WINDOW_WORDS))),
+    return let(
+        F.sort_array(values),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: beside_an_equal(ordered, keys)),
     )
-    n_covered = F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeated_words(text_words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Numbers sort several times faster than strings, so each window is first a number with a hash in
+    its upper half and its start in the lower. Only those with equal hashes are compared by words.
+    """
+
+    def places(start: Column) -> list[Column]:
+        return [start + step for step in range(_WINDOW_WORDS)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(text_words[at] for at in places(start))), 32) + start
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return record(words=F.concat_ws(" ", *(text_words[at] for at in places(start))), start=start)
+
+    starts = F.sequence(F.lit(0), F.size(text_words) - _WINDOW_WORDS)
+    suspects = _with_equals(F.transform(starts, as_number), lambda n: F.shiftright(n, 32))
+    repeated = _with_equals(F.transform(suspects, spelled_out), lambda window: window.words)
+    covered = F.flatten(F.transform(repeated, lambda window: F.array(*places(window.start))))
+    n_covered = F.size(F.array_distinct(covered))
     return F.when(F.size(text_words) > _WINDOW_WORDS, n_covered).otherwise(0)
 
 
