@@ -11,7 +11,9 @@ equal length would almost never meet. Here the sketches follow the sizes instead
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -53,26 +55,26 @@ class Containment:
         return next(k for k in sizes if k >= certain or miss(k) <= self.miss_probability)
 
 
-def _shingles(width: int) -> Column:
+def _shingles(width: int, combine: Callable[..., Column] = partial(F.concat_ws, " ")) -> Column:
     """The text's runs of ``width`` words, ignoring case and punctuation; a shorter text is one."""
 
     def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        joined = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-        return F.when(F.size(words) > 0, joined).otherwise(F.array())
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        found = F.transform(starts, lambda at: combine(*(F.get(words, at + k) for k in range(width))))
+        return F.when(F.size(words) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0), runs)
 
 
-def _hashes(shingles: Column) -> Column:
-    return F.array_distinct(F.transform(shingles, lambda shingle: F.xxhash64(shingle)))
-
-
 def _shingled_items(items: DataFrame, settings: Containment) -> DataFrame:
-    shingles = F.array_distinct(_shingles(settings.shingle_words))
-    item = F.struct("item_id", F.xxhash64("text").alias("content"))
     distinct = items.select("item_id", "text").distinct()
-    shingled = checkpoint(distinct.select(item.alias("item"), shingles.alias("shingles")))
+    shingled = checkpoint(
+        distinct.select(
+            F.struct("item_id", F.xxhash64("text").alias("content")).alias("item"),
+            F.array_distinct(_shingles(settings.shingle_words)).alias("shingles"),
+            F.array_distinct(_shingles(settings.shingle_words, F.xxhash64)).alias("hashes"),
+        )
+    )
     n_shingles = F.size("shingles").cast("long")
     needed = F.ceil(n_shingles * settings.min_share / 100)
     return shingled.where(n_shingles > 0).withColumns({"n_shingles": n_shingles, "needed": needed})
@@ -82,7 +84,7 @@ def _item_sketches(items: DataFrame, settings: Containment) -> DataFrame:
     """One row per item and hash of its sketch. Class c has the items of up to 2^c shingles."""
     sizes = F.lit([settings.sketch_size(1 << size_class) for size_class in range(_SIZE_CLASSES)])
     classed = items.withColumn("size_class", F.ceil(F.log2("n_shingles")).cast("int"))
-    sketch = F.slice(F.sort_array(_hashes(F.col("shingles"))), 1, F.get(sizes, "size_class"))
+    sketch = F.slice(F.sort_array("hashes"), 1, F.get(sizes, "size_class"))
     return checkpoint(classed.select("item", "size_class", "needed", F.explode(sketch).alias("hash")))
 
 
@@ -96,7 +98,8 @@ def _document_sketches(docs: DataFrame, index: DataFrame, width: int) -> DataFra
         return let(highest, lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
 
     keyed = docs.select(document_key().alias("document"), "text")
-    return keyed.select("document", F.explode(let(_hashes(_shingles(width)), sketch)).alias("hash"))
+    hashes = F.explode(let(_shingles(width, F.xxhash64), sketch))
+    return keyed.select("document", hashes.alias("hash"))
 
 
 def _meet(sketches: DataFrame, index: DataFrame, max_bytes: int) -> DataFrame:
@@ -130,7 +133,8 @@ def _contained(docs: DataFrame, items: DataFrame, settings: Containment) -> Data
     """The verified pairs. A text is shingled once, however many items it is compared with."""
     items = _shingled_items(items, settings)
     pairs = _candidates(docs, items, settings)
-    sought = look_up(pairs, items, "item", "document").withColumn("shingle", F.explode("shingles"))
+    sought = look_up(pairs, items.drop("hashes"), "item", "document")
+    sought = sought.withColumn("shingle", F.explode("shingles"))
     texts = docs.select(document_key().alias("document"), "text")
     present = F.array_intersect(_shingles(settings.shingle_words), "sought")
     found = (
