@@ -30,15 +30,17 @@ def _local_stars(ends: np.ndarray) -> pa.RecordBatch:
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        yield _local_stars(np.concatenate([c.to_numpy() for c in pa.Table.from_batches(chunk).columns]))
+        yield _local_stars(
+            np.concatenate([c.to_numpy() for c in pa.Table.from_batches(chunk).columns])
+        )
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For links given as two id columns: each ``node`` that reaches a smaller one, with the least.
 
     Each step contracts the links that share a task into stars, which merges all of a node's roots,
-    and then moves every link up to its root's own root. A node is sent on at most once by each task,
-    so even one that is linked to everything overloads none.
+    and then moves every link up to its root's own root. A node is sent on at most once by each
+    task, so even one that is linked to everything overloads none.
     """
     edges = checkpoint(links.toDF("node", "root").mapInArrow(_contract, _LINKS))
     n_tasks = edges.count() // links_per_task + 1
@@ -49,7 +51,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
             .agg(F.min("root").alias("parent"), F.max("root").alias("rival"))
         )
         contested = parents.where("parent != rival").select("root")
-        nested = parents.select(F.col("parent").alias("root")).distinct().join(parents, "root", "semi")
+        nested = parents.select(F.col("parent").alias("root")).distinct().join(
+            parents, "root", "semi"
+        )
         if not contested.union(nested).count():
             return parents.select(F.col("root").alias("node"), F.col("parent").alias("root"))
         raised = look_up(stars, parents, "root", "node", "left")

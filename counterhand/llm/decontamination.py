@@ -60,7 +60,9 @@ def _shingles(width: int, combine: Callable[..., Column] = partial(F.concat_ws,
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        found = F.transform(starts, lambda at: combine(*(F.get(words, at + k) for k in range(width))))
+        found = F.transform(
+            starts, lambda at: combine(*(F.get(words, at + k) for k in range(width)))
+        )
         return F.when(F.size(words) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0), runs)
@@ -85,7 +87,9 @@ def _item_sketches(items: DataFrame, settings: Containment) -> DataFrame:
     sizes = F.lit([settings.sketch_size(1 << size_class) for size_class in range(_SIZE_CLASSES)])
     classed = items.withColumn("size_class", F.ceil(F.log2("n_shingles")).cast("int"))
     sketch = F.slice(F.sort_array("hashes"), 1, F.get(sizes, "size_class"))
-    return checkpoint(classed.select("item", "size_class", "needed", F.explode(sketch).alias("hash")))
+    return checkpoint(
+        classed.select("item", "size_class", "needed", F.explode(sketch).alias("hash"))
+    )
 
 
 def _document_sketches(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:

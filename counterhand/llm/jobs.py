@@ -1,4 +1,4 @@
-"""The corpus operators applied to stored tables. Each job takes a session and a folder of tables."""
+"""The corpus operators applied to stored tables. Each job takes a session and their folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +59,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a size and checksum to audit the shards by.
 
-    Shards are balanced by their numbers of rows. Adding one moves all borders, so no ``grown_shard``
-    is promised.
+    Shards are balanced by their numbers of rows. Adding one moves all borders, so no
+    ``grown_shard`` is promised.
     """
-    sharded = sharding.shard_by_curve(read_corpus_table(spark, data_dir), SHARD_DIMENSIONS, N_SHARDS)
+    sharded = sharding.shard_by_curve(
+        read_corpus_table(spark, data_dir), SHARD_DIMENSIONS, N_SHARDS
+    )
     content = whole_text().cast("binary")
     return sharded.select(
         "doc_id",
@@ -123,10 +125,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to the newest one that has them, and a digest of the rest."""
+    """How many repeated lines each document loses, and a digest of the text that is left."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     cleaned = repeated_lines.drop_repeated_lines(docs, repeated_lines.LineRules(keep_last=True))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = plan.placements.groupBy("document").agg(F.sum("size").alias("taken"))
     return plan.documents.join(taken, "document", "left").select(
-        "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        "document.doc_id", "size", "source_size", "target", F.coalesce(
+            "taken", F.lit(0)
+        ).alias("taken")
     )
 
 
@@ -147,7 +153,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(found, lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",
@@ -158,7 +166,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the one it contains most fully."""
+    """Whether each document contains benchmark items, how many, and which one most fully."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     items = read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.mark_contaminated(docs, items).drop("text")

@@ -1,8 +1,8 @@
 """One-permutation MinHash of word shingles, with optimal densification and banding.
 
-Each shingle is hashed once. The hash picks a bin, and each bin keeps its smallest hash (Li, Owen and
-Zhang, 2012). An empty bin then copies the first filled bin on its own fixed random walk, which keeps
-the chance that two texts agree in a bin at their Jaccard similarity (Shrivastava, 2017).
+Each shingle is hashed once. The hash picks a bin, and each bin keeps its smallest hash (Li, Owen
+and Zhang, 2012). An empty bin then copies the first filled bin on its own fixed random walk, which
+keeps the chance that two texts agree in a bin at their Jaccard similarity (Shrivastava, 2017).
 """
 
 from dataclasses import dataclass
@@ -23,21 +23,23 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MinHash:
-    """With the defaults, two texts of similarity 0.75 share no band about five times in a million."""
+    """By default, two texts of similarity 0.75 share no band about five times in a million."""
 
     shingle_words: int = 5
     bands: int = 32
     bins_per_band: int = 4
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes, sorted. A text shorter than a shingle is one shingle."""
+        """Each text's distinct shingle hashes, sorted. A text shorter than a shingle has one."""
         words, width = hashed_words(texts), self.shingle_words
         runs = [words.hashes.view(np.uint64)[words.codes]]
         for length in range(1, width):
             runs.append(scrambled(runs[-1][:-1]) + runs[0][length:])
         borders = words.offsets.tolist()
         return [
-            _distinct(runs[n - 1][start : end - n + 1] if (n := min(end - start, width)) else runs[0][:0])
+            _distinct(
+                runs[n - 1][start : end - n + 1] if (n := min(end - start, width)) else runs[0][:0]
+            )
             for start, end in zip(borders, borders[1:])
         ]
 
@@ -45,7 +47,9 @@ class MinHash:
         """One row of bins per set. Every bin is filled, unless the set is empty."""
         n_bins, sizes = self.bands * self.bins_per_band, np.array([len(values) for values in sets])
         values, sparse = np.concatenate(sets), np.full(len(sets) * n_bins, _EMPTY)
-        places = np.repeat(np.arange(len(sets)) * n_bins, sizes) + (values % n_bins).astype(np.int64)
+        places = np.repeat(np.arange(len(sets)) * n_bins, sizes) + (
+            values % n_bins
+        ).astype(np.int64)
         np.minimum.at(sparse, places, values)
         sparse = sparse.reshape(len(sets), n_bins)
 

@@ -1,9 +1,9 @@
 """Mix sources to target weights and deal the mix into shuffled shards, in DataFrame operations.
 
 Each source is a stream of words: its documents in a seeded random order, repeated if need be. The
-stream is cut into as many blocks as its target needs. A splitting tree shares these quotas among the
-shards, each shard draws its own range of the permuted blocks, and its documents are shuffled. Only
-keys and sizes take part; texts are joined in at the end.
+stream is cut into as many blocks as its target needs. A splitting tree shares these quotas among
+the shards, each shard draws its own range of the permuted blocks, and its documents are shuffled.
+Only keys and sizes take part; texts are joined in at the end.
 """
 
 from collections.abc import Sequence
@@ -27,7 +27,7 @@ _DRAWS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class Mixture:
-    """``volume`` is the mix's size over the corpus's; no document comes over ``max_epochs`` times."""
+    """The mix is ``volume`` times the corpus and uses no document over ``max_epochs`` times."""
 
     volume: float = 1.0
     max_epochs: int = 3
@@ -61,7 +61,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Share the volume by weight, and what a source cannot supply among the others, until all can."""
+    """Share the volume by weight, passing on what a source cannot supply until all can."""
     supply, weight = mixture.max_epochs * F.col("source_size"), F.col("weight")
     exhausted, most_exhausted = F.lit(False), -1
     while True:
@@ -73,7 +73,9 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         ).first()
         share = (mixture.volume * (total or 0) - (supplied or 0)) * weight / (open_weight or 1.0)
         if n_exhausted <= most_exhausted or not open_weight:
-            return sources.withColumn("target", F.when(exhausted, supply).otherwise(F.least(share, supply)))
+            return sources.withColumn(
+                "target", F.when(exhausted, supply).otherwise(F.least(share, supply))
+            )
         exhausted, most_exhausted = share > supply, n_exhausted
 
 

@@ -24,8 +24,8 @@ from counterhand.sources.storage import checkpoint
 class Training:
     """Each epoch reads every document once, in ``mixes`` parts.
 
-    Within a part, each task trains a copy of the network with Adagrad. The copies are then averaged,
-    weighted by the words they saw.
+    Within a part, each task trains a copy of the network with Adagrad. The copies are then
+    averaged, weighted by the words they saw.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -39,7 +39,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Maps words to the network's units. ``frequent`` has the words with their own, by frequency."""
+    """Maps words to the network's units. The ``frequent`` words have their own, in this order."""
 
     network: WindowNetwork
     shared_units: int
@@ -70,7 +70,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, how often each unit occurred, and the ``count`` of each repeated ``word``."""
+    """A trained network, the count of each unit, and the ``count`` of each repeated ``word``."""
 
     lexicon: Lexicon
     weights: np.ndarray
@@ -149,9 +149,9 @@ def _train_and_mix(
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and train on all words of all texts, ignoring the case of A to Z.
 
-    Null and empty texts add nothing, repeated rows count again, and equally frequent words are ranked
-    by hash. A corpus without words gives a uniform model. Only ``text`` is read. The weights repeat
-    for the same input in the same partitions.
+    Null and empty texts add nothing, repeated rows count again, and equally frequent words are
+    ranked by hash. A corpus without words gives a uniform model. Only ``text`` is read. The weights
+    repeat for the same input in the same partitions.
     """
     counts = _count_words(docs)
     lexicon, unit_counts = _choose_units(counts, training)
@@ -159,7 +159,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     for epoch in range(training.epochs):
         part = draw(training.mixes, training.seed, f"epoch {epoch}", "text")
         for mix in range(training.mixes):
-            weights = _train_and_mix(docs.select("text").where(part == mix), lexicon, weights, training)
+            weights = _train_and_mix(
+                docs.select("text").where(part == mix), lexicon, weights, training
+            )
     return LanguageModel(lexicon, weights, unit_counts, counts.where("count > 1"))
 
 
@@ -184,7 +186,9 @@ def _score_as_if_seen_once(docs: DataFrame, model: LanguageModel, batch_words: i
                     "doc_id": batch["doc_id"],
                     "n_tokens": lengths,
                     "score": totals.astype(np.float64),
-                    "rare": list_array(np.searchsorted(rare, words.offsets), words.hashes[words.codes[rare]]),
+                    "rare": list_array(
+                        np.searchsorted(rare, words.offsets), words.hashes[words.codes[rare]]
+                    ),
                 }
             )
 
@@ -195,12 +199,12 @@ def _score_as_if_seen_once(docs: DataFrame, model: LanguageModel, batch_words: i
 def score_documents(docs: DataFrame, model: LanguageModel, batch_words: int = 4096) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
-    The likelihood sums the natural logarithms of all words' probabilities, however long the text is.
-    A word that the model never saw counts as seen once. Low perplexity means typical text.
+    The likelihood sums the natural logarithms of all words' probabilities, however long the text
+    is. A word that the model never saw counts as seen once. Low perplexity means typical text.
 
-    A null or wordless text has likelihood 0 and no perplexity. Every row gets a result, so ids may be
-    null or repeated, and equal texts score equally up to rounding. No rows give no rows, and other
-    columns are ignored.
+    A null or wordless text has likelihood 0 and no perplexity. Every row gets a result, so ids may
+    be null or repeated, and equal texts score equally up to rounding. No rows give no rows, and
+    other columns are ignored.
     """
     rough = _score_as_if_seen_once(docs, model, batch_words)
     rows = checkpoint(rough.withColumn("row_no", F.monotonically_increasing_id()))

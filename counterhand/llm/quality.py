@@ -134,7 +134,9 @@ def _repeated_words(text_words: Column) -> Column:
 
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(0x7FFFFFFF).cast("int")
-        return record(words=F.concat_ws(" ", *(text_words[at] for at in places(start))), start=start)
+        return record(
+            words=F.concat_ws(" ", *(text_words[at] for at in places(start))), start=start
+        )
 
     starts = F.sequence(F.lit(0), F.size(text_words) - _WINDOW_WORDS)
     suspects = _with_equals(F.transform(starts, as_number), lambda n: F.shiftright(n, 32))

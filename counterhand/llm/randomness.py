@@ -128,6 +128,8 @@ def discoveries(tested: Column, rate: float) -> Column:
         below_line = F.filter(
             F.sort_array(family.p_value), lambda p, i: p <= rate * (i + 1) / F.size(family)
         )
-        return let(F.array_max(below_line), lambda cut: F.filter(family, lambda x: x.p_value <= cut))
+        return let(
+            F.array_max(below_line), lambda cut: F.filter(family, lambda x: x.p_value <= cut)
+        )
 
     return let(tested, passing)

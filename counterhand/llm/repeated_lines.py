@@ -1,8 +1,8 @@
 """Remove lines that recur across documents, such as menus, notices and copied passages.
 
 A first pass builds Bloom filters of the lines seen once and seen twice. Only lines that the second
-filter suspects are shuffled, to be counted by their full text, and documents without a suspect never
-leave their task. A filter too small for the corpus suspects more lines but changes no result.
+filter suspects are shuffled, to be counted by their full text, and documents without a suspect
+never leave their task. A filter too small for the corpus suspects more lines but changes no result.
 """
 
 from collections.abc import Iterator
@@ -44,7 +44,9 @@ class LineRules:
 def _keyed_lines(text: bytes | None, min_chars: int) -> list[tuple[int, bytes]]:
     """The numbers and keys of a text's lines that are long enough. On bytes, only ASCII changes."""
     keys = enumerate(line.strip() for line in (text or b"").lower().split(b"\n"))
-    return [(line_no, key) for line_no, key in keys if len(key.decode(errors="replace")) >= min_chars]
+    return [
+        (line_no, key) for line_no, key in keys if len(key.decode(errors="replace")) >= min_chars
+    ]
 
 
 def _lines_by_text(texts: pa.Array, min_chars: int) -> list[list[tuple[int, bytes]]]:
@@ -63,7 +65,9 @@ def _seen_twice(docs: DataFrame, rules: LineRules) -> np.ndarray:
             yield pa.record_batch({"hash": _hashes(distinct)})
 
     n_lines = docs.agg(F.sum(F.size(F.split(whole_text(), "\n")))).first()[0] or 0
-    return rules.filters.seen_twice(docs.select("text").mapInArrow(hash_lines, "hash long"), n_lines)
+    return rules.filters.seen_twice(
+        docs.select("text").mapInArrow(hash_lines, "hash long"), n_lines
+    )
 
 
 def _suspects(docs: DataFrame, rules: LineRules) -> Column:
@@ -101,15 +105,15 @@ def _lines_to_drop(suspected: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Every row with the repeats removed from its ``text``, its ``n_lines`` before, and ``n_dropped``.
+    """Every row without the repeats in its ``text``, with ``n_lines`` before and ``n_dropped``.
 
-    Lines end at line feeds. Their key ignores the case of A to Z and ASCII white space at both ends.
-    The document that keeps a key keeps all its lines with that key.
+    Lines end at line feeds. Their key ignores the case of A to Z and ASCII white space at both
+    ends. The document that keeps a key keeps all its lines with that key.
 
-    A null or empty text is one empty line, and a text that loses every line becomes empty. Rows with
-    the same id and text are one document and get equal results. A document with a null id counts, but
-    keeps a repeat only if no document with an id has it. No rows give no rows, and the result columns
-    replace input columns of the same names.
+    A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
+    with the same id and text are one document and get equal results. A document with a null id
+    counts, but keeps a repeat only if no document with an id has it. No rows give no rows, and the
+    result columns replace input columns of the same names.
     """
     rows = packed(docs, document=document_key(), suspects=_suspects(docs, rules))
     suspected = checkpoint(rows.where(F.size("suspects") > 0))

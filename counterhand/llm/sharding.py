@@ -1,7 +1,8 @@
 """Shard rows along a Hilbert curve through their metadata, so that readers can skip most files.
 
-Each dimension is quantised to cells of equal frequency. The curve visits the cells one neighbour at a
-time, so any run of it covers a compact box, and each file spans a narrow range of every dimension.
+Each dimension is quantised to cells of equal frequency. The curve visits the cells one neighbour at
+a time, so any run of it covers a compact box, and each file spans a narrow range of every
+dimension.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +21,7 @@ from counterhand.llm.running_sums import sum_before
 from counterhand.session import small_table
 from counterhand.sources.storage import checkpoint
 
-# ``monotonically_increasing_id`` has the row's number in its low bits and the partition's above them.
+# ``monotonically_increasing_id`` has the row's number in these low bits, and the partition's above.
 _ROW_BITS = 33
 
 
@@ -45,12 +46,14 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def _cell_starts(docs: DataFrame, dimensions: Sequence[str], bits: int) -> pa.Table:
     """The smallest ``value`` of each ``axis`` and ``cell``, from exact counts over all rows.
 
-    A value's cell follows from the middle of its ranks. ``value`` has a field per axis, so that axes of
-    different types are counted in one pass.
+    A value's cell follows from the middle of its ranks. ``value`` has a field per axis, so that
+    axes of different types are counted in one pass.
     """
 
     def only(axis: int) -> Column:
-        fields = {f"on_{k}": F.when(F.lit(k == axis), F.col(name)) for k, name in enumerate(dimensions)}
+        fields = {
+            f"on_{k}": F.when(F.lit(k == axis), F.col(name)) for k, name in enumerate(dimensions)
+        }
         return record(axis=F.lit(axis), value=record(**fields))
 
     values = docs.select(F.inline(F.array(*map(only, range(len(dimensions))))))
@@ -78,16 +81,18 @@ def _curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Colum
     return position(*dimensions)
 
 
-def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], n_shards: int, bits: int = 10) -> DataFrame:
-    """Every row in the curve's order, with its ``curve_index``, ``shard`` and gapless ``slot`` in it.
+def shard_by_curve(
+    docs: DataFrame, dimensions: Sequence[str], n_shards: int, bits: int = 10
+) -> DataFrame:
+    """Every row in the curve's order, with its ``curve_index``, ``shard`` and gapless ``slot``.
 
     ``dimensions`` are columns of numbers, strings or times, each cut into 2 ** ``bits`` cells. The
-    shards' numbers of rows differ by at most one. A crowded cell simply spans several tasks and shards,
-    as ties are ordered by ``doc_id`` and text.
+    shards' numbers of rows differ by at most one. A crowded cell simply spans several tasks and
+    shards, as ties are ordered by ``doc_id`` and text.
 
     Nulls lie at the low end of their dimension, and null ids and texts are placed like any others.
-    Repeated rows get neighbouring slots. With fewer rows than shards, some shards stay empty, and no
-    rows give no rows. The result columns replace input columns of the same names.
+    Repeated rows get neighbouring slots. With fewer rows than shards, some shards stay empty, and
+    no rows give no rows. The result columns replace input columns of the same names.
     """
     if not 0 < bits * len(dimensions) < 64 or n_shards < 1:
         raise ValueError("a curve needs 1 to 63 bits over all dimensions, and at least one shard")
@@ -113,8 +118,9 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], n_shards: int, bi
 def write_shards(sharded: DataFrame, folder: str, dimensions: Sequence[str]) -> DataFrame:
     """Write ``shard_by_curve``'s rows into a new folder, by shard, and return their manifest.
 
-    The manifest has each ``file`` with its ``shard``, ``n_rows``, and the ``low`` and ``high`` values of
-    the dimensions. Parquet's own statistics let Spark skip the same files when it filters the folder.
+    The manifest has each ``file`` with its ``shard``, ``n_rows``, and the ``low`` and ``high``
+    values of the dimensions. Parquet's own statistics let Spark skip the same files when it filters
+    the folder.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     stored = sharded.sparkSession.read.schema(sharded.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Split block quotas among shards as a global shuffle would, but working on counts alone.
 
 A node of the tree is a range of shards with the number of blocks that each source owes it. Its left
-half gets a multivariate hypergeometric draw from those numbers and its right half the rest, so every
-quota is met exactly and shards differ by at most one block. Draws are seeded hashes.
+half gets a multivariate hypergeometric draw from those numbers and its right half the rest, so
+every quota is met exactly and shards differ by at most one block. Draws are seeded hashes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -78,11 +78,15 @@ def _halve(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
         return record(low=first, high=end, quotas=F.filter(shares, lambda q: q.n_draws > 0))
 
     def rest(quota: Column, n: Column) -> Column:
-        return record(source=quota.source, first_draw=quota.first_draw + n, n_draws=quota.n_draws - n)
+        return record(
+            source=quota.source, first_draw=quota.first_draw + n, n_draws=quota.n_draws - n
+        )
 
     def children(taken: Column) -> Column:
         left = F.zip_with(quotas, taken, lambda quota, n: quota.withField("n_draws", n))
-        both = F.array(child(low, middle, left), child(middle, high, F.zip_with(quotas, taken, rest)))
+        both = F.array(
+            child(low, middle, left), child(middle, high, F.zip_with(quotas, taken, rest))
+        )
         return F.filter(both, lambda node: F.size(node.quotas) > 0)
 
     sizes = _capacity(low, high, n_shards), _capacity(low, middle, n_shards)
@@ -96,8 +100,8 @@ def split_quotas(
     """Share each ``source``'s ``quota`` of blocks among the shards.
 
     Returns ``shard``, ``source``, ``first_draw`` and ``n_draws``. A source's ranges of draws are
-    disjoint and cover 0 to its quota. A node is one row, so every ``sources_per_tree`` sources get a
-    tree of their own, which fills its share of each shard.
+    disjoint and cover 0 to its quota. A node is one row, so every ``sources_per_tree`` sources get
+    a tree of their own, which fills its share of each shard.
     """
     numbered = number_rows(quotas.where("quota > 0").select("source", "quota"), None, ["source"])
     whole = record(source="source", first_draw=F.lit(0).cast("long"), n_draws="quota")

@@ -2,7 +2,8 @@
 
 The rules become a sorted array of digests that every executor maps into memory, so pages are judged
 where they lie, without a shuffle. A URL first looks up the suffixes of its host. A host that has
-rules lists the lengths of their paths, and only those prefixes of the URL's path are then looked up.
+rules lists the lengths of their paths, and only those prefixes of the URL's path are then looked
+up.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ _DECISION = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
 @dataclass(frozen=True)
 class UrlIndex:
-    """The names of the index files that the executors hold, and the most labels of any rule's host."""
+    """The names of the index files on the executors, and the most labels of any rule's host."""
 
     files: tuple[str, ...]
     max_labels: int
@@ -39,26 +40,31 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _entries(rules: DataFrame) -> DataFrame:
-    """One entry per rule with its ``verdict``, and one per host with its rules' ``path_lengths``."""
+    """One entry per rule with its ``verdict``, and one per host with its ``path_lengths``."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    usable = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
+    usable = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(
+        ALLOW, BLOCK
+    )
     both = F.array(
         record(key=F.concat(host, path), verdict="verdict", length=F.lit(None).cast("int")),
         record(key=host, verdict=F.lit(None).cast("string"), length=F.length(path)),
     )
     grouped = rules.where(usable).select(F.inline(both)).groupBy("key")
-    return grouped.agg(F.max("verdict").alias("verdict"), F.collect_set("length").alias("path_lengths"))
+    return grouped.agg(
+        F.max("verdict").alias("verdict"), F.collect_set("length").alias("path_lengths")
+    )
 
 
 def build_url_index(rules: DataFrame, file_bytes: int = 64 << 20) -> UrlIndex:
     """Index rules (``host``, ``path``, ``verdict``) and hand the files to all executors.
 
-    The entries are measured and split by digest into files of about ``file_bytes``, so a list of any
-    length needs no more memory than that. The files lie in the shared folder, where an executor that
-    joins later finds them.
+    The entries are measured and split by digest into files of about ``file_bytes``, so a list of
+    any length needs no more memory than that. The files lie in the shared folder, where an executor
+    that joins later finds them.
 
-    A null path fits every path. A rule is ignored if it has no host, a path that does not start with a
-    slash, or a verdict other than allow or block. If a rule is given with both verdicts, it blocks.
+    A null path fits every path. A rule is ignored if it has no host, a path that does not start
+    with a slash, or a verdict other than allow or block. If a rule is given with both verdicts, it
+    blocks.
     """
     spark, entries = rules.sparkSession, storage.checkpoint(_entries(rules))
     n_bytes, max_labels = entries.agg(
@@ -78,10 +84,14 @@ def _hits(parts: list[DigestIndex], probes: list[tuple], column: str) -> Iterato
     """The probes, which end in a key, that have a value in the column, each followed by it."""
     keys = [probe[-1] for probe in probes]
     for part in parts:
-        yield from ((*probe, value) for probe, value in zip(probes, part.get(keys, column)) if value)
+        yield from (
+            (*probe, value) for probe, value in zip(probes, part.get(keys, column)) if value
+        )
 
 
-def _decide(parts: list[DigestIndex], max_labels: int, hosts: list[str], paths: list[str]) -> pa.Array:
+def _decide(
+    parts: list[DigestIndex], max_labels: int, hosts: list[str], paths: list[str]
+) -> pa.Array:
     suffixes = [
         (row, ".".join(labels[-n:]))
         for row, labels in enumerate(host.rsplit(".", max_labels) for host in hosts)
@@ -99,11 +109,11 @@ def _decide(parts: list[DigestIndex], max_labels: int, hosts: list[str], paths:
 
 
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
-    The host follows the first ``://``, with any port, and A to Z are lowered. A rule fits its host and
-    all subdomains if the path starts with its own. The longest rule wins, and of equally long ones that
-    with the longer host. Without one, ``rule`` is null and the verdict is ``default``.
+    The host follows the first ``://``, with any port, and A to Z are lowered. A rule fits its host
+    and all subdomains if the path starts with its own. The longest rule wins, and of equally long
+    ones that with the longer host. Without one, ``rule`` is null and the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path and no rule. Every row is judged
     alone, however long its URL is and however often it is repeated. No rows give no rows, and the
@@ -117,6 +127,8 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = ALLOW) -> DataF
             yield _decide(parts, index.max_labels, hosts.to_pylist(), paths.to_pylist())
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    rows = packed(pages, host=_ascii_lower(host), path=path).withColumn("decision", decide("host", "path"))
+    rows = packed(pages, host=_ascii_lower(host), path=path).withColumn(
+        "decision", decide("host", "path")
+    )
     verdict = F.coalesce("decision.verdict", F.lit(default))
     return unpacked(rows, host="host", path="path", rule="decision.rule", verdict=verdict)

@@ -23,14 +23,22 @@ def _is_response() -> Column:
 def _owners(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each record that reaches a response, one link further at each step."""
     both_ways = F.array(
-        record(record_id="record_id", neighbour="other"), record(record_id="other", neighbour="record_id")
+        record(record_id="record_id", neighbour="other"), record(
+            record_id="other", neighbour="record_id"
+        )
+    )
+    links = records.select("record_id", F.explode("concurrent_to").alias("other")).select(
+        F.inline(both_ways)
+    )
+    reached = records.where(_is_response()).select(
+        "record_id", F.col("record_id").alias("capture_id")
     )
-    links = records.select("record_id", F.explode("concurrent_to").alias("other")).select(F.inline(both_ways))
-    reached = records.where(_is_response()).select("record_id", F.col("record_id").alias("capture_id"))
     owners = [reached.limit(0)]
     while (links := checkpoint(links.join(reached, "record_id", "anti"))).count():
         offers = look_up(links, reached.toDF("neighbour", "capture_id"), "neighbour", "record_id")
-        reached = checkpoint(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+        reached = checkpoint(
+            offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+        )
         if not reached.count():
             break
         owners.append(reached)
@@ -38,13 +46,14 @@ def _owners(records: DataFrame) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, ``response``, and lists of ``requests`` and ``metadata``.
-
-    ``records`` has the columns of ``read_records``, of which only ``record_id``, ``record_type`` and
-    ``concurrent_to`` are needed; all that it has are nested. A response, revisit or resource starts a
-    capture. Any other record joins the nearest one over its links, the smallest id winning a tie, and
-    is listed under ``metadata`` unless it is a request. One that reaches none is a capture of its own
-    with a null response. Records with the same id count once, and no records give no captures.
+    """One row per capture: ``capture_id``, ``response``, and its ``requests`` and ``metadata``.
+
+    ``records`` has the columns of ``read_records``, of which only ``record_id``, ``record_type``
+    and ``concurrent_to`` are needed; all that it has are nested. A response, revisit or resource
+    starts a capture. Any other record joins the nearest one over its links, the smallest id winning
+    a tie, and is listed under ``metadata`` unless it is a request. One that reaches none is a
+    capture of its own with a null response. Records with the same id count once, and no records
+    give no captures.
     """
     records = checkpoint(
         records.select("record_id", "record_type", "concurrent_to", F.struct("*").alias("record"))
@@ -64,17 +73,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(listed(is_request).alias("requests"), listed(~is_request).alias("metadata"))
     )
-    responses = records.where(_is_response()).selectExpr("record_id AS capture_id", "record AS response")
+    responses = records.where(_is_response()).selectExpr(
+        "record_id AS capture_id", "record AS response"
+    )
     lists = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
     return responses.join(companions, "capture_id", "full").withColumns(lists)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add ``original``: the capture that a revisit refers to, if it is there, and otherwise null."""
+    """Add ``original``: the capture that a revisit refers to if it is there, and else null."""
     captures = checkpoint(captures.drop("original"))
     target = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
     revisits = captures.withColumn("target", target).where(F.isnotnull("target"))
-    candidates = captures.select(F.col("capture_id").alias("target"), F.struct("*").alias("original"))
+    candidates = captures.select(
+        F.col("capture_id").alias("target"), F.struct("*").alias("original")
+    )
     originals = checkpoint(candidates.join(revisits.groupBy("target").count(), "target"))
     resolved = look_up(revisits, originals, "target", "capture_id", "left", "count")
     others = captures.where(target.isNull())

@@ -1,7 +1,7 @@
 """Write pages as WARC 1.1 archives, and read archives as one row per record.
 
-Spark's own text source moves the bytes, so any store that it reaches will do, and the files of a task
-that failed or ran twice are never published.
+Spark's own text source moves the bytes, so any store that it reaches will do, and the files of a
+task that failed or ran twice are never published.
 """
 
 import base64
@@ -37,7 +37,7 @@ RECORDS = (
 _MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*))?([^#]*)")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
-# Spark ends each row with a separator. A gzip member under 16 MB ends with a zero byte anyway, so that
+# Spark ends each row with a separator. A gzip member under 16 MB ends with a zero anyway, so that
 # byte is left to Spark; a longer member is followed by an empty one.
 _ROW_END = b"\0"
 _EMPTY_MEMBER = bytes.fromhex("1f8b0800000000000003" "0300" "0000000000000000")
@@ -45,7 +45,7 @@ _EMPTY_MEMBER = bytes.fromhex("1f8b0800000000000003" "0300" "0000000000000000")
 
 @dataclass(frozen=True)
 class Archiving:
-    """How pages are archived. A repeated payload of ``min_revisit_bytes`` or more is stored once."""
+    """How pages are archived. A payload of ``min_revisit_bytes`` or more is stored only once."""
 
     captured_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     min_revisit_bytes: int = 0
@@ -85,7 +85,9 @@ def _transaction(page: dict, date: str, level: int) -> bytes:
         return _member({"WARC-Type": kind, **more, **common}, block, level)
 
     def companion(kind: str, content_type: str, block: str) -> bytes:
-        ids = {"WARC-Record-ID": _record_id(own["capture"], kind), "WARC-Concurrent-To": response_id}
+        ids = {
+            "WARC-Record-ID": _record_id(own["capture"], kind), "WARC-Concurrent-To": response_id
+        }
         return member(kind, content_type, block.encode(), ids)
 
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -109,15 +111,19 @@ def _transaction(page: dict, date: str, level: int) -> bytes:
 
 
 def _with_originals(pages: DataFrame, date: str, min_bytes: int) -> DataFrame:
-    """Each page's ``payload`` and ``own`` identity, and the ``original`` if the payload is repeated."""
+    """Each page's ``payload`` and ``own`` identity, and the ``original`` of a repeated payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page_id, content = F.col("page_id").cast("long"), F.col("content")
-    capture = F.sha2(F.to_json(record(id=page_id, url="url", content=content, date=F.lit(date))), 256)
+    capture = F.sha2(
+        F.to_json(record(id=page_id, url="url", content=content, date=F.lit(date))), 256
+    )
     own = record(lacks_id=page_id.isNull(), page_id=page_id, capture=capture, url="url")
     # A payload too small to revisit gets a key of its own.
     key = F.when(F.length("payload") >= min_bytes, content).otherwise(F.col("own.capture"))
     rows = (
-        pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+        pages.select(
+            "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
+        )
         .withColumn("own", own)
         .select("payload", "own", key.alias("key"))
     )
@@ -129,12 +135,13 @@ def _with_originals(pages: DataFrame, date: str, min_bytes: int) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None = None) -> None:
     """Write pages (``page_id``, ``url``, ``html``) as ``.warc.gz`` files into a new folder.
 
-    Of the pages with one payload, that with the smallest id is a response and the others revisit it.
+    Of the pages with one payload, that with the smallest id is a response and the others revisit
+    it.
 
     A null html is an empty payload, and a long one is stored whole. A null or empty URL becomes
-    ``about:blank``, and spaces, control and non-ASCII characters in one are percent-encoded. A null id
-    ranks last. Repeated rows are written under the same record ids, so they read back as one capture.
-    No rows give no archives, and other columns are ignored.
+    ``about:blank``, and spaces, control and non-ASCII characters in one are percent-encoded. A null
+    id ranks last. Repeated rows are written under the same record ids, so they read back as one
+    capture. No rows give no archives, and other columns are ignored.
     """
     spark, archiving = pages.sparkSession, archiving or Archiving()
     date = f"{archiving.captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -145,9 +152,13 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None =
             ended = (row if row.endswith(_ROW_END) else row + _EMPTY_MEMBER for row in rows)
             yield pa.record_batch({"members": [row.removesuffix(_ROW_END) for row in ended]})
 
-    rows = _with_originals(pages, date, archiving.min_revisit_bytes).mapInArrow(encode, "members binary")
+    rows = _with_originals(pages, date, archiving.min_revisit_bytes).mapInArrow(
+        encode, "members binary"
+    )
     writer = rows.select(F.col("members").cast("string")).write
-    writer.option("maxRecordsPerFile", archiving.captures_per_file).text(folder, "none", _ROW_END.decode())
+    writer.option("maxRecordsPerFile", archiving.captures_per_file).text(
+        folder, "none", _ROW_END.decode()
+    )
     for name in storage.list_names(spark, folder):
         if name.endswith(".txt") and storage.size_in_bytes(spark, path := f"{folder}/{name}"):
             storage.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
@@ -164,7 +175,8 @@ def _named_fields(header: str) -> dict[str, list[str]]:
 def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[str, dict, bytes, str | None]]:
     """The header, fields, block and problem of each record in a file that was split at ``WARC/``.
 
-    Records are framed by their stated length, so a block may itself contain what looks like a record.
+    Records are framed by their stated length, so a block may itself contain what looks like a
+    record.
     """
     pieces = iter(pieces)
     if (preamble := next(pieces, b"")).strip():
@@ -184,7 +196,8 @@ def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[str, dict, bytes, str | N
             parts.append(more)
             missing -= len(_MAGIC) + len(more)
         content = _MAGIC.join(parts)
-        problem = "truncated" if missing > 0 else "wrong length" if content[int(stated) :].strip() else None
+        overlong = content[int(stated) :].strip()
+        problem = "truncated" if missing > 0 else "wrong length" if overlong else None
         yield header, fields, content[: int(stated)], problem
 
 
@@ -196,7 +209,9 @@ def _parsed(file: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
             head, _, payload = block.partition(_BLANK_LINE)
             http_header = head.decode("latin-1")
         digest, stated = _digest(payload), first("warc-payload-digest", "")
-        is_checkable = first("warc-type") == "response" and re.fullmatch("sha1:[A-Z2-7]{32}", stated)
+        is_checkable = first("warc-type") == "response" and re.fullmatch(
+            "sha1:[A-Z2-7]{32}", stated
+        )
         if is_checkable and not stated.endswith(digest):
             problem = problem or "wrong digest"
         yield (
@@ -219,9 +234,10 @@ def _parsed(file: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
 def read_records(spark: SparkSession, folder: str, batch_bytes: int = 4 << 20) -> DataFrame:
     """One row per record of the ``.warc.gz`` files in a folder, with the columns of ``RECORDS``.
 
-    Each file streams through one task, so it may be of any size. ``payload`` is the block without its
-    HTTP header, and its length and base32 SHA-1 digest are computed from the bytes read. A damaged
-    record is returned with its ``problem``, and one without an id gets one from its place in the file.
+    Each file streams through one task, so it may be of any size. ``payload`` is the block without
+    its HTTP header, and its length and base32 SHA-1 digest are computed from the bytes read. A
+    damaged record is returned with its ``problem``, and one without an id gets one from its place
+    in the file.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
     content = itemgetter(schema.get_field_index("header"), schema.get_field_index("payload"))
@@ -239,4 +255,6 @@ def read_records(spark: SparkSession, folder: str, batch_bytes: int = 4 << 20) -
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     pieces = spark.read.text(folder, lineSep=_MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    return pieces.selectExpr("_metadata.file_path", "binary(value) AS piece").mapInArrow(parse, RECORDS)
+    return pieces.selectExpr("_metadata.file_path", "binary(value) AS piece").mapInArrow(
+        parse, RECORDS
+    )

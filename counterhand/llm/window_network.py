@@ -100,7 +100,9 @@ class WindowNetwork:
         of_member = result.member_odds[masked % self.members, column]
         return np.log(np.maximum(of_class * of_member, np.finfo(np.float32).tiny))
 
-    def gradient(self, weights: np.ndarray, neighbours: np.ndarray, masked: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, neighbours: np.ndarray, masked: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the batch's summed negative log-probability."""
         layers, gradient = self.layers(weights), np.zeros_like(weights)
         slopes = self.layers(gradient)
