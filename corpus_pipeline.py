@@ -1,7 +1,8 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given, including any extra ones, and turn no rows into no rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns that they were given, including any extra ones, and turn no rows into no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, also one with nulls or a repeat, its ``curve_index``, ``shard`` and ``slot``."""
+    """Give every row, even a repeat or one with nulls, ``curve_index``, ``shard`` and ``slot``."""
     return sharding.shard_by_curve(docs, jobs.SHARD_DIMENSIONS, jobs.N_SHARDS)
 
 
@@ -54,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read again."""
+    """Apply the stages to ``documents``, storing each result in the shared folder."""
     folder, docs = work_folder(spark, "corpus"), jobs.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
