@@ -5,7 +5,6 @@ Everything goes through Hadoop's file systems, so a path may name any store the
 
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,12 +77,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of each file at or under a path, listing no further than the caller reads."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at or under a path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return files.selectExpr(f"concat_ws('-', count(*), hex(bit_xor({each})))").first()[0]
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this run."""
     file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        yield files.next().getLen()
+    file_system.delete(location, True)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

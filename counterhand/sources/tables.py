@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,6 @@ from counterhand.functions.quantities import AMOUNT
 from counterhand.functions.slots import SLOTS
 from counterhand.functions.spans import SPANS
 from counterhand.session import side_by_side
-from counterhand.sources.storage import file_sizes
 
 _SESSION_COLUMNS = "session_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -47,9 +46,6 @@ SCHEMAS = {
 # Logs can deliver a row more than once. Its copies share the id in the first column.
 _LOGS = ("messages", "guided_turns", "web_requests")
 _LOOKUP_TABLES = ("gazetteer", "comparator_phrases", "faq")
-_FEW_FILES = 4
-_SMALL_TABLE_BYTES = 128 << 20
-_BYTES_PER_TASK = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,24 +58,12 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _tasks_for_small_table(spark: SparkSession, path: str) -> int:
-    """How many tasks should share a table of a few small files; 0 for any other table."""
-    sizes = list(islice(file_sizes(spark, path), _FEW_FILES + 1))
-    if len(sizes) > _FEW_FILES or sum(sizes) > _SMALL_TABLE_BYTES:
-        return 0
-    tasks = min(sum(sizes) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    # Spark takes a request for its usual number of partitions as met by an earlier shuffle, which
-    # it then coalesces.
-    return tasks - 1 if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) else tasks
-
-
 def read_table(
     spark: SparkSession, data_dir: str, name: str, only: Column | None = None
 ) -> DataFrame:
     """A table with every row once, or ``only`` some of its rows.
 
-    Copies are merged before any shuffle, however many of them one row has. A small table is then
-    shared out, as it would otherwise leave most cores idle.
+    Copies are merged before any shuffle, however many of them one row has.
     """
     rows = read_deliveries(spark, data_dir, name)
     if only is not None:
@@ -90,10 +74,7 @@ def read_table(
     # only, after which the branches could no longer share one scan and shuffle.
     row_id = rows.columns[0]
     rows = rows.where(F.isnotnull(row_id))
-    if name in _LOGS:
-        rows = rows.dropDuplicates([row_id])
-    tasks = _tasks_for_small_table(spark, table_path(data_dir, name))
-    return rows.repartition(tasks, row_id) if tasks > 1 else rows
+    return rows.dropDuplicates([row_id]) if name in _LOGS else rows
 
 
 def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
