@@ -1,70 +1,97 @@
 """Upserts into plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.sources import storage
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_MAX_CHANGE_SETS = 50
+# Parts are merged until each is at least this many times larger than all later ones together.
+_SIZE_RATIO = 2
+
+
+def _loads(part: str) -> range:
+    first, last = map(int, part.split("-"))
+    return range(first, last + 1)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table that holds, for each ``key``, the row that is greatest by ``order``.
 
-    An upsert writes its rows to a new numbered folder, so its cost follows the batch and not the
-    table. Once the changes reach half the size of the last snapshot they are merged into a new
-    one. A folder counts only when it is complete and is never changed afterwards, so a failed
-    upsert loses nothing, and loads may repeat or come in any order. There must be one writer.
+    An upsert writes its rows as a new part, so its cost follows the batch and not the table. Parts
+    are merged only with others of a similar size. So there are few of them, and small upserts never
+    rewrite a large table. A part is a folder named for the loads in it. It counts only when it is
+    complete and is never changed afterwards, so a failed upsert loses nothing, and loads may repeat
+    or come in any order. There must be one writer.
+
+    A writer removes the parts that it wrote itself one merge after they were superseded, which
+    gives readers time to finish. It leaves those of earlier writers, and ``superseded`` lists them.
     """
 
     spark: SparkSession
     folder: str
     key: str
     order: Sequence[str]
+    _own_parts: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._live_parts()
-        if not parts:
+        if not (parts := self._live_parts()):
             raise FileNotFoundError(f"nothing is stored in {self.folder}")
-        rows = self.spark.read.parquet(*parts)
-        return rows if len(parts) == 1 else self._newest(rows)
+        return self._merged(parts)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, and replace the whole row of a key where a newer one is given."""
-        parts = self._live_parts()
-        written = self._next_part(parts, _CHANGES if parts else _SNAPSHOT)
-        storage.write_table(self._newest(rows), written)
-        snapshot, *changes = (storage.size_in_bytes(self.spark, p) for p in [*parts, written])
-        if 2 * sum(changes) > snapshot or len(changes) >= _MAX_CHANGE_SETS:
-            self.compact()
+        older = self._live_parts()
+        load = _loads(older[-1]).stop if older else 1
+        similar = [self._write(self._newest(rows), load, load)]
+        while older and self._size(older[-1]) < _SIZE_RATIO * sum(map(self._size, similar)):
+            similar.insert(0, older.pop())
+        self._merge(similar)
 
     def compact(self) -> None:
-        """Merge all changes into one snapshot. Folders before it are no longer read."""
-        parts = self._live_parts()
+        """Merge all parts into one, which can then be read without a shuffle."""
+        self._merge(self._live_parts())
+
+    def superseded(self) -> list[str]:
+        """The names of the parts that are no longer read."""
+        return sorted(set(storage.list_names(self.spark, self.folder)) - set(self._live_parts()))
+
+    def _merge(self, parts: list[str]) -> None:
         if len(parts) > 1:
-            storage.write_table(self.read(), self._next_part(parts, _SNAPSHOT))
+            for expired in self._own_parts.intersection(self.superseded()):
+                storage.remove(self.spark, f"{self.folder}/{expired}")
+                self._own_parts.remove(expired)
+            self._write(self._merged(parts), _loads(parts[0])[0], _loads(parts[-1])[-1])
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{self.folder}/{part}" for part in parts))
+        return rows if len(parts) == 1 else self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name != self.key]
         newest = F.max_by(F.struct(*others), F.struct(*self.order))
         return rows.groupBy(self.key).agg(newest.alias("newest")).select(self.key, "newest.*")
 
+    def _write(self, rows: DataFrame, first_load: int, last_load: int) -> str:
+        part = f"{first_load:09d}-{last_load:09d}"
+        storage.write_table(rows, f"{self.folder}/{part}")
+        self._own_parts.add(part)
+        return part
+
+    def _size(self, part: str) -> int:
+        return storage.size_in_bytes(self.spark, f"{self.folder}/{part}")
+
     def _live_parts(self) -> list[str]:
-        """The last complete snapshot and the complete changes after it."""
-        parts = []
-        for name in reversed(storage.list_names(self.spark, self.folder)):
-            if storage.is_complete(self.spark, f"{self.folder}/{name}"):
-                parts.insert(0, f"{self.folder}/{name}")
-                if name.endswith(_SNAPSHOT):
-                    break
+        """The widest complete parts that hold all loads between them, oldest first."""
+        names, parts, next_load = storage.list_names(self.spark, self.folder), [], 1
+        for part in sorted(names, key=lambda name: (_loads(name).start, -_loads(name).stop)):
+            if _loads(part).start == next_load and storage.is_complete(
+                self.spark, f"{self.folder}/{part}"
+            ):
+                parts.append(part)
+                next_load = _loads(part).stop
         return parts
-
-    def _next_part(self, parts: list[str], kind: str) -> str:
-        last = int(parts[-1].rpartition("/")[2].partition("-")[0]) if parts else 0
-        return f"{self.folder}/{last + 1:09d}-{kind}"
