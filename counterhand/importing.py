@@ -1,7 +1,8 @@
 """Making input tables out of plain CSV records, for a shop that starts from spreadsheets.
 
-CSV files have no ids, times or embeddings. Rows are numbered in the order of their file, so where
-the smallest id wins a tie, the earlier record does. Embeddings come from the built-in encoder.
+CSV files have no ids, times or embeddings. Rows are numbered by file and by their place in it, so
+where the smallest id wins a tie, the earlier record does. Times are those of the files, and
+embeddings come from the built-in encoder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from counterhand.functions.draws import DEFAULT_SEED, draw
 from counterhand.functions.text import phrase
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.encoders import hashed_encoder
-from counterhand.sources import csv_files, tables
+from counterhand.operators.skew import number_rows
+from counterhand.sources import csv_files, storage, tables
 
 # The input table that each kind of file becomes.
 TABLES = {
@@ -38,9 +40,9 @@ def _split() -> Column:
     return F.when(held_out, "test").otherwise("train")
 
 
-def _added_columns(kind: str) -> dict[str, Column]:
+def _added_columns(kind: str, n_stored: int) -> dict[str, Column]:
     """The columns of a kind's table that its files lack."""
-    row_no, now = F.monotonically_increasing_id(), F.localtimestamp()
+    row_no, now = F.col("ord") + n_stored, F.col("origin.modified").cast("timestamp_ntz")
     embed = hashed_encoder(EMBEDDING_SIZE).encode
     unlogged = {"session_id": F.lit(None).cast("long"), "sent_at": now, "received_at": now}
     return {
@@ -52,11 +54,23 @@ def _added_columns(kind: str) -> dict[str, Column]:
 
 
 def import_records(records: DataFrame, kind: str, data_dir: str) -> DataFrame:
-    """Store well-formed records as their input table, which must not exist yet, and return it."""
-    columns = StructType.fromDDL(tables.SCHEMAS[TABLES[kind]]).names
-    rows = records.withColumns(_added_columns(kind)).select(*columns)
-    rows.write.parquet(tables.table_path(data_dir, TABLES[kind]), mode="errorifexists")
-    return tables.read_deliveries(records.sparkSession, data_dir, TABLES[kind])
+    """Add the well-formed records of new files to their input table, and return the whole table.
+
+    Each row remembers its ``source_file``, so an import may be repeated or continued with more
+    files. A table that was not made by importing is refused.
+    """
+    spark, table = records.sparkSession, TABLES[kind]
+    path, n_stored = tables.table_path(data_dir, table), 0
+    if storage.exists(spark, path):
+        stored = spark.read.schema("source_file string").parquet(path)
+        n_stored, n_imported = stored.selectExpr("count(*)", "count(source_file)").first()
+        if n_imported < n_stored:
+            raise FileExistsError(f"{path} holds rows that were not imported")
+        records = records.join(stored.distinct(), F.expr("origin.file = source_file"), "anti")
+    rows = number_rows(records, None, ["origin"]).withColumns(_added_columns(kind, n_stored))
+    columns = StructType.fromDDL(tables.SCHEMAS[table]).names
+    rows.selectExpr(*columns, "origin.file AS source_file").write.parquet(path, mode="append")
+    return tables.read_deliveries(spark, data_dir, table)
 
 
 def import_files(spark: SparkSession, path: str, kind: str, data_dir: str) -> DataFrame:

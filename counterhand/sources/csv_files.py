@@ -4,14 +4,20 @@ Quoted fields may hold commas, line breaks and doubled quotes. Backslashes are o
 and empty lines are not records. Files are read in parallel, each by one task.
 """
 
+import re
+import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterhand.functions.arrays import record
 from counterhand.functions.text import find_all
 from counterhand.session import side_by_side, small_table
-from counterhand.sources.storage import checkpoint, write_table
+from counterhand.sources.storage import checkpoint, make_folder, write_table
 
 
 class Layout(NamedTuple):
@@ -30,8 +36,6 @@ LAYOUTS = {
     "questions": Layout(("text",), False),
 }
 
-MAX_FIELDS = 20_480
-
 _QUOTED = r'"[^"]*+"?'
 _RECORD = rf'(?:{_QUOTED}|[^"\n]++)++'
 
@@ -41,40 +45,63 @@ def _content_with_line_feeds() -> Column:
 
 
 def place_files(uploads: DataFrame, folder: str) -> None:
-    """Write each ``(file_id, content)`` as a file under ``folder/file_id=<id>``.
+    """Write each ``(file_id, content)`` as ``folder/<file_id>.csv``, from the tasks that hold them.
 
-    Spark's reader takes a file's first line break for its line ending, which goes wrong where LF
-    and CRLF are mixed. The placed files use LF throughout.
+    A file appears under its name only when it is whole, so a task may fail or run twice. Spark's
+    reader takes a file's first line break for its line ending, which goes wrong where LF and CRLF
+    are mixed. The placed files use LF throughout.
     """
-    contents = uploads.select("file_id", _content_with_line_feeds())
-    contents.write.partitionBy("file_id").mode("overwrite").text(folder)
+    # PyArrow knows S3 by its own scheme, not by those of Hadoop's connectors.
+    uri = re.sub("^s3[an]:", "s3:", make_folder(uploads.sparkSession, folder))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(uri)
+        unfinished = f"{path}/.{uuid.uuid4().hex}"
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                with files.open_output_stream(unfinished) as stream:
+                    stream.write(content.as_buffer())
+                files.move(unfinished, f"{path}/{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    contents = uploads.select("file_id", _content_with_line_feeds().alias("content"))
+    contents.mapInArrow(place, "file_id long").write.format("noop").mode("append").save()
+
+
+def _most_fields(spark: SparkSession, path: str) -> int:
+    """A bound on any record's fields. One that spans lines has a quote on each with a field."""
+    counts = (f"length(value) - length(replace(value, '{mark}'))" for mark in ',"')
+    lines = spark.read.text(path).selectExpr("_metadata.file_path", *counts)
+    spanning = "IF(any(quotes % 2 = 1), sum(IF(quotes > 0, commas, 0)), 0)"
+    by_file = lines.toDF("file", "commas", "quotes").groupBy("file")
+    return by_file.agg(F.expr(f"max(commas) + {spanning} + 2 AS n")).agg(F.max("n")).first()[0] or 0
 
 
 def read_files(
-    spark: SparkSession,
-    path: str,
-    layout: Layout,
-    max_fields: int = MAX_FIELDS,
-    placed: bool = False,
+    spark: SparkSession, path: str, layout: Layout, most_fields: int | None = None
 ) -> DataFrame:
     """Read a CSV file or folder with the schema that its layout declares.
 
     Empty fields are null, and ``bad_record`` holds the text of a record with the wrong number of
-    fields. A record with more than ``max_fields`` stops the reader. Files that were ``placed``
-    also give their ``file_id``.
+    fields. ``origin`` has the record's ``file``, when that was ``modified``, and a ``place`` that
+    rises within it. The reader needs room for the widest record, which is measured unless given.
     """
-    columns = [f"{name} string" for name in (*layout.fields, "bad_record")]
     records = spark.read.csv(
         path,
-        schema=", ".join([*columns, "file_id bigint"] if placed else columns),
+        schema=", ".join(f"{name} string" for name in (*layout.fields, "bad_record")),
         header=layout.header,
         multiLine=True,
         escape='"',
-        maxColumns=max_fields,
+        maxColumns=len(layout.fields) + (most_fields or _most_fields(spark, path)),
         columnNameOfCorruptRecord="bad_record",
     )
+    origin = record(
+        file="_metadata.file_path",
+        place=F.monotonically_increasing_id(),
+        modified="_metadata.file_modification_time",
+    )
     # The reader only counts fields when all are read, so later column pruning must not reach it.
-    return checkpoint(records)
+    return checkpoint(records.withColumn("origin", origin))
 
 
 def set_bad_records_aside(records: DataFrame, quarantine: str) -> DataFrame:
@@ -92,9 +119,11 @@ def load_uploads(uploads: DataFrame, kind: str, folder: str) -> DataFrame:
         lambda: place_files(chosen, path),
         chosen.selectExpr("coalesce(max(regexp_count(content, ',')), 0)").first,
     )
-    records = read_files(spark, path, LAYOUTS[kind], max(MAX_FIELDS, most_commas + 2), placed=True)
-    good = set_bad_records_aside(records, f"{folder}/quarantine/{kind}")
-    return good.select("file_id", *LAYOUTS[kind].fields)
+    file_id = F.regexp_extract("origin.file", r"([^/]+)\.csv$", 1).try_cast("long")
+    placed = read_files(spark, path, LAYOUTS[kind], most_commas + 2).withColumn("file_id", file_id)
+    # The folder may also hold the files of an earlier run's uploads.
+    records = placed.join(chosen, "file_id", "semi")
+    return set_bad_records_aside(records, f"{folder}/quarantine/{kind}")
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
@@ -105,8 +134,8 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
         "kind string, n_fields int, n_headers int",
     )
 
-    def is_bad(record: Column) -> Column:
-        separators = F.regexp_replace(record, rf'{_QUOTED}|[^",]++', "")
+    def is_bad(line: Column) -> Column:
+        separators = F.regexp_replace(line, rf'{_QUOTED}|[^",]++', "")
         return F.length(separators) + 1 != F.col("n_fields")
 
     lines = find_all(_content_with_line_feeds(), _RECORD)
