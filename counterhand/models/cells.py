@@ -1,4 +1,4 @@
-"""Dividing a vector space into cells, each holding the points that are nearest to its centre."""
+"""Cells with a centre and a radius, which let an exact search skip what is too far away."""
 
 import math
 from dataclasses import dataclass
@@ -13,7 +13,6 @@ from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.draws import random_order
 from counterhand.sources.storage import checkpoint
 
-MAX_CELLS = 8_192
 _SAMPLE_PER_CELL = 12
 _REFINEMENTS = 6
 
@@ -32,17 +31,18 @@ def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells that hold points: their ``numbers``, ``centres``, ``radii`` and ``sizes``."""
+    """The cells that hold points: their ``numbers``, ``centres`` and ``radii``."""
 
     numbers: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
-    sizes: dict[int, int]
 
     @classmethod
-    def fit(cls, points: DataFrame, width: int, seed: int) -> tuple["Cells", DataFrame]:
+    def fit(
+        cls, points: DataFrame, width: int, max_cells: int, seed: int
+    ) -> tuple["Cells", DataFrame]:
         """Make about the square root of the points' number of cells; add each point's ``cell``."""
-        n_cells = min(math.isqrt(points.count()), MAX_CELLS)
+        n_cells = min(math.isqrt(points.count()), max_cells)
         sample = points.orderBy(random_order(seed, "point_id")).limit(n_cells * _SAMPLE_PER_CELL)
         centres = _fit_centres(vectors.to_matrix(sample.toArrow()["vector"], width), n_cells)
 
@@ -54,9 +54,9 @@ class Cells:
             return pa.StructArray.from_arrays([cell, radius], ["cell", "radius"])
 
         placed = checkpoint(points.withColumn("place", place("vector")).select("*", "place.*"))
-        filled = placed.groupBy("cell").agg(F.max("radius"), F.count("*")).collect()
-        numbers, radii, sizes = map(np.array, zip(*sorted(filled)))
-        cells = cls(numbers.astype(np.int32), centres[numbers], radii, dict(zip(numbers, sizes)))
+        filled = placed.groupBy("cell").agg(F.max("radius")).collect()
+        numbers, radii = map(np.array, zip(*sorted(filled)))
+        cells = cls(numbers.astype(np.int32), centres[numbers], radii)
         return cells, placed.select(*points.columns, "cell")
 
     def closest(self, vector: ColumnOrName, count: int) -> Column:

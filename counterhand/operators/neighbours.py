@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from counterhand.functions import vectors
-from counterhand.functions.draws import DEFAULT_SEED
+from counterhand.functions.draws import DEFAULT_SEED, draw, random_order
 from counterhand.models.cells import Cells
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.skew import first_per_group
-from counterhand.session import small_table
 from counterhand.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -103,68 +103,52 @@ class BroadcastIndex:
         return queries.withColumn("neighbours", neighbours("vector"))
 
 
-class PartitionedIndex:
-    """Search among any number of points, which are grouped into cells around sampled centres.
+class _PointsInCells:
+    """Points with a ``cell`` each.
 
-    A query visits its ``probes`` nearest cells, by default a little more than the square root of
-    their number. An exact search then also visits every other cell that, by the triangle
-    inequality, could hold something nearer than what was found. Crowded cells are cut into blocks
-    on both sides, so a task never holds more than two blocks.
+    Crowded cells are cut into blocks, and so are their visitors, so no task holds over two blocks.
     """
 
-    def __init__(
-        self,
-        points: DataFrame,
-        nearest: Nearest,
-        exact: bool,
-        probes: int | None = None,
-        block_rows: int = BLOCK_ROWS,
-        seed: int = DEFAULT_SEED,
-    ):
-        self._cells, self._points = Cells.fit(points, nearest.width, seed)
-        self._schema = _neighbour_schema(points)
-        self._nearest, self._exact = nearest, exact
-        self._probes = probes or math.isqrt(2 * len(self._cells.centres))
-        self._block_rows = block_rows
+    def __init__(self, points: DataFrame, nearest: Nearest, block_rows: int):
+        self._points, self._nearest, self._block_rows = points, nearest, block_rows
+        self._schema = _neighbour_schema(points.drop("cell"))
 
-    def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``neighbours`` to the queries, which ``keys`` identify."""
-        keys, k = list(keys), self._nearest.k
-        asked = queries.where("vector IS NOT NULL").select(*keys, "vector")
-        # No cell is empty, so k cells hold at least k points.
-        visits = self._cells.closest("vector", max(self._probes, k))
-        first_visits = checkpoint(asked.withColumn("cells", visits))
-        found = self._keep_nearest(self._visit(first_visits, keys), keys)
-        if self._exact:
-            found = checkpoint(found)
-            reach = found.groupBy(*keys).agg(F.expr("max(distance) AS reach"))
-            unvisited = F.array_except(self._cells.within_reach("vector", "reach"), "cells")
-            more_visits = checkpoint(first_visits.join(reach, keys).withColumn("cells", unvisited))
-            found = self._keep_nearest(found.unionByName(self._visit(more_visits, keys)), keys)
+    def keep_nearest(self, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The nearest of the candidates of each query."""
+        return first_per_group(candidates, keys, ["distance", "point_id"], self._nearest.k)
+
+    def attach(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the nearest candidates to their queries as ``neighbours``."""
         ranked = F.sort_array(F.collect_list(F.struct(*self._schema.names)))
-        listed = found.groupBy(*keys).agg(ranked.alias("neighbours"))
-        joined = queries.join(listed, keys, "left")
+        listed = self.keep_nearest(candidates, keys).groupBy(*keys).agg(ranked.alias("neighbours"))
+        joined = queries.join(listed, list(keys), "left")
         return joined.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
-    def _keep_nearest(self, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return first_per_group(candidates, keys, ["distance", "point_id"], self._nearest.k)
+    def workload(self, queries: DataFrame) -> DataFrame:
+        """``n_queries`` and ``n_points`` of each ``cell`` that queries list in their ``cells``."""
+        visits = queries.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+        sizes = self._points.groupBy("cell").count()
+        return visits.toDF("cell", "n_queries").join(sizes.toDF("cell", "n_points"), "cell")
 
-    def _visit(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def visit(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The nearest points in each block of the ``cells`` that each query lists."""
         nearest, details = self._nearest, self._schema.names[1:]
+        grid, asker = checkpoint(self.workload(queries)), f"xxhash64({', '.join(keys)})"
+        n_query_blocks, n_point_blocks = (
+            f"int(ceil({size} / {self._block_rows}))" for size in ("n_queries", "n_points")
+        )
         visits = queries.selectExpr(*keys, "vector", "explode(cells) AS cell")
-        grid = self._block_counts(visits)
-        query_blocks = visits.join(grid, "cell").selectExpr(
+        query_blocks = look_up(visits, grid, "cell", F.expr(asker), count="n_queries").selectExpr(
             "cell",
-            f"int(pmod(xxhash64({', '.join(keys)}), n_query_blocks)) AS query_block",
-            "explode(sequence(0, n_point_blocks - 1)) AS point_block",
+            f"int(pmod({asker}, {n_query_blocks})) AS query_block",
+            f"explode(sequence(0, {n_point_blocks} - 1)) AS point_block",
             *keys,
             "vector",
         )
-        point_blocks = self._points.join(grid, "cell").selectExpr(
+        point_blocks = look_up(self._points, grid, "cell", "point_id", count="n_points").selectExpr(
             "cell",
-            "explode(sequence(0, n_query_blocks - 1)) AS query_block",
-            "int(pmod(xxhash64(point_id), n_point_blocks)) AS point_block",
+            f"explode(sequence(0, {n_query_blocks} - 1)) AS query_block",
+            f"int(pmod(xxhash64(point_id), {n_point_blocks})) AS point_block",
             *details,
             "vector",
         )
@@ -186,17 +170,96 @@ class PartitionedIndex:
         paired = query_blocks.groupBy(*block).cogroup(point_blocks.groupBy(*block))
         return paired.applyInArrow(search_block, schema)
 
-    def _block_counts(self, visits: DataFrame) -> DataFrame:
-        """How many blocks the queries and the points of each visited cell make; one row each."""
-        counts = [
-            (cell, *(math.ceil(n / self._block_rows) for n in (n_queries, self._cells.sizes[cell])))
-            for cell, n_queries in visits.groupBy("cell").count().collect()
-        ]
-        schema = "cell int, n_query_blocks int, n_point_blocks int"
-        return F.broadcast(small_table(visits.sparkSession, counts, schema))
+
+class PartitionedIndex:
+    """Exact search among any number of points, which are grouped into cells around sampled centres.
+
+    A query visits its nearest cells, and then every other cell that, by the triangle inequality,
+    could hold something nearer than what was found. ``max_cells`` bounds the centres that each task
+    holds. It changes how much can be skipped, never what is found.
+    """
+
+    def __init__(
+        self,
+        points: DataFrame,
+        nearest: Nearest,
+        max_cells: int = 8_192,
+        block_rows: int = BLOCK_ROWS,
+        seed: int = DEFAULT_SEED,
+    ):
+        self._cells, placed = Cells.fit(points, nearest.width, max_cells, seed)
+        self._points, self._k = _PointsInCells(placed, nearest, block_rows), nearest.k
+
+    def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``neighbours`` to the queries, which ``keys`` identify."""
+        keys, points = list(keys), self._points
+        asked = queries.where("vector IS NOT NULL").select(*keys, "vector")
+        # No cell is empty, so k cells hold at least k points.
+        first_visits = checkpoint(asked.withColumn("cells", self._cells.closest("vector", self._k)))
+        found = checkpoint(points.keep_nearest(points.visit(first_visits, keys), keys))
+        reach = found.groupBy(*keys).agg(F.expr("max(distance) AS reach"))
+        unvisited = F.array_except(self._cells.within_reach("vector", "reach"), "cells")
+        more_visits = checkpoint(first_visits.join(reach, keys).withColumn("cells", unvisited))
+        return points.attach(queries, found.unionByName(points.visit(more_visits, keys)), keys)
+
+
+@dataclass(frozen=True)
+class Probing:
+    """A query scores the points of its ``probes`` nearest cells, about ``cell_size`` in each.
+
+    Up to ``top_cells`` centres are all scored to find those cells. More get cells of their own.
+    """
+
+    cell_size: int = 64
+    probes: int = 12
+    top_cells: int = 2_048
+    refinements: int = 2
+    seed: int = DEFAULT_SEED
+
+
+class ProbedIndex:
+    """Approximate search in cells of a fixed size, however many points there are.
+
+    The centres are fitted by k-means over all points and stay a table. Finding the nearest centres
+    is the same problem on fewer points, so a query's work grows only with the number of levels.
+    """
+
+    def __init__(self, points: DataFrame, nearest: Nearest, probing: Probing):
+        self._width, self._probing = nearest.width, probing
+        n_cells = math.ceil(points.count() / max(probing.cell_size, 2))
+        drawn = F.min_by("vector", random_order(probing.seed, "point_id"))
+        lot = draw(n_cells, probing.seed, "cell", "point_id").alias("cell")
+        centres = points.groupBy(lot).agg(drawn.alias("vector"))
+        members = points.select(
+            F.col("point_id").alias("member"), F.struct("*").alias("point"), "vector"
+        )
+        mean = F.expr(
+            f"array({', '.join(f'float(avg(vector[{k}]))' for k in range(nearest.width))})"
+        )
+        for _ in range(max(probing.refinements, 1)):
+            assigned = self._index_of(centres, 1).join(members, ["member"])
+            placed = checkpoint(assigned.selectExpr("point.*", "neighbours[0].point_id AS cell"))
+            centres = placed.groupBy("cell").agg(mean.alias("vector"))
+        # No cell is empty, so k cells hold at least k points.
+        self._centres = self._index_of(centres, max(probing.probes, nearest.k))
+        self._points = _PointsInCells(placed, nearest, BLOCK_ROWS)
+
+    def _index_of(self, centres: DataFrame, k: int) -> "BroadcastIndex | ProbedIndex":
+        centres, nearest = checkpoint(centres.toDF("point_id", "vector")), Nearest(k, self._width)
+        if centres.count() <= self._probing.top_cells:
+            return BroadcastIndex(centres, nearest)
+        return ProbedIndex(centres, nearest, self._probing)
+
+    def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``neighbours`` to the queries, which ``keys`` identify."""
+        asked = queries.where("vector IS NOT NULL").select(*keys, "vector")
+        probed = self._centres.join(asked, keys).selectExpr(
+            *keys, "vector", "neighbours.point_id cells"
+        )
+        return self._points.attach(queries, self._points.visit(checkpoint(probed), keys), keys)
 
 
-VectorIndex = BroadcastIndex | PartitionedIndex
+VectorIndex = BroadcastIndex | PartitionedIndex | ProbedIndex
 MakeIndex = Callable[[DataFrame, Nearest], VectorIndex]
 
 
@@ -217,14 +280,14 @@ def exact_index(
     size = points.agg(F.sum(details + 8 * nearest.width)).first()[0] or 0
     if size <= max_broadcast_bytes:
         return BroadcastIndex(points, nearest)
-    return PartitionedIndex(points, nearest, exact=True, probes=1)
+    return PartitionedIndex(points, nearest)
 
 
 def approximate_index(
-    points: DataFrame, nearest: Nearest, probes: int | None = None, seed: int = DEFAULT_SEED
+    points: DataFrame, nearest: Nearest, probing: Probing = Probing()
 ) -> VectorIndex:
     """An index that searches only each query's nearest cells. Its distances are still true."""
     points = _without_surplus_copies(points, nearest.k)
     if points.isEmpty():
         return BroadcastIndex(points, nearest)
-    return PartitionedIndex(points, nearest, exact=False, probes=probes, seed=seed)
+    return ProbedIndex(points, nearest, probing)

@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from counterhand.artifacts import Artifacts
-from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.operators import faq
 from counterhand.operators.faq import HelpSheet
-from counterhand.operators.neighbours import approximate_index
+from counterhand.operators.neighbours import Probing, approximate_index
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
 
@@ -47,9 +46,11 @@ def faq_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answered(spark, data_dir, HelpSheet.open(_entries(spark, data_dir)))
 
 
-def faq_answer_approx(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def faq_answer_approx(
+    spark: SparkSession, data_dir: str, probing: Probing = Probing()
+) -> DataFrame:
     """Answer each question from the entries in its neighbourhood, for very large help sheets."""
-    make_index = partial(approximate_index, seed=seed)
+    make_index = partial(approximate_index, probing=probing)
     help_sheet = HelpSheet.open(_entries(spark, data_dir), make_index=make_index)
     return _answered(spark, data_dir, help_sheet).selectExpr(
         *QUESTION, "faq_id", "IF(faq_id IS NULL, NULL, score) AS score"

@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from counterhand.artifacts import PROJECTED_WIDTH, Artifacts
-from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.svc import LinearClassifier
 from counterhand.operators import classification, examples
-from counterhand.operators.neighbours import MakeIndex, approximate_index, exact_index
+from counterhand.operators.neighbours import MakeIndex, Probing, approximate_index, exact_index
 from counterhand.plans.serving import prepared
 from counterhand.session import side_by_side
 from counterhand.sources import storage
@@ -37,9 +36,11 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return _voted(spark, data_dir).select("example_id", "intent", "prediction", "votes")
 
 
-def knn_classify_approx(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def knn_classify_approx(
+    spark: SparkSession, data_dir: str, probing: Probing = Probing()
+) -> DataFrame:
     """The same vote among approximate neighbours, for training sets too large to search fully."""
-    voted = _voted(spark, data_dir, partial(approximate_index, seed=seed))
+    voted = _voted(spark, data_dir, partial(approximate_index, probing=probing))
     return voted.select("example_id", "intent", "prediction", "neighbour_ids")
 
 

@@ -1,11 +1,14 @@
 """Nearest-neighbour joins against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from counterhand.operators import neighbours
-from counterhand.operators.neighbours import BroadcastIndex, Nearest, PartitionedIndex
+from counterhand.functions.vectors import closest_rows
+from counterhand.operators import examples, neighbours
+from counterhand.operators.neighbours import BroadcastIndex, Nearest, PartitionedIndex, Probing
 from counterhand.plans import help_desk, intents
+from counterhand.sources.tables import read_table
 from tests.support import at, embedding, rows_of, write_tables
 
 WIDTH, K = 6, 5
@@ -40,7 +43,7 @@ def test_the_index_follows_the_size_and_is_exact(grid, limit, kind):
 
 def test_crowded_cells_are_cut_into_blocks_without_loss(grid):
     points, queries, expected = grid
-    index = PartitionedIndex(points, Nearest(K, WIDTH), exact=True, probes=1, block_rows=40)
+    index = PartitionedIndex(points, Nearest(K, WIDTH), block_rows=40)
     assert nearest_ids(index, queries) == expected
 
 
@@ -53,6 +56,44 @@ def test_approximate_votes_mostly_agree_and_repeat(spark, sample_dir, configure)
     assert rows_of(intents.knn_classify_approx(spark, sample_dir)) == approximate
 
 
+def test_approximate_neighbours_are_mostly_among_the_true_ones(spark, sample_dir):
+    labelled = read_table(spark, sample_dir, "intent_examples")
+    train, test = (
+        dict(examples.usable(labelled, split).select("example_id", "vector").collect())
+        for split in ("train", "test")
+    )
+    points, hits = np.array(list(train.values())), []
+    for row in intents.knn_classify_approx(spark, sample_dir, Probing(cell_size=16)).collect():
+        distances = dict(zip(train, np.square(points - test[row.example_id]).sum(axis=1)))
+        hits += [distances[n] <= sorted(distances.values())[K - 1] for n in row.neighbour_ids]
+    assert np.mean(hits) > 0.9
+
+
+def test_the_work_of_an_approximate_query_hardly_grows_with_the_points(spark, monkeypatch):
+    scored, workload = [], neighbours._PointsInCells.workload
+
+    def counting(self, queries):
+        cells = workload(self, queries)
+        scored.append(cells.selectExpr("sum(n_queries * n_points)").first()[0])
+        return cells
+
+    def pairs_for(n_points: int) -> int:
+        points, queries = (np.random.default_rng(n).random((n, WIDTH)) for n in (n_points, 200))
+        known = spark.createDataFrame(
+            pa.table({"point_id": range(n_points), "vector": list(points)})
+        )
+        probing = Probing(cell_size=24, top_cells=100, refinements=1)
+        index = neighbours.approximate_index(known, Nearest(K, WIDTH), probing)
+        scored.clear()
+        asked = spark.createDataFrame(pa.table({"id": range(200), "vector": list(queries)}))
+        true = closest_rows(queries, points, K)
+        assert np.mean([np.isin(found, true[n]) for n, found in nearest_ids(index, asked)]) > 0.9
+        return sum(scored) + probing.top_cells * len(queries)
+
+    monkeypatch.setattr(neighbours._PointsInCells, "workload", counting)
+    assert pairs_for(20_000) < 2.2 * pairs_for(2_000)
+
+
 def test_approximate_answers_are_nearly_the_best(spark, sample_dir):
     exact = rows_of(help_desk.faq_answer(spark, sample_dir))
     approximate = rows_of(help_desk.faq_answer_approx(spark, sample_dir))
