@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ class Encoder:
     width: int
     encode: Callable[[ColumnOrName], Column]
 
+    def caseless(self) -> "Encoder":
+        """The same encoder, applied to each text in lower case."""
+        return replace(self, encode=lambda column: self.encode(F.lower(column)))
+
 
 def _word_features(word: str) -> tuple[list[int], float]:
     """The hashes of a word and its letter triples, and the weight of each.

@@ -1,17 +1,23 @@
 """The set of labels that a model is trained on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_LABELS = 1_000
+MAX_MODEL_BYTES = 1 << 30
 
 
-def count_labels(rows: DataFrame, column: str) -> dict[str, int]:
+def count_labels(
+    rows: DataFrame, column: str, bytes_per_label: int = 8, max_bytes: int = MAX_MODEL_BYTES
+) -> dict[str, int]:
     """The rows per label, in code point order.
 
-    Every label becomes part of a model, so more than ``MAX_LABELS`` of them is taken for a wrong
-    input, such as an id column, and raises an error before anything large is collected.
+    There may be any number of labels. As they become part of a model that is sent to every task,
+    they are first measured with their weights, and refused if that is over ``max_bytes``.
     """
-    counts = rows.groupBy(column).count().orderBy(column).limit(MAX_LABELS + 1).collect()
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{column} has more than {MAX_LABELS} distinct values")
-    return {label: count for label, count in counts}
+    counts = rows.groupBy(column).count()
+    size = counts.agg(F.sum(F.octet_length(column) + bytes_per_label)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(
+            f"a model of every {column} takes {size} bytes, over the {max_bytes} allowed"
+        )
+    return dict(sorted(counts.collect()))

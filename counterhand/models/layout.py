@@ -1,6 +1,5 @@
 """Two coordinates for every vector, to see how well the intents separate."""
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -9,16 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import vectors
-from counterhand.functions.draws import DEFAULT_SEED, random_order
 from counterhand.models.weights import sum_over_batches
 
-MAX_LANDMARKS = 1_000
-
 _POINT = "struct<x: double, y: double>"
-_PERPLEXITY = 15
-_LAYOUT_STEPS = 250
-_NEAR_LANDMARKS = 8
-_PLACEMENT_STEPS = 10
 
 
 def _with_coordinates(
@@ -53,62 +45,3 @@ def principal_plane(rows: DataFrame, width: int) -> DataFrame:
     axes = np.linalg.eigh(covariance).eigenvectors[:, [-1, -2]]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
     return _with_coordinates(rows, width, lambda block: (block - origin - mean) @ axes)
-
-
-def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:
-    """Gaussian weights per row, narrowed until about ``perplexity`` of them matter."""
-    excess = distances - distances.min(axis=1, keepdims=True)
-    log_sharpness = np.zeros((len(distances), 1))
-    for halving in range(16):
-        weights = np.exp(-excess * np.exp(log_sharpness))
-        weights /= weights.sum(axis=1, keepdims=True)
-        entropy = -(weights * np.log(weights + 1e-30)).sum(axis=1, keepdims=True)
-        log_sharpness += np.sign(entropy - math.log(perplexity)) * 10 / 2**halving
-    return weights
-
-
-def _lay_out(landmarks: np.ndarray, seed: int) -> np.ndarray:
-    """Positions for the landmarks by t-SNE (van der Maaten and Hinton, 2008)."""
-    count = len(landmarks)
-    if count < 2:
-        return np.zeros((count, 2))
-    distances = vectors.pairwise_squared_distances(landmarks, landmarks)
-    np.fill_diagonal(distances, np.inf)
-    wanted = _affinities(distances, min(_PERPLEXITY, count / 3))
-    wanted = ((wanted + wanted.T) / (2 * count) + 1e-12).astype(np.float32)
-    positions = np.random.default_rng(seed).normal(0, 0.01, (count, 2)).astype(np.float32)
-    velocity = np.zeros_like(positions)
-    for step in range(_LAYOUT_STEPS):
-        closeness = 1 / (1 + vectors.pairwise_squared_distances(positions, positions))
-        np.fill_diagonal(closeness, 0)
-        exaggeration = 8 if step < _LAYOUT_STEPS // 4 else 1
-        forces = (exaggeration * wanted - closeness / closeness.sum()) * closeness
-        slope = forces.sum(axis=1, keepdims=True) * positions - forces @ positions
-        velocity = 0.8 * velocity - count / exaggeration * slope
-        positions += velocity
-    return positions.astype(np.float64)
-
-
-def _place(rows: np.ndarray, landmarks: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Put each row where its nearest landmarks pull it; those far away on the map pull little."""
-    near = np.sort(vectors.closest_rows(rows, landmarks, min(_NEAR_LANDMARKS, len(landmarks))))
-    wanted = _affinities(np.square(rows[:, None] - landmarks[near]).sum(axis=2), perplexity=3)
-    anchors = positions[near]
-    placed = anchors[np.arange(len(rows)), wanted.argmax(axis=1)]
-    for _ in range(_PLACEMENT_STEPS):
-        pull = (wanted / (1 + np.square(anchors - placed[:, None]).sum(axis=2)))[:, :, None]
-        placed = (pull * anchors).sum(axis=1) / pull.sum(axis=1)
-    return placed
-
-
-def neighbour_map(rows: DataFrame, width: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``x`` and ``y`` such that rows with near vectors are near on the map.
-
-    The model is a bounded sample of landmarks with their positions. Every row is then placed
-    among its nearest landmarks, in parallel, so train and test rows share one map.
-    """
-    count = min(6 * math.isqrt(rows.count()), MAX_LANDMARKS)
-    sample = rows.orderBy(random_order(seed, "example_id")).limit(count).select("vector")
-    landmarks = np.unique(vectors.to_matrix(sample.toArrow()["vector"], width), axis=0)
-    positions = _lay_out(landmarks, seed)
-    return _with_coordinates(rows, width, lambda block: _place(block, landmarks, positions))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from counterhand.functions import vectors
 from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.draws import DEFAULT_SEED
-from counterhand.models.weights import load_weights, save_weights
+from counterhand.models.weights import load_weights, save_weights, sum_over_tasks
 from counterhand.operators.triplets import BATCH_SIZE, MARGIN, ClassIndex, draw_members
 from counterhand.sources import storage
 
@@ -27,9 +27,9 @@ from counterhand.sources import storage
 LAYER_WIDTHS = (256, 64, 128)
 EPOCHS = 20
 STEPS_PER_EPOCH = 10
+TRIPLETS_PER_REPLICA = STEPS_PER_EPOCH * BATCH_SIZE
+TRIPLETS_PER_EPOCH = 2 * TRIPLETS_PER_REPLICA
 
-_EXAMPLES_PER_REPLICA = 12_000
-_MIN_REPLICAS, _MAX_REPLICAS = 2, 128
 _LEARNING_RATE = 0.002
 _WEIGHT_DECAY = 0.001
 _ADAM_DECAYS = np.array([[0.9], [0.999]])
@@ -165,35 +165,34 @@ class TrainingState:
         return np.concatenate([[np.mean(losses)], projection.parameters, moments.ravel()])
 
 
-def _lessons(index: ClassIndex, epochs: range, seed: int) -> DataFrame:
-    """One row per ``epoch`` and replica, with the vectors of its fixed number of triplets."""
-    replicas = math.ceil(index.n_examples / _EXAMPLES_PER_REPLICA)
-    replicas = min(max(replicas, _MIN_REPLICAS), _MAX_REPLICAS)
-    per_lesson = STEPS_PER_EPOCH * BATCH_SIZE
-    per_epoch = replicas * per_lesson
-    return storage.checkpoint(
+def _lessons(index: ClassIndex, epochs: range, replicas: int, seed: int) -> DataFrame:
+    """One row per ``epoch`` and replica, with the vectors of its triplets, stored by epoch."""
+    spark, per_epoch = index.members.sparkSession, replicas * TRIPLETS_PER_REPLICA
+    lessons = (
         draw_members(index, range(epochs.start * per_epoch, epochs.stop * per_epoch), seed)
-        .groupBy(F.expr(f"triplet_id DIV {per_lesson} AS lesson"))
+        .groupBy(F.expr(f"triplet_id DIV {TRIPLETS_PER_REPLICA} AS lesson"))
         .agg(F.expr("collect_list(struct(3 * triplet_id + role AS place, vector)) AS members"))
-        .repartitionById(replicas, F.expr(f"int(lesson % {replicas})"))
+        .repartitionById(replicas * len(epochs), F.col("lesson").cast("int"))
         .selectExpr(f"lesson DIV {replicas} epoch", "members.place", "flatten(members.vector) flat")
     )
+    folder = storage.work_folder(spark, "lessons")
+    lessons.write.partitionBy("epoch").option("parquet.enable.dictionary", False).parquet(folder)
+    return spark.read.schema(lessons.schema).parquet(folder)
 
 
-def _train_epoch(lessons: DataFrame, state: TrainingState) -> tuple[float, TrainingState]:
+def _train_epoch(
+    lessons: DataFrame, replicas: int, state: TrainingState
+) -> tuple[float, TrainingState]:
     """Run every replica from the same state and average where they end."""
     width = state.projection.widths[0]
 
-    def run_replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for places, flat in zip(batch["place"], batch["flat"]):
                 members = flat.values.to_numpy().reshape(-1, width)[np.argsort(places.values)]
-                triplets = members.astype(np.float64).reshape(-1, 3, width)
-                yield pa.record_batch({"outcome": [state.descend(triplets).tobytes()]})
+                yield state.descend(members.astype(np.float64).reshape(-1, 3, width))
 
-    due = lessons.where(f"epoch = {len(state.history)}")
-    outcomes = due.mapInArrow(run_replicas, "outcome binary").toArrow()["outcome"]
-    mean = np.mean([np.frombuffer(outcome.as_buffer()) for outcome in outcomes], axis=0)
+    mean = sum_over_tasks(lessons.where(f"epoch = {len(state.history)}"), run_replicas) / replicas
     parameters, *moments = mean[1:].reshape(3, -1)
     projection = replace(state.projection, parameters=parameters)
     return float(mean[0]), TrainingState(projection, np.array(moments), state.history)
@@ -205,14 +204,20 @@ def fit_projection(
     width: int = vectors.EMBEDDING_SIZE,
     epochs: int = EPOCHS,
     seed: int = DEFAULT_SEED,
+    triplets_per_epoch: int = TRIPLETS_PER_EPOCH,
 ) -> TrainingState:
     """Train on ``(example_id, intent, vector)`` rows until ``epochs`` epochs are done.
 
-    Training goes on from the last complete checkpoint in ``checkpoints``. An epoch's triplets
-    depend only on the seed and its number, so a resumed run equals an uninterrupted one. If no
-    triplet can be formed, the starting weights are returned.
+    Each epoch draws ``triplets_per_epoch`` triplets from all examples, however many those are,
+    rounded up to whole replicas. Training goes on from the last complete checkpoint that the same
+    examples and settings left in ``checkpoints``. An epoch's triplets depend only on the seed and
+    its number, so a resumed run equals an uninterrupted one. If no triplet can be formed, the
+    starting weights are returned.
     """
-    spark = examples.sparkSession
+    spark, examples = examples.sparkSession, examples.select("example_id", "intent", "vector")
+    replicas = math.ceil(triplets_per_epoch / TRIPLETS_PER_REPLICA)
+    content = examples.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+    checkpoints = f"{checkpoints}/{content}-{seed}-{replicas}"
     state = TrainingState.latest(spark, checkpoints)
     if state is None:
         start = Projection.random([width, *LAYER_WIDTHS], seed)
@@ -220,14 +225,14 @@ def fit_projection(
     remaining = range(len(state.history), epochs)
     if not remaining:
         return state
-    index = ClassIndex.build(examples.select("example_id", "intent", "vector"))
+    index = ClassIndex.build(examples)
     if not index.has_triplets:
         return state
 
     run = state.history[-1].run + 1 if state.history else 1
-    lessons = _lessons(index, remaining, seed)
+    lessons = _lessons(index, remaining, replicas, seed)
     for done in remaining:
-        loss, state = _train_epoch(lessons, state)
+        loss, state = _train_epoch(lessons, replicas, state)
         epoch = Epoch(done + 1, run, index.n_examples, loss)
         state = replace(state, history=[*state.history, epoch])
         state.save(spark, checkpoints)

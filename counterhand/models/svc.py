@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import vectors
 from counterhand.functions.arrays import ColumnOrName
-from counterhand.models.labels import count_labels
+from counterhand.models.labels import MAX_MODEL_BYTES, count_labels
 from counterhand.models.weights import load_weights, save_weights, sum_over_batches
 from counterhand.sources.storage import checkpoint
 
@@ -51,17 +51,20 @@ class LinearClassifier:
 
     labels: list[str]
     weights: np.ndarray
+    n_examples: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, width: int, cost: float = 1.0) -> "LinearClassifier":
+    def fit(
+        cls, examples: DataFrame, width: int, cost: float = 1.0, max_bytes: int = MAX_MODEL_BYTES
+    ) -> "LinearClassifier":
         """Minimise the L2-regularised squared hinge loss over ``(intent, vector)`` rows.
 
         Newton's method needs only a few passes over the table, and each pass serves many labels
         at once, where MLlib's ``OneVsRest`` would make dozens of passes for every label.
         """
         examples = checkpoint(examples.select("intent", "vector")).dropna()
-        labels = list(count_labels(examples, "intent"))
-        weights = np.zeros((len(labels), width + 1))
+        sizes = count_labels(examples, "intent", 8 * (width + 1), max_bytes)
+        labels, weights = list(sizes), np.zeros((len(sizes), width + 1))
         at_once = max(1, _MAX_VALUES_PER_PASS // (width + 1) ** 2)
         for first in range(0, len(labels), at_once):
             group = slice(first, first + at_once)
@@ -71,31 +74,35 @@ class LinearClassifier:
                 weights[group] = improved
                 if change <= _TOLERANCE * np.linalg.norm(improved):
                     break
-        return cls(labels, weights)
+        return cls(labels, weights, sum(sizes.values()))
 
     def predict(self, vector: ColumnOrName) -> Column:
         """The label of each vector; null for a null vector or if nothing was learned."""
         if not self.labels:
             return F.lit(None).cast("string")
-        labels, weights = self.labels, self.weights
+        shared = SparkSession.active().sparkContext.broadcast((pa.array(self.labels), self.weights))
 
         @F.arrow_udf("string")
         def best_label(batch: pa.Array) -> pa.Array:
-            present = vectors.not_null(batch)
+            (labels, weights), present = shared.value, vectors.not_null(batch)
+            rows = _with_intercept(batch, weights.shape[1] - 1)
+            blocks = np.array_split(rows, len(rows) * len(labels) // _MAX_VALUES_PER_PASS + 1)
             best = np.zeros(len(batch), np.int64)
             # Unlike a matrix product, einsum rounds equal rows equally.
-            scores = np.einsum("rv,lv->rl", _with_intercept(batch, weights.shape[1] - 1), weights)
-            best[present] = scores.argmax(axis=1)
-            return pa.array(labels).take(pa.array(best, mask=~present))
+            best[present] = np.concatenate(
+                [np.einsum("rv,lv->rl", block, weights).argmax(axis=1) for block in blocks]
+            )
+            return labels.take(pa.array(best, mask=~present))
 
         return best_label(vector)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights and the label names."""
-        save_weights(spark, folder, {"weights": self.weights}, labels=self.labels)
+        details = {"labels": self.labels, "n_examples": self.n_examples}
+        save_weights(spark, folder, {"weights": self.weights}, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearClassifier":
         """Read a classifier from the folder that ``save`` wrote."""
         arrays, details = load_weights(spark, folder)
-        return cls(details["labels"], arrays["weights"])
+        return cls(details["labels"], arrays["weights"], details["n_examples"])

@@ -1,6 +1,6 @@
 """The entity tagger: a linear model that tags each word from the words around it.
 
-Features are hashed into a bounded number of slots, however large the vocabulary is.
+Features and labels are hashed into a table of a chosen size, however many of them there are.
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every task improves the
 shared weights on its own texts, and Spark averages the changes weight by weight.
 """
@@ -8,8 +8,8 @@ shared weights on its own texts, and Spark averages the changes weight by weight
 import math
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,21 +25,20 @@ from counterhand.functions.spans import MENTION_COLUMNS, OUTSIDE
 from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights
 from counterhand.operators.labelling import tag_tokens
+from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint
 
 # The passes over the corpus, and the share of features that is hidden in each step.
 PASSES = 20
 DROPOUT = 0.2
 
-# The number of slots follows the corpus, from 2**18 up to 2**25 weights in all.
-_MIN_SLOT_BITS, _MAX_WEIGHT_BITS = 18, 25
+# A row of the table has a feature's weights for this many tags. Further tags follow in other rows.
+_TAGS_PER_ROW = 16
+_ROW_STRIDE = 7_919
 _PASSES_BETWEEN_MIXES = 5
-_TEXTS_PER_TASK = 10_000
-_MAX_TASKS = 4_096
 _WORDS_PER_STEP = 1_024
 _LEARNING_RATE = 0.15
 _MARGIN = 1
-_LOSS_SLOT = -1
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 
 # Each feature combines views of the words at these distances from the word being tagged.
@@ -90,16 +89,24 @@ def _features(texts: pa.Array, bits: int) -> np.ndarray:
     return slots
 
 
+def _rows(weights: np.ndarray, slots: np.ndarray, tag: np.ndarray | int) -> np.ndarray:
+    """The rows that hold these features' weights for a tag."""
+    return (slots + tag // _TAGS_PER_ROW * _ROW_STRIDE) & (len(weights) - 1)
+
+
 def _learn(
     weights: np.ndarray,
     updates: np.ndarray,
     slots: np.ndarray,
     gold: np.ndarray,
+    n_tags: int,
     random: np.random.Generator,
 ) -> float:
     """One AdaGrad step on the multi-class hinge loss of a few words. Returns their loss."""
     kept = random.random(slots.shape, np.float32) >= DROPOUT
-    scores = np.einsum("wft,wf->wt", weights.take(slots, axis=0), kept.astype(np.float32))
+    parts = (weights.take(_rows(weights, slots, tag), 0) for tag in range(0, n_tags, _TAGS_PER_ROW))
+    shown = kept.astype(np.float32)
+    scores = np.hstack([np.einsum("wft,wf->wt", part, shown) for part in parts])[:, :n_tags]
     words = np.arange(len(gold))
     gold_scores = scores[words, gold]
     scores[words, gold] = -np.inf
@@ -113,8 +120,8 @@ def _learn(
     touched, repeats = np.unique(slot, return_counts=True)
     updates[touched] += np.square(repeats)
     step = _LEARNING_RATE / np.sqrt(updates[slot])
-    np.add.at(weights, (slot, gold[word]), step)
-    np.add.at(weights, (slot, rival[word]), -step)
+    for tag, change in ((gold[word], step), (rival[word], -step)):
+        np.add.at(weights, (_rows(weights, slot, tag), tag % _TAGS_PER_ROW), change)
     return float(losses.sum())
 
 
@@ -136,12 +143,25 @@ class Training(NamedTuple):
     losses: list[float]
 
 
+@dataclass(frozen=True)
+class TaggerSettings:
+    """The size of a tagger and of its training tasks. Both are stored with the model.
+
+    The table has 2 ** ``slot_bits`` rows of 64 bytes. Raise it for a corpus with millions of
+    product names, whose features would otherwise share rows. Each of the models that are mixed is
+    trained on about ``texts_per_model`` texts, which one task holds in memory.
+    """
+
+    slot_bits: int = 20
+    texts_per_model: int = 10_000
+
+
 @dataclass(frozen=True)
 class Tagger:
-    """A trained tagger. Its weights are the ``values`` at ``places`` of a slot-by-tag matrix."""
+    """A trained tagger. Its weights are the ``values`` at ``places`` of the flattened table."""
 
     labels: list[str]
-    bits: int
+    settings: TaggerSettings
     places: np.ndarray
     values: np.ndarray
     training: Training
@@ -151,26 +171,51 @@ class Tagger:
         """The outside tag, then the begin and inside tags of each label."""
         return [OUTSIDE, *(f"{kind}-{label}" for label in self.labels for kind in "BI")]
 
-    def _matrix(self) -> np.ndarray:
-        weights = np.zeros((1 << self.bits, len(self.tags)), np.float32)
+    def _new_table(self) -> np.ndarray:
+        weights = np.zeros((1 << self.settings.slot_bits, _TAGS_PER_ROW), np.float32)
         weights.flat[self.places] = self.values
         return weights
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return self._new_table()
+
     @classmethod
-    def fit(cls, annotated: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED) -> "Tagger":
+    def fit(
+        cls,
+        annotated: DataFrame,
+        passes: int = PASSES,
+        seed: int = DEFAULT_SEED,
+        settings: TaggerSettings = TaggerSettings(),
+    ) -> "Tagger":
         """Learn the labels that occur in rows of lower-cased ``text`` and disjoint ``spans``."""
-        spans = count_labels(annotated.selectExpr("explode(spans.label) AS label"), "label")
-        training = Training(annotated.count(), sum(spans.values()), [])
-        wanted_bits = max(_MIN_SLOT_BITS, (4 * training.n_texts).bit_length())
-        bits = min(wanted_bits, _MAX_WEIGHT_BITS - (2 * len(spans)).bit_length())
-        tagger = cls(list(spans), bits, np.empty(0, np.int64), np.empty(0, np.float32), training)
-        if not spans:
+        blank = cls(
+            [], settings, np.empty(0, np.int64), np.empty(0, np.float32), Training(0, 0, [])
+        )
+        return blank.resume(annotated, passes, seed)
+
+    def resume(
+        self, annotated: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED
+    ) -> "Tagger":
+        """Go on from these weights with other texts, adding their new labels.
+
+        Only mistakes change a weight, so what the texts do not contradict stays as it was learned.
+        """
+        spans, n_texts = side_by_side(
+            annotated.sparkSession,
+            lambda: count_labels(annotated.selectExpr("explode(spans.label) AS label"), "label"),
+            annotated.count,
+        )
+        labels = list(dict.fromkeys([*self.labels, *spans]))
+        tagger = replace(self, labels=labels, training=Training(n_texts, sum(spans.values()), []))
+        if not labels or not n_texts:
             return tagger
         # Equal examples teach the same thing, so each is studied once per pass.
+        n_models = math.ceil(n_texts / self.settings.texts_per_model)
         examples = (
             annotated.select("text", "spans")
             .distinct()
-            .repartition(min(math.ceil(training.n_texts / _TEXTS_PER_TASK), _MAX_TASKS), "text")
+            .repartitionById(n_models, F.pmod(F.hash("text"), F.lit(n_models)))
             .sortWithinPartitions(random_order(seed, "text"))
         )
         examples = checkpoint(tag_tokens(examples).select("tokens", "tags"))
@@ -181,56 +226,59 @@ class Tagger:
 
     def _improve(self, examples: DataFrame, passes: int, seed: int) -> "Tagger":
         """Let every task make some passes over its examples, then mix what they learned."""
-        study = partial(self._study, passes=passes, seed=seed)
-        # At most one row per weight.
-        mixed = (
-            examples.mapInArrow(study, "slot long, tag long, amount double, share double")
-            .groupBy("slot", "tag")
-            .agg(F.expr("sum(amount) / sum(share) AS mean"))
-            .toArrow()
-            .sort_by([("slot", "ascending"), ("tag", "ascending")])
+        shared = examples.sparkSession.sparkContext.broadcast(self)
+        changes = examples.mapInArrow(
+            lambda batches: shared.value._study(list(batches), passes, seed),
+            "place long, amount double, share double",
         )
-        slot, tag, mean = (column.to_numpy() for column in mixed.columns)
-        is_loss = slot == _LOSS_SLOT
-        changed = (slot * len(self.tags) + tag)[~is_loss]
-        places, target = np.unique(np.append(self.places, changed), return_inverse=True)
+        # At most one row per weight.
+        mixed = changes.groupBy("place").agg(F.expr("sum(amount) / sum(share)")).toArrow()
+        shared.destroy()
+        changed, mean = (column.to_numpy() for column in mixed.sort_by("place").columns)
+        is_loss = changed < 0
+        places, target = np.unique(np.append(self.places, changed[~is_loss]), return_inverse=True)
         values = np.bincount(target, np.append(self.values, mean[~is_loss])).astype(np.float32)
         training = self.training._replace(losses=self.training.losses + mean[is_loss].tolist())
         return replace(self, places=places, values=values, training=training)
 
     def _study(
-        self, batches: Iterator[pa.RecordBatch], passes: int, seed: int
+        self, batches: list[pa.RecordBatch], passes: int, seed: int
     ) -> Iterator[pa.RecordBatch]:
-        """Train on one task's examples. Yields the changed weights, then each pass's loss."""
-        weights, updates = self._matrix(), np.zeros(1 << self.bits, np.float32)
-        random, losses, n_words = np.random.default_rng(seed), np.zeros(passes), 0
-        for batch in batches:
-            gold = pc.index_in(batch["tags"].flatten(), pa.array(self.tags)).to_numpy()
-            portions = vectors.in_portions(batch["tokens"])
-            slots = np.concatenate([_features(portion, self.bits) for portion in portions])
-            n_words += len(gold)
-            for number in range(passes):
-                for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
-                    step = slice(first, first + _WORDS_PER_STEP)
-                    losses[number] += _learn(weights, updates, slots[step], gold[step], random)
+        """Train on one task's examples. Yields the changes, and the losses at negative places."""
+        if not batches:
+            return
+        tokens, tags = (c.combine_chunks() for c in pa.Table.from_batches(batches).columns)
+        gold, n_tags = pc.index_in(tags.flatten(), pa.array(self.tags)).to_numpy(), len(self.tags)
+        portions = vectors.in_portions(tokens)
+        slots = np.concatenate(
+            [_features(portion, self.settings.slot_bits) for portion in portions]
+        )
+
+        weights, random, losses = self._new_table(), np.random.default_rng(seed), np.zeros(passes)
+        updates = np.zeros(len(weights), np.float32)
+        for number in range(passes):
+            for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
+                step = slice(first, first + _WORDS_PER_STEP)
+                losses[number] += _learn(weights, updates, slots[step], gold[step], n_tags, random)
 
         weights.flat[self.places] -= self.values
-        touched = np.flatnonzero(updates)
-        row, tag = np.nonzero(weights[touched])
-        change = weights[touched[row], tag].astype(np.float64)
-        names = ["slot", "tag", "amount", "share"]
-        yield pa.record_batch([touched[row], tag, change, np.ones(len(tag))], names)
-        slot, shares = np.full(passes, _LOSS_SLOT), np.full(passes, float(n_words))
-        yield pa.record_batch([slot, np.arange(passes), losses, shares], names)
+        changed, names = np.flatnonzero(weights != 0), ["place", "amount", "share"]
+        amounts = weights.flat[changed].astype(np.float64)
+        yield pa.record_batch([changed, amounts, np.ones(len(changed))], names)
+        yield pa.record_batch(
+            [np.arange(-passes, 0), losses, np.full(passes, len(gold) + 0.0)], names
+        )
 
     def spans(self, column: ColumnOrName) -> Column:
-        """The entities in a text, as an array of ``(start_char, end_char, label, value)``."""
+        """The entities in a text, as an array of ``(start_char, end_char, label, value)``.
+
+        The model is broadcast, and each worker builds its table once.
+        """
+        shared = SparkSession.active().sparkContext.broadcast(self)
 
         @F.arrow_udf("array<struct<start_char: int, end_char: int, label: string, value: string>>")
         def tagged(pieces: pa.Array) -> pa.Array:
-            weights = self._matrix()
-            portions = vectors.in_portions(pieces)
-            return pa.concat_arrays([self._tag(weights, portion) for portion in portions])
+            return pa.concat_arrays(map(shared.value._tag, vectors.in_portions(pieces)))
 
         return tagged(text.token_pieces(column))
 
@@ -238,12 +286,22 @@ class Tagger:
         """One row per entity in ``text``, with the ``keys`` of its text."""
         return texts.select(*keys, F.inline(self.spans("text"))).select(*keys, *MENTION_COLUMNS)
 
-    def _tag(self, weights: np.ndarray, texts: pa.Array) -> pa.Array:
-        scores = sum(weights.take(slots, axis=0) for slots in _features(texts, self.bits).T)
-        # The corpus has no text without an entity, so small talk is new to the tagger. An entity
-        # tag must therefore beat the outside tag by the full margin that training aims for.
-        scores[:, 0] += _MARGIN
-        tags = scores.argmax(axis=1)
+    def _best_tags(self, slots: np.ndarray) -> np.ndarray:
+        weights, n_tags = self._table, len(self.tags)
+        best, tags = np.full(len(slots), -np.inf), np.zeros(len(slots), np.int64)
+        for first in range(0, n_tags, _TAGS_PER_ROW):
+            rows = _rows(weights, slots, first).T
+            scores = sum(weights.take(feature, axis=0) for feature in rows)[:, : n_tags - first]
+            # The corpus has no text without an entity, so small talk is new to the tagger. An
+            # entity tag must therefore beat the outside tag by the margin that training aims for.
+            scores[:, 0] += _MARGIN * (first == 0)
+            highest = scores.max(axis=1)
+            tags = np.where(highest > best, first + scores.argmax(axis=1), tags)
+            best = np.maximum(best, highest)
+        return tags
+
+    def _tag(self, texts: pa.Array) -> pa.Array:
+        tags = self._best_tags(_features(texts, self.settings.slot_bits))
         pieces, text_of = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
         first, last, label = _find_spans(tags, text_of)
 
@@ -263,13 +321,13 @@ class Tagger:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights with the labels and the record of training."""
         arrays = {"places": self.places, "values": self.values}
-        details = {"labels": self.labels, "bits": self.bits, "training": self.training._asdict()}
-        save_weights(spark, folder, arrays, **details)
+        details = {"settings": asdict(self.settings), "training": self.training._asdict()}
+        save_weights(spark, folder, arrays, labels=self.labels, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tagger":
         """Read a tagger from the folder that ``save`` wrote."""
         arrays, details = load_weights(spark, folder)
         places, values = arrays["places"].astype(np.int64), arrays["values"].astype(np.float32)
-        training = Training(**details["training"])
-        return cls(details["labels"], details["bits"], places, values, training)
+        settings, training = TaggerSettings(**details["settings"]), Training(**details["training"])
+        return cls(details["labels"], settings, places, values, training)

@@ -9,8 +9,15 @@ from counterhand.functions.text import has_text
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models import layout
 from counterhand.models.encoders import Encoder, hashed_encoder
-from counterhand.models.projection import EPOCHS, STEPS_PER_EPOCH, Projection, fit_projection
-from counterhand.operators import examples, skew, triplets
+from counterhand.models.onnx_encoder import onnx_encoder
+from counterhand.models.projection import (
+    EPOCHS,
+    STEPS_PER_EPOCH,
+    TRIPLETS_PER_EPOCH,
+    Projection,
+    fit_projection,
+)
+from counterhand.operators import examples, neighbour_map, skew, triplets
 from counterhand.session import small_table
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
@@ -22,10 +29,10 @@ def _usable(spark: SparkSession, data_dir: str, split: str | None = None) -> Dat
     return examples.usable(read_table(spark, data_dir, "intent_examples"), split)
 
 
-def _train(spark: SparkSession, data_dir: str, folder: str, epochs: int, seed: int) -> DataFrame:
+def _train(spark: SparkSession, data_dir: str, folder: str, **settings: int) -> DataFrame:
     """Train up to an epoch, save the weights and the history, and return the stored history."""
     train = _usable(spark, data_dir, "train")
-    state = fit_projection(train, f"{folder}/checkpoints", epochs=epochs, seed=seed)
+    state = fit_projection(train, f"{folder}/checkpoints", **settings)
     state.projection.save(spark, f"{folder}/projection")
     schema = "epoch int, run int, n_examples long, loss double"
     return storage.store(small_table(spark, state.history, schema), f"{folder}/reports/history")
@@ -48,6 +55,11 @@ def embed_messages(spark: SparkSession, data_dir: str, encoder: Encoder) -> Data
     return joined.select("message_id", "vector")
 
 
+def embed_messages_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Encode every message with the ``model.onnx`` and ``tokenizer.json`` in a folder."""
+    return embed_messages(spark, data_dir, onnx_encoder(spark, model_dir))
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the training examples of each intent, so that they can be drawn by position."""
     labelled = read_table(spark, data_dir, "intent_examples").dropna(subset="intent")
@@ -75,11 +87,15 @@ def triplet_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    triplets_per_epoch: int = TRIPLETS_PER_EPOCH,
 ) -> DataFrame:
     """Learn the projection that separates the intents, save it and apply it to all examples."""
     folder = output_dir or storage.work_folder(spark, "projection")
-    _train(spark, data_dir, folder, EPOCHS, seed)
+    _train(spark, data_dir, folder, seed=seed, triplets_per_epoch=triplets_per_epoch)
     projection = Projection.load(spark, f"{folder}/projection")
     return _usable(spark, data_dir).withColumn("vector", projection.project("vector"))
 
@@ -89,8 +105,8 @@ def metric_fit_resume(
 ) -> DataFrame:
     """Train the projection in two runs, the second from the first one's checkpoints."""
     folder = output_dir or storage.work_folder(spark, "projection")
-    _train(spark, data_dir, folder, EPOCHS // 2, seed)
-    return _train(spark, data_dir, folder, EPOCHS, seed)
+    _train(spark, data_dir, folder, epochs=EPOCHS // 2, seed=seed)
+    return _train(spark, data_dir, folder, seed=seed)
 
 
 def metric_project(spark: SparkSession, data_dir: str, artifacts: Artifacts) -> DataFrame:
@@ -110,4 +126,4 @@ def neighbour_map_2d(
 ) -> DataFrame:
     """A map of the projected train and test examples on which near neighbours stay near."""
     projected = storage.checkpoint(metric_fit(spark, data_dir, output_dir, seed))
-    return layout.neighbour_map(projected, PROJECTED_WIDTH, seed).drop("vector")
+    return neighbour_map.lay_out(projected, PROJECTED_WIDTH, seed=seed).drop("vector")

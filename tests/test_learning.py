@@ -2,20 +2,23 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from counterhand.artifacts import Artifacts
+from counterhand.functions.vectors import closest_rows
 from counterhand.models import layout
 from counterhand.models.labels import count_labels
-from counterhand.models.projection import Projection, TrainingState
+from counterhand.models.projection import Projection, fit_projection
 from counterhand.models.svc import LinearClassifier
 from counterhand.models.weights import sum_over_batches
-from counterhand.operators import examples, triplets
+from counterhand.operators import examples, neighbour_map, triplets
 from counterhand.plans import embedding, intents
 from counterhand.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 SHAPES = [(64, 50), (50, 7)]
 
@@ -74,15 +77,31 @@ def test_the_projection_lowers_the_loss_of_unseen_examples(spark, sample_dir, ar
 
 
 def test_resumed_training_equals_uninterrupted_training(spark, sample_dir, artifacts, tmp_path):
-    unfinished = tmp_path / "checkpoints" / "epoch-000011"
-    unfinished.mkdir(parents=True)
+    train = usable(spark, sample_dir, "train")
+    fit_projection(train, f"{tmp_path}/checkpoints", epochs=10)
+    unfinished = next((tmp_path / "checkpoints").iterdir()) / "epoch-000011"
+    unfinished.mkdir()
     (unfinished / "weights.parquet").write_text("cut off")
     history = rows_of(embedding.metric_fit_resume(spark, sample_dir, str(tmp_path)))
-    straight = TrainingState.latest(spark, f"{artifacts.folder}/checkpoints").history
+    straight = fit_projection(train, f"{artifacts.folder}/checkpoints").history
     assert [row[:2] for row in history] == [(n, 1 if n <= 10 else 2) for n in range(1, 21)]
     assert [row[3] for row in history] == pytest.approx([epoch.loss for epoch in straight])
 
 
+def test_checkpoints_of_other_examples_or_settings_are_not_resumed(spark, odd_dir, tmp_path):
+    train = usable(spark, odd_dir, "train")
+    runs = [
+        (train, {}),
+        (train, {}),
+        (train.where("intent != 'yes'"), {}),
+        (train, {"triplets_per_epoch": 1}),
+    ]
+    histories = [
+        fit_projection(rows, str(tmp_path), epochs=1, **more).history for rows, more in runs
+    ]
+    assert histories[0] == histories[1] and len({history[0] for history in histories}) == 3
+
+
 def test_stored_weights_are_applied_layer_by_layer(spark, odd_dir, tmp_path):
     draws, stored = np.random.default_rng(9), Artifacts(spark, str(tmp_path))
     hidden, last = ((draws.normal(size=shape), draws.normal(size=shape[1])) for shape in SHAPES)
@@ -133,9 +152,19 @@ def test_sums_are_combined_in_a_tree(spark):
     assert total.tolist() == [0.5] * 50
 
 
-def test_an_id_column_is_not_taken_for_labels(spark):
-    with pytest.raises(ValueError, match="distinct values"):
-        count_labels(spark.range(5000), "id")
+def test_labels_are_refused_only_if_their_model_is_too_large(spark):
+    assert len(count_labels(spark.range(5000), "id")) == 5000
+    with pytest.raises(ValueError, match="bytes"):
+        count_labels(spark.range(5000), "id", bytes_per_label=1000, max_bytes=1 << 20)
+
+
+def test_many_intents_with_one_example_do_not_stop_the_classifier(spark, sample_dir, tmp_path):
+    strays = np.random.default_rng(5).normal(0, 1 / 8, (1500, 64)).tolist()
+    rows = [(-n, "train", f"stray {n}", None, vector) for n, vector in enumerate(strays, 1)]
+    data_dir = write_tables(tmp_path, {"intent_examples": rows}, Path(sample_dir))
+    assert np.mean(
+        [row[1] == row[2] for row in intents.svc_classify(spark, data_dir).collect()]
+    ) > 0.9
 
 
 def test_the_principal_plane_agrees_with_numpy(spark, odd_dir):
@@ -155,8 +184,26 @@ def test_the_map_keeps_held_out_examples_near_their_intent(spark, sample_dir, ar
     assert (nearest == test.intent).mean() > 0.85
 
 
-@pytest.mark.parametrize("count", [1, 2, 3])
+def test_the_map_keeps_neighbours_and_small_clusters(spark):
+    draws = np.random.default_rng(2)
+    cluster = np.repeat(np.arange(30), [4_000] * 10 + [20] * 20)
+    stretch = np.array([1, 1, 1, *[0.1] * 13])
+    points = 3 * draws.normal(size=(30, 16))[cluster] + draws.normal(
+        size=(len(cluster), 16)
+    ) * stretch
+    table = pa.table({"example_id": range(len(points)), "vector": points.tolist()})
+    placed = neighbour_map.lay_out(spark.createDataFrame(table), width=16)
+    places = np.array(rows_of(placed.select("example_id", "x", "y")))[:, 1:]
+
+    small = np.flatnonzero(cluster >= 10)
+    own = cluster[closest_rows(places[small], places, 11)] == cluster[small, None]
+    assert own.reshape(20, -1).mean(axis=1).min() > 0.9
+    near, mapped = (closest_rows(space[::100], space, 11) for space in (points, places))
+    assert np.mean([len(set(a) & set(b)) - 1 for a, b in zip(near, mapped)]) > 3
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3])
 def test_very_few_vectors_can_be_mapped(spark, count):
     rows = spark.range(count).selectExpr("id AS example_id", "array(1D, id) AS vector")
-    for placed in (layout.neighbour_map(rows, 2), layout.principal_plane(rows, 2)):
+    for placed in (neighbour_map.lay_out(rows, 2, steps=2), layout.principal_plane(rows, 2)):
         assert np.isfinite(rows_of(placed.select("x", "y"))).all()
