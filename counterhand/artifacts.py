@@ -1,6 +1,7 @@
 """The stored tables and models that the assistant serves from, and the job that builds them."""
 
-from collections.abc import Callable, Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -8,19 +9,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from counterhand.functions import vectors
+from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.models.projection import LAYER_WIDTHS, Projection, fit_projection
 from counterhand.models.svc import LinearClassifier
 from counterhand.models.tagger import Tagger
 from counterhand.operators import catalog, examples, faq, gazetteer, labelling
+from counterhand.operators.keyword_index import KeywordIndex, count_tokens, searchable
 from counterhand.session import side_by_side
 from counterhand.sources import storage
-from counterhand.sources.tables import read_table, validate_tables
+from counterhand.sources.tables import read_table, table_path, validate_tables
 
 PROJECTED_WIDTH = LAYER_WIDTHS[-1]
 
 # What is made from encoded text is only of use with the same encoder.
-_PER_ENCODER = ("text_classifier", "faq_text_index")
+_PER_ENCODER = ("text_classifier", "text_projection", "text_svc", "faq_text_index")
+# The file in an artifact's folder that says what it was built from.
+_STAMP = "_inputs"
+# The counts of the catalog's tokens. The underscore hides them from readers of the catalog.
+_TOKENS = "catalog/_tokens"
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,7 @@ class Artifacts:
     spark: SparkSession
     folder: str
     encoder: Encoder = field(default_factory=hashed_encoder)
+    seed: int = DEFAULT_SEED
 
     def path(self, name: str) -> str:
         """Where an artifact is stored."""
@@ -46,44 +54,76 @@ class Artifacts:
             raise FileNotFoundError(f"no complete table in {self.path(name)}")
         return self.spark.read.parquet(self.path(name))
 
+    def keyword_index(self) -> KeywordIndex:
+        """The stored catalog, ready to be searched."""
+        return KeywordIndex(
+            self.table("catalog"), self.table(_TOKENS) if self.has(_TOKENS) else None
+        )
+
     def tagger(self) -> Tagger:
         """The stored entity tagger."""
         return Tagger.load(self.spark, self.path("tagger"))
 
-    def projection(self) -> Projection:
-        """The stored projection of sentence vectors."""
-        return Projection.load(self.spark, self.path("projection"))
+    def projection(self, name: str = "projection") -> Projection:
+        """The stored projection of the given embeddings, or the encoder's ``text_projection``."""
+        return Projection.load(self.spark, self.path(name))
 
     def classifier(self, name: str) -> LinearClassifier:
-        """A stored intent classifier: ``svc`` for projected vectors, or ``text_classifier``."""
+        """A stored intent classifier: ``svc``, ``text_svc`` or ``text_classifier``."""
         return LinearClassifier.load(self.spark, self.path(name))
 
     def build(self, data_dir: str, names: Collection[str], afresh: bool = False) -> "Artifacts":
-        """Build the named artifacts, and those they are made from, out of the input tables.
+        """Bring the named artifacts, and those they are made from, up to date with the tables.
 
-        All inputs are validated before anything is written. Finished artifacts are kept unless
-        they are wanted ``afresh``, so a run that was stopped only needs to be started again.
+        All inputs are validated before anything is written. Unless it is wanted ``afresh``, a
+        finished artifact is kept if it was built from the same files with the same seed, so a run
+        that was stopped only needs to be started again.
         """
-        if unknown := set(names) - set(ARTIFACT_NAMES):
-            raise ValueError(f"unknown artifacts: {sorted(unknown)}")
-        due = {name for name in ARTIFACT_NAMES if afresh or not self.has(name)}
-        chains = [
-            [recipe for recipe in _needed_part(chain, due & set(names)) if recipe.name in due]
-            for chain in _CHAINS
-        ]
-        tables = {table for chain in chains for recipe in chain for table in recipe.tables}
-        validate_tables(self.spark, data_dir, sorted(tables))
-        side_by_side(self.spark, *(partial(self._follow, chain, data_dir) for chain in chains))
+        chains = _needed_parts(names)
+        stamps = self._stamps(data_dir, chains)
+        due = {name for name, stamp in stamps.items() if afresh or self._stamp(name) != stamp}
+        return self._make(data_dir, chains, {name: stamps[name] for name in due})
+
+    def complete(self, data_dir: str, names: Collection[str]) -> "Artifacts":
+        """Build only what is missing, and keep the rest whatever it was built from."""
+        needed = _needed_parts([name for name in names if not self.has(name)])
+        chains = [[recipe for recipe in chain if not self.has(recipe.name)] for chain in needed]
+        return self._make(data_dir, chains, self._stamps(data_dir, chains))
+
+    def _stamps(self, data_dir: str, chains: "_Chains") -> dict[str, bytes]:
+        """What each artifact would be built from: the seed and the files of its chain so far."""
+        tables = sorted({table for chain in chains for recipe in chain for table in recipe.tables})
+        validate_tables(self.spark, data_dir, tables)
+        paths = (table_path(data_dir, table) for table in tables)
+        found = side_by_side(
+            self.spark, *(partial(storage.fingerprint, self.spark, p) for p in paths)
+        )
+        prints, stamps = dict(zip(tables, found)), {}
+        for chain in chains:
+            inputs = {"seed": self.seed}
+            for recipe in chain:
+                inputs |= {table: prints[table] for table in recipe.tables}
+                stamps[recipe.name] = json.dumps(inputs).encode()
+        return stamps
+
+    def _stamp(self, name: str) -> bytes | None:
+        path = f"{self.path(name)}/{_STAMP}"
+        is_stamped = self.has(name) and storage.exists(self.spark, path)
+        return storage.read_bytes(self.spark, path) if is_stamped else None
+
+    def _make(self, data_dir: str, chains: "_Chains", due: Mapping[str, bytes]) -> "Artifacts":
+        def follow(chain: Sequence[_Recipe]) -> None:
+            for name, tables, make in (recipe for recipe in chain if recipe.name in due):
+                make(self, self.path(name), *(read_table(self.spark, data_dir, t) for t in tables))
+                storage.write_bytes(self.spark, f"{self.path(name)}/{_STAMP}", due[name])
+
+        side_by_side(self.spark, *(partial(follow, chain) for chain in chains if chain))
         return self
 
-    def _follow(self, chain: Sequence["_Recipe"], data_dir: str) -> None:
-        for recipe in chain:
-            inputs = (read_table(self.spark, data_dir, table) for table in recipe.tables)
-            recipe.make(self, self.path(recipe.name), *inputs)
-
 
-def _make_catalog(_: Artifacts, path: str, listings: DataFrame) -> None:
-    storage.write_table(catalog.type_listings(listings), path)
+def _make_catalog(built: Artifacts, path: str, listings: DataFrame) -> None:
+    stored = storage.store(searchable(catalog.type_listings(listings)), path)
+    storage.write_table(count_tokens(stored), built.path(_TOKENS))
 
 
 def _make_comparators(_: Artifacts, path: str, phrases: DataFrame) -> None:
@@ -100,7 +140,7 @@ def _make_corpus(built: Artifacts, path: str, messages: DataFrame, listings: Dat
 
 
 def _make_tagger(built: Artifacts, path: str) -> None:
-    Tagger.fit(built.table("annotated_corpus")).save(built.spark, path)
+    Tagger.fit(built.table("annotated_corpus"), seed=built.seed).save(built.spark, path)
 
 
 def _make_faq_index(built: Artifacts, path: str, entries: DataFrame) -> None:
@@ -115,10 +155,7 @@ def _make_faq_text_index(built: Artifacts, path: str, entries: DataFrame) -> Non
 
 def _make_projection(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
     train, checkpoints = examples.usable(intent_examples, "train"), f"{built.folder}/checkpoints"
-    if built.has("projection"):
-        # Training afresh must not go on from where the finished projection ended.
-        checkpoints = storage.work_folder(built.spark, "checkpoints")
-    fit_projection(train, checkpoints).projection.save(built.spark, path)
+    fit_projection(train, checkpoints, seed=built.seed).projection.save(built.spark, path)
 
 
 def _make_knn(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
@@ -135,12 +172,28 @@ def _make_text_classifier(built: Artifacts, path: str, intent_examples: DataFram
     LinearClassifier.fit(train, built.encoder.width).save(built.spark, path)
 
 
+def _make_text_projection(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
+    train = storage.checkpoint(examples.encoded(intent_examples, "train", built.encoder.caseless()))
+    state = fit_projection(
+        train, f"{built.folder}/checkpoints", built.encoder.width, seed=built.seed
+    )
+    state.projection.save(built.spark, path)
+
+
+def _make_text_svc(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
+    train = examples.encoded(intent_examples, "train", built.encoder.caseless())
+    projected = train.withColumn("vector", built.projection("text_projection").project("vector"))
+    LinearClassifier.fit(projected, PROJECTED_WIDTH).save(built.spark, path)
+
+
 class _Recipe(NamedTuple):
     name: str
     tables: Sequence[str]
     make: Callable[..., None]
 
 
+_Chains = Sequence[Sequence[_Recipe]]
+
 # Each artifact is made from input tables and from the artifacts before it in its chain.
 _CHAINS = (
     [_Recipe("catalog", ["listings"], _make_catalog)],
@@ -158,10 +211,20 @@ _CHAINS = (
         _Recipe("svc", [], _make_svc),
     ],
     [_Recipe("text_classifier", ["intent_examples"], _make_text_classifier)],
+    [
+        _Recipe("text_projection", ["intent_examples"], _make_text_projection),
+        _Recipe("text_svc", ["intent_examples"], _make_text_svc),
+    ],
 )
 ARTIFACT_NAMES = tuple(recipe.name for chain in _CHAINS for recipe in chain)
 
 
-def _needed_part(chain: Sequence[_Recipe], names: Collection[str]) -> Sequence[_Recipe]:
-    wanted = [at for at, recipe in enumerate(chain, 1) if recipe.name in names]
-    return chain[: max(wanted, default=0)]
+def _needed_parts(names: Collection[str]) -> _Chains:
+    """Each chain up to the last of the named artifacts in it."""
+    if unknown := set(names) - set(ARTIFACT_NAMES):
+        raise ValueError(f"unknown artifacts: {sorted(unknown)}")
+    ends = (
+        max((at for at, it in enumerate(chain, 1) if it.name in names), default=0)
+        for chain in _CHAINS
+    )
+    return [chain[:end] for chain, end in zip(_CHAINS, ends)]

@@ -24,6 +24,7 @@ STREAMS = {
     "searches": events.purchase_searches,
     "help": events.help_answers,
     "conversations": sessions.conversations,
+    "chat": sessions.conversation_replies,
     "dialogues": lambda artifacts, sink: sessions.guided_dialogues(artifacts.spark, sink),
     "catalog": lambda artifacts, sink: CatalogStream(artifacts.spark, sink),
 }
@@ -51,13 +52,14 @@ def _artifacts(options: argparse.Namespace, folder: str) -> Artifacts:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(batch_jobs().items()):
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
     job = batch_jobs()[options.job]
     artifacts = _artifacts(options, options.artifacts or f"{options.output}/artifacts")
     offered = {"output_dir": options.output, "artifacts": artifacts, "encoder": artifacts.encoder}
+    offered |= {"model_dir": options.encoder} if options.encoder else {}
     wanted = inspect.signature(job).parameters.keys() & offered.keys()
     result = job(artifacts.spark, options.data, **{name: offered[name] for name in wanted})
     write_table(result, f"{options.output}/result")
@@ -68,7 +70,7 @@ def _import(options: argparse.Namespace) -> None:
 
 
 def _build(options: argparse.Namespace) -> None:
-    _artifacts(options, options.artifacts).build(options.data, ARTIFACT_NAMES)
+    _artifacts(options, options.artifacts).build(options.data, ARTIFACT_NAMES, options.afresh)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -100,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build all tables and models that the assistant serves from")
     build.add_argument("--data", required=True, help="folder of input tables")
     build.add_argument("--artifacts", required=True, help="folder to build them in")
+    build.add_argument("--afresh", action="store_true", help="rebuild even what is up to date")
 
     run = command("run", _run_job, "run a batch job and write its rows to OUTPUT/result")
     run.add_argument("job", choices=sorted(batch_jobs()), metavar="JOB")

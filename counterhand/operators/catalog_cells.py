@@ -2,21 +2,13 @@
 
 A *cell* holds the partial result of the listings that match one keyword set and agree in the
 attributes that a search bounds. A search's result is the sum of the cells that meet its bounds.
-
-Sizes, memory and weights take few values, but every listing may have a price of its own. Where
-many searches meet many prices, cells are therefore rolled up further into nested *price bands*. A
-search adds up the widest bands within its limits, and opens only the bands that a limit falls into.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from counterhand.functions import bounds
 from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.operators.summaries import Summary
-from counterhand.sources.storage import checkpoint
 
 # Searches use the same cells if they agree in these columns. ``bounded`` is the sum of the bits of
 # the attributes that they bound.
@@ -26,14 +18,6 @@ BITS = {attr: 1 << position for position, attr in enumerate(ATTRIBUTES)}
 # The column with a cell's value of each attribute; it is null unless the attribute is bounded.
 VALUES = {attr: f"cell_{attr}" for attr in ATTRIBUTES}
 
-_BESIDES_PRICE = (*GROUP, *(name for attr, name in VALUES.items() if attr != "price"))
-
-# Level 0 is the cells. Level 1 has this many bands for each doubling of the price, and every
-# further level joins 32 bands into one.
-_NARROWEST_BANDS = 4_096
-_BITS_PER_LEVEL = 5
-_TOP_LEVEL = 3
-
 
 def cells_of(matches: DataFrame, summary: Summary) -> DataFrame:
     """The cells of keyword matches that list their keyword set's ``bounded_sets``."""
@@ -49,64 +33,3 @@ def cells_of(matches: DataFrame, summary: Summary) -> DataFrame:
 def cells_within_bounds(searches: DataFrame, cells: DataFrame) -> DataFrame:
     """Pair each search with every cell that meets its bounds."""
     return searches.join(cells, list(GROUP)).where(bounds.meets_all(VALUES))
-
-
-def bands_within_bounds(searches: DataFrame, cells: DataFrame, summary: Summary) -> DataFrame:
-    """Pair each search with a few bands and cells that give the same result as all its cells."""
-    cells = checkpoint(cells)
-    levels = _levels(cells, summary)
-    spanning = searches.where("bounds.price.op IN ('above', 'below', 'range')")
-    fixed = searches.where("bounds.price IS NULL OR bounds.price.op = 'equal'")
-    pinned = fixed.selectExpr("*", "bounds.price.lo AS wanted").unionByName(
-        _with_nearest_price(searches.where("bounds.price.op = 'around'"), levels)
-    )
-    at_one_price = cells_within_bounds(pinned, cells).where("wanted <=> cell_price")
-    return _in_view(spanning, levels).unionByName(at_one_price, allowMissingColumns=True)
-
-
-def _band(price: str, level: int) -> str:
-    """SQL for a price's band. A higher price never has a lower band."""
-    if level > _TOP_LEVEL:
-        return "0"
-    narrowest = f"int(log2(greatest({price}, 1)) * {_NARROWEST_BANDS})"
-    return f"shiftright({narrowest}, {_BITS_PER_LEVEL * (level - 1)})"
-
-
-def _levels(cells: DataFrame, summary: Summary) -> DataFrame:
-    """Cells and bands, each filed under its ``parent`` band, from ``cell_price`` to ``highest``."""
-    levels = [cells.where("cell_price IS NOT NULL").selectExpr("*", "cell_price AS highest")]
-    extremes = ["min(cell_price) AS cell_price", "max(highest) AS highest"]
-    for level in range(1, _TOP_LEVEL + 1):
-        band = F.expr(f"{_band('cell_price', level)} AS band")
-        levels.append(checkpoint(summary.roll_up(levels[-1], [band, *_BESIDES_PRICE], *extremes)))
-    filed = (
-        entries.selectExpr("*", f"{level} AS level", f"{_band('cell_price', level + 1)} AS parent")
-        for level, entries in enumerate(levels)
-    )
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), filed)
-
-
-def _in_view(searches: DataFrame, levels: DataFrame) -> DataFrame:
-    """Pair each search with what it finds in the bands that it opens, less those it opens too.
-
-    No limit falls into such a band, so its lowest price passes or fails for all its prices.
-    """
-    opened = ", ".join(
-        f"struct({level} AS level, {_band(limit, level + 1)} AS parent)"
-        for level in range(_TOP_LEVEL + 1)
-        for limit in ("bounds.price.lo", "bounds.price.hi")
-    )
-    return (
-        searches.selectExpr("*", f"array_distinct(array({opened})) AS opened")
-        .selectExpr("*", "inline_outer(opened)")
-        .join(levels, [*GROUP, "level", "parent"])
-        .where(bounds.meets_all(VALUES))
-        .where("level = 0 OR NOT array_contains(opened, struct(level - 1 level, band parent))")
-    )
-
-
-def _with_nearest_price(searches: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add the ``wanted`` price: of those on offer within all bounds, the nearest to the target."""
-    ends = (f"array(abs({end} - bounds.price.lo), {end})" for end in ("cell_price", "highest"))
-    nearest = F.expr(f"min(least({', '.join(ends)}))[1] AS wanted")
-    return _in_view(searches, levels).groupBy(*searches.columns).agg(nearest)

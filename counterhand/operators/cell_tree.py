@@ -1,0 +1,195 @@
+"""Searching a group with very many cells by descending a tree of boxes.
+
+A group's cells are sorted along a Z-curve through the ranks of their values and packed into nested
+boxes. A box knows the extent of each attribute and the partial result of all cells in it. A search
+takes the boxes that lie wholly within its bounds and opens only those that a limit cuts: two of n
+leaves with one bounded attribute, and about the square root of n with two. An opened leaf is
+searched in a task, with a block of its visitors, and also gives each only a few rows.
+
+Searches and cells carry the number of their group's ``tree``. Amounts are hundredths here, as
+doubles, which hold them exactly.
+"""
+
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from counterhand.functions.quantities import AMOUNT
+from counterhand.functions.vectors import to_matrix
+from counterhand.operators.catalog_cells import BITS, VALUES
+from counterhand.operators.hot_keys import look_up
+from counterhand.operators.skew import number_rows
+from counterhand.operators.summaries import Summary
+from counterhand.sources.storage import checkpoint
+
+# A box holds 2 ** _FANOUT_BITS smaller ones. The root is node 1, and dropping these bits from a
+# node gives its parent.
+_FANOUT_BITS = 4
+_ROOT = "struct(tree, 1L AS node)"
+_PARENT = f"struct(box.tree, shiftright(box.node, {_FANOUT_BITS}) AS node)"
+_VISITORS_PER_TASK = 1_000
+_SEARCH = ("criteria_id", "bounds", "low", "high", "target", "reach")
+
+
+def _each_axis(template: str) -> Column:
+    return F.expr(f"array({', '.join(template.format(k) for k in range(len(VALUES)))})")
+
+
+def _on_all_axes(template: str) -> Column:
+    return F.expr(" AND ".join(f"({template.format(k)})" for k in range(len(VALUES))))
+
+
+def _with_limits(searches: DataFrame) -> DataFrame:
+    """Add each attribute's inclusive ``low`` and ``high`` limit, and any ``target``."""
+    cases = {
+        "low": "WHEN {0}.op = 'equal' THEN {0}.lo * 100"
+        " WHEN {0}.op IN ('above', 'range') THEN {0}.lo * 100 + 1 ELSE double('-inf')",
+        "high": "WHEN {0}.op = 'equal' THEN {0}.hi * 100"
+        " WHEN {0}.op IN ('below', 'range') THEN {0}.hi * 100 - 1 ELSE double('inf')",
+        "target": "WHEN {0}.op = 'around' THEN double({0}.lo * 100)",
+    }
+    return searches.withColumns(
+        {
+            name: F.array(*(F.expr(f"CASE {case.format(f'bounds.{a}')} END") for a in VALUES))
+            for name, case in cases.items()
+        }
+    )
+
+
+def _in_leaves(cells: DataFrame, leaf_cells: int) -> tuple[DataFrame, int]:
+    """The cells with their ``point`` and their leaf's ``box``, and the depth of the trees."""
+    known = (f"(bounded & {BITS[attr]} = 0 OR {name} IS NOT NULL)" for attr, name in VALUES.items())
+    point = F.array(*(F.expr(f"coalesce(double({name} * 100), 0)") for name in VALUES.values()))
+    cells = checkpoint(cells.where(" AND ".join(known)).withColumn("point", point))
+    points = cells.select("tree", "bounded", "point").distinct()
+    last = (points.groupBy("tree").count().agg(F.max("count")).first()[0] or 1) - 1
+    if not (depth := -(-(last // leaf_cells).bit_length() // _FANOUT_BITS)):
+        return cells.withColumn("box", F.expr(_ROOT)), depth
+
+    axes = points.selectExpr("*", "posexplode(point) AS (axis, value)")
+    lines = axes.withColumn("line", F.struct("tree", "axis"))
+    digits = (
+        F.sum(F.expr(f"shiftleft(bit_get(ord, {bit}), axis) & bounded"))
+        for bit in reversed(range(last.bit_length()))
+    )
+    ranked = number_rows(lines, "line", ["value", "point"])
+    curve = ranked.groupBy("tree", "point").agg(F.array(*digits).alias("z"))
+    leaf = f"struct(tree, {1 << _FANOUT_BITS * depth}L + ord DIV {leaf_cells} AS node) AS box"
+    boxes = number_rows(curve, "tree", ["z"]).selectExpr("tree", "point", leaf)
+    return checkpoint(cells.join(boxes, ["tree", "point"])), depth
+
+
+def _levels(cells: DataFrame, depth: int, summary: Summary) -> list[DataFrame]:
+    """The boxes of each level from the top, with partial results and ``least`` and ``most``."""
+    extent = [
+        f"array({', '.join(f'{choose}({end}[{k}])' for k in range(len(VALUES)))}) AS {end}"
+        for choose, end in (("min", "least"), ("max", "most"))
+    ]
+    level, levels = cells.selectExpr("*", "point AS least", "point AS most"), []
+    for _ in range(depth):
+        levels.insert(0, checkpoint(summary.roll_up(level, ["box"], *extent)))
+        level = levels[0].withColumn("box", F.expr(_PARENT))
+    return levels
+
+
+def _open(searches: DataFrame, level: DataFrame) -> DataFrame:
+    """Pair searches with the boxes in their ``box`` that matter; ``settled`` ones match in full.
+
+    A box does not matter if even its best point is farther from the targets than the ``reach`` of
+    one that surely matches. Half a unit is added above a target, as the lower value wins a tie.
+    """
+    children = level.selectExpr(f"{_PARENT} AS box", "box AS child", "least", "most").distinct()
+    touched = _on_all_axes("most[{0}] >= low[{0}] AND least[{0}] <= high[{0}]")
+    within = _on_all_axes("least[{0}] >= low[{0}] AND most[{0}] <= high[{0}]")
+    tied = _on_all_axes("target[{0}] IS NULL OR least[{0}] = most[{0}]")
+    nearest = _each_axis("greatest(target[{0}] - most[{0}], least[{0}] - target[{0}] + 0.5, 0.5)")
+    farthest = _each_axis("greatest(target[{0}] - least[{0}], most[{0}] - target[{0}] + 0.5, 0.5)")
+    assured = F.min(F.when(within, farthest)).over(Window.partitionBy("criteria_id"))
+    return checkpoint(
+        look_up(searches, children, "box", "criteria_id")
+        .where(touched)
+        .withColumns({"reach": F.least("reach", assured), "settled": within & tied})
+        .where(F.isnull("reach") | (nearest <= F.col("reach")))
+        .selectExpr(*_SEARCH, "child AS box", "least AS point", "settled")
+    )
+
+
+def _matches(visitors: pa.Table, points: np.ndarray) -> np.ndarray:
+    """Which points each visitor matches: within its limits, then nearest to each target in turn."""
+    low, high, target = (to_matrix(visitors[c], len(VALUES)).T for c in ("low", "high", "target"))
+    matches = np.ones((len(visitors), len(points)), bool)
+    for values, first, last in zip(points.T, low, high):
+        matches &= (values >= first[:, None]) & (values <= last[:, None])
+    for values, wanted in zip(points.T, target):
+        aiming = ~np.isnan(wanted)
+        distances = np.abs(values - wanted[aiming, None] + 0.25)
+        shortest = distances.min(axis=1, keepdims=True, initial=np.inf, where=matches[aiming])
+        matches[aiming] &= distances == shortest
+    return matches
+
+
+def _search_leaf(
+    summary: Summary, schema: pa.Schema, visitors: pa.Table, cells: pa.Table
+) -> pa.Table:
+    """Stand-ins for each visitor's matching cells: the witnesses, and one that carries the sums."""
+    cells = cells.sort_by("kind")
+    _, starts, kind = np.unique(cells["kind"], return_index=True, return_inverse=True)
+    matches = _matches(visitors, to_matrix(cells["point"], len(VALUES)))
+    numbers = np.arange(1, len(cells) + 1, dtype=np.int32)
+    carries = np.maximum.reduceat(matches * numbers, starts, axis=1)[:, kind] == numbers
+    chosen = carries.copy()
+    for number, count in enumerate(summary.witnesses.values()):
+        order = pc.sort_indices(cells[f"witness_{number}"]).to_numpy()
+        chosen[:, order] |= matches[:, order] & (matches[:, order].cumsum(1, np.int32) <= count)
+
+    visitor, cell = np.nonzero(chosen)
+    found = {name: visitors[name].take(visitor) for name in ("criteria_id", "bounds")}
+    found |= {name: cells[name].take(cell) for name in ("point", *summary.columns)}
+    for name in summary.sums:
+        totals = np.add.reduceat(matches * cells[name].to_numpy(), starts, axis=1)
+        found[name] = totals[visitor, kind[cell]] * carries[visitor, cell]
+    return pa.table(found).cast(schema)
+
+
+def _search_leaves(searches: DataFrame, cells: DataFrame, summary: Summary) -> DataFrame:
+    visited = checkpoint(searches.groupBy("box").count())
+    n_blocks = F.ceil(F.col("count") / _VISITORS_PER_TASK)
+    visitors = look_up(searches, visited, "box", "criteria_id", count="count").withColumn(
+        "block", F.pmod(F.xxhash64("criteria_id"), n_blocks)
+    )
+    copies = cells.join(visited, "box").select(
+        "box",
+        "point",
+        *summary.columns,
+        F.xxhash64(F.lit(0), *summary.by).alias("kind"),
+        *(F.expr(order).alias(f"witness_{n}") for n, order in enumerate(summary.witnesses)),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
+    )
+    found = searches.join(cells, "box").select("criteria_id", "bounds", "point", *summary.columns)
+    schema = found.schema.toNullable()
+    block = [F.col("box.tree"), F.col("box.node"), F.col("block")]
+    paired = visitors.groupBy(*block).cogroup(copies.groupBy(*block))
+    return paired.applyInArrow(partial(_search_leaf, summary, to_arrow_schema(schema)), schema)
+
+
+def boxes_within_bounds(
+    searches: DataFrame, cells: DataFrame, summary: Summary, leaf_cells: int
+) -> DataFrame:
+    """Pair each search with a few partial results that add up to those of all its cells."""
+    cells, depth = _in_leaves(cells, leaf_cells)
+    at_root = {"reach": F.lit(None).cast("array<double>"), "box": F.expr(_ROOT)}
+    opened, parts = _with_limits(searches).withColumns(at_root), []
+    for level in _levels(cells, depth, summary):
+        met = _open(opened, level)
+        parts.append(look_up(met.where("settled"), level, "box", "criteria_id"))
+        opened = met.where("NOT settled")
+    parts.append(_search_leaves(opened.select(*_SEARCH, "box"), cells, summary))
+
+    values = [f"CAST(point[{k}] / 100 AS {AMOUNT}) AS {n}" for k, n in enumerate(VALUES.values())]
+    shown = ("criteria_id", "bounds", *values, *summary.columns)
+    return reduce(DataFrame.unionByName, (part.selectExpr(*shown) for part in parts))

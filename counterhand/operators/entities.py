@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import bounds, slots
 from counterhand.functions.spans import MENTION_COLUMNS, split_overlapping
+from counterhand.models.encoders import Encoder
 from counterhand.operators.gazetteer import RULE_LABELS, find_phrases, is_rule_word, is_vocabulary
 from counterhand.operators.quantities import read_quantities
 
@@ -41,6 +42,7 @@ def _findings(
     keys: Sequence[str],
     entries: DataFrame,
     comparator_phrases: DataFrame | None = None,
+    cue_encoder: Encoder | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The spans that are ``looked_up`` in each text, and those that are ``measured`` quantities.
 
@@ -53,7 +55,7 @@ def _findings(
     if comparator_phrases is not None:
         collected.append("collect_list(struct(attr, struct(op, lo, hi) AS bound)) AS constraints")
     phrases = find_phrases(texts, keys, entries).groupBy(*keys)
-    quantities = read_quantities(texts, keys, comparator_phrases).groupBy(*keys)
+    quantities = read_quantities(texts, keys, comparator_phrases, cue_encoder).groupBy(*keys)
     return (
         phrases.agg(F.collect_list(span).alias("looked_up")),
         quantities.agg(*map(F.expr, collected)),
@@ -130,11 +132,13 @@ def read_with_tags(
     tagged: Column,
     dictionary: DataFrame,
     comparator_phrases: DataFrame | None = None,
+    cue_encoder: Encoder | None = None,
 ) -> DataFrame:
     """Like ``read_by_dictionary``, but the spans in ``tagged`` are the vocabulary mentions.
 
-    Every text is kept, with its other columns.
+    Every text is kept, with its other columns. A ``cue_encoder`` chooses comparators by meaning.
     """
-    words, quantities = _findings(texts, keys, dictionary.where(is_rule_word()), comparator_phrases)
+    entries = dictionary.where(is_rule_word())
+    words, quantities = _findings(texts, keys, entries, comparator_phrases, cue_encoder)
     joined = texts.join(words, list(keys), "left").join(quantities, list(keys), "left")
     return _conclude(joined.withColumn("tagged", tagged))

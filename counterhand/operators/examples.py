@@ -19,11 +19,17 @@ def usable(intent_examples: DataFrame, split: str | None = None) -> DataFrame:
     return labelled if split is None else labelled.where(F.col("split") == split)
 
 
-def encoded(intent_examples: DataFrame, split: str, encoder: Encoder) -> DataFrame:
-    """The examples of one split that have an intent and a text, with the text's ``vector``."""
+def with_texts(intent_examples: DataFrame, split: str) -> DataFrame:
+    """The examples of one split that have an intent and a text."""
     chosen = (F.col("split") == split) & F.isnotnull("intent") & text.has_text("text")
-    vector = encoder.encode("text").alias("vector")
-    return intent_examples.where(chosen).select("example_id", "split", "intent", vector)
+    return intent_examples.where(chosen).select("example_id", "split", "intent", "text")
+
+
+def encoded(intent_examples: DataFrame, split: str, encoder: Encoder) -> DataFrame:
+    """The examples of ``with_texts``, with the ``vector`` of each text in its place."""
+    return with_texts(intent_examples, split).withColumn(
+        "vector", encoder.encode("text")
+    ).drop("text")
 
 
 def count_unusable(intent_examples: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import text
+from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.session import in_background, side_by_side
 from counterhand.sources.storage import checkpoint
 
@@ -28,31 +29,46 @@ def _postings(listings: DataFrame) -> DataFrame:
     return _per_token(listings, "concat(title_words, spec_words)")
 
 
-class _Prepared(NamedTuple):
-    listings: DataFrame
-    token_counts: DataFrame
-    n_prices: int
+def searchable(catalog: DataFrame) -> DataFrame:
+    """Add the words of each typed listing, and ``offer_rank``.
 
+    The rank rises with the price, unreadable ones last, and then with the id. As one number it can
+    be aggregated without sorting.
+    """
 
-def _prepare(catalog: DataFrame) -> _Prepared:
-    def searchable(column: str) -> Column:
+    def words(column: str) -> Column:
         return text.padded(F.coalesce(text.phrase(column), F.lit("")))
 
-    listings = checkpoint(
-        catalog.drop("title_link", "image", "scraped_at", "brand", "product", "title_norm")
-        .orderBy(F.asc_nulls_last("price_amount"), "listing_id")
-        .withColumns(
-            {
-                "offer_rank": F.monotonically_increasing_id(),
-                "title_words": searchable("title"),
-                "spec_words": searchable("additional_specs"),
-            }
-        )
+    cents = "CAST(coalesce(price_amount * 100, 1000000000000) AS decimal(13, 0))"
+    return catalog.withColumns(
+        {
+            "offer_rank": F.expr(f"{cents} * {1 << 64} + listing_id"),
+            "title_words": words("title"),
+            "spec_words": words("additional_specs"),
+        }
     )
-    token_counts = _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
-    prices = listings.agg(F.count_distinct("price_amount"))
+
+
+def count_tokens(listings: DataFrame) -> DataFrame:
+    """Each ``token`` of the searchable listings with the ``n_listings`` that hold it."""
+    return _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
+
+
+class _Prepared(NamedTuple):
+    listings: DataFrame
+    token_counts: DataFrame
+    n_values: dict[str, int]
+
+
+def _prepare(catalog: DataFrame, token_counts: DataFrame | None) -> _Prepared:
+    listings = catalog.drop("title_link", "image", "scraped_at", "brand", "product", "title_norm")
+    if token_counts is None:
+        listings = checkpoint(searchable(listings))
+    distinct = (F.approx_count_distinct(column).alias(attr) for attr, column in ATTRIBUTES.items())
     statistics = side_by_side(
-        catalog.sparkSession, lambda: checkpoint(token_counts), lambda: prices.first()[0]
+        catalog.sparkSession,
+        lambda: checkpoint(count_tokens(listings)) if token_counts is None else token_counts,
+        lambda: listings.agg(*distinct).first().asDict(),
     )
     return _Prepared(listings, *statistics)
 
@@ -60,22 +76,30 @@ def _prepare(catalog: DataFrame) -> _Prepared:
 class KeywordIndex:
     """A typed catalog that is tokenised once and can then be searched any number of times.
 
-    It is prepared in the background, while the caller gets its requests ready.
+    It is prepared in the background, while the caller gets its requests ready. A catalog that was
+    stored ``searchable`` comes with its ``token_counts`` and is used where it lies.
     """
 
-    def __init__(self, catalog: DataFrame, listings_per_shard: int = LISTINGS_PER_SHARD):
-        self._prepared = in_background(catalog.sparkSession, lambda: _prepare(catalog))
-        self._listings_per_shard = listings_per_shard
+    def __init__(
+        self,
+        catalog: DataFrame,
+        token_counts: DataFrame | None = None,
+        listings_per_shard: int = LISTINGS_PER_SHARD,
+    ):
+        self.catalog, self._listings_per_shard = catalog, listings_per_shard
+        self._prepared = in_background(
+            catalog.sparkSession, lambda: _prepare(catalog, token_counts)
+        )
 
     @property
     def listings(self) -> DataFrame:
-        """The listings. ``offer_rank`` rises with the price, unreadable ones last, then the id."""
+        """The searchable listings, with the columns that searches use."""
         return self._prepared.result().listings
 
     @property
-    def n_prices(self) -> int:
-        """The number of distinct prices."""
-        return self._prepared.result().n_prices
+    def n_values(self) -> dict[str, int]:
+        """About how many distinct values each numeric attribute has."""
+        return self._prepared.result().n_values
 
     def anchor(self, keyword_sets: DataFrame) -> DataFrame:
         """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match."""

@@ -9,11 +9,18 @@ from counterhand.operators import gazetteer
 
 TEXT_KEYS = ("source", "source_id")
 ALL_LABELS = "(all)"
+# Of two records of one text, that with the greater values in these columns counts.
+NEWEST = ("annotated_at", "annotation_id")
+
+
+def message_texts(messages: DataFrame) -> DataFrame:
+    """The messages in lower case, as ``(source, source_id, text)``."""
+    return messages.selectExpr("'message' source", "message_id source_id", "lower(text) text")
 
 
 def _sources(messages: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
-        messages.selectExpr("'message' source", "message_id source_id", "lower(text) text"),
+        message_texts(messages),
         listings.selectExpr("'listing' source", "listing_id source_id", "lower(title) text"),
     )
 
@@ -105,6 +112,12 @@ def hand_marked_records(annotations: DataFrame) -> DataFrame:
     )
 
 
+def newest_hand_marked(annotations: DataFrame) -> DataFrame:
+    """The newest of the ``hand_marked_records`` of each text."""
+    newest = F.max(F.struct(*NEWEST, "spans")).alias("newest")
+    return hand_marked_records(annotations).groupBy("text").agg(newest).select("text", "newest.*")
+
+
 def dictionary_records(annotated: DataFrame) -> DataFrame:
     """Dictionary-labelled texts as training records, older than any hand annotation."""
     return annotated.selectExpr(

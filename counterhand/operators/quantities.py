@@ -13,7 +13,9 @@ from counterhand.functions.arrays import last_elements, record
 from counterhand.functions.quantities import MENTION_PATTERNS, mention_amount
 from counterhand.functions.spans import MENTION_COLUMNS
 from counterhand.models.encoders import Encoder
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.neighbours import Nearest, exact_index
+from counterhand.sources.storage import checkpoint
 
 # The comparisons that a cue can express; of two equally good ones the earlier wins.
 CUE_OPS = ("above", "below", "around")
@@ -104,9 +106,9 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
     )
 
 
-def _with_constraint(mentioned: DataFrame, phrases: DataFrame, min_score: float) -> DataFrame:
-    amounts = F.transform(F.slice("mentions", 1, 2), mention_amount)
-    cued = mentioned.withColumns({"cue": F.array_distinct(_cue()), "amounts": amounts})
+def _op_by_words(mentioned: DataFrame, phrases: DataFrame, min_score: float) -> DataFrame:
+    """Add the ``op`` of the phrase that shares most of its words with the cue."""
+    cued = mentioned.withColumn("cue", F.array_distinct(_cue()))
     # Only phrases that share a word with the cue can score.
     by_word = _phrases_by_word(phrases)
     for at in range(CUE_TOKENS):
@@ -121,10 +123,53 @@ def _with_constraint(mentioned: DataFrame, phrases: DataFrame, min_score: float)
             p.op AS op))
     """
     best_op = f"array_max(filter({scored}, p -> p.score >= {min_score}D)).op"
+    return cued.selectExpr(*mentioned.columns, f"{best_op} AS op")
+
+
+def _op_by_meaning(
+    mentioned: DataFrame,
+    keys: Sequence[str],
+    phrases: DataFrame,
+    encoder: Encoder,
+    min_score: float,
+) -> DataFrame:
+    """Add the ``cue``, the ``phrase`` with the closest vector, their ``score`` and the ``op``.
+
+    A cue's last word is also tried alone, as the word before it may belong to something else. Each
+    distinct cue is encoded once.
+    """
+    usable = phrases.where(F.col("op").isin(*CUE_OPS) & text.has_text("phrase"))
+    points = usable.distinct().select(
+        F.struct(_precedence(), "phrase", "op").alias("point_id"),
+        encoder.encode(text.phrase("phrase")).alias("vector"),
+    )
+    cued = checkpoint(mentioned.withColumn("cue", F.array_join(_cue(), " ")))
+    whole_or_last = "array_distinct(array(cue, substring_index(cue, ' ', -1)))"
+    readings = f"posexplode({whole_or_last}) AS (cut, words)"
+    asked = cued.select("cue").distinct().selectExpr("cue", readings)
+    index = exact_index(points.where("vector IS NOT NULL"), Nearest.by_cosine(1, encoder.width))
+    closest = (
+        index.join(asked.withColumn("vector", encoder.encode("words")), ["cue", "cut"])
+        .selectExpr("cue", "cut", "inline(neighbours)")
+        .groupBy("cue")
+        .agg(F.expr("min(struct(distance, cut, point_id)) AS best"))
+        .selectExpr(
+            "cue",
+            "best.point_id.phrase",
+            "1 - best.distance / 2 AS score",
+            f"IF(score >= {min_score}D, best.point_id.op, NULL) AS op",
+        )
+    )
+    return look_up(cued, checkpoint(closest), "cue", F.struct(*keys), "left")
+
+
+def _with_constraint(cued: DataFrame) -> DataFrame:
+    """Settle the cue's ``op``, which is null if no phrase fits, and add the amounts."""
     readable = "forall(amounts, amount -> amount IS NOT NULL)"
-    return cued.selectExpr(
-        *mentioned.columns,
-        f"IF(size(amounts) > 1, 'range', coalesce({best_op}, 'equal')) AS op",
+    amounts = F.transform(F.slice("mentions", 1, 2), mention_amount)
+    return cued.withColumn("amounts", amounts).selectExpr(
+        "* EXCEPT (op, amounts)",
+        "IF(size(amounts) > 1, 'range', coalesce(op, 'equal')) AS op",
         f"IF({readable}, array_min(amounts), NULL) AS lo",
         f"IF({readable}, array_max(amounts), NULL) AS hi",
     )
@@ -134,18 +179,23 @@ def read_quantities(
     texts: DataFrame,
     keys: Sequence[str],
     comparator_phrases: DataFrame | None = None,
+    encoder: Encoder | None = None,
     min_score: float = MIN_CUE_SCORE,
 ) -> DataFrame:
     """One row per text and mentioned ``attr``, with the ``spans`` of its mentions.
 
     Given the comparator phrases, it also has the constraint ``(op, lo, hi)`` that the text states.
     Several mentions make a range of the first two amounts. For a single one, its cue is compared
-    with every phrase by the cosine of their sets of words; the best phrase gives the op, which is
-    ``equal`` if none reaches ``min_score``. Both amounts are null if one is unreadable.
+    with every phrase by the cosine of their sets of words, or of the ``encoder``'s vectors. The
+    best phrase gives the op, which is ``equal`` if none reaches ``min_score``. Both amounts are
+    null if one is unreadable.
     """
     mentioned = _mentioned_attributes(texts, keys)
-    if comparator_phrases is not None:
-        mentioned = _with_constraint(mentioned, comparator_phrases, min_score)
+    if comparator_phrases is not None and encoder is None:
+        mentioned = _with_constraint(_op_by_words(mentioned, comparator_phrases, min_score))
+    elif comparator_phrases is not None:
+        cued = _op_by_meaning(mentioned, keys, comparator_phrases, encoder, min_score)
+        mentioned = _with_constraint(cued)
     spans = f"""
         zip_with(mentions, {text.piece_ends_sql("pieces")}, (value, stop) -> struct(
             stop - length(value) AS start_char, stop AS end_char, attr AS label, value AS value))
@@ -157,40 +207,3 @@ def find_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per mention: ``label``, ``start_char``, ``end_char``, ``value`` and ``amount``."""
     mentions = read_quantities(texts, keys).select(*keys, F.inline_outer("spans"))
     return mentions.select(*keys, *MENTION_COLUMNS, mention_amount("value").alias("amount"))
-
-
-def closest_comparators(
-    texts: DataFrame,
-    keys: Sequence[str],
-    comparator_phrases: DataFrame,
-    encoder: Encoder,
-    min_score: float = MIN_CUE_SCORE,
-) -> DataFrame:
-    """Classify cues by their vectors rather than by shared words.
-
-    One row per text and ``attr`` that is mentioned once, with its ``cue``, the closest ``phrase``,
-    their cosine ``score`` and the ``op``, which is ``equal`` below ``min_score``.
-    """
-    phrases = comparator_phrases.where(F.col("op").isin(*CUE_OPS) & text.has_text("phrase"))
-    points = phrases.distinct().select(
-        F.struct(_precedence(), "phrase", "op").alias("point_id"),
-        encoder.encode("phrase").alias("vector"),
-    )
-    cues = (
-        _mentioned_attributes(texts, keys)
-        .where("size(mentions) = 1")
-        .select(*keys, "attr", F.array_join(_cue(), " ").alias("cue"))
-        .withColumn("vector", encoder.encode("cue"))
-    )
-    return (
-        exact_index(points, Nearest.by_cosine(1, encoder.width))
-        .join(cues, [*keys, "attr"])
-        .selectExpr(
-            *keys,
-            "attr",
-            "cue",
-            "get(neighbours, 0).point_id.phrase AS phrase",
-            "1 - get(neighbours, 0).distance / 2 AS score",
-            f"IF(score >= {min_score}D, get(neighbours, 0).point_id.op, 'equal') AS op",
-        )
-    )

@@ -9,6 +9,7 @@ from counterhand.functions import bounds, slots, text
 from counterhand.functions.draws import draw, skipping
 from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.operators import search, summaries
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.skew import number_rows
 from counterhand.session import in_background
@@ -76,20 +77,59 @@ def with_cheapest_match(searches: DataFrame, keys: Sequence[str], index: Keyword
     return searched.fillna({"n_matches": 0}).drop("offer_rank")
 
 
-def count_results(
-    requests: DataFrame,
-    keys: Sequence[str],
-    index: KeywordIndex,
-    is_search: Column,
-    is_comparison: Column,
+def as_sides(
+    requests: DataFrame, keys: Sequence[str], is_search: Column, is_comparison: Column
 ) -> DataFrame:
-    """``keys`` and ``n_results`` of the requests that search or compare, in one catalog pass."""
-    plain = as_searches(requests.where(is_search), keys).withColumn("in_specs", F.lit(False))
-    sides = as_comparisons(requests.where(is_comparison), keys).drop("side")
-    counted = search.summarise(plain.unionByName(sides), keys, index, summaries.match_count())
+    """The searches of the requests that search, on ``side`` 1, and of those that compare."""
+    plain = as_searches(requests.where(is_search), keys)
+    compared = as_comparisons(requests.where(is_comparison), keys)
+    return plain.withColumns({"side": F.lit(1), "in_specs": F.lit(False)}).unionByName(compared)
+
+
+def count_results(sides: DataFrame, keys: Sequence[str], index: KeywordIndex) -> DataFrame:
+    """``keys`` and ``n_results`` of each request of ``as_sides``, in one catalog pass."""
+    counted = search.summarise(sides, keys, index, summaries.match_count())
     return counted.groupBy(*keys).agg(F.expr("coalesce(sum(n_matches), 0) AS n_results"))
 
 
+def shortlist_results(sides: DataFrame, keys: Sequence[str], index: KeywordIndex) -> DataFrame:
+    """``count_results`` with ``min_price``, ``max_price`` and each side's cheapest ``products``."""
+    summarised = search.summarise(sides, keys, index, summaries.cheapest_offers(SHORTLIST))
+    listed = "posexplode_outer(offers.listing_id) AS (place, listing_id)"
+    offers = checkpoint(summarised.selectExpr(*keys, "side", "n_matches", "max_price", listed))
+    details = index.catalog.select("listing_id", "title_norm", "price_amount")
+    product = "IF(place IS NULL, NULL, struct(side, place, listing_id, title_norm, price_amount))"
+    results = [
+        "sum(IF(place = 0, n_matches, 0)) AS n_results",
+        "min(price_amount) AS min_price",
+        "max(max_price) AS max_price",
+        f"sort_array(collect_list({product})) AS products",
+    ]
+    described = look_up(offers, details, "listing_id", F.struct(*keys), "left")
+    return described.groupBy(*keys).agg(*map(F.expr, results))
+
+
+def list_results(
+    requests: DataFrame, key: str, index: KeywordIndex, is_search: Column, is_comparison: Column
+) -> DataFrame:
+    """``key``, ``side``, ``rank`` and the catalog's columns of the listings that answer a request.
+
+    These are all its matches if it names a model, and otherwise the cheapest few.
+    """
+    sides = as_sides(requests.where(names_a_model()), [key], is_search, is_comparison)
+    matches = search.find_matches(sides, [key, "side"], index).select(
+        F.struct(key, "side").alias("asker"), "offer_rank", "listing_id"
+    )
+    in_full = number_rows(matches, "asker", ["offer_rank"]).selectExpr(
+        "asker.*", "int(ord + 1) AS rank", "listing_id"
+    )
+    cheapest = cheapest_matches(requests.where(is_search & ~names_a_model()), [key], index)
+    listed = checkpoint(
+        in_full.unionByName(cheapest.selectExpr(key, "1 side", "rank", "listing_id"))
+    )
+    return look_up(listed, index.catalog, "listing_id", key)
+
+
 def explain_demand(requests: DataFrame, index: KeywordIndex) -> DataFrame:
     """Per requested brand and model: requests served, and those lost to keywords or to bounds."""
     group = ["brand", MODEL_LABEL]
@@ -137,13 +177,10 @@ class BrandPool:
         asked = brands.selectExpr("brand AS asked_brand", "ord AS asked_ord")
         choices = F.expr(f"nullif({n_brands} - IF(asked_ord IS NULL, 0, 1), 0)")
         position = skipping(draw(choices, seed, "brand", request_id), F.col("asked_ord"))
-        return (
-            requests.withColumn("asked_brand", text.phrase(slots.first_value("slots", "brand")))
-            .join(asked, "asked_brand", "left")
-            .withColumn("ord", position)
-            .join(brands, "ord", "left")
-            .select(*requests.columns, "asked_brand", "brand")
-        )
+        named = requests.withColumn("asked_brand", text.phrase(slots.first_value("slots", "brand")))
+        drawn = look_up(named, asked, "asked_brand", request_id, "left").withColumn("ord", position)
+        branded = look_up(drawn, brands, "ord", request_id, "left")
+        return branded.select(*requests.columns, "asked_brand", "brand")
 
 
 def as_alternatives(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:

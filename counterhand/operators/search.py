@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import bounds
 from counterhand.functions.quantities import ATTRIBUTES
-from counterhand.operators import catalog_cells, skew
+from counterhand.operators import catalog_cells, cell_tree, skew
+from counterhand.operators.catalog_cells import BITS, GROUP
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.summaries import Summary
 from counterhand.sources.storage import checkpoint
 
-# Building price bands costs about as much as looking at this many prices: a fixed number, and some
-# for every candidate listing.
-_FIXED_COST_OF_BANDS = 5_000_000
-_COST_OF_BANDS_PER_LISTING = 8
+# The most pairs of searches and cells that one group may bring to one task.
+MAX_PAIRS = 2_000_000
+LEAF_CELLS = 2_048
 
 
 def has_criteria() -> Column:
@@ -35,9 +36,10 @@ def find_matches(requests: DataFrame, keys: Sequence[str], index: KeywordIndex)
     This is for requests that name a model. ``summarise`` answers broad ones at far less cost.
     """
     identified = _identified(requests)
+    matched = index.match(index.anchor(_keyword_sets(identified)))
+    listings = checkpoint(matched.select("keywords_id", *index.listings.columns))
     passing = (
-        index.match(index.anchor(_keyword_sets(identified)))
-        .join(_searches(identified), "keywords_id")
+        look_up(_searches(identified), listings, "keywords_id", "criteria_id")
         .where(bounds.meets_all(ATTRIBUTES))
         .select("criteria_id", bounds.nearness(ATTRIBUTES), *index.listings.columns)
     )
@@ -55,33 +57,52 @@ def summarise(
     keys: Sequence[str],
     index: KeywordIndex,
     summary: Summary,
-    price_bands: bool | None = None,
+    max_pairs: int = MAX_PAIRS,
+    leaf_cells: int = LEAF_CELLS,
 ) -> DataFrame:
     """Add the summary's columns to each request; they are null if it matches nothing.
 
     A broad request matches much of the catalog, so its matches are never listed: it adds up
-    partial results that all requests with the same keywords share. ``price_bands`` changes only
-    the cost; by default they are used where they are estimated to save work.
+    partial results that all requests with the same keywords share. A group whose searches and
+    cells could make over ``max_pairs`` pairs is searched through a tree with ``leaf_cells`` to a
+    leaf. Both change only the cost.
     """
     identified = _identified(requests)
-    keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
-    cells = catalog_cells.cells_of(index.match(keyword_sets), summary)
-    if price_bands is None:
-        price_bands = _bands_pay_off(keyword_sets, index)
-    if price_bands:
-        parts = catalog_cells.bands_within_bounds(searches, cells, summary)
-    else:
-        parts = catalog_cells.cells_within_bounds(searches, cells)
-    by_nearness = summary.roll_up(parts, ["criteria_id", bounds.nearness(catalog_cells.VALUES)])
+    parts = _parts(identified, index, summary, max_pairs, leaf_cells)
+    ranked = parts.select("*", bounds.nearness(catalog_cells.VALUES))
+    by_nearness = summary.roll_up(ranked, ["criteria_id", "nearness"])
     results = skew.ties_for_first(by_nearness, ["criteria_id"], ["nearness"]).drop("nearness")
     asked = identified.select(*requests.columns, "criteria_id")
     return skew.salted_join(asked, results, "criteria_id", keys, "left").drop("criteria_id")
 
 
-def _bands_pay_off(keyword_sets: DataFrame, index: KeywordIndex) -> bool:
-    looked_at = f"double(n_priced) * least(n_listings, {index.n_prices})"
-    saving = f"sum({looked_at} - {_COST_OF_BANDS_PER_LISTING} * n_listings)"
-    return (keyword_sets.selectExpr(saving).first()[0] or 0) > _FIXED_COST_OF_BANDS
+def _parts(
+    identified: DataFrame, index: KeywordIndex, summary: Summary, max_pairs: int, leaf_cells: int
+) -> DataFrame:
+    """Each distinct search, paired with the partial results that make up its own."""
+    keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
+    cells, group = catalog_cells.cells_of(index.match(keyword_sets), summary), list(GROUP)
+    crowded = _crowded_groups(searches, keyword_sets, index, max_pairs)
+    if not crowded.count():
+        return catalog_cells.cells_within_bounds(searches, cells)
+    trees = checkpoint(crowded.withColumn("tree", F.monotonically_increasing_id()))
+    searches, cells = checkpoint(searches.join(trees, group, "left")), checkpoint(cells)
+    in_trees = cell_tree.boxes_within_bounds(
+        searches.where("tree IS NOT NULL"), cells.join(trees, group), summary, leaf_cells
+    )
+    direct = catalog_cells.cells_within_bounds(searches.where("tree IS NULL"), cells)
+    return in_trees.unionByName(direct.select(*in_trees.columns))
+
+
+def _crowded_groups(
+    searches: DataFrame, keyword_sets: DataFrame, index: KeywordIndex, max_pairs: int
+) -> DataFrame:
+    """A group has no more cells than candidate listings, or than combinations of their values."""
+    combinations = " * ".join(
+        f"IF(bounded & {bit} = 0, 1D, {index.n_values[attr] + 1}D)" for attr, bit in BITS.items()
+    )
+    sized = searches.groupBy(*GROUP).count().join(keyword_sets, "keywords_id")
+    return sized.where(f"count * least(n_listings, {combinations}) > {max_pairs}").select(*GROUP)
 
 
 def _identified(requests: DataFrame) -> DataFrame:
@@ -92,7 +113,7 @@ def _identified(requests: DataFrame) -> DataFrame:
 
     if "in_specs" not in requests.columns:
         requests = requests.withColumn("in_specs", F.lit(False))
-    bits = (f"IF(bounds.{attr} IS NULL, 0, {bit})" for attr, bit in catalog_cells.BITS.items())
+    bits = (f"IF(bounds.{attr} IS NULL, 0, {bit})" for attr, bit in BITS.items())
     return checkpoint(
         requests.selectExpr(
             "*",
@@ -106,7 +127,7 @@ def _identified(requests: DataFrame) -> DataFrame:
 
 def _searches(identified: DataFrame) -> DataFrame:
     """The distinct criteria."""
-    columns = ["criteria_id", *catalog_cells.GROUP, "bounds"]
+    columns = ["criteria_id", *GROUP, "bounds"]
     return identified.where(has_criteria()).select(*columns).distinct()
 
 

@@ -54,8 +54,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(chunk)
 
 
-def partial_shortlists(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Condense groups within each task to their ``n_rows`` and a ``shortlist`` of the first rows.
+def partial_shortlists(
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, value: str
+) -> DataFrame:
+    """Condense each task's groups to ``n_rows``, the ``largest`` value and a ``shortlist`` of rows.
 
     Spark has no aggregate that keeps only the first few values: ``collect_list`` would shuffle
     them all. A group can come out more than once, so its rows still have to be merged.
@@ -65,21 +67,23 @@ def partial_shortlists(rows: DataFrame, keys: Sequence[str], order: str, count:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             positions = pc.sort_indices(chunk[order])
-            in_order = chunk.select(keys).take(positions).append_column("position", positions)
-            groups = in_order.group_by(keys, use_threads=False).aggregate([("position", "list")])
+            in_order = chunk.select([*keys, value]).take(positions)
+            grouped = in_order.append_column("position", positions).group_by(keys, False)
+            groups = grouped.aggregate([("position", "list"), (value, "max")])
             members = groups["position_list"].combine_chunks()
             first = pc.list_slice(members, 0, count)
             entries = chunk.select(others).take(first.flatten()).to_struct_array().combine_chunks()
             yield from (
                 groups.select(keys)
                 .append_column("n_rows", pc.list_value_length(members))
+                .append_column("largest", groups[f"{value}_max"])
                 .append_column("shortlist", pa.ListArray.from_arrays(first.offsets, entries))
                 .to_batches()
             )
 
     entry = rows.select(*others).schema
-    schema = rows.select(*keys).schema.add("n_rows", "integer").add("shortlist", ArrayType(entry))
-    return rows.mapInArrow(condense, schema.toNullable())
+    schema = rows.selectExpr(*keys, "0 AS n_rows", f"{value} AS largest").schema
+    return rows.mapInArrow(condense, schema.add("shortlist", ArrayType(entry)).toNullable())
 
 
 def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,84 +1,102 @@
 """The things that a catalog search can report about a request's matches."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterhand.functions.text import trimmed_or_null
 from counterhand.operators.skew import partial_shortlists
 
-_ALL_MATCHES = "sum(n_matches) AS n_matches"
-
 
 @dataclass(frozen=True)
 class Summary:
     """What to report about the listings that a request matches.
 
     ``start`` takes listings and the columns that group them, and returns rows of partial results
-    with those columns. ``merge`` has one SQL aggregate per result column, which combines partial
-    results in any order. ``by`` names further columns that split a request's result into rows.
+    with those columns. These combine in any order: ``sums`` are added, and each column of ``merge``
+    has an SQL aggregate. Only the ``witnesses`` can affect the latter: for each SQL sort key, so
+    many of the first rows. ``trim`` clears what the others hold before an aggregate collects it.
+    ``by`` names further columns that split a request's result into rows.
     """
 
     start: Callable[[DataFrame, Sequence[str]], DataFrame]
-    merge: Sequence[str]
+    sums: Sequence[str] = ("n_matches",)
+    merge: Mapping[str, str] = field(default_factory=dict)
+    witnesses: Mapping[str, int] = field(default_factory=dict)
     by: Sequence[str] = ()
+    trim: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a partial result."""
+        return [*self.by, *self.sums, *self.merge]
 
-    def roll_up(
-        self, partials: DataFrame, keys: Sequence[Column | str], *more_aggregates: str
-    ) -> DataFrame:
+    def roll_up(self, partials: DataFrame, keys: Sequence[str], *more_aggregates: str) -> DataFrame:
         """Merge the partial results of each group."""
-        return partials.groupBy(*keys, *self.by).agg(*map(F.expr, [*self.merge, *more_aggregates]))
+        aggregates = {**{name: f"sum({name})" for name in self.sums}, **self.merge}
+        named = [*(f"{merged} AS {name}" for name, merged in aggregates.items()), *more_aggregates]
+        trimmed = self.trim(partials, keys) if self.trim else partials
+        return trimmed.groupBy(*keys, *self.by).agg(*map(F.expr, named))
 
 
-def _per_listing(start: Sequence[str], merge: Sequence[str]) -> Summary:
-    """A summary in which every listing is a partial result of one match."""
-    return Summary(
-        lambda listings, keys: listings.selectExpr(*keys, "1L AS n_matches", *start),
-        [_ALL_MATCHES, *merge],
-    )
+def _per_listing(*columns: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """Starts a summary in which every listing is a partial result of one match."""
+    return lambda listings, keys: listings.selectExpr(*keys, "1L AS n_matches", *columns)
 
 
 def match_count() -> Summary:
     """``n_matches``."""
-    return _per_listing([], [])
+    return Summary(_per_listing())
 
 
 def cheapest_offer() -> Summary:
     """``n_matches``, and the ``cheapest_id`` with its ``price_amount``."""
-    return _per_listing(
-        ["offer_rank", "listing_id AS cheapest_id", "price_amount"],
-        [
-            "min(offer_rank) AS offer_rank",
-            "min_by(cheapest_id, offer_rank) AS cheapest_id",
-            "min(price_amount) AS price_amount",
-        ],
+    return Summary(
+        _per_listing("offer_rank", "listing_id AS cheapest_id", "price_amount"),
+        merge={
+            "offer_rank": "min(offer_rank)",
+            "cheapest_id": "min_by(cheapest_id, offer_rank)",
+            "price_amount": "min(price_amount)",
+        },
+        witnesses={"offer_rank": 1},
     )
 
 
 def price_range() -> Summary:
     """``n_matches``, ``n_priced``, ``min_price`` and ``max_price``."""
-    return _per_listing(
-        [
-            "IF(price_amount IS NULL, 0L, 1L) AS n_priced",
-            "price_amount AS min_price",
-            "price_amount AS max_price",
-        ],
-        ["sum(n_priced) AS n_priced", "min(min_price) AS min_price", "max(max_price) AS max_price"],
+    n_priced = "IF(price_amount IS NULL, 0L, 1L) AS n_priced"
+    return Summary(
+        _per_listing(n_priced, "price_amount AS min_price", "price_amount AS max_price"),
+        sums=("n_matches", "n_priced"),
+        merge={"min_price": "min(min_price)", "max_price": "max(max_price)"},
+        witnesses={"min_price": 1, "-max_price": 1},
     )
 
 
 def cheapest_offers(count: int) -> Summary:
-    """``n_matches`` and an array of the ``count`` cheapest ``offers``."""
+    """``n_matches``, an array of the ``count`` cheapest ``offers``, and ``max_price``."""
 
     def start(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
         offers = listings.select(*keys, "offer_rank", "listing_id", "price_amount")
-        shortlists = partial_shortlists(offers, keys, "offer_rank", count)
-        return shortlists.withColumnsRenamed({"n_rows": "n_matches", "shortlist": "offers"})
+        shortlists = partial_shortlists(offers, keys, "offer_rank", count, "price_amount")
+        return shortlists.toDF(*keys, "n_matches", "max_price", "offers")
+
+    def trim(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # The cheapest offers all lie in the ``count`` shortlists that begin cheapest.
+        place = F.row_number().over(
+            Window.partitionBy(*keys).orderBy(F.get("offers", 0).offer_rank)
+        )
+        return partials.withColumn("offers", F.when(place <= count, F.col("offers")))
 
-    cheapest = f"slice(sort_array(flatten(collect_list(offers))), 1, {count}) AS offers"
-    return Summary(start, [_ALL_MATCHES, cheapest])
+    cheapest = f"slice(sort_array(flatten(collect_list(offers))), 1, {count})"
+    return Summary(
+        start,
+        merge={"max_price": "max(max_price)", "offers": cheapest},
+        witnesses={"offers[0].offer_rank": count, "-max_price": 1},
+        trim=trim,
+    )
 
 
 def available_options() -> Summary:
@@ -92,4 +110,4 @@ def available_options() -> Summary:
             .where("value IS NOT NULL")
         )
 
-    return Summary(start, [_ALL_MATCHES], by=["attr", "value"])
+    return Summary(start, by=["attr", "value"])

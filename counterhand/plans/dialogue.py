@@ -52,7 +52,7 @@ def refined_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dialogue_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the assistant says at every turn of every session, with the number of results."""
-    router = Router(typed_catalog(spark, data_dir))
+    router = Router(KeywordIndex(typed_catalog(spark, data_dir)))
     answered = router.respond(dialogue.replay(_turns(spark, data_dir, "bounds")))
     return answered.select("turn_id", "session_id", "turn_no", "action", "n_results", "reply")
 

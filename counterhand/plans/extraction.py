@@ -65,7 +65,8 @@ def comparator_similarity(
     """The comparator phrase that a sentence encoder finds closest to each cue, even if mistyped."""
     messages = _messages(spark, data_dir)
     phrases = read_table(spark, data_dir, "comparator_phrases")
-    return quantities.closest_comparators(messages, MESSAGE, phrases, encoder or hashed_encoder())
+    found = quantities.read_quantities(messages, MESSAGE, phrases, encoder or hashed_encoder())
+    return found.select(*MESSAGE, "attr", "cue", "phrase", "score", "op")
 
 
 def rule_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,6 +148,6 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_replies(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Send every structured request to the handler of its intent, and word the reply."""
-    router = Router(typed_catalog(spark, data_dir), seed)
+    router = Router(_index(spark, data_dir), seed)
     routed = router.route(_turns(spark, data_dir).select(*TURN, "intent", "slots", "bounds"), *TURN)
     return routed.select(*TURN, "action", "n_results", "reply")

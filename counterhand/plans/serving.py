@@ -7,44 +7,56 @@ Without them it trains everything that it needs.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from counterhand.artifacts import Artifacts
-from counterhand.assistant import Assistant, Reader, replay_conversations
-from counterhand.functions.slots import format_slots
-from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.assistant import (
+    TURN_REPLY,
+    Assistant,
+    Reader,
+    list_products,
+    replay_conversations,
+)
+from counterhand.functions.slots import format_slots, search_terms
+from counterhand.operators import classification, dialogue, examples, requests, search, summaries
 from counterhand.plans.ingest import decode_requests
 from counterhand.session import side_by_side, small_table
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table
 
-# Each core artifact, with the stored table that gives its size: itself, or its training set.
-CORE_ARTIFACTS = {
-    "catalog": "catalog",
-    "gazetteer": "gazetteer",
-    "annotated_corpus": "annotated_corpus",
-    "faq_index": "faq_index",
-    "tagger": "annotated_corpus",
-    "projection": "knn",
-    "knn": "knn",
-    "svc": "knn",
-}
+CORE_TABLES = (
+    "catalog",
+    "gazetteer",
+    "annotated_corpus",
+    "faq_index",
+    "faq_text_index",
+    "comparator_phrases",
+)
+CORE_MODELS = ("tagger", "projection", "knn", "svc", "text_classifier")
 
 
 def prepared(
     spark: SparkSession, data_dir: str, artifacts: Artifacts | None, names: Collection[str]
 ) -> Artifacts:
-    """The named artifacts, built from the input tables unless they are already stored."""
+    """The named artifacts. Stored ones are used as they are, whatever they were built from."""
     artifacts = artifacts or Artifacts(spark, storage.work_folder(spark, "artifacts"))
-    return artifacts.build(data_dir, names)
+    return artifacts.complete(data_dir, names)
 
 
 def assistant_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the four core tables and the four models, and report the size of each."""
+    """Build and store the six tables and five models that answer raw text, and report their sizes.
+
+    A model's size is that of its training set.
+    """
     folder = output_dir or storage.work_folder(spark, "artifacts")
-    built = Artifacts(spark, folder).build(data_dir, CORE_ARTIFACTS)
-    sizes = {table: built.table(table).count() for table in set(CORE_ARTIFACTS.values())}
-    rows = [(artifact, sizes[table]) for artifact, table in CORE_ARTIFACTS.items()]
-    return small_table(spark, rows, "artifact string, n_rows long")
+    built = Artifacts(spark, folder).build(data_dir, [*CORE_TABLES, *CORE_MODELS])
+    sizes = {
+        **{table: built.table(table).count() for table in CORE_TABLES},
+        "tagger": built.tagger().training.n_texts,
+        **dict.fromkeys(("projection", "knn", "svc"), built.table("knn").count()),
+        "text_classifier": built.classifier("text_classifier").n_examples,
+    }
+    return small_table(spark, sizes.items(), "artifact string, n_rows long")
 
 
 def understand(
@@ -64,6 +76,35 @@ def understand(
     return storage.store(understood, f"{folder}/understood")
 
 
+def understand_by_encoder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts: Artifacts | None = None,
+) -> DataFrame:
+    """Understand every message through encoder, projection and classifier, and count its matches.
+
+    The artifacts' encoder also chooses the comparators. The chain's accuracy on the test texts is
+    stored beside the results.
+    """
+    folder, keys = output_dir or storage.work_folder(spark, "understood"), ["message_id"]
+    artifacts = prepared(spark, data_dir, artifacts, [*Reader.ARTIFACTS_BY_MEANING, "catalog"])
+    reader, index = Reader.load_by_meaning(artifacts), artifacts.keyword_index()
+    test = examples.with_texts(read_table(spark, data_dir, "intent_examples"), "test")
+    tested = test.withColumn("prediction", reader.classify("text"))
+    accuracy = classification.accuracy(tested, {"text_svc": "prediction"})
+    storage.write_table(accuracy, f"{folder}/reports/accuracy")
+
+    messages = read_table(spark, data_dir, "messages").select(*keys, "text")
+    understood = reader.read(messages, keys, read_table(spark, data_dir, "comparator_phrases"))
+    asked = requests.keywords_only(understood.withColumn("written", format_slots("slots")))
+    searches = asked.withColumn("terms", search_terms("slots")).drop("text", "slots")
+    counted = search.summarise(searches, keys, index, summaries.match_count()).selectExpr(
+        *keys, "intent", "written AS slots", "comparators", "coalesce(n_matches, 0) AS n_matches"
+    )
+    return storage.store(counted, f"{folder}/understood")
+
+
 def answer_requests(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +121,30 @@ def answer_requests(
         lambda: Assistant.load(prepared(spark, data_dir, artifacts, Assistant.ARTIFACTS)),
         lambda: decode_requests(spark, data_dir, folder),
     )
-    return storage.store(assistant.answer(decoded).drop("text"), f"{folder}/replies")
+    return storage.store(assistant.answer(decoded), f"{folder}/replies")
+
+
+def answer_products(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts: Artifacts | None = None,
+) -> DataFrame:
+    """Store the products that answer each web request, with title, image, price and specifications.
+
+    A request that names a model lists all its matches, and any other its five cheapest. A rerun
+    replaces the rows.
+    """
+    folder = output_dir or storage.work_folder(spark, "products")
+    needed = [*Reader.ARTIFACTS, "catalog", "comparator_phrases"]
+    built, decoded = side_by_side(
+        spark,
+        lambda: prepared(spark, data_dir, artifacts, needed),
+        lambda: decode_requests(spark, data_dir, folder).where("status = 'ok'"),
+    )
+    asked = Reader.load(built).as_requests(decoded, "request_id", built.table("comparator_phrases"))
+    products = list_products(asked, "request_id", built.keyword_index())
+    return storage.store(products, f"{folder}/products")
 
 
 def conversation_replay(
@@ -94,6 +158,30 @@ def conversation_replay(
     artifacts = prepared(spark, data_dir, artifacts, [*Reader.ARTIFACTS, "catalog"])
     messages = read_table(spark, data_dir, "messages").drop("received_at")
     phrases = read_table(spark, data_dir, "comparator_phrases")
-    index = KeywordIndex(artifacts.table("catalog"))
-    turns = Reader.load(artifacts).as_turns(messages, phrases).drop("comparators")
+    index = artifacts.keyword_index()
+    turns = Reader.load(artifacts).as_turns(messages, phrases)
     return storage.store(replay_conversations(turns, index), f"{folder}/transcript")
+
+
+def conversation_replies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts: Artifacts | None = None,
+) -> DataFrame:
+    """Store the reply to every chat message in its context: a question, products or a help answer.
+
+    A search's reply names its five cheapest matches with their prices, beside the number and the
+    price range of all matches. A rerun replaces the replies.
+    """
+    folder = output_dir or storage.work_folder(spark, "conversations")
+    assistant = Assistant.load(prepared(spark, data_dir, artifacts, Assistant.ARTIFACTS))
+    turns = assistant.as_turns(read_table(spark, data_dir, "messages").drop("received_at"))
+    answered = (
+        assistant.converse(dialogue.replay(turns))
+        .drop("intent")
+        .withColumnsRenamed({"turn_id": "message_id", "own_intent": "intent"})
+        .withColumn("slots", format_slots("slots"))
+        .select("message_id", "session_id", *StructType.fromDDL(TURN_REPLY).names)
+    )
+    return storage.store(answered, f"{folder}/replies")

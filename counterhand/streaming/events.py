@@ -14,7 +14,6 @@ from counterhand.artifacts import Artifacts
 from counterhand.assistant import Assistant
 from counterhand.functions.quantities import AMOUNT
 from counterhand.operators import entities, faq, requests
-from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.session import side_by_side
 from counterhand.sources import web_requests
 from counterhand.sources.storage import checkpoint
@@ -82,7 +81,7 @@ def rule_entities(artifacts: Artifacts, sink_dir: str) -> EventStream:
 
 def purchase_searches(artifacts: Artifacts, sink_dir: str) -> EventStream:
     """Find the cheapest matches of each purchase request in a catalog that is indexed once."""
-    index = KeywordIndex(artifacts.table("catalog"))
+    index = artifacts.keyword_index()
 
     def search(events: DataFrame, _: int) -> DataFrame:
         purchases = requests.clean_turns(events).where("intent = 'buy_info'")

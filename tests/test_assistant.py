@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -31,7 +32,8 @@ def test_a_stopped_build_keeps_what_was_finished(spark, sample_dir, artifacts, t
     sizes = dict(serving.assistant_build(spark, sample_dir, str(stopped)).collect())
     assert finished.items() <= modified().items() and Artifacts(spark, str(stopped)).has("svc")
     assert sizes == dict(serving.assistant_build(spark, sample_dir, artifacts.folder).collect())
-    assert len(sizes) == 8
+    assert len(sizes) == 11 and sizes["comparator_phrases"] == 23
+    assert sizes["tagger"] == sizes["annotated_corpus"] and sizes["text_classifier"] > 500
     assert sizes["catalog"] == count_of(sample_dir, "catalog_derive")
     assert sizes["gazetteer"] == count_of(sample_dir, "gazetteer_table")
     assert sizes["faq_index"] == count_of(sample_dir, "faq_index_build")
@@ -59,6 +61,34 @@ def test_messages_are_understood(spark, artifacts, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("job", [serving.understand, serving.understand_by_encoder])
+def test_messages_that_equal_an_example_get_its_label(spark, sample_dir, artifacts, job):
+    labelled = """
+        SELECT message_id, list(intent) FROM messages m JOIN intent_examples e
+        ON lower(m.text) = lower(e.text) AND trim(e.text) != '' AND intent IS NOT NULL GROUP BY ALL
+    """
+    found = dict(job(spark, sample_dir, None, artifacts).select("message_id", "intent").collect())
+    right = [
+        found[number] in labels for number, labels in rows_of(ask_duckdb(sample_dir, labelled))
+    ]
+    assert sum(right) > 0.9 * len(right) > 100
+
+
+def test_the_encoder_chooses_intents_and_comparators(spark, sample_dir, artifacts, tmp_path):
+    cues = ["roughly under", "ROUGHLY UNDER", "lesss than", "with"]
+    texts = [
+        *(f"Help me order a Velnor laptop {cue} Rs. 60,000" for cue in cues), "2 kg to 3 kg", None
+    ]
+    messages = [(-9 + number, None, at(0), at(0), text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "in", {"messages": messages}, Path(sample_dir))
+    found = serving.understand_by_encoder(spark, data_dir, f"{tmp_path}/out", artifacts)
+    *below, equal, between, blank = (row[1:] for row in rows_of(found.where("message_id < 0")))
+    slots = "brand=velnor;price=rs. 60,000;product_type=laptop"
+    assert below == [("Buy_info", slots, "price_below", count_of(sample_dir, "filter_below"))] * 3
+    assert (equal[2], between[2], blank) == ("price_equal", "weight_range", (None, "", "", 0))
+    assert spark.read.parquet(f"{tmp_path}/out/reports/accuracy").first().accuracy > 0.85
+
+
 def test_messages_that_are_already_partitioned_by_id_are_understood_once(
     spark, sample_dir, artifacts
 ):
@@ -108,6 +138,97 @@ def test_a_conversation_carries_slots_and_bounds_into_its_search(
     assert opening[:2] == (1, "search") and opening[2] > narrowed
 
 
+@pytest.fixture(scope="module")
+def small_shop(spark, sample_dir, artifacts, tmp_path_factory):
+    """The trained models with a catalog of eight listings, and the names of its two models."""
+    folder = tmp_path_factory.mktemp("shop")
+    spans = artifacts.table("annotated_corpus").selectExpr("text", "inline(spans)")
+    names = spans.where("label = 'product_name'").selectExpr(
+        "substring(text, start_char + 1, end_char - start_char) AS name"
+    )
+    one, other = (
+        row.name for row in names.groupBy("name").count().orderBy("count", "name").tail(2)
+    )
+    prices = ["70,000", "50,000", None, "10,000", "10,000", "30,000", "90,000.5"]
+    listings = [
+        (n, f"Velnor {one} Laptop", None, f"{n}.png", price) for n, price in enumerate(prices)
+    ]
+    data_dir = write_tables(
+        folder / "in", {"listings": [*listings, (7, f"{other} Laptop", None, None, "5")]}
+    )
+    shutil.copytree(artifacts.folder, folder / "built")
+    return Artifacts(spark, str(folder / "built")).build(data_dir, ["catalog"]), one, other
+
+
+def test_a_conversation_gets_prices_products_and_help(spark, small_shop, tmp_path):
+    shop, one, other = small_shop
+    entry = min(shop.table("faq_text_index").where("question LIKE 'Can I clean%'").collect())
+    script = [
+        ("Help me order a laptop under Rs. 60,000", "search", 5, [7, 3, 4, 5, 1], 5, 50_000),
+        ("make it velnor", "ask_product_name", *[None] * 4),
+        ("no preference", "ask_colour", *[None] * 4),
+        ("no preference", "refine", 4, [3, 4, 5, 1], 10_000, 50_000),
+        (
+            f"what is the price of the {one}?",
+            "price",
+            7,
+            [3, 4, 5, 1, 0],
+            10_000,
+            Decimal("90000.5"),
+        ),
+        (
+            f"torn between {other} versus {one}",
+            "compare",
+            8,
+            [7, 3, 4, 5, 1, 0],
+            5,
+            Decimal("90000.5"),
+        ),
+        (entry.question, "faq", *[None] * 4),
+        ("Help me order a laptop under Rs. 2", "search", 0, [], None, None),
+    ]
+    messages = [(n, 1, at(20 * n), at(20 * n), turn[0]) for n, turn in enumerate(script)]
+    data_dir = write_tables(
+        tmp_path / "in", {"messages": [*messages * 2, (9, None, at(0), at(0), "hi")]}
+    )
+    replies = serving.conversation_replies(spark, data_dir, None, shop)
+    results = replies.select(
+        "message_id", "action", "n_results", "shortlist", "min_price", "max_price"
+    )
+    assert [row[1:] for row in rows_of(results)] == [turn[1:] for turn in script]
+    said = dict(replies.select("message_id", "reply").collect())
+    assert f"velnor {one} laptop: 30000.00" in said[4] and "10000.00 to 90000.50" in said[4]
+    assert said[6] == entry.answer and "product name" in said[1]
+
+    late = (8, 1, at(21), at(59), "make it quorix")
+    data_dir = write_tables(tmp_path / "feed", {"messages": [*messages * 2, late]})
+    streamed = backfill.stream_conversation_replies(spark, data_dir, None, shop)
+    assert_same_rows(streamed.where("NOT is_late").drop("is_late"), replies)
+    assert [row[5:] for row in rows_of(streamed.where("is_late"))] == [("late", *[None] * 7)]
+
+
+def test_requests_list_their_products(spark, small_shop, tmp_path):
+    shop, one, other = small_shop
+    cases = [
+        (f"what is the price of the {one}?", "price", 7, [[3, 4, 5, 1, 0, 6, 2]]),
+        ("Help me order a laptop", "search", 8, [[7, 3, 4, 5, 1]]),
+        (f"torn between {other} versus {one}", "compare", 8, [[7], [3, 4, 5, 1, 0, 6, 2]]),
+        ("Help me order a laptop under Rs. 2", "search", 0, []),
+        ("hello shop", "greet", None, []),
+    ]
+    bodies = [*(json.dumps({"input_string": case[0]}) for case in cases), "{"]
+    data_dir = write_tables(
+        tmp_path, {"web_requests": [(n, at(0), b) for n, b in enumerate(bodies)] * 2}
+    )
+    expected = []
+    for number, (_, action, n_results, sides) in enumerate(cases):
+        listed = [(s, rank, n) for s, side in enumerate(sides, 1) for rank, n in enumerate(side, 1)]
+        expected += [(number, action, n_results, *row) for row in listed or [(0, 0, None)]]
+    products = serving.answer_products(spark, data_dir, None, shop)
+    assert [(row[0], *row[3:8]) for row in rows_of(products)] == expected
+    assert rows_of(products)[0][8:13] == (f"Velnor {one} Laptop", "3.png", None, None, 10_000)
+
+
 def as_guided_turns(spark, data_dir: str, transcript, folder: Path) -> str:
     """Input tables whose guided turns state the intents and slots of a transcript."""
     times = spark.read.parquet(f"{data_dir}/messages.parquet").drop("session_id")

@@ -23,7 +23,7 @@ SPREADSHEETS = {
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])
-    assert "request_search            The five cheapest matches" in capsys.readouterr().out
+    assert "request_search              The five cheapest matches" in capsys.readouterr().out
 
 
 def test_a_batch_job_writes_its_result(spark, odd_dir, tmp_path):

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from counterhand.functions.bounds import BOUND, OPS
 from counterhand.functions.quantities import ATTRIBUTES
-from counterhand.operators import catalog, search, summaries
+from counterhand.operators import catalog, cell_tree, search, summaries
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.replies import WORDINGS
 from counterhand.plans import catalog as catalog_jobs
@@ -19,6 +20,8 @@ from tests.support import arrow_table, ask_duckdb, at, rows_of, write_tables
 
 WORDS = ["velnor", "quorix", "red", "blue", "k5", "k7", "edge"]
 LIMITS = {"price": 4000, "size": 6, "ram": 4, "weight": 9}
+BOUNDS = ", ".join(f"{attr}: {BOUND}" for attr in ATTRIBUTES)
+REQUESTS = f"id long, terms array<string>, bounds struct<{BOUNDS}>"
 
 
 def random_listing(draws: random.Random, listing_id: int) -> dict:
@@ -69,9 +72,7 @@ def workload(spark):
     requests += [(number, *requests[0][1:]) for number in range(800, 1200)]
     raw = [(x["id"], x["title"], None, None, *(str(x[a]) for a in LIMITS)) for x in listings]
     typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", raw)))
-    bounds = ", ".join(f"{attr}: {BOUND}" for attr in ATTRIBUTES)
-    schema = f"id long, terms array<string>, bounds struct<{bounds}>"
-    asked = spark.createDataFrame(requests, schema)
+    asked = spark.createDataFrame(requests, REQUESTS)
     expected = {number: plain_search(listings, *criteria) for number, *criteria in requests}
     return KeywordIndex(typed, listings_per_shard=70), asked, expected
 
@@ -85,19 +86,24 @@ def test_all_matches_are_listed(workload):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("bands", [True, False], ids=["with bands", "without bands"])
+@pytest.mark.parametrize("pairs", [300, 10**9], ids=["with trees", "without trees"])
 class TestSummaries:
-    def test_cheapest_offers(self, workload, bands):
+    def test_cheapest_offers(self, workload, pairs):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.cheapest_offers(3), bands)
-        assert rows_of(found.select("id", "n_matches", "offers.listing_id")) == [
-            (number, len(matches) or None, [x["id"] for x in matches[:3]] or None)
+        found = search.summarise(asked, ["id"], index, summaries.cheapest_offers(3), pairs, 9)
+        assert rows_of(found.select("id", "n_matches", "offers.listing_id", "max_price")) == [
+            (
+                number,
+                len(matches) or None,
+                [x["id"] for x in matches[:3]] or None,
+                max((x["price"] for x in matches if x["price"] is not None), default=None),
+            )
             for number, matches in expected.items()
         ]
 
-    def test_cheapest_offer(self, workload, bands):
+    def test_cheapest_offer(self, workload, pairs):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.cheapest_offer(), bands)
+        found = search.summarise(asked, ["id"], index, summaries.cheapest_offer(), pairs)
         cheapest = found.where("n_matches > 0").select("id", "cheapest_id", "price_amount")
         assert rows_of(cheapest) == [
             (number, matches[0]["id"], matches[0]["price"])
@@ -105,9 +111,9 @@ class TestSummaries:
             if matches
         ]
 
-    def test_options(self, workload, bands):
+    def test_options(self, workload, pairs):
         index, asked, expected = workload
-        found = search.summarise(asked, ["id"], index, summaries.available_options(), bands)
+        found = search.summarise(asked, ["id"], index, summaries.available_options(), pairs, 50)
         counted = Counter(
             (number, attr, f"{x[attr]:.2f}")
             for number, matches in expected.items()
@@ -119,6 +125,42 @@ class TestSummaries:
         assert rows_of(options) == sorted((*option, n) for option, n in counted.items())
 
 
+def test_one_keyword_with_many_bounds_is_neither_quadratic_nor_one_task(
+    spark, like_a_cluster, monkeypatch
+):
+    rows_per_task, search_tree = [], cell_tree.boxes_within_bounds
+
+    def counting(*arguments):
+        joined = search_tree(*arguments).checkpoint()
+        rows_per_task.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    def work_for(n: int) -> list[int]:
+        size, weight, least, most = (np.random.default_rng(k).permutation(n) for k in range(4))
+        raw = [(k, "laptop", None, None, "1", str(size[k]), "8", str(weight[k])) for k in range(n)]
+        typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", raw)))
+        limits = zip(map(Decimal, least.tolist()), map(Decimal, most.tolist()))
+        asked = [
+            (k, ["laptop"], (None, ("above", low, low), None, ("below", high, high)))
+            for k, (low, high) in enumerate(limits)
+        ]
+        rows_per_task.clear()
+        found = search.summarise(
+            spark.createDataFrame(asked, REQUESTS),
+            ["id"],
+            KeywordIndex(typed),
+            summaries.match_count(),
+        )
+        expected = [(k, np.sum((size > least[k]) & (weight < most[k])) or None) for k in range(n)]
+        assert rows_of(found.select("id", "n_matches")) == expected
+        return list(rows_per_task)
+
+    monkeypatch.setattr(cell_tree, "boxes_within_bounds", counting)
+    half, whole = work_for(10_000), work_for(20_000)
+    assert sum(half) < 5 * 10_000 and sum(whole) < 6 * 20_000
+    assert max(whole) < sum(whole) / 4
+
+
 def test_a_single_request_takes_its_values_literally(spark, tmp_path):
     titles = ["Velnor C++ Kit (16 GB/1 TB)", "Velnor Tempered (6 GB/1 TB)", "Velnor 6 GB Graphics"]
     data_dir = write_tables(tmp_path, {"listings": list(enumerate(titles))})

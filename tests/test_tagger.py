@@ -1,9 +1,12 @@
 """Training, saving and extending the entity tagger. Hand-written texts are made up."""
 
-from counterhand.models.tagger import Tagger
+from counterhand.models.tagger import Tagger, TaggerSettings
 from counterhand.operators import labelling
 from counterhand.plans import tagging
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, at, rows_of, write_tables
+
+MARKED = "text string, spans array<struct<start_char: int, end_char: int, label: string>>"
+NEW_LABELS = ("battery_spec", "port_spec", "warranty_spec")
 
 
 def f1(scores) -> float:
@@ -34,8 +37,7 @@ def test_messages_are_tagged_much_as_the_dictionary_labels_them(spark, sample_di
 
 def test_a_saved_tagger_reports_spans_of_the_text_as_written(spark, tmp_path):
     marked = [("🙂 a k5 k5 with orbo os", [(4, 6, "cpu"), (7, 9, "cpu"), (15, 22, "os")])]
-    schema = "text string, spans array<struct<start_char: int, end_char: int, label: string>>"
-    trained = Tagger.fit(spark.createDataFrame(marked, schema))
+    trained = Tagger.fit(spark.createDataFrame(marked, MARKED))
     trained.save(spark, str(tmp_path))
     samples = [None, " 🙂 A K5  k5 with ORBO\n os ", "", "a"]
     texts = spark.createDataFrame(enumerate(samples), "id long, text string").coalesce(1)
@@ -59,6 +61,54 @@ def test_long_pastes_are_tagged_to_their_end(spark, artifacts):
 def test_an_update_learns_new_labels_and_keeps_the_old(spark, sample_dir, tmp_path):
     scores = tagging.tagger_update(spark, sample_dir, str(tmp_path)).cache()
     new_labels = {row.label for row in scores.where("is_new").collect()}
-    assert new_labels == {"battery_spec", "port_spec", "warranty_spec"}
+    assert new_labels == set(NEW_LABELS)
     assert f1(scores.where("is_new")) > 0.85 and f1(scores.where("NOT is_new")) > 0.9
     assert dict(spark.read.parquet(f"{tmp_path}/reports/alignment").collect())["misaligned"] > 0
+
+
+def test_reruns_in_one_folder_follow_their_input(spark, tmp_path):
+    tables = {
+        "gazetteer": [("os_spec", "orbo")],
+        "messages": [(1, 1, at(0), at(0), "with orbo")],
+        "annotations": [(1, at(0), "with orbo", [(5, 9, "os_spec")])],
+    }
+    data_dir, output = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    for _ in range(2):
+        assert rows_of(tagging.tagger_update(spark, data_dir, output))[0][:3] == (
+            "os_spec", False, 1
+        )
+    assert tagging.tagger_fit(spark, data_dir, output).first().n_texts == 1
+    tables["messages"].append((2, 1, at(0), at(0), "orbo please"))
+    assert tagging.tagger_fit(
+        spark, write_tables(tmp_path / "in", tables), output
+    ).first().n_texts == 2
+
+
+def test_a_resumed_tagger_learns_the_annotations_without_forgetting(
+    spark, sample_dir, artifacts, tmp_path
+):
+    found = tagging.tagger_resume(spark, sample_dir, str(tmp_path), artifacts).cache()
+    marked = labelling.newest_hand_marked(spark.read.parquet(f"{sample_dir}/annotations.parquet"))
+    by_hand = marked.withColumnRenamed("annotation_id", "source_id")
+    scores = labelling.score_spans(by_hand, found.where("source = 'annotation'"), "source_id")
+    is_new = scores.label.isin(*NEW_LABELS)
+    assert f1(scores.where(is_new)) > 0.85 and f1(scores.where(~is_new)) > 0.9
+
+    gold, guessed = (
+        t.where("source = 'message'") for t in (artifacts.table("annotated_corpus"), found)
+    )
+    on_messages = labelling.score_spans(gold, guessed, "source_id")
+    n_gold, n_predicted, n_correct = on_messages.groupBy().sum().first()
+    assert n_correct > 0.9 * max(n_gold, n_predicted)
+    assert spark.read.parquet(f"{tmp_path}/reports/losses").count() == 20
+    assert (artifacts.tagger().resume(marked.limit(0)).values == artifacts.tagger().values).all()
+
+
+def test_many_labels_fit_a_table_of_the_chosen_size_whatever_the_batches(spark, configure):
+    marked = [(f"a w{n:04} b", [(2, 7, f"label {n:04}")]) for n in range(1_200)]
+    texts, settings = spark.createDataFrame(marked, MARKED), TaggerSettings(slot_bits=18)
+    tagger = Tagger.fit(texts, passes=5, settings=settings)
+    found = tagger.mentions(texts, ["text"]).where("substring(value, 2) = substring(label, 7)")
+    assert found.count() > 1_100 and tagger.settings == settings
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+    assert Tagger.fit(texts, passes=5, settings=settings).training == tagger.training
