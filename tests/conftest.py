@@ -14,6 +14,12 @@ from tests.support import write_tables
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def tables_of_size(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
@@ -32,13 +38,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables that are large enough to measure the quality of models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(tables_of_size("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """The smallest tables, with odd rows added to each."""
-    base = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    base = tables_of_size("sf0.001")
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS, base)
 
 
