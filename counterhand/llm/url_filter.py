@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from counterhand.functions.arrays import record
 from counterhand.llm.columns import packed, unpacked
 from counterhand.llm.digest_index import DigestIndex, index_file
+from counterhand.operators.hot_keys import look_up
 from counterhand.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,10 +30,14 @@ _DECISION = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
 @dataclass(frozen=True)
 class UrlIndex:
-    """The names of the index files on the executors, and the most labels of any rule's host."""
+    """The rules' ``entries``, the most labels of any host in them, and their files' names.
 
-    files: tuple[str, ...]
+    ``files`` is None if the entries are too large to be handed to every executor.
+    """
+
+    entries: DataFrame
     max_labels: int
+    files: tuple[str, ...] | None
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -55,12 +60,14 @@ def _entries(rules: DataFrame) -> DataFrame:
     )
 
 
-def build_url_index(rules: DataFrame, file_bytes: int = 64 << 20) -> UrlIndex:
+def build_url_index(
+    rules: DataFrame, file_bytes: int = 64 << 20, max_bytes: int = 4 << 30
+) -> UrlIndex:
     """Index rules (``host``, ``path``, ``verdict``) and hand the files to all executors.
 
-    The entries are measured and split by digest into files of about ``file_bytes``, so a list of
-    any length needs no more memory than that. The files lie in the shared folder, where an executor
-    that joins later finds them.
+    The entries are measured and split by digest into files of about ``file_bytes``, which is all
+    the memory that building needs. The files lie in the shared folder, where an executor that joins
+    later finds them. Over ``max_bytes`` no files are made, and URLs are joined to the entries.
 
     A null path fits every path. A rule is ignored if it has no host, a path that does not start
     with a slash, or a verdict other than allow or block. If a rule is given with both verdicts, it
@@ -71,13 +78,16 @@ def build_url_index(rules: DataFrame, file_bytes: int = 64 << 20) -> UrlIndex:
         F.sum(F.octet_length("key") + 4 * F.size("path_lengths") + _BYTES_PER_ENTRY),
         F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))),
     ).first()
-    stem, n_files = storage.work_folder(spark, "url-index"), -(-(n_bytes or 0) // file_bytes)
+    n_bytes, max_labels = n_bytes or 0, max_labels or 0
+    if n_bytes > max_bytes:
+        return UrlIndex(entries, max_labels, None)
+    stem, n_files = storage.work_folder(spark, "url-index"), -(-n_bytes // file_bytes)
     paths = [f"{stem}-{number}.arrow" for number in range(n_files)]
     for number, path in enumerate(paths):
         share = entries.where(F.pmod(F.xxhash64("key"), F.lit(n_files)) == number)
         storage.write_bytes(spark, path, index_file(share))
         spark.sparkContext.addFile(path)
-    return UrlIndex(tuple(path.rpartition("/")[2] for path in paths), max_labels or 0)
+    return UrlIndex(entries, max_labels, tuple(path.rpartition("/")[2] for path in paths))
 
 
 def _hits(parts: list[DigestIndex], probes: list[tuple], column: str) -> Iterator[tuple]:
@@ -108,6 +118,32 @@ def _decide(
     return pa.array([longest.get(row, (None, None)) for row in range(len(hosts))], _DECISION)
 
 
+def _decide_in_place(rows: DataFrame, files: tuple[str, ...], max_labels: int) -> DataFrame:
+    @F.arrow_udf("rule string, verdict string")
+    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        parts = [DigestIndex(SparkFiles.get(name)) for name in files]
+        for hosts, paths in batches:
+            yield _decide(parts, max_labels, hosts.to_pylist(), paths.to_pylist())
+
+    return rows.withColumn("decision", decide("address.host", "address.path"))
+
+
+def _decide_by_join(rows: DataFrame, entries: DataFrame, max_labels: int) -> DataFrame:
+    """The same two look-ups as joins, once for each distinct address."""
+    suffixes = f"transform(sequence(1, {max_labels}), n -> substring_index(address.host, '.', -n))"
+    addresses = rows.select("address").distinct()
+    by_host = addresses.selectExpr("address", f"explode(array_distinct({suffixes})) AS key")
+    by_path = (
+        look_up(by_host, entries, "key", "address")
+        .selectExpr("address", "key AS host", "explode(path_lengths) AS n")
+        .selectExpr("address", "host", "concat(host, left(address.path, n)) AS key")
+    )
+    longest = "max_by(struct(key AS rule, verdict), struct(length(key), length(host))) AS decision"
+    fitting = look_up(by_path, entries.where(F.isnotnull("verdict")), "key", "address")
+    decided = storage.checkpoint(fitting.groupBy("address").agg(F.expr(longest)))
+    return look_up(rows, decided, "address", F.to_json("row"), "left")
+
+
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = ALLOW) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
@@ -119,16 +155,13 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = ALLOW) -> DataF
     alone, however long its URL is and however often it is repeated. No rows give no rows, and the
     result columns replace input columns of the same names.
     """
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        parts = [DigestIndex(SparkFiles.get(name)) for name in index.files]
-        for hosts, paths in batches:
-            yield _decide(parts, index.max_labels, hosts.to_pylist(), paths.to_pylist())
-
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    rows = packed(pages, host=_ascii_lower(host), path=path).withColumn(
-        "decision", decide("host", "path")
-    )
+    rows = packed(pages, address=record(host=_ascii_lower(host), path=path))
+    if index.files is None:
+        decided = _decide_by_join(rows, index.entries, index.max_labels)
+    else:
+        decided = _decide_in_place(rows, index.files, index.max_labels)
     verdict = F.coalesce("decision.verdict", F.lit(default))
-    return unpacked(rows, host="host", path="path", rule="decision.rule", verdict=verdict)
+    return unpacked(
+        decided, host="address.host", path="address.path", rule="decision.rule", verdict=verdict
+    )

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from counterhand.llm.digest_index import DigestIndex
 from counterhand.llm.jobs import URL_RULES
@@ -45,7 +46,8 @@ def test_odd_urls_and_rules(spark):
     assert judged(spark, ["http://a.org/"], []) == {"http://a.org/": ("a.org", "/", None, "allow")}
 
 
-def test_many_rules_in_several_files_agree_with_trying_each(spark):
+@pytest.mark.parametrize("limit", ["file_bytes", "max_bytes"], ids=["several files", "joined"])
+def test_many_rules_agree_with_trying_each(spark, like_a_cluster, limit):
     draws = random.Random(0)
 
     def address():
@@ -55,7 +57,7 @@ def test_many_rules_in_several_files_agree_with_trying_each(spark):
     rules = {address(): draws.choice(["allow", "block"]) for _ in range(400)}
     urls = [f"https://{''.join(address())}?q" for _ in range(2_000)]
     found = judged(
-        spark, urls, [(*key, verdict) for key, verdict in rules.items()], file_bytes=8_000
+        spark, urls, [(*key, verdict) for key, verdict in rules.items()], **{limit: 8_000}
     )
     for url in urls:
         host, path = re.search("://([^/?#]*)([^?#]*)", ascii_lower(url)).groups()
