@@ -200,7 +200,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, batch_words: int = 40
     """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood sums the natural logarithms of all words' probabilities, however long the text
-    is. A word that the model never saw counts as seen once. Low perplexity means typical text.
+    is. A word that the model never saw counts as seen once. Low perplexity means typical text,
+    but also text that repeats itself.
 
     A null or wordless text has likelihood 0 and no perplexity. Every row gets a result, so ids may
     be null or repeated, and equal texts score equally up to rounding. No rows give no rows, and

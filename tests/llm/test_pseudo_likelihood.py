@@ -85,8 +85,8 @@ def test_a_corpus_of_odd_rows_can_be_trained_on(spark):
     assert trained.unit_counts.sum() == sum(len(words_of(text)) for _, text in ODD_TEXTS)
 
 
-def test_junk_is_less_typical_than_good_text(spark, sample_dir):
+def test_text_littered_with_symbols_is_less_typical_than_good_text(spark, sample_dir):
     scores = {row[0]: row[3] for row in jobs.pseudo_likelihood_scores(spark, sample_dir).collect()}
-    labels = stored_rows(sample_dir, "labels")
-    junk, good = ([scores[row["doc_id"]] for row in labels if row["quality"] == q] for q in (0, 1))
-    assert np.greater.outer(junk, good).mean() > 0.6
+    good = [scores[row["doc_id"]] for row in stored_rows(sample_dir, "labels") if row["quality"]]
+    littered = [scores[d["doc_id"]] for d in stored_rows(sample_dir) if d["text"].count("###") > 5]
+    assert np.greater.outer(littered, good).mean() > 0.95
