@@ -44,16 +44,26 @@ def look_up(
     how: str = "inner",
     count: str | None = None,
 ) -> DataFrame:
-    """Join rows to the few facts about their key, however many rows one key has.
-
-    Facts that are measured to be small are broadcast. Otherwise the rows of each frequent key are
-    dealt over several salts by ``spread_by``, and its facts are copied to each of them. ``count``
-    names a column of ``facts`` with the key's number of rows, which saves counting ``rows``.
-    ``facts`` is read more than once and should be a checkpoint.
-    """
+    """Join rows to the facts about their key: by broadcast if these are small, or else salted."""
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
+    return salted_look_up(rows, facts, key, spread_by, how, count)
+
+
+def salted_look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    count: str | None = None,
+) -> DataFrame:
+    """Join rows to the few facts about their key, however many rows one key has.
 
+    The rows of each frequent key are dealt over several salts by ``spread_by``, and its facts are
+    copied to each of them. ``count`` names a column of ``facts`` with the key's number of rows,
+    which saves counting ``rows``. ``facts`` is read more than once and should be a checkpoint.
+    """
     key_hash = F.xxhash64(key).alias("key_hash")
     if count is None:
         counts = rows.groupBy(key_hash).count()

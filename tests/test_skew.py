@@ -41,11 +41,12 @@ def test_a_salted_join_equals_a_plain_one(spark, rows):
     assert largest_share(joined) < 0.35
 
 
-def test_a_look_up_salts_the_frequent_keys(spark, rows):
-    facts = spark.range(60).selectExpr("id AS key", "-id AS fact")
+def test_a_look_up_spreads_a_key_with_a_third_of_the_rows(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    facts = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS fact")
     joined = look_up(rows, facts, "key", "id", "left")
     assert_same_rows(joined, rows.join(facts, "key", "left"))
-    assert largest_share(joined) < 0.35
+    assert largest_share(joined) < 1 / 6
 
 
 def test_a_broadcast_is_decided_by_the_bytes_of_the_values(spark):
