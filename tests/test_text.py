@@ -128,7 +128,15 @@ def test_cues_decide_the_comparison(spark):
 
 
 def test_an_encoder_recognises_mistyped_cues(spark):
-    texts = texts_of(spark, "lesss than 2 kg", "clos to 2 kg", "weighing 2 kg", "2 kg", "1 kg-2 kg")
-    phrases = spark.createDataFrame(PHRASES, ["phrase", "op"])
-    found = quantities.closest_comparators(texts, ["id"], phrases, hashed_encoder())
-    assert rows_of(found.select("id", "op")) == [*enumerate(["below", "around", "equal", "equal"])]
+    expected = {
+        "lesss than 2 kg": "below",
+        "clos to 2 kg": "around",
+        "weighing 2 kg": "equal",
+        "2 kg": "equal",
+        "1 kg-2 kg": "range",
+        "roughly under 2 kg": "below",
+    }
+    wordings = [*PHRASES, ("roughly", "around"), ("under", "below")]
+    phrases, texts = spark.createDataFrame(wordings, ["phrase", "op"]), texts_of(spark, *expected)
+    found = quantities.read_quantities(texts, ["id"], phrases, hashed_encoder())
+    assert rows_of(found.select("id", "op")) == [*enumerate(expected.values())]
