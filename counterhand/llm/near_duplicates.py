@@ -1,10 +1,11 @@
 """Group documents whose word shingles are nearly the same.
 
 1. Documents with equal shingle sets become one node, so a million copies cost no more than one.
-2. Nodes that share a MinHash band share a bucket. Each member is compared with the bucket's hub only,
-   a star of as many edges as members, on the full sets of their texts.
-3. A star misses two members that are like each other and unlike the hub. So a bucket that still spans
-   several components gets more stars, until none of its members can have a link left in it.
+2. Nodes that share a MinHash band share a bucket. Each member is compared with the bucket's hub
+   only, a star of as many edges as members, on the full sets of their texts.
+3. A star misses two members that are like each other and unlike the hub. The members of buckets
+   that still span several components are therefore filed anew under their rarest shingles, which
+   provably loses no link, and these buckets get more stars until each is one component or empty.
 """
 
 from collections.abc import Iterator
@@ -54,18 +55,24 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                    "buckets": list_array(np.arange(len(sets) + 1) * minhash.bands, buckets.ravel()),
+                    "buckets": list_array(
+                        np.arange(len(sets) + 1) * minhash.bands, buckets.ravel()
+                    ),
                 }
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return docs.mapInArrow(
+        sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    )
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's first ``hub``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    return look_up(members, checkpoint(buckets.where("n > 1")), "bucket", "node", count="n").drop("n")
+    return look_up(
+        members, checkpoint(buckets.where("n > 1")), "bucket", "node", count="n"
+    ).drop("n")
 
 
 def _texts_of(docs: DataFrame, members: DataFrame, filters: BloomFilters) -> DataFrame:
@@ -83,7 +90,7 @@ def _texts_of(docs: DataFrame, members: DataFrame, filters: BloomFilters) -> Dat
 
 
 def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges from ``hub`` to ``node`` whose texts are similar, judged by the shingles' own words."""
+    """The edges from ``hub`` to ``node`` whose full sets are similar, by words, not hashes."""
     width = similarity.minhash.shingle_words
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,30 +117,32 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of the buckets that span several components, each with its own ``root``.
 
     ``main`` is the component with the most members in the bucket, ``n_others`` counts the rest, and
-    ``smallest`` is the size of the bucket's smallest set.
+    ``smallest`` is the member with the fewest shingles.
     """
-    known = members.select("bucket", "node", "n_shingles").join(roots, "node", "left")
+    known = members.drop("root", "main", "n", "n_others", "smallest").join(roots, "node", "left")
     labelled = checkpoint(known.withColumn("root", F.coalesce("root", "node")))
     buckets = (
         labelled.groupBy("bucket", "root")
-        .agg(F.count("*").alias("in_root"), F.min("n_shingles").alias("smallest"))
+        .agg(F.count("*").alias("in_root"), F.min(F.struct("n_shingles", "node")).alias("least"))
         .groupBy("bucket")
         .agg(
             F.max_by("root", "in_root").alias("main"),
             F.sum("in_root").alias("n"),
             (F.sum("in_root") - F.max("in_root")).alias("n_others"),
-            F.min("smallest").alias("smallest"),
+            F.min("least").node.alias("smallest"),
         )
     )
     mixed = checkpoint(buckets.where("n_others > 0"))
     return checkpoint(look_up(labelled, mixed, "bucket", "node", count="n"))
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members of crowded buckets that provably have no link left there.
+def _under_rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """File nodes, given with ``root`` and ``text``, in the ``bucket`` of each rare shingle.
 
-    A common passage fills buckets with texts that are otherwise unlike. A new link can use only the
-    shingles that also occur in another component, and those must suffice for the smallest partner.
+    Take a node's shingles that also occur in another component, rarest first. If a partner shares
+    none before a given one, the overlap is at most the ``rest`` from there on. Once that is too
+    little, later shingles need no bucket, so a common passage files only texts that have little
+    else.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,43 +151,58 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
             hashes = list_array(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
             yield batch.select(["node", "root"]).append_column("shingles", hashes)
 
-    is_crowded = F.col("n") > _HUB_GROWTH
-    crowded = members.where(is_crowded).select("node", "root").distinct().join(texts, "node")
-    sets = checkpoint(crowded.mapInArrow(shingle, "node long, root long, shingles array<long>"))
-    shingles = sets.select("node", "root", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(
-        (F.min("root") != F.max("root")).alias("is_common"), F.count("*").alias("n")
+    sets = checkpoint(nodes.mapInArrow(shingle, "node long, root long, shingles array<long>"))
+    shingles = sets.selectExpr(
+        "node", "root", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS bucket"
+    )
+    holders = shingles.groupBy("bucket").agg(
+        (F.min("root") != F.max("root")).alias("is_common"),
+        F.count("*").alias("n"),
+        F.min("n_shingles").alias("fewest"),
+    )
+    common = look_up(shingles, checkpoint(holders.where("is_common")), "bucket", "node", count="n")
+    commonest_first = F.sort_array(F.collect_list(F.struct("n", "bucket", "fewest")), asc=False)
+    least_sizes = F.col("n_shingles") + F.greatest("fewest", "rest")
+    return (
+        common.groupBy("node", "n_shingles")
+        .agg(commonest_first.alias("ordered"))
+        .selectExpr("node", "n_shingles", "posexplode(ordered) AS (n_commoner, shingle)")
+        .selectExpr("node", "n_shingles", "shingle.*", "n_commoner + 1L AS rest")
+        .where(similarity.is_reached(F.col("rest"), least_sizes))
+        .select("bucket", "node", "n_shingles", "rest")
+    )
+
+
+def _stars(members: DataFrame, is_hub: Column, similarity: Similarity) -> DataFrame:
+    """The edges from each hub to the members of other components that could be similar to it."""
+    hubs = members.where(is_hub).selectExpr(
+        "bucket", "n", "node AS hub", "struct(root, n_shingles, rest) AS of_hub"
     )
-    common = look_up(shingles, checkpoint(holders.where("is_common")), "shingle", "node", count="n")
-    counted = members.join(common.groupBy("node").agg(F.count("*").alias("n_common")), "node", "left")
-    overlap = F.coalesce("n_common", F.lit(0))
-    has_hope = similarity.is_reached(overlap, F.col("n_shingles") + F.greatest("smallest", overlap))
-    return counted.where(has_hope | ~is_crowded)
+    overlap, sizes = F.least("rest", "of_hub.rest"), F.expr("n_shingles + of_hub.n_shingles")
+    is_new = F.expr("root != of_hub.root") & (~is_hub | F.expr("hub < node"))
+    met = look_up(members.drop("n"), hubs, "bucket", "node", count="n")
+    return met.where(is_new & similarity.is_reached(overlap, sizes))
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the members of each bucket by stars. A hub has met everyone and then leaves its bucket."""
+    """Link each bucket's members by stars. A hub has met everyone and then leaves its bucket."""
     spokes = members.where("node != hub")
     roots = connected_components(_confirmed(spokes, texts, similarity))
-    remaining = _unsettled(spokes, roots)
+    doubtful = _unsettled(spokes, roots).select("node", "root")
+    if not doubtful.count():
+        return roots
+    remaining = _under_rare_shingles(doubtful.distinct().join(texts, "node"), similarity)
     for step in count(1):
-        if not (most := remaining.agg(F.max("n")).first()[0]):
+        if not (remaining := _unsettled(remaining, roots)).count():
             return roots
-        if step == 1 and most > _HUB_GROWTH:
-            remaining = _unsettled(_without_loners(remaining, texts, similarity), roots)
+        is_other = F.expr("root != main")
         lot = draw(_LOTS, DEFAULT_SEED, f"hubs {step}", "node") / _LOTS
-        is_hub = (F.col("root") != F.col("main")) & (lot * F.col("n_others") < _HUB_GROWTH**step)
-        hubs = remaining.where(is_hub).selectExpr(
-            "bucket", "n", "node AS hub", "root AS hub_root", "n_shingles AS hub_shingles"
-        )
-        sizes = F.least("n_shingles", "hub_shingles"), F.col("n_shingles") + F.col("hub_shingles")
-        edges = look_up(remaining.drop("n"), hubs, "bucket", "node", count="n").where(
-            F.expr("root != hub_root") & (~is_hub | F.expr("hub < node")) & similarity.is_reached(*sizes)
-        )
-        roots = connected_components(_confirmed(edges, texts, similarity).union(roots))
-        if not remaining.where(~is_hub & F.expr("root != main")).count():
+        is_drawn = is_other & (lot * F.col("n_others") < _HUB_GROWTH**step)
+        is_hub = is_drawn | F.expr("node = smallest")
+        links = _confirmed(_stars(remaining, is_hub, similarity), texts, similarity)
+        roots, remaining = connected_components(links.union(roots)), remaining.where(~is_hub)
+        if not remaining.where(is_other).count():
             return roots
-        remaining = _unsettled(remaining.where(~is_hub), roots)
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -187,19 +211,28 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     The component is the smallest id that a document reaches over links, and that document is kept.
     Words are split at ASCII white space and compared without the case of A to Z, over whole texts.
 
-    A null or wordless text is linked with nothing. Neither is a row with a null id, which has a null
-    component and is kept. Repeated rows get equal results, and different texts under one id are linked
-    through it. A pair exactly at the threshold is linked. No rows give no rows, and other columns are
-    ignored.
+    A null or wordless text is linked with nothing. Neither is a row with a null id, which has a
+    null component and is kept. Repeated rows get equal results, and different texts under one id
+    are linked through it. A pair exactly at the threshold is linked. No rows give no rows, and
+    other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = checkpoint(_sketches(docs, similarity.minhash))
     is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
     sets = sketches.where(is_linkable).groupBy("digest")
-    copied = checkpoint(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1"))
+    copied = checkpoint(
+        sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
+    )
     node = F.coalesce(F.when(is_linkable, F.col("node")), "doc_id")
     rows = checkpoint(
-        look_up(sketches.withColumn("digest", _digest_or_id(is_linkable)), copied, "digest", "doc_id", "left", "n")
+        look_up(
+            sketches.withColumn("digest", _digest_or_id(is_linkable)),
+            copied,
+            "digest",
+            "doc_id",
+            "left",
+            "n",
+        )
         .select("doc_id", "n_shingles", "buckets", node.alias("node"))
     )
 
@@ -215,12 +248,16 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _digest_or_id(is_linkable: Column) -> Column:
-    """A row's key among the copies. Empty texts get their own, or they would all meet in one task."""
-    return F.when(is_linkable, F.col("digest")).otherwise(F.col("doc_id").cast("string").cast("binary"))
+    """A row's key among the copies. Empty texts get their own, or they would meet in one task."""
+    return F.when(is_linkable, F.col("digest")).otherwise(
+        F.col("doc_id").cast("string").cast("binary")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of ``duplicate_classes``, and one per text without an id."""
     discarded = duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
     rows = packed(docs, doc_id="doc_id", content=F.xxhash64("text"))
-    return rows.join(discarded, "doc_id", "anti").dropDuplicates(["doc_id", "content"]).select("row.*")
+    return rows.join(discarded, "doc_id", "anti").dropDuplicates(
+        ["doc_id", "content"]
+    ).select("row.*")
