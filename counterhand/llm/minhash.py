@@ -6,7 +6,7 @@ keeps the chance that two texts agree in a bin at their Jaccard similarity (Shri
 """
 
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +35,19 @@ class MinHash:
         runs = [words.hashes.view(np.uint64)[words.codes]]
         for length in range(1, width):
             runs.append(scrambled(runs[-1][:-1]) + runs[0][length:])
-        borders = words.offsets.tolist()
-        return [
-            _distinct(
-                runs[n - 1][start : end - n + 1] if (n := min(end - start, width)) else runs[0][:0]
-            )
-            for start, end in zip(borders, borders[1:])
-        ]
+
+        def shingles(start: int, end: int) -> np.ndarray:
+            length = min(max(end - start, 1), width)
+            return _distinct(runs[length - 1][start : end - length + 1])
+
+        return [shingles(start, end) for start, end in pairwise(words.offsets.tolist())]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row of bins per set. Every bin is filled, unless the set is empty."""
         n_bins, sizes = self.bands * self.bins_per_band, np.array([len(values) for values in sets])
         values, sparse = np.concatenate(sets), np.full(len(sets) * n_bins, _EMPTY)
-        places = np.repeat(np.arange(len(sets)) * n_bins, sizes) + (
-            values % n_bins
-        ).astype(np.int64)
-        np.minimum.at(sparse, places, values)
+        first_bins = np.repeat(np.arange(len(sets)) * n_bins, sizes)
+        np.minimum.at(sparse, first_bins + (values % n_bins).astype(np.int64), values)
         sparse = sparse.reshape(len(sets), n_bins)
 
         dense = sparse.copy()

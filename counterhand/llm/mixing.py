@@ -73,9 +73,8 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         ).first()
         share = (mixture.volume * (total or 0) - (supplied or 0)) * weight / (open_weight or 1.0)
         if n_exhausted <= most_exhausted or not open_weight:
-            return sources.withColumn(
-                "target", F.when(exhausted, supply).otherwise(F.least(share, supply))
-            )
+            target = F.when(exhausted, supply).otherwise(F.least(share, supply))
+            return sources.withColumn("target", target)
         exhausted, most_exhausted = share > supply, n_exhausted
 
 

@@ -22,9 +22,8 @@ def sum_before(rows: DataFrame, key: str, order: Sequence[str], value: str) -> D
         .select(key, SLICE, F.sum("in_slice").over(earlier).alias("carried"))
         .where("carried > 0")
     )
-    so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    in_order = Window.partitionBy(key, SLICE).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.coalesce("carried", F.lit(0)) + F.sum(value).over(so_far) - F.col(value)
     joined = sliced.join(F.broadcast(carried), [key, SLICE], "left")
     return joined.select(*rows.columns, before.alias("before"))

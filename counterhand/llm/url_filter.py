@@ -47,9 +47,8 @@ def _ascii_lower(text: Column) -> Column:
 def _entries(rules: DataFrame) -> DataFrame:
     """One entry per rule with its ``verdict``, and one per host with its ``path_lengths``."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    usable = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(
-        ALLOW, BLOCK
-    )
+    is_address = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    usable = is_address & F.col("verdict").isin(ALLOW, BLOCK)
     both = F.array(
         record(key=F.concat(host, path), verdict="verdict", length=F.lit(None).cast("int")),
         record(key=host, verdict=F.lit(None).cast("string"), length=F.length(path)),

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterhand.functions.arrays import record
 from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
@@ -22,17 +21,10 @@ def _is_response() -> Column:
 
 def _owners(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each record that reaches a response, one link further at each step."""
-    both_ways = F.array(
-        record(record_id="record_id", neighbour="other"), record(
-            record_id="other", neighbour="record_id"
-        )
-    )
-    links = records.select("record_id", F.explode("concurrent_to").alias("other")).select(
-        F.inline(both_ways)
-    )
-    reached = records.where(_is_response()).select(
-        "record_id", F.col("record_id").alias("capture_id")
-    )
+    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    both_ways = "stack(2, record_id, other, other, record_id) AS (record_id, neighbour)"
+    links = named.selectExpr(both_ways)
+    reached = records.where(_is_response()).selectExpr("record_id", "record_id AS capture_id")
     owners = [reached.limit(0)]
     while (links := checkpoint(links.join(reached, "record_id", "anti"))).count():
         offers = look_up(links, reached.toDF("neighbour", "capture_id"), "neighbour", "record_id")

@@ -36,6 +36,7 @@ RECORDS = (
 
 _MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*))?([^#]*)")
+_BASE32_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 # Spark ends each row with a separator. A gzip member under 16 MB ends with a zero anyway, so that
 # byte is left to Spark; a longer member is followed by an empty one.
@@ -86,7 +87,8 @@ def _transaction(page: dict, date: str, level: int) -> bytes:
 
     def companion(kind: str, content_type: str, block: str) -> bytes:
         ids = {
-            "WARC-Record-ID": _record_id(own["capture"], kind), "WARC-Concurrent-To": response_id
+            "WARC-Record-ID": _record_id(own["capture"], kind),
+            "WARC-Concurrent-To": response_id,
         }
         return member(kind, content_type, block.encode(), ids)
 
@@ -152,13 +154,10 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None =
             ended = (row if row.endswith(_ROW_END) else row + _EMPTY_MEMBER for row in rows)
             yield pa.record_batch({"members": [row.removesuffix(_ROW_END) for row in ended]})
 
-    rows = _with_originals(pages, date, archiving.min_revisit_bytes).mapInArrow(
-        encode, "members binary"
-    )
-    writer = rows.select(F.col("members").cast("string")).write
-    writer.option("maxRecordsPerFile", archiving.captures_per_file).text(
-        folder, "none", _ROW_END.decode()
-    )
+    captures = _with_originals(pages, date, archiving.min_revisit_bytes)
+    rows = captures.mapInArrow(encode, "members binary").select(F.col("members").cast("string"))
+    writer = rows.write.option("maxRecordsPerFile", archiving.captures_per_file)
+    writer.text(folder, compression="none", lineSep=_ROW_END.decode())
     for name in storage.list_names(spark, folder):
         if name.endswith(".txt") and storage.size_in_bytes(spark, path := f"{folder}/{name}"):
             storage.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
@@ -209,9 +208,7 @@ def _parsed(file: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
             head, _, payload = block.partition(_BLANK_LINE)
             http_header = head.decode("latin-1")
         digest, stated = _digest(payload), first("warc-payload-digest", "")
-        is_checkable = first("warc-type") == "response" and re.fullmatch(
-            "sha1:[A-Z2-7]{32}", stated
-        )
+        is_checkable = first("warc-type") == "response" and _BASE32_SHA1.fullmatch(stated)
         if is_checkable and not stated.endswith(digest):
             problem = problem or "wrong digest"
         yield (
@@ -255,6 +252,5 @@ def read_records(spark: SparkSession, folder: str, batch_bytes: int = 4 << 20) -
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     pieces = spark.read.text(folder, lineSep=_MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    return pieces.selectExpr("_metadata.file_path", "binary(value) AS piece").mapInArrow(
-        parse, RECORDS
-    )
+    located = pieces.selectExpr("_metadata.file_path", "binary(value) AS piece")
+    return located.mapInArrow(parse, RECORDS)
