@@ -33,14 +33,15 @@ def searchable(catalog: DataFrame) -> DataFrame:
     """Add the words of each typed listing, and ``offer_rank``.
 
     The rank rises with the price, unreadable ones last, and then with the id. As one number it can
-    be aggregated without sorting.
+    be aggregated without sorting. Every listing will meet many searches, so they are dealt out
+    evenly, whatever files they came in.
     """
 
     def words(column: str) -> Column:
         return text.padded(F.coalesce(text.phrase(column), F.lit("")))
 
     cents = "CAST(coalesce(price_amount * 100, 1000000000000) AS decimal(13, 0))"
-    return catalog.withColumns(
+    return catalog.repartition("listing_id").withColumns(
         {
             "offer_rank": F.expr(f"{cents} * {1 << 64} + listing_id"),
             "title_words": words("title"),
