@@ -32,6 +32,10 @@ from counterhand.sources.storage import checkpoint
 _FANOUT_BITS = 4
 _ROOT = "struct(tree, 1L AS node)"
 _PARENT = f"struct(box.tree, shiftright(box.node, {_FANOUT_BITS}) AS node)"
+_EXTENT = [
+    f"array({', '.join(f'{choose}({end}[{k}])' for k in range(len(VALUES)))}) AS {end}"
+    for choose, end in (("min", "least"), ("max", "most"))
+]
 _VISITORS_PER_TASK = 1_000
 _SEARCH = ("criteria_id", "bounds", "low", "high", "target", "reach")
 
@@ -86,13 +90,9 @@ def _in_leaves(cells: DataFrame, leaf_cells: int) -> tuple[DataFrame, int]:
 
 def _levels(cells: DataFrame, depth: int, summary: Summary) -> list[DataFrame]:
     """The boxes of each level from the top, with partial results and ``least`` and ``most``."""
-    extent = [
-        f"array({', '.join(f'{choose}({end}[{k}])' for k in range(len(VALUES)))}) AS {end}"
-        for choose, end in (("min", "least"), ("max", "most"))
-    ]
     level, levels = cells.selectExpr("*", "point AS least", "point AS most"), []
     for _ in range(depth):
-        levels.insert(0, checkpoint(summary.roll_up(level, ["box"], *extent)))
+        levels.insert(0, checkpoint(summary.roll_up(level, ["box"], *_EXTENT)))
         level = levels[0].withColumn("box", F.expr(_PARENT))
     return levels
 
@@ -103,7 +103,9 @@ def _open(searches: DataFrame, level: DataFrame) -> DataFrame:
     A box does not matter if even its best point is farther from the targets than the ``reach`` of
     one that surely matches. Half a unit is added above a target, as the lower value wins a tie.
     """
-    children = level.selectExpr(f"{_PARENT} AS box", "box AS child", "least", "most").distinct()
+    # A summary that is split into rows has several for each box.
+    boxes = level.groupBy("box").agg(*map(F.expr, _EXTENT))
+    children = boxes.selectExpr(f"{_PARENT} AS box", "box AS child", "least", "most")
     touched = _on_all_axes("most[{0}] >= low[{0}] AND least[{0}] <= high[{0}]")
     within = _on_all_axes("least[{0}] >= low[{0}] AND most[{0}] <= high[{0}]")
     tied = _on_all_axes("target[{0}] IS NULL OR least[{0}] = most[{0}]")
