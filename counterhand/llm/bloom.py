@@ -1,9 +1,9 @@
 """Bloom filters of the hashes seen once and seen twice in a table, built by all tasks together.
 
 A hash sets three bits of one 64-bit word. Tasks send only the words they touched, and the words are
-merged in a shuffle, so neither filter has to fit in one place while it is built. The filter
-that is asked for is then folded onto itself until it is small enough to broadcast. Folding adds
-false positives and never loses a hash.
+merged in a shuffle, so neither filter has to fit in one place. A filter is then folded onto itself
+until it is small enough to broadcast, which adds false positives and never loses a hash. One that
+would have to be folded too often stays a table and is probed by a join.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterhand.operators.hot_keys import salted_look_up
+from counterhand.sources.storage import checkpoint
+
 _BATCHES_PER_FILTER = 100
+_MOST_FOLDS = 32
 
 
 class _Words(NamedTuple):
@@ -52,6 +56,35 @@ def _merged(parts: Iterable[_Words]) -> _Words:
     return _Words(number[last], once[last], twice[last])
 
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """The ``number`` and ``bits`` of the non-zero ``words`` among a filter's ``n_words``."""
+
+    words: DataFrame
+    n_words: int
+    n_folded: int
+
+    @property
+    def folds_well(self) -> bool:
+        """Whether the folded filter still denies nearly all other hashes."""
+        return self.n_words <= _MOST_FOLDS * self.n_folded
+
+    def folded(self) -> np.ndarray:
+        """The filter in ``n_folded`` words, for ``might_contain``."""
+        place = (F.col("number") % self.n_folded).cast("int")
+        places, bits = self.words.groupBy(place).agg(F.bit_or("bits")).toArrow().columns
+        words = np.zeros(self.n_folded, np.int64)
+        words[places.to_numpy()] = bits.to_numpy()
+        return words
+
+    def passing(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows whose ``hash`` may be in the unfolded filter."""
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (0, 6, 12))
+        placed = rows.withColumn("number", F.pmod(F.shiftright("hash", 18), F.lit(self.n_words)))
+        met = salted_look_up(checkpoint(placed), checkpoint(self.words), "number", spread_by)
+        return met.where(f"({bits}) & ~bits = 0").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class BloomFilters:
     """How large the filters are while they are built, and at most when they are broadcast."""
@@ -59,15 +92,15 @@ class BloomFilters:
     bits_per_hash: int = 32
     max_broadcast_bytes: int = 32 << 20
 
-    def seen_once(self, hashes: DataFrame, expected: int) -> np.ndarray:
-        """The words of a filter of all values in the column ``hash``, about ``expected`` many."""
+    def seen_once(self, hashes: DataFrame, expected: int) -> BloomFilter:
+        """A filter of all values in the column ``hash``, about ``expected`` many."""
         return self._build(hashes, expected, "once")
 
-    def seen_twice(self, hashes: DataFrame, expected: int) -> np.ndarray:
-        """The words of a filter of the values that are in the column ``hash`` more than once."""
+    def seen_twice(self, hashes: DataFrame, expected: int) -> BloomFilter:
+        """A filter of the values that are in the column ``hash`` more than once."""
         return self._build(hashes, expected, "twice")
 
-    def _build(self, hashes: DataFrame, expected: int, wanted: str) -> np.ndarray:
+    def _build(self, hashes: DataFrame, expected: int, wanted: str) -> BloomFilter:
         needed = expected * self.bits_per_hash // 64 + 1
         n_folded = min(needed, max(self.max_broadcast_bytes // 8, 1))
         n_words = -(-needed // n_folded) * n_folded
@@ -88,14 +121,6 @@ class BloomFilters:
 
         schema = "number long, once long, twice long"
         ordered = hashes.select("hash").mapInArrow(mark, schema).repartition("number")
-        folded = (
-            ordered.sortWithinPartitions("number")
-            .mapInArrow(merge, schema)
-            .where(F.col(wanted) != 0)
-            .groupBy((F.col("number") % n_folded).cast("int").alias("number"))
-            .agg(F.bit_or(wanted).alias("bits"))
-            .toArrow()
-        )
-        words = np.zeros(n_folded, np.int64)
-        words[folded["number"].to_numpy()] = folded["bits"].to_numpy()
-        return words
+        merged = ordered.sortWithinPartitions("number").mapInArrow(merge, schema)
+        words = merged.select("number", F.col(wanted).alias("bits")).where("bits != 0")
+        return BloomFilter(words, n_words, n_folded)

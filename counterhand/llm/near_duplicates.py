@@ -78,8 +78,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _texts_of(docs: DataFrame, members: DataFrame, filters: BloomFilters) -> DataFrame:
     """The members' texts. A Bloom filter keeps most other texts out of the shuffle."""
     nodes = checkpoint(members.select("node").distinct())
-    words = filters.seen_once(nodes.select(F.xxhash64("node").alias("hash")), nodes.count())
-    wanted = docs.sparkSession.sparkContext.broadcast(words)
+    seen = filters.seen_once(nodes.select(F.xxhash64("node").alias("hash")), nodes.count())
+    wanted = docs.sparkSession.sparkContext.broadcast(seen.folded())
 
     @F.arrow_udf("boolean")
     def may_be_member(hashes: pa.Array) -> pa.Array:

@@ -1,22 +1,24 @@
 """Remove lines that recur across documents, such as menus, notices and copied passages.
 
 A first pass builds Bloom filters of the lines seen once and seen twice. Only lines that the second
-filter suspects are shuffled, to be counted by their full text, and documents without a suspect
-never leave their task. A filter too small for the corpus suspects more lines but changes no result.
+filter suspects are shuffled, to be counted by their full text. While that filter can be broadcast,
+documents without a suspect never leave their task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from counterhand.functions.arrays import let, record
 from counterhand.llm.batches import bounded
-from counterhand.llm.bloom import BloomFilters, might_contain
+from counterhand.llm.bloom import BloomFilter, BloomFilters, might_contain
 from counterhand.llm.columns import document_key, packed, unpacked, whole_text
 from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
@@ -57,34 +59,59 @@ def _hashes(keys: Iterator[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64).view(np.int64)
 
 
-def _seen_twice(docs: DataFrame, rules: LineRules) -> np.ndarray:
+def _line_hashes(rows: DataFrame, min_chars: int) -> DataFrame:
+    """The ``hash`` of each distinct key of each row, with the row's ``document``."""
+
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            texts = _lines_by_text(batch["text"], rules.min_chars)
-            distinct = (key for lines in texts for key in {key for _, key in lines})
-            yield pa.record_batch({"hash": _hashes(distinct)})
+            keys = [{key for _, key in lines} for lines in _lines_by_text(batch["text"], min_chars)]
+            owners = batch["document"].take(np.repeat(np.arange(len(keys)), list(map(len, keys))))
+            yield pa.record_batch({"document": owners, "hash": _hashes(chain.from_iterable(keys))})
 
-    n_lines = docs.agg(F.sum(F.size(F.split(whole_text(), "\n")))).first()[0] or 0
-    return rules.filters.seen_twice(
-        docs.select("text").mapInArrow(hash_lines, "hash long"), n_lines
-    )
+    schema = rows.select("document").schema.add("hash", "long")
+    return rows.select("document", "row.text").mapInArrow(hash_lines, schema)
 
 
-def _suspects(docs: DataFrame, rules: LineRules) -> Column:
-    """The lines of a row's text that may also be in another row."""
-    twice = docs.sparkSession.sparkContext.broadcast(_seen_twice(docs, rules))
+def _screened_in_place(rows: DataFrame, twice: BloomFilter, min_chars: int) -> DataFrame:
+    """Add ``suspects``: the lines of a row's text that may also be in another row."""
+    words = rows.sparkSession.sparkContext.broadcast(twice.folded())
 
     def screen(batch: pa.RecordBatch) -> pa.Array:
-        texts = _lines_by_text(batch["text"], rules.min_chars)
-        seen = iter(might_contain(twice.value, _hashes(key for lines in texts for _, key in lines)))
+        texts = _lines_by_text(batch["text"], min_chars)
+        seen = iter(might_contain(words.value, _hashes(key for lines in texts for _, key in lines)))
         return pa.array([[line for line in lines if next(seen)] for lines in texts], _SUSPECTS)
 
-    @F.arrow_udf("array<struct<line_no: int, key: binary>>")
+    @F.arrow_udf(from_arrow_type(_SUSPECTS))
     def suspects(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(map(screen, bounded([pa.record_batch({"text": texts})])))
 
     # Keeps Spark from calling it once for a filter and again for the column.
-    return suspects.asNondeterministic()("text")
+    return rows.withColumn("suspects", suspects.asNondeterministic()("row.text"))
+
+
+def _screened_by_join(rows: DataFrame, twice: BloomFilter, min_chars: int) -> DataFrame:
+    """The same for a filter too large to broadcast, to which the lines' hashes are sent instead."""
+
+    @F.arrow_udf(from_arrow_type(_SUSPECTS))
+    def suspects(texts: pa.Array, passed: pa.Array) -> pa.Array:
+        def screen(text: pa.Scalar, hashes: pa.Scalar) -> list[tuple[int, bytes]]:
+            lines = _keyed_lines(text.as_py(), min_chars) if hashes.is_valid else []
+            return list(compress(lines, np.isin(_hashes(key for _, key in lines), hashes.values)))
+
+        return pa.array(map(screen, texts.cast(pa.large_binary()), passed), _SUSPECTS)
+
+    passing = twice.passing(_line_hashes(rows, min_chars), "document")
+    passed = passing.groupBy("document").agg(F.collect_set("hash").alias("suspects"))
+    joined = rows.join(passed, "document", "left")
+    return checkpoint(joined.withColumn("suspects", suspects("row.text", "suspects")))
+
+
+def _with_suspects(docs: DataFrame, rules: LineRules) -> DataFrame:
+    rows = packed(docs, document=document_key())
+    n_lines = docs.agg(F.sum(F.size(F.split(whole_text(), "\n")))).first()[0] or 0
+    twice = rules.filters.seen_twice(_line_hashes(rows, rules.min_chars), n_lines)
+    screened = _screened_in_place if twice.folds_well else _screened_by_join
+    return screened(rows, twice, rules.min_chars)
 
 
 def _lines_to_drop(suspected: DataFrame, rules: LineRules) -> DataFrame:
@@ -115,7 +142,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     counts, but keeps a repeat only if no document with an id has it. No rows give no rows, and the
     result columns replace input columns of the same names.
     """
-    rows = packed(docs, document=document_key(), suspects=_suspects(docs, rules))
+    rows = _with_suspects(docs, rules)
     suspected = checkpoint(rows.where(F.size("suspects") > 0))
     decided = suspected.drop("suspects").join(_lines_to_drop(suspected, rules), "document", "left")
     innocent = rows.where(F.size("suspects") == 0).select("row")

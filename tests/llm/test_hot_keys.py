@@ -29,7 +29,7 @@ def test_the_second_filter_holds_every_repeat_and_little_else(
     hashes = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 10_000)
     rows = [(int(value),) for value in (*hashes, *hashes[:500], *[hashes[0]] * 5_000)]
     filters = BloomFilters(max_broadcast_bytes=max_bytes)
-    twice = filters.seen_twice(small_table(spark, rows, "hash long"), len(rows))
+    twice = filters.seen_twice(small_table(spark, rows, "hash long"), len(rows)).folded()
     assert twice.nbytes <= max_bytes
     assert might_contain(twice, hashes[:500]).all()
     assert might_contain(twice, hashes[500:]).mean() < false_share

@@ -18,7 +18,7 @@ from tests.llm.support import (
 NOTICE, PAIR, SHORT = "é" * 19 + "x", "this line is in two documents only", "é" * 19
 
 
-@pytest.mark.parametrize("filter_bytes", [1 << 20, 8])
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 1024, 8], ids=["whole", "folded", "joined"])
 def test_a_repeat_stays_only_in_its_last_document(spark, like_a_cluster, filter_bytes):
     cases = [
         (1, f"{SHORT}\n \t{NOTICE[:-1]}X\r\n{PAIR}\n\n{NOTICE}", f"{SHORT}\n{PAIR}\n", 2),
