@@ -7,6 +7,7 @@ which stay a table in Spark. So the vocabulary grows with the corpus while the n
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -109,9 +110,19 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return checkpoint(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
+    """The first words by count. A histogram spares each task sending that many candidates."""
+    magnitude = F.floor(8 * F.log2("count"))
+    histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(n for _, n in histogram))
+    lowest = next((level for (level, _), total in reached if total >= n_words), 0)
+    candidates = counts.where(magnitude >= lowest)
+    return candidates.orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+
+
 def _choose_units(counts: DataFrame, training: Training) -> tuple[Lexicon, np.ndarray]:
     network, n_shared = training.network, training.shared_units
-    top = counts.orderBy(F.desc("count"), "word").limit(network.n_units - n_shared).toArrow()
+    top = _most_frequent(counts, network.n_units - n_shared)
     frequent, own_counts = top["word"].to_numpy(), top["count"].to_numpy()
     unit_counts = np.zeros(network.n_units)
     for unit, total in counts.groupBy(F.pmod("word", F.lit(n_shared))).sum("count").collect():
