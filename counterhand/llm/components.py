@@ -30,9 +30,8 @@ def _local_stars(ends: np.ndarray) -> pa.RecordBatch:
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        yield _local_stars(
-            np.concatenate([c.to_numpy() for c in pa.Table.from_batches(chunk).columns])
-        )
+        ends = pa.Table.from_batches(chunk).columns
+        yield _local_stars(np.concatenate([end.to_numpy() for end in ends]))
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
@@ -42,19 +41,13 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     and then moves every link up to its root's own root. A node is sent on at most once by each
     task, so even one that is linked to everything overloads none.
     """
-    edges = checkpoint(links.toDF("node", "root").mapInArrow(_contract, _LINKS))
-    n_tasks = edges.count() // links_per_task + 1
+    links = checkpoint(links.toDF("node", "root"))
+    edges, n_tasks = links.mapInArrow(_contract, _LINKS), links.count() // links_per_task + 1
     while True:
         stars = checkpoint(edges.repartition(n_tasks, "node").mapInArrow(_contract, _LINKS))
-        parents = checkpoint(
-            stars.groupBy(F.col("node").alias("root"))
-            .agg(F.min("root").alias("parent"), F.max("root").alias("rival"))
-        )
-        contested = parents.where("parent != rival").select("root")
-        nested = parents.select(F.col("parent").alias("root")).distinct().join(
-            parents, "root", "semi"
-        )
-        if not contested.union(nested).count():
-            return parents.select(F.col("root").alias("node"), F.col("parent").alias("root"))
-        raised = look_up(stars, parents, "root", "node", "left")
-        edges = raised.select("node", F.coalesce("parent", "root")).mapInArrow(_contract, _LINKS)
+        by_node = stars.groupBy(F.col("node").alias("root"))
+        parents = checkpoint(by_node.agg(F.min("root").alias("parent"), F.count("*").alias("n")))
+        edges = checkpoint(look_up(stars, parents, "root", "node", "left"))
+        if edges.where("parent IS NOT NULL").isEmpty() and parents.where("n > 1").isEmpty():
+            return stars
+        edges = edges.select("node", F.coalesce("parent", "root"))

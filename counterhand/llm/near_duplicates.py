@@ -25,7 +25,7 @@ from counterhand.llm.bloom import BloomFilters, might_contain
 from counterhand.llm.columns import packed
 from counterhand.llm.components import connected_components
 from counterhand.llm.minhash import MinHash
-from counterhand.operators.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up, salted_look_up
 from counterhand.sources.storage import checkpoint
 
 _HUB_GROWTH = 16
@@ -66,13 +66,24 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _with_nodes(sketches: DataFrame) -> DataFrame:
+    """Add each row's ``node``: the smallest id among the documents with the same shingles."""
+    is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
+    equal_sets = sketches.where(is_linkable).groupBy("digest")
+    firsts = equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    # The other rows get keys of their own, or all empty texts would meet in one task.
+    own_key = F.col("doc_id").cast("string").cast("binary")
+    keyed = sketches.withColumn("digest", F.when(is_linkable, F.col("digest")).otherwise(own_key))
+    joined = look_up(keyed, checkpoint(firsts.where("n > 1")), "digest", "doc_id", "left", "n")
+    return joined.selectExpr("doc_id", "n_shingles", "buckets", "coalesce(node, doc_id) AS node")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's first ``hub``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    return look_up(
-        members, checkpoint(buckets.where("n > 1")), "bucket", "node", count="n"
-    ).drop("n")
+    shared = checkpoint(buckets.where("n > 1"))
+    return salted_look_up(members, shared, "bucket", "node", count="n").drop("n")
 
 
 def _texts_of(docs: DataFrame, members: DataFrame, filters: BloomFilters) -> DataFrame:
@@ -85,7 +96,8 @@ def _texts_of(docs: DataFrame, members: DataFrame, filters: BloomFilters) -> Dat
     def may_be_member(hashes: pa.Array) -> pa.Array:
         return pa.array(might_contain(wanted.value, hashes.to_numpy()))
 
-    likely = docs.toDF("node", "text").where(may_be_member(F.xxhash64("node")))
+    # Keeps Spark from copying the filter to the other side of the join.
+    likely = docs.toDF("node", "text").where(may_be_member.asNondeterministic()(F.xxhash64("node")))
     return likely.join(nodes, "node", "semi").distinct()
 
 
@@ -160,7 +172,8 @@ def _under_rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n"),
         F.min("n_shingles").alias("fewest"),
     )
-    common = look_up(shingles, checkpoint(holders.where("is_common")), "bucket", "node", count="n")
+    shared = checkpoint(holders.where("is_common"))
+    common = salted_look_up(shingles, shared, "bucket", "node", count="n")
     commonest_first = F.sort_array(F.collect_list(F.struct("n", "bucket", "fewest")), asc=False)
     least_sizes = F.col("n_shingles") + F.greatest("fewest", "rest")
     return (
@@ -189,11 +202,11 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     spokes = members.where("node != hub")
     roots = connected_components(_confirmed(spokes, texts, similarity))
     doubtful = _unsettled(spokes, roots).select("node", "root")
-    if not doubtful.count():
+    if doubtful.isEmpty():
         return roots
     remaining = _under_rare_shingles(doubtful.distinct().join(texts, "node"), similarity)
     for step in count(1):
-        if not (remaining := _unsettled(remaining, roots)).count():
+        if (remaining := _unsettled(remaining, roots)).isEmpty():
             return roots
         is_other = F.expr("root != main")
         lot = draw(_LOTS, DEFAULT_SEED, f"hubs {step}", "node") / _LOTS
@@ -201,7 +214,7 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         is_hub = is_drawn | F.expr("node = smallest")
         links = _confirmed(_stars(remaining, is_hub, similarity), texts, similarity)
         roots, remaining = connected_components(links.union(roots)), remaining.where(~is_hub)
-        if not remaining.where(is_other).count():
+        if remaining.where(is_other).isEmpty():
             return roots
 
 
@@ -217,26 +230,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = checkpoint(_sketches(docs, similarity.minhash))
-    is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
-    sets = sketches.where(is_linkable).groupBy("digest")
-    copied = checkpoint(
-        sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
-    )
-    node = F.coalesce(F.when(is_linkable, F.col("node")), "doc_id")
-    rows = checkpoint(
-        look_up(
-            sketches.withColumn("digest", _digest_or_id(is_linkable)),
-            copied,
-            "digest",
-            "doc_id",
-            "left",
-            "n",
-        )
-        .select("doc_id", "n_shingles", "buckets", node.alias("node"))
-    )
-
-    members = checkpoint(_shared_buckets(rows.where(is_linkable & F.expr("node = doc_id"))))
+    rows = checkpoint(_with_nodes(checkpoint(_sketches(docs, similarity.minhash))))
+    members = checkpoint(_shared_buckets(rows.where("n_shingles > 0 AND node = doc_id")))
     texts = checkpoint(_texts_of(docs, members, similarity.filters))
     component = F.coalesce("root", "node")
     return rows.join(_components(members, texts, similarity), "node", "left").select(
@@ -247,13 +242,6 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
-def _digest_or_id(is_linkable: Column) -> Column:
-    """A row's key among the copies. Empty texts get their own, or they would meet in one task."""
-    return F.when(is_linkable, F.col("digest")).otherwise(
-        F.col("doc_id").cast("string").cast("binary")
-    )
-
-
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of ``duplicate_classes``, and one per text without an id."""
     discarded = duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
