@@ -1,5 +1,6 @@
 """Looking up facts by a key that may hold most of the rows."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,6 @@ from counterhand.functions.arrays import ColumnOrName
 from counterhand.sources.storage import checkpoint
 
 _ROWS_PER_SALT = 256
-# Any other key holds less than a 65,536th of the rows, and the list of these is about 1 MB.
-_SALTED_KEYS = 1 << 16
 
 
 def _value_sizes(value: Column, kind: DataType) -> Iterator[Column]:
@@ -65,24 +64,25 @@ def salted_look_up(
     which saves counting ``rows``. ``facts`` is read more than once and should be a checkpoint.
     """
     key_hash = F.xxhash64(key).alias("key_hash")
-    if count is None:
-        counts = rows.groupBy(key_hash).count()
-    else:
-        counts = facts.select(key_hash, F.col(count).alias("count"))
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = checkpoint(
-        counts.where(F.col("count") > _ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .groupBy("key_hash")
-        .agg(F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(most_salts)).alias("n_salts"))
-    )
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    counts = rows.groupBy(key_hash).count() if count is None else facts.select(key_hash, count)
+    n_salts = _salts_by_key(counts.toDF("key_hash", "n_rows"), key)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    copied = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [key, "salt"], how).drop("salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(frequent), "key_hash", "left")
-        return marked.withColumn("salt", salt).drop("key_hash", "n_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
-    copied = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [key, "salt"], how).drop("salt")
+def _salts_by_key(counts: DataFrame, key: str) -> Column:
+    """How many salts a row's key has: a power of two that follows its number of rows.
+
+    Four keys per partition are collected at most. Any other fills under a quarter of a partition.
+    """
+    most = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = counts.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows")).limit(most)
+    tiers = defaultdict(list)
+    for key_hash, n_rows in frequent.collect():
+        tiers[1 << min(n_rows // _ROWS_PER_SALT, most).bit_length()].append(f"{key_hash}L")
+    cases = (
+        F.when(F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})"), n_salts)
+        for n_salts, hashes in tiers.items()
+    )
+    return F.coalesce(*cases, F.lit(1)).cast("long")
