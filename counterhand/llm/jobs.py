@@ -62,14 +62,18 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     Shards are balanced by their numbers of rows. Adding one moves all borders, so no
     ``grown_shard`` is promised.
     """
-    sharded = sharding.shard_by_curve(
-        read_corpus_table(spark, data_dir), SHARD_DIMENSIONS, N_SHARDS
-    )
     content = whole_text().cast("binary")
-    return sharded.select(
+    described = read_corpus_table(spark, data_dir).select(
         "doc_id",
+        *SHARD_DIMENSIONS,
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+    )
+    sharded = sharding.shard_by_curve(described, SHARD_DIMENSIONS, N_SHARDS, content="text_crc32")
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -139,9 +143,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = plan.placements.groupBy("document").agg(F.sum("size").alias("taken"))
     return plan.documents.join(taken, "document", "left").select(
-        "document.doc_id", "size", "source_size", "target", F.coalesce(
-            "taken", F.lit(0)
-        ).alias("taken")
+        "document.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import record
-from counterhand.llm.columns import document_key, packed, unpacked
+from counterhand.llm.columns import packed, unpacked
 from counterhand.llm.running_sums import sum_before
 from counterhand.session import small_table
 from counterhand.sources.storage import checkpoint
@@ -82,13 +82,17 @@ def _curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Colum
 
 
 def shard_by_curve(
-    docs: DataFrame, dimensions: Sequence[str], n_shards: int, bits: int = 10
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    n_shards: int,
+    bits: int = 10,
+    content: str = "text",
 ) -> DataFrame:
     """Every row in the curve's order, with its ``curve_index``, ``shard`` and gapless ``slot``.
 
     ``dimensions`` are columns of numbers, strings or times, each cut into 2 ** ``bits`` cells. The
     shards' numbers of rows differ by at most one. A crowded cell simply spans several tasks and
-    shards, as ties are ordered by ``doc_id`` and text.
+    shards, as ties are ordered by ``doc_id`` and a hash of the ``content`` column.
 
     Nulls lie at the low end of their dimension, and null ids and texts are placed like any others.
     Repeated rows get neighbouring slots. With fewer rows than shards, some shards stay empty, and
@@ -96,7 +100,8 @@ def shard_by_curve(
     """
     if not 0 < bits * len(dimensions) < 64 or n_shards < 1:
         raise ValueError("a curve needs 1 to 63 bits over all dimensions, and at least one shard")
-    rows = packed(docs, curve_index=_curve_index(docs, dimensions, bits), document=document_key())
+    document = record(doc_id="doc_id", content=F.xxhash64(content))
+    rows = packed(docs, curve_index=_curve_index(docs, dimensions, bits), document=document)
     ordered = rows.orderBy("curve_index", "document").drop("document")
     # The slices' borders come from a sample, so they are fixed before their rows are counted.
     numbered = checkpoint(ordered.withColumn("row_id", F.monotonically_increasing_id()))
