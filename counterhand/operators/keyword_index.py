@@ -16,12 +16,20 @@ from counterhand.sources.storage import checkpoint
 
 LISTINGS_PER_SHARD = 5_000
 
-_TOKEN_BUCKETS = 1 << 18
-_BUCKET = f"pmod(hash(token), {_TOKEN_BUCKETS}) AS bucket"
+# A listing with more distinct tokens is filed under each alone, which changes only the cost.
+_PAIRED_TOKENS = 64
+# The partner of a token that is filed alone. No token holds a space.
+_ALONE = "' '"
+_BLOCK_BUCKETS = 1 << 18
+
+
+def _bucket(partner: str = "partner") -> str:
+    return f"pmod(hash(token, {partner}), {_BLOCK_BUCKETS}) AS bucket"
 
 
 def _per_token(rows: DataFrame, words: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode(array_distinct(split({words}, ' '))) AS token")
+    tokenised = rows.selectExpr("*", f"array_distinct(split({words}, ' ')) AS tokens")
+    return tokenised.selectExpr("*", "explode_outer(tokens) AS token")
 
 
 def _postings(listings: DataFrame) -> DataFrame:
@@ -103,40 +111,57 @@ class KeywordIndex:
         return self._prepared.result().n_values
 
     def anchor(self, keyword_sets: DataFrame) -> DataFrame:
-        """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match."""
-        token_counts = self._prepared.result().token_counts
-        others = [name for name in keyword_sets.columns if name != "keywords_id"]
+        """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match.
+
+        ``partner`` is the next rarest token, or the same one if the set has no other.
+        """
+        token_counts, given = self._prepared.result().token_counts, keyword_sets.columns
         return checkpoint(
             _per_token(keyword_sets, "array_join(terms, ' ')")
             .join(token_counts, "token", "left")
-            .groupBy("keywords_id")
-            .agg(F.min(F.struct("n_listings", "token", *others)).alias("rarest"))
-            .select("keywords_id", "rarest.*")
+            .groupBy(*given)
+            .agg(F.expr("sort_array(collect_list(struct(n_listings, token))) AS by_rarity"))
+            .selectExpr(
+                *given,
+                "by_rarity[0].n_listings AS n_listings",
+                "by_rarity[0].token AS token",
+                "coalesce(get(by_rarity, 1), by_rarity[0]).token AS partner",
+            )
             .where("n_listings IS NOT NULL")
         )
 
-    def match(self, anchored: DataFrame) -> DataFrame:
-        """Pair each anchored set with the listings that hold all its terms, if it has any.
+    def candidates(self, anchored: DataFrame) -> DataFrame:
+        """Pair each anchored set, once, with the listings that hold its two rarest tokens.
 
-        A set meets only the listings that hold its rarest token. Listings of a common token are
-        cut into shards and its sets are copied to each, so "laptop" is not one task's work.
+        A long listing would make too many pairs of tokens, and needs only the rarest. Listings of
+        a common token are cut into shards and its sets are copied to each, so "laptop" is not one
+        task's work.
         """
+        sought = anchored.withColumn("partner", F.expr(f"explode(array(partner, {_ALONE}))"))
         shards = f"ceil(max(n_listings) / {self._listings_per_shard}) AS shards"
-        # At most one row per hash bucket. It also keeps tokens that nobody seeks off the shuffle.
-        wanted = F.broadcast(anchored.groupBy(F.expr(_BUCKET)).agg(F.expr(shards)))
+        # At most one row per hash bucket. It also keeps blocks that nobody seeks off the shuffle.
+        wanted = F.broadcast(sought.groupBy(F.expr(_bucket())).agg(F.expr(shards)))
         seekers = (
-            anchored.selectExpr("*", _BUCKET)
+            sought.selectExpr("*", _bucket())
             .join(wanted, "bucket")
             .selectExpr(*anchored.columns, "explode(sequence(0, shards - 1)) AS shard")
         )
-        postings = (
+        partners = f"IF(size(tokens) <= {_PAIRED_TOKENS}, tokens, array({_ALONE}))"
+        filed = (
             _postings(self.listings)
-            .selectExpr("*", _BUCKET)
+            .selectExpr("*", _bucket(_ALONE))
+            .join(wanted, "bucket")
+            .selectExpr(*self.listings.columns, "token", f"explode({partners}) AS partner")
+            .selectExpr("*", _bucket())
             .join(wanted, "bucket")
             .selectExpr("* EXCEPT (bucket, shards)", "pmod(xxhash64(listing_id), shards) AS shard")
         )
+        return filed.join(seekers, ["token", "partner", "shard"])
+
+    def match(self, anchored: DataFrame) -> DataFrame:
+        """Pair each anchored set with the listings that hold all its terms, if it has any."""
         holds_all_terms = """
             forall(terms, term -> contains(title_words, concat(' ', term, ' '))
                                   OR in_specs AND contains(spec_words, concat(' ', term, ' ')))
         """
-        return postings.join(seekers, ["token", "shard"]).where(holds_all_terms)
+        return self.candidates(anchored).where(holds_all_terms)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -161,6 +162,26 @@ def test_one_keyword_with_many_bounds_is_neither_quadratic_nor_one_task(
     assert max(whole) < sum(whole) / 4
 
 
+def test_keywords_meet_only_the_listings_with_their_two_rarest_tokens(spark, like_a_cluster):
+    brands, colours = ([f"{kind}{n}" for n in range(40)] for kind in ("brand", "colour"))
+    pairs = list(product(brands, colours))
+    titles = [*(f"{brand} {colour} laptop" for brand, colour in pairs), " ".join(brands + colours)]
+    typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", enumerate(titles))))
+    sought = [*map(list, pairs), ["brand3"], ["brand0 brand1"], ["brand0", "absent"], []]
+    keyword_sets = spark.createDataFrame(
+        [(number, terms, False) for number, terms in enumerate(sought)],
+        "keywords_id long, terms array<string>, in_specs boolean",
+    )
+    index = KeywordIndex(typed, listings_per_shard=30)
+    met = index.candidates(index.anchor(keyword_sets))
+    assert rows_of(met.select("keywords_id", "listing_id")) == [
+        (number, listing_id)
+        for number, terms in enumerate(sought)
+        for listing_id, title in enumerate(titles)
+        if all(f" {term} " in f" {title} " for term in terms)
+    ]
+
+
 def test_a_single_request_takes_its_values_literally(spark, tmp_path):
     titles = ["Velnor C++ Kit (16 GB/1 TB)", "Velnor Tempered (6 GB/1 TB)", "Velnor 6 GB Graphics"]
     data_dir = write_tables(tmp_path, {"listings": list(enumerate(titles))})
