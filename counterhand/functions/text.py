@@ -76,6 +76,11 @@ def piece_text(piece: ColumnOrName) -> Column:
     return F.ltrim(piece, F.lit(WHITE_SPACE))
 
 
+def piece_word(piece: str) -> str:
+    """A piece's token in lower case, for models that read pieces within a task."""
+    return piece.lstrip(WHITE_SPACE).lower()
+
+
 def piece_ends_sql(pieces: str) -> str:
     """The offset at which each of a text's consecutive, non-empty pieces ends.
 

@@ -55,7 +55,7 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         present = vectors.not_null(texts)
         texts = texts.drop_null()
         words = texts.flatten().dictionary_encode()
-        features = [_word_features(word.lower()) for word in words.dictionary.to_pylist()]
+        features = [_word_features(text.piece_word(it)) for it in words.dictionary.to_pylist()]
         known = pa.array([hashes for hashes, _ in features], pa.list_(pa.int64()))
         hashes = known.take(words.indices)
         weights = np.array([weight for _, weight in features])[words.indices.to_numpy()]
@@ -69,7 +69,8 @@ def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
         return pa.concat_arrays([encode_words(portion) for portion in vectors.in_portions(texts)])
 
     def encode(column: ColumnOrName) -> Column:
-        return F.arrow_udf(encode_batch, "array<float>")(text.tokens(column))
+        # The tagger reads the same pieces, so a text that both need is cut up and sent over once.
+        return F.arrow_udf(encode_batch, "array<float>")(text.token_pieces(column))
 
     return Encoder(f"hashed-{width}", width, encode)
 

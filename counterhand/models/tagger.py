@@ -66,7 +66,7 @@ _VIEWS = {
 def _features(texts: pa.Array, bits: int) -> np.ndarray:
     """For every token in lists of tokens or token pieces, the slot of each of its features."""
     words = texts.flatten().dictionary_encode()
-    distinct = [word.lstrip(text.WHITE_SPACE).lower() for word in words.dictionary.to_pylist()]
+    distinct = [text.piece_word(piece) for piece in words.dictionary.to_pylist()]
     word_of = words.indices.to_numpy()
     views = {
         name: np.array([zlib.crc32(view(word).encode()) for word in distinct], np.uint64)[word_of]

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from counterhand.assistant import Reader
 from counterhand.cli import batch_jobs
 from counterhand.plans import catalog, extraction, intents
 from counterhand.sources.tables import read_table
@@ -18,11 +19,37 @@ def final_plan(frame) -> str:
     return executed_plan(frame).partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch):
+    """The plans of the steps that end in a checkpoint, which a job's last plan no longer shows."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(frame):
+        stored = checkpoint(frame)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    return plans
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("job", ["request_search", "dialogue_replay", "faq_answer_approx"])
-def test_nothing_runs_on_all_pairs_row_by_row_or_in_one_task(spark, odd_dir, job):
-    plan = final_plan(batch_jobs()[job](spark, odd_dir))
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+@pytest.mark.parametrize(
+    "job", ["request_search", "message_search", "dialogue_replay", "faq_answer_approx"]
+)
+def test_nothing_runs_on_all_pairs_row_by_row_or_in_one_task(spark, odd_dir, earlier_plans, job):
+    plans = [final_plan(batch_jobs()[job](spark, odd_dir)), *earlier_plans]
+    assert len(plans) > 1
+    assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
+
+
+def test_tagger_and_classifier_share_one_pass_over_the_tokens(spark, sample_dir, artifacts):
+    messages = read_table(spark, sample_dir, "messages").select("message_id", "text")
+    plan = final_plan(Reader.load(artifacts).read(messages, ["message_id"]))
+    (step,) = re.findall(r"ArrowEvalPython .*", plan)
+    tagged, classified = re.findall(r"regexp_extract_all\(.*?, 0\)", step)
+    assert tagged == classified
 
 
 @pytest.mark.usefixtures("like_a_cluster")
