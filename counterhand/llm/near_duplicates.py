@@ -233,8 +233,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     rows = checkpoint(_with_nodes(checkpoint(_sketches(docs, similarity.minhash))))
     members = checkpoint(_shared_buckets(rows.where("n_shingles > 0 AND node = doc_id")))
     texts = checkpoint(_texts_of(docs, members, similarity.filters))
-    component = F.coalesce("root", "node")
-    return rows.join(_components(members, texts, similarity), "node", "left").select(
+    roots, component = _components(members, texts, similarity), F.coalesce("root", "node")
+    # All copies of a text have the same node, which may thus hold much of the table.
+    return look_up(rows, roots, "node", "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

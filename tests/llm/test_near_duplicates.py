@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from counterhand.llm import near_duplicates
 from counterhand.llm.minhash import MinHash
@@ -96,6 +97,19 @@ def test_copies_and_common_passages_cost_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_large_group_of_copies_does_not_meet_in_one_task(spark, like_a_cluster):
+    base = made_up_words("base", 60)
+    texts = [base if n % 3 == 0 else made_up_words(n, 6) for n in range(30_000)]
+    rows = enumerate(map(" ".join, [*texts, edited(base, 0, 1)]))
+    found = duplicate_classes(documents(spark, rows))
+    per_task = found.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("component_id") == 0).alias("n_copies")
+    )
+    tasks = per_task.collect()
+    assert sum(task.n_copies for task in tasks) == 10_001
+    assert max(task.n_rows for task in tasks) < len(texts) / 5
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [*ODD_TEXTS, (7, "same text"), (8, "Same  text"), (None, "same text")]
     docs = with_clashing_columns(documents(spark, rows))
