@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import vectors
 from counterhand.functions.draws import DEFAULT_SEED, draw, skipping
+from counterhand.operators.hot_keys import look_up
 from counterhand.operators.skew import number_rows, salted_join
 from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint
@@ -108,17 +109,17 @@ def cyclic_triplets(examples: DataFrame) -> DataFrame:
             f"struct(intent, ord) AS {role}_seat", f"example_id AS {role}_id", f"vector AS {role}"
         )
 
-    anchors = (
-        index.members.join(index.classes_as("own"), F.expr("intent = own_intent"))
+    members = index.members.withColumn("own_intent", F.col("intent"))
+    classed = (
+        look_up(members, index.classes_as("own"), "own_intent", "example_id", count="own_size")
         .where("own_size >= 2")
         .withColumn("other_class", F.expr(f"(own_class + 1) % {max(index.n_classes, 2)}"))
-        .join(index.classes_as("other"), "other_class")
-        .selectExpr(
-            "example_id AS anchor_id",
-            "vector AS anchor",
-            "struct(intent, (ord + 1) % own_size AS ord) AS positive_seat",
-            "struct(other_intent AS intent, ord % other_size AS ord) AS negative_seat",
-        )
+    )
+    anchors = look_up(classed, index.classes_as("other"), "other_class", "example_id").selectExpr(
+        "example_id AS anchor_id",
+        "vector AS anchor",
+        "struct(intent, (ord + 1) % own_size AS ord) AS positive_seat",
+        "struct(other_intent AS intent, ord % other_size AS ord) AS negative_seat",
     )
     # A small intent after a large one serves as the negative of very many anchors.
     with_negatives = salted_join(anchors, seats("negative"), "negative_seat", ["anchor_id"])
