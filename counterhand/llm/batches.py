@@ -52,3 +52,17 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def list_array(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     """Lists of 64-bit hashes, as the signed numbers that Spark has."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.view(np.int64))
+
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of some strings starts and the last one ends, and their bytes end to end."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return offsets - offsets[0], np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
+
+
+def from_bytes(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    """The binary values that ``bytes_of`` describes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
