@@ -1,10 +1,15 @@
 """The corpus operators applied to stored tables. Each job takes a session and their folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.llm import (
+    byte_pairs,
+    collocations,
     decontamination,
+    hard_negatives,
     mixing,
     near_duplicates,
     pseudo_likelihood,
@@ -31,10 +36,13 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 N_SHARDS = 16
+ANCHOR_EVERY = 100
+PHRASES_PER_LANGUAGE = 2_000
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``pages`` and ``benchmark``."""
+    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -172,3 +180,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     items = read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.mark_contaminated(docs, items).drop("text")
+
+
+def training_triplets(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Positives and hard negatives for the rows whose id is a multiple of ``anchor_every``."""
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return hard_negatives.mine_negatives(hard_negatives.index_embeddings(embeddings, is_anchor))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest collocations, with the counts behind their scores."""
+    scored = collocations.score_phrases(read_corpus_table(spark, data_dir))
+    return collocations.best_phrases(scored, PHRASES_PER_LANGUAGE)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode each document, and report its number of tokens and a digest of each step.
+
+    The ``tokenizer`` file is by default in the local folder that ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
+    vocabulary = byte_pairs.Vocabulary.load(spark, path)
+    encoded = byte_pairs.encode_texts(read_corpus_table(spark, data_dir), vocabulary)
+    return byte_pairs.decode_tokens(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -66,3 +66,41 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_drop
                        FILTER (coalesce(keeper, doc_id) = doc_id), '')) AS kept_sha256
 FROM keyed LEFT JOIN repeats USING (line_key) GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang
+), occurrences AS (
+    SELECT lang, n_words, unnest(list_transform(
+        generate_series(1, len(words) - n_words + 1),
+        lambda start: array_to_string(words[start:start + n_words - 1], ' '))) AS phrase
+    FROM worded, generate_series(1, 5) AS lengths(n_words)
+), counts AS (
+    SELECT lang, phrase, n_words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100
+), cuts AS (
+    SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, n_words)) AS cut
+    FROM counts own
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = own.lang AND longer.n_words > own.n_words AND longer.a >= own.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, rest.a AS r, n, cut::INTEGER AS cut,
+           (1000::HUGEINT * cuts.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:cut], ' ')
+    JOIN counts rest
+      ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[cut + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score, cut
+FROM scored QUALIFY rank <= 2000
+"""

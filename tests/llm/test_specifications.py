@@ -13,8 +13,9 @@ from tests.support import assert_same_rows
         (jobs.near_duplicate_classes, specifications.NEAR_DUPLICATE_CLASSES),
         (jobs.url_verdicts, specifications.URL_VERDICTS),
         (jobs.deduplicated_lines, specifications.DEDUPLICATED_LINES),
+        (jobs.phrase_collocations, specifications.PHRASE_COLLOCATIONS),
     ],
-    ids=["near_duplicate_classes", "url_verdicts", "deduplicated_lines"],
+    ids=["near_duplicate_classes", "url_verdicts", "deduplicated_lines", "phrase_collocations"],
 )
 def test_a_job_returns_what_its_statement_says(spark, sample_dir, job, statement):
     connection = duckdb.connect()
