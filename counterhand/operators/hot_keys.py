@@ -1,14 +1,13 @@
 """Looking up facts by a key that may hold most of the rows."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from counterhand.functions.arrays import ColumnOrName
-from counterhand.sources.storage import checkpoint
 
 _ROWS_PER_SALT = 256
 
@@ -24,11 +23,20 @@ def _value_sizes(value: Column, kind: DataType) -> Iterator[Column]:
         yield F.coalesce(F.octet_length(value), F.lit(0))
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_plainly_small(table: DataFrame) -> bool:
+    """Whether the sizes of a table's files are enough for Spark to broadcast it. No job is run."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(table)
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether the table's measured size is within a limit, by default the session's own."""
     if max_bytes is None:
-        settings = table.sparkSession._jsparkSession.sessionState().conf()
-        max_bytes = settings.autoBroadcastJoinThreshold()
+        max_bytes = _broadcast_limit(table)
     if max_bytes < 0:
         return False
     sizes = (size for f in table.schema for size in _value_sizes(F.col(f.name), f.dataType))
@@ -44,9 +52,18 @@ def look_up(
     count: str | None = None,
 ) -> DataFrame:
     """Join rows to the facts about their key: by broadcast if these are small, or else salted."""
-    if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), key, how)
-    return salted_look_up(rows, facts, key, spread_by, how, count)
+    return way_to_look_up(facts)(rows, facts, key, spread_by, how, count)
+
+
+def way_to_look_up(facts: DataFrame) -> Callable[..., DataFrame]:
+    """The join that ``look_up`` chooses, for facts that are measured once and used many times."""
+    return _broadcast_look_up if fits_broadcast(facts) else salted_look_up
+
+
+def _broadcast_look_up(
+    rows: DataFrame, facts: DataFrame, key: str, _: ColumnOrName, how: str, *__: str | None
+) -> DataFrame:
+    return rows.join(F.broadcast(facts), key, how)
 
 
 def salted_look_up(

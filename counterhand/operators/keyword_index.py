@@ -27,14 +27,18 @@ def _bucket(partner: str = "partner") -> str:
     return f"pmod(hash(token, {partner}), {_BLOCK_BUCKETS}) AS bucket"
 
 
-def _per_token(rows: DataFrame, words: str) -> DataFrame:
-    tokenised = rows.selectExpr("*", f"array_distinct(split({words}, ' ')) AS tokens")
+def with_tokens(rows: DataFrame, words: str = "concat(title_words, spec_words)") -> DataFrame:
+    """Add the distinct ``tokens`` of space-separated words, by default those of a listing."""
+    return rows.selectExpr("*", f"array_distinct(split({words}, ' ')) AS tokens")
+
+
+def _per_token(tokenised: DataFrame) -> DataFrame:
     return tokenised.selectExpr("*", "explode_outer(tokens) AS token")
 
 
-def _postings(listings: DataFrame) -> DataFrame:
-    """One row per listing and distinct token. Every listing has the empty token."""
-    return _per_token(listings, "concat(title_words, spec_words)")
+def postings(listings: DataFrame) -> DataFrame:
+    """One row per listing and distinct ``token``. Every listing has the empty token."""
+    return _per_token(with_tokens(listings))
 
 
 def searchable(catalog: DataFrame) -> DataFrame:
@@ -60,45 +64,44 @@ def searchable(catalog: DataFrame) -> DataFrame:
 
 def count_tokens(listings: DataFrame) -> DataFrame:
     """Each ``token`` of the searchable listings with the ``n_listings`` that hold it."""
-    return _postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
+    return postings(listings).groupBy("token").agg(F.expr("count(*) AS n_listings"))
 
 
-class _Prepared(NamedTuple):
+def count_values(listings: DataFrame) -> dict[str, int]:
+    """About how many distinct values each numeric attribute has."""
+    distinct = (F.approx_count_distinct(column).alias(attr) for attr, column in ATTRIBUTES.items())
+    return listings.agg(*distinct).first().asDict()
+
+
+class Prepared(NamedTuple):
+    """The searchable listings and what ``count_tokens`` and ``count_values`` say of them."""
+
     listings: DataFrame
     token_counts: DataFrame
     n_values: dict[str, int]
 
 
-def _prepare(catalog: DataFrame, token_counts: DataFrame | None) -> _Prepared:
-    listings = catalog.drop("title_link", "image", "scraped_at", "brand", "product", "title_norm")
-    if token_counts is None:
-        listings = checkpoint(searchable(listings))
-    distinct = (F.approx_count_distinct(column).alias(attr) for attr, column in ATTRIBUTES.items())
-    statistics = side_by_side(
-        catalog.sparkSession,
-        lambda: checkpoint(count_tokens(listings)) if token_counts is None else token_counts,
-        lambda: listings.agg(*distinct).first().asDict(),
-    )
-    return _Prepared(listings, *statistics)
-
-
 class KeywordIndex:
     """A typed catalog that is tokenised once and can then be searched any number of times.
 
-    It is prepared in the background, while the caller gets its requests ready. A catalog that was
-    stored ``searchable`` comes with its ``token_counts`` and is used where it lies.
+    It is prepared in the background, while the caller gets its requests ready. Every search passes
+    over all listings, which suits large tables of requests; a ``StoredIndex`` also suits small
+    ones.
     """
 
-    def __init__(
-        self,
-        catalog: DataFrame,
-        token_counts: DataFrame | None = None,
-        listings_per_shard: int = LISTINGS_PER_SHARD,
-    ):
+    def __init__(self, catalog: DataFrame, listings_per_shard: int = LISTINGS_PER_SHARD):
         self.catalog, self._listings_per_shard = catalog, listings_per_shard
-        self._prepared = in_background(
-            catalog.sparkSession, lambda: _prepare(catalog, token_counts)
+        self._prepared = in_background(catalog.sparkSession, self._prepare)
+
+    def _prepare(self) -> Prepared:
+        unsearched = ("title_link", "image", "scraped_at", "brand", "product", "title_norm")
+        listings = checkpoint(searchable(self.catalog.drop(*unsearched)))
+        statistics = side_by_side(
+            listings.sparkSession,
+            lambda: checkpoint(count_tokens(listings)),
+            lambda: count_values(listings),
         )
+        return Prepared(listings, *statistics)
 
     @property
     def listings(self) -> DataFrame:
@@ -110,15 +113,25 @@ class KeywordIndex:
         """About how many distinct values each numeric attribute has."""
         return self._prepared.result().n_values
 
+    def listings_of(self, wanted: DataFrame) -> DataFrame:
+        """Rows of the catalog that include those with the ``listing_id`` of any of ``wanted``."""
+        return self.catalog
+
+    def _counts_of(self, tokens: DataFrame) -> DataFrame:
+        return self._prepared.result().token_counts
+
+    def _postings_of(self, anchored: DataFrame) -> DataFrame:
+        return postings(self.listings)
+
     def anchor(self, keyword_sets: DataFrame) -> DataFrame:
         """Add each set's rarest ``token`` and its ``n_listings``; drop sets that cannot match.
 
         ``partner`` is the next rarest token, or the same one if the set has no other.
         """
-        token_counts, given = self._prepared.result().token_counts, keyword_sets.columns
+        given = keyword_sets.columns
+        tokens = _per_token(with_tokens(keyword_sets, "array_join(terms, ' ')"))
         return checkpoint(
-            _per_token(keyword_sets, "array_join(terms, ' ')")
-            .join(token_counts, "token", "left")
+            tokens.join(self._counts_of(tokens), "token", "left")
             .groupBy(*given)
             .agg(F.expr("sort_array(collect_list(struct(n_listings, token))) AS by_rarity"))
             .selectExpr(
@@ -148,7 +161,7 @@ class KeywordIndex:
         )
         partners = f"IF(size(tokens) <= {_PAIRED_TOKENS}, tokens, array({_ALONE}))"
         filed = (
-            _postings(self.listings)
+            self._postings_of(anchored)
             .selectExpr("*", _bucket(_ALONE))
             .join(wanted, "bucket")
             .selectExpr(*self.listings.columns, "token", f"explode({partners}) AS partner")

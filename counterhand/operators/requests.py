@@ -1,6 +1,6 @@
 """Turning what a shopper asked for into searches: plain, two-sided and for another brand."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from counterhand.functions import bounds, slots, text
 from counterhand.functions.draws import draw, skipping
 from counterhand.functions.quantities import ATTRIBUTES
 from counterhand.operators import search, summaries
-from counterhand.operators.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up, way_to_look_up
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.skew import number_rows
 from counterhand.session import in_background
@@ -92,12 +92,18 @@ def count_results(sides: DataFrame, keys: Sequence[str], index: KeywordIndex) ->
     return counted.groupBy(*keys).agg(F.expr("coalesce(sum(n_matches), 0) AS n_results"))
 
 
+def _details(found: DataFrame, index: KeywordIndex, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the listings that were found. Their number follows the requests."""
+    ids = found.select("listing_id").distinct()
+    return checkpoint(index.listings_of(ids).select(*columns).join(ids, "listing_id", "semi"))
+
+
 def shortlist_results(sides: DataFrame, keys: Sequence[str], index: KeywordIndex) -> DataFrame:
     """``count_results`` with ``min_price``, ``max_price`` and each side's cheapest ``products``."""
     summarised = search.summarise(sides, keys, index, summaries.cheapest_offers(SHORTLIST))
     listed = "posexplode_outer(offers.listing_id) AS (place, listing_id)"
     offers = checkpoint(summarised.selectExpr(*keys, "side", "n_matches", "max_price", listed))
-    details = index.catalog.select("listing_id", "title_norm", "price_amount")
+    details = _details(offers, index, ["listing_id", "title_norm", "price_amount"])
     product = "IF(place IS NULL, NULL, struct(side, place, listing_id, title_norm, price_amount))"
     results = [
         "sum(IF(place = 0, n_matches, 0)) AS n_results",
@@ -127,7 +133,7 @@ def list_results(
     listed = checkpoint(
         in_full.unionByName(cheapest.selectExpr(key, "1 side", "rank", "listing_id"))
     )
-    return look_up(listed, index.catalog, "listing_id", key)
+    return look_up(listed, _details(listed, index, index.catalog.columns), "listing_id", key)
 
 
 def explain_demand(requests: DataFrame, index: KeywordIndex) -> DataFrame:
@@ -159,10 +165,10 @@ def explain_demand(requests: DataFrame, index: KeywordIndex) -> DataFrame:
     )
 
 
-def _numbered_brands(catalog: DataFrame) -> tuple[DataFrame, int]:
+def _numbered_brands(catalog: DataFrame) -> tuple[DataFrame, int, Callable[..., DataFrame]]:
     distinct = catalog.select("brand").where("brand IS NOT NULL").distinct()
     brands = checkpoint(number_rows(distinct, None, ["brand"]))
-    return brands, brands.count()
+    return brands, brands.count(), way_to_look_up(brands)
 
 
 class BrandPool:
@@ -173,13 +179,13 @@ class BrandPool:
 
     def draw_other(self, requests: DataFrame, request_id: str, seed: int) -> DataFrame:
         """Add ``asked_brand`` and a ``brand`` drawn uniformly from the others, if there is one."""
-        brands, n_brands = self._prepared.result()
+        brands, n_brands, join = self._prepared.result()
         asked = brands.selectExpr("brand AS asked_brand", "ord AS asked_ord")
         choices = F.expr(f"nullif({n_brands} - IF(asked_ord IS NULL, 0, 1), 0)")
         position = skipping(draw(choices, seed, "brand", request_id), F.col("asked_ord"))
         named = requests.withColumn("asked_brand", text.phrase(slots.first_value("slots", "brand")))
-        drawn = look_up(named, asked, "asked_brand", request_id, "left").withColumn("ord", position)
-        branded = look_up(drawn, brands, "ord", request_id, "left")
+        drawn = join(named, asked, "asked_brand", request_id, "left").withColumn("ord", position)
+        branded = join(drawn, brands, "ord", request_id, "left")
         return branded.select(*requests.columns, "asked_brand", "brand")
 
 

@@ -8,7 +8,7 @@ import pytest
 from counterhand.artifacts import ARTIFACT_NAMES, Artifacts
 from counterhand.session import get_session
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_tables
+from tests.support import scans_of, write_tables
 
 # The optimising compiler does not pay off on tables this small.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -81,3 +81,26 @@ def like_a_cluster(configure):
             "spark.sql.shuffle.partitions": "11",
         }
     )
+
+
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Tells how many rows have been read from some folders since it was last asked."""
+    frames, scans = type(spark.range(0)), {}
+
+    def recording(action):
+        def run(frame):
+            result = action(frame)
+            scans.update(scans_of(frame))
+            return result
+
+        return run
+
+    def since_last_time(*folders: str) -> list[int]:
+        totals = [sum(n for paths, n in scans.values() if folder in paths) for folder in folders]
+        scans.clear()
+        return totals
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    return since_last_time

@@ -76,3 +76,22 @@ def executed_plan(frame) -> str:
     """The plan that Spark ends up with after running a DataFrame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scans_of(frame) -> dict[int, tuple[str, int]]:
+    """The folder and the rows read of each file scan of a DataFrame that has been run."""
+    scans, nodes = {}, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            read = node.metrics().apply("numOutputRows")
+            scans[read.id()] = node.relation().location().rootPaths().mkString(" "), read.value()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            children = node.children()
+            nodes += [children.apply(at) for at in range(children.size())]
+    return scans
