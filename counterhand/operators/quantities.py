@@ -13,12 +13,10 @@ from counterhand.functions.arrays import last_elements, record
 from counterhand.functions.quantities import MENTION_PATTERNS, mention_amount
 from counterhand.functions.spans import MENTION_COLUMNS
 from counterhand.models.encoders import Encoder
-from counterhand.operators.hot_keys import look_up
-from counterhand.operators.neighbours import Nearest, exact_index
+from counterhand.operators.cues import CUE_OPS, choose_ops, precedence
+from counterhand.operators.hot_keys import is_plainly_small, look_up
 from counterhand.sources.storage import checkpoint
 
-# The comparisons that a cue can express; of two equally good ones the earlier wins.
-CUE_OPS = ("above", "below", "around")
 CUE_TOKENS = 2
 MIN_CUE_SCORE = 0.6
 
@@ -56,10 +54,6 @@ def _cue() -> Column:
     return F.transform(last_elements(text.tokens(_lead_in(0)), F.lit(CUE_TOKENS)), F.lower)
 
 
-def _precedence() -> Column:
-    return F.array_position(F.lit(list(CUE_OPS)), F.col("op")).alias("precedence")
-
-
 def count_quantities(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per text and ``attr``, the number ``n`` of mentions and its ``arity``: none, bound, range."""
     counts = _values_by_attribute(texts, keys).selectExpr(
@@ -96,7 +90,7 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
     """Each ``word`` of the comparator phrases, with the ``phrases`` that hold it."""
     wordings = comparator_phrases.where(F.col("op").isin(*CUE_OPS)).select(
         F.array_distinct(text.words("phrase")).alias("words"),
-        _precedence(),
+        precedence(),
         "op",
     )
     return (
@@ -106,14 +100,20 @@ def _phrases_by_word(comparator_phrases: DataFrame) -> DataFrame:
     )
 
 
-def _op_by_words(mentioned: DataFrame, phrases: DataFrame, min_score: float) -> DataFrame:
+def _op_by_words(
+    mentioned: DataFrame, keys: Sequence[str], phrases: DataFrame, min_score: float
+) -> DataFrame:
     """Add the ``op`` of the phrase that shares most of its words with the cue."""
     cued = mentioned.withColumn("cue", F.array_distinct(_cue()))
     # Only phrases that share a word with the cue can score.
     by_word = _phrases_by_word(phrases)
     for at in range(CUE_TOKENS):
-        sharing = by_word.toDF(f"word_{at}", f"phrases_{at}")
-        cued = cued.join(sharing, F.expr(f"get(cue, {at}) = word_{at}"), "left")
+        sharing = by_word.toDF("word", f"phrases_{at}")
+        cued = cued.withColumn("word", F.get("cue", at))
+        if is_plainly_small(phrases):
+            cued = cued.join(F.broadcast(sharing), "word", "left")
+        else:
+            cued = look_up(checkpoint(cued), sharing, "word", F.struct(*keys), "left")
     candidates = ", ".join(f"coalesce(phrases_{at}, array())" for at in range(CUE_TOKENS))
     # The squared cosine is one division of whole numbers, so equal scores are exactly equal.
     scored = f"""
@@ -133,34 +133,10 @@ def _op_by_meaning(
     encoder: Encoder,
     min_score: float,
 ) -> DataFrame:
-    """Add the ``cue``, the ``phrase`` with the closest vector, their ``score`` and the ``op``.
-
-    A cue's last word is also tried alone, as the word before it may belong to something else. Each
-    distinct cue is encoded once.
-    """
-    usable = phrases.where(F.col("op").isin(*CUE_OPS) & text.has_text("phrase"))
-    points = usable.distinct().select(
-        F.struct(_precedence(), "phrase", "op").alias("point_id"),
-        encoder.encode(text.phrase("phrase")).alias("vector"),
-    )
+    """Add the ``cue`` and what ``choose_ops`` makes of it. Each distinct cue is judged once."""
     cued = checkpoint(mentioned.withColumn("cue", F.array_join(_cue(), " ")))
-    whole_or_last = "array_distinct(array(cue, substring_index(cue, ' ', -1)))"
-    readings = f"posexplode({whole_or_last}) AS (cut, words)"
-    asked = cued.select("cue").distinct().selectExpr("cue", readings)
-    index = exact_index(points.where("vector IS NOT NULL"), Nearest.by_cosine(1, encoder.width))
-    closest = (
-        index.join(asked.withColumn("vector", encoder.encode("words")), ["cue", "cut"])
-        .selectExpr("cue", "cut", "inline(neighbours)")
-        .groupBy("cue")
-        .agg(F.expr("min(struct(distance, cut, point_id)) AS best"))
-        .selectExpr(
-            "cue",
-            "best.point_id.phrase",
-            "1 - best.distance / 2 AS score",
-            f"IF(score >= {min_score}D, best.point_id.op, NULL) AS op",
-        )
-    )
-    return look_up(cued, checkpoint(closest), "cue", F.struct(*keys), "left")
+    chosen = checkpoint(choose_ops(cued, phrases, encoder, min_score))
+    return look_up(cued, chosen, "cue", F.struct(*keys), "left")
 
 
 def _with_constraint(cued: DataFrame) -> DataFrame:
@@ -192,7 +168,7 @@ def read_quantities(
     """
     mentioned = _mentioned_attributes(texts, keys)
     if comparator_phrases is not None and encoder is None:
-        mentioned = _with_constraint(_op_by_words(mentioned, comparator_phrases, min_score))
+        mentioned = _with_constraint(_op_by_words(mentioned, keys, comparator_phrases, min_score))
     elif comparator_phrases is not None:
         cued = _op_by_meaning(mentioned, keys, comparator_phrases, encoder, min_score)
         mentioned = _with_constraint(cued)

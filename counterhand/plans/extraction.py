@@ -62,7 +62,10 @@ def comparator_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparator_similarity(
     spark: SparkSession, data_dir: str, encoder: Encoder | None = None
 ) -> DataFrame:
-    """The comparator phrase that a sentence encoder finds closest to each cue, even if mistyped."""
+    """The comparator phrase that a sentence encoder finds closest to each cue, even if mistyped.
+
+    A cue that could about as well mean the opposite, such as "highter than", gets the op equal.
+    """
     messages = _messages(spark, data_dir)
     phrases = read_table(spark, data_dir, "comparator_phrases")
     found = quantities.read_quantities(messages, MESSAGE, phrases, encoder or hashed_encoder())
