@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import bounds
 from counterhand.functions.quantities import ATTRIBUTES
-from counterhand.operators import catalog_cells, cell_tree, skew
+from counterhand.operators import catalog_cells, skew
 from counterhand.operators.catalog_cells import BITS, GROUP
+from counterhand.operators.cell_grid import CellGrid
 from counterhand.operators.hot_keys import look_up
 from counterhand.operators.keyword_index import KeywordIndex
 from counterhand.operators.summaries import Summary
@@ -22,7 +23,7 @@ from counterhand.sources.storage import checkpoint
 
 # The most pairs of searches and cells that one group may bring to one task.
 MAX_PAIRS = 2_000_000
-LEAF_CELLS = 2_048
+TASK_CELLS = 1 << 17
 
 
 def has_criteria() -> Column:
@@ -58,40 +59,44 @@ def summarise(
     index: KeywordIndex,
     summary: Summary,
     max_pairs: int = MAX_PAIRS,
-    leaf_cells: int = LEAF_CELLS,
+    task_cells: int = TASK_CELLS,
 ) -> DataFrame:
     """Add the summary's columns to each request; they are null if it matches nothing.
 
     A broad request matches much of the catalog, so its matches are never listed: it adds up
     partial results that all requests with the same keywords share. A group whose searches and
-    cells could make over ``max_pairs`` pairs is searched through a tree with ``leaf_cells`` to a
-    leaf. Both change only the cost.
+    cells could make over ``max_pairs`` pairs is searched through a grid with ``task_cells`` to a
+    task. Both change only the cost.
     """
     identified = _identified(requests)
-    parts = _parts(identified, index, summary, max_pairs, leaf_cells)
-    ranked = parts.select("*", bounds.nearness(catalog_cells.VALUES))
-    by_nearness = summary.roll_up(ranked, ["criteria_id", "nearness"])
+    parts = _parts(identified, index, summary, max_pairs, task_cells)
+    by_nearness = summary.roll_up(parts, ["criteria_id", "nearness"])
     results = skew.ties_for_first(by_nearness, ["criteria_id"], ["nearness"]).drop("nearness")
     asked = identified.select(*requests.columns, "criteria_id")
     return skew.salted_join(asked, results, "criteria_id", keys, "left").drop("criteria_id")
 
 
 def _parts(
-    identified: DataFrame, index: KeywordIndex, summary: Summary, max_pairs: int, leaf_cells: int
+    identified: DataFrame, index: KeywordIndex, summary: Summary, max_pairs: int, task_cells: int
 ) -> DataFrame:
-    """Each distinct search, paired with the partial results that make up its own."""
+    """The partial results of each distinct search, of which those of least ``nearness`` count."""
+
+    def paired(searches: DataFrame, cells: DataFrame) -> DataFrame:
+        met = catalog_cells.cells_within_bounds(searches, cells)
+        return met.select("criteria_id", bounds.nearness(catalog_cells.VALUES), *summary.columns)
+
     keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
     cells, group = catalog_cells.cells_of(index.match(keyword_sets), summary), list(GROUP)
     crowded = _crowded_groups(searches, keyword_sets, index, max_pairs)
     if not crowded.count():
-        return catalog_cells.cells_within_bounds(searches, cells)
-    trees = checkpoint(crowded.withColumn("tree", F.monotonically_increasing_id()))
-    searches, cells = checkpoint(searches.join(trees, group, "left")), checkpoint(cells)
-    in_trees = cell_tree.boxes_within_bounds(
-        searches.where("tree IS NOT NULL"), cells.join(trees, group), summary, leaf_cells
+        return paired(searches, cells)
+    grids = checkpoint(crowded.withColumn("grid", F.monotonically_increasing_id()))
+    searches, cells = checkpoint(searches.join(grids, group, "left")), checkpoint(cells)
+    grid = CellGrid(cells.join(grids, group), task_cells)
+    swept = grid.search(searches.where("grid IS NOT NULL"), summary)
+    return paired(searches.where("grid IS NULL"), cells).unionByName(
+        swept, allowMissingColumns=True
     )
-    direct = catalog_cells.cells_within_bounds(searches.where("tree IS NULL"), cells)
-    return in_trees.unionByName(direct.select(*in_trees.columns))
 
 
 def _crowded_groups(

@@ -10,13 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterhand.functions.bounds import BOUND, OPS
+from counterhand.functions.dominance import search_boxes
 from counterhand.functions.quantities import ATTRIBUTES
-from counterhand.operators import catalog, cell_tree, search, summaries
-from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.operators import catalog, search, summaries
+from counterhand.operators.cell_grid import CellGrid
+from counterhand.operators.keyword_index import KeywordIndex, searchable
 from counterhand.operators.replies import WORDINGS
+from counterhand.operators.stored_index import StoredIndex, write_index
 from counterhand.plans import catalog as catalog_jobs
 from counterhand.plans import search as search_jobs
 from counterhand.plans.sql import specification
+from counterhand.sources.storage import store
 from tests.support import arrow_table, ask_duckdb, at, rows_of, write_tables
 
 WORDS = ["velnor", "quorix", "red", "blue", "k5", "k7", "edge"]
@@ -86,8 +90,20 @@ def test_all_matches_are_listed(workload):
     assert rows_of(found) == sorted(pairs)
 
 
+@pytest.mark.parametrize("common_share", [0, 0.57, 1], ids=["no", "some", "all postings"])
+def test_a_stored_index_finds_the_same(workload, tmp_path, common_share):
+    index, asked, expected = workload
+    listings = store(searchable(index.catalog), f"{tmp_path}/catalog")
+    write_index(listings, f"{tmp_path}/index", common_share)
+    stored = StoredIndex(listings, f"{tmp_path}/index", listings_per_shard=70)
+    found = search.find_matches(asked, ["id"], stored).select("id", "listing_id")
+    assert rows_of(found) == sorted(
+        (n, x["id"]) for n, matches in expected.items() for x in matches
+    )
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("pairs", [300, 10**9], ids=["with trees", "without trees"])
+@pytest.mark.parametrize("pairs", [300, 10**9], ids=["with grids", "without grids"])
 class TestSummaries:
     def test_cheapest_offers(self, workload, pairs):
         index, asked, expected = workload
@@ -126,40 +142,59 @@ class TestSummaries:
         assert rows_of(options) == sorted((*option, n) for option, n in counted.items())
 
 
-def test_one_keyword_with_many_bounds_is_neither_quadratic_nor_one_task(
-    spark, like_a_cluster, monkeypatch
-):
-    rows_per_task, search_tree = [], cell_tree.boxes_within_bounds
+@pytest.mark.parametrize("n_axes", [1, 2, 3, 4])
+def test_a_sweep_equals_testing_every_point_against_every_box(n_axes):
+    draws = np.random.default_rng(n_axes)
+    points, weights = draws.integers(20, size=(300, n_axes)), draws.integers(9, size=(300, 2))
+    low, order = draws.integers(-8, 14, (200, n_axes)), draws.permutation(300)
+    high = low + draws.integers(-1, 30, low.shape)
+    totals, (firsts,) = search_boxes(points, low, high, weights, [(order, 4)])
+    inside = ((points >= low[:, None]) & (points <= high[:, None])).all(axis=2)
+    assert (totals == inside @ weights).all()
+    assert firsts.tolist() == [[*order[row[order]], -1, -1, -1, -1][:4] for row in inside]
 
-    def counting(*arguments):
-        joined = search_tree(*arguments).checkpoint()
-        rows_per_task.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
-        return joined
 
-    def work_for(n: int) -> list[int]:
-        size, weight, least, most = (np.random.default_rng(k).permutation(n) for k in range(4))
-        raw = [(k, "laptop", None, None, "1", str(size[k]), "8", str(weight[k])) for k in range(n)]
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("n_bounds", [2, 3])
+def test_twice_the_listings_and_bounds_of_a_keyword_make_about_twice_the_rows(
+    spark, monkeypatch, n_bounds
+):
+    dealt, rows_per_task, deal, search_grid = [], [], CellGrid.deal, CellGrid.search
+
+    def counting_inputs(*arguments):
+        sides = deal(*arguments)
+        dealt.extend(side.count() for side in sides)
+        return sides
+
+    def counting_outputs(*arguments):
+        found = search_grid(*arguments).checkpoint()
+        rows_per_task.extend(n for _, n in found.groupBy(F.spark_partition_id()).count().collect())
+        return found
+
+    def work_for(n: int) -> np.ndarray:
+        size, ram, weight, *limits = (np.random.default_rng(k).permutation(n) for k in range(6))
+        numbered = enumerate(zip(size, ram, weight))
+        raw = [(k, "laptop", None, None, "1", *map(str, values)) for k, values in numbered]
         typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", raw)))
-        limits = zip(map(Decimal, least.tolist()), map(Decimal, most.tolist()))
-        asked = [
-            (k, ["laptop"], (None, ("above", low, low), None, ("below", high, high)))
-            for k, (low, high) in enumerate(limits)
-        ]
+        asked, expected = [], []
+        for k, (least, most, start) in enumerate(np.transpose(limits).tolist()):
+            above, below = ("above", *[Decimal(least)] * 2), ("below", *[Decimal(most)] * 2)
+            within = ("range", Decimal(start), Decimal(start + n // 2)) if n_bounds == 3 else None
+            asked.append((k, ["laptop"], (None, above, within, below)))
+            passing = ((ram > start) & (ram < start + n // 2)) | (within is None)
+            expected.append((k, np.sum((size > least) & (weight < most) & passing) or None))
+        dealt.clear()
         rows_per_task.clear()
-        found = search.summarise(
-            spark.createDataFrame(asked, REQUESTS),
-            ["id"],
-            KeywordIndex(typed),
-            summaries.match_count(),
-        )
-        expected = [(k, np.sum((size > least[k]) & (weight < most[k])) or None) for k in range(n)]
+        asked, index = spark.createDataFrame(asked, REQUESTS), KeywordIndex(typed)
+        found = search.summarise(asked, ["id"], index, summaries.match_count())
         assert rows_of(found.select("id", "n_matches")) == expected
-        return list(rows_per_task)
+        return np.array([sum(dealt), sum(rows_per_task)])
 
-    monkeypatch.setattr(cell_tree, "boxes_within_bounds", counting)
+    monkeypatch.setattr(CellGrid, "deal", counting_inputs)
+    monkeypatch.setattr(CellGrid, "search", counting_outputs)
     half, whole = work_for(10_000), work_for(20_000)
-    assert sum(half) < 5 * 10_000 and sum(whole) < 6 * 20_000
-    assert max(whole) < sum(whole) / 4
+    assert (whole <= 2.3 * half).all() and whole[1] < 5 * 20_000
+    assert max(rows_per_task) < sum(rows_per_task) / 4
 
 
 def test_keywords_meet_only_the_listings_with_their_two_rarest_tokens(spark, like_a_cluster):
