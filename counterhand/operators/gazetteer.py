@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions import text
-from counterhand.functions.arrays import ColumnOrName
+from counterhand.operators.hot_keys import is_plainly_small, look_up
+from counterhand.operators.phrase_trie import PhraseTrie
+from counterhand.sources.storage import checkpoint
 
 # Labels that rules look up word by word. The tagger learns all others.
 RULE_LABELS = ("brand", "colour")
 
-_OPENING_BUCKETS = 1 << 18
-
 
 def normalise(gazetteer: DataFrame) -> DataFrame:
     """The dictionary: ``(label, phrase, n_tokens, n_entries)`` per label and normalised phrase."""
@@ -34,42 +34,33 @@ def is_vocabulary() -> Column:
     return ~F.col("label").isin(*RULE_LABELS)
 
 
-def _opening(word: ColumnOrName) -> Column:
-    return F.pmod(F.hash(word), F.lit(_OPENING_BUCKETS)).alias("opening")
-
-
 def find_phrases(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Every place where a dictionary phrase occurs in ``text``, overlapping matches included.
 
     Returns ``keys`` with ``label``, ``start_char``, ``end_char`` and the ``value`` as written.
 
-    The dictionary can be as large as the catalog, so only a fixed-size digest of it is always
-    broadcast: the lengths of the phrases that open with each hashed word. Token runs of those
-    lengths then meet the dictionary in an equi-join, which Spark broadcasts if it measures the
-    dictionary as small, and otherwise shuffles, splitting the partitions of common phrases.
+    The dictionary can be as large as the catalog, so the texts first walk a trie of bounded size.
+    Only the runs of tokens that reach the end of a phrase there meet the dictionary itself, by
+    broadcast if it is small and else in a salted join.
     """
-    openings = dictionary.groupBy(_opening(F.substring_index("phrase", " ", 1))).agg(
-        F.collect_set("n_tokens").alias("lengths")
-    )
     tokenised = texts.select(*keys, text.token_pieces("text").alias("pieces")).withColumns(
         {
             "words": F.transform("pieces", lambda piece: F.lower(text.piece_text(piece))),
             "ends": F.expr(text.piece_ends_sql("pieces")),
         }
     )
-    runs = (
-        tokenised.selectExpr("*", "posexplode_outer(words) AS (pos, word)")
-        .select("*", _opening("word"))
-        .join(F.broadcast(openings), "opening")
-        .selectExpr("*", "explode_outer(lengths) AS n")
-        .where("pos + n <= size(words)")
-        .select(
-            *keys,
-            F.expr("array_join(slice(words, pos + 1, n), ' ') AS phrase"),
-            F.expr("ends[pos + n - 1] AS end_char"),
-            text.piece_text(F.expr("array_join(slice(pieces, pos + 1, n), '')")).alias("value"),
-        )
+    runs = PhraseTrie(dictionary).walk(tokenised)
+    candidates = runs.select(
+        *keys,
+        F.expr("array_join(slice(words, pos + 1, n), ' ') AS phrase"),
+        F.expr("ends[pos + n - 1] AS end_char"),
+        text.piece_text(F.expr("array_join(slice(pieces, pos + 1, n), '')")).alias("value"),
     )
-    return runs.join(dictionary, "phrase").selectExpr(
+    entries = dictionary.select("phrase", "label")
+    if is_plainly_small(entries):
+        found = candidates.join(F.broadcast(entries), "phrase")
+    else:
+        found = look_up(checkpoint(candidates), checkpoint(entries), "phrase", F.struct(*keys))
+    return found.selectExpr(
         *keys, "label", "end_char - length(value) AS start_char", "end_char", "value"
     )

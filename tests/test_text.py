@@ -10,6 +10,7 @@ from counterhand.functions import spans, text
 from counterhand.functions.quantities import first_number
 from counterhand.models.encoders import hashed_encoder
 from counterhand.operators import gazetteer, quantities
+from counterhand.operators.phrase_trie import PhraseTrie
 from tests.support import TOKEN, rows_of
 
 PHRASES = [
@@ -140,3 +141,31 @@ def test_an_encoder_recognises_mistyped_cues(spark):
     phrases, texts = spark.createDataFrame(wordings, ["phrase", "op"]), texts_of(spark, *expected)
     found = quantities.read_quantities(texts, ["id"], phrases, hashed_encoder())
     assert rows_of(found.select("id", "op")) == [*enumerate(expected.values())]
+
+
+@pytest.mark.parametrize("n_buckets", [1, 1 << 18], ids=["crowded", "roomy"])
+def test_phrases_of_any_length_are_found_as_by_trying_every_run(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr(gazetteer, "PhraseTrie", lambda entries: PhraseTrie(entries, n_buckets))
+    draws = random.Random(5)
+    samples = [" ".join(draws.choices("abc", k=draws.randrange(40))) for _ in range(60)]
+    entries = {(draws.choice("xy"), it[6 : 7 + 2 * draws.randrange(20)]) for it in samples * 2}
+    dictionary = gazetteer.normalise(spark.createDataFrame(list(entries), ["label", "phrase"]))
+    assert rows_of(gazetteer.find_phrases(texts_of(spark, *samples), ["id"], dictionary)) == sorted(
+        (number, label, start, start + len(phrase), phrase)
+        for number, sample in enumerate(samples)
+        for label, phrase in entries
+        for start in range(len(sample))
+        if phrase and sample.startswith(phrase, start)
+    )
+
+
+def test_candidates_follow_the_matches_of_a_million_phrases(spark):
+    def phrase(number: str) -> str:
+        word = f"concat('w', pmod(xxhash64({number}, at), 300000))"
+        return f"transform(sequence(0, 1 + {number} % 4), at -> {word})"
+
+    dictionary = spark.range(1_000_000).selectExpr(f"array_join({phrase('id')}, ' ') AS phrase")
+    others = ", ".join(phrase(f"(id + {n}000000)") for n in range(1, 7))
+    texts = spark.range(10_000).selectExpr(f"concat({others}, {phrase('id')}) AS words")
+    n_candidates = PhraseTrie(dictionary).walk(texts).count()
+    assert 10_000 <= n_candidates < 10_200
