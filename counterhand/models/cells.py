@@ -17,8 +17,14 @@ _SAMPLE_PER_CELL = 12
 _REFINEMENTS = 6
 
 
-def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """A few steps of k-means. Centres decide how fast an exact search is, never what it finds."""
+def fit_centres(points: DataFrame, width: int, max_cells: int, seed: int) -> np.ndarray:
+    """About the square root of the points' number of centres, by k-means on a sample.
+
+    Centres decide how fast an exact search is, never what it finds.
+    """
+    n_cells = min(math.isqrt(points.count()), max_cells)
+    drawn = points.orderBy(random_order(seed, "point_id")).limit(n_cells * _SAMPLE_PER_CELL)
+    sample = vectors.to_matrix(drawn.toArrow()["vector"], width)
     centres = sample[:n_cells].copy()
     for _ in range(_REFINEMENTS):
         cell = vectors.closest_rows(sample, centres, 1)[:, 0]
@@ -29,6 +35,20 @@ def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     return centres
 
 
+def place(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the number of each point's nearest centre as ``cell``, and its distance as ``radius``."""
+
+    @F.arrow_udf("struct<cell: int, radius: double>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        rows = vectors.to_matrix(batch, centres.shape[1])
+        cell = vectors.closest_rows(rows, centres, 1)[:, 0]
+        radius = np.linalg.norm(rows - centres[cell], axis=1)
+        return pa.StructArray.from_arrays([cell, radius], ["cell", "radius"])
+
+    placed = points.withColumn("place", nearest("vector"))
+    return checkpoint(placed.select(*points.columns, "place.*"))
+
+
 @dataclass(frozen=True)
 class Cells:
     """The cells that hold points: their ``numbers``, ``centres`` and ``radii``."""
@@ -38,26 +58,11 @@ class Cells:
     radii: np.ndarray
 
     @classmethod
-    def fit(
-        cls, points: DataFrame, width: int, max_cells: int, seed: int
-    ) -> tuple["Cells", DataFrame]:
-        """Make about the square root of the points' number of cells; add each point's ``cell``."""
-        n_cells = min(math.isqrt(points.count()), max_cells)
-        sample = points.orderBy(random_order(seed, "point_id")).limit(n_cells * _SAMPLE_PER_CELL)
-        centres = _fit_centres(vectors.to_matrix(sample.toArrow()["vector"], width), n_cells)
-
-        @F.arrow_udf("struct<cell: int, radius: double>")
-        def place(batch: pa.Array) -> pa.Array:
-            rows = vectors.to_matrix(batch, width)
-            cell = vectors.closest_rows(rows, centres, 1)[:, 0]
-            radius = np.linalg.norm(rows - centres[cell], axis=1)
-            return pa.StructArray.from_arrays([cell, radius], ["cell", "radius"])
-
-        placed = checkpoint(points.withColumn("place", place("vector")).select("*", "place.*"))
+    def of(cls, placed: DataFrame, centres: np.ndarray) -> "Cells":
+        """The cells of points that were given their ``place`` among these centres."""
         filled = placed.groupBy("cell").agg(F.max("radius")).collect()
         numbers, radii = map(np.array, zip(*sorted(filled)))
-        cells = cls(numbers.astype(np.int32), centres[numbers], radii)
-        return cells, placed.select(*points.columns, "cell")
+        return cls(numbers.astype(np.int32), centres[numbers], radii)
 
     def closest(self, vector: ColumnOrName, count: int) -> Column:
         """The ``count`` cells whose centres are nearest to a vector."""

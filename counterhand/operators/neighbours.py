@@ -18,12 +18,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from counterhand.functions import vectors
 from counterhand.functions.draws import DEFAULT_SEED, draw, random_order
-from counterhand.models.cells import Cells
+from counterhand.models.cells import Cells, fit_centres, place
 from counterhand.operators.hot_keys import look_up
 from counterhand.operators.skew import first_per_group
 from counterhand.sources.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_CELLS = 8_192
 BLOCK_ROWS = 20_000
 COSINE_DECIMALS = 14
 
@@ -139,14 +140,14 @@ class _PointsInCells:
         )
         visits = queries.selectExpr(*keys, "vector", "explode(cells) AS cell")
         query_blocks = look_up(visits, grid, "cell", F.expr(asker), count="n_queries").selectExpr(
-            "cell",
+            "bigint(cell) AS cell",
             f"int(pmod({asker}, {n_query_blocks})) AS query_block",
             f"explode(sequence(0, {n_point_blocks} - 1)) AS point_block",
             *keys,
             "vector",
         )
         point_blocks = look_up(self._points, grid, "cell", "point_id", count="n_points").selectExpr(
-            "cell",
+            "bigint(cell) AS cell",
             f"explode(sequence(0, {n_query_blocks} - 1)) AS query_block",
             f"int(pmod(xxhash64(point_id), {n_point_blocks})) AS point_block",
             *details,
@@ -176,19 +177,25 @@ class PartitionedIndex:
 
     A query visits its nearest cells, and then every other cell that, by the triangle inequality,
     could hold something nearer than what was found. ``max_cells`` bounds the centres that each task
-    holds. It changes how much can be skipped, never what is found.
+    holds. It changes how much can be skipped, never what is found. Points that already have their
+    ``cell`` come with these ``cells``.
     """
 
     def __init__(
         self,
         points: DataFrame,
         nearest: Nearest,
-        max_cells: int = 8_192,
+        max_cells: int = MAX_CELLS,
         block_rows: int = BLOCK_ROWS,
         seed: int = DEFAULT_SEED,
+        cells: Cells | None = None,
     ):
-        self._cells, placed = Cells.fit(points, nearest.width, max_cells, seed)
-        self._points, self._k = _PointsInCells(placed, nearest, block_rows), nearest.k
+        if cells is None:
+            centres = fit_centres(points, nearest.width, max_cells, seed)
+            placed = place(points, centres)
+            points, cells = placed.drop("radius"), Cells.of(placed, centres)
+        self._points = _PointsInCells(points, nearest, block_rows)
+        self._cells, self._k = cells, nearest.k
 
     def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``neighbours`` to the queries, which ``keys`` identify."""
@@ -216,54 +223,76 @@ class Probing:
     refinements: int = 2
     seed: int = DEFAULT_SEED
 
+    def cells_for(self, k: int) -> int:
+        """How many cells to visit for ``k`` neighbours. None is empty, so ``k`` hold enough."""
+        return max(self.probes, k)
 
+
+@dataclass(frozen=True)
 class ProbedIndex:
     """Approximate search in cells of a fixed size, however many points there are.
 
-    The centres are fitted by k-means over all points and stay a table. Finding the nearest centres
-    is the same problem on fewer points, so a query's work grows only with the number of levels.
+    ``members_of`` gives the points, with their ``cell``, of at least the cells in a table. Finding
+    the nearest ``centres`` is the same problem on fewer points, so a query's work grows only with
+    the number of levels.
     """
 
-    def __init__(self, points: DataFrame, nearest: Nearest, probing: Probing):
-        self._width, self._probing = nearest.width, probing
-        n_cells = math.ceil(points.count() / max(probing.cell_size, 2))
-        drawn = F.min_by("vector", random_order(probing.seed, "point_id"))
-        lot = draw(n_cells, probing.seed, "cell", "point_id").alias("cell")
-        centres = points.groupBy(lot).agg(drawn.alias("vector"))
-        members = points.select(
-            F.col("point_id").alias("member"), F.struct("*").alias("point"), "vector"
-        )
-        mean = F.expr(
-            f"array({', '.join(f'float(avg(vector[{k}]))' for k in range(nearest.width))})"
-        )
-        for _ in range(max(probing.refinements, 1)):
-            assigned = self._index_of(centres, 1).join(members, ["member"])
-            placed = checkpoint(assigned.selectExpr("point.*", "neighbours[0].point_id AS cell"))
-            centres = placed.groupBy("cell").agg(mean.alias("vector"))
-        # No cell is empty, so k cells hold at least k points.
-        self._centres = self._index_of(centres, max(probing.probes, nearest.k))
-        self._points = _PointsInCells(placed, nearest, BLOCK_ROWS)
-
-    def _index_of(self, centres: DataFrame, k: int) -> "BroadcastIndex | ProbedIndex":
-        centres, nearest = checkpoint(centres.toDF("point_id", "vector")), Nearest(k, self._width)
-        if centres.count() <= self._probing.top_cells:
-            return BroadcastIndex(centres, nearest)
-        return ProbedIndex(centres, nearest, self._probing)
+    members_of: Callable[[DataFrame], DataFrame]
+    centres: "VectorIndex"
+    nearest: Nearest
 
     def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``neighbours`` to the queries, which ``keys`` identify."""
         asked = queries.where("vector IS NOT NULL").select(*keys, "vector")
-        probed = self._centres.join(asked, keys).selectExpr(
-            *keys, "vector", "neighbours.point_id cells"
-        )
-        return self._points.attach(queries, self._points.visit(checkpoint(probed), keys), keys)
+        probed = self.centres.join(asked, keys)
+        probed = checkpoint(probed.selectExpr(*keys, "vector", "neighbours.point_id AS cells"))
+        members = self.members_of(probed.selectExpr("explode(cells) AS cell"))
+        points = _PointsInCells(members, self.nearest, BLOCK_ROWS)
+        return points.attach(queries, points.visit(probed, keys), keys)
 
 
 VectorIndex = BroadcastIndex | PartitionedIndex | ProbedIndex
 MakeIndex = Callable[[DataFrame, Nearest], VectorIndex]
 
 
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+def assign_cells(points: DataFrame, centres: VectorIndex) -> DataFrame:
+    """Add the id of each point's nearest centre as its ``cell``."""
+    members = points.selectExpr("point_id AS member", "struct(*) AS point", "vector")
+    assigned = centres.join(members, ["member"])
+    return checkpoint(assigned.selectExpr("point.*", "neighbours[0].point_id AS cell"))
+
+
+def fit_cells(
+    points: DataFrame, width: int, probing: Probing, first_cell: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """k-means over all points: the points with their ``cell``, and the centres as points.
+
+    Cells are numbered from ``first_cell``, and there are no more of them than points.
+    """
+    n_cells = max(math.ceil(points.count() / max(probing.cell_size, 2)), 1)
+    drawn = F.min_by("vector", random_order(probing.seed, "point_id"))
+    lot = first_cell + draw(n_cells, probing.seed, "cell", "point_id")
+    mean = F.expr(f"array({', '.join(f'float(avg(vector[{k}]))' for k in range(width))})")
+    centres = checkpoint(points.groupBy(lot.alias("point_id")).agg(drawn.alias("vector")))
+    for _ in range(max(probing.refinements, 1)):
+        placed = assign_cells(points, _index_of_centres(centres, Nearest(1, width), probing))
+        centres = checkpoint(placed.groupBy(F.expr("cell AS point_id")).agg(mean.alias("vector")))
+    return placed, centres
+
+
+def _probed_index(points: DataFrame, nearest: Nearest, probing: Probing) -> ProbedIndex:
+    placed, centres = fit_cells(points, nearest.width, probing)
+    to_visit = Nearest(probing.cells_for(nearest.k), nearest.width)
+    return ProbedIndex(lambda _: placed, _index_of_centres(centres, to_visit, probing), nearest)
+
+
+def _index_of_centres(centres: DataFrame, nearest: Nearest, probing: Probing) -> VectorIndex:
+    if centres.count() <= probing.top_cells:
+        return BroadcastIndex(centres, nearest)
+    return _probed_index(centres, nearest, probing)
+
+
+def without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the ``k`` with the smallest ids can ever be neighbours."""
     # Sorting by a 128-bit digest is many times faster than by the vectors themselves.
     digest = {"digest_1": F.xxhash64("vector"), "digest_2": F.xxhash64(F.lit(2), "vector")}
@@ -271,14 +300,18 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     return checkpoint(firsts.drop(*digest).selectExpr("point_id", "* EXCEPT (point_id)"))
 
 
+def is_small(points: DataFrame, nearest: Nearest, max_broadcast_bytes: int) -> bool:
+    """Whether the points are measured to be few enough for a ``BroadcastIndex``."""
+    details = F.octet_length(F.to_json(F.struct(*points.drop("vector").columns)))
+    return (points.agg(F.sum(details + 8 * nearest.width)).first()[0] or 0) <= max_broadcast_bytes
+
+
 def exact_index(
     points: DataFrame, nearest: Nearest, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> VectorIndex:
     """An exact index: broadcast if the points are measured to be small, and else partitioned."""
-    points = _without_surplus_copies(points, nearest.k)
-    details = F.octet_length(F.to_json(F.struct(*points.drop("vector").columns)))
-    size = points.agg(F.sum(details + 8 * nearest.width)).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    points = without_surplus_copies(points, nearest.k)
+    if is_small(points, nearest, max_broadcast_bytes):
         return BroadcastIndex(points, nearest)
     return PartitionedIndex(points, nearest)
 
@@ -287,7 +320,7 @@ def approximate_index(
     points: DataFrame, nearest: Nearest, probing: Probing = Probing()
 ) -> VectorIndex:
     """An index that searches only each query's nearest cells. Its distances are still true."""
-    points = _without_surplus_copies(points, nearest.k)
+    points = without_surplus_copies(points, nearest.k)
     if points.isEmpty():
         return BroadcastIndex(points, nearest)
-    return ProbedIndex(points, nearest, probing)
+    return _probed_index(points, nearest, probing)

@@ -8,7 +8,8 @@ from counterhand.artifacts import PROJECTED_WIDTH, Artifacts
 from counterhand.functions.vectors import EMBEDDING_SIZE
 from counterhand.models.svc import LinearClassifier
 from counterhand.operators import classification, examples
-from counterhand.operators.neighbours import MakeIndex, Probing, approximate_index, exact_index
+from counterhand.operators.neighbours import MakeIndex, Probing, exact_index
+from counterhand.operators.vector_store import ExactStore, ProbedStore
 from counterhand.plans.serving import prepared
 from counterhand.session import side_by_side
 from counterhand.sources import storage
@@ -31,16 +32,24 @@ def _fit_svc(spark: SparkSession, data_dir: str) -> LinearClassifier:
     return LinearClassifier.fit(_usable(spark, data_dir, "train"), EMBEDDING_SIZE)
 
 
-def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each test example by the vote of its five nearest training examples."""
-    return _voted(spark, data_dir).select("example_id", "intent", "prediction", "votes")
+def knn_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify each test example by the vote of its five nearest training examples.
+
+    The index is kept in ``output_dir``, where a later run changes only the examples that differ.
+    """
+    make_index = exact_index
+    if output_dir:
+        make_index = ExactStore(spark, f"{output_dir}/exact_index", EMBEDDING_SIZE).up_to_date
+    return _voted(spark, data_dir, make_index).select("example_id", "intent", "prediction", "votes")
 
 
 def knn_classify_approx(
-    spark: SparkSession, data_dir: str, probing: Probing = Probing()
+    spark: SparkSession, data_dir: str, probing: Probing = Probing(), output_dir: str | None = None
 ) -> DataFrame:
     """The same vote among approximate neighbours, for training sets too large to search fully."""
-    voted = _voted(spark, data_dir, partial(approximate_index, probing=probing))
+    folder = output_dir or storage.work_folder(spark, "neighbours")
+    store = ProbedStore(spark, f"{folder}/probed_index", EMBEDDING_SIZE, probing)
+    voted = _voted(spark, data_dir, store.up_to_date)
     return voted.select("example_id", "intent", "prediction", "neighbour_ids")
 
 
