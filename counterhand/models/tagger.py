@@ -1,6 +1,7 @@
-"""The entity tagger: a linear model that tags each word from the words around it.
+"""The entity tagger: a linear model of each word's tag, and of which tags follow each other.
 
-Features and labels are hashed into a table of a chosen size, however many of them there are.
+A word's tags are scored from the words around it, and a text gets the valid sequence with the best
+total. Features and labels are hashed into a table of a chosen size, however many of them there are.
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every task improves the
 shared weights on its own texts, and Spark averages the changes weight by weight.
 """
@@ -10,6 +11,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from counterhand.functions import text, vectors
 from counterhand.functions.arrays import ColumnOrName
 from counterhand.functions.draws import DEFAULT_SEED, random_order
 from counterhand.functions.spans import MENTION_COLUMNS, OUTSIDE
+from counterhand.models import viterbi
 from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights
 from counterhand.operators.labelling import tag_tokens
@@ -37,7 +40,10 @@ _TAGS_PER_ROW = 16
 _ROW_STRIDE = 7_919
 _PASSES_BETWEEN_MIXES = 5
 _WORDS_PER_STEP = 1_024
+_WORDS_PER_SEQUENCE_STEP = 4_096
+_SCORES_AT_ONCE = 1 << 22
 _LEARNING_RATE = 0.15
+_TRANSITION_RATE = 0.1
 _MARGIN = 1
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,6 +100,53 @@ def _rows(weights: np.ndarray, slots: np.ndarray, tag: np.ndarray | int) -> np.n
     return (slots + tag // _TAGS_PER_ROW * _ROW_STRIDE) & (len(weights) - 1)
 
 
+def _scores(weights: np.ndarray, slots: np.ndarray, shown: np.ndarray, n_tags: int) -> np.ndarray:
+    """Each word's score for every tag, from those of its features that are ``shown``."""
+    parts = (weights.take(_rows(weights, slots, tag), 0) for tag in range(0, n_tags, _TAGS_PER_ROW))
+    shown = shown.astype(np.float32)
+    return np.hstack([np.einsum("wft,wf->wt", part, shown) for part in parts])[:, :n_tags]
+
+
+def _transition_places(weights: np.ndarray, n_tags: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the table holds the transitions: the kind of the next tag is one more feature."""
+    tags = np.arange(n_tags)
+    return _rows(weights, np.c_[1 : viterbi.N_KINDS + 1], tags), tags % _TAGS_PER_ROW
+
+
+def _groups(lengths: np.ndarray, n_words: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Cut texts into groups of about so many words: each group's words, and its texts' lengths."""
+    offsets = np.append(0, np.cumsum(lengths))
+    cuts = [0, *np.flatnonzero(np.diff(offsets[1:] // n_words)) + 1, len(lengths)]
+    return ((slice(offsets[a], offsets[b]), lengths[a:b]) for a, b in pairwise(cuts))
+
+
+def _learn_transitions(
+    weights: np.ndarray,
+    slots: np.ndarray,
+    gold: np.ndarray,
+    lengths: np.ndarray,
+    n_tags: int,
+    random: np.random.Generator,
+) -> None:
+    """One pass of AdaGrad over the transitions, on the hinge loss of whole sequences.
+
+    Those from and to the outside tag stay 0. The corpus has no text without an entity, and would
+    teach that entities are likelier than they are.
+    """
+    places, squares = _transition_places(weights, n_tags), np.ones((viterbi.N_KINDS, n_tags))
+    n_words = min(_WORDS_PER_SEQUENCE_STEP, _SCORES_AT_ONCE // n_tags + 1)
+    for words, sizes in _groups(lengths, n_words):
+        shown = random.random(slots[words].shape, np.float32) >= DROPOUT
+        scores = _scores(weights, slots[words], shown, n_tags)
+        scores[np.arange(len(scores)), gold[words]] -= _MARGIN
+        rival = viterbi.best_tags(scores, sizes, weights[places])
+        change = viterbi.count_transitions(gold[words], sizes, n_tags)
+        change -= viterbi.count_transitions(rival, sizes, n_tags)
+        change[0] = change[:, 0] = 0
+        squares += np.square(change)
+        weights[places] += _TRANSITION_RATE * change / np.sqrt(squares)
+
+
 def _learn(
     weights: np.ndarray,
     updates: np.ndarray,
@@ -104,9 +157,7 @@ def _learn(
 ) -> float:
     """One AdaGrad step on the multi-class hinge loss of a few words. Returns their loss."""
     kept = random.random(slots.shape, np.float32) >= DROPOUT
-    parts = (weights.take(_rows(weights, slots, tag), 0) for tag in range(0, n_tags, _TAGS_PER_ROW))
-    shown = kept.astype(np.float32)
-    scores = np.hstack([np.einsum("wft,wf->wt", part, shown) for part in parts])[:, :n_tags]
+    scores = _scores(weights, slots, kept, n_tags)
     words = np.arange(len(gold))
     gold_scores = scores[words, gold]
     scores[words, gold] = -np.inf
@@ -125,14 +176,17 @@ def _learn(
     return float(losses.sum())
 
 
-def _find_spans(tags: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The first word, last word and label of each run of tags that makes one entity."""
-    label = (tags - 1) // 2
-    inside = (tags > 0) & (tags % 2 == 0)
-    continues = inside & (np.diff(label, prepend=-1) == 0) & (np.diff(text_of, prepend=-1) == 0)
-    first = np.flatnonzero((tags > 0) & ~continues)
-    last = np.flatnonzero((tags > 0) & ~np.append(continues[1:], False))
-    return first, last, label[first]
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return texts.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def _find_spans(tags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first word, last word and label of each entity in valid sequences of tags."""
+    kinds = viterbi.kinds(tags)
+    first, last = np.flatnonzero(kinds == 1), np.flatnonzero(
+        (kinds > 0) & (np.roll(kinds, -1) != 2)
+    )
+    return first, last, tags[first] // 2
 
 
 class Training(NamedTuple):
@@ -171,6 +225,11 @@ class Tagger:
         """The outside tag, then the begin and inside tags of each label."""
         return [OUTSIDE, *(f"{kind}-{label}" for label in self.labels for kind in "BI")]
 
+    @property
+    def transitions(self) -> np.ndarray:
+        """The score of each of ``tags`` before an outside, a begin and an inside tag."""
+        return self._table[_transition_places(self._table, len(self.tags))]
+
     def _new_table(self) -> np.ndarray:
         weights = np.zeros((1 << self.settings.slot_bits, _TAGS_PER_ROW), np.float32)
         weights.flat[self.places] = self.values
@@ -221,14 +280,15 @@ class Tagger:
         examples = checkpoint(tag_tokens(examples).select("tokens", "tags"))
         for done in range(0, passes, _PASSES_BETWEEN_MIXES):
             local_passes = min(_PASSES_BETWEEN_MIXES, passes - done)
-            tagger = tagger._improve(examples, local_passes, seed + done)
+            is_last = done + local_passes == passes
+            tagger = tagger._improve(examples, local_passes, seed + done, is_last)
         return tagger
 
-    def _improve(self, examples: DataFrame, passes: int, seed: int) -> "Tagger":
+    def _improve(self, examples: DataFrame, passes: int, seed: int, is_last: bool) -> "Tagger":
         """Let every task make some passes over its examples, then mix what they learned."""
         shared = examples.sparkSession.sparkContext.broadcast(self)
         changes = examples.mapInArrow(
-            lambda batches: shared.value._study(list(batches), passes, seed),
+            lambda batches: shared.value._study(list(batches), passes, seed, is_last),
             "place long, amount double, share double",
         )
         # At most one row per weight.
@@ -242,7 +302,7 @@ class Tagger:
         return replace(self, places=places, values=values, training=training)
 
     def _study(
-        self, batches: list[pa.RecordBatch], passes: int, seed: int
+        self, batches: list[pa.RecordBatch], passes: int, seed: int, is_last: bool
     ) -> Iterator[pa.RecordBatch]:
         """Train on one task's examples. Yields the changes, and the losses at negative places."""
         if not batches:
@@ -260,6 +320,8 @@ class Tagger:
             for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
                 step = slice(first, first + _WORDS_PER_STEP)
                 losses[number] += _learn(weights, updates, slots[step], gold[step], n_tags, random)
+        if is_last:
+            _learn_transitions(weights, slots, gold, _lengths(tokens), n_tags, random)
 
         weights.flat[self.places] -= self.values
         changed, names = np.flatnonzero(weights != 0), ["place", "amount", "share"]
@@ -286,24 +348,22 @@ class Tagger:
         """One row per entity in ``text``, with the ``keys`` of its text."""
         return texts.select(*keys, F.inline(self.spans("text"))).select(*keys, *MENTION_COLUMNS)
 
-    def _best_tags(self, slots: np.ndarray) -> np.ndarray:
+    def _best_tags(self, texts: pa.Array) -> np.ndarray:
         weights, n_tags = self._table, len(self.tags)
-        best, tags = np.full(len(slots), -np.inf), np.zeros(len(slots), np.int64)
-        for first in range(0, n_tags, _TAGS_PER_ROW):
-            rows = _rows(weights, slots, first).T
-            scores = sum(weights.take(feature, axis=0) for feature in rows)[:, : n_tags - first]
-            # The corpus has no text without an entity, so small talk is new to the tagger. An
-            # entity tag must therefore beat the outside tag by the margin that training aims for.
-            scores[:, 0] += _MARGIN * (first == 0)
-            highest = scores.max(axis=1)
-            tags = np.where(highest > best, first + scores.argmax(axis=1), tags)
-            best = np.maximum(best, highest)
-        return tags
+        slots, tags = _features(texts, self.settings.slot_bits), []
+        for words, lengths in _groups(_lengths(texts), _SCORES_AT_ONCE // n_tags + 1):
+            rows = (_rows(weights, slots[words].T, tag) for tag in range(0, n_tags, _TAGS_PER_ROW))
+            scores = np.hstack([sum(weights.take(it, axis=0) for it in part) for part in rows])
+            # Small talk is new to the tagger, so an entity tag must beat the outside tag by the
+            # margin that training aims for.
+            scores[:, 0] += _MARGIN
+            tags.append(viterbi.best_tags(scores[:, :n_tags], lengths, self.transitions))
+        return np.concatenate(tags)
 
     def _tag(self, texts: pa.Array) -> pa.Array:
-        tags = self._best_tags(_features(texts, self.settings.slot_bits))
+        tags = self._best_tags(texts)
         pieces, text_of = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
-        first, last, label = _find_spans(tags, text_of)
+        first, last, label = _find_spans(tags)
 
         joined = pc.binary_join(vectors.to_lists(pieces.filter(tags > 0), last - first + 1), "")
         values = pc.utf8_ltrim(joined, text.WHITE_SPACE)

@@ -1,5 +1,12 @@
 """Training, saving and extending the entity tagger. Hand-written texts are made up."""
 
+from itertools import pairwise, product
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from counterhand.models import viterbi
 from counterhand.models.tagger import Tagger, TaggerSettings
 from counterhand.operators import labelling
 from counterhand.plans import tagging
@@ -28,6 +35,53 @@ def test_held_out_texts_are_tagged_well(artifacts):
     assert f1(labelling.score_spans(held_out, tagger.mentions(held_out, ["id"]), "id")) > 0.95
 
 
+def is_valid(tags) -> bool:
+    return all(b == 0 or b % 2 == 1 or a in (b - 1, b) for a, b in pairwise([0, *tags]))
+
+
+def test_decoding_finds_the_best_of_all_valid_sequences():
+    draws = np.random.default_rng(4)
+    lengths, transitions = draws.integers(6, size=40), draws.normal(size=(3, 5))
+    scores = draws.normal(size=(lengths.sum(), 5))
+    expected = []
+    for own in np.split(scores, np.cumsum(lengths)[:-1]):
+        valid = np.array([it for it in product(range(5), repeat=len(own)) if is_valid(it)], int)
+        padded = np.pad(valid, ((0, 0), (1, 1)))
+        totals = transitions[viterbi.kinds(padded[:, 1:]), padded[:, :-1]].sum(axis=1)
+        expected += valid[np.argmax(totals + own[np.arange(len(own)), valid].sum(axis=1))].tolist()
+    assert viterbi.best_tags(scores, lengths, transitions).tolist() == expected
+
+
+@pytest.mark.parametrize("one_in", [8, 32], ids=["from enough texts", "from few texts"])
+def test_sequences_are_valid_and_beat_tagging_each_word_alone(artifacts, monkeypatch, one_in):
+    texts = artifacts.table("annotated_corpus").select("text", "spans").distinct()
+    tagger = Tagger.fit(texts.where(f"pmod(xxhash64(text), {one_in}) = 0"))
+    held_out = labelling.tag_tokens(texts.where(f"pmod(xxhash64(text), {one_in}) != 0")).toArrow()
+    tokens = pa.array(held_out["tokens"].to_pylist())
+    gold = [tagger.tags.index(tag) for tags in held_out["tags"].to_pylist() for tag in tags]
+
+    def spans(tags) -> set[tuple]:
+        found, firsts = [], set(tokens.offsets.to_pylist())
+        for place, tag in enumerate(tags):
+            if tag and tag % 2 == 0 and tags[place - 1] in (tag - 1, tag) and place not in firsts:
+                found[-1] = (*found[-1][:2], place)
+            elif tag:
+                found.append(((tag - 1) // 2, place, place))
+        return set(found)
+
+    def score(tags) -> float:
+        return 2 * len(spans(tags) & spans(gold)) / (len(spans(tags)) + len(spans(gold)))
+
+    decoded, decode = tagger._best_tags(tokens), viterbi.best_tags
+    monkeypatch.setattr(viterbi, "best_tags", lambda s, n, moves: decode(s, n, 0 * moves))
+    merely_valid = tagger._best_tags(tokens)
+    monkeypatch.setattr(viterbi, "best_tags", lambda scores, *_: scores.argmax(axis=1))
+    alone = tagger._best_tags(tokens)
+    assert all(map(is_valid, np.split(decoded, tokens.offsets))) and not is_valid(alone)
+    assert score(decoded) >= score(merely_valid) > score(alone)
+    assert score(decoded) > score(merely_valid) or one_in == 8
+
+
 def test_messages_are_tagged_much_as_the_dictionary_labels_them(spark, sample_dir, artifacts):
     found = tagging.tagger_mentions(spark, sample_dir, artifacts.folder)
     labelled = artifacts.table("annotated_corpus").where("source = 'message'")
