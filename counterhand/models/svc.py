@@ -1,6 +1,8 @@
 """A linear support vector classifier, one label against the rest."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,38 +13,47 @@ from pyspark.sql import functions as F
 from counterhand.functions import vectors
 from counterhand.functions.arrays import ColumnOrName
 from counterhand.models.labels import MAX_MODEL_BYTES, count_labels
-from counterhand.models.weights import load_weights, save_weights, sum_over_batches
+from counterhand.models.quasi_newton import MEMORY, Slope, minimise
+from counterhand.models.weights import load_weights, save_weights, sum_over_tasks
 from counterhand.sources.storage import checkpoint
 
-MAX_PASSES = 20
-_TOLERANCE = 0.002
-_MAX_VALUES_PER_PASS = 1 << 21
+MAX_PASSES = 100
+_TOLERANCE = 0.01
+_BLOCK_SCORES = 1 << 21
 
 
 def _with_intercept(batch: pa.Array, width: int) -> np.ndarray:
     return np.pad(vectors.to_matrix(batch, width), ((0, 0), (0, 1)), constant_values=1)
 
 
-def _newton_step(
-    examples: DataFrame, labels: list[str], weights: np.ndarray, cost: float
-) -> np.ndarray:
-    """Refit every label by least squares on the examples that lie inside its margin."""
-    size = weights.shape[1]
-
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        rows = _with_intercept(batch["vector"], size - 1)
-        truth = pc.index_in(batch["intent"], pa.array(labels)).fill_null(-1).to_numpy()
-        equations = np.empty((len(labels), size, size + 1))
-        for label, scores in enumerate(weights @ rows.T):
-            sides = np.where(truth == label, 1.0, -1.0)
-            inside = sides * scores < 1
-            support = rows[inside]
-            equations[label, :, :-1] = support.T @ support
-            equations[label, :, -1] = support.T @ sides[inside]
-        return equations
-
-    total = sum_over_batches(examples, normal_equations).reshape(len(labels), size, size + 1)
-    return np.linalg.solve(total[..., :-1] + np.eye(size) / (2 * cost), total[..., -1:])[..., 0]
+def _slope(examples: DataFrame, labels: list[str], cost: float, weights: np.ndarray) -> Slope:
+    """Every label's loss and gradient, from one pass over the examples.
+
+    The pass also sums one matrix for all labels together, the moments of the examples inside their
+    margins. Scaled by a label's number of those, it stands in for that label's curvature.
+    """
+    n_labels, size = weights.shape
+    shared = examples.sparkSession.sparkContext.broadcast((pa.array(labels), weights))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        (names, current), step = shared.value, _BLOCK_SCORES // n_labels + 1
+        for block in (it.slice(at, step) for it in batches for at in range(0, len(it), step)):
+            rows, truth = _with_intercept(block["vector"], size - 1), block["intent"]
+            sides = np.where(pc.index_in(truth, names).to_numpy() == np.c_[:n_labels], 1.0, -1.0)
+            shortfalls = (1 - sides * (current @ rows.T)).clip(0)
+            inside = shortfalls > 0
+            sums = np.c_[np.square(shortfalls).sum(1), inside.sum(1), shortfalls * sides @ rows]
+            yield np.append(sums, rows.T * inside.sum(0) @ rows)
+
+    sums, moments = np.split(sum_over_tasks(examples, measure), [-size * size])
+    shared.destroy()
+    losses, n_inside, pulls = np.split(sums.reshape(n_labels, -1), [1, 2], axis=1)
+    spreads, axes = np.linalg.eigh(moments.reshape(size, size) / max(n_inside.sum(), 1))
+    return Slope(
+        np.square(weights).sum(1) / 2 + cost * losses[:, 0],
+        weights - 2 * cost * pulls,
+        lambda rows: rows @ axes / (1 + 2 * cost * n_inside * spreads.clip(0)) @ axes.T,
+    )
 
 
 @dataclass(frozen=True)
@@ -59,21 +70,15 @@ class LinearClassifier:
     ) -> "LinearClassifier":
         """Minimise the L2-regularised squared hinge loss over ``(intent, vector)`` rows.
 
-        Newton's method needs only a few passes over the table, and each pass serves many labels
-        at once, where MLlib's ``OneVsRest`` would make dozens of passes for every label.
+        Each pass serves all labels and no label has a Hessian of its own, so about twenty passes do
+        whatever their number. MLlib's ``OneVsRest`` would make dozens for every label.
         """
         examples = checkpoint(examples.select("intent", "vector")).dropna()
-        sizes = count_labels(examples, "intent", 8 * (width + 1), max_bytes)
+        sizes = count_labels(examples, "intent", 8 * (width + 1) * 2 * MEMORY, max_bytes)
         labels, weights = list(sizes), np.zeros((len(sizes), width + 1))
-        at_once = max(1, _MAX_VALUES_PER_PASS // (width + 1) ** 2)
-        for first in range(0, len(labels), at_once):
-            group = slice(first, first + at_once)
-            for _ in range(MAX_PASSES):
-                improved = _newton_step(examples, labels[group], weights[group], cost)
-                change = np.linalg.norm(improved - weights[group])
-                weights[group] = improved
-                if change <= _TOLERANCE * np.linalg.norm(improved):
-                    break
+        if labels:
+            evaluate = partial(_slope, examples, labels, cost)
+            weights = minimise(evaluate, weights, _TOLERANCE, MAX_PASSES)
         return cls(labels, weights, sum(sizes.values()))
 
     def predict(self, vector: ColumnOrName) -> Column:
@@ -86,7 +91,7 @@ class LinearClassifier:
         def best_label(batch: pa.Array) -> pa.Array:
             (labels, weights), present = shared.value, vectors.not_null(batch)
             rows = _with_intercept(batch, weights.shape[1] - 1)
-            blocks = np.array_split(rows, len(rows) * len(labels) // _MAX_VALUES_PER_PASS + 1)
+            blocks = np.array_split(rows, len(rows) * len(labels) // _BLOCK_SCORES + 1)
             best = np.zeros(len(batch), np.int64)
             # Unlike a matrix product, einsum rounds equal rows equally.
             best[present] = np.concatenate(

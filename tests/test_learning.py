@@ -10,7 +10,7 @@ import pytest
 
 from counterhand.artifacts import Artifacts
 from counterhand.functions.vectors import closest_rows
-from counterhand.models import layout
+from counterhand.models import layout, svc
 from counterhand.models.labels import count_labels
 from counterhand.models.projection import Projection, fit_projection
 from counterhand.models.svc import LinearClassifier
@@ -126,6 +126,23 @@ def test_the_classifier_reaches_the_minimum_of_its_loss(spark):
         assert weights == pytest.approx(2 * (shortfall * sides) @ extended, abs=0.05)
 
 
+def test_the_passes_of_the_classifier_do_not_grow_with_its_labels(spark, monkeypatch):
+    passes, one_pass = [], svc.sum_over_tasks
+    monkeypatch.setattr(svc, "sum_over_tasks", lambda *given: passes.append(1) or one_pass(*given))
+
+    def passes_for(n_labels: int) -> int:
+        draws, classes = np.random.default_rng(8), np.arange(2_000) % n_labels
+        centres, noise = (draws.normal(size=(n, 256)) / 22 for n in (n_labels, 2_000))
+        points = centres[classes] + noise
+        table = pa.table({"intent": [f"{n:03}" for n in classes], "vector": list(points)})
+        passes.clear()
+        weights = LinearClassifier.fit(spark.createDataFrame(table).coalesce(2), 256).weights
+        assert ((points @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1) == classes).all()
+        return len(passes)
+
+    assert passes_for(500) <= passes_for(10) + 4 <= 20
+
+
 def test_a_saved_classifier_scores_like_the_fitted_one(spark, sample_dir):
     scored = intents.score_saved_model(spark, sample_dir)
     assert scored.where("NOT unchanged OR prediction IS NULL").isEmpty()
