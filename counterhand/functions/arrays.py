@@ -27,6 +27,15 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def tabulate(count: Column, shared: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(position, shared)`` for each position from 0 that is below a positive ``count``.
+
+    ``shared`` is evaluated once and handed in as an argument, because Spark cannot plan a Python
+    UDF whose input has a lambda that uses the variable of another.
+    """
+    return F.zip_with(F.sequence(F.lit(0), count - 1), F.array_repeat(shared, count), body)
+
+
 def let_sql(name: str, value: str, body: str) -> str:
     """``let`` for SQL: ``body`` refers to the value by ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

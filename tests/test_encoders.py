@@ -1,5 +1,7 @@
 """Sentence encoders. The texts and the tiny ONNX model are made up for the tests."""
 
+import zlib
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -9,7 +11,7 @@ from counterhand.models.onnx_encoder import onnx_encoder
 from counterhand.operators import classification
 from counterhand.plans import embedding, help_desk
 from counterhand.sources.tables import read_table
-from tests.support import at, rows_of, write_tables
+from tests.support import TOKEN, at, rows_of, write_tables
 
 WORD_VECTORS = {"?": [0, 0, 1], "screen": [1, 0, 0], "display": [1, 0, 0], "battery": [0, 1, 0]}
 
@@ -79,6 +81,22 @@ def test_hashed_vectors_depend_only_on_the_tokens(spark):
     assert np.linalg.norm([first, emoji], axis=1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("width", [1, 7, 256])
+def test_hashed_vectors_equal_adding_up_their_features(spark, width):
+    def plain_vector(text: str) -> np.ndarray:
+        totals = np.zeros(width)
+        for word in map(str.lower, TOKEN.findall(text)):
+            parts = [word, *(f" {word} "[at : at + 3] for at in range(len(word)))]
+            weight = (min(len(word), 5) if word[0].isalnum() else 0.5) / len(parts) ** 0.5
+            np.add.at(totals, [zlib.crc32(part.encode()) % width for part in parts], weight)
+        return totals / np.linalg.norm(totals)
+
+    texts = ["a", "Red laptop, 15.6 inch?", "𝐀é🙂 ²", "x" * 100_000, "the same, again " * 9_000]
+    frame = spark.createDataFrame(enumerate(texts), "id long, text string")
+    for number, vector in rows_of(frame.select("id", hashed_encoder(width).encode("text"))):
+        assert vector == pytest.approx(plain_vector(texts[number]), abs=1e-6)
+
+
 def test_hashed_vectors_bring_held_out_texts_near_their_intent(spark, sample_dir):
     labels = read_table(spark, sample_dir, "intent_examples").drop("text", "embedding")
     encoded = embedding.embed_text(spark, sample_dir).join(labels, "example_id").dropna()

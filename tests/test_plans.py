@@ -8,7 +8,7 @@ import pytest
 
 from counterhand.assistant import Reader
 from counterhand.cli import batch_jobs
-from counterhand.plans import catalog, extraction, intents
+from counterhand.plans import catalog, embedding, extraction, intents
 from counterhand.sources.tables import read_table
 from tests.support import executed_plan, write_tables
 
@@ -44,12 +44,16 @@ def test_nothing_runs_on_all_pairs_row_by_row_or_in_one_task(spark, odd_dir, ear
     assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
 
 
-def test_tagger_and_classifier_share_one_pass_over_the_tokens(spark, sample_dir, artifacts):
+def test_tagger_and_classifier_share_one_python_step(spark, sample_dir, artifacts):
     messages = read_table(spark, sample_dir, "messages").select("message_id", "text")
     plan = final_plan(Reader.load(artifacts).read(messages, ["message_id"]))
     (step,) = re.findall(r"ArrowEvalPython .*", plan)
-    tagged, classified = re.findall(r"regexp_extract_all\(.*?, 0\)", step)
-    assert tagged == classified
+    assert step.count("tagged(") == step.count("best_label(") == step.count("crc32(") == 1
+
+
+def test_texts_are_encoded_without_python_or_a_shuffle(spark, sample_dir):
+    plan = final_plan(embedding.embed_text(spark, sample_dir))
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
