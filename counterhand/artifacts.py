@@ -1,8 +1,9 @@
 """The stored tables and models that the assistant serves from, and the job that builds them."""
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from counterhand.functions import vectors
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.encoders import Encoder, hashed_encoder
-from counterhand.models.projection import LAYER_WIDTHS, Projection, fit_projection
+from counterhand.models.projection import (
+    EPOCHS,
+    LAYER_WIDTHS,
+    TRIPLETS_PER_EPOCH,
+    Projection,
+    fit_projection,
+)
 from counterhand.models.svc import LinearClassifier
-from counterhand.models.tagger import Tagger
+from counterhand.models.tagger import PASSES, Tagger, TaggerSettings
 from counterhand.operators import catalog, examples, faq, gazetteer, labelling
-from counterhand.operators.keyword_index import KeywordIndex, count_tokens, searchable
+from counterhand.operators.keyword_index import KeywordIndex, searchable
+from counterhand.operators.stored_index import StoredIndex, write_index
 from counterhand.session import side_by_side
 from counterhand.sources import storage
 from counterhand.sources.tables import read_table, table_path, validate_tables
@@ -26,8 +34,20 @@ PROJECTED_WIDTH = LAYER_WIDTHS[-1]
 _PER_ENCODER = ("text_classifier", "text_projection", "text_svc", "faq_text_index")
 # The file in an artifact's folder that says what it was built from.
 _STAMP = "_inputs"
-# The counts of the catalog's tokens. The underscore hides them from readers of the catalog.
-_TOKENS = "catalog/_tokens"
+# The catalog's inverted index. The underscore hides it from readers of the catalog.
+_INDEX = "catalog/_index"
+# The file in the tagger's folder that names the subfolder for the updates of this very build.
+_LINEAGE = "_lineage"
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How long and how large the models of a build are trained. Raise them for large inputs."""
+
+    tagger_passes: int = PASSES
+    tagger: TaggerSettings = TaggerSettings()
+    projection_epochs: int = EPOCHS
+    triplets_per_epoch: int = TRIPLETS_PER_EPOCH
 
 
 @dataclass(frozen=True)
@@ -38,6 +58,7 @@ class Artifacts:
     folder: str
     encoder: Encoder = field(default_factory=hashed_encoder)
     seed: int = DEFAULT_SEED
+    training: TrainingSettings = TrainingSettings()
 
     def path(self, name: str) -> str:
         """Where an artifact is stored."""
@@ -56,13 +77,28 @@ class Artifacts:
 
     def keyword_index(self) -> KeywordIndex:
         """The stored catalog, ready to be searched."""
-        return KeywordIndex(
-            self.table("catalog"), self.table(_TOKENS) if self.has(_TOKENS) else None
-        )
+        if self.has(_INDEX):
+            return StoredIndex(self.table("catalog"), self.path(_INDEX))
+        return KeywordIndex(self.table("catalog"))
 
     def tagger(self) -> Tagger:
-        """The stored entity tagger."""
-        return Tagger.load(self.spark, self.path("tagger"))
+        """The tagger in service: the last complete update, or else the one that was built."""
+        folder = self._tagger_updates()
+        updates = (f"{folder}/{name}" for name in reversed(storage.list_names(self.spark, folder)))
+        complete = (path for path in updates if storage.is_complete(self.spark, path))
+        return Tagger.load(self.spark, next(complete, self.path("tagger")))
+
+    def update_tagger(self, annotations: DataFrame, passes: int = PASSES) -> Tagger:
+        """Teach the tagger in service some hand annotations, and put the result in its place.
+
+        Nothing else is rebuilt, and no earlier tagger is touched. The new one serves from the
+        moment when it is complete, until the tagger is built anew.
+        """
+        records = storage.checkpoint(labelling.newest_hand_marked(annotations))
+        resumed, folder = self.tagger().resume(records, passes, self.seed), self._tagger_updates()
+        number = max(map(int, storage.list_names(self.spark, folder)), default=0) + 1
+        resumed.save(self.spark, f"{folder}/{number:06d}")
+        return resumed
 
     def projection(self, name: str = "projection") -> Projection:
         """The stored projection of the given embeddings, or the encoder's ``text_projection``."""
@@ -76,8 +112,8 @@ class Artifacts:
         """Bring the named artifacts, and those they are made from, up to date with the tables.
 
         All inputs are validated before anything is written. Unless it is wanted ``afresh``, a
-        finished artifact is kept if it was built from the same files with the same seed, so a run
-        that was stopped only needs to be started again.
+        finished artifact is kept if it was built from the same files with the same settings, so a
+        run that was stopped only needs to be started again.
         """
         chains = _needed_parts(names)
         stamps = self._stamps(data_dir, chains)
@@ -90,8 +126,13 @@ class Artifacts:
         chains = [[recipe for recipe in chain if not self.has(recipe.name)] for chain in needed]
         return self._make(data_dir, chains, self._stamps(data_dir, chains))
 
+    def _tagger_updates(self) -> str:
+        path = f"{self.path('tagger')}/{_LINEAGE}"
+        lineage = storage.read_bytes(self.spark, path) if storage.exists(self.spark, path) else b""
+        return f"{self.path('tagger')}/_updates{lineage.decode()}"
+
     def _stamps(self, data_dir: str, chains: "_Chains") -> dict[str, bytes]:
-        """What each artifact would be built from: the seed and the files of its chain so far."""
+        """What each artifact would be built from: the files and settings of its chain so far."""
         tables = sorted({table for chain in chains for recipe in chain for table in recipe.tables})
         validate_tables(self.spark, data_dir, tables)
         paths = (table_path(data_dir, table) for table in tables)
@@ -103,6 +144,7 @@ class Artifacts:
             inputs = {"seed": self.seed}
             for recipe in chain:
                 inputs |= {table: prints[table] for table in recipe.tables}
+                inputs |= {name: asdict(self.training)[name] for name in recipe.settings}
                 stamps[recipe.name] = json.dumps(inputs).encode()
         return stamps
 
@@ -113,7 +155,7 @@ class Artifacts:
 
     def _make(self, data_dir: str, chains: "_Chains", due: Mapping[str, bytes]) -> "Artifacts":
         def follow(chain: Sequence[_Recipe]) -> None:
-            for name, tables, make in (recipe for recipe in chain if recipe.name in due):
+            for name, tables, make, _ in (recipe for recipe in chain if recipe.name in due):
                 make(self, self.path(name), *(read_table(self.spark, data_dir, t) for t in tables))
                 storage.write_bytes(self.spark, f"{self.path(name)}/{_STAMP}", due[name])
 
@@ -123,7 +165,7 @@ class Artifacts:
 
 def _make_catalog(built: Artifacts, path: str, listings: DataFrame) -> None:
     stored = storage.store(searchable(catalog.type_listings(listings)), path)
-    storage.write_table(count_tokens(stored), built.path(_TOKENS))
+    write_index(stored, built.path(_INDEX))
 
 
 def _make_comparators(_: Artifacts, path: str, phrases: DataFrame) -> None:
@@ -140,7 +182,9 @@ def _make_corpus(built: Artifacts, path: str, messages: DataFrame, listings: Dat
 
 
 def _make_tagger(built: Artifacts, path: str) -> None:
-    Tagger.fit(built.table("annotated_corpus"), seed=built.seed).save(built.spark, path)
+    corpus, training = built.table("annotated_corpus"), built.training
+    Tagger.fit(corpus, training.tagger_passes, built.seed, training.tagger).save(built.spark, path)
+    storage.write_bytes(built.spark, f"{path}/{_LINEAGE}", f"-{uuid.uuid4().hex}".encode())
 
 
 def _make_faq_index(built: Artifacts, path: str, entries: DataFrame) -> None:
@@ -153,9 +197,14 @@ def _make_faq_text_index(built: Artifacts, path: str, entries: DataFrame) -> Non
     storage.write_table(faq.index_by_wording(entries, built.encoder), path)
 
 
+def _save_projection(built: Artifacts, path: str, train: DataFrame, width: int) -> None:
+    length = built.training.projection_epochs, built.seed, built.training.triplets_per_epoch
+    state = fit_projection(train, f"{built.folder}/checkpoints", width, *length)
+    state.projection.save(built.spark, path)
+
+
 def _make_projection(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
-    train, checkpoints = examples.usable(intent_examples, "train"), f"{built.folder}/checkpoints"
-    fit_projection(train, checkpoints, seed=built.seed).projection.save(built.spark, path)
+    _save_projection(built, path, examples.usable(intent_examples, "train"), vectors.EMBEDDING_SIZE)
 
 
 def _make_knn(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
@@ -174,10 +223,7 @@ def _make_text_classifier(built: Artifacts, path: str, intent_examples: DataFram
 
 def _make_text_projection(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
     train = storage.checkpoint(examples.encoded(intent_examples, "train", built.encoder.caseless()))
-    state = fit_projection(
-        train, f"{built.folder}/checkpoints", built.encoder.width, seed=built.seed
-    )
-    state.projection.save(built.spark, path)
+    _save_projection(built, path, train, built.encoder.width)
 
 
 def _make_text_svc(built: Artifacts, path: str, intent_examples: DataFrame) -> None:
@@ -190,9 +236,11 @@ class _Recipe(NamedTuple):
     name: str
     tables: Sequence[str]
     make: Callable[..., None]
+    settings: Sequence[str] = ()
 
 
 _Chains = Sequence[Sequence[_Recipe]]
+_PROJECTION_SETTINGS = ("projection_epochs", "triplets_per_epoch")
 
 # Each artifact is made from input tables and from the artifacts before it in its chain.
 _CHAINS = (
@@ -201,18 +249,20 @@ _CHAINS = (
     [
         _Recipe("gazetteer", ["gazetteer"], _make_gazetteer),
         _Recipe("annotated_corpus", ["messages", "listings"], _make_corpus),
-        _Recipe("tagger", [], _make_tagger),
+        _Recipe("tagger", [], _make_tagger, ["tagger_passes", "tagger"]),
     ],
     [_Recipe("faq_index", ["faq"], _make_faq_index)],
     [_Recipe("faq_text_index", ["faq"], _make_faq_text_index)],
     [
-        _Recipe("projection", ["intent_examples"], _make_projection),
+        _Recipe("projection", ["intent_examples"], _make_projection, _PROJECTION_SETTINGS),
         _Recipe("knn", ["intent_examples"], _make_knn),
         _Recipe("svc", [], _make_svc),
     ],
     [_Recipe("text_classifier", ["intent_examples"], _make_text_classifier)],
     [
-        _Recipe("text_projection", ["intent_examples"], _make_text_projection),
+        _Recipe(
+            "text_projection", ["intent_examples"], _make_text_projection, _PROJECTION_SETTINGS
+        ),
         _Recipe("text_svc", ["intent_examples"], _make_text_svc),
     ],
 )

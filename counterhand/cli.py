@@ -4,16 +4,19 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from counterhand import importing, plans
-from counterhand.artifacts import ARTIFACT_NAMES, Artifacts
+from counterhand.artifacts import ARTIFACT_NAMES, Artifacts, TrainingSettings
 from counterhand.models.encoders import Encoder, hashed_encoder
 from counterhand.models.onnx_encoder import onnx_encoder
+from counterhand.models.tagger import TaggerSettings
 from counterhand.session import get_session
 from counterhand.sources.storage import write_table
+from counterhand.sources.tables import SCHEMAS
 from counterhand.streaming import events, sessions
 from counterhand.streaming.feeds import Feed
 from counterhand.streaming.scrapes import CatalogStream
@@ -70,7 +73,17 @@ def _import(options: argparse.Namespace) -> None:
 
 
 def _build(options: argparse.Namespace) -> None:
-    _artifacts(options, options.artifacts).build(options.data, ARTIFACT_NAMES, options.afresh)
+    training = TrainingSettings(
+        options.passes, TaggerSettings(options.slot_bits), options.epochs, options.triplets
+    )
+    artifacts = replace(_artifacts(options, options.artifacts), training=training)
+    artifacts.build(options.data, ARTIFACT_NAMES, options.afresh)
+
+
+def _update(options: argparse.Namespace) -> None:
+    artifacts = _artifacts(options, options.artifacts)
+    annotations = artifacts.spark.read.schema(SCHEMAS["annotations"]).parquet(options.annotations)
+    artifacts.update_tagger(annotations, options.passes)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -104,6 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--artifacts", required=True, help="folder to build them in")
     build.add_argument("--afresh", action="store_true", help="rebuild even what is up to date")
 
+    update = command("update", _update, "teach a built assistant's tagger new hand annotations")
+    update.add_argument("--artifacts", required=True, help="folder of an earlier build")
+    update.add_argument("--annotations", required=True, help="Parquet file or folder of them")
+
+    usual = TrainingSettings()
+    for options, name, default, meaning in (
+        (build, "--passes", usual.tagger_passes, "the tagger's passes over its corpus"),
+        (build, "--slot-bits", usual.tagger.slot_bits, "the tagger has 2 to this power of rows"),
+        (build, "--epochs", usual.projection_epochs, "the projections' epochs"),
+        (build, "--triplets", usual.triplets_per_epoch, "the projections' triplets per epoch"),
+        (update, "--passes", usual.tagger_passes, "passes over the annotations"),
+    ):
+        options.add_argument(name, type=int, default=default, help=f"{meaning} ({default})")
+
     run = command("run", _run_job, "run a batch job and write its rows to OUTPUT/result")
     run.add_argument("job", choices=sorted(batch_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of input tables")

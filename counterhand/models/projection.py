@@ -141,9 +141,9 @@ class TrainingState:
         save_weights(spark, folder, arrays, widths=widths, history=self.history)
 
     @classmethod
-    def latest(cls, spark: SparkSession, checkpoints: str) -> "TrainingState | None":
-        """The last checkpoint that was written to its end, if there is one."""
-        for name in reversed(storage.list_names(spark, checkpoints)):
+    def latest(cls, spark: SparkSession, checkpoints: str, epochs: int) -> "TrainingState | None":
+        """The last complete checkpoint of the first ``epochs`` epochs, if there is one."""
+        for name in reversed(storage.list_names(spark, checkpoints)[:epochs]):
             if storage.is_complete(spark, f"{checkpoints}/{name}"):
                 arrays, details = load_weights(spark, f"{checkpoints}/{name}")
                 projection = Projection(details["widths"], arrays["parameters"])
@@ -218,7 +218,7 @@ def fit_projection(
     replicas = math.ceil(triplets_per_epoch / TRIPLETS_PER_REPLICA)
     content = examples.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
     checkpoints = f"{checkpoints}/{content}-{seed}-{replicas}"
-    state = TrainingState.latest(spark, checkpoints)
+    state = TrainingState.latest(spark, checkpoints, epochs)
     if state is None:
         start = Projection.random([width, *LAYER_WIDTHS], seed)
         state = TrainingState(start, np.zeros((2, len(start.parameters))))

@@ -158,3 +158,29 @@ def number_rows(
         .withColumns({"ord": position, "before": F.coalesce(F.lag("own").over(within), "before")})
         .selectExpr(*rows.columns, "ord", *(f"before.{name} AS prev_{name}" for name in previous))
     )
+
+
+def latest_so_far(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Fill the nulls in ``columns`` with the latest earlier value of the same ``key``.
+
+    As in ``number_rows``, each window covers one slice, the key must not be null, and ``order``
+    must be unique within it.
+    """
+    sliced = ordered_slices(rows, [key, *order])
+    latest = (F.max_by(it, F.when(F.isnotnull(it), F.struct(*order))).alias(it) for it in columns)
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.last(name, True).over(earlier).alias(name) for name in columns))
+    continued = (
+        sliced.groupBy(key, SLICE)
+        .agg(*latest)
+        .select(key, SLICE, before.alias("before"), F.count("*").over(earlier).alias("n_before"))
+        .where("n_before > 0")
+    )
+    so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    filled = {it: F.coalesce(F.last(it, True).over(so_far), f"before.{it}") for it in columns}
+    joined = sliced.join(F.broadcast(continued), [key, SLICE], "left")
+    return joined.withColumns(filled).select(*rows.columns)

@@ -9,16 +9,27 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from counterhand.artifacts import Artifacts
+from counterhand.artifacts import Artifacts, TrainingSettings
 from counterhand.assistant import (
     TURN_REPLY,
     Assistant,
     Reader,
     list_products,
     replay_conversations,
+    suggest_products,
 )
 from counterhand.functions.slots import format_slots, search_terms
-from counterhand.operators import classification, dialogue, examples, requests, search, summaries
+from counterhand.models.tagger import PASSES
+from counterhand.operators import (
+    classification,
+    dialogue,
+    examples,
+    labelling,
+    requests,
+    search,
+    summaries,
+)
+from counterhand.operators.replies import Router
 from counterhand.plans.ingest import decode_requests
 from counterhand.session import side_by_side, small_table
 from counterhand.sources import storage
@@ -43,13 +54,20 @@ def prepared(
     return artifacts.complete(data_dir, names)
 
 
-def assistant_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assistant_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
     """Build and store the six tables and five models that answer raw text, and report their sizes.
 
     A model's size is that of its training set.
     """
     folder = output_dir or storage.work_folder(spark, "artifacts")
-    built = Artifacts(spark, folder).build(data_dir, [*CORE_TABLES, *CORE_MODELS])
+    built = Artifacts(spark, folder, training=training).build(
+        data_dir, [*CORE_TABLES, *CORE_MODELS]
+    )
     sizes = {
         **{table: built.table(table).count() for table in CORE_TABLES},
         "tagger": built.tagger().training.n_texts,
@@ -59,6 +77,37 @@ def assistant_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     return small_table(spark, sizes.items(), "artifact string, n_rows long")
 
 
+def assistant_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts: Artifacts | None = None,
+    passes: int = PASSES,
+) -> DataFrame:
+    """Teach a built assistant's tagger the hand annotations, and show how each text's slots change.
+
+    The assistant is updated in place. Every message and every text that was marked by hand is read
+    before and after, each time by what is then in service.
+    """
+    folder, keys = output_dir or storage.work_folder(spark, "update"), list(labelling.TEXT_KEYS)
+    artifacts = prepared(spark, data_dir, artifacts, [*CORE_TABLES, *CORE_MODELS])
+    annotations = read_table(spark, data_dir, "annotations")
+    marked = labelling.newest_hand_marked(annotations)
+    texts = storage.checkpoint(
+        read_table(spark, data_dir, "messages")
+        .selectExpr("'message' AS source", "message_id AS source_id", "text")
+        .union(marked.selectExpr("'annotation'", "annotation_id", "text"))
+        .repartition(*keys)
+    )
+    before = Reader.load(artifacts).read(texts, keys)
+    artifacts.update_tagger(annotations, passes)
+    after = Reader.load(artifacts).read(texts, keys)
+    changes = before.select(*keys, "intent", format_slots("slots").alias("slots_before")).join(
+        after.select(*keys, format_slots("slots").alias("slots_after")), keys
+    )
+    return storage.store(changes, f"{folder}/changes")
+
+
 def understand(
     spark: SparkSession,
     data_dir: str,
@@ -185,3 +234,23 @@ def conversation_replies(
         .select("message_id", "session_id", *StructType.fromDDL(TURN_REPLY).names)
     )
     return storage.store(answered, f"{folder}/replies")
+
+
+def conversation_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts: Artifacts | None = None,
+) -> DataFrame:
+    """Store another brand's products for shoppers who ask for something similar or say goodbye.
+
+    A suggestion keeps the keywords and bounds of its basis, without the model, and names its five
+    cheapest matches with their prices. Other messages have a row without one.
+    """
+    folder = output_dir or storage.work_folder(spark, "suggestions")
+    needed = [*Reader.ARTIFACTS, "catalog", "comparator_phrases"]
+    built = prepared(spark, data_dir, artifacts, needed)
+    router = Router(built.keyword_index(), built.seed)
+    messages = read_table(spark, data_dir, "messages").drop("received_at")
+    turns = Reader.load(built).as_turns(messages, built.table("comparator_phrases"))
+    return storage.store(suggest_products(turns, router), f"{folder}/suggestions")

@@ -59,14 +59,15 @@ def test_groups_are_cut_before_the_shuffle(rows):
     assert "row_number(), 3, Partial" in plan
 
 
-def test_a_common_phrase_is_split_when_the_dictionary_is_not_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    texts = spark.range(0, 40_000, numPartitions=8).withColumn("text", F.lit("a laptop"))
+def test_a_common_phrase_is_split_when_the_dictionary_is_not_broadcast(spark):
+    texts = spark.range(0, 40_000, numPartitions=1).withColumn("text", F.lit("a laptop"))
     entries = spark.createDataFrame([("product_type", "laptop")], ["label", "phrase"])
     found = gazetteer.find_phrases(texts, ["id"], gazetteer.normalise(entries))
-    assert "skew=true" in executed_plan(found)
+    assert "Broadcast" not in executed_plan(found) and largest_share(found) < 0.2
+
+
+def test_carrying_values_forward_equals_a_window_over_the_key(rows):
+    rows = rows.withColumn("rare", F.when(F.pmod("id", F.lit(900)) == 0, F.col("id")))
+    so_far = Window.partitionBy("key").orderBy("id")
+    expected = rows.withColumns({it: F.last(it, True).over(so_far) for it in ("value", "rare")})
+    assert_same_rows(skew.latest_so_far(rows, "key", ["id"], ["value", "rare"]), expected)
