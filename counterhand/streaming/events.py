@@ -36,8 +36,9 @@ class EventStream:
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Handle one micro-batch. Doing so again changes nothing."""
-        events = self.sink.unseen(batch, self.time, batch_no)
-        self.sink.write(self.handle(events, batch_no), batch_no)
+        if not self.sink.has(batch_no):
+            events = self.sink.unseen(batch, self.time, batch_no)
+            self.sink.write(self.handle(events, batch_no), batch_no)
 
     def read(self) -> DataFrame:
         """All results so far."""

@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from counterhand.artifacts import Artifacts
+from counterhand.artifacts import Artifacts, TrainingSettings
 from counterhand.assistant import Reader
+from counterhand.models.tagger import TaggerSettings
 from counterhand.plans import backfill, help_desk, serving
 from counterhand.plans.sql import specification
+from counterhand.sources import storage
 from counterhand.sources.tables import read_deliveries
+from counterhand.streaming.sinks import read_sink
 from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
 
 
@@ -46,6 +49,53 @@ def test_nothing_is_written_if_an_input_is_invalid(spark, sample_dir, tmp_path):
     assert not (tmp_path / "built").exists()
 
 
+def test_a_build_follows_its_training_settings(spark, sample_dir, artifacts, tmp_path):
+    shutil.copytree(artifacts.folder, tmp_path / "built")
+    training = TrainingSettings(3, TaggerSettings(slot_bits=16), projection_epochs=2)
+    built = Artifacts(spark, f"{tmp_path}/built", training=training)
+    built.update_tagger(read_deliveries(spark, sample_dir, "annotations"), passes=1)
+    built.build(sample_dir, ["tagger", "projection"])
+    tagger, weights = built.tagger(), built.projection().parameters
+    assert len(tagger.training.losses) == 3 and tagger.settings == training.tagger
+    assert tagger.labels == artifacts.tagger().labels
+    assert (weights != artifacts.projection().parameters).any()
+
+
+def test_an_update_goes_into_service_only_when_it_is_complete(
+    spark, sample_dir, artifacts, tmp_path, monkeypatch
+):
+    def stopping(spark, path: str, content: bytes) -> None:
+        if path.endswith(storage.COMPLETION_MARKER):
+            raise OSError("made-up failure")
+        write_bytes(spark, path, content)
+
+    def modified() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "built").rglob("*.parquet")}
+
+    shutil.copytree(artifacts.folder, tmp_path / "built")
+    built, write_bytes = Artifacts(spark, f"{tmp_path}/built"), storage.write_bytes
+    earlier = modified()
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(storage, "write_bytes", stopping)
+        built.update_tagger(read_deliveries(spark, sample_dir, "annotations"), passes=1)
+    assert built.tagger().labels == artifacts.tagger().labels
+
+    changes = serving.assistant_update(spark, sample_dir, None, built, passes=12)
+    assert earlier.items() <= modified().items() and len(built.tagger().training.losses) == 12
+    assert "port_spec" in built.build(sample_dir, ["tagger"]).tagger().labels
+    marked = changes.where("source = 'annotation'").withColumnRenamed("source_id", "annotation_id")
+    ports = marked.join(read_deliveries(spark, sample_dir, "annotations"), "annotation_id").where(
+        "array_contains(entities.label, 'port_spec')"
+    )
+    assert changes.where("slots_before LIKE '%port_spec=%'").isEmpty()
+    assert ports.where("slots_after LIKE '%port_spec=%'").count() > 0.9 * ports.count() > 20
+    for served, column in ((artifacts, "slots_before"), (built, "slots_after")):
+        assert_same_rows(
+            changes.where("source = 'message'").select("source_id", "intent", column),
+            serving.understand(spark, sample_dir, None, served).drop("comparators"),
+        )
+
+
 def test_messages_are_understood(spark, artifacts, tmp_path):
     request = "Help me order a grey Velnor laptop, 15.6 inch, under Rs. 60,000"
     texts = [request, request.upper(), "hello shop", " ", None]
@@ -207,6 +257,35 @@ def test_a_conversation_gets_prices_products_and_help(spark, small_shop, tmp_pat
     assert [row[5:] for row in rows_of(streamed.where("is_late"))] == [("late", *[None] * 7)]
 
 
+def test_another_brand_is_suggested_on_request_and_at_goodbye(spark, artifacts, tmp_path):
+    offers = [("Velnor", "10"), ("Quorix", "70,000"), ("Quorix", "30,000"), ("Quorix", "20,000")]
+    listings = [
+        (n, f"{brand} Laptop", None, None, price) for n, (brand, price) in enumerate(offers)
+    ]
+    cheap, nothing = "Help me order a laptop under Rs. 25,000", "no preference"
+    sessions = {
+        100: ["another maker's take on the Velnor laptop at a price under Rs. 60,000"],
+        200: [cheap, "make it velnor", nothing, nothing, *["hello shop"] * 40, "bye", "no"],
+        300: [cheap, *[nothing] * 4, "bye", "yes", "no"],
+        400: ["bye", "no"],
+    }
+    messages = [
+        (session + n, session, at(n), at(n), text)
+        for session, texts in sessions.items()
+        for n, text in enumerate(texts)
+    ]
+    tables = {"listings": listings, "messages": [*messages * 2, (9, None, at(0), at(0), "bye")]}
+    data_dir = write_tables(tmp_path / "in", tables)
+    shutil.copytree(artifacts.folder, tmp_path / "built")
+    shop = Artifacts(spark, f"{tmp_path}/built").build(data_dir, ["catalog"])
+    rows = rows_of(serving.conversation_suggestions(spark, data_dir, None, shop))
+    similar, parting = (row for row in rows if row[4:] != (None,) * 5)
+    assert len(rows) == len(messages)
+    assert (similar[0], *similar[4:8]) == (100, 100, "quorix", 2, [3, 2])
+    assert (parting[0], *parting[4:8]) == (245, 203, "quorix", 1, [3])
+    assert "at quorix" in similar[8] and "quorix laptop: 30000.00" in similar[8]
+
+
 def test_requests_list_their_products(spark, small_shop, tmp_path):
     shop, one, other = small_shop
     cases = [
@@ -269,6 +348,6 @@ def test_streamed_replies_equal_batch_replies(spark, odd_dir, artifacts, tmp_pat
     streamed = backfill.stream_replies(spark, odd_dir, str(tmp_path), artifacts)
     assert_same_rows(streamed, serving.answer_requests(spark, odd_dir, None, artifacts))
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine").select("request_id", "status"),
+        read_sink(spark, f"{tmp_path}/quarantine").select("request_id", "status"),
         streamed.where("action = 'reject'").select("request_id", "status"),
     )

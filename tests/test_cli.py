@@ -5,6 +5,7 @@ import shutil
 
 from counterhand.cli import main
 from counterhand.plans.sql import specification
+from counterhand.streaming.sinks import read_sink
 from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
 
 # A tiny shop, made up for the test.
@@ -53,5 +54,5 @@ def test_a_stream_serves_from_an_earlier_build(spark, sample_dir, artifacts, tmp
     main(["build", "--data", sample_dir, "--artifacts", artifacts.folder])
     folders = [f"--{name}={tmp_path}/{name}" for name in ("source", "sink", "checkpoint")]
     main(["stream", "help", "--artifacts", artifacts.folder, *folders])
-    answers = spark.read.parquet(f"{tmp_path}/sink/answers").drop("day", "batch_no")
+    answers = read_sink(spark, f"{tmp_path}/sink/answers").drop("day")
     assert_same_rows(answers, ask_duckdb(sample_dir, specification("faq_answer")))

@@ -1,5 +1,8 @@
 """Restarts, repeated deliveries and expiry in streams. All events are made up for the tests."""
 
+import json
+import random
+import shutil
 import uuid
 from dataclasses import replace
 
@@ -7,10 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from counterhand.artifacts import Artifacts
+from counterhand.plans.sql import specification
+from counterhand.sources.part_log import PartLog
 from counterhand.streaming import events, sessions
 from counterhand.streaming.feeds import Feed
 from counterhand.streaming.scrapes import CatalogStream
-from tests.support import arrow_table, at, rows_of
+from counterhand.streaming.sinks import Sink
+from tests.support import arrow_table, ask_duckdb, assert_same_rows, at, rows_of, write_tables
 
 BRAND = ("brand", "velnor")
 
@@ -109,3 +116,102 @@ def test_the_newest_scrape_wins_and_a_replayed_batch_changes_nothing(spark, tmp_
     catalog = stream.read().select("page", "listing_id", "price_amount")
     assert rows_of(catalog) == [("p/1", 1, 10), ("p/2", 5, None)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("listing_id")) == [(3,)]
+
+
+def test_a_small_batch_reads_only_the_postings_of_its_tokens(spark, artifacts, tmp_path, rows_read):
+    def title(n: int) -> str:
+        return f"{'Velnor' if n % 500 == 0 else f'Make{n % 499}'} M{n // 10} X{n} Laptop"
+
+    listings = [(n, title(n), None, None, str(n)) for n in range(20_000)]
+    shutil.copytree(artifacts.folder, tmp_path / "shop")
+    shop = Artifacts(spark, f"{tmp_path}/shop")
+    shop.build(write_tables(tmp_path / "in", {"listings": listings}), ["catalog"])
+    stream = events.replies(shop, f"{tmp_path}/sink")
+
+    def n_results(text: str, batch_no: int) -> int:
+        request = batch_no, at(0), json.dumps({"input_string": f"Help me order {text}"})
+        batch = spark.createDataFrame(arrow_table("web_requests", [request]))
+        answered = stream.handle(stream.sink.unseen(batch, stream.time, batch_no), batch_no)
+        return answered.collect()[0].n_results
+
+    assert n_results("a laptop under Rs. 10,000", 0) == 10_000
+    assert rows_read("shop/catalog")[0] >= len(listings)
+    assert n_results("a Velnor laptop under Rs. 10,000", 1) == 20
+    in_all, of_postings = rows_read("shop/catalog", "_index/postings")
+    postings = spark.read.parquet(f"{shop.path('catalog')}/_index/postings")
+    own_bucket = postings.join(postings.where("token = 'velnor'"), "key_bucket", "semi")
+    assert 40 <= of_postings <= own_bucket.count() < postings.count() / 20
+    assert in_all < len(listings) / 4
+
+
+def test_a_batch_logs_only_the_sessions_that_it_touches(spark, feed, tmp_path):
+    stream, store = sessions.guided_dialogues(spark, str(tmp_path)), sessions.session_store(feed)
+
+    def logged(batch_no: int, *turns: tuple) -> list[tuple]:
+        stream.process(store, spark.createDataFrame(arrow_table("guided_turns", turns)), batch_no)
+        newest = spark.read.parquet(f"{store.log.folder}/{store.log.manifest().parts[-1].name}")
+        return rows_of(newest.select("session_id", "turn_id"))
+
+    opening = [turn(n, n, 0, 0, "Buy_info" if n else "yes") for n in range(500)]
+    assert len(logged(0, *opening, turn(600, 600, 900, 11, "yes"))) == 501
+    moving = turn(700, 0, 12, 12, "no"), turn(701, 1, 12, 12, "no"), turn(702, 2, 23, 23, "no")
+    assert logged(1, *moving) == [(0, None), (1, 1), (1, 701), (2, 702)]
+    assert store.exchanges(store.progress()).select("session_id").distinct().count() == 499
+
+
+def test_merging_the_state_changes_no_dialogue(spark, feed, tmp_path):
+    draws, turns = random.Random(3), []
+    intents = ["Buy_info", "Buy_info", "Comparison_info", "yes", "no", "Bye", None]
+    for n in range(600):
+        sent = n // 4 - draws.choice([0, 0, 0, 3, 9, 15, -40])
+        slots = draws.sample([BRAND, ("colour", "red"), ("product_name", "k5")], n % 3 // 2)
+        turns.append(turn(n, draws.randrange(90), sent, n // 4, draws.choice(intents), *slots))
+    stream, store = sessions.guided_dialogues(spark, str(tmp_path)), sessions.session_store(feed)
+    store.log, stream.sink.log = replace(store.log, fan_in=2), replace(stream.sink.log, fan_in=3)
+    for batch_no, end in enumerate(range(75, 601, 75)):
+        batch = [*turns[end - 75 : end], *draws.sample(turns[:end], 20)]
+        stream.process(store, spark.createDataFrame(arrow_table("guided_turns", batch)), batch_no)
+        assert len(store.log.manifest().parts) <= 2
+    assert store.log.read().count() < 1.5 * store.turns(store.progress()).count()
+    stream.flush(feed)
+    data_dir = write_tables(tmp_path / "in", {"guided_turns": turns})
+    assert_same_rows(stream.read(), ask_duckdb(data_dir, specification("stream_dialogue_state")))
+    assert not store.log.manifest().parts
+
+
+def numbers(spark, first: int, count: int):
+    return spark.range(first, first + count, numPartitions=1).selectExpr(
+        "id", "date_add(DATE '2025-03-01', int(id / 1000)) AS day"
+    )
+
+
+def test_a_sink_has_few_files_after_two_hundred_batches(spark, tmp_path):
+    sink, n_files = Sink(spark, str(tmp_path), "id", "id long"), []
+    for batch_no in range(200):
+        sink.write(numbers(spark, 50 * batch_no, 50), batch_no)
+        n_files.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert max(n_files) < 40 and len(sink.read().inputFiles()) < 16
+    assert len(list((tmp_path / "manifests").glob("0*"))) < 16
+    assert rows_of(sink.read()) == [(n,) for n in range(10_000)]
+    again = numbers(spark, 3, 1).union(numbers(spark, 9_999, 2))
+    assert rows_of(sink.unseen(again, "day", 200).select("id")) == [(10_000,)]
+
+
+def test_a_merge_that_is_not_committed_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    def restarted() -> Sink:
+        sink = Sink(spark, str(tmp_path), "id", "id long")
+        sink.log = replace(sink.log, fan_in=2)
+        return sink
+
+    restarted().write(numbers(spark, 0, 2), 0)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(PartLog, "commit", crash)
+        restarted().write(numbers(spark, 2, 2), 1)
+    sink, earlier_parts = restarted(), set(map(str, (tmp_path / "parts").iterdir()))
+    assert sink.read().count() == 2
+    for batch_no in (1, 1, 2, 3, 4, 5):
+        sink.write(numbers(spark, 2 * batch_no, 2), batch_no)
+    assert rows_of(sink.read()) == [(n,) for n in range(12)]
+    assert earlier_parts <= set(sink.log.unused())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sink.write(numbers(spark, 50, 1), 0)
