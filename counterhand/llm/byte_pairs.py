@@ -140,9 +140,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, match_special: bool =
     special = vocabulary.special if match_special else {}
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        portions = bounded([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_encode(part["text"], shared.value, special) for part in portions])
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in bounded(pa.record_batch({"text": texts}) for texts in batches):
+            yield _encode(portion["text"], shared.value, special)
 
     # Keeps Spark from encoding a text again for each use of its tokens.
     once = encoded.asNondeterministic()
