@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from counterhand.llm.bloom import BloomFilters
 from counterhand.llm.columns import whole_text
-from counterhand.llm.phrase_runs import STRETCH_WORDS, count_runs
+from counterhand.llm.phrase_runs import count_runs
 from counterhand.operators.hot_keys import look_up
 from counterhand.sources.storage import checkpoint
 
@@ -44,13 +44,13 @@ def _longest_windows(runs: DataFrame, columns: list[str]) -> DataFrame:
     words = runs.selectExpr(
         "*", "xxhash64(run) AS hash", "posexplode(split(run, ' ')) AS (at, word)"
     )
-    in_run = Window.partitionBy("hash", "run", "lang").orderBy("at")
+    in_run = Window.partitionBy("hash", "run", "lang", "n_own").orderBy("at")
     following = {
         name: F.lead("word", distance, _PADDING).over(in_run)
         for distance, name in enumerate(columns[1:], 1)
     }
     windows = words.withColumns({columns[0]: F.col("word"), **following})
-    return windows.where(F.col("at") < STRETCH_WORDS).select("lang", *columns, "count")
+    return windows.where("at < n_own").select("lang", *columns, "count")
 
 
 def frequent_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:

@@ -1,9 +1,9 @@
 """Cutting a corpus into the runs of words within which a frequent phrase can lie.
 
-A phrase is at most as frequent as any two adjacent words in it. A first pass adds all pairs up in
-hashed counters (Park, Chen and Yu, 1995). A counter can only overstate a pair, so cutting the texts
-wherever it stays low loses no frequent phrase. What is left is mostly short runs that repeat, and
-each of them is shuffled once with its count.
+A phrase is at most as frequent as any two or three adjacent words in it. A first pass adds all
+those pairs and triples up in hashed counters (Park, Chen and Yu, 1995). A counter can only
+overstate them, so cutting the texts wherever it stays low loses no frequent phrase. What is left is
+mostly short runs that repeat, and each of them is shuffled once with its count.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from counterhand.llm.bloom import BloomFilters, might_contain
 from counterhand.sources.storage import checkpoint
 
 # A longer run is handed on in stretches of this many words.
-STRETCH_WORDS = 64
+_STRETCH_WORDS = 64
 
 # The characters that end a word, and those that also end a piece of text.
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\v\f\r"
@@ -35,11 +35,12 @@ _SLABS_PER_PARTITION = 4
 
 
 class _Words(NamedTuple):
-    """A batch's words, their rows, and the counter of the pair that each of ``firsts`` opens."""
+    """A batch's words and their rows, where pairs and triples start, and the counters of both."""
 
     words: pa.Array
     rows: np.ndarray
-    firsts: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
     counters: np.ndarray
 
 
@@ -52,14 +53,17 @@ def _read(batch: pa.RecordBatch, n_slabs: int) -> _Words:
 
     continues = np.arange(len(words) + 1) > 0
     continues[np.searchsorted(starts, np.flatnonzero(_IS_BREAK[content]))] = False
-    firsts = np.flatnonzero(continues) - 1
+    pairs = np.flatnonzero(continues) - 1
+    has_third = continues[pairs + 2]
 
     coded = words.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
     hashes = hashes[coded.indices.to_numpy()] ^ batch["lang_hash"].to_numpy().view(np.uint64)[rows]
-    pairs = scrambled(hashes[firsts]) + hashes[firsts + 1]
-    return _Words(words, rows, firsts, pairs % np.uint64(n_slabs << _SLAB_BITS))
+    of_pairs = scrambled(hashes[pairs]) + hashes[pairs + 1]
+    of_triples = scrambled(of_pairs[has_third]) + hashes[pairs[has_third] + 2]
+    counters = np.append(of_pairs, of_triples) % np.uint64(n_slabs << _SLAB_BITS)
+    return _Words(words, rows, pairs, pairs[has_third], counters)
 
 
 def _counter_hashes(counters: np.ndarray) -> np.ndarray:
@@ -91,23 +95,34 @@ def _full_counters(texts: DataFrame, min_count: int, n_slabs: int) -> DataFrame:
     return checkpoint(tallies.groupBy("slab").applyInArrow(add_up, "hash long"))
 
 
-def _stretches(read: _Words, joined: np.ndarray, overlap: int) -> tuple[np.ndarray, pa.Array]:
-    """The row and the wording of each stretch, given the words that are ``joined`` to the next."""
+def _stretches(
+    read: _Words, is_full: np.ndarray, overlap: int
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each stretch's row, wording and number of own words.
+
+    A word shares its run with the next if both lie in a triple that may be frequent. The last own
+    word is followed by one more if their pair may be.
+    """
     positions = np.arange(len(read.words) + 1)
-    opens_run = np.ones(len(positions), bool)
-    opens_run[joined + 1] = False
+    has_next, opens_run = np.zeros(len(positions), bool), np.ones(len(positions), bool)
+    has_next[read.pairs] = is_full[: len(read.pairs)]
+    triples = read.triples[is_full[len(read.pairs) :]]
+    opens_run[triples + 1] = ~(has_next[triples] & has_next[triples + 1])
+
     run_starts, run_of = positions[opens_run], np.cumsum(opens_run[:-1]) - 1
-    starts = np.flatnonzero((positions[:-1] - run_starts[run_of]) % STRETCH_WORDS == 0)
-    sizes = np.minimum(run_starts[run_of[starts] + 1] - starts, STRETCH_WORDS + overlap)
+    starts = np.flatnonzero((positions[:-1] - run_starts[run_of]) % _STRETCH_WORDS == 0)
+    stops = run_starts[run_of[starts] + 1]
+    sizes = np.minimum(stops + has_next[stops - 1] - starts, _STRETCH_WORDS + overlap)
     members = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return read.rows[starts], pc.binary_join(to_lists(read.words.take(members), sizes), b" ")
+    wordings = pc.binary_join(to_lists(read.words.take(members), sizes), b" ")
+    return read.rows[starts], wordings, np.minimum(stops - starts, _STRETCH_WORDS)
 
 
 def count_runs(texts: DataFrame, min_count: int, overlap: int, filters: BloomFilters) -> DataFrame:
     """From ``lang`` and ``text``, the ``count`` of each ``lang`` and space-joined ``run``.
 
-    Every word of every text is among the first ``STRETCH_WORDS`` of exactly one run. Up to
-    ``overlap`` further words only show how a long run goes on. Neither column may be null.
+    Every word of every text is among the first ``n_own`` of exactly one run. Up to ``overlap``
+    further words only show how the text goes on. Neither column may be null.
 
     The filter of full counters is broadcast within the bound of ``filters``. If they crowd it,
     fewer cuts are made and the runs are longer, which changes only the cost.
@@ -121,12 +136,12 @@ def count_runs(texts: DataFrame, min_count: int, overlap: int, filters: BloomFil
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             read = _read(batch, n_slabs)
-            joined = read.firsts[might_contain(shared.value, _counter_hashes(read.counters))]
-            rows, runs = _stretches(read, joined, overlap)
-            found = pa.table({"lang": batch["lang"].take(rows), "run": runs})
-            counted = found.group_by(["lang", "run"], False).aggregate([([], "count_all")])
+            is_full = might_contain(shared.value, _counter_hashes(read.counters))
+            rows, runs, n_own = _stretches(read, is_full, overlap)
+            found = pa.table({"lang": batch["lang"].take(rows), "run": runs, "n_own": n_own})
+            counted = found.group_by(found.column_names, False).aggregate([([], "count_all")])
             yield from counted.to_batches()
 
-    runs = texts.mapInArrow(cut, "lang string, run binary, count_all long")
-    worded = runs.groupBy("lang", F.col("run").cast("string").alias("run"))
+    runs = texts.mapInArrow(cut, "lang string, run binary, n_own long, count_all long")
+    worded = runs.groupBy("lang", F.col("run").cast("string").alias("run"), "n_own")
     return worded.agg(F.sum("count_all").alias("count"))
