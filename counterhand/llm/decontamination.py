@@ -3,20 +3,24 @@
 A short item and a long document that quotes it have a Jaccard similarity near 0, so signatures of
 equal length would almost never meet. Here the sketches follow the sizes instead:
 
-1. Items are partitioned by their number of shingles. An item's sketch is its smallest hashes, as
-   many as its partition needs for a contained item not to be missed.
-2. A partition's ceiling is the largest hash in its sketches. A document's sketch is its hashes up
-   to the ceilings of the partitions that are small enough to fit in it, so it grows with the text.
-3. A document and an item whose sketches share enough values are compared shingle by shingle.
+1. Items are partitioned by their number of shingles, and an item's sketch is its smallest hashes.
+   A document that holds the item can lack only so many of them, by the partition's size.
+2. Just over that many values are probed, those that the fewest other items have. A stem such as
+   "which of the following statements" therefore brings no candidates.
+3. A partition's ceiling is the largest hash that it probes. A document's sketch is its hashes up to
+   the ceilings of the partitions that are small enough to fit in it, so it grows with the text.
+4. A document and an item whose sketches share enough values are compared shingle by shingle.
+
+An item with fewer words than a shingle is one shingle of its own width, in a partition of its own.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import let
@@ -24,57 +28,66 @@ from counterhand.llm.columns import document_key, packed, unpacked, whole_text
 from counterhand.operators.hot_keys import fits_broadcast, look_up
 from counterhand.sources.storage import checkpoint
 
+# Scripts without spaces, where a character counts as a word: Thai, Lao, Burmese, Khmer, Kana, Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SIZE_CLASSES = 32
+_ITEMS_PER_ROW = 64
 
 
 @dataclass(frozen=True)
 class Containment:
     """A document holds an item if it has ``min_share`` per cent of the item's distinct shingles.
 
-    A pair is verified if its sketches share ``min_hits`` values, and one at the very threshold is
-    overlooked with at most ``miss_probability``. A whole quotation is never overlooked.
+    A pair is verified if ``min_hits`` probes find it. An item with up to ``sketch_size`` shingles
+    is never overlooked, nor is a whole quotation. A longer one at the very threshold is overlooked
+    with at most ``miss_probability``.
     """
 
     shingle_words: int = 5
     min_share: int = 75
     min_hits: int = 2
+    sketch_size: int = 64
     miss_probability: float = 1e-9
     max_broadcast_bytes: int = 64 << 20
 
-    def sketch_size(self, n_shingles: int) -> int:
-        """How many hashes to keep of items with up to this many shingles."""
-        share = self.min_share / 100
-        certain = n_shingles * (100 - self.min_share) // 100 + self.min_hits
+    def most_missing(self, n_shingles: int) -> int:
+        """How many values of its sketch a contained item with up to this many shingles can lack."""
+        k, share = self.sketch_size, self.min_share / 100
+        chances = (math.comb(k, j) * share**j * (1 - share) ** (k - j) for j in range(k + 1))
+        fewest_found = sum(total <= self.miss_probability for total in accumulate(chances))
+        return min(n_shingles * (100 - self.min_share) // 100, k - fewest_found)
 
-        def miss(k: int) -> float:
-            too_few = range(self.min_hits)
-            return sum(math.comb(k, j) * share**j * (1 - share) ** (k - j) for j in too_few)
 
-        sizes = count(self.min_hits)
-        return next(k for k in sizes if k >= certain or miss(k) <= self.miss_probability)
+def _words() -> Column:
+    """The text's words, without case and punctuation."""
+    text = F.lower(whole_text())
+    is_ascii = F.length(whole_text()) == F.octet_length(whole_text())
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, f"[{_UNSPACED}]", " $0 "))
+    return F.regexp_extract_all(spaced, F.lit(_WORD), 0)
 
 
-def _shingles(width: int, combine: Callable[..., Column] = partial(F.concat_ws, " ")) -> Column:
-    """The text's runs of ``width`` words, ignoring case and punctuation; a shorter text is one."""
-
-    def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        found = F.transform(
-            starts, lambda at: combine(*(F.get(words, at + k) for k in range(width)))
-        )
-        return F.when(F.size(words) > 0, found).otherwise(F.array())
-
-    return let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0), runs)
+def _shingles(
+    words: Column, width: int, combine: Callable[..., Column] = partial(F.concat_ws, " ")
+) -> Column:
+    """The runs of ``width`` words. Fewer words are one run, the same as at their own width."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    runs = F.transform(starts, lambda at: combine(*(F.get(words, at + k) for k in range(width))))
+    return F.when(F.size(words) > 0, runs).otherwise(F.array())
 
 
 def _shingled_items(items: DataFrame, settings: Containment) -> DataFrame:
-    distinct = items.select("item_id", "text").distinct()
+    worded = items.select("item_id", "text").distinct().withColumn("words", _words())
+    words, width = F.col("words"), settings.shingle_words
     shingled = checkpoint(
-        distinct.select(
+        worded.select(
             F.struct("item_id", F.xxhash64("text").alias("content")).alias("item"),
-            F.array_distinct(_shingles(settings.shingle_words)).alias("shingles"),
-            F.array_distinct(_shingles(settings.shingle_words, F.xxhash64)).alias("hashes"),
+            F.least(F.size(words), F.lit(width)).alias("width"),
+            F.array_distinct(_shingles(words, width)).alias("shingles"),
+            F.array_distinct(_shingles(words, width, F.xxhash64)).alias("hashes"),
         )
     )
     n_shingles = F.size("shingles").cast("long")
@@ -82,28 +95,38 @@ def _shingled_items(items: DataFrame, settings: Containment) -> DataFrame:
     return shingled.where(n_shingles > 0).withColumns({"n_shingles": n_shingles, "needed": needed})
 
 
-def _item_sketches(items: DataFrame, settings: Containment) -> DataFrame:
-    """One row per item and hash of its sketch. Class c has the items of up to 2^c shingles."""
-    sizes = F.lit([settings.sketch_size(1 << size_class) for size_class in range(_SIZE_CLASSES)])
+def _probes(items: DataFrame, settings: Containment) -> DataFrame:
+    """One row per item and probed ``hash``, with the ``hits`` that a document must reach.
+
+    Class c has the items of up to 2^c shingles.
+    """
+    by_class = F.lit([settings.most_missing(1 << number) for number in range(_SIZE_CLASSES)])
     classed = items.withColumn("size_class", F.ceil(F.log2("n_shingles")).cast("int"))
-    sketch = F.slice(F.sort_array("hashes"), 1, F.get(sizes, "size_class"))
-    return checkpoint(
-        classed.select("item", "size_class", "needed", F.explode(sketch).alias("hash"))
-    )
+    missing = F.least(F.get(by_class, "size_class"), F.expr("n_shingles - needed")).alias("missing")
+    hits = F.least("needed", F.lit(settings.min_hits)).alias("hits")
+    sketch = F.explode(F.slice(F.sort_array("hashes"), 1, settings.sketch_size)).alias("hash")
+    sketches = classed.select("item", "width", "size_class", "needed", missing, hits, sketch)
+    holders = checkpoint(sketches.groupBy("hash").count())
+    rarity = F.row_number().over(Window.partitionBy("item").orderBy("count", "hash"))
+    ranked = look_up(sketches, holders, "hash", "item", count="count").withColumn("rarity", rarity)
+    return checkpoint(ranked.where("rarity <= missing + hits"))
 
 
-def _document_sketches(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
+def _document_sketches(docs: DataFrame, classes: Sequence[Row]) -> DataFrame:
     """One row per document and hash of its sketch."""
-    classes = index.groupBy("size_class").agg(F.min("needed"), F.max("hash")).collect()
 
-    def sketch(hashes: Column) -> Column:
-        fitting = (F.when(F.size(hashes) >= needed, ceiling) for _, needed, ceiling in classes)
-        highest = F.array_max(F.array(*fitting).cast("array<long>"))
-        return let(highest, lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
+    def sketch(width: int, hashes: Column) -> Column:
+        own = (it for it in classes if it.width == width)
+        fitting = F.array(*(F.when(F.size(hashes) >= it.needed, it.ceiling) for it in own))
+        return let(F.array_max(fitting), lambda top: F.filter(hashes, lambda value: value <= top))
+
+    def of_all_widths(words: Column) -> Column:
+        widths = {it.width for it in classes}
+        each = (let(_shingles(words, it, F.xxhash64), partial(sketch, it)) for it in widths)
+        return F.concat(*each) if widths else F.array().cast("array<long>")
 
     keyed = docs.select(document_key().alias("document"), "text")
-    hashes = F.explode(let(_shingles(width, F.xxhash64), sketch))
-    return keyed.select("document", hashes.alias("hash"))
+    return keyed.select("document", F.explode(let(_words(), of_all_widths)).alias("hash"))
 
 
 def _meet(sketches: DataFrame, index: DataFrame, max_bytes: int) -> DataFrame:
@@ -119,12 +142,12 @@ def _meet(sketches: DataFrame, index: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, settings: Containment) -> DataFrame:
-    index = _item_sketches(items, settings)
-    sketches = _document_sketches(docs, index, settings.shingle_words)
-    hits = _meet(sketches, index.drop("size_class"), settings.max_broadcast_bytes)
-    counted = hits.groupBy("document", "item", "needed").count()
-    enough = F.col("count") >= F.least("needed", F.lit(settings.min_hits))
-    return checkpoint(counted.where(enough).select("document", "item"))
+    probes, limits = _probes(items, settings), ("min(needed) AS needed", "max(hash) AS ceiling")
+    classes = probes.groupBy("width", "size_class").agg(*map(F.expr, limits)).collect()
+    index = probes.select("hash", "item", "hits")
+    met = _meet(_document_sketches(docs, classes), index, settings.max_broadcast_bytes)
+    counted = met.groupBy("document", "item", "hits").count()
+    return checkpoint(counted.where("count >= hits").select("document", "item"))
 
 
 def _by_document(docs: DataFrame, facts: DataFrame, how: str, settings: Containment) -> DataFrame:
@@ -134,22 +157,31 @@ def _by_document(docs: DataFrame, facts: DataFrame, how: str, settings: Containm
 
 
 def _contained(docs: DataFrame, items: DataFrame, settings: Containment) -> DataFrame:
-    """The verified pairs. A text is shingled once, however many items it is compared with."""
+    """The verified pairs. A text is shingled once for a row of several items."""
     items = _shingled_items(items, settings)
     pairs = _candidates(docs, items, settings)
-    sought = look_up(pairs, items.drop("hashes"), "item", "document")
-    sought = sought.withColumn("shingle", F.explode("shingles"))
-    texts = docs.select(document_key().alias("document"), "text")
-    present = F.array_intersect(_shingles(settings.shingle_words), "sought")
-    found = (
-        _by_document(texts, pairs.select("document"), "left_semi", settings)
-        .join(sought.groupBy("document").agg(F.collect_set("shingle").alias("sought")), "document")
-        .select("document", F.explode(present).alias("shingle"))
+    number = F.row_number().over(Window.partitionBy("document").orderBy("width", "item"))
+    sought = (
+        look_up(pairs, items.drop("hashes"), "item", "document")
+        .withColumn("row_no", F.floor(number / _ITEMS_PER_ROW))
+        .groupBy("document", "width", "row_no")
+        .agg(F.expr("collect_list(struct(item, n_shingles, needed, shingles)) AS sought"))
     )
+
+    def shingles(words: Column) -> Column:
+        widths = range(1, settings.shingle_words + 1)
+        return F.coalesce(*(F.when(F.col("width") == it, _shingles(words, it)) for it in widths))
+
+    texts = docs.select(document_key().alias("document"), "text")
+    present = F.array_intersect(let(_words(), shingles), F.flatten("sought.shingles"))
     return checkpoint(
-        sought.join(found, ["document", "shingle"], "left_semi")
-        .groupBy("document", "item", "n_shingles", "needed")
-        .agg(F.count("*").alias("n_shared"))
+        _by_document(texts, pairs.select("document"), "left_semi", settings)
+        .dropDuplicates(["document"])
+        .join(sought, "document")
+        .select("document", "sought", present.alias("present"))
+        .select("document", "present", F.inline("sought"))
+        .withColumn("n_shared", F.size(F.array_intersect("present", "shingles")).cast("long"))
+        .drop("present", "shingles")
         .where("n_shared >= needed")
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
     )
@@ -162,10 +194,10 @@ def contained_items(
 
     ``containment`` is exact: ``n_shared`` of the item's ``n_shingles``, anywhere in the text.
 
-    A null or wordless text or item matches nothing, and an item shorter than a shingle matches only
-    a text with just its words. Repeated rows count once; items with equal texts and different ids
-    are all reported. Null ids are reported as null. If either table is empty, so is the result.
-    Other columns are ignored.
+    A null or wordless text or item matches nothing, and very long ones are read whole. An item
+    shorter than a shingle matches wherever its words stand together. Repeated rows count once;
+    items with equal texts and different ids are all reported. Null ids are reported as null. If
+    either table is empty, so is the result. Other columns are ignored.
     """
     pairs = _contained(docs, items, settings)
     return pairs.select("document.doc_id", "item.item_id", "n_shingles", "n_shared", "containment")

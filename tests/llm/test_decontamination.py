@@ -1,11 +1,12 @@
 """Containment search against a comparison of every document with every item."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 import regex
 
-from counterhand.llm import jobs
+from counterhand.llm import decontamination, jobs
 from counterhand.llm.decontamination import (
     Containment,
     contained_items,
@@ -27,18 +28,23 @@ from tests.llm.support import (
 ITEMS = "item_id long, text string"
 
 
-def shingles_of(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+@cache
+def shingles_of(text, width=5):
+    unspaced = r"[\p{Han}\p{Hiragana}\p{Thai}]"
+    word = rf"{unspaced}|(?:(?!{unspaced})[\p{{L}}\p{{M}}\p{{N}}])+"
+    words = regex.findall(word, (text or "").lower())
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 def brute_force(docs, items):
-    sought = [(item_id, shingles_of(text)) for item_id, text in set(items)]
+    sought = [
+        (item_id, item, len(min(item))) for item_id, it in set(items) if (item := shingles_of(it))
+    ]
     return Counter(
-        (doc_id, item_id, len(item), len(item & held), len(item & held) / len(item))
-        for doc_id, held in ((doc_id, shingles_of(text)) for doc_id, text in set(docs))
-        for item_id, item in sought
-        if item and 100 * len(item & held) >= 75 * len(item)
+        (doc_id, item_id, len(item), n_shared, n_shared / len(item))
+        for doc_id, text in set(docs)
+        for item_id, item, width in sought
+        if 100 * (n_shared := len(item & shingles_of(text, width))) >= 75 * len(item)
     )
 
 
@@ -64,9 +70,35 @@ def test_items_of_every_size_are_found(spark, like_a_cluster, max_broadcast_byte
     assert {0.75, 1.0} <= {pair[-1] for pair in expected}
 
 
-def test_sketches_stop_growing_with_the_items():
-    sizes = [Containment().sketch_size(1 << size_class) for size_class in range(32)]
-    assert sizes == sorted(sizes) and sizes[4] == 6 and sizes[10] == sizes[31] < 25
+def test_probes_stop_growing_with_the_items():
+    missing = [Containment().most_missing(1 << size_class) for size_class in range(32)]
+    assert missing == sorted(missing) and missing[4] == 4 and missing[10] == missing[31] < 42
+
+
+def test_short_items_and_unspaced_scripts_are_found_inside_long_documents(spark):
+    asked = ["Ishmael", "Moby Dick", "Name the whale.", "Who wrote Moby Dick?"]
+    asked += ["中国的首都是哪里？", "你好", "これはなんですか", "เมืองหลวงของไทย"]
+    docs = [(n, f"{prose(n, 2_000)} 他问{text}我不知道 {prose(-n, 50)}") for n, text in enumerate(asked)]
+    docs.append((9, "Who wrote it? Dick Moby, name a whale. 好你"))
+    found = contained_items(documents(spark, docs), small_table(spark, enumerate(asked), ITEMS))
+    pairs = Counter(map(tuple, found.collect()))
+    assert pairs == brute_force(docs, list(enumerate(asked)))
+    assert {pair[:2] for pair in pairs} == {(3, 1), *zip(range(8), range(8))}
+
+
+def test_a_stem_that_all_items_and_documents_share_brings_no_candidates(spark, monkeypatch):
+    def counting(*arguments):
+        found = candidates(*arguments)
+        assert found.count() == 20
+        return found
+
+    stem = "which of the following statements best describes the"
+    candidates = decontamination._candidates
+    items = [(n, f"{stem} {prose(n + 2_000, 8 + n % 150)}") for n in range(2_000)]
+    docs = [(n, f"{prose(n, 30)} {stem if n % 100 else items[n][1]} {n}") for n in range(2_000)]
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    found = contained_items(documents(spark, docs), small_table(spark, items, ITEMS))
+    assert sorted(row[:2] for row in found.collect()) == [(n, n) for n in range(0, 2_000, 100)]
 
 
 def test_only_rows_with_an_item_are_marked_and_dropped(spark):
