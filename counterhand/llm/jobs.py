@@ -146,12 +146,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a weighted mix of the sources takes from each document."""
+    """How many words a weighted mix of the sources takes from each document, and where they go."""
     docs = read_corpus_table(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
-    taken = plan.placements.groupBy("document").agg(F.sum("size").alias("taken"))
+    piece = F.struct("epoch", "first_word", "n_words", "shard", "position")
+    taken = plan.pieces.groupBy("document").agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
     return plan.documents.join(taken, "document", "left").select(
-        "document.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
+        "document.doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        F.coalesce("pieces", F.array()).alias("pieces"),
     )
 
 

@@ -2,8 +2,9 @@
 
 Each source is a stream of words: its documents in a seeded random order, repeated if need be. The
 stream is cut into as many blocks as its target needs. A splitting tree shares these quotas among
-the shards, each shard draws its own range of the permuted blocks, and its documents are shuffled.
-Only keys and sizes take part; texts are joined in at the end.
+the shards, each shard draws its own range of the permuted blocks and shuffles them, and the mix
+takes of each document what the drawn blocks cover. Only keys and sizes take part; texts are joined
+in at the end.
 """
 
 from collections.abc import Sequence
@@ -41,11 +42,12 @@ class MixPlan:
     """A mix without its texts. Both tables have the key ``document``, which holds the ``doc_id``.
 
     ``documents`` has every document's ``size`` in words and its source's ``source_size`` and
-    ``target``. ``placements`` has one row per use: ``size``, ``epoch``, ``shard``, ``shuffle_key``.
+    ``target``. ``pieces`` has one row per document and block that covers some of it in an
+    ``epoch``: ``n_words`` from its ``first_word``, which go to a ``shard`` at a ``position``.
     """
 
     documents: DataFrame
-    placements: DataFrame
+    pieces: DataFrame
 
 
 def _source_key() -> Column:
@@ -83,8 +85,10 @@ def _sources(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     given = usable.groupBy(_source_key().alias("source")).agg(F.max("weight").alias("weight"))
     weighted = checkpoint(sizes.join(given, "source", "left").fillna({"weight": 0}))
-    quota = F.ceil(F.col("target") / mixture.block_words)
-    return _with_targets(weighted, mixture).withColumn("quota", quota)
+    quota = f"(length + {mixture.block_words - 1}) DIV {mixture.block_words} AS quota"
+    return _with_targets(weighted, mixture).selectExpr(
+        "*", "bigint(round(target)) AS length", quota
+    )
 
 
 def _draws(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,22 +103,35 @@ def _draws(sources: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _permuted(block: Column, seed: int) -> Column:
-    """The draw that takes a block: an affine permutation of its source's quota."""
-    shift = draw(F.col("quota"), seed, "blocks", "source")
-    return ((block.cast("decimal(18, 0)") * _STRIDE + shift) % F.col("quota")).cast("long")
+def _blocks(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each drawn ``block`` of a ``source``, with its ``shard`` and its first word's place there.
+
+    An affine permutation of a source's quota turns a draw into a block.
+    """
+    width, shift = mixture.block_words, draw(F.col("quota"), mixture.seed, "blocks", "source")
+    block = (F.col("draw").cast("decimal(18, 0)") * _STRIDE + shift) % F.col("quota")
+    streams = sources.select("source", "quota", "length")
+    drawn = (
+        look_up(_draws(sources, mixture), streams, "source", "draw", count="quota")
+        .select("source", "shard", "length", block.cast("long").alias("block"))
+        .withColumn("n_words", F.expr(f"least({width}, length - block * {width})"))
+        .withColumn("place", F.xxhash64(F.lit(mixture.seed), "shard", "source", "block"))
+    )
+    shuffled = sum_before(drawn, "shard", ["place", "source", "block"], "n_words")
+    return shuffled.selectExpr("source", "block", "shard", "n_words", "before AS block_position")
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> MixPlan:
-    """Decide how often each document is used and where. ``weights`` has ``source`` and ``weight``.
+    """Decide which words of each document go where. ``weights`` has ``source`` and ``weight``.
 
-    Documents stay whole: one belongs to the block that holds its middle. A source thus misses its
-    target by at most half a document, and its documents' numbers of uses differ by at most one.
+    Every source meets its target to the word, and each shard's positions run from 0 without a gap.
+    A very long text simply spans many blocks.
 
     A null source is a source like any other. A source without a positive, finite weight gives
     nothing, and of several weights the largest counts. A null or wordless text is never taken. Rows
     equal in id, source and text are one document, and ids may be null. No rows give an empty plan,
-    and other columns are ignored. The plan depends on the seed, not on the order of the rows.
+    and other columns are ignored. The plan depends on the seed, not on the order of the rows: where
+    hashes tie, the smaller id or block comes first.
     """
     size = F.size(words(whole_text())).cast("long").alias("size")
     keys = document_key("source").alias("document"), _source_key().alias("source")
@@ -124,27 +141,42 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     streams = sum_before(shuffled, "source", ["place", "document"], "size")
     documents = checkpoint(look_up(streams, sources, "source", "document", count="n"))
 
-    middle = F.col("epoch") * F.col("source_size") + F.col("before") + F.col("size") / 2
-    shuffle_key = F.xxhash64(F.lit(mixture.seed), "shard", "epoch", "document")
-    placements = (
+    width = mixture.block_words
+    pieces = (
         documents.withColumn("epoch", F.explode(F.lit(list(range(mixture.max_epochs)))))
-        .where((F.col("size") > 0) & (middle < F.col("target")))
-        .withColumn("quota", F.greatest("quota", F.lit(1)))
-        .withColumn("draw", _permuted(F.floor(middle / mixture.block_words), mixture.seed))
-        .join(_draws(sources, mixture).hint("merge"), ["source", "draw"])
-        .select("document", "size", "epoch", "shard", shuffle_key.alias("shuffle_key"))
+        .withColumn("start", F.expr("epoch * source_size + before"))
+        .where("size > 0 AND start < length")
+        .selectExpr(
+            "*", f"explode(sequence(start DIV {width}, (start + size - 1) DIV {width})) block"
+        )
+        .join(_blocks(sources, mixture).hint("merge"), ["source", "block"])
+        .selectExpr("*", f"block * {width} - start AS lead", "greatest(lead, 0) AS first_word")
+        .selectExpr(
+            "document",
+            "size",
+            "epoch",
+            "first_word",
+            "least(lead + n_words, size) - first_word AS n_words",
+            "shard",
+            "block_position + first_word - lead AS position",
+        )
     )
-    return MixPlan(documents.select("document", "size", "source_size", "target"), placements)
+    return MixPlan(documents.select("document", "size", "source_size", "target"), pieces)
 
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(), annotate: bool = True
 ) -> DataFrame:
-    """The mix of ``plan_mix``: one row per use of a document, shard by shard and shuffled in each.
+    """The mix of ``plan_mix`` in whole documents: one row per use, where its middle word went.
 
-    With ``annotate``, ``shard`` and ``epoch`` are added, replacing input columns of those names.
+    A source thus misses its target by at most half a document. With ``annotate``, ``shard`` and
+    ``epoch`` are added, replacing input columns of those names, and the rows are in the order of
+    the mix. Without it they are not sorted, for a caller that shards them itself.
     """
+    pieces = plan_mix(docs, weights, mixture).pieces
+    uses = pieces.where("size DIV 2 - first_word BETWEEN 0 AND n_words - 1")
     texts = packed(docs, document=document_key("source")).dropDuplicates(["document"])
-    placed = texts.join(plan_mix(docs, weights, mixture).placements, "document")
-    ordered = placed.orderBy("shard", "shuffle_key")
-    return unpacked(ordered, shard="shard", epoch="epoch") if annotate else ordered.select("row.*")
+    placed = texts.join(uses, "document")
+    if not annotate:
+        return placed.select("row.*")
+    return unpacked(placed.orderBy("shard", "position"), shard="shard", epoch="epoch")

@@ -61,7 +61,7 @@ def test_quotas_are_split_exactly_and_evenly(spark, n_shards, sources_per_tree):
     assert sorted(sizes) == list(range(n_shards)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
-def test_sources_come_near_their_capped_targets(spark, like_a_cluster, tmp_path):
+def test_sources_meet_their_capped_targets_in_gapless_shards(spark, like_a_cluster, tmp_path):
     sources = ["hot"] * 400 + ["B", "é", "a", "a", "", *["mid"] * 40, *[None] * 90, *["z"] * 60]
     rows = [(n, prose(n, 5 + n % 60), "en", source) for n, source in enumerate(sources)]
     rows += [(-1, None, None, "silent"), (-2, "", None, "hot"), (-3, prose(0, 9_000), None, "hot")]
@@ -78,9 +78,24 @@ def test_sources_come_near_their_capped_targets(spark, like_a_cluster, tmp_path)
         assert all(
             (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
         )
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
-        uses = {row.taken / row.size for row in own if row.size} or {0}
-        assert uses <= {0, 1, 2, 3} and max(uses) - min(uses) <= 1
+        assert abs(sum(row.taken for row in own) - target) <= 0.5
+        uses = [row.taken / row.size for row in own if row.size] or [0]
+        assert max(uses) <= min(3, min(uses) + 1) and sum(n % 1 > 0 for n in uses) <= 1
+
+    laid_out = [
+        (piece.shard, piece.position + k, row.doc_id, piece.epoch, piece.first_word + k)
+        for row in found.values()
+        for piece in row.pieces
+        for k in range(piece.n_words)
+    ]
+    assert sorted(word[2:] for word in laid_out) == sorted(
+        (row.doc_id, *divmod(k, row.size)) for row in found.values() for k in range(row.taken)
+    )
+    n_words = Counter(word[0] for word in laid_out)
+    assert sorted(word[:2] for word in laid_out) == [
+        (shard, position) for shard in range(16) for position in range(n_words[shard])
+    ]
+    assert len(n_words) == 16 and max(n_words.values()) <= 2 * Mixture().block_words
 
 
 def test_the_mix_is_shuffled_and_does_not_depend_on_the_order_of_rows(spark):
@@ -89,7 +104,8 @@ def test_the_mix_is_shuffled_and_does_not_depend_on_the_order_of_rows(spark):
         spark, [("a", 1.0), ("b", 1.0), ("c", 9.0)], "source string, weight double"
     )
     mixture = Mixture(n_shards=4, block_words=10)
-    mixed = as_dicts(mix_sources(with_clashing_columns(documents(spark, rows)), weights, mixture))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'x' shard", "'y' epoch")
+    mixed = as_dicts(mix_sources(docs, weights, mixture))
     again = mix_sources(documents(spark, rows[::-1] + rows[:9]).repartition(3), weights, mixture)
     assert [row["doc_id"] for row in mixed] == [row.doc_id for row in again.collect()]
     assert keeps_clashing_columns(mixed)
