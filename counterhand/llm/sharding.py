@@ -5,9 +5,10 @@ a time, so any run of it covers a compact box, and each file spans a narrow rang
 dimension.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import Any
 
 import numpy as np
@@ -81,12 +82,19 @@ def _curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Colum
     return position(*dimensions)
 
 
+def _scattered(slot: Column, size: int) -> Column:
+    """Permute a shard's slots by steps of about the golden section, which spread any run evenly."""
+    stride = next(n for n in count(round(size * (5**0.5 - 1) / 2)) if math.gcd(n, size) == 1)
+    return (slot.cast("decimal(19)") * stride % size).cast("long")
+
+
 def shard_by_curve(
     docs: DataFrame,
     dimensions: Sequence[str],
     n_shards: int,
     bits: int = 10,
     content: str = "text",
+    scatter: bool = False,
 ) -> DataFrame:
     """Every row in the curve's order, with its ``curve_index``, ``shard`` and gapless ``slot``.
 
@@ -95,8 +103,10 @@ def shard_by_curve(
     shards, as ties are ordered by ``doc_id`` and a hash of the ``content`` column.
 
     Nulls lie at the low end of their dimension, and null ids and texts are placed like any others.
-    Repeated rows get neighbouring slots. With fewer rows than shards, some shards stay empty, and
-    no rows give no rows. The result columns replace input columns of the same names.
+    A text's length plays no part. Repeated rows get neighbouring slots, unless ``scatter`` deals
+    each shard's slots so that neighbours on the curve lie far apart, as training wants. With fewer
+    rows than shards, some shards stay empty, and no rows give no rows. The result columns replace
+    input columns of the same names.
     """
     if not 0 < bits * len(dimensions) < 64 or n_shards < 1:
         raise ValueError("a curve needs 1 to 63 bits over all dimensions, and at least one shard")
@@ -116,7 +126,14 @@ def shard_by_curve(
         .withColumn("rank", F.col("first") + F.col("row_id") % (1 << _ROW_BITS))
         .withColumn("shard", F.expr(f"rank * {n_shards} DIV {n_rows}"))
     )
-    slot = F.expr(f"rank - (shard * {n_rows} + {n_shards - 1}) DIV {n_shards}")
+    start, end = (
+        F.expr(f"((shard + {k}) * {n_rows} + {n_shards - 1}) DIV {n_shards}") for k in (0, 1)
+    )
+    slot, fewest = F.col("rank") - start, max(n_rows // n_shards, 1)
+    if scatter:
+        slot = F.when(end - start == fewest, _scattered(slot, fewest)).otherwise(
+            _scattered(slot, fewest + 1)
+        )
     return unpacked(placed, curve_index="curve_index", shard=F.col("shard").cast("int"), slot=slot)
 
 
