@@ -15,18 +15,25 @@ from counterhand.sources.storage import store, work_folder
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and rejected documents, null and empty texts among them.
 
-    Repeated rows share their verdict, and ``n_chars`` follows the cleaned text.
+    Every line of a long text is judged. Repeated rows share their verdict, a document exactly at a
+    limit stays, and ``n_chars`` follows the cleaned text.
     """
     return quality.keep_good_text(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies, once. Rows without words or an id stay."""
+    """Keep the smallest id of each group of copies, once. Rows without words or an id stay.
+
+    Long texts are compared whole.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the rows that contain a benchmark item. Null and empty texts contain none."""
+    """Remove the rows that contain a benchmark item. Null and empty texts contain none.
+
+    An item is found anywhere in a long text, also at the very threshold. Repeats share their fate.
+    """
     items = jobs.read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, items)
 
@@ -34,15 +41,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source, the null one too, has its weight.
 
-    Repeated rows count as one document, and texts without words are left out.
+    Repeated rows count as one document, texts without words are left out, and long ones stay whole.
+    A seeded hash chooses among a source's documents, and the smaller id wins a tie.
     """
     weights = mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, annotate=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, even a repeat or one with nulls, ``curve_index``, ``shard`` and ``slot``."""
-    return sharding.shard_by_curve(docs, jobs.SHARD_DIMENSIONS, jobs.N_SHARDS)
+    """Give every row, even one with nulls or a long text, ``curve_index``, ``shard`` and ``slot``.
+
+    Ties on the curve go by id. The repeats of a document get slots far apart.
+    """
+    sharded = sharding.shard_by_curve(docs, jobs.SHARD_DIMENSIONS, jobs.N_SHARDS, scatter=True)
+    return sharded.sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
@@ -54,9 +66,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared folder."""
-    folder, docs = work_folder(spark, "corpus"), jobs.read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result in a new folder.
+
+    The last has one subfolder per shard. ``manifest`` beside it lists their files with the ranges
+    of their metadata, for ``sharding.files_to_read``.
+    """
+    folder, docs = output_dir or work_folder(spark, "corpus"), jobs.read_corpus_table(spark, sf_dir)
+    *filters, (last_name, last_stage) = STAGES
+    for name, stage in filters:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    sharded, shards = last_stage(spark, docs, sf_dir), f"{folder}/{last_name}"
+    store(sharding.write_shards(sharded, shards, jobs.SHARD_DIMENSIONS), f"{folder}/manifest")
+    return spark.read.schema(sharded.schema).parquet(shards)
