@@ -3,6 +3,7 @@
 import inspect
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -28,7 +29,8 @@ SCHEMAS = {
 JOBS = [
     job
     for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and job is not jobs.read_corpus_table
+    if job.__module__ == jobs.__name__
+    if job not in (jobs.read_corpus_table, jobs.training_triplets)
 ]
 
 
@@ -86,6 +88,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sharded == mixed
 
 
+def test_repeats_lie_apart_in_shard_folders_with_a_manifest(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 5 + n % 40), "en", "ab"[n % 2]) for n in range(300)]
+    documents(spark, rows * 3).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    stored = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    placed = sorted(stored.select("shard", "slot", "doc_id").collect())
+    manifest = spark.read.parquet(f"{tmp_path}/out/manifest").groupBy("shard").sum("n_rows")
+    sizes = sorted(manifest.collect())
+    assert [row[:2] for row in placed] == [(shard, k) for shard, n in sizes for k in range(n)]
+    assert len(placed) == 900 and len(list(tmp_path.glob("out/sharding/shard=*"))) == 16
+    assert not [a for a, b in pairwise(placed) if (a.shard, a.doc_id) == (b.shard, b.doc_id)]
+
+
 def test_shards_are_audited_by_bytes_and_checksums(spark, tmp_path):
     documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
     rows = jobs.hilbert_shards(spark, str(tmp_path)).collect()
