@@ -2,10 +2,13 @@
 
 Every distinct vector is a node that is linked to its nearest neighbours, and starts on the plane of
 the principal components. In each step a join brings it its neighbours' positions, which attract it.
-All nodes repel it, through their counts on a grid of fixed size (Linderman and others, 2019), so no
-step compares all pairs and only the grid is collected.
+All nodes repel it, through their counts on a grid (Linderman and others, 2019), so no step compares
+all pairs and only the grid is collected. The map's area follows the number of nodes.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,23 +17,40 @@ from pyspark.sql import functions as F
 
 from counterhand.functions.draws import DEFAULT_SEED
 from counterhand.models.layout import principal_plane
-from counterhand.operators.hot_keys import look_up
+from counterhand.operators.hot_keys import look_up, way_to_look_up
 from counterhand.operators.neighbours import Nearest, Probing, approximate_index
 from counterhand.sources.storage import checkpoint
 
-# The map is a square around the origin. Forces fade over a distance of about 1.
-_GRID_CELLS, _CELL_WIDTH = 256, 0.4
-_RADIUS = (_GRID_CELLS // 2 - 2) * _CELL_WIDTH
-_STARTING_SPREAD = 10
+# Forces fade over a distance of about 1, which cells of this width resolve.
+_CELL_WIDTH = 0.4
+_FEWEST_CELLS, MOST_CELLS = 256, 1_024
+_STARTING_SPREAD = 0.2
 _MOMENTUM = 0.5
 _STATE = ("x", "y", "dx", "dy")
 
 
-def _starting_positions(nodes: DataFrame, width: int) -> DataFrame:
+class _Grid(NamedTuple):
+    """A square around the origin, of so many ``cells`` along each side."""
+
+    cells: int
+    width: float
+
+    @classmethod
+    def for_nodes(cls, n_nodes: int, most_cells: int) -> "_Grid":
+        """About a cell's area for each node. Beyond ``most_cells``, the cells become wider."""
+        side = max(math.isqrt(n_nodes), _FEWEST_CELLS)
+        return cls(min(side, most_cells), _CELL_WIDTH * max(side / most_cells, 1))
+
+    @property
+    def radius(self) -> float:
+        return (self.cells // 2 - 2) * self.width
+
+
+def _starting_positions(nodes: DataFrame, width: int, grid: _Grid) -> DataFrame:
     plane = checkpoint(principal_plane(nodes, width).drop("vector"))
     spreads = plane.agg(F.stddev_pop("x"), F.stddev_pop("y")).first()
     squeezed = (
-        (_RADIUS * F.tanh(F.col(axis) * _STARTING_SPREAD / (spread or 1) / _RADIUS)).alias(axis)
+        (grid.radius * F.tanh(F.col(axis) * _STARTING_SPREAD / (spread or 1))).alias(axis)
         for axis, spread in zip("xy", spreads)
     )
     return plane.select("node", *squeezed).selectExpr("*", "0D AS dx", "0D AS dy")
@@ -44,36 +64,36 @@ def _links(nodes: DataFrame, width: int, k: int, seed: int) -> DataFrame:
     return index.join(nodes, ["node"]).selectExpr("node", f"{ranked} AS (rank, neighbour)")
 
 
-def _repulsion(positions: DataFrame) -> np.ndarray:
+def _repulsion(positions: DataFrame, grid: _Grid) -> np.ndarray:
     """The push of all nodes at each grid point, as a complex number."""
-    cells = ((F.round(F.col(axis) / _CELL_WIDTH) + _GRID_CELLS // 2).cast("int") for axis in "xy")
+    cells = ((F.round(F.col(axis) / grid.width) + grid.cells // 2).cast("int") for axis in "xy")
     column, row, count = positions.groupBy(*cells).count().toArrow().columns
-    density = np.zeros((2 * _GRID_CELLS, 2 * _GRID_CELLS))
+    density = np.zeros((2 * grid.cells, 2 * grid.cells))
     density[column.to_numpy(), row.to_numpy()] = count.to_numpy()
 
-    steps = np.fft.fftfreq(len(density)) * len(density) * _CELL_WIDTH
+    steps = np.fft.fftfreq(len(density)) * len(density) * grid.width
     offsets = steps[:, None] + 1j * steps
     closeness, spectrum = 1 / (1 + np.abs(offsets) ** 2), np.fft.fft2(density)
     crowding, push = (
         np.fft.ifft2(spectrum * np.fft.fft2(k)) for k in (closeness, closeness**2 * offsets)
     )
-    return push[:_GRID_CELLS, :_GRID_CELLS] * density.sum() / max(
+    return push[:grid.cells, :grid.cells] * density.sum() / max(
         (crowding.real * density).sum(), 1
     )
 
 
-def _interpolated(grid: np.ndarray, places: np.ndarray) -> np.ndarray:
-    corner, beyond = np.divmod(np.array([places.real, places.imag]) / _CELL_WIDTH, 1)
-    (column, row), (right, up) = corner.astype(int) + _GRID_CELLS // 2, beyond
+def _interpolated(push: np.ndarray, places: np.ndarray, grid: _Grid) -> np.ndarray:
+    corner, beyond = np.divmod(np.array([places.real, places.imag]) / grid.width, 1)
+    (column, row), (right, up) = corner.astype(int) + grid.cells // 2, beyond
     return sum(
-        grid[column + a, row + b] * np.abs((1 - a - right) * (1 - b - up))
+        push[column + a, row + b] * np.abs((1 - a - right) * (1 - b - up))
         for a in (0, 1)
         for b in (0, 1)
     )
 
 
-def _step(positions: DataFrame, links: DataFrame) -> DataFrame:
-    push = _repulsion(positions)
+def _step(positions: DataFrame, linked: DataFrame, grid: _Grid) -> DataFrame:
+    push = _repulsion(positions, grid)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in _STATE))
     def moved(neighbourhoods: pa.Array) -> pa.Array:
@@ -84,16 +104,15 @@ def _step(positions: DataFrame, links: DataFrame) -> DataFrame:
         shares = (rank > 0) / np.maximum(rank, 1)
         pulls = shares / (1 + np.abs(gaps) ** 2)
         force = np.add.reduceat(pulls * gaps, own)
-        force += np.add.reduceat(shares, own) * _interpolated(push, places[own])
+        force += np.add.reduceat(shares, own) * _interpolated(push, places[own], grid)
         speed = _MOMENTUM * (dx + 1j * dy)[own] + force / np.maximum(
             np.add.reduceat(pulls, own), 1e-9
         )
-        ends = np.clip([x[own] + speed.real, y[own] + speed.imag], -_RADIUS, _RADIUS)
+        ends = np.clip([x[own] + speed.real, y[own] + speed.imag], -grid.radius, grid.radius)
         return pa.StructArray.from_arrays([*ends, *(ends - [x[own], y[own]])], _STATE)
 
     return (
-        links.join(positions.withColumnRenamed("node", "neighbour"), "neighbour")
-        .groupBy("node")
+        linked.groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("rank", *_STATE))).alias("neighbourhood"))
         .select("node", moved("neighbourhood").alias("state"))
         .select("node", "state.*")
@@ -101,14 +120,25 @@ def _step(positions: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def lay_out(
-    rows: DataFrame, width: int, k: int = 10, steps: int = 20, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    width: int,
+    k: int = 10,
+    steps: int = 20,
+    seed: int = DEFAULT_SEED,
+    most_cells: int = MOST_CELLS,
 ) -> DataFrame:
     """Add ``x`` and ``y`` to rows with a unique ``example_id``; equal vectors share a place."""
     keyed = rows.withColumn("node", F.xxhash64("vector"))
     nodes = checkpoint(
         keyed.where("vector IS NOT NULL").select("node", "vector").dropDuplicates(["node"])
     )
-    links, positions = checkpoint(_links(nodes, width, k, seed)), _starting_positions(nodes, width)
+    links = checkpoint(_links(nodes, width, k, seed))
+    grid = _Grid.for_nodes(nodes.count(), most_cells)
+    positions = _starting_positions(nodes, width, grid)
+    join = way_to_look_up(positions)
     for _ in range(steps):
-        positions = checkpoint(_step(positions, links))
+        linked = join(
+            links, positions.withColumnRenamed("node", "neighbour"), "neighbour", "node", "inner"
+        )
+        positions = checkpoint(_step(positions, linked, grid))
     return look_up(keyed, positions, "node", "example_id", "left").select(*rows.columns, "x", "y")
