@@ -49,15 +49,16 @@ def find_phrases(texts: DataFrame, keys: Sequence[str], dictionary: DataFrame) -
             "ends": F.expr(text.piece_ends_sql("pieces")),
         }
     )
-    runs = PhraseTrie(dictionary).walk(tokenised)
+    entries = dictionary.select("phrase", "label")
+    is_small = is_plainly_small(entries)
+    runs = PhraseTrie(entries, shallow=is_small).walk(tokenised)
     candidates = runs.select(
         *keys,
         F.expr("array_join(slice(words, pos + 1, n), ' ') AS phrase"),
         F.expr("ends[pos + n - 1] AS end_char"),
         text.piece_text(F.expr("array_join(slice(pieces, pos + 1, n), '')")).alias("value"),
     )
-    entries = dictionary.select("phrase", "label")
-    if is_plainly_small(entries):
+    if is_small:
         found = candidates.join(F.broadcast(entries), "phrase")
     else:
         found = look_up(checkpoint(candidates), checkpoint(entries), "phrase", F.struct(*keys))

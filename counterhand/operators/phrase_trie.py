@@ -25,22 +25,29 @@ _IS_NODE = f"({_BITS}) & ~bits = 0"
 
 
 class PhraseTrie:
-    """The trie of a normalised dictionary."""
+    """The trie of a normalised dictionary.
 
-    def __init__(self, dictionary: DataFrame, buckets_per_depth: int = BUCKETS_PER_DEPTH):
-        self._n_buckets = buckets_per_depth
+    A ``shallow`` one stops after the first token. That is enough before a dictionary that is itself
+    broadcast, where a false candidate costs one probe and no shuffle.
+    """
+
+    def __init__(
+        self, dictionary: DataFrame, shallow: bool = False, n_buckets: int = BUCKETS_PER_DEPTH
+    ):
+        self._shallow, self._n_buckets = shallow, n_buckets
+        depths = [1] if shallow else [_WHOLE, *_DEPTHS]
         nodes = (
             dictionary.selectExpr("split(phrase, ' ') AS words")
-            .selectExpr("words", "size(words) AS n", f"explode(array{_WHOLE, *_DEPTHS}) AS depth")
+            .select("words", F.size("words").alias("n"), F.explode(F.lit(depths)).alias("depth"))
             .where("depth <= n")
             .selectExpr("*", f"xxhash64(slice(words, 1, IF(depth = {_WHOLE}, n, depth))) AS node")
         )
-        ends_next = f"n < 2 * depth OR depth = {_DEPTHS[-1]}"
+        ends_next = f"n < 2 * depth OR depth = {depths[-1]}"
         buckets = nodes.groupBy(F.expr(self._bucket("depth"))).agg(
             F.expr(f"bit_or({_BITS}) AS bits"),
             F.expr(f"collect_set(IF({ends_next}, n, NULL)) AS endings"),
         )
-        self._buckets = F.broadcast(checkpoint(buckets))
+        self._buckets = F.broadcast(buckets if shallow else checkpoint(buckets))
 
     def walk(self, tokenised: DataFrame) -> DataFrame:
         """A row for each run of a text's ``words`` that may be a phrase: ``n`` from ``pos``."""
@@ -48,7 +55,7 @@ class PhraseTrie:
         starts = tokenised.selectExpr("*", "posexplode_outer(words) AS (pos, word)")
         walks = self._probe(starts, 1, "xxhash64(word)", "inner").where(_IS_NODE)
         walks = walks.selectExpr(*given, "pos", "true AS lives", "endings AS lengths")
-        for depth in _DEPTHS[1:]:
+        for depth in () if self._shallow else _DEPTHS[1:]:
             node = f"IF(lives, xxhash64(slice(words, pos + 1, {depth})), NULL)"
             walks = (
                 self._probe(walks, depth, node, "left")
@@ -57,8 +64,10 @@ class PhraseTrie:
                 .drop("endings")
             )
         runs = walks.selectExpr(*given, "pos", "explode_outer(lengths) AS n")
-        whole = "xxhash64(slice(words, pos + 1, n))"
-        ended = self._probe(runs.where("pos + n <= size(words)"), _WHOLE, whole, "inner")
+        runs = runs.where("pos + n <= size(words)")
+        if self._shallow:
+            return runs
+        ended = self._probe(runs, _WHOLE, "xxhash64(slice(words, pos + 1, n))", "inner")
         return ended.where(_IS_NODE).select(*runs.columns)
 
     def _bucket(self, depth: int | str) -> str:

@@ -143,9 +143,9 @@ def test_an_encoder_recognises_mistyped_cues(spark):
     assert rows_of(found.select("id", "op")) == [*enumerate(expected.values())]
 
 
-@pytest.mark.parametrize("n_buckets", [1, 1 << 18], ids=["crowded", "roomy"])
-def test_phrases_of_any_length_are_found_as_by_trying_every_run(spark, monkeypatch, n_buckets):
-    monkeypatch.setattr(gazetteer, "PhraseTrie", lambda entries: PhraseTrie(entries, n_buckets))
+@pytest.mark.parametrize("layout", [(False, 1), (), (True,)], ids=["crowded", "roomy", "shallow"])
+def test_phrases_of_any_length_are_found_as_by_trying_every_run(spark, monkeypatch, layout):
+    monkeypatch.setattr(gazetteer, "PhraseTrie", lambda entries, **_: PhraseTrie(entries, *layout))
     draws = random.Random(5)
     samples = [" ".join(draws.choices("abc", k=draws.randrange(40))) for _ in range(60)]
     entries = {(draws.choice("xy"), it[6 : 7 + 2 * draws.randrange(20)]) for it in samples * 2}
