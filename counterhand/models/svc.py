@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +25,52 @@ def _with_intercept(batch: pa.Array, width: int) -> np.ndarray:
     return np.pad(vectors.to_matrix(batch, width), ((0, 0), (0, 1)), constant_values=1)
 
 
-def _slope(examples: DataFrame, labels: list[str], cost: float, weights: np.ndarray) -> Slope:
-    """Every label's loss and gradient, from one pass over the examples.
+class _Objective:
+    """Every label's loss and gradient, each time from one pass over the examples.
 
-    The pass also sums one matrix for all labels together, the moments of the examples inside their
-    margins. Scaled by a label's number of those, it stands in for that label's curvature.
+    Early passes, and later ever fewer, also sum one matrix for all labels together: the moments of
+    the examples inside their margins. Scaled by a label's number of those, it stands in for that
+    label's curvature.
     """
-    n_labels, size = weights.shape
-    shared = examples.sparkSession.sparkContext.broadcast((pa.array(labels), weights))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        (names, current), step = shared.value, _BLOCK_SCORES // n_labels + 1
-        for block in (it.slice(at, step) for it in batches for at in range(0, len(it), step)):
-            rows, truth = _with_intercept(block["vector"], size - 1), block["intent"]
-            sides = np.where(pc.index_in(truth, names).to_numpy() == np.c_[:n_labels], 1.0, -1.0)
-            shortfalls = (1 - sides * (current @ rows.T)).clip(0)
-            inside = shortfalls > 0
-            sums = np.c_[np.square(shortfalls).sum(1), inside.sum(1), shortfalls * sides @ rows]
-            yield np.append(sums, rows.T * inside.sum(0) @ rows)
-
-    sums, moments = np.split(sum_over_tasks(examples, measure), [-size * size])
-    shared.destroy()
-    losses, n_inside, pulls = np.split(sums.reshape(n_labels, -1), [1, 2], axis=1)
-    spreads, axes = np.linalg.eigh(moments.reshape(size, size) / max(n_inside.sum(), 1))
-    return Slope(
-        np.square(weights).sum(1) / 2 + cost * losses[:, 0],
-        weights - 2 * cost * pulls,
-        lambda rows: rows @ axes / (1 + 2 * cost * n_inside * spreads.clip(0)) @ axes.T,
-    )
+
+    def __init__(self, examples: DataFrame, labels: list[str], cost: float):
+        self._examples, self._labels, self._cost, self._n_passes = examples, labels, cost, 0
+
+    def __call__(self, weights: np.ndarray) -> Slope:
+        with_moments = self._n_passes.bit_count() <= 1
+        self._n_passes += 1
+        sums, moments = np.split(
+            self._sum(weights, with_moments), [weights.size + 2 * len(weights)]
+        )
+        losses, n_inside, pulls = np.split(sums.reshape(len(weights), -1), [1, 2], axis=1)
+        if with_moments:
+            mean = moments.reshape(weights.shape[1], -1) / max(n_inside.sum(), 1)
+            self._spreads, self._axes = np.linalg.eigh(mean)
+        axes, curvatures = self._axes, 1 + 2 * self._cost * n_inside * self._spreads.clip(0)
+        return Slope(
+            np.square(weights).sum(1) / 2 + self._cost * losses[:, 0],
+            weights - 2 * self._cost * pulls,
+            lambda it: np.einsum("la,wa->lw", np.einsum("lw,wa->la", it, axes) / curvatures, axes),
+        )
+
+    def _sum(self, weights: np.ndarray, with_moments: bool) -> np.ndarray:
+        context = self._examples.sparkSession.sparkContext
+        shared, step = context.broadcast((self._labels, weights)), _BLOCK_SCORES // len(weights) + 1
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            labels, current = shared.value
+            for block in (it.slice(at, step) for it in batches for at in range(0, len(it), step)):
+                rows = _with_intercept(block["vector"], current.shape[1] - 1)
+                truth = pc.index_in(block["intent"], pa.array(labels)).to_numpy()
+                sides = np.where(truth == np.c_[: len(labels)], 1.0, -1.0)
+                shortfalls = (1 - sides * (current @ rows.T)).clip(0)
+                inside = shortfalls > 0
+                sums = np.c_[np.square(shortfalls).sum(1), inside.sum(1), shortfalls * sides @ rows]
+                yield np.append(sums, rows.T * inside.sum(0) @ rows if with_moments else [])
+
+        total = sum_over_tasks(self._examples, measure)
+        shared.destroy()
+        return total
 
 
 @dataclass(frozen=True)
@@ -77,8 +94,7 @@ class LinearClassifier:
         sizes = count_labels(examples, "intent", 8 * (width + 1) * 2 * MEMORY, max_bytes)
         labels, weights = list(sizes), np.zeros((len(sizes), width + 1))
         if labels:
-            evaluate = partial(_slope, examples, labels, cost)
-            weights = minimise(evaluate, weights, _TOLERANCE, MAX_PASSES)
+            weights = minimise(_Objective(examples, labels, cost), weights, _TOLERANCE, MAX_PASSES)
         return cls(labels, weights, sum(sizes.values()))
 
     def predict(self, vector: ColumnOrName) -> Column:
