@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counterhand.functions import text, vectors
-from counterhand.functions.arrays import ColumnOrName, as_column, let, record, tabulate
+from counterhand.functions.arrays import ColumnOrName, as_column
+from counterhand.models.hashed_features import hashed_vector, hashed_vector_in_batches
 
 HASHED_WIDTH = 256
 
@@ -21,85 +23,31 @@ EncodeTexts = Callable[[list[str]], np.ndarray]
 class Encoder:
     """``encode`` gives ``width`` floats of length 1 for each text, and null for a blank one.
 
+    ``encode_in_batches`` gives the same, at the least cost if the vectors go on into a Python step.
     Vectors from different encoders cannot be compared, so stored models record the ``name``.
     """
 
     name: str
     width: int
     encode: Callable[[ColumnOrName], Column]
+    encode_in_batches: Callable[[ColumnOrName], Column]
 
     def caseless(self) -> "Encoder":
         """The same encoder, applied to each text in lower case."""
-        return replace(self, encode=lambda column: self.encode(F.lower(column)))
-
-
-def _features(word: Column, width: int) -> Column:
-    """A word and its letter triples, each as its hash bucket plus its weight as a fraction.
-
-    Longer words tell more about a text, so they count more, up to a point.
-    """
-    triples = F.regexp_extract_all(text.padded(word), F.lit("(?s)(?=(...))."), 1)
-    is_word, length = word.rlike(f"^{text.LETTER_OR_NUMBER}"), F.length(word)
-    importance = F.when(is_word, F.least(length, F.lit(5))).otherwise(0.5)
-    weights = F.array_repeat(importance / F.sqrt(length + 1) / 4, length + 1)
-    parts = F.array_append(triples, word)
-    return F.zip_with(parts, weights, lambda part, weight: F.crc32(part) % width + weight)
-
-
-def _bucket(features: Column, position: Column) -> Column:
-    return F.coalesce(F.get(features, position).cast("int"), F.lit(-1))
-
-
-def _with_borders(features: Column) -> Column:
-    """Sorted ``features`` with the ``borders`` where each bucket's run of them starts or ends."""
-
-    def border(position: Column, shared: Column) -> Column:
-        return F.when(_bucket(shared, position) != _bucket(shared, position - 1), position)
-
-    borders = F.array_compact(tabulate(F.size(features) + 1, features, border))
-    return record(features=features, borders=borders)
-
-
-def _filled_buckets(runs: Column) -> Column:
-    """Each filled bucket's ``weight``, and the ``gap`` of empty ones before it."""
-
-    def filled(number: Column, shared: Column) -> Column:
-        features, start, stop = shared.features, shared.borders[number], shared.borders[number + 1]
-        members = F.slice(features, start + 1, stop - start)
-        weight = F.aggregate(members, F.lit(0.0), lambda total, it: total + (it - it.cast("int")))
-        return record(
-            gap=_bucket(features, start) - _bucket(features, start - 1) - 1, weight=weight
+        return replace(
+            self,
+            encode=lambda column: self.encode(F.lower(column)),
+            encode_in_batches=lambda column: self.encode_in_batches(F.lower(column)),
         )
 
-    return tabulate(F.size(runs.borders) - 1, runs, filled)
-
-
-def _unit_vector(filled: Column, width: int) -> Column:
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("float"), count)
-
-    def spread(bucket: Column, norm: Column) -> Column:
-        return F.concat(zeros(bucket.gap), F.array((bucket.weight / norm).cast("float")))
-
-    squares = F.aggregate(filled, F.lit(0.0), lambda total, it: total + it.weight * it.weight)
-    leading = F.flatten(F.zip_with(filled, F.array_repeat(F.sqrt(squares), F.size(filled)), spread))
-    return let(leading, lambda values: F.concat(values, zeros(width - F.size(values))))
-
 
 def hashed_encoder(width: int = HASHED_WIDTH) -> Encoder:
     """Hashed words and letter triples, which need no download, training or Python worker.
 
-    It measures shared wording and forgives typing errors, but knows no synonyms (Weinberger and
-    others, 2009). Features are sorted and summed while sparse, so the cost follows the text's
-    length and not the width.
+    It measures shared wording and forgives typing errors, but knows no synonyms.
     """
-
-    def vector(words: Column) -> Column:
-        features = F.sort_array(F.flatten(F.transform(words, lambda word: _features(word, width))))
-        filled = let(let(features, _with_borders), _filled_buckets)
-        return F.when(F.size(words) > 0, let(filled, lambda it: _unit_vector(it, width)))
-
-    return Encoder(f"hashed-{width}", width, lambda column: let(text.words(column), vector))
+    forms = (partial(form, width) for form in (hashed_vector, hashed_vector_in_batches))
+    return Encoder(f"hashed-{width}", width, *forms)
 
 
 def model_encoder(
@@ -128,4 +76,4 @@ def model_encoder(
         filled = F.when(text.has_text(column), as_column(column))
         return F.arrow_udf(encode_batches, "array<float>")(filled)
 
-    return Encoder(name, width, encode)
+    return Encoder(name, width, encode, encode)

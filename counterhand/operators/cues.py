@@ -79,7 +79,7 @@ def choose_ops(
     phrases = usable.distinct().withColumn("words", text.phrase("phrase"))
     points = phrases.select(
         F.struct(precedence(), "phrase", "op").alias("point_id"),
-        encoder.encode("words").alias("vector"),
+        encoder.encode_in_batches("words").alias("vector"),
     )
     points, nearest = checkpoint(points).dropna(), Nearest.by_cosine(1, encoder.width)
     by_op = (points.where(F.col("point_id.op") == op) for op in CUE_OPS)
@@ -92,7 +92,9 @@ def choose_ops(
     as_typed = "explode(array(cue, substring_index(cue, ' ', -1))) AS words"
     readings = cues.selectExpr("cue", as_typed, "0 AS n_typos").union(corrections(cues, phrases))
     keys = readings.columns
-    scored = readings.repartition(*keys).distinct().withColumn("vector", encoder.encode("words"))
+    scored = readings.repartition(*keys).distinct().withColumn(
+        "vector", encoder.encode_in_batches("words")
+    )
     scored = checkpoint(scored)
     for op, index in zip(CUE_OPS, indexes):
         scored = index.join(scored, keys).withColumnRenamed("neighbours", op)

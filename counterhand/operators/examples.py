@@ -28,7 +28,7 @@ def with_texts(intent_examples: DataFrame, split: str) -> DataFrame:
 def encoded(intent_examples: DataFrame, split: str, encoder: Encoder) -> DataFrame:
     """The examples of ``with_texts``, with the ``vector`` of each text in its place."""
     chosen = with_texts(intent_examples, split)
-    return chosen.withColumn("vector", encoder.encode("text")).drop("text")
+    return chosen.withColumn("vector", encoder.encode_in_batches("text")).drop("text")
 
 
 def count_unusable(intent_examples: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def index_by_embedding(faq: DataFrame) -> DataFrame:
 
 def index_by_wording(faq: DataFrame, encoder: Encoder) -> DataFrame:
     """The entries with a question, with trimmed wording and the question's ``unit_vector``."""
-    return _entries(faq.where(text.has_text("question")), encoder.encode("question"))
+    return _entries(faq.where(text.has_text("question")), encoder.encode_in_batches("question"))
 
 
 def embedding_direction() -> Column:

@@ -69,7 +69,8 @@ def faq_answer_from_text(
     built = Artifacts(spark, folder, encoder).build(data_dir, ["faq_text_index"], afresh=True)
     help_sheet = HelpSheet.open(built.table("faq_text_index"), encoder.width)
     questions = read_table(spark, data_dir, "help_questions")
-    return help_sheet.answer(questions, QUESTION, encoder.encode("text")).select(*ANSWER_COLUMNS)
+    answered = help_sheet.answer(questions, QUESTION, encoder.encode_in_batches("text"))
+    return answered.select(*ANSWER_COLUMNS)
 
 
 def faq_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from counterhand.functions.vectors import unit_vector_in_batches
 from counterhand.models.encoders import hashed_encoder
 from counterhand.models.onnx_encoder import onnx_encoder
 from counterhand.operators import classification
@@ -93,8 +94,11 @@ def test_hashed_vectors_equal_adding_up_their_features(spark, width):
 
     texts = ["a", "Red laptop, 15.6 inch?", "𝐀é🙂 ²", "x" * 100_000, "the same, again " * 9_000]
     frame = spark.createDataFrame(enumerate(texts), "id long, text string")
-    for number, vector in rows_of(frame.select("id", hashed_encoder(width).encode("text"))):
-        assert vector == pytest.approx(plain_vector(texts[number]), abs=1e-6)
+    encoder = hashed_encoder(width)
+    through_python = unit_vector_in_batches(encoder.encode("text"), width)
+    for form in (encoder.encode("text"), encoder.encode_in_batches("text"), through_python):
+        for number, vector in rows_of(frame.select("id", form)):
+            assert vector == pytest.approx(plain_vector(texts[number]), abs=1e-6)
 
 
 def test_hashed_vectors_bring_held_out_texts_near_their_intent(spark, sample_dir):
