@@ -46,7 +46,7 @@ def _direction(slope: Slope, history: deque) -> np.ndarray:
 def minimise(
     evaluate: Callable[[np.ndarray], Slope], weights: np.ndarray, tolerance: float, max_steps: int
 ) -> np.ndarray:
-    """Improve the weights until no row would move by more than ``tolerance`` of its length.
+    """Improve the weights until no row's step promises more than ``tolerance`` of its loss.
 
     A row whose step did not lower its loss stays where it was and tries a shorter one next time,
     so searching along one row's line costs the others nothing.
@@ -54,7 +54,7 @@ def minimise(
     slope, history, lengths = evaluate(weights), deque(maxlen=MEMORY), np.ones((len(weights), 1))
     for _ in range(max_steps):
         direction = _direction(slope, history)
-        if np.all(_dot(direction, direction) <= tolerance**2 * _dot(weights, weights)):
+        if np.all(-_dot(direction, slope.gradient)[:, 0] <= tolerance * slope.loss):
             return weights + direction
         move = lengths * direction
         tried = evaluate(weights + move)

@@ -17,7 +17,7 @@ from counterhand.models.weights import load_weights, save_weights, sum_over_task
 from counterhand.sources.storage import checkpoint
 
 MAX_PASSES = 100
-_TOLERANCE = 0.01
+_TOLERANCE = 1e-4
 _BLOCK_SCORES = 1 << 21
 
 
@@ -87,8 +87,8 @@ class LinearClassifier:
     ) -> "LinearClassifier":
         """Minimise the L2-regularised squared hinge loss over ``(intent, vector)`` rows.
 
-        Each pass serves all labels and no label has a Hessian of its own, so about twenty passes do
-        whatever their number. MLlib's ``OneVsRest`` would make dozens for every label.
+        Each pass serves all labels and no label has a Hessian of its own, so a few dozen passes do
+        whatever their number. MLlib's ``OneVsRest`` would make as many for every label.
         """
         examples = checkpoint(examples.select("intent", "vector")).dropna()
         sizes = count_labels(examples, "intent", 8 * (width + 1) * 2 * MEMORY, max_bytes)
