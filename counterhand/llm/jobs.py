@@ -1,4 +1,4 @@
-"""The corpus operators applied to stored tables. Each job takes a session and their folder."""
+"""The corpus operators applied to stored tables. Most jobs take a session and their folder."""
 
 import os
 
