@@ -50,10 +50,10 @@ def test_no_rows_give_no_rows(spark, empty_dir, job):
 @pytest.mark.parametrize("job", [jobs.source_mixture, jobs.deduplicated_lines])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, sample_dir, like_a_cluster, job):
     result = job(spark, sample_dir)
-    before = Counter(result.collect())
+    before = sorted(result.collect())
     environment = spark._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert Counter(result.collect()) == before
+    assert sorted(result.collect()) == before
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
