@@ -88,13 +88,8 @@ class StoredIndex(KeywordIndex):
         return self._tokens.holding(tokens)
 
     def _postings_of(self, anchored: DataFrame) -> DataFrame:
-        listings, is_posted = self.listings, F.col("n_listings") <= self._most_posted
-        stored, common = side_by_side(
-            anchored.sparkSession,
-            lambda: with_tokens(self._postings.holding(anchored.where(is_posted))),
-            anchored.where(~is_posted).select("token").distinct().collect,
-        )
-        if not common:
-            return stored
-        is_sought = F.col("token").isin([row.token for row in common])
-        return stored.unionByName(postings(listings).where(is_sought))
+        listings = self.listings
+        if anchored.where(f"n_listings > {self._most_posted}").isEmpty():
+            return with_tokens(self._postings.holding(anchored))
+        # A common token needs a pass over the catalog, which then serves all the others too.
+        return postings(listings)
