@@ -57,15 +57,18 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def sum_over_tasks(
-    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+    rows: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    n_partitions: int | None = None,
 ) -> np.ndarray | None:
     """Add up the fixed-size arrays of doubles that each task makes of its batches, if any.
 
     Tasks add their own arrays and are then combined in a tree, so only a few sums are collected
-    however many partitions there are. The result is flat.
+    however many partitions there are. The result is flat. Give ``n_partitions`` for rows that were
+    just shuffled, because asking Spark for it would run that shuffle a second time.
     """
     sums = rows.mapInArrow(lambda batches: _add_up(measure(batches)), "total binary")
-    width = rows.rdd.getNumPartitions()
+    width = n_partitions or rows.rdd.getNumPartitions()
     while width > _FAN_IN:
         width = math.ceil(width / _FAN_IN)
         # Grouping by the task of origin sends a recomputed sum to the same place again.

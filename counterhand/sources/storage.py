@@ -1,11 +1,15 @@
 """Shared storage: work folders, checkpoints, stored tables and small files.
 
 Everything goes through Hadoop's file systems, so a path may name any store the cluster can reach.
+Python tasks cannot use these, and open files through PyArrow where it reaches the same store.
 """
 
+import re
 import tempfile
 import uuid
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -91,6 +95,21 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a full URI, and the path within it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def tasks_can_open(spark: SparkSession, path: str) -> bool:
+    """Whether ``locate_in_task`` finds an existing file or folder, or only Spark's readers do."""
+    hadoop, location = _locate(spark, path)
+    try:
+        file_system, inner = locate_in_task(hadoop.makeQualified(location).toUri().toASCIIString())
+        return file_system.get_file_info(inner).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     file_system, location = _locate(spark, path)
