@@ -5,34 +5,41 @@ network. All others share a few units by hash, and split their unit's probabilit
 which stay a table in Spark. So the vocabulary grows with the corpus while the network does not.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterhand.functions.draws import DEFAULT_SEED, draw
-from counterhand.llm.batches import Words, bounded, hashed_words, list_array
+from counterhand.llm.batches import Words, bounded, from_bytes, hashed_words, list_array
 from counterhand.llm.window_network import WindowNetwork
 from counterhand.models.weights import load_weights, save_weights, sum_over_tasks
 from counterhand.sources.storage import checkpoint
 
+_REPLICAS_PER_TASK = 32
+# Multiples of this add up without rounding, and so to the same sum in any order.
+_QUANTUM = 2.0**-42
+
 
 @dataclass(frozen=True)
 class Training:
     """Each epoch reads every document once, in ``mixes`` parts.
 
-    Within a part, each task trains a copy of the network with Adagrad. The copies are then
-    averaged, weighted by the words they saw.
+    A part's documents are dealt by hash to replicas of about ``replica_words`` words. Each trains
+    a copy of the network with Adagrad, and the copies are averaged, weighted by the words they saw.
     """
 
     network: WindowNetwork = WindowNetwork()
     shared_units: int = 256
     epochs: int = 1
     mixes: int = 3
+    replica_words: int = 1_000_000
     batch_words: int = 4096
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
@@ -46,6 +53,11 @@ class Lexicon:
     shared_units: int
     frequent: np.ndarray
 
+    @property
+    def unit_type(self) -> np.dtype:
+        """The narrowest type that holds every unit."""
+        return np.min_scalar_type(self.network.n_units)
+
     def units(self, words: Words) -> np.ndarray:
         """The unit of every word of the texts."""
         units = words.hashes % self.shared_units
@@ -110,13 +122,20 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return checkpoint(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _magnitude() -> Column:
+    return F.floor(8 * F.log2("count"))
+
+
+def _words_from_magnitude(counts: DataFrame) -> list[tuple[int, int]]:
+    """Each magnitude of a count, the largest first, with the number of words that reach it."""
+    histogram = sorted(counts.groupBy(_magnitude()).count().collect(), reverse=True)
+    return list(zip((level for level, _ in histogram), accumulate(n for _, n in histogram)))
+
+
 def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
     """The first words by count. A histogram spares each task sending that many candidates."""
-    magnitude = F.floor(8 * F.log2("count"))
-    histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
-    reached = zip(histogram, accumulate(n for _, n in histogram))
-    lowest = next((level for (level, _), total in reached if total >= n_words), 0)
-    candidates = counts.where(magnitude >= lowest)
+    lowest = next((level for level, n in _words_from_magnitude(counts) if n >= n_words), 0)
+    candidates = counts.where(_magnitude() >= lowest)
     return candidates.orderBy(F.desc("count"), "word").limit(n_words).toArrow()
 
 
@@ -132,65 +151,107 @@ def _choose_units(counts: DataFrame, training: Training) -> tuple[Lexicon, np.nd
     return Lexicon(network, n_shared, frequent), unit_counts
 
 
-def _train_and_mix(
-    texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, training: Training
-) -> np.ndarray:
-    start = texts.sparkSession.sparkContext.broadcast(weights)
+def _as_units(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each text's packed ``units``, a third of its size, and a ``key`` that tells copies apart."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        own, n_words = start.value.copy(), 0
-        squares, random = np.ones_like(own), np.random.default_rng(training.seed)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             words = hashed_words(batch["text"])
-            units = lexicon.units(words)
-            order = random.permutation(len(units))
-            for masked, sides in lexicon.windows(units, words.offsets, order, training.batch_words):
-                gradient = lexicon.network.gradient(own, sides, units[masked])
-                squares += gradient * gradient
-                own -= training.learning_rate * gradient / np.sqrt(squares)
-            n_words += len(units)
-        if n_words:
-            yield n_words * np.append(own.astype(np.float64), 1)
+            units = lexicon.units(words).astype(lexicon.unit_type)
+            packed = from_bytes(words.offsets * units.itemsize, units.view(np.uint8))
+            yield pa.record_batch({"key": batch["key"], "units": packed})
+
+    keyed = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"), "text")
+    return checkpoint(keyed.mapInArrow(encode, "key long, units binary"))
 
-    total = sum_over_tasks(texts, train)
-    start.destroy()
-    return weights if total is None else (total[:-1] / total[-1]).astype(np.float32)
+
+def _train_replica(
+    texts: list[bytes], lexicon: Lexicon, start: np.ndarray, training: Training
+) -> tuple[np.ndarray, int]:
+    """The weights after one shuffled pass over some texts' packed units, and the units' number."""
+    units = np.frombuffer(b"".join(texts), lexicon.unit_type).astype(np.int64)
+    offsets = np.cumsum([0, *map(len, texts)]) // lexicon.unit_type.itemsize
+    weights, squares = start.copy(), np.ones_like(start)
+    order = np.random.default_rng(training.seed).permutation(len(units))
+    for masked, sides in lexicon.windows(units, offsets, order, training.batch_words):
+        gradient = lexicon.network.gradient(weights, sides, units[masked])
+        squares += gradient * gradient
+        weights -= training.learning_rate * gradient / np.sqrt(squares)
+    return weights, len(units)
+
+
+def _train_and_mix(
+    texts: DataFrame, expected_words: float, lexicon: Lexicon, start: np.ndarray, training: Training
+) -> np.ndarray:
+    """The average of the replicas. Which task trains a replica has no bearing on the result."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(start)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, members in groupby(rows, itemgetter(0)):
+            own = [units for _, units in members]
+            weights, n_words = _train_replica(own, lexicon, shared.value, training)
+            weighted = n_words / expected_words * np.append(weights.astype(np.float64), 1)
+            yield np.rint(weighted / _QUANTUM)
+
+    n_replicas = math.ceil(expected_words / training.replica_words)
+    n_tasks = max(min(n_replicas, context.defaultParallelism), n_replicas // _REPLICAS_PER_TASK)
+    dealt = (
+        texts.where(F.length("units") > 0)
+        .withColumn("replica", draw(n_replicas, training.seed, "replica", "key").cast("int"))
+        .repartitionById(n_tasks, "replica")
+        .sortWithinPartitions("replica", "key")
+    )
+    total = sum_over_tasks(dealt.select("replica", "units"), train, n_tasks)
+    shared.destroy()
+    return start if total is None else (total[:-1] / total[-1]).astype(np.float32)
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Count and train on all words of all texts, ignoring the case of A to Z.
+    """Count and train on all words of all texts, however long, ignoring the case of A to Z.
 
     Null and empty texts add nothing, repeated rows count again, and equally frequent words are
-    ranked by hash. A corpus without words gives a uniform model. Only ``text`` is read. The weights
-    repeat for the same input in the same partitions.
+    ranked by hash. A corpus without words gives a uniform model. Only ``text`` and ``doc_id``,
+    which may be null, are read. The same rows give the same weights in any order and partitions.
     """
     counts = _count_words(docs)
     lexicon, unit_counts = _choose_units(counts, training)
     weights = training.network.initial_weights(unit_counts, training.seed)
-    for epoch in range(training.epochs):
-        part = draw(training.mixes, training.seed, f"epoch {epoch}", "text")
+    texts, part_words = _as_units(docs, lexicon), unit_counts.sum() / training.mixes
+    for epoch in range(training.epochs if part_words else 0):
+        part_no = draw(training.mixes, training.seed, f"epoch {epoch}", "key")
         for mix in range(training.mixes):
-            weights = _train_and_mix(
-                docs.select("text").where(part == mix), lexicon, weights, training
-            )
+            part = texts.where(part_no == mix)
+            weights = _train_and_mix(part, part_words, lexicon, weights, training)
     return LanguageModel(lexicon, weights, unit_counts, counts.where("count > 1"))
 
 
-def _score_as_if_seen_once(docs: DataFrame, model: LanguageModel, batch_words: int) -> DataFrame:
-    """Each row's score if its ``rare`` words, those of shared units, each had a count of 1."""
-    lexicon, network = model.lexicon, model.lexicon.network
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+def _score_with_counts(
+    docs: DataFrame, model: LanguageModel, counts: pa.Table, batch_words: int
+) -> DataFrame:
+    """Each row's score if its ``rare`` words each had a count of 1.
+
+    These are the words that share a unit and are not among the given ``counts``.
+    """
+    lexicon, network, counts = model.lexicon, model.lexicon.network, counts.sort_by("word")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.weights, counts["word"].to_numpy(), np.log(counts["count"].to_numpy()))
+    )
     within_unit = -np.log1p(model.unit_counts) * (np.arange(network.n_units) < lexicon.shared_units)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layers = network.layers(weights.value)
+        weights, known, log_counts = shared.value
+        layers = network.layers(weights)
         for batch in bounded(batches):
             words = hashed_words(batch["text"])
             units, lengths = lexicon.units(words), np.diff(words.offsets)
-            scores, order = within_unit[units], np.arange(len(units))
+            shares_unit = units < lexicon.shared_units
+            bonus = _looked_up(words.hashes, known, log_counts)[words.codes] * shares_unit
+            scores, order = within_unit[units] + bonus, np.arange(len(units))
             for masked, sides in lexicon.windows(units, words.offsets, order, batch_words):
                 scores[masked] += network.log_probabilities(layers, sides, units[masked])
-            rare = np.flatnonzero(units < lexicon.shared_units)
+            rare = np.flatnonzero(shares_unit & (bonus == 0))
             totals = np.bincount(np.repeat(np.arange(len(batch)), lengths), scores, len(batch))
             yield pa.record_batch(
                 {
@@ -207,21 +268,37 @@ def _score_as_if_seen_once(docs: DataFrame, model: LanguageModel, batch_words: i
     return texts.mapInArrow(score, "doc_id long, n_tokens long, score double, rare array<long>")
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, batch_words: int = 4096) -> DataFrame:
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among sorted ``keys``, or 0."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    return np.where(keys[places] == wanted, values[places], 0)
+
+
+def score_documents(
+    docs: DataFrame, model: LanguageModel, batch_words: int = 4096, broadcast_words: int = 500_000
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood sums the natural logarithms of all words' probabilities, however long the text
     is. A word that the model never saw counts as seen once. Low perplexity means typical text,
     but also text that repeats itself.
 
+    The counts of at most ``broadcast_words`` common words go to every task, and all others are
+    joined. That changes no score, and no key of the join has much over one in so many of all words.
+
     A null or wordless text has likelihood 0 and no perplexity. Every row gets a result, so ids may
     be null or repeated, and equal texts score equally up to rounding. No rows give no rows, and
     other columns are ignored.
     """
-    rough = _score_as_if_seen_once(docs, model, batch_words)
+    counts = model.word_counts
+    crowded = (level for level, n in _words_from_magnitude(counts) if n > broadcast_words)
+    is_common = _magnitude() > next(crowded, -1)
+    rough = _score_with_counts(docs, model, counts.where(is_common).toArrow(), batch_words)
     rows = checkpoint(rough.withColumn("row_no", F.monotonically_increasing_id()))
-    # No key of this join is hot: a rare word is less frequent than each word with its own unit.
-    counted = rows.select("row_no", F.explode("rare").alias("word")).join(model.word_counts, "word")
+    rare = rows.select("row_no", F.explode("rare").alias("word"))
+    counted = rare.join(counts.where(~is_common), "word")
     bonus = counted.groupBy("row_no").agg(F.sum(F.log("count")).alias("bonus"))
     likelihood = F.col("score") + F.coalesce("bonus", F.lit(0.0))
     return rows.join(bonus, "row_no", "left").select(

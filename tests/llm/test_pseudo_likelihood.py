@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from counterhand.llm import jobs
 from counterhand.llm.pseudo_likelihood import (
@@ -14,7 +15,14 @@ from counterhand.llm.pseudo_likelihood import (
     score_documents,
 )
 from counterhand.llm.window_network import WindowNetwork
-from tests.llm.support import ODD_TEXTS, documents, stored_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    ascii_lower,
+    documents,
+    stored_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 SMALL = WindowNetwork(reach=2, embedding=8, hidden=15, classes=8, members=8)
 
@@ -26,6 +34,24 @@ def phrases(seed, count=40):
     return [word for a, b in pairs for word in (f"left{a}", f"middle{a}{b}", f"right{b}")]
 
 
+def word_by_word(model, counts, text):
+    """A text's pseudo-log-likelihood, from one run of the network per word."""
+    layers, frequent = SMALL.layers(model.weights.astype(float)), list(model.lexicon.frequent)
+    digests = (xxhash.xxh3_64_digest(word.encode()) for word in words_of(ascii_lower(text)))
+    hashes = [int.from_bytes(digest, "big", signed=True) for digest in digests]
+    units = [8 + frequent.index(word) if word in frequent else word % 8 for word in hashes]
+    padded, total = [64, 64, *units, 64, 64], 0.0
+    for at, (word, unit) in enumerate(zip(hashes, units)):
+        sides = layers.embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]]
+        hidden = np.append(np.tanh(layers.hidden @ np.append(sides, 1)), 1)
+        for matrix, chosen in ((layers.classes, unit // 8), (layers.members[unit // 8], unit % 8)):
+            odds = np.exp(matrix @ hidden)
+            total += np.log(odds[chosen] / odds.sum())
+        if word not in frequent:
+            total += np.log(counts.get(word, 1) / (model.unit_counts[unit] + 1))
+    return total
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [" ".join([*phrases(n), f"rare{n % 200}"]) for n in range(900)]
@@ -48,6 +74,26 @@ def test_the_gradient_matches_finite_differences():
         assert (low - high) / 2 == pytest.approx(gradient @ direction, rel=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 150, 1_000], ids=["joined", "both", "broadcast"])
+def test_scores_equal_those_of_a_loop_over_the_words(spark, model, broadcast_words):
+    rare = [f"Rare{n}" for n in (*range(0, 200, 7), 7, 7, 999)]
+    texts = ["", "left0", " ".join(rare), " ".join([*phrases(1, 9), "É", *rare])]
+    scores = score_documents(documents(spark, enumerate(texts)), model, 16, broadcast_words)
+    counts = dict(model.word_counts.collect())
+    expected = [word_by_word(model, counts, text) for text in texts]
+    assert [row[2] for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_weights_do_not_depend_on_the_partitions(spark, configure):
+    docs = documents(spark, [(n % 90 or None, " ".join(phrases(n % 250))) for n in range(300)])
+    training = Training(SMALL, shared_units=8, batch_words=64, replica_words=1_000)
+    few = fit_language_model(docs.repartition(2), training)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    many = fit_language_model(docs.repartition(32), training)
+    assert np.array_equal(few.weights, many.weights)
+    assert not np.allclose(few.weights, SMALL.initial_weights(few.unit_counts, training.seed))
+
+
 def test_a_words_probabilities_sum_to_at_most_one_over_the_vocabulary(spark, model):
     vocabulary = {*phrases(0, 500), *(f"rare{n}" for n in range(200))}
     scores = score_documents(documents(spark, enumerate(vocabulary)), model).toArrow()
