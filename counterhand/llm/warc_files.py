@@ -1,7 +1,7 @@
 """Write pages as WARC 1.1 archives, and read archives as one row per record.
 
-Spark's own text source moves the bytes, so any store that it reaches will do, and the files of a
-task that failed or ran twice are never published.
+Spark's own text sink writes the bytes, so any store that it reaches will do, and the files of a
+task that failed or ran twice are never published. All work on single files is done by tasks.
 """
 
 import base64
@@ -10,11 +10,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import groupby
 from operator import itemgetter
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from counterhand.functions.arrays import record
 from counterhand.llm.batches import bounded
+from counterhand.llm.gzip_members import MemberReader
 from counterhand.operators.hot_keys import look_up
 from counterhand.sources import storage
 
@@ -34,6 +36,9 @@ RECORDS = (
     "payload binary, payload_bytes long, payload_digest string, problem string"
 )
 
+_UNNAMED = "part-*.txt"
+_ARCHIVES = f"{{*.warc,*.warc.gz,{_UNNAMED}}}"
+_BUFFER_BYTES = 1 << 20
 _MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*))?([^#]*)")
 _BASE32_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
@@ -134,6 +139,21 @@ def _with_originals(pages: DataFrame, date: str, min_bytes: int) -> DataFrame:
     return look_up(rows, repeated, "key", "own", "left", "n").select("own", "original", "payload")
 
 
+def _files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """The URI and ``content`` of each ``file`` that has any. Content is read only if it is used."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names)
+    return files.selectExpr("_metadata.file_path AS file", "content")
+
+
+def _name_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ending that Spark gave. A task that runs again skips what is already done."""
+    for batch in batches:
+        for file_system, path in map(storage.locate_in_task, batch["file"].to_pylist()):
+            with suppress(FileNotFoundError):
+                file_system.move(path, path.removesuffix(".txt") + ".warc.gz")
+        yield batch
+
+
 def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None = None) -> None:
     """Write pages (``page_id``, ``url``, ``html``) as ``.warc.gz`` files into a new folder.
 
@@ -144,6 +164,9 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None =
     ``about:blank``, and spaces, control and non-ASCII characters in one are percent-encoded. A null
     id ranks last. Repeated rows are written under the same record ids, so they read back as one
     capture. No rows give no archives, and other columns are ignored.
+
+    The archives are committed together and then named. Those left with Spark's names, by a crash or
+    in a store that only Spark can open, are whole, and ``read_records`` reads them too.
     """
     spark, archiving = pages.sparkSession, archiving or Archiving()
     date = f"{archiving.captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -158,9 +181,9 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving | None =
     rows = captures.mapInArrow(encode, "members binary").select(F.col("members").cast("string"))
     writer = rows.write.option("maxRecordsPerFile", archiving.captures_per_file)
     writer.text(folder, compression="none", lineSep=_ROW_END.decode())
-    for name in storage.list_names(spark, folder):
-        if name.endswith(".txt") and storage.size_in_bytes(spark, path := f"{folder}/{name}"):
-            storage.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
+    if storage.tasks_can_open(spark, folder):
+        unnamed = _files(spark, folder, _UNNAMED).select("file")
+        unnamed.mapInArrow(_name_archives, unnamed.schema).write.save(format="noop", mode="append")
 
 
 def _named_fields(header: str) -> dict[str, list[str]]:
@@ -171,6 +194,19 @@ def _named_fields(header: str) -> dict[str, list[str]]:
     return fields
 
 
+def _pieces(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of some chunks, split at ``WARC/`` wherever they were cut."""
+    parts, carried = [], b""
+    for chunk in chunks:
+        *ended, last = (carried + chunk).split(_MAGIC)
+        for part in ended:
+            yield b"".join([*parts, part])
+            parts = []
+        parts.append(last[: -len(_MAGIC)])
+        carried = last[-len(_MAGIC) :]
+    yield b"".join([*parts, carried])
+
+
 def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[str, dict, bytes, str | None]]:
     """The header, fields, block and problem of each record in a file that was split at ``WARC/``.
 
@@ -183,10 +219,13 @@ def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[str, dict, bytes, str | N
     for piece in pieces:
         while _BLANK_LINE not in piece and (more := next(pieces, None)) is not None:
             piece += _MAGIC + more
-        head, _, block = piece.partition(_BLANK_LINE)
+        head, blank_line, block = piece.partition(_BLANK_LINE)
         header = (_MAGIC + head).decode(errors="replace")
         fields = _named_fields(header)
         stated = fields.get("content-length", [""])[0]
+        if not blank_line:
+            yield header, {}, block, "truncated"
+            continue
         if not (stated.isdecimal() and len(stated) < 20):
             yield header, fields, block, "no length"
             continue
@@ -195,13 +234,32 @@ def _frames(pieces: Iterable[bytes]) -> Iterator[tuple[str, dict, bytes, str | N
             parts.append(more)
             missing -= len(_MAGIC) + len(more)
         content = _MAGIC.join(parts)
-        overlong = content[int(stated) :].strip()
+        beyond = content[int(stated) :]
+        overlong = beyond.strip() and not (_BLANK_LINE + _MAGIC).startswith(beyond)
         problem = "truncated" if missing > 0 else "wrong length" if overlong else None
         yield header, fields, content[: int(stated)], problem
 
 
-def _parsed(file: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
-    for number, (header, fields, block, problem) in enumerate(_frames(pieces)):
+def _frames_of_file(file: str, stream: BinaryIO) -> Iterator[tuple[str, dict, bytes, str | None]]:
+    """All of a file's frames, and an empty one for damage that no record shows."""
+    reader, problem = MemberReader(stream, file.endswith(".gz")), None
+    for stretch in reader.stretches():
+        for header, fields, block, problem in _frames(_pieces(stretch)):
+            yield header, fields, block, problem
+        if reader.damage and not problem:
+            problem = reader.damage
+            yield "", {}, b"", problem
+
+
+def _opened(row: pa.StructScalar) -> BinaryIO:
+    if row["content"].is_valid:
+        return pa.BufferReader(row["content"].as_buffer())
+    file_system, path = storage.locate_in_task(row["file"].as_py())
+    return file_system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
+
+
+def _parsed(file: str, stream: BinaryIO) -> Iterator[tuple]:
+    for number, (header, fields, block, problem) in enumerate(_frames_of_file(file, stream)):
         first = {name: values[0] for name, values in fields.items()}.get
         http_header, payload = None, block
         if first("content-type", "").startswith("application/http"):
@@ -229,28 +287,32 @@ def _parsed(file: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, folder: str, batch_bytes: int = 4 << 20) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files in a folder, with the columns of ``RECORDS``.
+    """One row per record of a folder's ``.warc`` and ``.warc.gz`` files, as in ``RECORDS``.
+
+    Each file streams through one task, so it may be of any size. From a store that only Spark can
+    open, it is loaded whole instead and must be under 2 GB. ``payload`` is the block without its
+    HTTP header, and its length and base32 SHA-1 digest are computed from the bytes read.
 
-    Each file streams through one task, so it may be of any size. ``payload`` is the block without
-    its HTTP header, and its length and base32 SHA-1 digest are computed from the bytes read. A
-    damaged record is returned with its ``problem``, and one without an id gets one from its place
-    in the file.
+    A damaged record is returned with its ``problem``, and one without an id gets one from its place
+    in the file. A file that is cut off gives its whole records and one row with a problem. So does
+    a broken gzip member, after which reading goes on with the next. Empty files give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
     content = itemgetter(schema.get_field_index("header"), schema.get_field_index("payload"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row for b in bounded(batches, "piece") for row in zip(*b.to_pydict().values()))
         rows, n_bytes = [], 0
-        for file, of_file in groupby(pieces, itemgetter(0)):
-            for row in _parsed(file, map(itemgetter(1), of_file)):
-                rows.append(row)
-                if (n_bytes := n_bytes + sum(map(len, content(row)))) >= batch_bytes:
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
-                    rows, n_bytes = [], 0
+        for archive in (row for batch in batches for row in batch.to_struct_array()):
+            with _opened(archive) as stream:
+                for row in _parsed(archive["file"].as_py(), stream):
+                    rows.append(row)
+                    if (n_bytes := n_bytes + sum(map(len, content(row)))) >= batch_bytes:
+                        yield pa.record_batch(list(zip(*rows)), schema=schema)
+                        rows, n_bytes = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    pieces = spark.read.text(folder, lineSep=_MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    located = pieces.selectExpr("_metadata.file_path", "binary(value) AS piece")
-    return located.mapInArrow(parse, RECORDS)
+    files = _files(spark, folder, _ARCHIVES)
+    if storage.tasks_can_open(spark, folder):
+        files = files.withColumn("content", F.lit(None).cast("binary"))
+    return files.mapInArrow(parse, RECORDS)

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -11,6 +12,7 @@ from counterhand.llm import jobs
 from counterhand.llm.warc_captures import assemble_captures, resolve_revisits
 from counterhand.llm.warc_files import Archiving, read_records, write_archives
 from counterhand.session import small_table
+from counterhand.sources import storage
 from tests.llm.support import with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -116,3 +118,52 @@ def test_damaged_records_are_reported_and_reading_goes_on(spark, tmp_path):
     }
     (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(b"".join(records.values())))
     assert [row.problem for row in read_records(spark, str(tmp_path)).collect()] == list(records)
+
+
+def records_by_file(spark, folder):
+    found = {}
+    for row in read_records(spark, str(folder)).collect():
+        found.setdefault(row.file.rpartition("/")[2], []).append(row.problem or row.payload)
+    return found
+
+
+def test_an_archive_cut_anywhere_gives_its_whole_records_and_one_problem(spark, tmp_path):
+    # Deliberately cut off for the test, after every byte of the last member.
+    blocks = [b"first", LOOKALIKE.encode(), b"last"]
+    *whole, last = (gzip.compress(raw_record("resource", "r", block=block)) for block in blocks)
+    for length in range(1, len(last)):
+        (tmp_path / f"{length}.warc.gz").write_bytes(b"".join(whole) + last[:length])
+    found = records_by_file(spark, tmp_path)
+    assert len(found) == len(last) - 1
+    for records in found.values():
+        assert records in ([*blocks[:2], "truncated"], [*blocks, "truncated"])
+
+
+def test_plain_files_are_read_and_broken_members_skipped(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(n) + b"WARC/" * 4_000 for n in (3, 70_000, 5, 16_000)]
+    records = [raw_record("resource", n, block=block) for n, block in enumerate(blocks)]
+    a, b, c, d = map(gzip.compress, records)
+    # Deliberately corrupted for the test.
+    files = {
+        "plain.warc": (b"".join(records), blocks),
+        "one-member.warc.gz": (gzip.compress(b"".join(records)), blocks),
+        "start.warc.gz": (a[1:] + b + c + d, ["bad compression", *blocks[1:]]),
+        "sum.warc.gz": (a + c[:-8] + bytes(8) + d, [blocks[0], "bad compression", blocks[3]]),
+        "long.warc.gz": (a + b[:-8] + bytes(8) + d, [blocks[0], "truncated", blocks[3]]),
+        "empty.warc.gz": (b"", None),
+        "other.txt": (records[0], None),
+    }
+    (folder := tmp_path / "a crawl").mkdir()
+    for name, (content, _) in files.items():
+        (folder / name).write_bytes(content)
+    assert records_by_file(spark, folder) == {name: it for name, (_, it) in files.items() if it}
+
+
+def test_a_store_that_only_spark_can_open_gives_the_same_records(spark, tmp_path, monkeypatch):
+    pages = small_table(spark, [(n, "http://a.test/", f"<p>{n % 3}</p>") for n in range(5)], PAGES)
+    archiving, found = Archiving(), []
+    for name in ("open", "closed"):
+        write_archives(pages, f"{tmp_path}/{name}", archiving)
+        found.append(sorted(read_records(spark, f"{tmp_path}/{name}").drop("file").collect()))
+        monkeypatch.setattr(storage, "tasks_can_open", lambda *_: False)
+    assert len(found[0]) == 15 and found[0] == found[1]
