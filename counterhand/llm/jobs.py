@@ -121,8 +121,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, what cleaning removes from it, and whether it is kept."""
-    judged = quality.judge_quality(read_corpus_table(spark, data_dir).select("doc_id", "text"))
-    return judged.select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "source")
+    return quality.judge_quality(docs).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -1,6 +1,7 @@
 """Line-first cleaning: judge each line, remove those that fail, and reject what loses too much.
 
-Everything is a column expression within the document's row, so there is no shuffle and no Python.
+A first pass learns each source's boilerplate from hashes of its lines. All else is a column
+expression within the document's row, and no Python runs on the executors.
 """
 
 import re
@@ -11,21 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import let, record
-from counterhand.llm.columns import packed, whole_text, with_fields, words
+from counterhand.llm.boilerplate import Recurrence, learn_boilerplate, line_key, site_of
+from counterhand.llm.columns import packed, unpacked, with_fields, words
+from counterhand.operators.hot_keys import look_up
 
-# Wordings of legal notices, consent banners and placeholders.
+# Openings of legal notices, consent banners and placeholders, for sources too small to learn from.
 BOILERPLATE = (
     "all rights reserved",
+    "alle rechte vorbehalten",
     "cookie policy",
-    "enable javascript",
     "licensed under",
     "lorem ipsum",
+    "please enable javascript",
     "privacy policy",
     "subscribe to our newsletter",
     "terms of service",
     "terms of use",
-    "use cookies",
-    "uses cookies",
+    "this site uses cookies",
+    "this website uses cookies",
+    "todos los derechos reservados",
+    "tous droits réservés",
+    "we use cookies to",
 )
 # Captions of links and buttons that make up a whole line.
 NAVIGATION = (
@@ -46,6 +53,7 @@ _MARK_RUN = r"[!?#*$%&~^]{2,}"
 _SEPARATOR = r"[|>»›·•](?<!\S.)[|>]?(?!\S)"
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]{0,3}\s*\z"""
 _CLAUSE_END = r"[.!?,;:…]\s|[。！？，、؟।]"
+_COPYRIGHT = r"\A\s*+©|(?:©|\(c\)|copyright)\s*+(?:19|20)\d\d\b|\d{4} ?©"
 _WINDOW_WORDS = 3
 
 
@@ -62,6 +70,7 @@ class QualityRules:
     min_prose_words: int = 10
     boilerplate: tuple[str, ...] = BOILERPLATE
     navigation: tuple[str, ...] = NAVIGATION
+    recurrence: Recurrence = Recurrence()
 
 
 def _is_navigation(line: Column, n_words: Column, rules: QualityRules) -> Column:
@@ -75,9 +84,10 @@ def _is_navigation(line: Column, n_words: Column, rules: QualityRules) -> Column
 
 
 def _is_boilerplate(line: Column, n_words: Column, rules: QualityRules) -> Column:
-    wordings = F.lit([wording.lower() for wording in rules.boilerplate])
-    is_notice = let(F.lower(line), lambda low: F.exists(wordings, lambda it: low.contains(it)))
-    return (n_words <= rules.max_notice_words) & is_notice
+    openings = "|".join(re.escape(wording.lower()) for wording in rules.boilerplate) or "(?!)"
+    is_notice = F.lower(line).rlike(rf"(?:\A|[^\p{{L}}\s])\s*+(?:{openings})|{_COPYRIGHT}")
+    recurs = F.array_contains("recurring", line_key(line, rules.recurrence))
+    return ((n_words <= rules.max_notice_words) & is_notice) | recurs
 
 
 def _is_ill_punctuated(line: Column, n_words: Column, rules: QualityRules) -> Column:
@@ -165,13 +175,21 @@ def _measures(text: Column, lines: Column, text_words: Column) -> Column:
     )
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def _spread(docs: DataFrame) -> Column:
+    """What deals the packed rows of a large source over tasks, even if their texts are equal."""
+    return F.struct(*(f"row.{name}" for name in ("doc_id", "text") if name in docs.columns))
+
+
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), learned: DataFrame | None = None
+) -> DataFrame:
     """Add each document's measures, its ``clean_text`` and whether it is ``kept``.
 
     A line is removed, and listed in ``removed_lines``, for
 
     - navigation: short items between separators, or nothing but the caption of a link;
-    - boilerplate: a short line with the wording of a notice;
+    - boilerplate: a short line that recurs in many unrelated documents of its ``source``, has a
+      copyright mark, or has a clause that opens like a notice;
     - punctuation: runs of marks on many words, or neither a sentence's end nor longer prose.
 
     The measures describe the text before cleaning: ``n_words``, ``word_chars``, ``n_symbols``,
@@ -180,11 +198,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     repetitive. Any other is kept unless ``lost_chars`` exceeds its share of ``word_chars``; a
     text exactly at a limit passes.
 
-    Every row is judged alone, so ids may be null and repeated rows get equal verdicts. A null or
-    empty text has no words and fails. Blank lines stay, a long text costs one sort of its words,
-    no rows give no rows, and result columns replace input columns of the same names.
+    Recurring lines are learned from ``docs``, unless ``learned`` gives an earlier result of
+    ``learn_boilerplate``. Ids are not read, the null source is a source like any other, and
+    repeated rows get equal verdicts. A null or empty text has no words and fails. Blank lines stay,
+    a long text costs one sort of its words, no rows give no rows, and result columns replace input
+    columns of the same names.
     """
-    text = whole_text()
+    learned = learn_boilerplate(docs, rules.recurrence) if learned is None else learned
+    rows = look_up(packed(docs, site=site_of(docs)), learned, "site", _spread(docs), "left")
+    text = F.coalesce("row.text", F.lit(""))
     measures = let(
         _judged_lines(text, rules),
         lambda lines: let(F.flatten(lines.words), lambda found: _measures(text, lines, found)),
@@ -194,11 +216,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     base_failed = (n_words < rules.min_words) | repetitive
     lost_too_much = 100 * F.col("lost_chars") > rules.max_lost_share * F.col("word_chars")
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~lost_too_much}
-    return with_fields(docs, measures).withColumns(verdicts)
+    judged = with_fields(rows, measures).withColumns(verdicts)
+    return unpacked(judged, **{name: name for name in judged.drop(*rows.columns).columns})
 
 
 def keep_good_text(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with the cleaned text and all their other columns."""
-    kept = judge_quality(packed(docs, text="text"), rules).where("kept")
+    needed = {name: name for name in ("doc_id", "text", "source") if name in docs.columns}
+    kept = judge_quality(packed(docs, **needed), rules).where("kept")
     cleaned = F.col("row").withField("text", F.col("clean_text"))
     return kept.select(cleaned.alias("row")).select("row.*")

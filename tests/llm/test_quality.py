@@ -1,9 +1,18 @@
 """Line-first cleaning against hand-worked cases, plain Python and the labels."""
 
+import random
+import re
 from collections import Counter
 
 from counterhand.llm import jobs
-from counterhand.llm.quality import QualityRules, judge_quality, keep_good_text
+from counterhand.llm.boilerplate import learn_boilerplate
+from counterhand.llm.quality import (
+    BOILERPLATE,
+    NAVIGATION,
+    QualityRules,
+    judge_quality,
+    keep_good_text,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     as_dicts,
@@ -21,6 +30,11 @@ LINES = {
     "Shop > Laptops > Gaming.": "navigation",
     "[ Back to top ]": "navigation",
     "© 2031 Nobody. All Rights Reserved.": "boilerplate",
+    "Copyright 2031 Niemand GmbH.": "boilerplate",
+    "Alle Rechte vorbehalten.": "boilerplate",
+    "Personne SARL. Tous droits réservés.": "boilerplate",
+    "Many bakers use cookies as the base of a cheesecake.": None,
+    "The court found the privacy policy and the copyright of 1990 void.": None,
     "BUY!! NOW!! and save$$$ today.": "punctuation",
     "a heading without an end": "punctuation",
     "cheap laptops best laptops buy laptops new laptops used laptops top laptops": "punctuation",
@@ -48,6 +62,55 @@ def measures(text):
     }
 
 
+def fails(line, recurring):
+    """The default line rules in plain Python."""
+    words, low = words_of(line), line.lower()
+    n_separators = sum(bool(re.fullmatch("[|>»›·•][|>]?", word)) for word in words)
+    is_menu = n_separators and len(words) - n_separators <= 3 * (n_separators + 1)
+    is_caption = re.sub(r"^[\W\d_]+|[\W\d_]+$", "", low) in NAVIGATION
+    opens_notice = any(part.strip().startswith(BOILERPLATE) for part in re.split(r"[^\w\s]", low))
+    is_notice = len(words) <= 30 and (opens_notice or re.search(r"(©|copyright) \d{4}", low))
+    is_littered = 100 * len(re.findall("[!?#*$%&~^]{2,}", line)) > 30 * len(words)
+    is_prose = len(words) >= 10 and re.search(r"[.!?,;:]\s", line)
+    is_ended = line.rstrip().rstrip("\"')]").endswith(tuple(".!?。"))
+    broken = (is_menu, is_caption, is_notice, recurring, is_littered, not (is_prose or is_ended))
+    return bool(words) and any(broken)
+
+
+def test_verdicts_equal_those_of_plain_python(spark, like_a_cluster):
+    draws, footer = random.Random(0), "Strona {} z 9. Wszelkie prawa zastrzeżone."
+    rows = []
+    for n in range(300):
+        lines = [*prose(n, 20 * draws.randint(1, 6)).split("\n"), footer.format(n % 9)]
+        lines += draws.sample([line for line, rule in LINES.items() if rule], n % 8)
+        rows.append((n, "\n".join(draws.sample(lines, len(lines))), "pl", ["a", "a", None][n % 3]))
+    rows.append((300, "\n".join([prose(300, 200), footer.format(1), *LINES]), "pl", "tiny"))
+    found = {row["doc_id"]: row for row in as_dicts(judge_quality(documents(spark, rows)))}
+    for n, text, _, source in rows:
+        good = [it for it in text.split("\n") if not fails(it, "Strona" in it and source != "tiny")]
+        before, after = measures(text), measures("\n".join(good))
+        kept = not before["base_failed"] and 100 * after["word_chars"] >= 70 * before["word_chars"]
+        assert (found[n]["clean_text"], found[n]["kept"]) == ("\n".join(good), kept)
+    assert 50 < sum(row["kept"] for row in found.values()) < 200
+
+
+def test_copies_and_rare_quotations_are_not_boilerplate(spark):
+    article, quotation = prose("article", 200).split(" "), "\nA saying that few pages quote."
+    texts = [
+        *[prose("copied", 100)] * 200,
+        *(" ".join([*article[:n], f"edit{n}", *article[n:]]) for n in range(190)),
+        *(prose(n, 60) + quotation * (n < 8) for n in range(100)),
+    ]
+    assert learn_boilerplate(documents(spark, enumerate(texts))).isEmpty()
+
+
+def test_what_was_learned_cleans_later_documents(spark):
+    earlier = documents(spark, [(n, f"{prose(n, 60)}\n第{n}页，版权所有。") for n in range(5)])
+    later = documents(spark, [(9, f"{prose(9, 60)}\n 第 99 页，版权所有。")]).drop("source")
+    (row,) = judge_quality(later, learned=learn_boilerplate(earlier)).collect()
+    assert row.clean_text == prose(9, 60)
+
+
 def test_each_line_is_judged_by_its_rule(spark):
     (row,) = judge_quality(documents(spark, [(1, "\n".join(LINES))])).collect()
     rules = dict(map(tuple, row.removed_lines))
