@@ -6,6 +6,8 @@
 3. A star misses two members that are like each other and unlike the hub. The members of buckets
    that still span several components are therefore filed anew under their rarest shingles, which
    provably loses no link, and these buckets get more stars until each is one component or empty.
+4. Pages of one template have no rare shingles, so they meet many hubs. Their parity bitmaps are
+   compared inside the join, and only the edges that these cannot rule out leave it to fetch texts.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ from counterhand.llm.bloom import BloomFilters, might_contain
 from counterhand.llm.columns import packed
 from counterhand.llm.components import connected_components
 from counterhand.llm.minhash import MinHash
+from counterhand.llm.parities import least_difference, parity_bitmaps
 from counterhand.operators.hot_keys import look_up, salted_look_up
 from counterhand.sources.storage import checkpoint
 
@@ -34,15 +37,19 @@ _LOTS = 1 << 40
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if they share ``min_share`` per cent of the union of their shingles."""
+    """Documents are linked if they share ``min_share`` per cent of the union of their shingles.
+
+    ``bitmap_longs`` changes only the cost. Each spares comparisons for some 50 words of a template.
+    """
 
     min_share: int = 75
     minhash: MinHash = MinHash()
     filters: BloomFilters = BloomFilters()
+    bitmap_longs: int = 32
 
     def is_reached(self, overlap: Column | int, sizes: Column | int) -> Column | bool:
         """Whether two sets with this overlap and this sum of sizes are similar enough."""
-        return 100 * overlap >= self.min_share * (sizes - overlap)
+        return (100 + self.min_share) * overlap >= self.min_share * sizes
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -154,47 +161,55 @@ def _under_rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     Take a node's shingles that also occur in another component, rarest first. If a partner shares
     none before a given one, the overlap is at most the ``rest`` from there on. Once that is too
     little, later shingles need no bucket, so a common passage files only texts that have little
-    else.
+    else. Shingles with the same holders, such as those of one passage, share one bucket. Each
+    entry carries its node's ``bitmap``.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             sets = similarity.minhash.shingle_sets(batch["text"])
             hashes = list_array(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
-            yield batch.select(["node", "root"]).append_column("shingles", hashes)
-
-    sets = checkpoint(nodes.mapInArrow(shingle, "node long, root long, shingles array<long>"))
-    shingles = sets.selectExpr(
-        "node", "root", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS bucket"
-    )
+            bitmaps = parity_bitmaps(sets, similarity.bitmap_longs)
+            described = batch.select(["node", "root"]).append_column("shingles", hashes)
+            yield described.append_column("bitmap", bitmaps)
+
+    schema = "node long, root long, shingles array<long>, bitmap array<long>"
+    sets = checkpoint(nodes.mapInArrow(shingle, schema))
+    size = "bigint(size(shingles)) AS n_shingles"
+    shingles = sets.selectExpr("node", "root", size, "explode(shingles) AS bucket")
     holders = shingles.groupBy("bucket").agg(
         (F.min("root") != F.max("root")).alias("is_common"),
         F.count("*").alias("n"),
         F.min("n_shingles").alias("fewest"),
+        F.bit_xor(F.xxhash64("node")).alias("holders"),
     )
     shared = checkpoint(holders.where("is_common"))
     common = salted_look_up(shingles, shared, "bucket", "node", count="n")
-    commonest_first = F.sort_array(F.collect_list(F.struct("n", "bucket", "fewest")), asc=False)
+    commonest_first = F.sort_array(F.collect_list(F.struct("n", "holders", "fewest")), asc=False)
     least_sizes = F.col("n_shingles") + F.greatest("fewest", "rest")
     return (
         common.groupBy("node", "n_shingles")
         .agg(commonest_first.alias("ordered"))
-        .selectExpr("node", "n_shingles", "posexplode(ordered) AS (n_commoner, shingle)")
-        .selectExpr("node", "n_shingles", "shingle.*", "n_commoner + 1L AS rest")
+        .join(sets.selectExpr("node", size, "bitmap"), ["node", "n_shingles"])
+        .selectExpr("node", "n_shingles", "bitmap", "posexplode(ordered) AS (n_commoner, shingle)")
+        .selectExpr("node", "n_shingles", "bitmap", "shingle.*", "n_commoner + 1L AS rest")
         .where(similarity.is_reached(F.col("rest"), least_sizes))
-        .select("bucket", "node", "n_shingles", "rest")
+        .groupBy("node", "n_shingles", "bitmap", F.col("holders").alias("bucket"))
+        .agg(F.max("rest").alias("rest"))
     )
 
 
 def _stars(members: DataFrame, is_hub: Column, similarity: Similarity) -> DataFrame:
     """The edges from each hub to the members of other components that could be similar to it."""
     hubs = members.where(is_hub).selectExpr(
-        "bucket", "n", "node AS hub", "struct(root, n_shingles, rest) AS of_hub"
+        "bucket", "n", "node AS hub", "struct(root, n_shingles, rest, bitmap) AS of_hub"
     )
     overlap, sizes = F.least("rest", "of_hub.rest"), F.expr("n_shingles + of_hub.n_shingles")
     is_new = F.expr("root != of_hub.root") & (~is_hub | F.expr("hub < node"))
     met = look_up(members.drop("n"), hubs, "bucket", "node", count="n")
-    return met.where(is_new & similarity.is_reached(overlap, sizes))
+    apart = least_difference("bitmap", "of_hub.bitmap")
+    is_near = similarity.is_reached(F.shiftright(sizes - apart, 1), sizes)
+    return met.where(is_new & similarity.is_reached(overlap, sizes) & is_near)
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from counterhand.llm import near_duplicates
 from counterhand.llm.minhash import MinHash
 from counterhand.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from counterhand.llm.parities import least_difference, parity_bitmaps
 from tests.llm.support import (
     ODD_TEXTS,
     as_dicts,
@@ -46,6 +47,26 @@ def edited(words, seed, n_edits):
     return words
 
 
+def templated_pages(n_pages):
+    """100 fixed words, then 14 slots that each hold one of four passages."""
+    draws, fixed = random.Random(0), made_up_words("template", 100)
+    slots = [[" ".join(made_up_words(f"{at} {n}", 8)) for n in range(4)] for at in range(14)]
+    return [(n, " ".join([*fixed, *map(draws.choice, slots)])) for n in range(n_pages)]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of full texts each step compares."""
+    counts, confirm = [], near_duplicates._confirmed
+
+    def counting(edges, *arguments):
+        counts.append(edges.select("hub", "node").distinct().count())
+        return confirm(edges, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
 @pytest.mark.parametrize("n_shared, n_own", [(3, 1), (30, 10), (3_000, 1_000)])
 def test_bins_agree_as_often_as_the_sets_are_similar(n_shared, n_own):
     draws, agreement = np.random.default_rng(0), []
@@ -79,24 +100,38 @@ def test_classes_equal_those_of_all_pairs(spark, like_a_cluster):
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
 
 
-def test_copies_and_common_passages_cost_few_comparisons(spark, monkeypatch):
+def test_copies_and_common_passages_cost_few_comparisons(spark, compared):
     base, passage = made_up_words("base", 200), made_up_words("passage", 100)
     texts = [
         *(edited(base, seed, seed % 2) for seed in range(3_000)),
         *(passage + made_up_words(seed, 25) for seed in range(3_000)),
     ]
-    compared, confirm = [], near_duplicates._confirmed
-
-    def counting(edges, *arguments):
-        compared.append(edges.select("hub", "node").distinct().count())
-        return confirm(edges, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     found = duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
     assert sorted(row.doc_id for row in found.collect() if row.kept) == [0, *range(3_000, 6_000)]
     assert sum(compared) < 10 * len(texts)
 
 
+def test_bitmaps_never_overstate_a_difference(spark):
+    draws = np.random.default_rng(0)
+    sizes = [(0, 0), (1, 1), (200, 0), (200, 50), (9_000, 50), (9_000, 5_000)]
+    wholes = [draws.integers(0, 1 << 64, size, np.uint64) for size, _ in sizes]
+    parts = [whole[lacking:] for whole, (_, lacking) in zip(wholes, sizes)]
+    bitmaps = pa.table({"a": parity_bitmaps(wholes, 32), "b": parity_bitmaps(parts, 32)})
+    bounds = spark.createDataFrame(bitmaps).select(least_difference("a", "b"))
+    for (bound,), (_, lacking) in zip(bounds.collect(), sizes):
+        assert min(0.85 * lacking, 900) <= bound <= lacking
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, compared):
+    totals = []
+    for pages in map(templated_pages, (2_000, 1_000)):
+        found = duplicate_classes(documents(spark, pages)).collect()
+        totals.append(sum(compared))
+        compared.clear()
+    assert Counter(map(tuple, found)) == brute_force(pages) and not all(row.kept for row in found)
+    assert totals[0] <= 2.5 * totals[1] and totals[0] < MinHash().bands * 2_000
+
+
 def test_a_large_group_of_copies_does_not_meet_in_one_task(spark, like_a_cluster):
     base = made_up_words("base", 60)
     texts = [base if n % 3 == 0 else made_up_words(n, 6) for n in range(30_000)]
