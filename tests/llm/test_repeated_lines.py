@@ -1,6 +1,7 @@
 """Removing repeated lines, on hand-worked and made-up texts."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -41,6 +42,29 @@ def test_a_repeat_stays_only_in_its_last_document(spark, like_a_cluster, filter_
     )
 
 
+def test_the_kept_lines_equal_those_of_plain_python(spark):
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    draws, stock = random.Random(0), [prose(n, 2 + n % 4) for n in range(600)]
+    spellings = [str, str.upper, " {}\r".format, "\xa0{}".format]
+    texts = [
+        "\n".join(draws.choice(spellings)(line) for line in draws.choices(stock, k=n % 12))
+        for n in range(400)
+    ]
+    holders = defaultdict(set)
+    for n, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[key(line)].add(n)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    cleaned = drop_repeated_lines(documents(spark, enumerate(texts)), LineRules(keep_last=True))
+    assert len(keepers) > 100
+    assert dict(cleaned.select("doc_id", "text").collect()) == {
+        n: "\n".join(line for line in text.split("\n") if keepers.get(key(line), n) == n)
+        for n, text in enumerate(texts)
+    }
+
+
 def test_by_default_the_first_document_keeps_the_line(spark):
     docs = documents(spark, [(None, NOTICE), (9, NOTICE), (4, NOTICE)])
     kept = dict(drop_repeated_lines(docs).select("doc_id", "text").collect())

@@ -1,5 +1,6 @@
 """The Hilbert curve, the shards cut from it, and the files that a reader can skip."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,29 @@ def test_shards_are_even_and_gapless_whatever_the_rows(spark, like_a_cluster, n_
     assert (np.diff([row["curve_index"] for row in rows]) >= 0).all()
 
 
+def test_places_equal_those_of_one_sort_in_plain_python(spark, like_a_cluster):
+    draws, dimensions = random.Random(0), ["lang", "source", "n_chars"]
+    made_up = [
+        (n, "x" * draws.randrange(40), draws.choice([None, "de", "en"]), draws.choice("aaabcé"))
+        for n in draws.sample(range(10_000), 333)
+    ]
+    rows = as_dicts(shard_by_curve(documents(spark, made_up), dimensions, 16))
+
+    def cell(row, name):
+        if row[name] is None:
+            return 0
+        below = sum(other[name] is None or other[name] < row[name] for other in rows)
+        return (2 * below + sum(other[name] == row[name] for other in rows)) * 512 // len(rows)
+
+    index = hilbert_index(np.array([[cell(row, name) for row in rows] for name in dimensions]), 10)
+    filled, expected = Counter(), {}
+    for rank, (position, doc_id) in enumerate(sorted(zip(index, (r["doc_id"] for r in rows)))):
+        shard = rank * 16 // len(made_up)
+        expected[doc_id] = position, shard, filled[shard]
+        filled[shard] += 1
+    assert {r["doc_id"]: (r["curve_index"], r["shard"], r["slot"]) for r in rows} == expected
+
+
 def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     docs = spark.range(8_000).selectExpr(
         "id AS doc_id",
