@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from counterhand.functions.arrays import let, record
 from counterhand.llm import randomness
-from counterhand.llm.columns import whole_text, with_fields
+from counterhand.llm.columns import packed, unpacked, whole_text, with_fields
 
 RANDOM = "random"
+# The symbols of a whole token, of a segment of a path, and of a part of a name.
+_TOKEN, _SEGMENT, _PART = "[A-Za-z0-9+/_-]", "[A-Za-z0-9+_-]", "[A-Za-z0-9+]"
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,12 @@ def _pattern_findings(text: Column, pattern: SecretPattern, rank: int) -> Column
     return F.transform(spans, lambda span: _finding(span, rank, pattern.kind, untested, untested))
 
 
-def _random_findings(text: Column, battery: Battery, rank: int) -> Column:
+def _tested_tokens(outer: Column, symbols: str, battery: Battery) -> Column:
+    """The long runs of these symbols in a span, each with its ``encoding`` and ``p_value``.
+
+    The p-value is null for a run with too few bits, and for one that was tested before.
+    """
+
     def tested(span: Column, inferred: Column) -> Column:
         length = span.end - span.start
         p_value = let(
@@ -107,14 +114,39 @@ def _random_findings(text: Column, battery: Battery, rank: int) -> Column:
             lambda z: randomness.text_p_value(z, length, battery.text_effect, battery.max_score),
         )
         strong_enough = length * F.log2(F.length(inferred.alphabet)) >= battery.min_bits
-        return F.when(strong_enough, _finding(span, rank, RANDOM, inferred.encoding, p_value))
+        is_new = ~length.eqNullSafe(outer.end - outer.start)
+        return record(
+            start=outer.start + span.start,
+            end=outer.start + span.end,
+            value=span.value,
+            encoding=inferred.encoding,
+            p_value=F.when(strong_enough & is_new, p_value),
+        )
 
-    tokens = _matches(text, SecretPattern(RANDOM, f"[A-Za-z0-9+/_-]{{{battery.min_length},}}"))
-    family = F.transform(
+    tokens = _matches(outer.value, SecretPattern(RANDOM, f"{symbols}{{{battery.min_length},}}"))
+    return F.transform(
         tokens,
         lambda span: let(randomness.inferred_encoding(span.value), lambda it: tested(span, it)),
     )
-    return randomness.discoveries(F.array_compact(family), battery.false_discovery_rate)
+
+
+def _tested_parts(tokens: Column, symbols: str, battery: Battery) -> Column:
+    """The tested parts of those tested tokens that cannot be keys as a whole."""
+    rate = battery.false_discovery_rate
+    failed = F.filter(tokens, lambda token: F.coalesce(token.p_value > rate, F.lit(True)))
+    return F.flatten(F.transform(failed, lambda token: _tested_tokens(token, symbols, battery)))
+
+
+def _random_findings(tests: Column, battery: Battery, rank: int) -> Column:
+    """The discoveries. A token that fails outright counts only through its parts, if it has any."""
+
+    def counts(test: Column) -> Column:
+        has_parts = test.value.rlike("[/_-]") & test.value.rlike(f"{_PART}{{{battery.min_length}}}")
+        return (test.p_value < 1) | (test.p_value.isNotNull() & ~has_parts)
+
+    family = F.filter(tests, counts)
+    found = randomness.discoveries(family, battery.false_discovery_rate)
+    return F.transform(found, lambda it: _finding(it, rank, RANDOM, it.encoding, it.p_value))
 
 
 def find_secrets(
@@ -123,16 +155,23 @@ def find_secrets(
     """Add ``secrets``: the ``start``, ``end`` and ``kind`` of each finding, never its value.
 
     Offsets count code points from 0, and ends are exclusive. Besides the matches of ``patterns``,
-    every long token is tested against the alphabet of its inferred ``encoding``. Those whose
-    ``p_value`` passes false-discovery control among the document's tokens are of the kind
-    ``random``. Kinds may overlap; findings with the same start come in the order of the patterns,
-    then ``random``.
+    every long token is tested against the alphabet of its inferred ``encoding``. If it cannot be a
+    key, so are its parts between ``/``, and then between ``_`` and ``-``, which finds a key in a
+    URL or behind a prefix. Those whose ``p_value`` passes false-discovery control among the
+    document's tokens are of the kind ``random``. Kinds may overlap; findings with the same start
+    come in the order of the patterns, then ``random``.
 
     Every row is scanned alone and to its end, so ids may be null and repeated rows get equal
     findings. A null or empty text has none, no rows give no rows, and an input column named
     ``secrets`` is replaced.
     """
-    text = whole_text()
-    known = (_pattern_findings(text, pattern, rank) for rank, pattern in enumerate(patterns))
-    findings = F.sort_array(F.concat(*known, _random_findings(text, battery, len(patterns))))
-    return with_fields(docs, record(secrets=F.transform(findings, lambda x: x.dropFields("rank"))))
+    untested = record(start=F.lit(0), end=F.lit(None).cast("int"), value=whole_text())
+    rows = (
+        packed(docs, text=whole_text(), tokens=_tested_tokens(untested, _TOKEN, battery))
+        .withColumn("segments", _tested_parts(F.col("tokens"), _SEGMENT, battery))
+        .withColumn("parts", _tested_parts(F.col("segments"), _PART, battery))
+    )
+    known = (_pattern_findings(rows.text, pattern, rank) for rank, pattern in enumerate(patterns))
+    random = _random_findings(F.concat("tokens", "segments", "parts"), battery, len(patterns))
+    findings = F.transform(F.sort_array(F.concat(*known, random)), lambda x: x.dropFields("rank"))
+    return unpacked(with_fields(rows, record(secrets=findings)), secrets="secrets")
