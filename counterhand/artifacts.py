@@ -34,8 +34,8 @@ PROJECTED_WIDTH = LAYER_WIDTHS[-1]
 _PER_ENCODER = ("text_classifier", "text_projection", "text_svc", "faq_text_index")
 # The file in an artifact's folder that says what it was built from.
 _STAMP = "_inputs"
-# The catalog's inverted index. The underscore hides it from readers of the catalog.
-_INDEX = "catalog/_index"
+# The index lies within the catalog, so that it cannot outlive it. The underscore hides it there.
+_PLACES = {"catalog_index": "catalog/_index"}
 # The file in the tagger's folder that names the subfolder for the updates of this very build.
 _LINEAGE = "_lineage"
 
@@ -63,7 +63,7 @@ class Artifacts:
     def path(self, name: str) -> str:
         """Where an artifact is stored."""
         suffix = f"/{self.encoder.name}" if name in _PER_ENCODER else ""
-        return f"{self.folder}/{name}{suffix}"
+        return f"{self.folder}/{_PLACES.get(name, name)}{suffix}"
 
     def has(self, name: str) -> bool:
         """Whether an artifact was written to its end."""
@@ -76,9 +76,9 @@ class Artifacts:
         return self.spark.read.parquet(self.path(name))
 
     def keyword_index(self) -> KeywordIndex:
-        """The stored catalog, ready to be searched."""
-        if self.has(_INDEX):
-            return StoredIndex(self.table("catalog"), self.path(_INDEX))
+        """The stored catalog, ready to be searched: through ``catalog_index``, if that is built."""
+        if self.has("catalog_index"):
+            return StoredIndex(self.table("catalog"), self.path("catalog_index"))
         return KeywordIndex(self.table("catalog"))
 
     def tagger(self) -> Tagger:
@@ -118,6 +118,8 @@ class Artifacts:
         chains = _needed_parts(names)
         stamps = self._stamps(data_dir, chains)
         due = {name for name, stamp in stamps.items() if afresh or self._stamp(name) != stamp}
+        if "catalog" in due:
+            due |= stamps.keys() & {"catalog_index"}
         return self._make(data_dir, chains, {name: stamps[name] for name in due})
 
     def complete(self, data_dir: str, names: Collection[str]) -> "Artifacts":
@@ -163,9 +165,12 @@ class Artifacts:
         return self
 
 
-def _make_catalog(built: Artifacts, path: str, listings: DataFrame) -> None:
-    stored = storage.store(searchable(catalog.type_listings(listings)), path)
-    write_index(stored, built.path(_INDEX))
+def _make_catalog(_: Artifacts, path: str, listings: DataFrame) -> None:
+    storage.write_table(searchable(catalog.type_listings(listings)), path)
+
+
+def _make_catalog_index(built: Artifacts, path: str) -> None:
+    write_index(built.table("catalog"), path)
 
 
 def _make_comparators(_: Artifacts, path: str, phrases: DataFrame) -> None:
@@ -244,7 +249,10 @@ _PROJECTION_SETTINGS = ("projection_epochs", "triplets_per_epoch")
 
 # Each artifact is made from input tables and from the artifacts before it in its chain.
 _CHAINS = (
-    [_Recipe("catalog", ["listings"], _make_catalog)],
+    [
+        _Recipe("catalog", ["listings"], _make_catalog),
+        _Recipe("catalog_index", [], _make_catalog_index),
+    ],
     [_Recipe("comparator_phrases", ["comparator_phrases"], _make_comparators)],
     [
         _Recipe("gazetteer", ["gazetteer"], _make_gazetteer),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from counterhand.functions import text
 from counterhand.functions.quantities import ATTRIBUTES
+from counterhand.operators.catalog_cells import cells_of
+from counterhand.operators.summaries import Summary
 from counterhand.session import in_background, side_by_side
 from counterhand.sources.storage import checkpoint
 
@@ -178,3 +180,7 @@ class KeywordIndex:
                                   OR in_specs AND contains(spec_words, concat(' ', term, ' ')))
         """
         return self.candidates(anchored).where(holds_all_terms)
+
+    def cells(self, anchored: DataFrame, summary: Summary) -> DataFrame:
+        """Each anchored set's matches, rolled up into cells for each of its ``bounded_sets``."""
+        return cells_of(self.match(anchored), summary)

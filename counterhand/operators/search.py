@@ -86,7 +86,7 @@ def _parts(
         return met.select("criteria_id", bounds.nearness(catalog_cells.VALUES), *summary.columns)
 
     keyword_sets, searches = index.anchor(_keyword_sets(identified)), _searches(identified)
-    cells, group = catalog_cells.cells_of(index.match(keyword_sets), summary), list(GROUP)
+    cells, group = index.cells(keyword_sets, summary), list(GROUP)
     crowded = _crowded_groups(searches, keyword_sets, index, max_pairs)
     if not crowded.count():
         return paired(searches, cells)

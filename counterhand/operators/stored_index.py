@@ -5,16 +5,18 @@ listings by id. A posting carries all that a search tests, so a batch of request
 counts, the postings of each request's rarest token, and at last the listings that it shows.
 
 A token that a large share of all listings hold, such as "laptop", gets no postings. They would be
-most of the index, and a request with no rarer token needs much of the catalog anyway.
+most of the index, and a request with no rarer token matches much of the catalog anyway. Such broad
+requests recur, so their rolled-up cells are kept and later batches read those instead.
 """
 
 import json
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterhand.operators.catalog import AMOUNT_COLUMNS
+from counterhand.operators.kept_cells import MAX_GROUPS, KeptCells, group_name
 from counterhand.operators.keyword_index import (
     LISTINGS_PER_SHARD,
     KeywordIndex,
@@ -24,9 +26,10 @@ from counterhand.operators.keyword_index import (
     postings,
     with_tokens,
 )
+from counterhand.operators.summaries import Summary
 from counterhand.session import side_by_side
 from counterhand.sources import storage
-from counterhand.sources.bucketed_table import BucketedTable
+from counterhand.sources.bucketed_table import BucketedTable, few_rows
 
 COMMON_SHARE = 1 / 4
 
@@ -63,12 +66,20 @@ def write_index(listings: DataFrame, folder: str, common_share: float = COMMON_S
 
 
 class StoredIndex(KeywordIndex):
-    """A ``catalog`` with the folder of its ``write_index``. Opening it reads no rows."""
+    """A ``catalog`` with the folder of its ``write_index``. Opening it reads no rows.
+
+    It keeps the cells of up to ``max_kept`` broad groups per summary, which changes only the cost.
+    """
 
     def __init__(
-        self, catalog: DataFrame, folder: str, listings_per_shard: int = LISTINGS_PER_SHARD
+        self,
+        catalog: DataFrame,
+        folder: str,
+        listings_per_shard: int = LISTINGS_PER_SHARD,
+        max_kept: int = MAX_GROUPS,
     ):
-        self._folder = folder
+        self._folder, self._max_kept = folder, max_kept
+        self._kept: dict[tuple, KeptCells] = {}
         super().__init__(catalog, listings_per_shard)
 
     def _prepare(self) -> Prepared:
@@ -83,13 +94,38 @@ class StoredIndex(KeywordIndex):
         self._prepared.result()
         return self._by_id.holding(wanted)
 
+    def cells(self, anchored: DataFrame, summary: Summary) -> DataFrame:
+        """The cells of narrow sets from their postings, and those of broad sets as they were kept.
+
+        Keeping starts with a summary's second batch, so a job that searches once writes nothing. A
+        batch with very many broad groups, or more than there is room for, passes over the catalog.
+        """
+        afresh = partial(super().cells, summary=summary)
+        if (kept := self._kept.get(summary.signature)) is None:
+            self._kept[summary.signature] = KeptCells(anchored.sparkSession, self._max_kept)
+            return afresh(anchored)
+        broad, narrow = anchored.where(self._is_broad()), anchored.where(~self._is_broad())
+        each_group = broad.withColumn("bounded", F.explode("bounded_sets"))
+        groups = [row.name for row in few_rows(each_group.select(group_name().alias("name"))) or ()]
+        if not groups or not kept.has_room_for(groups):
+            return afresh(anchored)
+
+        def roll_up(missing: list[str]) -> DataFrame:
+            new = F.filter("bounded_sets", lambda bounded: group_name(bounded).isin(missing))
+            return afresh(broad.withColumn("bounded_sets", new).where("size(bounded_sets) > 0"))
+
+        return afresh(narrow).unionByName(kept.read(groups, roll_up))
+
+    def _is_broad(self) -> Column:
+        self._prepared.result()
+        return F.col("n_listings") > self._most_posted
+
     def _counts_of(self, tokens: DataFrame) -> DataFrame:
         self._prepared.result()
         return self._tokens.holding(tokens)
 
     def _postings_of(self, anchored: DataFrame) -> DataFrame:
-        listings = self.listings
-        if anchored.where(f"n_listings > {self._most_posted}").isEmpty():
+        if anchored.where(self._is_broad()).isEmpty():
             return with_tokens(self._postings.holding(anchored))
         # A common token needs a pass over the catalog, which then serves all the others too.
-        return postings(listings)
+        return postings(self.listings)

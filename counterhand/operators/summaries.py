@@ -33,6 +33,11 @@ class Summary:
         """The columns of a partial result."""
         return [*self.by, *self.sums, *self.merge]
 
+    @property
+    def signature(self) -> tuple:
+        """What equal summaries share. A column's name stands for what ``start`` puts into it."""
+        return tuple(self.by), tuple(self.sums), tuple(self.merge.items())
+
     def roll_up(self, partials: DataFrame, keys: Sequence[str], *more_aggregates: str) -> DataFrame:
         """Merge the partial results of each group."""
         aggregates = {**{name: f"sum({name})" for name in self.sums}, **self.merge}

@@ -62,11 +62,11 @@ def assistant_build(
 ) -> DataFrame:
     """Build and store the six tables and five models that answer raw text, and report their sizes.
 
-    A model's size is that of its training set.
+    A model's size is that of its training set. The catalog gets the index that streams search.
     """
     folder = output_dir or storage.work_folder(spark, "artifacts")
     built = Artifacts(spark, folder, training=training).build(
-        data_dir, [*CORE_TABLES, *CORE_MODELS]
+        data_dir, [*CORE_TABLES, *CORE_MODELS, "catalog_index"]
     )
     sizes = {
         **{table: built.table(table).count() for table in CORE_TABLES},

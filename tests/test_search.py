@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from counterhand.artifacts import Artifacts
 from counterhand.functions.bounds import BOUND, OPS
 from counterhand.functions.dominance import search_boxes
 from counterhand.functions.quantities import ATTRIBUTES
@@ -102,6 +103,49 @@ def test_a_stored_index_finds_the_same(workload, tmp_path, common_share):
     )
 
 
+@pytest.mark.parametrize("max_kept", [3, 1_000], ids=["no room", "room"])
+def test_kept_cells_answer_later_batches_as_the_catalog_does(workload, tmp_path, max_kept):
+    index, asked, expected = workload
+    listings = store(searchable(index.catalog), f"{tmp_path}/catalog")
+    write_index(listings, f"{tmp_path}/index", 0.57)
+    stored = StoredIndex(listings, f"{tmp_path}/index", max_kept=max_kept)
+    for first, n_offers in [(0, 3), (200, 3), (400, 3), (600, 1)]:
+        batch = asked.where(F.col("id").between(first, first + 199))
+        found = search.summarise(batch, ["id"], stored, summaries.cheapest_offers(n_offers))
+        assert rows_of(found.select("id", "n_matches", "offers.listing_id")) == [
+            (n, len(expected[n]) or None, [x["id"] for x in expected[n][:n_offers]] or None)
+            for n in range(first, first + 200)
+        ]
+
+
+def test_a_recurring_broad_request_stops_reading_the_catalog(spark, tmp_path, rows_read):
+    listings = [(n, f"Make{n % 100} Thin Laptop", None, None, str(n % 50)) for n in range(5_000)]
+    data_dir = write_tables(tmp_path / "in", {"listings": listings})
+    index = Artifacts(spark, f"{tmp_path}/shop").build(data_dir, ["catalog_index"]).keyword_index()
+
+    def n_matches(budget: int, *terms: str) -> list[int | None]:
+        below = ("below", Decimal(budget), Decimal(budget)), None, None, None
+        batch = spark.createDataFrame([(n, [it], below) for n, it in enumerate(terms)], REQUESTS)
+        found = search.summarise(batch, ["id"], index, summaries.match_count())
+        return [row.n_matches for row in sorted(found.collect())]
+
+    assert n_matches(10, "laptop") == [1_000]
+    assert n_matches(10, "laptop thin") == [None]
+    assert n_matches(20, "laptop") == [2_000]
+    assert rows_read("shop/catalog")[0] >= len(listings)
+    assert n_matches(30, "laptop", "laptop thin", "make7") == [3_000, None, 50]
+    in_all, of_index, of_cells = rows_read("shop/catalog", "catalog/_index", "/cells-")
+    assert in_all == of_index < len(listings) / 4 and of_cells == 50
+
+
+def test_an_index_is_built_on_demand_and_never_outlives_its_catalog(spark, tmp_path):
+    old, new = (write_tables(tmp_path / it, {"listings": [(1, it)]}) for it in ("old", "new"))
+    shop = Artifacts(spark, f"{tmp_path}/shop").build(old, ["catalog"])
+    assert not shop.has("catalog_index")
+    assert isinstance(shop.complete(old, ["catalog_index"]).keyword_index(), StoredIndex)
+    assert not shop.build(new, ["catalog"]).has("catalog_index")
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("pairs", [300, 10**9], ids=["with grids", "without grids"])
 class TestSummaries:

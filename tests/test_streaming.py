@@ -125,7 +125,7 @@ def test_a_small_batch_reads_only_the_postings_of_its_tokens(spark, artifacts, t
     listings = [(n, title(n), None, None, str(n)) for n in range(20_000)]
     shutil.copytree(artifacts.folder, tmp_path / "shop")
     shop = Artifacts(spark, f"{tmp_path}/shop")
-    shop.build(write_tables(tmp_path / "in", {"listings": listings}), ["catalog"])
+    shop.build(write_tables(tmp_path / "in", {"listings": listings}), ["catalog_index"])
     stream = events.replies(shop, f"{tmp_path}/sink")
 
     def n_results(text: str, batch_no: int) -> int:
