@@ -22,9 +22,11 @@ from counterhand.functions.draws import DEFAULT_SEED, random_order
 from counterhand.functions.vectors import not_null, to_lists, to_matrix, to_vectors
 from counterhand.sources.storage import checkpoint
 
-# Far more than an arccosine near 0 and the storing of its result in 32 bits can err by.
+# Far more than an arccosine near 0, and differences and cosines in 32 bits, can err by.
 _ANGLE_SLACK = 1e-4
-_COSINE_SLACK = 1e-9
+_COSINE_SLACK = 1e-6
+# Below this product of two norms, every partial sum of their score fits 32 bits.
+_SMALL_SCORES = 1 << 30
 _REFINEMENTS = 8
 _FEWEST_BLOCK_ROWS = 256
 _FOUND = ("anchor_id", "window", "id", "score")
@@ -52,11 +54,19 @@ class Extent(NamedTuple):
     least_norm: np.ndarray
     most_norm: np.ndarray
 
+    def part(self, columns: slice) -> "Extent":
+        """A view of some of the rows or cells."""
+        return Extent(*(ranges[..., columns] for ranges in self))
+
+    def _least_angle_to(self, angles: np.ndarray) -> np.ndarray:
+        own = angles.astype(self.least_angles.dtype)[:, None]
+        return np.maximum((self.least_angles - own).max(0), (own - self.most_angles).max(0))
+
     def score_bounds(self, angles: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
         """Whole numbers that enclose the scores with an anchor of these angles and this norm."""
-        own = angles[:, None]
-        narrowest = np.maximum(self.least_angles - own, own - self.most_angles).max(axis=0)
-        widest = np.minimum(self.most_angles + own, 2 * np.pi - own - self.least_angles).min(axis=0)
+        narrowest = self._least_angle_to(angles)
+        # Whatever lies far from the anchor's opposite lies near the anchor.
+        widest = np.pi - self._least_angle_to(np.pi - angles)
         highest = np.cos((narrowest - _ANGLE_SLACK).clip(0, np.pi)) + _COSINE_SLACK
         lowest = np.cos((widest + _ANGLE_SLACK).clip(0, np.pi)) - _COSINE_SLACK
         return (
@@ -117,31 +127,43 @@ def _with_angles(rows: DataFrame, directions: np.ndarray) -> DataFrame:
     )
 
 
+def _overlapping(extent: Extent, ask: dict, own_label: slice, same_label: bool) -> np.ndarray:
+    """The rows within the stretch of the anchor's label, or outside it, that may fit a window."""
+    if same_label:
+        return own_label.start + np.flatnonzero(extent.part(own_label).overlaps(ask))
+    possible = extent.overlaps(ask)
+    possible[own_label] = False
+    return np.flatnonzero(possible)
+
+
 def _search_block(
     count: int, same_label: bool, n_scored: Accumulator, asks: pa.Table, rows: pa.Table
 ) -> pa.Table:
     """Each anchor's best ``count`` rows of one block in each of its windows."""
     found = [np.empty((0, len(_FOUND)), np.int64)]
     if len(asks) and len(rows):
-        rows = rows.sort_by("id")
+        rows = rows.sort_by("label")
         ids, norms = rows["id"].to_numpy(), rows["norm"].to_numpy()
         angles = to_matrix(rows["angles"], len(rows["angles"][0])).T.copy()
         extent = Extent(angles, angles, norms, norms)
         width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asks, rows))
         anchors, vectors = (_padded(side["vector"], max(width, 1)) for side in (asks, rows))
+        if norms.max() * pc.max(asks["norm"]).as_py() < _SMALL_SCORES:
+            anchors, vectors = anchors.astype(np.int32), vectors.astype(np.int32)
         known = rows["label"].unique()
         wanted, labels = (
             pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (asks, rows)
         )
         described = asks.select(["id", "norm", "angles", "windows"]).to_pylist()
-        for ask, anchor, label in zip(described, anchors, wanted):
-            eligible = ((labels == label) == same_label) & (ids != ask["id"])
-            chosen = np.flatnonzero(eligible & extent.overlaps(ask))
-            scores = vectors[chosen] @ anchor
+        own_labels = map(slice, *np.searchsorted(labels, [wanted, wanted + 1]))
+        for ask, anchor, own_label in zip(described, anchors, own_labels):
+            chosen = _overlapping(extent, ask, own_label, same_label)
+            chosen = chosen[ids[chosen] != ask["id"]]
+            scores = np.einsum("ij,j->i", vectors.take(chosen, axis=0), anchor).astype(np.int64)
             n_scored.add(len(chosen))
             for number, window in enumerate(ask["windows"]):
                 inside = np.flatnonzero((scores >= window["low"]) & (scores <= window["high"]))
-                best = inside[np.argsort(-scores[inside], kind="stable")[:count]]
+                best = inside[np.lexsort((ids[chosen[inside]], -scores[inside]))[:count]]
                 owner = np.tile([ask["id"], number], (len(best), 1))
                 found.append(np.column_stack([owner, ids[chosen[best]], scores[best]]))
     return pa.table(list(np.concatenate(found).T), _FOUND)

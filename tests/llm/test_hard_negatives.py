@@ -1,6 +1,7 @@
 """Hard-negative mining against scoring every pair."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -76,12 +77,18 @@ def test_bounds_hold_for_parallel_opposite_huge_and_zero_vectors(spark):
     table = small_table(spark, ((n, v, 0) for n, v in enumerate(vectors.tolist())), EMBEDDINGS)
     index = index_embeddings(table, F.lit(True), Mining(scale=1, angles=Angles(80)))
     _, norms, angles = map(np.array, zip(*rows_of(index.rows.select("id", "norm", "angles"))))
-    extent = Extent(angles.T, angles.T, norms, norms)
-    for anchor, vector in enumerate(vectors):
+    extents = [Extent(it, it, norms, norms) for it in (angles.T, angles.T.astype(np.float32))]
+    for extent, (anchor, vector) in product(extents, enumerate(vectors)):
         least, most = extent.score_bounds(angles[anchor], norms[anchor])
         assert np.all((least <= vectors @ vector) & (vectors @ vector <= most))
 
 
+def test_scores_beyond_32_bits_stay_exact(spark):
+    rows = [(n, [x * 4 ** (n % 8) for x in vector], label) for n, vector, label in clustered(400)]
+    mined = rows_of(jobs.training_triplets(small_table(spark, rows, EMBEDDINGS), 7))
+    assert mined == plain_mining(rows, 7) and max(row[-1] for row in mined) > 1 << 40
+
+
 def test_odd_rows_ties_and_a_vector_that_a_third_of_the_rows_share(spark):
     rows = clustered(200, 3) + [(n, [0.5, 0.5, -0.25], n % 3) for n in range(200, 300)]
     rows += [
