@@ -124,7 +124,7 @@ class StoredIndex(KeywordIndex):
         self._prepared.result()
         return self._tokens.holding(tokens)
 
-    def _postings_of(self, anchored: DataFrame) -> DataFrame:
+    def postings_of(self, anchored: DataFrame) -> DataFrame:
         if anchored.where(self._is_broad()).isEmpty():
             return with_tokens(self._postings.holding(anchored))
         # A common token needs a pass over the catalog, which then serves all the others too.

@@ -104,3 +104,21 @@ def rows_read(spark, monkeypatch):
     for name in ("checkpoint", "collect", "toArrow"):
         monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
     return since_last_time
+
+
+@pytest.fixture
+def rows_shuffled(spark):
+    """Tells how many rows have been written to shuffles since it was last asked."""
+    context, seen = spark.sparkContext._jsc.sc(), [0]
+
+    def since_last_time() -> int:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        first, total = seen[0], 0
+        while stages.hasNext() and (stage := stages.next()).stageId() >= first:
+            seen[0] = max(seen[0], stage.stageId() + 1)
+            total += stage.shuffleWriteRecords()
+        return total
+
+    return since_last_time
