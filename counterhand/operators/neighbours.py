@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -262,6 +263,49 @@ def assign_cells(points: DataFrame, centres: VectorIndex) -> DataFrame:
     return checkpoint(assigned.selectExpr("point.*", "neighbours[0].point_id AS cell"))
 
 
+def _assign_in_place(
+    points: DataFrame, centres: DataFrame, nearest: Nearest, probing: Probing
+) -> DataFrame:
+    """``assign_cells`` for centres that need cells of their own, but are few enough to broadcast.
+
+    A point meets the same centres as in a ``ProbedIndex``, but no copy of it goes to their cells.
+    """
+    filed, upper = fit_cells(centres, nearest.width, probing)
+    to_visit = _index_of_centres(upper, Nearest(probing.cells_for(1), nearest.width), probing)
+    table = filed.select("cell", "point_id", "vector").toArrow()
+    in_order = table.sort_by([("cell", "ascending"), ("point_id", "ascending")]).combine_chunks()
+    shared = points.sparkSession.sparkContext.broadcast(in_order)
+
+    @F.arrow_udf("long")
+    def nearest_centre(batch: pa.Array, probes: pa.Array) -> pa.Array:
+        known, rows = shared.value, vectors.to_matrix(batch, nearest.width)
+        cell_of, ids = known["cell"].to_numpy(), known["point_id"].to_numpy()
+        matrix = known["vector"].chunk(0).flatten().to_numpy().reshape(-1, nearest.width)
+        probed, visitor = probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()
+        by_cell = np.argsort(probed)
+        cells, starts = np.unique(probed[by_cell], return_index=True)
+        best, least = np.full(len(rows), ids.max()), np.full(len(rows), np.inf)
+        for cell, own in zip(cells, np.split(visitor[by_cell], starts[1:])):
+            members = slice(*cell_of.searchsorted([cell, cell + 1]))
+            positions, distances = nearest.among(rows[own], matrix[members].astype(np.float64))
+            found, distance = ids[members][positions[:, 0]], distances[:, 0]
+            wins = (distance < least[own]) | (distance == least[own]) & (found < best[own])
+            best[own[wins]], least[own[wins]] = found[wins], distance[wins]
+        return pa.array(best)
+
+    asked = points.selectExpr("point_id AS member", "struct(*) AS point", "vector")
+    chosen = nearest_centre("vector", "neighbours.point_id").alias("cell")
+    return checkpoint(to_visit.join(asked, ["member"]).select("point.*", chosen))
+
+
+def _assign_to(points: DataFrame, centres: DataFrame, width: int, probing: Probing) -> DataFrame:
+    """``assign_cells`` for a table of centres, each a vector of floats with its id and cell."""
+    nearest = Nearest(1, width)
+    if probing.top_cells < centres.count() <= MAX_BROADCAST_BYTES // (4 * width + 20):
+        return _assign_in_place(points, centres, nearest, probing)
+    return assign_cells(points, _index_of_centres(centres, nearest, probing))
+
+
 def fit_cells(
     points: DataFrame, width: int, probing: Probing, first_cell: int = 0
 ) -> tuple[DataFrame, DataFrame]:
@@ -275,7 +319,7 @@ def fit_cells(
     mean = F.expr(f"array({', '.join(f'float(avg(vector[{k}]))' for k in range(width))})")
     centres = checkpoint(points.groupBy(lot.alias("point_id")).agg(drawn.alias("vector")))
     for _ in range(max(probing.refinements, 1)):
-        placed = assign_cells(points, _index_of_centres(centres, Nearest(1, width), probing))
+        placed = _assign_to(points, centres, width, probing)
         centres = checkpoint(placed.groupBy(F.expr("cell AS point_id")).agg(mean.alias("vector")))
     return placed, centres
 

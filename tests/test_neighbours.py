@@ -123,3 +123,20 @@ def test_the_smallest_intent_wins_a_tied_vote(spark, tmp_path):
     tables = {"intent_examples": [*train, (9, "test", "b", None, embedding(1))]}
     voted = intents.knn_classify(spark, write_tables(tmp_path, tables))
     assert rows_of(voted) == [(9, "b", "Z", 2)]
+
+
+def test_fitting_cells_sends_no_copies_of_the_points_to_few_centres(
+    spark, monkeypatch, rows_shuffled
+):
+    points = np.random.default_rng(3).integers(-3, 4, (6_000, WIDTH)).astype(float)
+    known = spark.createDataFrame(pa.table({"point_id": range(6_000), "vector": list(points)}))
+    probing = Probing(cell_size=12, top_cells=100)
+
+    def cells() -> list[tuple]:
+        return rows_of(neighbours.fit_cells(known, WIDTH, probing)[0].select("point_id", "cell"))
+
+    rows_shuffled()
+    in_place = cells()
+    assert rows_shuffled() < 3 * len(points)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_BYTES", 0)
+    assert cells() == in_place
