@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,15 @@ def _transition_places(weights: np.ndarray, n_tags: int) -> tuple[np.ndarray, np
     return _rows(weights, np.c_[1 : viterbi.N_KINDS + 1], tags), tags % _TAGS_PER_ROW
 
 
+def _rows_in_use(weights: np.ndarray, slots: np.ndarray, n_tags: int) -> np.ndarray:
+    """The rows with any weight of these features or of the transitions."""
+    in_use = np.zeros(len(weights), bool)
+    in_use[_transition_places(weights, n_tags)[0]] = True
+    for tag in range(0, n_tags, _TAGS_PER_ROW):
+        in_use[_rows(weights, slots, tag)] = True
+    return np.flatnonzero(in_use)
+
+
 def _groups(lengths: np.ndarray, n_words: int) -> Iterator[tuple[slice, np.ndarray]]:
     """Cut texts into groups of about so many words: each group's words, and its texts' lengths."""
     offsets = np.append(0, np.cumsum(lengths))
@@ -230,14 +240,21 @@ class Tagger:
         """The score of each of ``tags`` before an outside, a begin and an inside tag."""
         return self._table[_transition_places(self._table, len(self.tags))]
 
-    def _new_table(self) -> np.ndarray:
-        weights = np.zeros((1 << self.settings.slot_bits, _TAGS_PER_ROW), np.float32)
-        weights.flat[self.places] = self.values
-        return weights
-
     @cached_property
     def _table(self) -> np.ndarray:
-        return self._new_table()
+        weights = np.zeros(_TAGS_PER_ROW << self.settings.slot_bits, np.float32)
+        weights[self._filled()] = self.values
+        return weights.reshape(-1, _TAGS_PER_ROW)
+
+    def _filled(self) -> np.ndarray:
+        return self.places
+
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
+        filled = np.zeros(_TAGS_PER_ROW << self.settings.slot_bits, bool)
+        filled[self.places] = True
+        return spark.sparkContext.broadcast(
+            _Packed(self.labels, self.settings, np.packbits(filled), self.values, self.training)
+        )
 
     @classmethod
     def fit(
@@ -286,7 +303,7 @@ class Tagger:
 
     def _improve(self, examples: DataFrame, passes: int, seed: int, is_last: bool) -> "Tagger":
         """Let every task make some passes over its examples, then mix what they learned."""
-        shared = examples.sparkSession.sparkContext.broadcast(self)
+        shared = self._broadcast(examples.sparkSession)
         changes = examples.mapInArrow(
             lambda batches: shared.value._study(list(batches), passes, seed, is_last),
             "place long, amount double, share double",
@@ -304,7 +321,11 @@ class Tagger:
     def _study(
         self, batches: list[pa.RecordBatch], passes: int, seed: int, is_last: bool
     ) -> Iterator[pa.RecordBatch]:
-        """Train on one task's examples. Yields the changes, and the losses at negative places."""
+        """Train on one task's examples. Yields the changes, and the losses at negative places.
+
+        The worker's table is borrowed, and the rows of these examples' features are put back
+        afterwards, so a task costs the same however many weights the whole corpus has filled.
+        """
         if not batches:
             return
         tokens, tags = (c.combine_chunks() for c in pa.Table.from_batches(batches).columns)
@@ -314,18 +335,23 @@ class Tagger:
             [_features(portion, self.settings.slot_bits) for portion in portions]
         )
 
-        weights, random, losses = self._new_table(), np.random.default_rng(seed), np.zeros(passes)
-        updates = np.zeros(len(weights), np.float32)
-        for number in range(passes):
-            for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
-                step = slice(first, first + _WORDS_PER_STEP)
-                losses[number] += _learn(weights, updates, slots[step], gold[step], n_tags, random)
-        if is_last:
-            _learn_transitions(weights, slots, gold, _lengths(tokens), n_tags, random)
-
-        weights.flat[self.places] -= self.values
-        changed, names = np.flatnonzero(weights != 0), ["place", "amount", "share"]
-        amounts = weights.flat[changed].astype(np.float64)
+        weights, random, losses = self._table, np.random.default_rng(seed), np.zeros(passes)
+        updates, rows = np.zeros(len(weights), np.float32), _rows_in_use(weights, slots, n_tags)
+        before = weights.take(rows, axis=0)
+        try:
+            for number in range(passes):
+                for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
+                    at = slice(first, first + _WORDS_PER_STEP)
+                    losses[number] += _learn(weights, updates, slots[at], gold[at], n_tags, random)
+            if is_last:
+                _learn_transitions(weights, slots, gold, _lengths(tokens), n_tags, random)
+            changes = (weights.take(rows, axis=0) - before).ravel()
+        finally:
+            weights[rows] = before
+
+        moved, names = np.flatnonzero(changes != 0), ["place", "amount", "share"]
+        changed = rows[moved // _TAGS_PER_ROW] * _TAGS_PER_ROW + moved % _TAGS_PER_ROW
+        amounts = changes[moved].astype(np.float64)
         yield pa.record_batch([changed, amounts, np.ones(len(changed))], names)
         yield pa.record_batch(
             [np.arange(-passes, 0), losses, np.full(passes, len(gold) + 0.0)], names
@@ -336,7 +362,7 @@ class Tagger:
 
         The model is broadcast, and each worker builds its table once.
         """
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = self._broadcast(SparkSession.active())
 
         @F.arrow_udf("array<struct<start_char: int, end_char: int, label: string, value: string>>")
         def tagged(pieces: pa.Array) -> pa.Array:
@@ -391,3 +417,10 @@ class Tagger:
         places, values = arrays["places"].astype(np.int64), arrays["values"].astype(np.float32)
         settings, training = TaggerSettings(**details["settings"]), Training(**details["training"])
         return cls(details["labels"], settings, places, values, training)
+
+
+class _Packed(Tagger):
+    """A tagger as workers get it, with one bit per weight for ``places``: about a table at most."""
+
+    def _filled(self) -> np.ndarray:
+        return np.unpackbits(self.places).view(bool)

@@ -1,5 +1,6 @@
 """Training, saving and extending the entity tagger. Hand-written texts are made up."""
 
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from counterhand.models import viterbi
-from counterhand.models.tagger import Tagger, TaggerSettings
+from counterhand.models.tagger import Tagger, TaggerSettings, Training
 from counterhand.operators import labelling
 from counterhand.plans import tagging
 from tests.support import assert_same_rows, at, rows_of, write_tables
@@ -166,3 +167,22 @@ def test_many_labels_fit_a_table_of_the_chosen_size_whatever_the_batches(spark,
     assert found.count() > 1_100 and tagger.settings == settings
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
     assert Tagger.fit(texts, passes=5, settings=settings).training == tagger.training
+
+
+def test_a_task_costs_little_however_many_weights_are_filled(spark):
+    places = np.arange(0, 16 << 20, 2)
+    values = np.random.default_rng(5).normal(0, 0.01, len(places)).astype(np.float32)
+    tagger = Tagger(["name"], TaggerSettings(), places, values, Training(0, 0, []))
+    table = tagger._table.copy()
+    examples = pa.record_batch({"tokens": [["an", "oddbook"]] * 9, "tags": [["O", "B-name"]] * 9})
+
+    tracemalloc.start()
+    studied = list(tagger._study([examples], 5, 0, True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < table.nbytes / 8
+    assert len(studied[0]) > 0 and (tagger._table == table).all()
+
+    sent = tagger._broadcast(spark).value
+    assert sent.places.nbytes + sent.values.nbytes < 0.6 * table.nbytes
+    assert list(sent._study([examples], 5, 0, True)) == studied
