@@ -1,13 +1,16 @@
 """Dialogue rules, and sessions that span many partitions. All turns are made up for the tests."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
 from counterhand.cli import batch_jobs
-from counterhand.operators.dialogue import REQUIRED_SLOTS
+from counterhand.operators.dialogue import REQUIRED_SLOTS, replay
+from counterhand.operators.requests import clean_turns
 from counterhand.plans import dialogue
 from counterhand.plans.sql import specification
+from counterhand.sources.tables import read_deliveries
 from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_tables
 
 BRAND, MODEL, COLOUR = ("brand", "Velnor"), ("product_name", "Oddbook"), ("colour", "Red")
@@ -88,3 +91,22 @@ def test_the_first_turn_can_decide_the_last(spark, tmp_path):
     replayed = dialogue.dialogue_replay(spark, write_tables(tmp_path, {"guided_turns": turns}))
     expected = [(n, "refine" if n % 2 else "search") for n in range(1001)]
     assert rows_of(replayed.select("turn_id", "action")) == expected
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("n_turns", [10, 600], ids=["exchanges span slices", "long slices"])
+def test_turns_are_shuffled_once_and_remember_their_exchange(
+    spark, tmp_path, rows_shuffled, n_turns
+):
+    def turn(n: int) -> tuple:
+        limits = [("price", "below", Decimal(n), None)] if n % 5 != 4 else []
+        return n, 1, at(n), at(n), "no" if n % 5 == 3 else "Buy_info", [("os_spec", f"{n}")], limits
+
+    data_dir = write_tables(tmp_path, {"guided_turns": [*map(turn, range(n_turns))]})
+    rows_shuffled()
+    replayed = replay(clean_turns(read_deliveries(spark, data_dir, "guided_turns")))
+    memory = replayed.selectExpr("turn_id", "opening_turn_id", "slots.value", "bounds.price.hi")
+    assert rows_of(memory) == [
+        (n, n - n % 5, [f"{n - (n % 5 == 3)}"], n - max(n % 5 - 2, 0)) for n in range(n_turns)
+    ]
+    assert rows_shuffled() == n_turns
