@@ -21,7 +21,7 @@ _GROUP = "cell_group"
 
 def group_name(bounded: ColumnOrName = "bounded") -> Column:
     """A name, fit for a folder, of the group with a row's ``keywords_id`` and these attributes."""
-    return F.concat_ws("-", "keywords_id", bounded)
+    return F.concat_ws("-", F.hex("keywords_id"), bounded)
 
 
 class KeptCells:

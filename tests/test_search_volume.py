@@ -42,3 +42,13 @@ def test_matches_carry_only_the_columns_asked_for(spark):
     index = index_of(spark, [(1, "Velnor Oddbook"), (2, "Quorix Evenbook")])
     asked = spark.createDataFrame([(7, ["oddbook"], NO_BOUNDS)], REQUESTS)
     assert rows_of(search.find_matches(asked, ["id"], index, ["title"])) == [(7, "Velnor Oddbook")]
+
+
+def test_searches_travel_under_short_ids_that_equal_criteria_share(spark):
+    terms = [["velnor", "red"], ["red", "velnor", "red"], ["red"]]
+    asked = spark.createDataFrame([(n, it, NO_BOUNDS) for n, it in enumerate(terms)], REQUESTS)
+    _, keywords, criteria = zip(
+        *rows_of(search._identified(asked).select("id", "keywords_id", "criteria_id"))
+    )
+    assert criteria[0] == criteria[1] != criteria[2]
+    assert set(map(len, keywords + criteria)) == {16}
