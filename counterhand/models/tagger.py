@@ -28,7 +28,6 @@ from counterhand.functions.spans import MENTION_COLUMNS, OUTSIDE
 from counterhand.models import viterbi
 from counterhand.models.labels import count_labels
 from counterhand.models.weights import load_weights, save_weights
-from counterhand.operators.labelling import tag_tokens
 from counterhand.session import side_by_side
 from counterhand.sources.storage import checkpoint
 
@@ -80,20 +79,20 @@ def _features(texts: pa.Array, bits: int) -> np.ndarray:
         for name, view in _VIEWS.items()
     }
     text_of = pc.list_parent_indices(texts).to_numpy()
-    positions = np.arange(len(words))
+    places = np.arange(len(words)) + (text_of.astype(np.int64) << 32)
 
     def seen(name: str, distance: int) -> np.ndarray:
-        other = np.clip(positions + distance, 0, len(words) - 1)
-        return views[name][other] * ((other - positions == distance) & (text_of[other] == text_of))
+        return np.roll(views[name], -distance) * (np.roll(places, -distance) - places == distance)
 
     parts = {part: seen(*part) for part in {part for parts in _TEMPLATES for part in parts}}
-    slots = np.empty((len(words), len(_TEMPLATES)), np.int32)
+    slots = np.empty((len(_TEMPLATES), len(words)), np.int32)
     for number, template in enumerate(_TEMPLATES):
         mixed = np.full(len(words), number << 32, np.uint64)
         for part in template:
-            mixed = (mixed + parts[part]) * _GOLDEN_RATIO_64
-        slots[:, number] = mixed >> np.uint64(64 - bits)
-    return slots
+            mixed += parts[part]
+            mixed *= _GOLDEN_RATIO_64
+        slots[number] = mixed >> np.uint64(64 - bits)
+    return slots.T
 
 
 def _rows(weights: np.ndarray, slots: np.ndarray, tag: np.ndarray | int) -> np.ndarray:
@@ -101,26 +100,62 @@ def _rows(weights: np.ndarray, slots: np.ndarray, tag: np.ndarray | int) -> np.n
     return (slots + tag // _TAGS_PER_ROW * _ROW_STRIDE) & (len(weights) - 1)
 
 
-def _scores(weights: np.ndarray, slots: np.ndarray, shown: np.ndarray, n_tags: int) -> np.ndarray:
-    """Each word's score for every tag, from those of its features that are ``shown``."""
-    parts = (weights.take(_rows(weights, slots, tag), 0) for tag in range(0, n_tags, _TAGS_PER_ROW))
-    shown = shown.astype(np.float32)
-    return np.hstack([np.einsum("wft,wf->wt", part, shown) for part in parts])[:, :n_tags]
-
-
 def _transition_places(weights: np.ndarray, n_tags: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the table holds the transitions: the kind of the next tag is one more feature."""
     tags = np.arange(n_tags)
     return _rows(weights, np.c_[1 : viterbi.N_KINDS + 1], tags), tags % _TAGS_PER_ROW
 
 
-def _rows_in_use(weights: np.ndarray, slots: np.ndarray, n_tags: int) -> np.ndarray:
-    """The rows with any weight of these features or of the transitions."""
-    in_use = np.zeros(len(weights), bool)
-    in_use[_transition_places(weights, n_tags)[0]] = True
-    for tag in range(0, n_tags, _TAGS_PER_ROW):
-        in_use[_rows(weights, slots, tag)] = True
-    return np.flatnonzero(in_use)
+class _Excerpt:
+    """A task's own copy of those ``rows`` of a table that hold its features and the transitions.
+
+    They lie in the order of the task's words, so a step reads memory that is close together. A
+    feature is known by the number of its first row here. Row 0 stays empty, for hidden features.
+    """
+
+    def __init__(self, table: np.ndarray, slots: np.ndarray, n_tags: int):
+        met, self._row_of = slots.ravel(), np.zeros(len(table), np.int32)
+        self._row_of[met] = turns = np.arange(len(met), dtype=np.int32)
+        distinct = met[self._row_of.take(met) == turns]
+
+        transition_rows, columns = _transition_places(table, n_tags)
+        further = np.zeros(len(table), bool)
+        further[transition_rows] = True
+        for tag in range(_TAGS_PER_ROW, n_tags, _TAGS_PER_ROW):
+            further[_rows(table, distinct, tag)] = True
+        further[distinct] = False
+
+        self.rows = np.concatenate([[0], distinct, np.flatnonzero(further)])
+        self._row_of[self.rows[1:]] = np.arange(1, len(self.rows))
+        self._table, self.weights, self.n_tags = table, table.take(self.rows, axis=0), n_tags
+        self.weights[0] = 0
+        self.features = self._row_of.take(met).reshape(slots.shape)
+        self.transition_places = self._row_of[transition_rows], columns
+        self._touched = np.zeros(len(self.rows), bool)
+        self._touched[self.transition_places[0]] = True
+
+    def _locate(self, features: np.ndarray, tag: np.ndarray | int) -> np.ndarray:
+        return self._row_of.take(_rows(self._table, self.rows.take(features), tag))
+
+    def scores(self, features: np.ndarray, shown: np.ndarray) -> np.ndarray:
+        """Each word's score for every tag, from those of its features that are ``shown``."""
+        tags = range(0, self.n_tags, _TAGS_PER_ROW)
+        rows = ((self._locate(features, tag) if tag else features) * shown for tag in tags)
+        parts = [self.weights.take(it.T, axis=0).sum(axis=0) for it in rows]
+        return np.hstack(parts)[:, : self.n_tags]
+
+    def add(self, features: np.ndarray, tags: np.ndarray, amounts: np.ndarray) -> None:
+        """Change the weight of each feature for its tag."""
+        rows = self._locate(features, tags)
+        self._touched[rows] = True
+        np.add.at(self.weights.reshape(-1), tags % _TAGS_PER_ROW + rows * _TAGS_PER_ROW, amounts)
+
+    def changes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the flattened table where the copy now differs, and by how much."""
+        rows = self.rows[self._touched]
+        amounts = self.weights[self._touched] - self._table.take(rows, axis=0)
+        row, column = np.nonzero(amounts)
+        return rows[row] * _TAGS_PER_ROW + column, amounts[row, column].astype(np.float64)
 
 
 def _groups(lengths: np.ndarray, n_words: int) -> Iterator[tuple[slice, np.ndarray]]:
@@ -131,23 +166,19 @@ def _groups(lengths: np.ndarray, n_words: int) -> Iterator[tuple[slice, np.ndarr
 
 
 def _learn_transitions(
-    weights: np.ndarray,
-    slots: np.ndarray,
-    gold: np.ndarray,
-    lengths: np.ndarray,
-    n_tags: int,
-    random: np.random.Generator,
+    own: _Excerpt, gold: np.ndarray, lengths: np.ndarray, random: np.random.Generator
 ) -> None:
     """One pass of AdaGrad over the transitions, on the hinge loss of whole sequences.
 
     Those from and to the outside tag stay 0. The corpus has no text without an entity, and would
     teach that entities are likelier than they are.
     """
-    places, squares = _transition_places(weights, n_tags), np.ones((viterbi.N_KINDS, n_tags))
+    weights, places, n_tags = own.weights, own.transition_places, own.n_tags
+    squares = np.ones((viterbi.N_KINDS, n_tags))
     n_words = min(_WORDS_PER_SEQUENCE_STEP, _SCORES_AT_ONCE // n_tags + 1)
     for words, sizes in _groups(lengths, n_words):
-        shown = random.random(slots[words].shape, np.float32) >= DROPOUT
-        scores = _scores(weights, slots[words], shown, n_tags)
+        features = own.features[words]
+        scores = own.scores(features, random.random(features.shape, np.float32) >= DROPOUT)
         scores[np.arange(len(scores)), gold[words]] -= _MARGIN
         rival = viterbi.best_tags(scores, sizes, weights[places])
         change = viterbi.count_transitions(gold[words], sizes, n_tags)
@@ -158,16 +189,15 @@ def _learn_transitions(
 
 
 def _learn(
-    weights: np.ndarray,
+    own: _Excerpt,
     updates: np.ndarray,
-    slots: np.ndarray,
+    features: np.ndarray,
     gold: np.ndarray,
-    n_tags: int,
     random: np.random.Generator,
 ) -> float:
     """One AdaGrad step on the multi-class hinge loss of a few words. Returns their loss."""
-    kept = random.random(slots.shape, np.float32) >= DROPOUT
-    scores = _scores(weights, slots, kept, n_tags)
+    kept = random.random(features.shape, np.float32) >= DROPOUT
+    scores = own.scores(features, kept)
     words = np.arange(len(gold))
     gold_scores = scores[words, gold]
     scores[words, gold] = -np.inf
@@ -175,14 +205,16 @@ def _learn(
     losses = np.maximum(_MARGIN + scores[words, rival] - gold_scores, 0)
 
     wrong = np.flatnonzero(losses)
-    row, feature = np.nonzero(kept[wrong])
+    if not len(wrong):
+        return 0.0
+    row, template = np.nonzero(kept[wrong])
     word = wrong[row]
-    slot = slots[word, feature]
-    touched, repeats = np.unique(slot, return_counts=True)
+    feature = features[word, template]
+    touched, repeats = np.unique(feature, return_counts=True)
     updates[touched] += np.square(repeats)
-    step = _LEARNING_RATE / np.sqrt(updates[slot])
-    for tag, change in ((gold[word], step), (rival[word], -step)):
-        np.add.at(weights, (_rows(weights, slot, tag), tag % _TAGS_PER_ROW), change)
+    step = _LEARNING_RATE / np.sqrt(updates[feature])
+    own.add(feature, gold[word], step)
+    own.add(feature, rival[word], -step)
     return float(losses.sum())
 
 
@@ -190,6 +222,30 @@ def _lengths(texts: pa.Array) -> np.ndarray:
     return texts.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
+def _with_tags(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """From texts in ``pieces`` and their disjoint ``spans``, the ``tokens`` and their ``tags``."""
+    texts, pieces, spans = examples["pieces"], examples["pieces"].flatten(), examples["spans"]
+    lengths, text_of = _lengths(texts), pc.list_parent_indices(texts).to_numpy().astype(np.int64)
+    tokens = pc.utf8_ltrim(pieces, text.WHITE_SPACE)
+    offsets = np.append(0, np.cumsum(pc.utf8_length(pieces).to_numpy()))
+    ends = offsets[1:] - offsets[np.cumsum(lengths) - lengths][text_of]
+    starts = (text_of << 32) + ends - pc.utf8_length(tokens).to_numpy()
+
+    marked, origins = spans.flatten(), np.repeat(np.arange(len(spans)) << 32, _lengths(spans))
+    # An empty span before all texts stands for none.
+    opens, closes = (
+        np.append(-1, origins + marked.field(it).to_numpy()) for it in ("start_char", "end_char")
+    )
+    in_order = np.argsort(opens, kind="stable")
+    span = in_order[np.searchsorted(opens[in_order], starts, "right") - 1]
+    named = [pc.utf8_replace_slice(marked.field("label"), 0, 0, f"{kind}-") for kind in "BI"]
+    chosen = pa.array(span - 1 + (starts > opens[span]) * len(marked), mask=starts >= closes[span])
+    tags = pa.concat_arrays(named).take(chosen).fill_null(OUTSIDE)
+    return pa.record_batch(
+        {"tokens": vectors.to_lists(tokens, lengths), "tags": vectors.to_lists(tags, lengths)}
+    )
+
+
 def _find_spans(tags: np.ndarray) -> tuple[np.ndarray, ...]:
     """The first word, last word and label of each entity in valid sequences of tags."""
     kinds = viterbi.kinds(tags)
@@ -294,7 +350,7 @@ class Tagger:
             .repartitionById(n_models, F.pmod(F.hash("text"), F.lit(n_models)))
             .sortWithinPartitions(random_order(seed, "text"))
         )
-        examples = checkpoint(tag_tokens(examples).select("tokens", "tags"))
+        examples = checkpoint(examples.select(text.token_pieces("text").alias("pieces"), "spans"))
         for done in range(0, passes, _PASSES_BETWEEN_MIXES):
             local_passes = min(_PASSES_BETWEEN_MIXES, passes - done)
             is_last = done + local_passes == passes
@@ -305,7 +361,7 @@ class Tagger:
         """Let every task make some passes over its examples, then mix what they learned."""
         shared = self._broadcast(examples.sparkSession)
         changes = examples.mapInArrow(
-            lambda batches: shared.value._study(list(batches), passes, seed, is_last),
+            lambda batches: shared.value._study([*map(_with_tags, batches)], passes, seed, is_last),
             "place long, amount double, share double",
         )
         # At most one row per weight.
@@ -323,8 +379,8 @@ class Tagger:
     ) -> Iterator[pa.RecordBatch]:
         """Train on one task's examples. Yields the changes, and the losses at negative places.
 
-        The worker's table is borrowed, and the rows of these examples' features are put back
-        afterwards, so a task costs the same however many weights the whole corpus has filled.
+        Only the rows of these examples' features are copied from the worker's table, so a task
+        costs the same however many weights the whole corpus has filled.
         """
         if not batches:
             return
@@ -335,23 +391,16 @@ class Tagger:
             [_features(portion, self.settings.slot_bits) for portion in portions]
         )
 
-        weights, random, losses = self._table, np.random.default_rng(seed), np.zeros(passes)
-        updates, rows = np.zeros(len(weights), np.float32), _rows_in_use(weights, slots, n_tags)
-        before = weights.take(rows, axis=0)
-        try:
-            for number in range(passes):
-                for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
-                    at = slice(first, first + _WORDS_PER_STEP)
-                    losses[number] += _learn(weights, updates, slots[at], gold[at], n_tags, random)
-            if is_last:
-                _learn_transitions(weights, slots, gold, _lengths(tokens), n_tags, random)
-            changes = (weights.take(rows, axis=0) - before).ravel()
-        finally:
-            weights[rows] = before
-
-        moved, names = np.flatnonzero(changes != 0), ["place", "amount", "share"]
-        changed = rows[moved // _TAGS_PER_ROW] * _TAGS_PER_ROW + moved % _TAGS_PER_ROW
-        amounts = changes[moved].astype(np.float64)
+        own, random = _Excerpt(self._table, slots, n_tags), np.random.default_rng(seed)
+        updates, losses = np.zeros(len(own.rows), np.float32), np.zeros(passes)
+        for number in range(passes):
+            for first in random.permutation(range(0, len(gold), _WORDS_PER_STEP)):
+                at = slice(first, first + _WORDS_PER_STEP)
+                losses[number] += _learn(own, updates, own.features[at], gold[at], random)
+        if is_last:
+            _learn_transitions(own, gold, _lengths(tokens), random)
+
+        (changed, amounts), names = own.changes(), ["place", "amount", "share"]
         yield pa.record_batch([changed, amounts, np.ones(len(changed))], names)
         yield pa.record_batch(
             [np.arange(-passes, 0), losses, np.full(passes, len(gold) + 0.0)], names

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from counterhand.functions import text
 from counterhand.models import viterbi
-from counterhand.models.tagger import Tagger, TaggerSettings, Training
+from counterhand.models.tagger import Tagger, TaggerSettings, Training, _with_tags
 from counterhand.operators import labelling
 from counterhand.plans import tagging
 from tests.support import assert_same_rows, at, rows_of, write_tables
@@ -186,3 +187,29 @@ def test_a_task_costs_little_however_many_weights_are_filled(spark):
     sent = tagger._broadcast(spark).value
     assert sent.places.nbytes + sent.values.nbytes < 0.6 * table.nbytes
     assert list(sent._study([examples], 5, 0, True)) == studied
+
+
+def test_tasks_tag_their_examples_as_the_labelling_does(spark):
+    marked = [
+        (" 🙂 a  k5 with orbo\n os", [(6, 8, "cpu"), (14, 22, "os")]),
+        (None, []),
+        ("nothing here", None),
+        ("", []),
+        ("k5 k5,orbo", [(0, 2, "cpu"), (3, 5, "cpu"), (6, 10, None)]),
+    ]
+    texts = spark.createDataFrame(marked, MARKED)
+    expected = labelling.tag_tokens(texts).select("tokens", "tags").toArrow().to_pylist()
+    expected[1] = {"tokens": [], "tags": []}
+    examples = texts.select(text.token_pieces("text").alias("pieces"), "spans").toArrow()
+    for size in (1, len(marked)):
+        batches = map(_with_tags, examples.combine_chunks().to_batches(size))
+        assert [row for batch in batches for row in batch.to_pylist()] == expected
+
+
+def test_training_only_reads_the_workers_table():
+    nothing = np.empty(0, np.int64), np.empty(0, np.float32)
+    tagger = Tagger(["name"], TaggerSettings(slot_bits=10), *nothing, Training(0, 0, []))
+    tagger._table.flags.writeable = False
+    examples = pa.record_batch({"tokens": [["an", "oddbook"]] * 9, "tags": [["O", "B-name"]] * 9})
+    changes, losses = tagger._study([examples], 5, 0, True)
+    assert len(changes) > 0 and losses["amount"][-1].as_py() < losses["amount"][0].as_py()
