@@ -30,6 +30,7 @@ STEPS_PER_EPOCH = 10
 TRIPLETS_PER_REPLICA = STEPS_PER_EPOCH * BATCH_SIZE
 TRIPLETS_PER_EPOCH = 2 * TRIPLETS_PER_REPLICA
 
+_ROWS_AT_ONCE = 512
 _LEARNING_RATE = 0.002
 _WEIGHT_DECAY = 0.001
 _ADAM_DECAYS = np.array([[0.9], [0.999]])
@@ -96,12 +97,17 @@ class Projection:
     def project(self, vector: ColumnOrName) -> Column:
         """The projected vector at length 1; null if the input is null or the output is zero."""
 
-        @F.arrow_udf("array<double>")
-        def projected(batch: pa.Array) -> pa.Array:
-            rows = vectors.to_matrix(batch, self.widths[0])
+        def project_block(block: pa.Array) -> pa.Array:
+            rows = vectors.to_matrix(block, self.widths[0])
             # As a stack of single rows, equal vectors are rounded equally wherever they stand.
             output = self._activations(rows[:, None, :])[-1][:, 0, :]
-            return vectors.to_unit_vectors(output, vectors.not_null(batch))
+            return vectors.to_unit_vectors(output, vectors.not_null(block))
+
+        @F.arrow_udf("array<double>")
+        def projected(batch: pa.Array) -> pa.Array:
+            firsts = range(0, max(len(batch), 1), _ROWS_AT_ONCE)
+            blocks = (batch.slice(first, _ROWS_AT_ONCE) for first in firsts)
+            return pa.concat_arrays(map(project_block, blocks))
 
         return projected(vector)
 

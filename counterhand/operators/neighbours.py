@@ -29,6 +29,9 @@ MAX_CELLS = 8_192
 BLOCK_ROWS = 20_000
 COSINE_DECIMALS = 14
 
+_PAIRS_AT_ONCE = 1_024
+_QUERIES_AT_ONCE = 2_048
+
 
 @dataclass(frozen=True)
 class Nearest:
@@ -63,7 +66,11 @@ class Nearest:
         kth = np.partition(rough, k - 1, axis=1)[:, k - 1].clip(0)
         reach = kth + 1e-10 * (kth + np.square(queries).sum(axis=1))
         query, point = np.divmod(np.flatnonzero(rough <= reach[:, None]), len(points))
-        exact = np.square(queries[query] - points[point]).sum(axis=1)
+        # Where many points are equally near, the shortlist is as long as all pairs.
+        exact = np.empty(len(query))
+        for first in range(0, len(query), _PAIRS_AT_ONCE):
+            at = slice(first, first + _PAIRS_AT_ONCE)
+            exact[at] = np.square(queries[query[at]] - points[point[at]]).sum(axis=1)
         if self.decimals is not None:
             exact = exact.round(self.decimals)
         firsts = np.searchsorted(query, np.arange(len(queries)))
@@ -157,10 +164,11 @@ class _PointsInCells:
 
         def search_block(asked: pa.Table, points: pa.Table) -> pa.Table:
             points = points.sort_by("point_id")
-            positions, distances = nearest.among(
-                vectors.to_matrix(asked["vector"], nearest.width),
-                vectors.to_matrix(points["vector"], nearest.width),
-            )
+            matrix = vectors.to_matrix(points["vector"], nearest.width)
+            firsts = range(0, max(len(asked), 1), _QUERIES_AT_ONCE)
+            portions = (asked["vector"].slice(first, _QUERIES_AT_ONCE) for first in firsts)
+            parts = (nearest.among(vectors.to_matrix(it, nearest.width), matrix) for it in portions)
+            positions, distances = map(np.concatenate, zip(*parts))
             found = _describe(points.select(details), positions, distances)
             owners = np.repeat(np.arange(len(asked)), positions.shape[1])
             for key in keys:
