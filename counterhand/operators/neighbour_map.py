@@ -59,7 +59,7 @@ def _starting_positions(nodes: DataFrame, width: int, grid: _Grid) -> DataFrame:
 def _links(nodes: DataFrame, width: int, k: int, seed: int) -> DataFrame:
     """Each node's ``neighbour`` of every ``rank`` from 1, and itself at rank 0."""
     points = nodes.selectExpr("node AS point_id", "vector")
-    index = approximate_index(points, Nearest(k + 1, width), Probing(seed=seed))
+    index = approximate_index(points, Nearest(k + 1, width), Probing(seed=seed), distinct=True)
     ranked = "posexplode(array_prepend(array_remove(neighbours.point_id, node), node))"
     return index.join(nodes, ["node"]).selectExpr("node", f"{ranked} AS (rank, neighbour)")
 
@@ -111,8 +111,11 @@ def _step(positions: DataFrame, linked: DataFrame, grid: _Grid) -> DataFrame:
         ends = np.clip([x[own] + speed.real, y[own] + speed.imag], -grid.radius, grid.radius)
         return pa.StructArray.from_arrays([*ends, *(ends - [x[own], y[own]])], _STATE)
 
+    # Only a node's own speed counts, and zeros take no room in the shuffle.
+    speeds = {name: F.expr(f"IF(rank = 0, {name}, 0D)") for name in ("dx", "dy")}
     return (
-        linked.groupBy("node")
+        linked.withColumns(speeds)
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("rank", *_STATE))).alias("neighbourhood"))
         .select("node", moved("neighbourhood").alias("state"))
         .select("node", "state.*")

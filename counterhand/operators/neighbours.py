@@ -260,7 +260,54 @@ class ProbedIndex:
         return points.attach(queries, points.visit(probed, keys), keys)
 
 
-VectorIndex = BroadcastIndex | PartitionedIndex | ProbedIndex
+class BroadcastCells:
+    """Search among centres that need cells of their own, but are few enough to broadcast.
+
+    A query meets the same centres as in a ``ProbedIndex``, but no copy of it goes to their cells.
+    """
+
+    def __init__(self, centres: DataFrame, nearest: Nearest, probing: Probing):
+        filed, upper = fit_cells(centres, nearest.width, probing)
+        to_visit = Nearest(probing.cells_for(nearest.k), nearest.width)
+        self._upper, self._nearest = _index_of_centres(upper, to_visit, probing), nearest
+        table = filed.select("cell", "point_id", "vector").toArrow()
+        in_order = table.sort_by([("cell", "ascending"), ("point_id", "ascending")])
+        self._centres = centres.sparkSession.sparkContext.broadcast(in_order.combine_chunks())
+
+    def join(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``neighbours`` to the queries, which ``keys`` identify."""
+        shared, nearest = self._centres, self._nearest
+
+        @F.arrow_udf("array<struct<distance: double, point_id: long>>")
+        def neighbours(batch: pa.Array, probes: pa.Array) -> pa.Array:
+            known, rows = shared.value, vectors.to_matrix(batch, nearest.width)
+            cell_of, ids = known["cell"].to_numpy(), known["point_id"].to_numpy()
+            matrix = known["vector"].chunk(0).flatten().to_numpy().reshape(-1, nearest.width)
+            probed, visitor = probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()
+            visit_no = np.arange(len(visitor)) - visitor.searchsorted(visitor)
+            row_of, by_cell = np.cumsum(vectors.not_null(batch))[visitor] - 1, np.argsort(probed)
+            cells, starts = np.unique(probed[by_cell], return_index=True)
+
+            shape = len(batch), (visit_no.max(initial=0) + 1) * nearest.k
+            found, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
+            for cell, visits in zip(cells, np.split(by_cell, starts[1:])):
+                members = slice(*cell_of.searchsorted([cell, cell + 1]))
+                best, gaps = nearest.among(rows[row_of[visits]], matrix[members].astype(np.float64))
+                columns = visit_no[visits, None] * nearest.k + np.arange(best.shape[1])
+                at = visitor[visits, None], columns
+                found[at], distances[at] = ids[members][best], gaps
+
+            at = np.arange(len(batch))[:, None], np.lexsort((found, distances))[:, : nearest.k]
+            filled = distances[at] < np.inf
+            fields = {"distance": distances[at][filled], "point_id": found[at][filled]}
+            entries = pa.StructArray.from_arrays(fields.values(), list(fields))
+            return vectors.to_lists(entries, filled.sum(axis=1))
+
+        probed = self._upper.join(queries, keys)
+        return probed.withColumn("neighbours", neighbours("vector", "neighbours.point_id"))
+
+
+VectorIndex = BroadcastIndex | PartitionedIndex | ProbedIndex | BroadcastCells
 MakeIndex = Callable[[DataFrame, Nearest], VectorIndex]
 
 
@@ -271,49 +318,6 @@ def assign_cells(points: DataFrame, centres: VectorIndex) -> DataFrame:
     return checkpoint(assigned.selectExpr("point.*", "neighbours[0].point_id AS cell"))
 
 
-def _assign_in_place(
-    points: DataFrame, centres: DataFrame, nearest: Nearest, probing: Probing
-) -> DataFrame:
-    """``assign_cells`` for centres that need cells of their own, but are few enough to broadcast.
-
-    A point meets the same centres as in a ``ProbedIndex``, but no copy of it goes to their cells.
-    """
-    filed, upper = fit_cells(centres, nearest.width, probing)
-    to_visit = _index_of_centres(upper, Nearest(probing.cells_for(1), nearest.width), probing)
-    table = filed.select("cell", "point_id", "vector").toArrow()
-    in_order = table.sort_by([("cell", "ascending"), ("point_id", "ascending")]).combine_chunks()
-    shared = points.sparkSession.sparkContext.broadcast(in_order)
-
-    @F.arrow_udf("long")
-    def nearest_centre(batch: pa.Array, probes: pa.Array) -> pa.Array:
-        known, rows = shared.value, vectors.to_matrix(batch, nearest.width)
-        cell_of, ids = known["cell"].to_numpy(), known["point_id"].to_numpy()
-        matrix = known["vector"].chunk(0).flatten().to_numpy().reshape(-1, nearest.width)
-        probed, visitor = probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()
-        by_cell = np.argsort(probed)
-        cells, starts = np.unique(probed[by_cell], return_index=True)
-        best, least = np.full(len(rows), ids.max()), np.full(len(rows), np.inf)
-        for cell, own in zip(cells, np.split(visitor[by_cell], starts[1:])):
-            members = slice(*cell_of.searchsorted([cell, cell + 1]))
-            positions, distances = nearest.among(rows[own], matrix[members].astype(np.float64))
-            found, distance = ids[members][positions[:, 0]], distances[:, 0]
-            wins = (distance < least[own]) | (distance == least[own]) & (found < best[own])
-            best[own[wins]], least[own[wins]] = found[wins], distance[wins]
-        return pa.array(best)
-
-    asked = points.selectExpr("point_id AS member", "struct(*) AS point", "vector")
-    chosen = nearest_centre("vector", "neighbours.point_id").alias("cell")
-    return checkpoint(to_visit.join(asked, ["member"]).select("point.*", chosen))
-
-
-def _assign_to(points: DataFrame, centres: DataFrame, width: int, probing: Probing) -> DataFrame:
-    """``assign_cells`` for a table of centres, each a vector of floats with its id and cell."""
-    nearest = Nearest(1, width)
-    if probing.top_cells < centres.count() <= MAX_BROADCAST_BYTES // (4 * width + 20):
-        return _assign_in_place(points, centres, nearest, probing)
-    return assign_cells(points, _index_of_centres(centres, nearest, probing))
-
-
 def fit_cells(
     points: DataFrame, width: int, probing: Probing, first_cell: int = 0
 ) -> tuple[DataFrame, DataFrame]:
@@ -327,7 +331,7 @@ def fit_cells(
     mean = F.expr(f"array({', '.join(f'float(avg(vector[{k}]))' for k in range(width))})")
     centres = checkpoint(points.groupBy(lot.alias("point_id")).agg(drawn.alias("vector")))
     for _ in range(max(probing.refinements, 1)):
-        placed = _assign_to(points, centres, width, probing)
+        placed = assign_cells(points, _index_of_centres(centres, Nearest(1, width), probing))
         centres = checkpoint(placed.groupBy(F.expr("cell AS point_id")).agg(mean.alias("vector")))
     return placed, centres
 
@@ -339,8 +343,10 @@ def _probed_index(points: DataFrame, nearest: Nearest, probing: Probing) -> Prob
 
 
 def _index_of_centres(centres: DataFrame, nearest: Nearest, probing: Probing) -> VectorIndex:
-    if centres.count() <= probing.top_cells:
+    if (n_centres := centres.count()) <= probing.top_cells:
         return BroadcastIndex(centres, nearest)
+    if n_centres <= MAX_BROADCAST_BYTES // (4 * nearest.width + 20):
+        return BroadcastCells(centres, nearest, probing)
     return _probed_index(centres, nearest, probing)
 
 
@@ -369,10 +375,14 @@ def exact_index(
 
 
 def approximate_index(
-    points: DataFrame, nearest: Nearest, probing: Probing = Probing()
+    points: DataFrame, nearest: Nearest, probing: Probing = Probing(), distinct: bool = False
 ) -> VectorIndex:
-    """An index that searches only each query's nearest cells. Its distances are still true."""
-    points = without_surplus_copies(points, nearest.k)
+    """An index that searches only each query's nearest cells. Its distances are still true.
+
+    A checkpoint of vectors that are known to be ``distinct`` is not searched for copies.
+    """
+    if not distinct:
+        points = without_surplus_copies(points, nearest.k)
     if points.isEmpty():
         return BroadcastIndex(points, nearest)
     return _probed_index(points, nearest, probing)

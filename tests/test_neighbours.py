@@ -140,3 +140,16 @@ def test_fitting_cells_sends_no_copies_of_the_points_to_few_centres(
     assert rows_shuffled() < 3 * len(points)
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_BYTES", 0)
     assert cells() == in_place
+
+
+def test_queries_find_their_cells_without_a_shuffle_among_few_centres(
+    grid, monkeypatch, rows_shuffled
+):
+    centres, queries, _ = grid
+    settings = Nearest(K, WIDTH), Probing(cell_size=12, top_cells=100, refinements=1)
+    index = neighbours._index_of_centres(centres, *settings)
+    rows_shuffled()
+    in_place = nearest_ids(index, queries)
+    assert rows_shuffled() == 0
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_BYTES", 0)
+    assert nearest_ids(neighbours._index_of_centres(centres, *settings), queries) == in_place
