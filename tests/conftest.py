@@ -1,12 +1,14 @@
 """One local Spark session and the input folders that the tests share."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from counterhand.artifacts import ARTIFACT_NAMES, Artifacts
 from counterhand.session import get_session
+from counterhand.sources.storage import shared_folder
 from tests.odd_rows import ODD_ROWS
 from tests.support import scans_of, write_tables
 
@@ -122,3 +124,19 @@ def rows_shuffled(spark):
         return total
 
     return since_last_time
+
+
+@pytest.fixture
+def bytes_kept(spark):
+    """Tells how many bytes have come into the shared folder since it was last asked."""
+    folder, seen = shared_folder(spark).removeprefix("file:"), set()
+
+    def since_last_time() -> int:
+        total = 0
+        for path in (Path(at, it) for at, _, names in os.walk(folder) for it in names):
+            with suppress(FileNotFoundError):
+                total += 0 if path in seen else path.stat().st_size
+            seen.add(path)
+        return total
+
+    return since_last_time
