@@ -16,7 +16,7 @@ from counterhand.functions.quantities import AMOUNT
 from counterhand.operators import entities, faq, requests
 from counterhand.session import side_by_side
 from counterhand.sources import web_requests
-from counterhand.sources.storage import checkpoint
+from counterhand.sources.storage import checkpoint, scratch
 from counterhand.streaming.feeds import Feed
 from counterhand.streaming.sinks import DAY, Sink
 
@@ -38,7 +38,8 @@ class EventStream:
         """Handle one micro-batch. Doing so again changes nothing."""
         if not self.sink.has(batch_no):
             events = self.sink.unseen(batch, self.time, batch_no)
-            self.sink.write(self.handle(events, batch_no), batch_no)
+            with scratch(self.sink.spark):
+                self.sink.write(self.handle(events, batch_no), batch_no)
 
     def read(self) -> DataFrame:
         """All results so far."""
