@@ -29,3 +29,12 @@ def test_the_matches_of_a_model_are_shuffled_once(spark, tmp_path, rows_shuffled
     found = rows_of(search.model_search(spark, shop(tmp_path, "buy_info")))
     assert rows_shuffled() < 1.5 * N_MATCHES
     assert found == [(t, n, "Oddbook", n) for t in range(N_TURNS) for n in range(N_LISTINGS)]
+
+
+def test_the_range_of_prices_needs_no_shuffle_of_its_own(spark, tmp_path, rows_shuffled):
+    rows_shuffled()
+    found = rows_of(search.price_lookup(spark, shop(tmp_path, "price_info")))
+    assert rows_shuffled() < 1.5 * N_MATCHES
+    assert found == [
+        (t, n, "oddbook", n, 0, N_LISTINGS - 1) for t in range(N_TURNS) for n in range(N_LISTINGS)
+    ]
