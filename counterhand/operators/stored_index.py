@@ -15,10 +15,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterhand.operators.catalog import AMOUNT_COLUMNS
 from counterhand.operators.kept_cells import MAX_GROUPS, KeptCells, group_name
 from counterhand.operators.keyword_index import (
     LISTINGS_PER_SHARD,
+    SEARCHED,
     KeywordIndex,
     Prepared,
     count_tokens,
@@ -33,7 +33,6 @@ from counterhand.sources.bucketed_table import BucketedTable, few_rows
 
 COMMON_SHARE = 1 / 4
 
-_SEARCHED = ("listing_id", "offer_rank", "title_words", "spec_words", "color", *AMOUNT_COLUMNS)
 _TABLES = ("tokens", "postings", "listings")
 _STATISTICS = "statistics.json"
 
@@ -53,7 +52,7 @@ def write_index(listings: DataFrame, folder: str, common_share: float = COMMON_S
     ).first()
 
     posted = F.explode(F.array_except("tokens", F.lit(common).cast("array<string>")))
-    filed = with_tokens(listings).select(posted.alias("token"), *_SEARCHED)
+    filed = with_tokens(listings).select(posted.alias("token"), *SEARCHED)
     side_by_side(
         spark,
         partial(BucketedTable.write, counts, f"{folder}/tokens", "token", n_tokens),
@@ -88,7 +87,7 @@ class StoredIndex(KeywordIndex):
         self._tokens, self._postings, self._by_id = side_by_side(spark, *opening)
         statistics = json.loads(storage.read_bytes(spark, f"{folder}/{_STATISTICS}"))
         self._most_posted = statistics["most_posted"]
-        return Prepared(self.catalog.select(*_SEARCHED), self._tokens.rows, statistics["n_values"])
+        return Prepared(self.catalog.select(*SEARCHED), self._tokens.rows, statistics["n_values"])
 
     def listings_of(self, wanted: DataFrame) -> DataFrame:
         self._prepared.result()

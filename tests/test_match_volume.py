@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from counterhand.operators import keyword_index
 from counterhand.plans import search
 from tests.support import at, rows_of, write_tables
 
@@ -38,3 +39,16 @@ def test_the_range_of_prices_needs_no_shuffle_of_its_own(spark, tmp_path, rows_s
     assert found == [
         (t, n, "oddbook", n, 0, N_LISTINGS - 1) for t in range(N_TURNS) for n in range(N_LISTINGS)
     ]
+
+
+def test_specifications_are_found_without_a_copy_of_the_titles(
+    spark, tmp_path, rows_shuffled, monkeypatch
+):
+    copied, checkpoint = set(), keyword_index.checkpoint
+    monkeypatch.setattr(
+        keyword_index, "checkpoint", lambda rows: copied.update(rows.columns) or checkpoint(rows)
+    )
+    rows_shuffled()
+    found = rows_of(search.spec_lookup(spark, shop(tmp_path, "specs_info")))
+    assert rows_shuffled() < 1.5 * N_MATCHES and "size" in copied and "title" not in copied
+    assert found == [(t, n, "size", f"{n} inch") for t in range(N_TURNS) for n in range(N_LISTINGS)]
