@@ -52,3 +52,12 @@ def test_specifications_are_found_without_a_copy_of_the_titles(
     found = rows_of(search.spec_lookup(spark, shop(tmp_path, "specs_info")))
     assert rows_shuffled() < 1.5 * N_MATCHES and "size" in copied and "title" not in copied
     assert found == [(t, n, "size", f"{n} inch") for t in range(N_TURNS) for n in range(N_LISTINGS)]
+
+
+def test_options_are_ranked_where_they_meet_their_requests(spark, tmp_path, rows_shuffled):
+    rows_shuffled()
+    found = rows_of(search.spec_options(spark, shop(tmp_path, "specs_info")))
+    assert rows_shuffled() < 2.5 * N_MATCHES
+    assert found == sorted(
+        (t, "size", f"{n}.00", 1) for t in range(N_TURNS) for n in range(N_LISTINGS)
+    )
