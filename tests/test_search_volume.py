@@ -4,7 +4,8 @@ import pytest
 
 from counterhand.operators import catalog, key_filter, search
 from counterhand.operators.key_filter import KeyFilter
-from counterhand.operators.keyword_index import KeywordIndex
+from counterhand.operators.keyword_index import KeywordIndex, searchable
+from counterhand.sources.storage import store
 from tests.support import arrow_table, rows_of
 from tests.test_search import REQUESTS
 
@@ -52,3 +53,14 @@ def test_searches_travel_under_short_ids_that_equal_criteria_share(spark):
     )
     assert criteria[0] == criteria[1] != criteria[2]
     assert set(map(len, keywords + criteria)) == {16}
+
+
+def test_a_stored_catalog_is_searched_where_it_lies(spark, tmp_path, rows_shuffled):
+    listings = [(n, "Quorix Evenbook" if n else "Velnor Oddbook") for n in range(2_000)]
+    typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", listings)))
+    stored = store(searchable(typed), f"{tmp_path}/catalog")
+    rows_shuffled()
+    index = KeywordIndex(stored)
+    assert index.listings.count() == len(listings) and rows_shuffled() < len(listings) / 10
+    asked = spark.createDataFrame([(7, ["oddbook"], NO_BOUNDS)], REQUESTS)
+    assert rows_of(search.find_matches(asked, ["id"], index, ["title"])) == [(7, "Velnor Oddbook")]
