@@ -1,12 +1,15 @@
 """How many rows a search sends through its shuffles. All products are made up."""
 
+from decimal import Decimal
+
 import pytest
 
-from counterhand.operators import catalog, key_filter, search
+from counterhand.artifacts import Artifacts
+from counterhand.operators import catalog, key_filter, search, summaries
 from counterhand.operators.key_filter import KeyFilter
 from counterhand.operators.keyword_index import KeywordIndex, searchable
 from counterhand.sources.storage import store
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, rows_of, write_tables
 from tests.test_search import REQUESTS
 
 NO_BOUNDS = (None,) * 4
@@ -64,3 +67,20 @@ def test_a_stored_catalog_is_searched_where_it_lies(spark, tmp_path, rows_shuffl
     assert index.listings.count() == len(listings) and rows_shuffled() < len(listings) / 10
     asked = spark.createDataFrame([(7, ["oddbook"], NO_BOUNDS)], REQUESTS)
     assert rows_of(search.find_matches(asked, ["id"], index, ["title"])) == [(7, "Velnor Oddbook")]
+
+
+def test_a_large_batch_of_broad_searches_is_not_paired_with_every_price(
+    spark, tmp_path, rows_shuffled
+):
+    listings = [(n, "Laptop", None, None, str(n)) for n in range(2_000)]
+    data_dir = write_tables(tmp_path / "in", {"listings": listings})
+    index = Artifacts(spark, f"{tmp_path}/shop").build(data_dir, ["catalog_index"]).keyword_index()
+    budgets = range(2, 1_200)
+    requests = [(n, ["laptop"], (("below", *[Decimal(n)] * 2), *[None] * 3)) for n in budgets]
+    asked = spark.createDataFrame(requests, REQUESTS)
+    rows_shuffled()
+    found = search.summarise(asked, ["id"], index, summaries.cheapest_offers(2))
+    assert rows_of(found.select("id", "n_matches", "offers.listing_id")) == [
+        (n, n, [0, 1]) for n in budgets
+    ]
+    assert rows_shuffled() < 10 * (len(listings) + len(requests))
