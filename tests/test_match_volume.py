@@ -1,12 +1,13 @@
 """How often the matches of a search pass through a shuffle. All products are made up."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
 from counterhand.operators import keyword_index
 from counterhand.plans import search
-from tests.support import at, rows_of, write_tables
+from tests.support import at, executed_plan, rows_of, write_tables
 
 N_LISTINGS, N_TURNS = 200, 150
 N_MATCHES = N_LISTINGS * N_TURNS
@@ -61,3 +62,14 @@ def test_options_are_ranked_where_they_meet_their_requests(spark, tmp_path, rows
     assert found == sorted(
         (t, "size", f"{n}.00", 1) for t in range(N_TURNS) for n in range(N_LISTINGS)
     )
+
+
+def test_messages_meet_their_results_without_their_criteria(spark, tmp_path):
+    tables = {
+        "listings": [(4, "Velnor Oddbook", None, None, "90")],
+        "gazetteer": [("brand", "Velnor")],
+        "messages": [(1, 1, at(0), at(0), "a Velnor for Rs 90"), (2, 1, at(0), at(0), "hello")],
+    }
+    found = search.message_search(spark, write_tables(tmp_path, tables))
+    assert not re.search(r"Project \[message_id#.*\b(terms|bounds)#", executed_plan(found))
+    assert rows_of(found) == [(1, 1, 1, 1, 4, 90)]
