@@ -23,7 +23,6 @@ from counterhand.operators.keyword_index import (
     Prepared,
     count_tokens,
     count_values,
-    postings,
     with_tokens,
 )
 from counterhand.operators.summaries import Summary
@@ -126,8 +125,8 @@ class StoredIndex(KeywordIndex):
         self._prepared.result()
         return self._tokens.holding(tokens)
 
-    def postings_of(self, anchored: DataFrame) -> DataFrame:
+    def postings_of(self, anchored: DataFrame, **derived: Column) -> DataFrame:
         if anchored.where(self._is_broad()).isEmpty():
-            return with_tokens(self._postings.holding(anchored))
+            return with_tokens(self._postings.holding(anchored)).withColumns(derived)
         # A common token needs a pass over the catalog, which then serves all the others too.
-        return postings(self.listings)
+        return super().postings_of(anchored, **derived)

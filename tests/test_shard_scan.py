@@ -74,3 +74,26 @@ def test_a_nearest_listing_without_options_does_not_yield_to_a_farther_one(spark
     for index in scanning_and_not(spark, listings):
         found = search.summarise(asked, ["id"], index, SUMMARIES["options"], task_cells=1)
         assert rows_of(found.select("id", "value")) == [(110, None), (190, "14.00")]
+
+
+@pytest.mark.parametrize("most, longest", [(3, " 1 2 "), (2, " red laptop x123 ")])
+def test_listings_take_only_the_numbers_of_few_terms_to_their_shards(
+    spark, monkeypatch, most, longest
+):
+    sent, deal = [], shard_scan.deal
+
+    def recording(*arguments):
+        visitors, filed = deal(*arguments)
+        sent.extend(row.title_words for row in filed.select("title_words").collect())
+        return visitors, filed
+
+    monkeypatch.setattr(shard_scan, "deal", recording)
+    monkeypatch.setattr(shard_scan, "MAX_NUMBERED_TERMS", most)
+    listings = [(1, "Red Laptop X123", None, None, "10"), (2, "Laptop Red", None, None, "20")]
+    typed = catalog.type_listings(spark.createDataFrame(arrow_table("listings", listings)))
+    terms = [["laptop"], ["red laptop", "laptop"], ["x123 red"]]
+    asked = spark.createDataFrame([(n, it, NO_BOUNDS) for n, it in enumerate(terms)], REQUESTS)
+    found = search.summarise(asked, ["id"], KeywordIndex(typed, 5), summaries.price_range())
+    expected = [(0, 2, 20), (1, 1, 10), (2, None, None)]
+    assert rows_of(found.select("id", "n_matches", "max_price")) == expected
+    assert max(sent, key=len) == longest
