@@ -213,3 +213,12 @@ def test_training_only_reads_the_workers_table():
     examples = pa.record_batch({"tokens": [["an", "oddbook"]] * 9, "tags": [["O", "B-name"]] * 9})
     changes, losses = tagger._study([examples], 5, 0, True)
     assert len(changes) > 0 and losses["amount"][-1].as_py() < losses["amount"][0].as_py()
+
+
+def test_examples_are_kept_in_less_room_than_their_texts(spark, bytes_kept):
+    words = np.random.default_rng(6).choice(["red", "blue", "thin", "new", "big"], (4_000, 12))
+    marked = [(" ".join(["oddbook", *it]), [(0, 7, "name")]) for it in words]
+    bytes_kept()
+    tagger = Tagger.fit(spark.createDataFrame(marked, MARKED))
+    assert bytes_kept() < sum(len(it) for it, _ in marked) / 4
+    assert tagger.training.n_texts == len(marked) and len(tagger.training.losses) == 20
