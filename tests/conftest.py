@@ -8,7 +8,7 @@ import pytest
 
 from counterhand.artifacts import ARTIFACT_NAMES, Artifacts
 from counterhand.session import get_session
-from counterhand.sources.storage import shared_folder
+from counterhand.sources import storage
 from tests.odd_rows import ODD_ROWS
 from tests.support import scans_of, write_tables
 
@@ -128,15 +128,19 @@ def rows_shuffled(spark):
 
 @pytest.fixture
 def bytes_kept(spark):
-    """Tells how many bytes have come into the shared folder since it was last asked."""
-    folder, seen = shared_folder(spark).removeprefix("file:"), set()
+    """Tells how many bytes this session has checkpointed or staged since it was last asked."""
+    context, seen = spark.sparkContext, set()
 
     def since_last_time() -> int:
         total = 0
-        for path in (Path(at, it) for at, _, names in os.walk(folder) for it in names):
-            with suppress(FileNotFoundError):
-                total += 0 if path in seen else path.stat().st_size
-            seen.add(path)
+        # Other sessions may use the same shared folder.
+        for folder in (context.getCheckpointDir(), context.getLocalProperty(storage._SCRATCH)):
+            listed = os.walk(folder.removeprefix("file:"))
+            for path in {Path(at, it) for at, _, names in listed for it in names} - seen:
+                with suppress(FileNotFoundError):
+                    total += path.stat().st_size
+                seen.add(path)
         return total
 
-    return since_last_time
+    with storage.scratch(spark):
+        yield since_last_time
