@@ -8,7 +8,7 @@ from counterhand.models import tagger as tagging
 from counterhand.models.tagger import Tagger, TaggerSettings, Training
 
 
-@pytest.mark.parametrize("n_labels", [3])
+@pytest.mark.parametrize("n_labels", [3, 12])
 def test_most_words_need_no_scores_for_the_same_changes(monkeypatch, n_labels):
     draws, passes = np.random.default_rng(2), 20
     names, places = draws.integers(40, size=2_000), np.arange(0, 16 << 11, 3)
