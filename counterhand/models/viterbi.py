@@ -29,8 +29,35 @@ def count_transitions(tags: np.ndarray, lengths: np.ndarray, n_tags: int) -> np.
     return counts.reshape(N_KINDS, n_tags)
 
 
+def _surely_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The words at which any sequence gains by the outside tag, and a begin tag after it if due."""
+    by_tag = np.ascontiguousarray(scores.T)
+    begin, inside = by_tag[1::2], by_tag[2::2]
+    entering = (transitions[1:] - transitions[0]).max()
+    leaving = (transitions[:2] - transitions[:2, :1]).max()
+    going_on = transitions[2].max() - transitions[1, 0]
+    going_on += (transitions[:, 2::2] - transitions[:, 1::2]).max(initial=0)
+    after = np.maximum(np.roll(inside - begin, -1, axis=1) + going_on, leaving)
+    within = (np.maximum(begin, inside) + after).max(axis=0, initial=-np.inf)
+    return by_tag[0] > within + entering + ROUNDING
+
+
 def best_tags(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The tags with the highest total, given each word's row of ``scores`` (Viterbi, 1967)."""
+    """The tags with the highest total, given each word's row of ``scores``.
+
+    A word that is surely outside acts like the end of a text, so only the stretches between such
+    words are searched. A long paste then takes as many steps as its longest stretch.
+    """
+    words = np.flatnonzero(~_surely_outside(scores, transitions))
+    text_of = np.repeat(np.arange(len(lengths)), lengths)[words]
+    starts = np.flatnonzero(np.diff(words + text_of, prepend=-2) > 1)
+    tags = np.zeros(len(scores), np.int64)
+    tags[words] = _search(scores[words], np.diff(starts, append=len(words)), transitions)
+    return tags
+
+
+def _search(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best tags of stretches of these ``lengths``, laid end to end (Viterbi, 1967)."""
     longest_first = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[longest_first]
     n_longer = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
